@@ -1,0 +1,8 @@
+"""Load, search, join and publish collections of geospatial features with PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python helpers that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,9 +16,18 @@ def _to_double(value: str) -> str:
     return f"double({jsontext.number_text(value)})"
 
 
-def _to_int(value: str) -> str:
+def _rounded(value: str) -> str:
     # Halves go upward, so -2.5 is -2. Doubling is exact, whereas adding 0.5 would lift 0.49999999999999994 to 1.
-    return f"try_cast(shiftright(try_add(floor(2 * {_to_double(value)}), 1), 1) AS INT)"
+    return f"shiftright(try_add(floor(2 * {_to_double(value)}), 1), 1)"
+
+
+def _to_int(value: str) -> str:
+    return f"try_cast({_rounded(value)} AS INT)"
+
+
+def _to_bigint(value: str) -> str:
+    # An integer is read from its digits, since a double would lose some of them.
+    return f"coalesce(try_cast({jsontext.number_text(value)} AS BIGINT), IF(abs({_to_double(value)}) < 4e18D, {_rounded(value)}, NULL))"
 
 
 def _to_boolean(value: str) -> str:
@@ -32,6 +41,7 @@ def _to_timestamp(value: str) -> str:
 _CONVERSIONS = {
     "string": _to_string,
     "int": _to_int,
+    "bigint": _to_bigint,
     "double": _to_double,
     "boolean": _to_boolean,
     "timestamp": _to_timestamp,
@@ -39,6 +49,7 @@ _CONVERSIONS = {
 _ACCEPTED_KINDS = {
     "string": (jsontext.is_string, jsontext.is_number),
     "int": (jsontext.is_number,),
+    "bigint": (jsontext.is_number,),
     "double": (jsontext.is_number,),
     "boolean": (jsontext.is_boolean,),
     "timestamp": (jsontext.is_string,),

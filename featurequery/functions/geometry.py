@@ -83,6 +83,12 @@ def from_xy(x: str, y: str) -> str:
     return f"IF({x} IS NULL OR {y} IS NULL, NULL, {with_extent(members, f'array({x})', f'array({y})')})"
 
 
+def from_polygons(parts: str) -> str:
+    """A Polygon, or a MultiPolygon if there are several parts; null if ``parts`` is."""
+    polygons = member("IF(size(polygons) > 1, 'MultiPolygon', 'Polygon')", "0", "polygons")
+    return from_members(let({"polygons": parts}, f"array({polygons})"))
+
+
 def is_usable(geometry: str) -> str:
     """True for a geometry that has at least one position, false for empty and null ones."""
     return f"({geometry}.xmin IS NOT NULL)"
@@ -100,6 +106,16 @@ def paths(geometry: str) -> str:
         transform(part, (xy, n) -> named_struct('dim', entry.dim, 'hole', entry.dim = 2 AND n > 0, 'xy', xy))))))"""
 
 
+def segments(geometry: str) -> str:
+    """Every segment as ``(x1, y1, x2, y2)``. A point gives one without length."""
+    segment = "named_struct('x1', xy[i], 'y1', xy[i + 1], 'x2', xy[i + step], 'y2', xy[i + step + 1])"
+    per_path = let(
+        {"xy": "path.xy", "step": "IF(path.dim = 0, 0, 2)"},
+        f"transform(sequence(0, size(xy) - 2 - step, 2), i -> {segment})",
+    )
+    return f"flatten(transform({paths(geometry)}, path -> {per_path}))"
+
+
 def dimension(geometry: str) -> str:
     """The highest dimension among the members that are not empty."""
     return f"array_max(transform({geometry}.members, entry -> IF(size(entry.parts) > 0, entry.dim, -1)))"
@@ -124,6 +140,14 @@ def extent_covers(a: str, b: str) -> str:
     return f"({a}.xmin <= {b}.xmin AND {a}.xmax >= {b}.xmax AND {a}.ymin <= {b}.ymin AND {a}.ymax >= {b}.ymax)"
 
 
+def z_order(x: str, y: str) -> str:
+    """A sort key that keeps nearby positions together. It resolves about 1e-7 degrees and takes any finite value."""
+    cells = (f"bigint(1073741823 * (1 + {value} / (abs({value}) + 180)))" for value in (x, y))
+    # Reading binary digits in base 4 leaves a free bit beside each.
+    across, up = (f"bigint(conv(bin({cell}), 4, 10))" for cell in cells)
+    return f"({across} + 2 * {up})"
+
+
 def nested_text(geometry: str, *, opening: str, closing: str, separator: str, plain: str) -> str:
     """Spell a geometry with its nesting restored. ``plain`` spells one ``entry`` that has no members."""
     spelled = let(

@@ -1,0 +1,119 @@
+"""Exact density clustering (DBSCAN) and density grids."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from featurequery.functions import geometry, measures
+from featurequery.functions.sqltext import double
+from featurequery.operators.distance_join import ROUNDING
+from featurequery.operators.graph import connected_components
+from featurequery.plans.columns import union_all
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import checkpoint, stage
+
+_CELL = ["cell_x", "cell_y"]
+
+
+def density_grids(points: DataFrame, source_column: str, cells_per_degree: Sequence[int]) -> DataFrame:
+    """``(cells_per_degree, cell_x, cell_y, n_points, n_sources)`` per non-empty cell of grids that are powers of two.
+
+    Points are counted once, on the finest grid. The coarser grids add up those counts.
+    """
+    if any(cells < 1 or cells.bit_count() != 1 for cells in cells_per_degree):
+        raise ValueError("cells_per_degree must be powers of two.")
+    finest = max(cells_per_degree)
+    counts = points.dropna(subset=["x", "y"]).groupBy(F.floor(F.col("x") * finest).alias("x"), F.floor(F.col("y") * finest).alias("y"), source_column).count()
+    shifts = {cells: (finest // cells).bit_length() - 1 for cells in cells_per_degree}
+    grids = ", ".join(f"{cells}, shiftright(x, {shift}), shiftright(y, {shift})" for cells, shift in shifts.items())
+    stacked = counts.selectExpr("*", f"stack({len(shifts)}, {grids}) AS (cells_per_degree, cell_x, cell_y)")
+    return stacked.groupBy("cells_per_degree", *_CELL).agg(
+        F.sum("count").alias("n_points"), F.count_distinct(source_column).alias("n_sources")
+    )
+
+
+def density_clusters(points: DataFrame, id_column: str, reach: float, min_points: int, crowd: int = 32) -> DataFrame:
+    """``(id_column, role, cluster_id)``, where the role is core, border or noise and a cluster is its lowest core id.
+
+    Points at one position form one weighted site. Grid cells are so small that all sites in a cell are
+    neighbours, so a cell with more than ``crowd`` sites is a single core node whose sites are never
+    paired with each other. Every site thus meets a bounded number of others.
+    """
+    reach += ROUNDING
+    side = 0.999 * reach / math.sqrt(2)
+    points = checkpoint(points.dropna(subset=["x", "y"]).select(id_column, "x", "y"))
+    sites = points.groupBy("x", "y").agg(F.min(id_column).alias("node"), F.count("*").alias("weight"))
+    sites = checkpoint(sites.selectExpr("*", *(f"floor({axis} / {double(side)}) AS cell_{axis}" for axis in "xy")))
+    cells = sites.groupBy(*_CELL).agg(F.min("node").alias("crowd"), F.count("*").alias("n_sites"))
+    crowds = stage(cells.where(F.col("n_sites") > max(crowd, min_points)).drop("n_sites"))
+    sites = lookup_join(sites, crowds, _CELL, "left").withColumn("node", F.coalesce("crowd", "node"))
+
+    neighbours = _neighbours(sites, reach, side, min_points)
+    if crowds.count:
+        neighbours = neighbours.unionByName(_neighbouring_crowds(sites.where("crowd IS NOT NULL"), reach, side))
+    neighbours = checkpoint(neighbours)
+    # Two sites are both core if each lists the other from a core row.
+    claims = neighbours.where("core").groupBy(F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target"))
+    edges = claims.agg(F.min("x").alias("x"), F.min("y").alias("y"), F.expr("count(*) = 2 OR any(other_is_core) AS linked"))
+    clusters = stage(connected_components(edges.where("linked")).toDF("other", "cluster_id"))
+
+    reached = lookup_join(neighbours, clusters, ["other"]).groupBy("node")
+    roles = reached.agg(F.expr("IF(any(core), 'core', 'border') AS role"), F.min("cluster_id").alias("cluster_id"))
+    by_position = lookup_join(sites, stage(roles), ["node"]).select("x", "y", "role", "cluster_id")
+    labelled = lookup_join(points, stage(by_position), ["x", "y"], "left")
+    return labelled.selectExpr(id_column, "coalesce(role, 'noise') AS role", "cluster_id")
+
+
+def _neighbours(sites: DataFrame, reach: float, side: float, min_points: int) -> DataFrame:
+    """For each site outside the crowds: the nodes within reach, itself included, and whether that makes it core."""
+    seekers = sites.where("crowd IS NULL").select("node", "x", "y")
+    for axis in "xy":
+        first, last = (f"floor(({axis} {sign} {double(1.000001 * reach)}) / {double(side)})" for sign in "-+")
+        seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    others = sites.selectExpr(*_CELL, "node AS other", "x AS other_x", "y AS other_y", "weight", "crowd")
+    near = lookup_join(others, stage(seekers), _CELL).where(_within("x", "y", "other_x", "other_y", reach))
+    per_node = near.groupBy("node", "x", "y", "other", "crowd").agg(F.sum("weight").alias("weight"))
+    core = F.sum("weight").over(Window.partitionBy("node")) >= min_points
+    return per_node.select(
+        "node", "x", "y", "other", core.alias("core"), F.expr("crowd IS NOT NULL OR other = node AS other_is_core")
+    )
+
+
+def _neighbouring_crowds(sites: DataFrame, reach: float, side: float) -> DataFrame:
+    """The pairs of crowded cells that have two sites within reach, in the columns of :func:`_neighbours`.
+
+    One site of each cell may prove it, and their extents may rule it out. Undecided pairs are compared
+    quarter by quarter, and so on, which ends at single sites at the latest.
+    """
+    steps = "explode(sequence(-2, 2))"
+    cells = sites.select(*_CELL).distinct()
+    pairs = cells.selectExpr("*", f"{steps} AS dx", f"{steps} AS dy").selectExpr(
+        "array(cell_x, cell_y) AS a_cell", "array(cell_x + dx, cell_y + dy) AS b_cell"
+    )
+    pairs, depth, linked = pairs.where("a_cell <= b_cell"), 0, []
+    gap_x, gap_y = (f"greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)" for axis in "xy")
+    while True:
+        parent, own = (
+            F.expr(f"array(floor(x / {double(side)} * {2.0**level}D), floor(y / {double(side)} * {2.0**level}D))")
+            for level in (max(depth - 1, 0), depth)
+        )
+        extent = (F.expr(f"{bound[1:]}({bound[0]}) AS {bound}") for bound in geometry.EXTENT)
+        parts = sites.groupBy("node", parent.alias("parent"), own.alias("cell")).agg(*extent, F.min_by("y", "x").alias("y"))
+        for name in "ab":
+            pairs = pairs.join(parts.selectExpr(f"parent AS {name}_cell", f"struct(*) AS {name}"), f"{name}_cell")
+        proven = _within("a.xmin", "a.y", "b.xmin", "b.y", reach)
+        possible = checkpoint(pairs.where(_within(gap_x, gap_y, "0", "0", reach)).selectExpr(
+            "a.node", "b.node AS other", "a.xmin AS x", "a.y", "a.cell AS a_cell", "b.cell AS b_cell", f"{proven} AS proven"
+        ))
+        found = stage(possible.where("proven").groupBy("node", "other").agg(F.min("x").alias("x"), F.min("y").alias("y")))
+        linked.append(found.rows)
+        undecided = stage(lookup_join(possible, found, ["node", "other"], "left_anti").select("a_cell", "b_cell"))
+        if not undecided.count:
+            return union_all(linked).selectExpr("*", "true AS core", "true AS other_is_core")
+        pairs, depth = undecided.rows, depth + 1
+
+
+def _within(x1: str, y1: str, x2: str, y2: str, reach: float) -> str:
+    return f"sqrt({measures.squared_distance(x1, y1, x2, y2)}) <= {double(reach)}"

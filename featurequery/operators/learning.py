@@ -1,0 +1,123 @@
+"""Models over features: service centres, a classifier, and a field that varies with place and hour."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from featurequery.functions import measures
+from featurequery.functions.sqltext import double
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import checkpoint, stage
+
+Position = tuple[float, float]
+
+# Sums of decimals do not depend on their order, so the same training rows always give the same model.
+_EXACT = "DECIMAL(18, 6)"
+_CELL_SIZES = (4.0, 1.0, 0.25)
+# A cell's estimate is pulled toward that of the cell around it with the weight of this many readings.
+_PRIOR_WEIGHT = 3
+
+
+def k_means(points: DataFrame, per_side: int, least_gain: float = 0.005) -> DataFrame:
+    """The points with their ``cluster`` and its ``centre_x`` and ``centre_y``, for ``per_side`` squared centres.
+
+    Lloyd's iteration starts from the means of an even grid, so the result is never worse than that
+    grid. It stops when moving the centres to their means would gain less than ``least_gain``.
+    """
+    located = stage(points.dropna(subset=["x", "y"]), x="array(min(x), max(x))", y="array(min(y), max(y))")
+    points, wanted = located.rows, per_side**2
+    centres = [(0.0, 0.0)]
+    if located.count:
+        across, up = (f"least(width_bucket({axis}, {', '.join(map(double, located.metrics[axis]))}, {per_side}), {per_side})" for axis in "xy")
+        centres = [(cell.x, cell.y) for cell in _summarize(points, F.expr(f"{across} * {per_side} + {up}"))]
+    while located.count:
+        clusters = _summarize(points, _nearest(centres)["cluster"])
+        centres = [centres[cluster.number] for cluster in clusters]
+        gain = sum(c.n * ((c.x - x) ** 2 + (c.y - y) ** 2) for c, (x, y) in zip(clusters, centres))
+        divisible = sorted((c for c in clusters if c.first != c.last), key=lambda c: -c.scatter)[: wanted - len(clusters)]
+        if not divisible and not gain > least_gain * (gain + sum(c.scatter for c in clusters)):
+            break
+        centres = [centre for c in clusters for centre in (_halves(c) if c in divisible else [(c.x, c.y)])]
+    xs, ys = _literals(centres)
+    return points.withColumn("cluster", _nearest(centres)["cluster"]).selectExpr(
+        "*", f"{xs}[cluster] AS centre_x", f"{ys}[cluster] AS centre_y"
+    )
+
+
+def classify(rows: DataFrame, key: str, features: Sequence[str], label: str, training: str) -> DataFrame:
+    """All rows with a ``predicted`` label from a decision tree that is fitted where ``training`` holds.
+
+    Features are non-negative numbers. A missing one is set below zero, where the tree can split it off.
+    """
+    inputs = {f"_feature_{n}": F.expr(f"coalesce(nanvl(double({name}), NULL), -1)") for n, name in enumerate(features)}
+    # The tree samples its split points, so a fixed layout of the rows keeps the model reproducible.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = stage(rows.withColumns(inputs).repartition(partitions, key).sortWithinPartitions(key), known=f"count_if({training})")
+    if not laid_out.metrics["known"]:
+        return rows.withColumn("predicted", F.lit(None).cast("string"))
+    stages = [
+        StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep"),
+        VectorAssembler(inputCols=list(inputs), outputCol="_features"),
+        DecisionTreeClassifier(
+            featuresCol="_features", labelCol="_label", predictionCol="_class", maxDepth=6, minInstancesPerNode=5, seed=0
+        ),
+    ]
+    indexer, assembler, tree = Pipeline(stages=stages).fit(laid_out.rows.where(training)).stages
+    named = IndexToString(inputCol="_class", outputCol="predicted", labels=indexer.labels)
+    return named.transform(tree.transform(assembler.transform(laid_out.rows))).select(*rows.columns, "predicted")
+
+
+def interpolate(known: DataFrame, wanted: DataFrame, value: str, time: str) -> DataFrame:
+    """``wanted`` with a ``predicted`` value: the mean of its hour of day plus the deviation around its position.
+
+    Deviations are means over nested cells. Where a cell has few readings, the larger cell prevails.
+    """
+    hour = f"int(pmod(floor(unix_micros({time}) / 3600e6), 24))"
+    readings = known.selectExpr("x", "y", f"{hour} AS hour", f"try_cast({value} AS {_EXACT}) AS value").dropna()
+    means = dict(readings.rollup("hour").agg(F.avg("value")).collect())
+    usual = f"array({', '.join(double(means.get(h, means.get(None, 0))) for h in range(24))})"
+
+    sizes = F.explode(F.lit(list(_CELL_SIZES))).alias("_size")
+    cell = {"_column": F.expr("floor(x / _size)"), "_row": F.expr("floor(y / _size)")}
+    cells = readings.select("*", sizes).withColumns(cell).groupBy("_size", *cell)
+    deviations = stage(cells.agg(F.expr(f"sum(value - CAST({usual}[hour] AS {_EXACT})) AS _sum"), F.count("*").alias("_n")))
+
+    estimated = wanted.withColumn("_deviation", F.lit(0.0))
+    for size in _CELL_SIZES:
+        found = lookup_join(estimated.withColumn("_size", F.lit(size)).withColumns(cell), deviations, ["_size", *cell], "left")
+        blended = f"coalesce((_sum + {_PRIOR_WEIGHT} * _deviation) / (_n + {_PRIOR_WEIGHT}), _deviation) AS _deviation"
+        estimated = found.selectExpr(*wanted.columns, blended)
+    return estimated.selectExpr(*wanted.columns, f"{usual}[{hour}] + _deviation AS predicted")
+
+
+def _summarize(points: DataFrame, cluster: Column) -> list[Row]:
+    """Per cluster: its size, its mean, the squared distances to that mean, and the corners of its extent."""
+    summary = points.groupBy(cluster.alias("number")).agg(
+        F.count("*").alias("n"),
+        *(F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}") for axis in "xy"),
+        F.expr("count(*) * (var_pop(x) + var_pop(y)) AS scatter"),
+        *(
+            F.expr(f"IF(var_pop(x) > var_pop(y), array({end}(x), {end}_by(y, x)), array({end}_by(x, y), {end}(y))) AS {name}")
+            for name, end in (("first", "min"), ("last", "max"))
+        ),
+    )
+    return sorted(summary.collect())
+
+
+def _halves(cluster: Row) -> list[Position]:
+    """Two centres in place of one: the cluster's outermost members along its longer axis."""
+    return [tuple(cluster.first), tuple(cluster.last)]
+
+
+def _nearest(centres: list[Position]) -> Column:
+    gaps = (measures.squared_distance("x", "y", double(x), double(y)) for x, y in centres)
+    options = ", ".join(f"named_struct('gap', {gap}, 'cluster', {number})" for number, gap in enumerate(gaps))
+    return F.expr(f"array_min(array({options}))")
+
+
+def _literals(centres: list[Position]) -> list[str]:
+    return [f"array({', '.join(map(double, axis))})" for axis in zip(*centres)]
