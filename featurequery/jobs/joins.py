@@ -106,17 +106,3 @@ def build_boundary_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = nested.groupBy("a.boundary_id").agg(F.min("b.boundary_id").alias("parent_id"), F.count("*").alias("n"))
     listed = tables.read(spark, data_dir, "boundaries").where("admin_level IN (2, 3)")
     return listed.join(chosen, "boundary_id", "left").selectExpr(*columns, "parent_id", "int(coalesce(n, 0)) AS n_candidates")
-
-
-JOIN_NEAREST_CLINICS_SQL = f"""
-    SELECT obs_id, rank::INT AS rank, nearest.place_id, sqrt(nearest.gap) AS distance
-    FROM (
-        SELECT obs_id, unnest(best) AS nearest, generate_subscripts(best, 1) AS rank
-        FROM (
-            SELECT obs_id, list_sort([
-                {{'gap': (c.x - x) * (c.x - x) + (c.y - y) * (c.y - y), 'place_id': c.place_id}} FOR c IN clinics])[:3] AS best
-            FROM (
-                SELECT obs_id, x, y, (
-                    SELECT list({{'x': x, 'y': y, 'place_id': place_id}})
-                    FROM {tables.positions_sql("places")} WHERE category = 'clinic') AS clinics
-                FROM {tables.positions_sql("observations")})))"""
