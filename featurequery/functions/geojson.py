@@ -10,9 +10,14 @@ from featurequery.functions.sqltext import let, lookup
 _PADDING = {"Point": 3, "MultiPoint": 2, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
 
 # The compact spelling that most writers use. It can be taken apart without a JSON pass of its own.
-_COMPACT = r'\A\{{"type":"{mark}\w++","coordinates":\[[-+.,\deE\[\]]*+\}}\z'
-_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,15}+)(?:\.\d++)?"
-_COMPACT_POINT = rf'\A\{{"type":"Point","coordinates":\[{_PLAIN_NUMBER},{_PLAIN_NUMBER}\]\}}\z'
+_COMPACT = r'\A\{{"type":"{mark}(?!GeometryCollection)\w++","coordinates":\[[-+.,\deE\[\]]*+\}}\z'
+
+# The usual spellings of a Point. In each, the last brackets hold the position, so it needs no JSON pass at all.
+_BLANKS = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9]\d{0,15}+)(?:\.\d++)?"
+_NUMBERS = rf"\[ {_NUMBER} (?:, {_NUMBER} )++\]"
+_POINT_TYPE, _POSITION = r'"type" : "<mark>Point"', f'"coordinates" : {_NUMBERS}'
+_USUAL_POINT = rf'\A\{{ (?:{_POINT_TYPE} , (?:"bbox" : {_NUMBERS} , )?{_POSITION}|{_POSITION} , {_POINT_TYPE}) \}}\z'
 
 
 def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False) -> str:
@@ -24,12 +29,15 @@ def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False)
     outermost = f"array({_node(text, '0', marked)})"
     nodes = _unfold(outermost) if COLLECTION in types else outermost
     members = f"transform({nodes}, node -> {geometry.member('node.type', 'node.depth', _parts('node'))})"
-    return geometry.from_members(members, types)
+    general = geometry.from_members(members, types)
+    if "Point" not in types:
+        return general
+    point = let({"xy": _usual_position(text)}, geometry.from_xy("xy[0]", "xy[1]"))
+    return f"IF({_is_usual_point(text, marked)}, {point}, {general})"
 
 
 def read_point(text: str) -> str:
     """``[x, y]`` of a GeoJSON Point; null if the text is anything else, an empty Point included."""
-    compact = f"CAST(split(substring_index(substring_index({text}, '[', -1), ']', 1), ',') AS ARRAY<DOUBLE>)"
     general = let(
         {
             "object": jsontext.pick(jsontext.mark(text), ["type", "coordinates"]),
@@ -37,7 +45,7 @@ def read_point(text: str) -> str:
         },
         f"IF({jsontext.string_value('object.type')} = 'Point', {_position('numbers')}, NULL)",
     )
-    return f"IF({text} RLIKE r'{_COMPACT_POINT}', {compact}, {general})"
+    return f"IF({_is_usual_point(text, marked=False)}, {_usual_position(text)}, {general})"
 
 
 def write(shape: str) -> str:
@@ -52,7 +60,19 @@ def write(shape: str) -> str:
     plain = f"""concat('{{"type":"', entry.type, IF(entry.dim < 0, '","geometries":', '","coordinates":'),
                        IF(size(entry.parts) = 0, '[]', {coordinates}), '}}')"""
     opening = f'{{"type":"{COLLECTION}","geometries":['
-    return geometry.nested_text(shape, opening=opening, closing="]}", separator=",", plain=plain)
+    general = geometry.nested_text(shape, opening=opening, closing="]}", separator=",", plain=plain)
+    point = f"""concat('{{"type":"Point","coordinates":[', {shape}.xmin, ',', {shape}.ymin, ']}}')"""
+    return f"IF({shape}.type = 'Point' AND {geometry.is_usable(shape)}, {point}, {general})"
+
+
+def _is_usual_point(text: str, marked: bool) -> str:
+    pattern = _USUAL_POINT.replace(" ", _BLANKS).replace("<mark>", r"\|" if marked else "")
+    return f"{text} RLIKE r'{pattern}'"
+
+
+def _usual_position(text: str) -> str:
+    numbers = f"substring_index(substring_index({text}, '[', -1), ']', 1)"
+    return f"CAST(slice(split({numbers}, ','), 1, 2) AS ARRAY<DOUBLE>)"
 
 
 def _node(text: str, depth: str, marked: bool) -> str:

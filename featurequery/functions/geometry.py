@@ -80,7 +80,8 @@ def from_members(members: str, types: Collection[str] = ALL_TYPES) -> str:
 def from_xy(x: str, y: str) -> str:
     """A Point; null if a coordinate is."""
     members = "array(" + member("'Point'", "0", f"array(array(array({x}, {y})))") + ")"
-    return f"IF({x} IS NULL OR {y} IS NULL, NULL, {with_extent(members, f'array({x})', f'array({y})')})"
+    point = f"named_struct('type', 'Point', 'xmin', {x}, 'ymin', {y}, 'xmax', {x}, 'ymax', {y}, 'members', {members})"
+    return f"IF({x} IS NULL OR {y} IS NULL, NULL, {point})"
 
 
 def from_polygons(parts: str) -> str:
@@ -106,16 +107,6 @@ def paths(geometry: str) -> str:
         transform(part, (xy, n) -> named_struct('dim', entry.dim, 'hole', entry.dim = 2 AND n > 0, 'xy', xy))))))"""
 
 
-def segments(geometry: str) -> str:
-    """Every segment as ``(x1, y1, x2, y2)``. A point gives one without length."""
-    segment = "named_struct('x1', xy[i], 'y1', xy[i + 1], 'x2', xy[i + step], 'y2', xy[i + step + 1])"
-    per_path = let(
-        {"xy": "path.xy", "step": "IF(path.dim = 0, 0, 2)"},
-        f"transform(sequence(0, size(xy) - 2 - step, 2), i -> {segment})",
-    )
-    return f"flatten(transform({paths(geometry)}, path -> {per_path}))"
-
-
 def dimension(geometry: str) -> str:
     """The highest dimension among the members that are not empty."""
     return f"array_max(transform({geometry}.members, entry -> IF(size(entry.parts) > 0, entry.dim, -1)))"

@@ -5,41 +5,39 @@ number of the points left of it: 1 or -1 on a ring, 0 on a line or for a single
 number is 0 outside the shape and null exactly on an edge.
 """
 
-from featurequery.functions import geometry, measures
+from featurequery.functions import measures
 from featurequery.functions.sqltext import let
 
-EDGES_DDL = "ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE, weight: INT>>"
 
+def direction(path: str) -> str:
+    """1 for a ring that has its polygon on the left, -1 for one that has it on the right, else 0."""
+    return f"IF({path}.dim = 2, IF(({measures.signed_area(f'{path}.xy')} < 0) = {path}.hole, 1, -1), 0)"
 
-def edges(shape: str) -> str:
-    """The edges of a geometry as ``(x1, y1, x2, y2, weight)`` with ``y1 <= y2``."""
-    ends = "transform(sequence(0, size(path.xy) - 2 - step, 2), i -> IF(path.xy[i + 1] <= path.xy[i + step + 1], {}, {}))"
-    per_path = let(
-        {
-            "step": "IF(path.dim = 0, 0, 2)",
-            "turn": f"IF(path.dim = 2, IF(({measures.signed_area('path.xy')} < 0) = path.hole, 1, -1), 0)",
-        },
-        ends.format(_edge("i", "i + step", "turn"), _edge("i + step", "i", "-turn")),
-    )
-    return f"flatten(transform({geometry.paths(shape)}, path -> {per_path}))"
 
+def upward_edge(x1: str, y1: str, x2: str, y2: str, path_direction: str) -> list[str]:
+    """The columns ``x1``, ``y1``, ``x2``, ``y2`` and ``weight`` of a segment, turned so that ``y1 <= y2``."""
+    turned = {"x1": (x1, x2), "y1": (y1, y2), "x2": (x2, x1), "y2": (y2, y1), "weight": (path_direction, f"-{path_direction}")}
+    return [f"IF({y1} <= {y2}, {up}, {down}) AS {name}" for name, (up, down) in turned.items()]
 
-def winding(edge_list: str, x: str, y: str, base: str = "0", east: str | None = None) -> str:
-    """The winding number of a point.
 
-    Within a grid cell whose eastern border is ``east``, the edges that reach the cell are enough. The
-    others enter through ``base``, the cell's :func:`winding_at_corner`.
+def winding(edges: str, x: str, y: str) -> str:
+    """The winding number of a point among all edges of a shape."""
+    return f"aggregate({edges}, 0, (total, edge) -> IF({y} < edge.y1 OR {y} > edge.y2, total, total + {_crossing(x, y)}))"
+
+
+def winding_in_cell(edges: str, x: str, y: str, base: str, east: str) -> str:
+    """The winding number of a point from only the edges that reach its grid cell.
+
+    ``base`` is the winding number on the cell's eastern border, below all of these edges. An edge that
+    passes over that border changes it by its ``step`` for everything above.
     """
-    side = f"""CASE WHEN {x} < least(edge.x1, edge.x2) THEN 1 WHEN {x} > greatest(edge.x1, edge.x2) THEN -1
-                    ELSE {orientation("edge.x1", "edge.y1", "edge.x2", "edge.y2", x, y)} END"""
-    crossed = f"IF({y} > edge.y2, 0, array(0, NULL, 1)[1 + {side}] * int({y} < edge.y2))"
-    counted = crossed if east is None else f"{crossed} - {_beyond(east, y)}"
-    return f"aggregate({edge_list}, {base}, (total, edge) -> IF({y} < edge.y1, total, total + edge.weight * ({counted})))"
+    beside = f"{_crossing(x, y)} + IF({y} = edge.y2, edge.step, IF(edge.x1 >= {east}, -edge.weight, 0))"
+    return f"aggregate({edges}, {base}, (total, edge) -> IF({y} < edge.y1, total, total + IF({y} > edge.y2, edge.step, {beside})))"
 
 
-def winding_at_corner(edge_list: str, east: str, south: str) -> str:
-    """What the vertices east of a cell add at its southern border; ``edge_list`` has all edges at that height."""
-    return f"aggregate({edge_list}, 0, (total, edge) -> total + edge.weight * {_beyond(east, south)})"
+def step(east: str) -> str:
+    """The ``step`` of the edge in the columns of :func:`upward_edge`."""
+    return f"weight * (int(x2 >= {east}) - int(x1 >= {east}))"
 
 
 def orientation(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
@@ -55,14 +53,11 @@ def orientation(x1: str, y1: str, x2: str, y2: str, x: str, y: str) -> str:
                     ELSE {_exact_sign(products)} END"""
 
 
-def _edge(low: str, high: str, weight: str) -> str:
-    return f"""named_struct('x1', path.xy[{low}], 'y1', path.xy[{low} + 1],
-                            'x2', path.xy[{high}], 'y2', path.xy[{high} + 1], 'weight', {weight})"""
-
-
-def _beyond(east: str, y: str) -> str:
-    """An edge's crossing as told by its ends east of a cell. Around a whole ring these terms cancel."""
-    return f"(int(edge.x1 > {east} AND edge.y1 <= {y}) - int(edge.x2 > {east} AND edge.y2 <= {y}))"
+def _crossing(x: str, y: str) -> str:
+    """What an ``edge`` adds for a point within its height. Its upper end belongs to the edge that follows."""
+    side = f"""IF({x} < edge.x1 AND {x} < edge.x2, 1, IF({x} > edge.x1 AND {x} > edge.x2, 0,
+                  array(0, NULL, 1)[1 + {orientation("edge.x1", "edge.y1", "edge.x2", "edge.y2", x, y)}]))"""
+    return f"{side} * IF({y} < edge.y2, edge.weight, 0)"
 
 
 def _exact_sign(products: list[tuple[str, str]]) -> str:

@@ -52,7 +52,7 @@ def is_valid(shape: str) -> str:
 
 
 def buffer(shape: str, distance: str) -> str:
-    """All points within the distance, with eight segments per quarter circle. A negative one shrinks a polygon."""
+    """All points within the distance, to 1% of it. A negative distance shrinks a Polygon or MultiPolygon."""
     return geometry.from_polygons(f"fq_buffer({shape}, double({distance}))")
 
 

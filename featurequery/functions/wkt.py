@@ -82,7 +82,8 @@ def write(shape: str) -> str:
 
 def _normalize(text: str) -> str:
     """Upper case, with one blank between words and numbers and none elsewhere."""
-    return rf"upper(trim(regexp_replace(regexp_replace({text}, r'\s{{2,}}+|[\t-\r]', ' '), ' (?=[(),])|(?<=[(),]) ', '')))"
+    single_blanks = rf"regexp_replace({text}, r'\s(?:\s++|(?<! ))', ' ')"
+    return f"upper(trim(regexp_replace({single_blanks}, ' (?:(?=[(),])|(?<=[(),] ))', '')))"
 
 
 def _type_name(spelling: str) -> str:
@@ -93,9 +94,10 @@ def _member(spelling: str, depth: str) -> str:
     """The member that a geometry without members spells; its parts are null if it breaks the grammar."""
     marked = f"""replace(replace(substr({spelling}, length(name) + 1), ')),((', ';'),
                          '),(', IF(name = 'MultiPoint', ',', '/'))"""
+    bare = f"replace(replace(replace({marked}, '('), ')'), ' ', ',')"
     parts = rf"""CASE WHEN NOT {spelling} RLIKE r'\A(?:{_PLAIN})\z' THEN NULL
         WHEN endswith({spelling}, 'EMPTY') THEN {NO_PARTS}
-        ELSE transform(split(replace(trim(BOTH '()' FROM {marked}), ' ', ','), ';'), part ->
+        ELSE transform(split({bare}, ';'), part ->
             transform(split(part, '/'), numbers -> CAST(split(numbers, ',') AS ARRAY<DOUBLE>))) END"""
     return let({"name": _type_name(spelling)}, geometry.member("name", depth, parts))
 

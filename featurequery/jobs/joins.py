@@ -10,6 +10,8 @@ from featurequery.operators.nearest import nearest_join
 from featurequery.operators.point_join import aggregate_per_point, join_points
 from featurequery.operators.spatial_join import self_join, spatial_join
 from featurequery.operators.visits import zone_visits
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import stage
 
 
 def join_datasets_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +87,11 @@ def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every place its area of each level. On a border or in an overlap, the lowest id wins."""
-    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", "name", where="admin_level IN (1, 2, 3)")
+    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2, 3)")
     lowest = {f"level{level}_id": f"min(IF(admin_level = {level}, boundary_id, NULL))" for level in (1, 2, 3)}
-    name = "min_by(name, IF(admin_level = 3, boundary_id, NULL))"
-    return aggregate_per_point(tables.places(spark, data_dir), areas, **lowest, level3_name=name).drop("x", "y")
+    coded = aggregate_per_point(tables.places(spark, data_dir), areas, **lowest)
+    names = stage(tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name"))
+    return lookup_join(coded, names, ["level3_id"], "left").select("place_id", *lowest, "level3_name")
 
 
 def sensor_zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checking and answering stored search requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ def run_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     answers = []
     for name in ("boundaries", "roads", "places"):
         table = tables.read_spread(spark, data_dir, name)
-        layer = tables.with_position(table) if name == "places" else tables.with_geometry(table, name)
-        hits = search(layer, requests.where(F.col("collection") == name), table.columns[0])
+        locate = tables.with_position if name == "places" else partial(tables.with_geometry, name=name)
+        hits = search(table, requests.where(F.col("collection") == name), table.columns[0], locate=locate)
         answers.append(hits.toDF("request_id", "feature_id").withColumn("collection", F.lit(name)))
     return union_all(answers)
 

@@ -90,7 +90,7 @@ def export_and_reload_feature_lines(spark: SparkSession, data_dir: str, out_dir:
     folder = out_dir or new_folder(spark, "export")
     exports.export_lines(_as_layer(tables.with_position(tables.read_spread(spark, data_dir, "places"))), folder)
     reloaded = exports.read_exported_lines(spark, folder, CollectionSchema(tables.column_types("places")))
-    return reloaded.rows.selectExpr("* EXCEPT (geometry)", "geometry.xmin AS x", "geometry.ymin AS y")
+    return reloaded.selectExpr("* EXCEPT (geometry)", "geometry.xmin AS x", "geometry.ymin AS y")
 
 
 def _as_layer(points: DataFrame) -> DataFrame:

@@ -61,8 +61,10 @@ def assemble(edges: Segments) -> Polygons:
     rings = list(_simple_rings(*_link(edges)))
     edges = edges.take(np.fromiter(chain.from_iterable(rings), np.int64))
     source_path = edges.path
-    edges = edges._replace(path=np.repeat(np.arange(len(rings)), np.fromiter(map(len, rings), np.int64)))
-    first, is_hole = changes(edges.path), runs_clockwise(edges)[edges.path]
+    sizes = np.fromiter(map(len, rings), np.int64)
+    edges = edges._replace(path=np.repeat(np.arange(len(rings)), sizes))
+    first = changes(edges.path)
+    is_hole = runs_clockwise(edges.start, np.flatnonzero(first), sizes)[edges.path]
     holes, shells = edges.take(first & is_hole), edges.take(~is_hole)
 
     i, j, turns = cutting.ray_hits(holes, shells)

@@ -28,31 +28,37 @@ class Relation(NamedTuple):
 
 def intersects(a: Paths, b: Paths, rows: int) -> np.ndarray:
     """Two geometries meet if their segments do, or if a path of one starts inside the other."""
-    a, b = a.segments(a.row), b.segments(b.row)
+    a_extent, b_extent = a.extents(rows), b.extents(rows)
+    a, b = a.segments(a.row, b_extent), b.segments(b.row, a_extent)
     meet = np.zeros(rows, bool)
-    a_near, b_near = a.take(_near(a, b, rows)), b.take(_near(b, a, rows))
+    a_near, b_near = a.take(_near(a, b_extent)), b.take(_near(b, a_extent))
     meet[a_near.group[cutting.contacts(a_near, b_near)[0]]] = True
     for own, other in ((a_near, b), (b_near, a)):
         probes = own.take((changes(own.path) | (own.dim == 0)) & ~meet[own.group])
-        in_reach = other.take(_near(other, probes, rows, eastward=True))
-        meet[probes.group[cutting.windings(probes, in_reach)[0] != 0]] = True
+        meet[probes.group[cutting.windings(probes, other)[0] != 0]] = True
     return meet
 
 
 def relate(a: Paths, b: Paths, rows: int) -> Relation:
     """Walk along each geometry and note where its pieces lie in the other."""
-    flags = (np.zeros(rows, bool) for _ in range(3))
-    found = Relation(next(flags), np.full(rows, -1, np.int32), *flags, np.zeros(rows), np.zeros(rows))
-    a_segments, b_segments = a.segments(a.row), b.segments(b.row)
-    # Areas are summed around a corner of the common extent, which keeps small ones precise.
-    corner = np.nan_to_num(np.maximum(_extents(a_segments, rows), _extents(b_segments, rows))[:2], posinf=0)
-    origin = corner[0] + 1j * corner[1]
+    a_extent, b_extent = a.extents(rows), b.extents(rows)
+    a_segments, b_segments = a.segments(a.row, b_extent), b.segments(b.row, a_extent)
+    found = Relation(
+        meet=np.zeros(rows, bool),
+        interior=np.full(rows, -1, np.int32),
+        a_beyond=_juts_out(a_extent, b_extent),
+        b_beyond=_juts_out(b_extent, a_extent),
+        length=np.zeros(rows),
+        area=np.zeros(rows),
+    )
     mirrored = found._replace(a_beyond=found.b_beyond, b_beyond=found.a_beyond, length=np.zeros(rows))
-    for own, other, paths, result in ((a_segments, b_segments, a, found), (b_segments, a_segments, b, mirrored)):
-        near = _near(own, other, rows)
-        result.a_beyond[own.group[~near]] = True
-        other = other.take(_near(other, own.take(near), rows, eastward=True))
-        _walk_points(own.take(near & (own.dim == 0)), other, result)
+    # Areas are summed around a corner of the common extent, which keeps small ones precise.
+    origin = np.maximum(a_extent[0], b_extent[0]) + 1j * np.maximum(a_extent[1], b_extent[1])
+    sides = (a, a_segments, b_segments, b_extent, found), (b, b_segments, a_segments, a_extent, mirrored)
+    for paths, own, other, other_extent, result in sides:
+        near = _near(own, other_extent)
+        if (own.dim == 0).any():
+            _walk_points(own.take(near & (own.dim == 0)), other, result)
         siblings = own.take((own.dim == 2) & (paths.nesting[0][own.group] > 1))
         _walk_paths(own.take(near & (own.dim > 0)), other, siblings, origin, result, owns_shared=result is found)
     if (a_segments.dim < 2).any() and (b_segments.dim < 2).any():
@@ -131,16 +137,11 @@ def _loose_ends(segments: Segments) -> Segments:
     return loose._replace(end=loose.start)
 
 
-def _extents(segments: Segments, rows: int) -> np.ndarray:
-    """The rows xmin, ymin, xmax and ymax of each group; the segments are in group order."""
-    box, first = segments.box(), np.flatnonzero(changes(segments.group))
-    extents = np.repeat([[np.inf], [np.inf], [-np.inf], [-np.inf]], rows, axis=1)
-    extents[:2, segments.group[first]] = np.minimum.reduceat(box[:2], first, axis=1)
-    extents[2:, segments.group[first]] = np.maximum.reduceat(box[2:], first, axis=1)
-    return extents
+def _juts_out(extent: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (extent[:2] < other[:2]).any(axis=0) | (extent[2:] > other[2:]).any(axis=0)
 
 
-def _near(segments: Segments, other: Segments, rows: int, eastward: bool = False) -> np.ndarray:
-    """Which segments reach the extent of the other geometry or, if ``eastward``, of rays sent from it along x."""
-    box, reach = segments.box(), _extents(other, rows)[:, segments.group]
-    return (box[2] >= reach[0]) & (box[3] >= reach[1]) & (box[1] <= reach[3]) & (eastward | (box[0] <= reach[2]))
+def _near(segments: Segments, extent: np.ndarray) -> np.ndarray:
+    """Which segments reach the extent of their row."""
+    box, reach = segments.box(), extent.take(segments.group, axis=1)
+    return (box[2:] >= reach[:2]).all(axis=0) & (box[:2] <= reach[2:]).all(axis=0)

@@ -47,21 +47,44 @@ class Paths(NamedTuple):
     def is_hole(self) -> np.ndarray:
         return (self.dim == 2) & ~changes(self.part)
 
-    def segments(self, group: np.ndarray) -> Segments:
-        """The segments in path order, without repeated positions. Rings keep their interior on the left."""
-        path = np.repeat(np.arange(len(self.size)), self.size)
-        distinct = changes(path, self.positions)
-        path, start = path[distinct], self.positions[distinct]
-        first = changes(path)
-        last = np.roll(first, -1)
-        dim = np.where(first & last, 0, self.dim[path])
-        every = Segments(group[path], path, dim, start, np.where(dim == 0, start, np.roll(start, -1)))
-        segments = every.take(~last | (dim == 0))
-        backwards = (self.dim == 2) & (runs_clockwise(segments) != self.is_hole)
-        begin = np.flatnonzero(changes(segments.path))
-        mirror = begin + np.append(begin[1:], len(segments.path)) - 1
-        index, flipped = np.arange(len(segments.path)), backwards[segments.path]
-        return segments.take(np.where(flipped, mirror[segments.path] - index, index)).reverse(flipped)
+    def extents(self, rows: int) -> np.ndarray:
+        """The rows xmin, ymin, xmax and ymax of each geometry. That of an empty one meets nothing."""
+        first = changes(self.row)
+        begin, row = (np.cumsum(self.size) - self.size)[first], self.row[first]
+        extents = np.repeat([[np.inf], [np.inf], [-np.inf], [-np.inf]], rows, axis=1)
+        for axis, values in enumerate((self.positions.real, self.positions.imag)):
+            extents[axis, row] = np.minimum.reduceat(values, begin)
+            extents[axis + 2, row] = np.maximum.reduceat(values, begin)
+        return extents
+
+    def segments(self, group: np.ndarray, seen_from: np.ndarray | None = None) -> Segments:
+        """The segments in path order, without repeated positions. Rings keep their interior on the left.
+
+        Given ``seen_from``, an extent per row, a plain polygon keeps only the segments that a ray along x
+        from within that extent can reach. That spares most of the work on a large polygon beside a small shape.
+        """
+        begin, positions = np.cumsum(self.size) - self.size, self.positions
+        distinct = changes(positions)
+        distinct[begin] = True
+        if not distinct.all():
+            begin, positions = np.cumsum(distinct)[begin] - 1, positions[distinct]
+        size = np.diff(begin, append=len(positions))
+        dim = np.where(size == 1, 0, self.dim)
+        backwards = (dim == 2) & (runs_clockwise(positions, begin, np.maximum(size - 1, 1)) != self.is_hole)
+
+        wanted = np.ones(len(positions), bool)
+        wanted[(begin + size - 1)[dim > 0]] = False
+        if seen_from is not None:
+            plain = (dim == 2) & (self.nesting[0][self.row] == 1)
+            west, south, north = np.repeat(np.where(plain, seen_from[[0, 1, 3]][:, self.row], np.nan), size, axis=1)
+            for beyond in (positions.real < west, positions.imag < south, positions.imag > north):
+                wanted[:-1] &= ~(beyond[:-1] & beyond[1:])
+        at = np.flatnonzero(wanted)
+        counts = np.diff(np.searchsorted(at, begin), append=len(at))
+        path, step = expand(counts)
+        flipped = backwards[path]
+        at = at[np.arange(len(at)) + flipped * (counts[path] - 1 - 2 * step)]
+        return Segments(group[path], path, dim[path], positions[at + flipped], positions[at + (dim[path] > 0) - flipped])
 
 
 def read_paths(geometries: pa.StructArray) -> Paths:
@@ -91,14 +114,13 @@ def nest(positions: np.ndarray, sizes: np.ndarray, nesting: list[np.ndarray]) ->
     return values
 
 
-def runs_clockwise(rings: Segments) -> np.ndarray:
-    """The direction of each ring, read off the turn at its leftmost corner. Paths are numbered without gaps."""
-    corner = np.minimum.reduceat(rings.start, np.flatnonzero(changes(rings.path)))
-    before, after, own_corner = corner.copy(), corner.copy(), corner[rings.path]
-    arriving, leaving = rings.end == own_corner, rings.start == own_corner
-    before[rings.path[arriving]] = rings.start[arriving]
-    after[rings.path[leaving]] = rings.end[leaving]
-    return exact.determinant(before, corner, after) < 0
+def runs_clockwise(positions: np.ndarray, begin: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """The direction of the rings with so many corners from ``begin`` on, read off the turn at the leftmost corner."""
+    x = positions.real
+    at = np.flatnonzero(x == np.repeat(np.minimum.reduceat(x, begin), np.diff(begin, append=len(x))))
+    ring = np.searchsorted(begin, at, "right")
+    leftmost = at[np.lexsort((positions.imag[at], ring))][changes(ring)] - begin
+    return exact.determinant(*(positions[begin + (leftmost + step) % corners] for step in (-1, 0, 1))) < 0
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:

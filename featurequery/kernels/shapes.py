@@ -1,5 +1,7 @@
 """Union, buffer, validity, repair and thinning of a batch of geometries."""
 
+from itertools import cycle
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,8 @@ from featurequery.kernels.segments import Paths, Segments, changes, expand, nest
 _ARC_STEP = np.pi / 16
 # Bends up to this angle get a sharp corner, which is at most 0.03% too far out.
 _SLIGHT_BEND = 0.05
+# Dents narrower than this share of the distance are bridged, which puts the buffer at most 0.8% too far out.
+_NARROW_DENT = 0.25
 
 
 def union(paths: Paths, rows: int) -> pa.Array:
@@ -26,7 +30,7 @@ def buffer(paths: Paths, distance: np.ndarray) -> pa.Array:
     segments = segments.take((segments.dim == 2) | (distance[segments.group] > 0))
     walk = segments.join(segments.take(np.flatnonzero(segments.dim == 1)[::-1]).reverse(True))
     walk = walk.take(np.argsort(walk.path, kind="stable"))
-    walk = walk._replace(path=np.cumsum(changes(walk.path) | (walk.dim == 0)))
+    walk = _bridge_dents(walk._replace(path=np.cumsum(changes(walk.path) | (walk.dim == 0))), distance)
     onward, radius = walk.end[_next_in_ring(walk.path)], distance[walk.group]
     arriving, leaving = np.where(walk.dim == 0, 1j, walk.end - walk.start), onward - walk.end
     turn = np.arctan2(exact.determinant(walk.start, walk.end, onward) + 0.0, (np.conj(arriving) * leaving).real)
@@ -95,6 +99,20 @@ def simplify(paths: Paths, tolerance: np.ndarray) -> pa.Array:
     return nest(points[kept], np.bincount(path[kept]), paths.nesting)
 
 
+def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
+    """Drop inner corners that the buffer cannot reach into. A finely jagged offset curve would cross itself endlessly."""
+    for parity in cycle((0, 1)):
+        following, radius = _next_in_ring(walk.path), distance[walk.group]
+        onward = walk.end[following]
+        dent = np.abs(onward - walk.start) <= _NARROW_DENT * np.abs(radius)
+        dent[dent] = exact.determinant(walk.start[dent], walk.end[dent], onward[dent]) * radius[dent] < 0
+        if not dent.any():
+            return walk
+        dent[parity::2] = False
+        dent &= ~dent[following]
+        walk = walk._replace(end=np.where(dent, onward, walk.end)).take(np.delete(np.arange(len(dent)), following[dent]))
+
+
 def _to_parts(edges: Segments, groups: int, *outer_nesting: np.ndarray) -> pa.Array:
     """An outline as the ``parts`` of each group: closed rings, shell first."""
     edges, _, shell = outline.assemble(edges)

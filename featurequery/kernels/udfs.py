@@ -10,7 +10,7 @@ from featurequery.kernels import relation, shapes
 from featurequery.kernels.segments import read_paths, slices
 
 # Batches are worked off in slices of about this many positions, which bounds memory and suits the CPU cache.
-_POSITIONS_AT_ONCE = 1 << 15
+_POSITIONS_AT_ONCE = 1 << 16
 
 
 def intersects(a: pa.Array, b: pa.Array) -> pa.Array:

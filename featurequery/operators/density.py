@@ -57,9 +57,9 @@ def density_clusters(points: DataFrame, id_column: str, reach: float, min_points
     # Two sites are both core if each lists the other from a core row.
     claims = neighbours.where("core").groupBy(F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target"))
     edges = claims.agg(F.min("x").alias("x"), F.min("y").alias("y"), F.expr("count(*) = 2 OR any(other_is_core) AS linked"))
-    clusters = stage(connected_components(edges.where("linked")).toDF("other", "cluster_id"))
+    clusters = connected_components(edges.where("linked")).toDF("other", "cluster_id")
 
-    reached = lookup_join(neighbours, clusters, ["other"]).groupBy("node")
+    reached = neighbours.join(clusters, "other").groupBy("node")
     roles = reached.agg(F.expr("IF(any(core), 'core', 'border') AS role"), F.min("cluster_id").alias("cluster_id"))
     by_position = lookup_join(sites, stage(roles), ["node"]).select("x", "y", "role", "cluster_id")
     labelled = lookup_join(points, stage(by_position), ["x", "y"], "left")

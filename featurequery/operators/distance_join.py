@@ -1,30 +1,28 @@
 """Points near lines or other points, as grid joins on single segments that stay in generated JVM code."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurequery.functions import geometry, measures
+from featurequery.functions import measures
 from featurequery.functions.sqltext import double
 from featurequery.operators import grid
+from featurequery.operators.segments import ENDS, paths, segments
 from featurequery.plans.columns import first_per_key
 
 # Distances that differ by no more than this are equal but for rounding.
 ROUNDING = 1e-12
-_ENDS = ("x1", "y1", "x2", "y2")
 
 
 def near_lines(points: DataFrame, lines: DataFrame, reach: float) -> DataFrame:
     """One row per distinct point and line within reach, with their least ``distance`` and without ``geometry``."""
-    near = _near_segments(points, _segments(lines), reach)
+    near = _near_segments(points, segments(paths(lines)), reach)
     return near.groupBy(*(name for name in near.columns if name != "distance")).agg(F.min("distance").alias("distance"))
 
 
 def snap_to_lines(points: DataFrame, point_id: str, lines: DataFrame, line_id: str, reach: float) -> DataFrame:
     """Each point that has a line within reach, with the nearest one and its ``distance``. Ties go to the lowest id."""
     # Of coinciding segments only the lowest id can win, so copies of a line add no candidates.
-    near = _near_segments(points, first_per_key(_segments(lines), _ENDS, [line_id]), reach)
+    near = _near_segments(points, first_per_key(segments(paths(lines)), ENDS, [line_id]), reach)
     least = F.min("distance").over(Window.partitionBy(point_id))
     tied = near.withColumn("_least", least).where(F.col("distance") <= F.col("_least") + ROUNDING).drop("_least")
     return first_per_key(tied, [point_id], [line_id, "distance"])
@@ -32,20 +30,16 @@ def snap_to_lines(points: DataFrame, point_id: str, lines: DataFrame, line_id: s
 
 def near_points(points: DataFrame, others: DataFrame, reach: float) -> DataFrame:
     """One row per point and other point within reach, with their ``distance`` and the position of the first."""
-    as_segments = others.dropna(subset=["x", "y"]).withColumns({end: F.col(end[0]) for end in _ENDS}).drop("x", "y")
+    as_segments = others.dropna(subset=["x", "y"]).withColumns({end: F.col(end[0]) for end in ENDS}).drop("x", "y")
     return _near_segments(points, as_segments, reach)
 
 
-def _segments(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"inline({geometry.segments('geometry')})").drop("geometry")
-
-
-def _near_segments(points: DataFrame, segments: DataFrame, reach: float) -> DataFrame:
+def _near_segments(points: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
     margin = double(1.000001 * (reach + ROUNDING))
     surroundings = f"""named_struct('xmin', least(x1, x2) - {margin}, 'ymin', least(y1, y2) - {margin},
                                     'xmax', greatest(x1, x2) + {margin}, 'ymax', greatest(y1, y2) + {margin})"""
-    sized = segments.selectExpr("*", f"{surroundings} AS _extent").selectExpr("*", f"{grid.cell_size('_extent')} AS _size")
+    sized = pieces.selectExpr("*", f"{surroundings} AS _extent").selectExpr("*", f"{grid.cell_size('_extent')} AS _size")
     filed = grid.stage_filed(grid.cover(sized, "_extent").drop("_extent"))
-    candidates = grid.join_cells(partial(grid.point_cells, points), filed)
-    measured = candidates.withColumn("distance", F.expr(measures.segment_distance("x", "y", *_ENDS)))
-    return measured.where(F.col("distance") <= reach + ROUNDING).drop(*grid.CELL, *_ENDS)
+    candidates = grid.join_point_cells(points, filed)
+    measured = candidates.withColumn("distance", F.expr(measures.segment_distance("x", "y", *ENDS)))
+    return measured.where(F.col("distance") <= reach + ROUNDING).drop(*grid.CELL, *ENDS)

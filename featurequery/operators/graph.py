@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
 from featurequery.kernels import graphs
+from featurequery.operators.segments import paths
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.ordering import into_blocks
 from featurequery.plans.staging import checkpoint, stage
@@ -44,13 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def links(lines: DataFrame) -> DataFrame:
     """Each line of each geometry as a link from ``(x1, y1)`` to ``(x2, y2)`` with its ``length``."""
-    paths = lines.selectExpr("*", f"explode({geometry.paths('geometry')}) AS _path").where("_path.dim = 1")
     ends = {"x1": 1, "y1": 2, "x2": -2, "y2": -1}
-    return paths.selectExpr(
-        "*",
-        *(f"element_at(_path.xy, {index}) + 0D AS {name}" for name, index in ends.items()),
+    return paths(lines).where("_path.dim = 1").selectExpr(
+        "* EXCEPT (_path)",
+        *(f"element_at(_path.xy, {index}) AS {name}" for name, index in ends.items()),
         f"{measures.path_length('_path.xy')} AS length",
-    ).drop("geometry", "_path")
+    )
 
 
 def nodes(network: DataFrame, *columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from featurequery import settings
 from featurequery.functions.sqltext import double
 from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import Staged, row_bytes, stage
+from featurequery.plans.staging import Staged, checkpoint, row_bytes, stage
 
 CELL = ("_size", "_column", "_row")
 
@@ -36,22 +36,15 @@ def cell(coordinate: str) -> str:
 def cover(df: DataFrame, extent: str) -> DataFrame:
     """One row for each cell of size ``_size`` that the extent reaches."""
     for name, axis in (("_row", "y"), ("_column", "x")):
-        df = df.selectExpr("*", f"explode({span(extent, axis)}) AS {name}")
+        first, last = (cell(f"{extent}.{axis}{end}") for end in ("min", "max"))
+        df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     return df
 
 
-def span(extent: str, axis: str) -> str:
-    return f"sequence({cell(f'{extent}.{axis}min')}, {cell(f'{extent}.{axis}max')})"
-
-
 def in_each_grid(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
     return df.selectExpr("*", f"explode(CAST(array({', '.join(map(double, sizes))}) AS ARRAY<DOUBLE>)) AS _size")
 
 
-def point_cells(points: DataFrame, sizes: Sequence[float]) -> DataFrame:
-    return in_each_grid(points, sizes).selectExpr("*", f"{cell('x')} AS _column", f"{cell('y')} AS _row")
-
-
 def stage_filed(df: DataFrame) -> Staged:
     """Stage rows that have a ``_size``, and note the ``sizes`` in use."""
     return stage(df, sizes="collect_set(_size)")
@@ -64,6 +57,18 @@ def join_cells(probes: Callable[[list[float]], DataFrame], filed: Staged, how: s
     )
 
 
+def join_point_cells(points: DataFrame, filed: Staged, how: str = "inner") -> DataFrame:
+    """Join each point with the rows that are filed in its cell of any grid."""
+    if not (filed.fits_broadcast or points.isStreaming):
+        # A shuffled join reads the points several times, and reading their positions from text is costly.
+        points = checkpoint(points)
+    # Rows without a position match nothing. They are scattered instead of meeting under one null key.
+    column = f"coalesce({cell('x')}, xxhash64(*))" if how == "left" else cell("x")
+    return join_cells(
+        lambda sizes: in_each_grid(points, sizes).selectExpr("*", f"{column} AS _column", f"{cell('y')} AS _row"), filed, how
+    )
+
+
 def _tiers(filed: Staged) -> list[Staged]:
     """Set apart the thinly used grids that fit a broadcast together; the other side is shuffled only for the rest."""
     if filed.fits_broadcast or not filed.count:

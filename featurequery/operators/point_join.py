@@ -5,62 +5,59 @@ cell, and none if the cell lies wholly inside. The cost per point therefore hard
 detailed the outlines are, and the points are not shuffled as long as the chips fit a broadcast.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, location
-from featurequery.operators import grid
-from featurequery.plans.columns import with_once
+from featurequery.operators import grid, segments
 from featurequery.plans.staging import Staged
 
-_MOST_CELLS_ACROSS = 64
-_WEST, _EAST, _SOUTH, _NORTH = "_column * _size", "(_column + 1) * _size", "_row * _size", "(_row + 1) * _size"
-
-_IN_EXTENT = "x >= _extent.xmin AND x <= _extent.xmax AND y >= _extent.ymin AND y <= _extent.ymax"
-_WINDING = location.winding("_edges", "x", "y", base="_base", east=_EAST)
-_MEETS = f"{_IN_EXTENT} AND NOT ({_WINDING} <=> 0)"
-_CHIP_COLUMNS = (*grid.CELL, "_extent", "_edges", "_base")
+_MOST_CELLS_ACROSS = 128
+_EAST = "(_column + 1) * _size"
+_WINDING = location.winding_in_cell("_edges", "x", "y", "_base", _EAST)
+_MEETS = f"_base IS NOT NULL AND NOT ({_WINDING} <=> 0)"
 
 
 def join_points(points: DataFrame, shapes: DataFrame, interior_only: bool = False, where: str = "true") -> DataFrame:
     """One row per point and shape that meet, with the columns of both except ``geometry``.
 
-    With ``interior_only`` the point must lie inside a polygon and on none of the shape's edges.
-    ``where`` is a further SQL condition on the pair, which is tested before the position is.
+    The other columns of ``shapes`` must tell its rows apart and should be few. With ``interior_only``
+    the point must lie inside a polygon and on none of the shape's edges. ``where`` is a further SQL
+    condition on the pair, which is tested before the position is.
     """
-    candidates = grid.join_cells(partial(grid.point_cells, points), _chips(shapes))
-    located = f"{_IN_EXTENT} AND {_WINDING} != 0" if interior_only else _MEETS
-    return candidates.where(f"({where}) IS TRUE AND {located}").drop(*_CHIP_COLUMNS)
+    candidates = grid.join_point_cells(points, _chips(shapes))
+    located = f"({_WINDING} != 0) IS TRUE" if interior_only else _MEETS
+    return candidates.where(f"({where}) IS TRUE AND {located}").drop(*grid.CELL, "_edges", "_base")
 
 
 def aggregate_per_point(points: DataFrame, shapes: DataFrame, **aggregates: str) -> DataFrame:
     """Every distinct row of ``points``, also one without a position, with SQL aggregates over the shapes it meets."""
-
-    def cells(sizes: list[float]) -> DataFrame:
-        # Rows without a position get scattered cells instead of one null key; no extent holds them.
-        scattered = F.xxhash64(*points.columns)
-        return grid.point_cells(points, sizes).withColumn("_column", F.coalesce("_column", scattered))
-
-    candidates = grid.join_cells(cells, _chips(shapes), "left").withColumn("_meets", F.expr(_MEETS))
+    candidates = grid.join_point_cells(points, _chips(shapes), "left").withColumn("_meets", F.expr(_MEETS))
     return candidates.groupBy(*points.columns).agg(
         *(F.expr(f"{sql} FILTER (WHERE _meets)").alias(name) for name, sql in aggregates.items())
     )
 
 
 def _chips(shapes: DataFrame) -> Staged:
-    extent = f"struct({', '.join(f'geometry.{side}' for side in geometry.EXTENT)})"
-    outlines = with_once(shapes.where(geometry.is_usable("geometry")), _extent=extent, _edges=location.edges("geometry"))
-    size = grid.cell_size("_extent", f"least(sqrt(size(_edges)) + 1, {_MOST_CELLS_ACROSS})")
-    rows = outlines.drop("geometry").withColumn("_size", F.expr(size))
-    strips = with_once(
-        rows.withColumn("_row", F.explode(F.expr(grid.span("_extent", "y")))),
-        _edges=f"filter(_edges, edge -> edge.y2 >= {_SOUTH} AND edge.y1 < {_NORTH})",
+    """Group the edges by cell, then go up each column of cells and fill the gaps that lie inside the shape."""
+    size = grid.cell_size("geometry", f"least(sqrt({geometry.position_count('geometry')}) + 1, {_MOST_CELLS_ACROSS})")
+    edges = segments.edges(shapes.where(geometry.is_usable("geometry")).withColumn("_size", F.expr(size)))
+    extent = "struct(least(x1, x2) AS xmin, y1 AS ymin, greatest(x1, x2) AS xmax, y2 AS ymax)"
+    filed = grid.cover(edges, extent).withColumn("step", F.expr(location.step(_EAST)))
+
+    column = [*(name for name in shapes.columns if name != "geometry"), "_size", "_column"]
+    on_outline = filed.repartition(*column).groupBy(*column, "_row").agg(
+        F.collect_list(F.struct(*segments.ENDS, "weight", "step")).alias("_edges"),
+        F.expr(f"sum(IF(_row = {grid.cell('y2')}, step, 0)) AS _step"),
     )
-    chips = with_once(
-        strips.withColumn("_column", F.explode(F.expr(grid.span("_extent", "x")))),
-        _edges=f"filter(_edges, edge -> greatest(edge.x1, edge.x2) >= {_WEST} AND least(edge.x1, edge.x2) <= {_EAST})",
-        _base=location.winding_at_corner("_edges", _EAST, _SOUTH),
+    upward = Window.partitionBy(*column).orderBy("_row")
+    stacked = on_outline.withColumns({"_above": F.sum("_step").over(upward), "_next": F.lead("_row").over(upward)})
+    filled = stacked.selectExpr("*", "explode(sequence(_row, IF(_above = 0, _row, _next - 1))) AS _filled")
+    return grid.stage_filed(
+        filled.selectExpr(
+            *column,
+            "_filled AS _row",
+            "IF(_filled = _row, _edges, array()) AS _edges",
+            "int(IF(_filled = _row, _above - _step, _above)) AS _base",
+        )
     )
-    return grid.stage_filed(chips.where("_base != 0 OR size(_edges) > 0"))

@@ -4,7 +4,7 @@ All searches of a collection are answered together. Their filters become columns
 the table, and their shapes one side of one spatial join.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import batched
 
 import pandas as pd
@@ -45,21 +45,26 @@ def check_requests(requests: DataFrame, collections: Mapping[str, Mapping[str, s
     )
 
 
-def search(layer: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
-    """``request_id`` and the given columns for each row of the layer and each request that it answers.
+def search(
+    table: DataFrame, requests: DataFrame, *columns: str, locate: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """``request_id`` and the given columns for each row of the table and each request that it answers.
 
-    ``requests`` are the checked requests on this layer; faulty ones find nothing. The layer has a
-    ``geometry``, or ``x`` and ``y``, in which case it may be a stream.
+    ``requests`` are the checked requests on this table; faulty ones find nothing. After ``locate``,
+    which only rows that some shape is asked of go through, the rows have a ``geometry``. They may
+    have ``x`` and ``y`` instead, and then be a stream.
     """
     requests = requests.where("status = 'ok'")
     shapes = requests.select("request_id", "geometry")
     hits = []
     for batch in _batches(requests):
-        anywhere = _passed([request for request in batch if not request.has_shape])
-        hits.append(layer.selectExpr(f"explode({anywhere}) AS request_id", *columns).where("request_id IS NOT NULL"))
-        if shaped := [request for request in batch if request.has_shape]:
-            hits.append(_within_shapes(layer.withColumn("_passed", F.expr(_passed(shaped))), shapes, columns))
-    return union_all(hits)
+        shaped = [request for request in batch if request.has_shape]
+        anywhere = [request for request in batch if not request.has_shape]
+        if shaped:
+            hits.append(_within_shapes(locate(_passing(table, shaped)), shapes, columns))
+        if anywhere or not shaped:
+            hits.append(_passing(table, anywhere).selectExpr("explode(_passed) AS request_id", *columns))
+    return union_all(hits).where("request_id IS NOT NULL")
 
 
 def count_outcomes(layer: DataFrame, requests: DataFrame) -> DataFrame:
@@ -85,10 +90,11 @@ def _batches(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
     yield from passes
 
 
-def _passed(requests: list[Row]) -> str:
-    """An array with the id of each request whose filter a row passes, and null for the others."""
+def _passing(table: DataFrame, requests: list[Row]) -> DataFrame:
+    """The rows that pass any of the filters. ``_passed`` has the id of each such request, and null for the others."""
     ids = ", ".join(f"IF({request.condition or 'true'}, {request.request_id}L, NULL)" for request in requests)
-    return f"CAST(array({ids}) AS ARRAY<BIGINT>)"
+    any_filter = " OR ".join(request.condition or "true" for request in requests) or "false"
+    return with_once(table.where(any_filter), _passed=f"CAST(array({ids}) AS ARRAY<BIGINT>)")
 
 
 def _within_shapes(layer: DataFrame, shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:

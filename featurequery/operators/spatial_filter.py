@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from featurequery import kernels, settings
 from featurequery.functions import geometry, location, topology, wkt
-from featurequery.functions.sqltext import double, string
+from featurequery.functions.sqltext import string
+from featurequery.operators import segments
 from featurequery.plans.columns import with_once
 
+_EDGES_DDL = "ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE, weight: INT>>"
+
 
 class SearchShape:
     """A geometry that is read once and then enters each plan as a literal."""
 
     def __init__(self, spark: SparkSession, text: str):
-        source = spark.sql(f"SELECT * FROM VALUES ({string(text)}) AS shape(source)")
-        read = wkt.read("source")
-        described = f"transform(array({read}), g -> named_struct('shape', to_json(g), 'edges', to_json({location.edges('g')})))[0]"
-        [[(shape, edges)]] = source.selectExpr(described).collect()
+        [[shape]] = spark.sql(f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)").collect()
         if shape is None:
             raise ValueError(f"The search shape is not readable WKT: {text!r}")
-        self._spark = spark
-        self._extent = [json.loads(shape).get(side) for side in geometry.EXTENT]
-        self._geometry = f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
-        self._edges = f"from_json({string(edges)}, '{location.EDGES_DDL}')"
+        self._spark, self._geometry = spark, f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
 
     def as_second(self, predicate: str, column: str = "geometry") -> Column:
         """The condition ``predicate(column, shape)``, such as a parcel within the shape."""
@@ -40,10 +37,12 @@ class SearchShape:
 
     def select_points(self, points: DataFrame) -> DataFrame:
         """The rows whose ``x`` and ``y`` meet the shape, with ``on_border`` for those exactly on an edge."""
-        xmin, ymin, xmax, ymax = ("NULL" if bound is None else double(bound) for bound in self._extent)
+        shape = self._geometry
         if settings.extent_prefilter(self._spark):
-            points = points.where(f"x >= {xmin} AND x <= {xmax} AND y >= {ymin} AND y <= {ymax}")
-        located = with_once(points.dropna(subset=["x", "y"]), _winding=location.winding(self._edges, "x", "y"))
+            points = points.where(f"x >= {shape}.xmin AND x <= {shape}.xmax AND y >= {shape}.ymin AND y <= {shape}.ymax")
+        edges = [edge.asDict() for edge in segments.edges(self._spark.sql(f"SELECT {shape} AS geometry")).collect()]
+        winding = location.winding(f"from_json({string(json.dumps(edges))}, '{_EDGES_DDL}')", "x", "y")
+        located = with_once(points.dropna(subset=["x", "y"]), _winding=winding)
         return located.where("NOT _winding <=> 0").withColumn("on_border", F.isnull("_winding")).drop("_winding")
 
     def _condition(self, predicate: str, a: str, b: str) -> Column:

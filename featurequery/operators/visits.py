@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from featurequery.operators.point_join import join_points
 from featurequery.plans.ordering import number_rows
+from featurequery.plans.staging import stage
 
 
 def zone_visits(tracks: DataFrame, zones: DataFrame, stretch: int = 1 << 16) -> DataFrame:
@@ -14,7 +15,7 @@ def zone_visits(tracks: DataFrame, zones: DataFrame, stretch: int = 1 << 16) ->
     ``zones`` has ``zone_id`` and ``geometry``. No window spans a whole track: runs are found within
     stretches of so many observations, and only those that reach the end of a stretch are then joined up.
     """
-    numbered = number_rows(tracks, ["sensor_id", "observed_at", "obs_id"], "step")
+    numbered = number_rows(stage(tracks), ["sensor_id", "observed_at", "obs_id"], "step")
     hits = join_points(numbered, zones.select("zone_id", "geometry")).selectExpr(
         "zone_id",
         "sensor_id",

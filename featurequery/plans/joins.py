@@ -33,8 +33,11 @@ def salt(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataF
     else:
         hot = F.broadcast(_hot_keys(large, keys))
         large, other = (side.join(hot, list(keys), "left") for side in (large, other))
+    # A row with a null key has no partner, so it may go anywhere.
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    share = f"CASE WHEN {keyless} THEN xxhash64(*) WHEN _shares > 1 THEN pmod(xxhash64(*), _shares) ELSE 0 END"
     return (
-        large.withColumn("_salt", F.expr("IF(_shares > 1, pmod(xxhash64(*), _shares), 0)")).drop("_shares"),
+        large.withColumn("_salt", F.expr(share)).drop("_shares"),
         other.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")).drop("_shares"),
     )
 

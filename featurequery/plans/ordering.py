@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import settings
-from featurequery.plans.staging import checkpoint
+from featurequery.plans.staging import Staged, checkpoint
 
 # Fewer rows than this are not worth a task of their own.
 _SMALLEST_BLOCK = 5_000
@@ -24,12 +24,12 @@ def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(max(math.ceil(count / settings.rows_per_task(spark)), worthwhile, 1), *order)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(staged: Staged, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order.
 
-    Each range partition numbers its own rows. Only the partitions' sizes are collected, to shift those numbers.
+    Each block numbers its own rows. Only the blocks' sizes are collected, to shift those numbers.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = into_blocks(staged.rows, staged.count, order).sortWithinPartitions(*order)
     local = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     partitions = sorted(local.groupBy("_partition").agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)

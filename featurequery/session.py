@@ -5,10 +5,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every observation id, which outgrows the default in-memory state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark then clears the checkpoints that it wrote once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

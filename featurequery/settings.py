@@ -9,7 +9,7 @@ EXTENT_PREFILTER = "spark.featurequery.extentPrefilter"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size that is copied to every executor. Larger sides are shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from featurequery.functions import datetimes, geojson, geometry
 from featurequery.functions.sqltext import identifier
 from featurequery.plans.ordering import number_rows
+from featurequery.plans.staging import stage
 from featurequery.sources import pages
 from featurequery.sources.catalog import DEFAULT_PAGE_SIZE, CollectionSchema
-from featurequery.sources.features import Loaded, read_feature_files
+from featurequery.sources.features import read_feature_files
 from featurequery.sources.versions import Versions
 
 
@@ -18,20 +19,20 @@ def export_lines(layer: DataFrame, folder: str) -> None:
         layer.selectExpr(_feature(layer)).write.text(version)
 
 
-def read_exported_lines(spark: SparkSession, folder: str, schema: CollectionSchema) -> Loaded:
+def read_exported_lines(spark: SparkSession, folder: str, schema: CollectionSchema) -> DataFrame:
     return read_feature_files(spark, Versions(spark, folder).current(), schema)
 
 
 def export_pages(layer: DataFrame, order_by: str, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> None:
     """Write the rows in order as FeatureCollections, each in its folder ``page_no=N``, which the page before links to."""
-    numbered = number_rows(layer.selectExpr(f"{order_by} AS _order", f"{_feature(layer)} AS feature"), ["_order"], "n")
-    [[last]] = numbered.agg(F.coalesce(F.max("n"), F.lit(0))).collect()
+    features = stage(layer.selectExpr(f"{order_by} AS _order", f"{_feature(layer)} AS feature"))
+    numbered, last_page = number_rows(features, ["_order"], "n"), (features.count - 1) // page_size
     gathered = numbered.groupBy(F.expr(f"n DIV {page_size}").alias("page_no")).agg(
         F.expr("sort_array(collect_list(struct(n, feature))).feature AS features")
     )
     link = "to_json(named_struct('href', concat('../page_no=', page_no + 1), 'rel', 'next', 'title', 'Next page'))"
     document = f"""concat('{{"type":"FeatureCollection","features":[', array_join(features, ','),
-                          '],"links":[', IF(page_no < {last // page_size}, {link}, ''), ']}}')"""
+                          '],"links":[', IF(page_no < {last_page}, {link}, ''), ']}}')"""
     with Versions(layer.sparkSession, folder).writing() as version:
         gathered.selectExpr("page_no", document).write.partitionBy("page_no").text(version)
 

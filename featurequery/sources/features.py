@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featurequery.functions import coercion, geojson, jsontext
 from featurequery.functions.sqltext import identifier, string
 from featurequery.plans.columns import with_once
+from featurequery.plans.staging import checkpoint
 from featurequery.sources.catalog import CollectionSchema
 
 _OUTCOMES = ("ok", "missing", "null", "wrong_kind", "bad_value")
@@ -29,11 +30,10 @@ def typed_rows(features: DataFrame, schema: CollectionSchema, keep: Sequence[str
     last = ["geometry"] if schema.has_geometry else []
     if not schema.fields:
         return features.select(*keep, *last)
-    typed = (
-        f"{coercion.coerce(f'_values.field_{n}', spark_type)} AS {identifier(_free_name(name, [*keep, *last], schema.fields))}"
-        for n, (name, spark_type) in enumerate(schema.fields.items())
-    )
-    return with_once(features, _values=_values("properties", schema.fields)).selectExpr(*keep, *typed, *last)
+    typed = (coercion.coerce(f"_values.field_{n}", spark_type) for n, spark_type in enumerate(schema.fields.values()))
+    names = (_free_name(name, [*keep, *last], schema.fields) for name in schema.fields)
+    picked = with_once(features, _values=_values("properties", schema.fields))
+    return picked.selectExpr(*keep, *typed, *last).toDF(*keep, *names, *last)
 
 
 def type_properties(lines: DataFrame, fields: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -43,16 +43,21 @@ def type_properties(lines: DataFrame, fields: Mapping[str, str], keep: Sequence[
 
 
 def load_lines(lines: DataFrame, schema: CollectionSchema, keep: Sequence[str]) -> Loaded:
-    """Type single features whose ``properties`` and ``geometry`` are JSON texts."""
-    parts = lines.selectExpr("struct(*) AS _line", *keep, f"{jsontext.mark('properties')} AS properties", "geometry AS _shape")
-    return _load(parts, geojson.read("_shape"), schema, keep)
+    """Type single features whose ``properties`` and ``geometry`` are JSON texts, and reject the unreadable ones."""
+    marked = f"{jsontext.mark('properties')} AS properties"
+    judged = _judge(lines.selectExpr("struct(*) AS _line", *keep, marked, "geometry AS _text"), geojson.read("_text"))
+    judged = checkpoint(judged.drop("_text").withColumn("_line", F.expr("IF(reason IS NULL, NULL, _line)")))
+    rejected = judged.where("reason IS NOT NULL").select("_line.*", "reason")
+    return Loaded(typed_rows(judged.where("reason IS NULL"), schema, keep), rejected)
 
 
-def read_feature_files(spark: SparkSession, path: str, schema: CollectionSchema) -> Loaded:
-    """Read text files that hold one GeoJSON Feature per line. Nothing is guessed from the data."""
-    lines = with_once(spark.read.text(path), feature=jsontext.pick(jsontext.mark("value"), ["properties", "geometry"]))
-    parts = lines.selectExpr("struct(value AS line) AS _line", "feature.properties", "feature.geometry AS _shape")
-    return _load(parts, geojson.read("_shape", marked=True), schema, keep=[])
+def read_feature_files(spark: SparkSession, path: str, schema: CollectionSchema) -> DataFrame:
+    """Read text files of one GeoJSON Feature per line. Nothing is guessed from the data, and a bad line fails the job."""
+    lines = spark.read.text(path).where("trim(value) != ''")
+    parts = with_once(lines, feature=jsontext.pick(jsontext.mark("value"), ["properties", "geometry"]))
+    parts = parts.selectExpr("value", "feature.properties", "feature.geometry AS _text")
+    judged = _judge(parts, geojson.read("_text", marked=True))
+    return typed_rows(judged.where("assert_true(reason IS NULL, concat(reason, ': ', value)) IS NULL"), schema, keep=[])
 
 
 def property_quality(lines: DataFrame, fields: Mapping[str, str], by: str) -> DataFrame:
@@ -80,16 +85,13 @@ def fitting_values(features: DataFrame, by: str) -> DataFrame:
     return values.groupBy(by, "name").agg(F.expr(f"map({counts}) AS n_fitting"))
 
 
-def _load(parts: DataFrame, read_shape: str, schema: CollectionSchema, keep: Sequence[str]) -> Loaded:
-    read = with_once(parts, properties="properties", geometry=read_shape)
-    judged = with_once(
-        read,
-        _reason=f"""CASE WHEN {jsontext.parse("properties", "MAP<STRING, STRING>")} IS NULL THEN 'properties is no JSON object'
-                         WHEN _shape IS NOT NULL AND geometry IS NULL THEN 'geometry is unreadable' END""",
-    )
-    return Loaded(
-        typed_rows(judged.where("_reason IS NULL"), schema, keep),
-        judged.where("_reason IS NOT NULL").selectExpr("_line.*", "_reason AS reason"),
+def _judge(parts: DataFrame, read_geometry: str) -> DataFrame:
+    """Add the ``geometry`` that ``_text`` spells, and the ``reason`` if the feature is unreadable."""
+    as_object = jsontext.parse("properties", "STRUCT<>")
+    return with_once(
+        with_once(parts, geometry=read_geometry),
+        reason=f"""CASE WHEN {as_object} IS NULL THEN 'properties is no JSON object'
+                        WHEN _text IS NOT NULL AND geometry IS NULL THEN 'geometry is unreadable' END""",
     )
 
 

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame
 
 from featurequery.functions import geojson, jsontext
 from featurequery.functions.jsontext import is_object, is_string, string_value
-from featurequery.functions.sqltext import all_of
+from featurequery.functions.sqltext import all_of, let
 from featurequery.plans.columns import first_per_key, with_once
 
 PAGE_KEY = ("scan_id", "href")
 
 _LINK_MEMBERS = ("href", "rel", "title")
-_PAGE_DDL = (
-    "STRUCT<features: ARRAY<STRUCT<properties: STRING, geometry: STRING>>, "
-    "links: ARRAY<STRUCT<href: STRING, rel: STRING, title: STRING>>>"
-)
+_FEATURES_DDL = "ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
+_LINKS_DDL = "ARRAY<STRUCT<href: STRING, rel: STRING, title: STRING>>"
 
 
 def answered(responses: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def decode(documents: DataFrame) -> DataFrame:
 
     One fault rejects the whole page. A feature has its marked ``properties`` and its ``geometry``.
     """
-    parsed = with_once(documents, _page=jsontext.parse(jsontext.mark("body"), _PAGE_DDL))
+    parsed = with_once(documents, _page=let({"marked": jsontext.mark("body")}, _page("marked")))
     feature = f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
     read = with_once(parsed, _features=f"transform(_page.features, feature -> {feature})")
     judged = with_once(
@@ -59,3 +57,14 @@ def decode(documents: DataFrame) -> DataFrame:
 def features_of(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per feature of decoded pages: ``keep``, its ``position`` in the page, ``properties`` and ``geometry``."""
     return pages.selectExpr(*keep, "posexplode(features) AS (position, feature)").select(*keep, "position", "feature.*")
+
+
+def _page(marked: str) -> str:
+    """The features and links in one pass. If that fails, a second try reads only the last of a repeated member."""
+    at_once = jsontext.parse(marked, f"STRUCT<features: {_FEATURES_DDL}, links: {_LINKS_DDL}>")
+    in_turn = let(
+        {"texts": jsontext.pick(marked, ["features", "links"]), "links": jsontext.parse("texts.links", _LINKS_DDL)},
+        f"""IF(links IS NULL AND texts.links IS NOT NULL, NULL,
+               named_struct('features', {jsontext.parse("texts.features", _FEATURES_DDL)}, 'links', links))""",
+    )
+    return f"coalesce({at_once}, {in_turn})"

@@ -1,7 +1,7 @@
 """Standing results over a stream of sensor observations that have ``x`` and ``y``.
 
 An observation may come late or come again at any time, so no watermark is set. Where repeats would
-be counted, the state store remembers each ``obs_id``; use its RocksDB provider for long-lived streams.
+be counted, the state store remembers each ``obs_id``.
 """
 
 from functools import partial

@@ -33,7 +33,7 @@ def ingest_pages(responses: DataFrame, folder: str) -> StreamedResult:
         table.merge(decoded.drop("body", "reason"))
 
     writer = for_each_batch(pages.answered(responses), folder, store)
-    return StreamedResult(writer, lambda: pages.features_of(table.read(), *_RESPONSE_COLUMNS))
+    return StreamedResult(spark, writer, lambda: pages.features_of(table.read(), *_RESPONSE_COLUMNS))
 
 
 def unreadable_pages(spark: SparkSession, folder: str) -> KeyedTable:

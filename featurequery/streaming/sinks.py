@@ -6,40 +6,54 @@ Starting a result again with the same folder resumes it: nothing is lost and not
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featurequery.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamedResult:
     """A stream that is ready to start, and the way to ``read`` what it has stored so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep the result up to date until the returned query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.read()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """State without a watermark outgrows memory, so it goes to RocksDB unless the session has chosen a store."""
+        if self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        self.spark.conf.set(_STATE_STORE, _ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE)
+
 
 def appended(rows: DataFrame, folder: str) -> StreamedResult:
     """Append the rows to a table. The file sink's own log makes each batch count once."""
     table = f"{folder}/table"
     writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return StreamedResult(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+    return StreamedResult(rows.sparkSession, writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
 
 def upserted(rows: DataFrame, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> StreamedResult:
     """Merge each batch into a :class:`KeyedTable`. A batch that is replayed after a stop changes nothing."""
     table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, resolve)
-    return StreamedResult(for_each_batch(rows, folder, table.merge), table.read)
+    return StreamedResult(rows.sparkSession, for_each_batch(rows, folder, table.merge), table.read)
 
 
 def for_each_batch(rows: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:

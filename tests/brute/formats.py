@@ -173,4 +173,7 @@ def typed(value, spark_type):
         return rounded if -(2**31) <= rounded < 2**31 else None
     if isinstance(value, Number):
         return value.value if spark_type == "double" else value.text
+    if spark_type == "string":
+        # UTF-8 has no place for half of a surrogate pair.
+        return value.encode(errors="replace").decode()
     return read_instant(value) if spark_type == "timestamp" else value

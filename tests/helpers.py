@@ -22,6 +22,11 @@ def shapes_frame(spark, geometries, id_column="id"):
     return with_once(rows, geometry=wkt.read("geometry"))
 
 
+def points_frame(spark, positions, id_column="id"):
+    rows = [(number, *position) for number, position in enumerate(positions)]
+    return spark.createDataFrame(rows, f"{id_column} BIGINT, x DOUBLE, y DOUBLE")
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

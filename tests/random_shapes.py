@@ -52,3 +52,12 @@ class Lattice:
         while not is_valid(geometry := self.any(kind)):
             pass
         return geometry
+
+
+def mutations(texts, count, alphabet='[]{},:". -10e'):
+    """Texts with one character dropped, added or replaced."""
+    dice, changed = random.Random(0), []
+    for text in dice.choices(texts, k=count):
+        at = dice.randrange(len(text))
+        changed.append(text[:at] + dice.choice(["", dice.choice(alphabet)]) + text[at + dice.randint(0, 1) :])
+    return changed
