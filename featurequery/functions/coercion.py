@@ -27,7 +27,8 @@ def _to_int(value: str) -> str:
 
 def _to_bigint(value: str) -> str:
     # An integer is read from its digits, since a double would lose some of them.
-    return f"coalesce(try_cast({jsontext.number_text(value)} AS BIGINT), IF(abs({_to_double(value)}) < 4e18D, {_rounded(value)}, NULL))"
+    rounded = f"IF(abs({_to_double(value)}) < 4e18D, {_rounded(value)}, NULL)"
+    return f"coalesce(try_cast({jsontext.number_text(value)} AS BIGINT), {rounded})"
 
 
 def _to_boolean(value: str) -> str:

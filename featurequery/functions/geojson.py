@@ -80,8 +80,9 @@ def _node(text: str, depth: str, marked: bool) -> str:
     compact = _COMPACT.format(mark=r"\|" if marked else "")
     general = let(
         {"object": jsontext.pick(text if marked else jsontext.mark(text), ["type", "coordinates", "geometries"])},
-        f"""named_struct('type', {jsontext.string_value("object.type")}, 'depth', {depth},
-                         'content', IF(endswith(object.type, '{COLLECTION}'), object.geometries, object.coordinates))""",
+        f"""named_struct(
+            'type', {jsontext.string_value("object.type")}, 'depth', {depth},
+            'content', IF(endswith(object.type, '{COLLECTION}'), object.geometries, object.coordinates))""",
     )
     return rf"""IF({text} RLIKE r'{compact}',
         named_struct('type', regexp_extract({text}, r'(\w+)",'), 'depth', {depth},

@@ -16,13 +16,17 @@ def direction(path: str) -> str:
 
 def upward_edge(x1: str, y1: str, x2: str, y2: str, path_direction: str) -> list[str]:
     """The columns ``x1``, ``y1``, ``x2``, ``y2`` and ``weight`` of a segment, turned so that ``y1 <= y2``."""
-    turned = {"x1": (x1, x2), "y1": (y1, y2), "x2": (x2, x1), "y2": (y2, y1), "weight": (path_direction, f"-{path_direction}")}
+    turned = {
+        "x1": (x1, x2), "y1": (y1, y2), "x2": (x2, x1), "y2": (y2, y1), "weight": (path_direction, f"-{path_direction}")
+    }
     return [f"IF({y1} <= {y2}, {up}, {down}) AS {name}" for name, (up, down) in turned.items()]
 
 
 def winding(edges: str, x: str, y: str) -> str:
     """The winding number of a point among all edges of a shape."""
-    return f"aggregate({edges}, 0, (total, edge) -> IF({y} < edge.y1 OR {y} > edge.y2, total, total + {_crossing(x, y)}))"
+    return (
+        f"aggregate({edges}, 0, (total, edge) -> IF({y} < edge.y1 OR {y} > edge.y2, total, total + {_crossing(x, y)}))"
+    )
 
 
 def winding_in_cell(edges: str, x: str, y: str, base: str, east: str) -> str:
@@ -32,7 +36,8 @@ def winding_in_cell(edges: str, x: str, y: str, base: str, east: str) -> str:
     passes over that border changes it by its ``step`` for everything above.
     """
     beside = f"{_crossing(x, y)} + IF({y} = edge.y2, edge.step, IF(edge.x1 >= {east}, -edge.weight, 0))"
-    return f"aggregate({edges}, {base}, (total, edge) -> IF({y} < edge.y1, total, total + IF({y} > edge.y2, edge.step, {beside})))"
+    return f"""aggregate({edges}, {base}, (total, edge) ->
+        IF({y} < edge.y1, total, total + IF({y} > edge.y2, edge.step, {beside})))"""
 
 
 def step(east: str) -> str:
@@ -61,10 +66,18 @@ def _crossing(x: str, y: str) -> str:
 
 
 def _exact_sign(products: list[tuple[str, str]]) -> str:
-    """The sign of a sum of products: factors are split into halves that multiply exactly, and no sum drops its error."""
+    """The sign of a sum of products.
+
+    Factors are split into halves that multiply exactly. The terms are then added to a list of parts,
+    largest first, that keeps the rounding error of every addition.
+    """
     high = "(134217729 * v - (134217729 * v - v))"
-    firsts, seconds = (f"transform(array({', '.join(side)}), v -> array({high}, v - {high}))" for side in zip(*products))
-    terms = f"flatten(zip_with({firsts}, {seconds}, (p, q) -> array(p[0] * q[0], p[0] * q[1], p[1] * q[0], p[1] * q[1])))"
+    firsts, seconds = (
+        f"transform(array({', '.join(side)}), v -> array({high}, v - {high}))" for side in zip(*products)
+    )
+    terms = (
+        f"flatten(zip_with({firsts}, {seconds}, (p, q) -> array(p[0] * q[0], p[0] * q[1], p[1] * q[0], p[1] * q[1])))"
+    )
     error = "(carry[0] - (rounded - (rounded - carry[0]))) + (part - (rounded - carry[0]))"
     add_part = let({"rounded": "carry[0] + part"}, f"concat(array(rounded, {error}), slice(carry, 2, size(carry)))")
     add_term = f"filter(aggregate(reverse(parts), array(term), (carry, part) -> {add_part}), part -> part != 0)"

@@ -24,7 +24,12 @@ PREDICATES = tuple(_RULES)
 def predicate(name: str, a: str, b: str, prefilter: bool = True) -> str:
     """The exact predicate, by default behind a test of the extents that Spark can push into a Parquet scan."""
     necessary = extent_condition(name, a, b)
-    exact = f"fq_intersects({a}, {b})" if name == "intersects" else let({"r": relation(a, b)}, holds(name, "r", a, b))
+    # Under OR and NOT, Spark calls the kernel for every row. Those that the extents rule out reach it empty-handed.
+    given = [f"IF({necessary} IS FALSE, NULL, {shape})" if prefilter else shape for shape in (a, b)]
+    if name == "intersects":
+        exact = f"fq_intersects({', '.join(given)})"
+    else:
+        exact = let({"related": relation(*given)}, holds(name, "related", a, b))
     return f"({necessary} AND {exact})" if prefilter else exact
 
 

@@ -28,7 +28,8 @@ _PLAIN = "|".join(
     ]
 )
 
-# A narrower grammar that proves a text readable by itself: short JSON numbers, and rings that repeat their first position.
+# A narrower grammar that proves a text readable by itself: short JSON numbers, and rings that repeat
+# their first position.
 _SHORT = rf"(?=[-.\d]{{1,40}}[ ,)]){jsontext.NUMBER}"
 _SPOT = f"{_SHORT} {_SHORT}"
 _RINGS = rf"\((?:\((?<first>{_SPOT})(?:,{_SPOT}(?=,)){{2,}}+,\k<first>\)(?:,(?=\()|(?=\))))++\)"
@@ -111,10 +112,12 @@ def _nested_members(spelling: str) -> str:
     return let(
         {
             "tokens": f"split({spelling}, '(?<=[(,])(?=[A-Z])')",
-            "depths": f"aggregate(tokens, array(0), (sums, token) -> array_append(sums, element_at(sums, -1) + {balance}))",
+            "depths": f"""aggregate(tokens, array(0), (sums, token) ->
+                array_append(sums, element_at(sums, -1) + {balance}))""",
         },
         f"""transform(tokens, (token, n) -> IF(
-            sign(depths[n + 1]) = int(n < size(tokens) - 1) AND (token = 'GEOMETRYCOLLECTION(' OR endswith(token, {rest})),
+            sign(depths[n + 1]) = int(n < size(tokens) - 1)
+                AND (token = 'GEOMETRYCOLLECTION(' OR endswith(token, {rest})),
             {let({"plain": plain}, _member("plain", "depths[n]"))}, NULL))""",
     )
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import cql2, datetimes
 from featurequery.jobs import tables
+from featurequery.plans.columns import per_passed_test
 
 
-def attribute_filter_report(spark: SparkSession, data_dir: str, name: str = "Oskaven", east_of: float = 30.0) -> DataFrame:
+def attribute_filter_report(
+    spark: SparkSession, data_dir: str, name: str = "Oskaven", east_of: float = 30.0
+) -> DataFrame:
     """Count the areas in one pass: all of them, those of an exact name, and those published as reaching east."""
     counts = tables.read(spark, data_dir, "boundaries").agg(
         F.count("*").alias("all"),
@@ -37,7 +40,9 @@ def filter_by_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select places by open and closed bounds on capacity and rating."""
     places = tables.read(spark, data_dir, "places")
-    return places.where("capacity > 10 AND capacity <= 200 AND rating >= 3 AND rating < 4.5").select("place_id", "capacity", "rating")
+    return places.where("capacity > 10 AND capacity <= 200 AND rating >= 3 AND rating < 4.5").select(
+        "place_id", "capacity", "rating"
+    )
 
 
 def filter_by_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,9 @@ def filter_by_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the observations that name their sensor and time but lack a reading."""
-    gaps = tables.read(spark, data_dir, "observations").where("reading IS NULL").dropna(subset=["sensor_id", "observed_at"])
+    gaps = tables.read(spark, data_dir, "observations").where("reading IS NULL").dropna(
+        subset=["sensor_id", "observed_at"]
+    )
     return gaps.selectExpr("obs_id", "sensor_id", "kind", "observed_at", "note IS NOT NULL AS has_note").distinct()
 
 
@@ -81,7 +88,9 @@ def filter_like_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_boolean_logic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select good cafes and large places that are known to be open and not tiny."""
     places = tables.read(spark, data_dir, "places").select("place_id", "category", "rating", "capacity", "is_open")
-    return places.where("(category = 'cafe' AND rating >= 4) OR capacity > 100").where("NOT (is_open = false OR capacity < 10)")
+    return places.where("(category = 'cafe' AND rating >= 4) OR capacity > 100").where(
+        "NOT (is_open = false OR capacity < 10)"
+    )
 
 
 def filter_time_window(
@@ -89,13 +98,14 @@ def filter_time_window(
 ) -> DataFrame:
     """Select the observations from one date-time up to, but without, another."""
     window = f"observed_at >= {datetimes.instant_literal(start)} AND observed_at < {datetimes.instant_literal(end)}"
-    return tables.read(spark, data_dir, "observations").where(window).select("obs_id", "sensor_id", "observed_at", "reading").distinct()
+    return tables.read(spark, data_dir, "observations").where(window).select(
+        "obs_id", "sensor_id", "observed_at", "reading"
+    ).distinct()
 
 
 def _passing(rows: DataFrame, columns: list[str], **tests: Column) -> DataFrame:
-    """One row per ``test`` and row that passes it, from a single scan that all tests are pushed into."""
-    passed = F.explode(F.array(*(F.when(condition, name) for name, condition in tests.items()))).alias("test")
-    return rows.where(reduce(operator.or_, tests.values())).select(passed, *columns).where("test IS NOT NULL")
+    """One row per ``test`` and row that passes it. The tests are pushed into the scan together."""
+    return per_passed_test(rows.where(reduce(operator.or_, tests.values())), "test", tests, columns)
 
 
 ATTRIBUTE_FILTER_REPORT_SQL = """

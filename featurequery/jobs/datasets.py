@@ -75,7 +75,9 @@ def load_dataset(
     return as_geojson_rows(_load(spark, data_dir, dataset, project, collection, out_dir), after="position")
 
 
-def load_and_search(spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, out_dir: str | None = None) -> DataFrame:
+def load_and_search(
+    spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, out_dir: str | None = None
+) -> DataFrame:
     """Go from the logged pages of the district outlines to the level-3 areas that meet a WKT shape."""
     meets_shape = SearchShape(spark, shape).as_second("intersects")
     districts = _load(spark, data_dir, DISTRICTS, DEFAULT_PROJECT, None, out_dir)
@@ -96,11 +98,15 @@ def resume_stopped_load(
     """Load what was fetched before a stop, resume with the rest, and list the stored pages with their run."""
     folder = out_dir or new_folder(spark, "load")
     all_scans, responses = _scan_log(spark, data_dir)
-    ResumableLoad(spark, folder).run(all_scans, responses.where(f"fetched_at < {datetimes.instant_literal(stopped_at)}"))
+    ResumableLoad(spark, folder).run(
+        all_scans, responses.where(f"fetched_at < {datetimes.instant_literal(stopped_at)}")
+    )
     resumed = ResumableLoad(spark, folder)
     resumed.run(all_scans, responses)
     stored = resumed.features().groupBy("scan_id", "page_no").agg(F.count("*").alias("n_features"))
-    return stored.join(resumed.progress(), ["scan_id", "page_no"]).select("scan_id", "page_no", "href", "n_features", "run")
+    return stored.join(resumed.progress(), ["scan_id", "page_no"]).select(
+        "scan_id", "page_no", "href", "n_features", "run"
+    )
 
 
 def as_geojson_rows(features: DataFrame, after: str) -> DataFrame:
@@ -110,7 +116,9 @@ def as_geojson_rows(features: DataFrame, after: str) -> DataFrame:
     names, cut = features.columns, features.columns.index(after) + 1
     # By number, because two fields may differ only in case.
     numbered = [f"column_{n}" for n in range(len(names) - 1)]
-    spelled = features.toDF(*numbered, "geometry").selectExpr(*numbered[:cut], "geometry.type", *numbered[cut:], geojson.write("geometry"))
+    spelled = features.toDF(*numbered, "geometry").selectExpr(
+        *numbered[:cut], "geometry.type", *numbered[cut:], geojson.write("geometry")
+    )
     return spelled.toDF(*names[:cut], "geometry_type", *names[cut:])
 
 
@@ -119,7 +127,11 @@ def _load(
 ) -> DataFrame:
     documents = tables.read(spark, data_dir, "dataset_docs")
     loaded = scans.load_collection(documents, *_scan_log(spark, data_dir), dataset, project, collection)
-    quarantine(loaded.rejected, out_dir or new_folder(spark, "dataset"), "scans broke off at a missing, unreadable or repeated page")
+    quarantine(
+        loaded.rejected,
+        out_dir or new_folder(spark, "dataset"),
+        "scans broke off at a missing, unreadable or repeated page",
+    )
     return loaded.rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery import kernels, sql
+from featurequery import kernels
 from featurequery.functions import geojson, geometry, measures, topology, wkt
 from featurequery.functions.sqltext import double
 from featurequery.jobs import tables
@@ -55,9 +55,15 @@ def measure_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_boundaries(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show the first areas by id with their size and centroid. Only those geometries are read."""
-    first = tables.with_geometry(tables.read(spark, data_dir, "boundaries").orderBy("boundary_id").limit(rows), "boundaries")
+    first = tables.with_geometry(
+        tables.read(spark, data_dir, "boundaries").orderBy("boundary_id").limit(rows), "boundaries"
+    )
     return with_once(first, centre=measures.centroid("geometry")).selectExpr(
-        "boundary_id", "name", f"{measures.area('geometry')} AS area", "centre[0] AS centroid_x", "centre[1] AS centroid_y"
+        "boundary_id",
+        "name",
+        f"{measures.area('geometry')} AS area",
+        "centre[0] AS centroid_x",
+        "centre[1] AS centroid_y",
     )
 
 
@@ -65,8 +71,8 @@ def boundary_area_report(spark: SparkSession, data_dir: str, large: float = 0.00
     """Count the areas, those that can be measured, and those above a size in square degrees."""
     statement = """
         SELECT count(*) AS n_rows, count_if(measured) AS n_measured, count_if(area > :large) AS n_large
-        FROM (SELECT NOT ST_IsEmpty(geometry) AS measured, ST_Area(geometry) AS area FROM areas)"""
-    return sql.query(spark, statement, {"large": large}, areas=tables.shapes(spark, data_dir, "boundaries"))
+        FROM (SELECT NOT ST_IsEmpty(geometry) AS measured, ST_Area(geometry) AS area FROM boundary_shapes)"""
+    return tables.query_boundaries(spark, data_dir, statement, large=large)
 
 
 def collection_extents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +132,9 @@ def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0
 def buffer_places(spark: SparkSession, data_dir: str, radius: float = 0.01) -> DataFrame:
     """Draw a catchment circle around every place, as a regular polygon of 32 corners."""
     circles = with_once(tables.places(spark, data_dir).dropna(), geometry=measures.circle("x", "y", double(radius)))
-    return circles.selectExpr("place_id", f"{measures.area('geometry')} AS area", *_EXTENT, f"{wkt.write('geometry')} AS buffer_wkt")
+    return circles.selectExpr(
+        "place_id", f"{measures.area('geometry')} AS area", *_EXTENT, f"{wkt.write('geometry')} AS buffer_wkt"
+    )
 
 
 def buffer_highways(spark: SparkSession, data_dir: str, distance: float = 0.01) -> DataFrame:
@@ -141,22 +149,28 @@ def buffer_highways(spark: SparkSession, data_dir: str, distance: float = 0.01)
     )
 
 
-def measure_and_buffer_boundaries(spark: SparkSession, data_dir: str, large: float = 0.001, distance: float = 0.01) -> DataFrame:
+def measure_and_buffer_boundaries(
+    spark: SparkSession, data_dir: str, large: float = 0.001, distance: float = 0.01
+) -> DataFrame:
     """Give each large area its size, its centroid and its outline widened by a distance."""
     statement = """
         SELECT boundary_id, name, area, centre.xmin AS centroid_x, centre.ymin AS centroid_y,
                ST_AsText(widened) AS buffer_wkt, ST_Area(widened) AS buffer_area
-        FROM (SELECT *, ST_Area(geometry) AS area, ST_Centroid(geometry) AS centre, ST_Buffer(geometry, :distance) AS widened
-              FROM areas WHERE ST_Area(geometry) > :large)"""
-    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "name")
-    return sql.query(spark, statement, {"large": large, "distance": distance}, areas=areas)
+        FROM (SELECT *, ST_Area(geometry) AS area, ST_Centroid(geometry) AS centre,
+                     ST_Buffer(geometry, :distance) AS widened
+              FROM boundary_shapes WHERE ST_Area(geometry) > :large)"""
+    return tables.query_boundaries(spark, data_dir, statement, large=large, distance=distance)
 
 
 def dissolve_parcels_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the adjoining parcels of each land use into single shapes."""
     groups = dissolve(tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use"), "parcel_id", by="land_use")
     return groups.selectExpr(
-        "group_id", "land_use", "n_members AS n_parcels", f"{measures.area('geometry')} AS area", f"{wkt.write('geometry')} AS wkt"
+        "group_id",
+        "land_use",
+        "n_members AS n_parcels",
+        f"{measures.area('geometry')} AS area",
+        f"{wkt.write('geometry')} AS wkt",
     )
 
 

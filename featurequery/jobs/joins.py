@@ -16,10 +16,12 @@ from featurequery.plans.staging import stage
 
 def join_datasets_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each area with the parcels that it meets, from SQL over a GeoJSON and a WKT source."""
-    tables.shapes(spark, data_dir, "boundaries", "boundary_id", "name", "admin_level").createOrReplaceTempView("areas")
-    tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use", "assessed_value").createOrReplaceTempView("lots")
-    sql.create_join_view(spark, "areas_with_lots", "areas", "lots", "intersects")
-    return spark.sql("SELECT a.boundary_id, b.parcel_id, a.name, a.admin_level, b.land_use, b.assessed_value FROM areas_with_lots")
+    tables.create_view(spark, data_dir, "boundaries", "boundary_shapes")
+    tables.create_view(spark, data_dir, "parcels", "parcel_shapes")
+    sql.create_join_view(spark, "boundary_parcels", "boundary_shapes", "parcel_shapes", "intersects")
+    return spark.sql(
+        "SELECT a.boundary_id, b.parcel_id, a.name, a.admin_level, b.land_use, b.assessed_value FROM boundary_parcels"
+    )
 
 
 def join_boundaries_contain_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +34,17 @@ def join_boundaries_contain_points(spark: SparkSession, data_dir: str) -> DataFr
 def join_parcels_within_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each parcel with the level-3 areas that hold all of it."""
     parcels = tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use")
-    return spatial_join(parcels, tables.districts(spark, data_dir), "within").select("a.parcel_id", "b.boundary_id", "a.land_use")
+    return spatial_join(parcels, tables.districts(spark, data_dir), "within").select(
+        "a.parcel_id", "b.boundary_id", "a.land_use"
+    )
 
 
 def join_roads_crossing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each road with the level-3 areas that it passes into or out of."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
-    return spatial_join(roads, tables.districts(spark, data_dir), "crosses").select("a.road_id", "b.boundary_id", "a.road_class")
+    return spatial_join(roads, tables.districts(spark, data_dir), "crosses").select(
+        "a.road_id", "b.boundary_id", "a.road_class"
+    )
 
 
 def join_touching_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,9 @@ def join_crossing_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_places_near_highways(spark: SparkSession, data_dir: str, reach: float = 0.01) -> DataFrame:
     """Pair each place with the highways that pass within reach, and give the distance."""
-    return near_lines(tables.places(spark, data_dir), tables.highways(spark, data_dir), reach).select("place_id", "road_id", "distance")
+    return near_lines(tables.places(spark, data_dir), tables.highways(spark, data_dir), reach).select(
+        "place_id", "road_id", "distance"
+    )
 
 
 def snap_observations_to_roads(spark: SparkSession, data_dir: str, reach: float = 0.001) -> DataFrame:
@@ -81,8 +89,12 @@ def join_nearest_clinics(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations in no level-3 area, which points to bad positions or to gaps in the areas."""
-    located = aggregate_per_point(tables.observations(spark, data_dir), tables.districts(spark, data_dir), n_areas="count(*)")
-    return located.where("n_areas = 0").selectExpr("obs_id", "IF(x IS NULL, 'no_geometry', 'outside') AS reason", "x", "y")
+    located = aggregate_per_point(
+        tables.observations(spark, data_dir), tables.districts(spark, data_dir), n_areas="count(*)"
+    )
+    return located.where("n_areas = 0").selectExpr(
+        "obs_id", "IF(x IS NULL, 'no_geometry', 'outside') AS reason", "x", "y"
+    )
 
 
 def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +102,9 @@ def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2, 3)")
     lowest = {f"level{level}_id": f"min(IF(admin_level = {level}, boundary_id, NULL))" for level in (1, 2, 3)}
     coded = aggregate_per_point(tables.places(spark, data_dir), areas, **lowest)
-    names = stage(tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name"))
+    names = stage(
+        tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name")
+    )
     return lookup_join(coded, names, ["level3_id"], "left").select("place_id", *lowest, "level3_name")
 
 
@@ -108,4 +122,6 @@ def build_boundary_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     nested = spatial_join(children, parents, "within", where="a.admin_level - 1 = b.admin_level")
     chosen = nested.groupBy("a.boundary_id").agg(F.min("b.boundary_id").alias("parent_id"), F.count("*").alias("n"))
     listed = tables.read(spark, data_dir, "boundaries").where("admin_level IN (2, 3)")
-    return listed.join(chosen, "boundary_id", "left").selectExpr(*columns, "parent_id", "int(coalesce(n, 0)) AS n_candidates")
+    return listed.join(chosen, "boundary_id", "left").selectExpr(
+        *columns, "parent_id", "int(coalesce(n, 0)) AS n_candidates"
+    )

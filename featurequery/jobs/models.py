@@ -14,7 +14,9 @@ from featurequery.plans.staging import checkpoint
 _HELD_OUT_EVERY = 5
 
 
-def cluster_places_by_density(spark: SparkSession, data_dir: str, reach: float = 0.002, min_points: int = 5) -> DataFrame:
+def cluster_places_by_density(
+    spark: SparkSession, data_dir: str, reach: float = 0.002, min_points: int = 5
+) -> DataFrame:
     """Group the places into built-up clusters with DBSCAN, and mark the isolated ones as noise."""
     return density_clusters(tables.places(spark, data_dir), "place_id", reach, min_points)
 
@@ -36,7 +38,8 @@ def predict_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
         "* EXCEPT (geometry)",
         "try_divide(area, perimeter * perimeter) AS compactness",
         "try_divide(assessed_value, area) AS value_per_area",
-        f"CASE WHEN land_use IS NULL THEN 'unlabelled' WHEN parcel_id % {_HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END AS role",
+        f"""CASE WHEN land_use IS NULL THEN 'unlabelled' WHEN parcel_id % {_HELD_OUT_EVERY} = 0 THEN 'test'
+                 ELSE 'train' END AS role""",
     )
     features = ["area", "perimeter", "corners", "compactness", "floors", "assessed_value", "value_per_area"]
     predicted = learning.classify(measured, "parcel_id", features, "land_use", training="role = 'train'")
@@ -49,5 +52,7 @@ def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     role = f"CASE WHEN reading IS NULL THEN 'missing' WHEN obs_id % {_HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
     rows = tables.observations(spark, data_dir, "observed_at", "reading", where=wanted).distinct()
     rows = checkpoint(rows.withColumn("role", F.expr(role)))
-    estimated = learning.interpolate(rows.where("role = 'train'"), rows.where("role != 'train'"), "reading", "observed_at")
+    estimated = learning.interpolate(
+        rows.where("role = 'train'"), rows.where("role != 'train'"), "reading", "observed_at"
+    )
     return estimated.select("obs_id", "role", "reading", "predicted")

@@ -23,7 +23,9 @@ DECLARED = {
 }
 
 
-def load_feature_lines(spark: SparkSession, data_dir: str, collection: str = "sites", out_dir: str | None = None) -> DataFrame:
+def load_feature_lines(
+    spark: SparkSession, data_dir: str, collection: str = "sites", out_dir: str | None = None
+) -> DataFrame:
     """Load one collection of delivered features as typed rows, and quarantine its unreadable lines."""
     lines = _lines(spark, data_dir).where(F.col("collection") == collection)
     loaded = features.load_lines(lines, CollectionSchema(DECLARED), keep=["line_id", "feature_id"])
@@ -44,7 +46,9 @@ def coerce_text_and_flag_properties(spark: SparkSession, data_dir: str) -> DataF
 def parse_datetime_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each date-time text beside the instant that it names, or null if it names none."""
     value = f"{jsontext.pick(jsontext.mark('properties'), ['seen_at'])}.seen_at"
-    texts = with_once(_lines(spark, data_dir), value=value).selectExpr("line_id", f"{jsontext.string_value('value')} AS seen_text")
+    texts = with_once(_lines(spark, data_dir), value=value).selectExpr(
+        "line_id", f"{jsontext.string_value('value')} AS seen_text"
+    )
     return texts.where("seen_text IS NOT NULL").withColumn("seen_at", F.expr(datetimes.to_instant("seen_text")))
 
 

@@ -36,8 +36,10 @@ def count_cql2_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = checkpoint(_checked(spark, data_dir))
     counts = []
     for name in SEARCHABLE:
-        rows = tables.read_spread(spark, data_dir, name).drop("geometry")
-        outcomes = count_outcomes(rows.distinct() if name == "observations" else rows, requests.where(F.col("collection") == name))
+        rows = tables.read(spark, data_dir, name).drop("geometry")
+        outcomes = count_outcomes(
+            rows.distinct() if name == "observations" else rows, requests.where(F.col("collection") == name)
+        )
         counts.append(outcomes.select("request_id", F.lit(name).alias("collection"), "n_true", "n_false", "n_unknown"))
     return union_all(counts)
 
@@ -45,7 +47,9 @@ def count_cql2_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_formed_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The checked requests that can be run. The others are quarantined below ``out_dir``."""
     requests = checkpoint(_checked(spark, data_dir))
-    quarantine(requests.where("status != 'ok'").select("request_id", "status", "op"), out_dir, "search requests are faulty")
+    quarantine(
+        requests.where("status != 'ok'").select("request_id", "status", "op"), out_dir, "search requests are faulty"
+    )
     return requests.where("status = 'ok'")
 
 

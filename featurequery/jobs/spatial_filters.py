@@ -3,36 +3,42 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featurequery import sql
 from featurequery.jobs import tables
 from featurequery.operators.spatial_filter import SearchShape
-from featurequery.plans.columns import union_all
+from featurequery.plans.columns import per_passed_test
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import stage
 
 SEARCH_BOX = "POLYGON((30 50, 31 50, 31 51, 30 51, 30 50))"
 SEARCH_POINT = "POINT(30.5 50.5)"
 SEARCH_LINE = "LINESTRING(30.5 49, 30.5 50.5, 32 52.25)"
-_NOTCHED_RINGS = "((30 50, 31 50, 31 51, 30.5 50.75, 30 51, 30 50), (30.49 50.49, 30.5 50.49, 30.5 50.5, 30.49 50.5, 30.49 50.49))"
+_NOTCHED_RINGS = (
+    "((30 50, 31 50, 31 51, 30.5 50.75, 30 51, 30 50), (30.49 50.49, 30.5 50.49, 30.5 50.5, 30.49 50.5, 30.49 50.49))"
+)
 NOTCHED_BOX = f"POLYGON{_NOTCHED_RINGS}"
 NOTCHED_BOX_AND_ORIGIN = f"MULTIPOLYGON({_NOTCHED_RINGS}, ((-1 -1, 0 -1, 0 0, -1 0, -1 -1)))"
 
 # The publisher's own extent attributes. They may be stale, so they are passed on but never decide a match.
 PUBLISHED_EXTENT = ("geometry_bbox_xmin", "geometry_bbox_ymin", "geometry_bbox_xmax", "geometry_bbox_ymax")
-_AREA_COLUMNS = ("boundary_id", "name", "admin_level", *PUBLISHED_EXTENT)
+_AREA_COLUMNS = ", ".join(["boundary_id", "name", "admin_level", *PUBLISHED_EXTENT])
 
 _log = logging.getLogger(__name__)
 
 
-def spatial_filter_report(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, point: str = SEARCH_POINT) -> DataFrame:
+def spatial_filter_report(
+    spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, point: str = SEARCH_POINT
+) -> DataFrame:
     """List the areas that meet a search box and those that meet a search point, and log how many each finds."""
-    statement = """
-        SELECT 'box' AS probe, * EXCEPT (geometry) FROM areas WHERE ST_Intersects(geometry, ST_GeomFromWKT(:box))
-        UNION ALL
-        SELECT 'point', * EXCEPT (geometry) FROM areas WHERE ST_Intersects(geometry, ST_GeomFromWKT(:point))"""
-    found = sql.query(spark, statement, {"box": box, "point": point}, areas=_areas(spark, data_dir))
+    statement = f"""
+        SELECT probe, {_AREA_COLUMNS}
+        FROM (SELECT {_AREA_COLUMNS},
+                     ST_Intersects(geometry, ST_GeomFromWKT(:box)) AS box,
+                     ST_Intersects(geometry, ST_GeomFromWKT(:point)) AS point
+              FROM boundary_shapes)
+        UNPIVOT (meets FOR probe IN (box, point))
+        WHERE meets"""
+    found = tables.query_boundaries(spark, data_dir, statement, box=box, point=point)
     matches = stage(found, box="count_if(probe = 'box')", point="count_if(probe = 'point')")
     _log.info("%(box)d areas meet the box and %(point)d the point", matches.metrics)
     return matches.rows
@@ -40,18 +46,24 @@ def spatial_filter_report(spark: SparkSession, data_dir: str, box: str = SEARCH_
 
 def boundaries_in_box_by_level(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, level: int = 3) -> DataFrame:
     """Find the areas of one level that meet a search box."""
-    statement = "SELECT * EXCEPT (geometry) FROM areas WHERE ST_Intersects(geometry, ST_GeomFromWKT(:box)) AND admin_level = :level"
-    return sql.query(spark, statement, {"box": box, "level": level}, areas=_areas(spark, data_dir))
+    statement = f"""
+        SELECT {_AREA_COLUMNS} FROM boundary_shapes
+        WHERE ST_Intersects(geometry, ST_GeomFromWKT(:box)) AND admin_level = :level"""
+    return tables.query_boundaries(spark, data_dir, statement, box=box, level=level)
 
 
-def boundaries_at_point_by_name(spark: SparkSession, data_dir: str, point: str = SEARCH_POINT, word: str = "Velmora") -> DataFrame:
+def boundaries_at_point_by_name(
+    spark: SparkSession, data_dir: str, point: str = SEARCH_POINT, word: str = "Velmora"
+) -> DataFrame:
     """Find the areas that have a point in their interior and a word in their name."""
-    statement = "SELECT * EXCEPT (geometry) FROM areas WHERE ST_Contains(geometry, ST_GeomFromWKT(:point)) AND contains(name, :word)"
-    return sql.query(spark, statement, {"point": point, "word": word}, areas=_areas(spark, data_dir))
+    statement = f"""
+        SELECT {_AREA_COLUMNS} FROM boundary_shapes
+        WHERE ST_Contains(geometry, ST_GeomFromWKT(:point)) AND contains(name, :word)"""
+    return tables.query_boundaries(spark, data_dir, statement, point=point, word=word)
 
 
 def filter_intersects_shape(spark: SparkSession, data_dir: str, shape: str = NOTCHED_BOX_AND_ORIGIN) -> DataFrame:
-    """Select the observations in a shape, which may be concave and have holes and members, and mark those on its border."""
+    """Select the observations in a shape with any notches, holes and members, and mark those on its border."""
     return SearchShape(spark, shape).select_points(tables.observations(spark, data_dir)).distinct()
 
 
@@ -69,8 +81,7 @@ def filter_within_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX)
 
 def filter_overlaps_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
     """Select the areas that lie partly inside and partly outside a search box, without covering it."""
-    overlapping = _areas(spark, data_dir).where(SearchShape(spark, box).as_second("overlaps"))
-    return overlapping.select("boundary_id", "name", "admin_level")
+    return _areas(spark, data_dir).where(SearchShape(spark, box).as_second("overlaps")).drop("geometry")
 
 
 def filter_touches_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
@@ -79,31 +90,40 @@ def filter_touches_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX
     return layers.where(SearchShape(spark, box).as_second("touches")).drop("geometry")
 
 
-def filter_crosses_shapes(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, line: str = SEARCH_LINE) -> DataFrame:
+def filter_crosses_shapes(
+    spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, line: str = SEARCH_LINE
+) -> DataFrame:
     """Select the roads that cross a search box, and those that cross a search line."""
+    by_box, by_line = SearchShape(spark, box), SearchShape(spark, line)
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
-    return union_all(
-        roads.where(SearchShape(spark, shape).as_second("crosses")).select(F.lit(probe).alias("probe"), "road_id", "road_class")
-        for probe, shape in (("box", box), ("line", line))
-    )
+    near = roads.where(by_box.meets_extent() | by_line.meets_extent())
+    tests = {"box": by_box.as_second("crosses"), "line": by_line.as_second("crosses")}
+    return per_passed_test(near, "probe", tests, ["road_id", "road_class"])
 
 
 def filter_several_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the areas that meet both the search box and the search line but do not contain the search point."""
     box, line, point = (SearchShape(spark, shape) for shape in (SEARCH_BOX, SEARCH_LINE, SEARCH_POINT))
     wanted = box.as_second("intersects") & line.as_second("intersects") & ~point.as_second("contains")
-    return _areas(spark, data_dir).where(wanted).select("boundary_id", "name", "admin_level")
+    return _areas(spark, data_dir).where(wanted).drop("geometry")
 
 
 def filter_spatial_with_subquery(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
     """Select the observations in a search box whose sensor has ever reported heavy dust, anywhere."""
-    dusty = tables.read(spark, data_dir, "observations").where("kind = 'dust' AND reading > 40").select("sensor_id").distinct()
+    dusty = (
+        tables.read(spark, data_dir, "observations")
+        .where("kind = 'dust' AND reading > 40")
+        .select("sensor_id")
+        .distinct()
+    )
     inside = SearchShape(spark, box).select_points(tables.observations(spark, data_dir, "sensor_id", "kind"))
-    return lookup_join(inside, stage(dusty), ["sensor_id"], "left_semi").select("obs_id", "sensor_id", "kind").distinct()
+    return lookup_join(inside, stage(dusty), ["sensor_id"], "left_semi").select(
+        "obs_id", "sensor_id", "kind"
+    ).distinct()
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.shapes(spark, data_dir, "boundaries", *_AREA_COLUMNS)
+    return tables.shapes(spark, data_dir, "boundaries", "boundary_id", "name", "admin_level")
 
 
 FILTER_SPATIAL_WITH_SUBQUERY_SQL = f"""

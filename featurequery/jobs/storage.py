@@ -1,9 +1,11 @@
 """Storing, updating, comparing and exporting features."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions import datetimes, geometry, jsontext
+from featurequery.functions import cql2, datetimes, geometry, jsontext
 from featurequery.jobs import tables
 from featurequery.jobs.spatial_filters import SEARCH_BOX
 from featurequery.operators.spatial_filter import SearchShape
@@ -15,10 +17,13 @@ from featurequery.sources.keyed_table import KeyedTable
 from featurequery.sources.quarantine import quarantine
 
 CUT = "2025-03-08T00:00:00Z"
+LEVEL_3 = '{"op": "=", "args": [{"property": "admin_level"}, 3]}'
 _DELIVERY_ORDER = ["received_at", "line_id"]
 
 
-def store_features_by_location(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, out_dir: str | None = None) -> DataFrame:
+def store_features_by_location(
+    spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, out_dir: str | None = None
+) -> DataFrame:
     """Store the delivered features by collection and place, and list from the store those whose extent meets a box."""
     folder = out_dir or new_folder(spark, "store")
     lines = tables.with_geometry(tables.read_spread(spark, data_dir, "raw_features"), "raw_features")
@@ -29,26 +34,48 @@ def store_features_by_location(spark: SparkSession, data_dir: str, box: str = SE
     return found.select("line_id", "collection", *(f"geometry.{side}" for side in geometry.EXTENT))
 
 
+def search_stored_boundaries(
+    spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, cql2_filter: str = LEVEL_3, out_dir: str | None = None
+) -> DataFrame:
+    """Store the areas by place and answer a WKT shape and a CQL2 filter from there, both pushed into the scan."""
+    folder, columns = out_dir or new_folder(spark, "store"), tables.column_types("boundaries")
+    condition, meets_shape = (
+        cql2.to_sql(json.loads(cql2_filter), columns), SearchShape(spark, shape).as_second("intersects")
+    )
+    areas = tables.shapes(spark, data_dir, "boundaries", *columns, "'boundaries' AS collection")
+    store.write_store(areas.where(geometry.is_usable("geometry")), folder)
+    return store.read_store(spark, folder).where(condition).where(meets_shape).select(
+        "boundary_id", "name", "admin_level"
+    )
+
+
 def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of each feature's latest delivery, which also remembers when the feature was first received."""
 
     def latest(lines: DataFrame) -> DataFrame:
         return last_per_key(lines, ["feature_id"], _DELIVERY_ORDER, first_received=F.min("first_received"))
 
-    return KeyedTable(spark, f"{folder}/table", f"{tables.TABLES['raw_features'].schema}, first_received TIMESTAMP", latest)
+    return KeyedTable(
+        spark, f"{folder}/table", f"{tables.TABLES['raw_features'].schema}, first_received TIMESTAMP", latest
+    )
 
 
 def upsert_feature_table(spark: SparkSession, data_dir: str, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
     """Store the features delivered before a date-time, merge in the later deliveries, and say what became of each."""
     folder, instant = out_dir or new_folder(spark, "features"), datetimes.instant_literal(cut)
     lines = tables.read(spark, data_dir, "raw_features")
-    quarantine(lines.where("feature_id IS NULL").withColumn("reason", F.lit("no feature_id")), folder, "lines name no feature")
+    quarantine(
+        lines.where("feature_id IS NULL").withColumn("reason", F.lit("no feature_id")), folder, "lines name no feature"
+    )
     named = lines.where("feature_id IS NOT NULL").withColumn("first_received", F.col("received_at"))
     table = feature_table(spark, folder)
     table.merge(named.where(f"received_at < {instant}"))
     table.merge(named.where(f"received_at >= {instant}"))
-    action = f"CASE WHEN first_received >= {instant} THEN 'inserted' WHEN received_at < {instant} THEN 'kept' ELSE 'updated' END"
-    return table.read().selectExpr("feature_id", "line_id", "collection", "received_at", "properties", "geometry", f"{action} AS action")
+    action = f"""CASE WHEN first_received >= {instant} THEN 'inserted' WHEN received_at < {instant} THEN 'kept'
+                      ELSE 'updated' END"""
+    return table.read().selectExpr(
+        "feature_id", "line_id", "collection", "received_at", "properties", "geometry", f"{action} AS action"
+    )
 
 
 def feature_change_report(spark: SparkSession, data_dir: str, cut: str = CUT) -> DataFrame:
@@ -59,12 +86,16 @@ def feature_change_report(spark: SparkSession, data_dir: str, cut: str = CUT) ->
     lines = tables.read(spark, data_dir, "raw_features").where("feature_id IS NOT NULL")
     state = "struct(received_at, line_id, unhex(sha2(geometry, 256)) AS shape, unhex(sha2(properties, 256)) AS content)"
     snapshots = lines.selectExpr("feature_id", f"{state} AS state").groupBy("feature_id").agg(
-        F.expr(f"max(state) FILTER (WHERE state.received_at < {datetimes.instant_literal(cut)}) AS old"), F.max("state").alias("new")
+        F.expr(
+            f"max(state) FILTER (WHERE state.received_at < {datetimes.instant_literal(cut)}) AS old"
+        ), F.max("state").alias("new")
     )
     change = """CASE WHEN old IS NULL THEN 'added'
                      WHEN old.content <=> new.content THEN IF(old.shape <=> new.shape, NULL, 'moved')
                      ELSE IF(old.shape <=> new.shape, 'edited', 'both') END"""
-    changes = snapshots.selectExpr("feature_id", f"{change} AS change", "old.line_id AS old_line_id", "new.line_id AS new_line_id")
+    changes = snapshots.selectExpr(
+        "feature_id", f"{change} AS change", "old.line_id AS old_line_id", "new.line_id AS new_line_id"
+    )
     return changes.where("change IS NOT NULL")
 
 
@@ -75,7 +106,8 @@ def export_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     exports.export_pages(_as_layer(observations), "obs_id", folder)
     obs_id = f"bigint({jsontext.number_text('value')})"
     values = f"transform(features, feature -> {jsontext.pick('feature.properties', ['obs_id'])}.obs_id)"
-    return with_once(exports.read_exported_pages(spark, folder), ids=f"transform({values}, value -> {obs_id})").selectExpr(
+    written = with_once(exports.read_exported_pages(spark, folder), ids=f"transform({values}, value -> {obs_id})")
+    return written.selectExpr(
         "page_no",
         "bigint(size(features)) AS n_features",
         "bigint(size(array_compact(features.geometry))) AS n_located",
@@ -113,6 +145,7 @@ FEATURE_CHANGE_REPORT_SQL = f"""
                 WHEN earlier.geometry IS NOT DISTINCT FROM latest.geometry THEN 'edited' ELSE 'both' END AS change,
            earlier.line_id AS old_line_id, latest.line_id AS new_line_id
     FROM (SELECT * FROM raw_features WHERE feature_id IS NOT NULL {_LATEST_SQL}) AS latest
-    LEFT JOIN (SELECT * FROM raw_features WHERE received_at < TIMESTAMPTZ '{CUT}' {_LATEST_SQL}) AS earlier USING (feature_id)
+    LEFT JOIN (SELECT * FROM raw_features WHERE received_at < TIMESTAMPTZ '{CUT}' {_LATEST_SQL}) AS earlier
+        USING (feature_id)
     WHERE earlier.line_id IS NULL OR earlier.properties IS DISTINCT FROM latest.properties
        OR earlier.geometry IS DISTINCT FROM latest.geometry"""

@@ -14,25 +14,33 @@ from featurequery.streaming.pages import ingest_pages
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest result pages into a feature table, exactly once despite retries, late responses and restarts."""
-    stored = ingest_pages(tables.read_stream(spark, data_dir, "feature_pages"), out_dir or new_folder(spark, "ingest")).catch_up()
+    stored = ingest_pages(
+        tables.read_stream(spark, data_dir, "feature_pages"), out_dir or new_folder(spark, "ingest")
+    ).catch_up()
     return stored.selectExpr("scan_id", "href", "position", "response_id", "geometry.type AS geometry_type")
 
 
 def stream_geofence_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report each arriving observation that falls in an area of interest."""
     zones = tables.shapes(spark, data_dir, "zones", "zone_id")
-    return observations.geofence_hits(_arriving(spark, data_dir), zones, out_dir or new_folder(spark, "geofence")).catch_up()
+    return observations.geofence_hits(
+        _arriving(spark, data_dir), zones, out_dir or new_folder(spark, "geofence")
+    ).catch_up()
 
 
 def stream_hourly_boundary_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the hourly number of observations and the loudest noise of each level-2 area up to date."""
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", where="admin_level = 2")
-    return observations.hourly_counts(_arriving(spark, data_dir), areas, out_dir or new_folder(spark, "hourly")).catch_up()
+    return observations.hourly_counts(
+        _arriving(spark, data_dir), areas, out_dir or new_folder(spark, "hourly")
+    ).catch_up()
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of every sensor's last known position."""
-    return observations.latest_positions(_arriving(spark, data_dir), out_dir or new_folder(spark, "positions")).catch_up()
+    return observations.latest_positions(
+        _arriving(spark, data_dir), out_dir or new_folder(spark, "positions")
+    ).catch_up()
 
 
 def stream_standing_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

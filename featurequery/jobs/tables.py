@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurequery import sql
 from featurequery.functions import geojson, geometry, wkt
 from featurequery.plans.columns import union_all, with_once
 
@@ -23,10 +24,13 @@ TABLES = {
         "scan_id BIGINT, project_id STRING, dataset_id STRING, collection_id STRING, page_size STRING, "
         "started_at TIMESTAMP, start_href STRING"
     ),
-    "feature_pages": Table("response_id BIGINT, scan_id BIGINT, href STRING, fetched_at TIMESTAMP, status INT, body STRING"),
+    "feature_pages": Table(
+        "response_id BIGINT, scan_id BIGINT, href STRING, fetched_at TIMESTAMP, status INT, body STRING"
+    ),
     "search_requests": Table("request_id BIGINT, body STRING"),
     "raw_features": Table(
-        "line_id BIGINT, feature_id BIGINT, collection STRING, received_at TIMESTAMP, properties STRING, geometry STRING",
+        "line_id BIGINT, feature_id BIGINT, collection STRING, received_at TIMESTAMP, "
+        "properties STRING, geometry STRING",
         geometry.ALL_TYPES,
     ),
     "boundaries": Table(
@@ -35,7 +39,9 @@ TABLES = {
         geometry.POLYGONAL,
     ),
     "roads": Table("road_id BIGINT, lanes INT, name STRING, road_class STRING, geometry STRING", geometry.LINEAR),
-    "parcels": Table("parcel_id BIGINT, assessed_value DOUBLE, floors INT, land_use STRING, wkt STRING", geometry.POLYGONAL),
+    "parcels": Table(
+        "parcel_id BIGINT, assessed_value DOUBLE, floors INT, land_use STRING, wkt STRING", geometry.POLYGONAL
+    ),
     "places": Table(
         "place_id BIGINT, capacity INT, category STRING, is_open BOOLEAN, name STRING, rating DOUBLE, "
         "updated_at TIMESTAMP, geometry STRING",
@@ -68,7 +74,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
     """The files of a table as a stream, at most ``batch_bytes`` of them per batch."""
     # A pattern lets the table be a single file as well as a folder that files arrive in.
-    files = spark.readStream.schema(TABLES[name].schema).option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d")
+    files = (
+        spark.readStream.schema(TABLES[name].schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFileAge", "36500d")
+    )
     return _spread(files.parquet(f"{data_dir}/{name}.parque[t]"), like=read(spark, data_dir, name))
 
 
@@ -78,10 +88,22 @@ def shapes(spark: SparkSession, data_dir: str, name: str, *columns: str, where:
     return with_geometry(table, name).selectExpr(*columns, "geometry")
 
 
+def query_boundaries(spark: SparkSession, data_dir: str, statement: str, **args: object) -> DataFrame:
+    """Run SQL with the ``ST_*`` functions over ``boundary_shapes``, a view of the boundaries with their geometry."""
+    create_view(spark, data_dir, "boundaries", "boundary_shapes")
+    return sql.query(spark, statement, args)
+
+
+def create_view(spark: SparkSession, data_dir: str, name: str, view: str) -> None:
+    with_geometry(read_spread(spark, data_dir, name), name).drop("geometry_text").createOrReplaceTempView(view)
+
+
 def layers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Several tables as one, with the table's name in ``layer``, its id in ``feature_id``, and ``geometry``."""
     return union_all(
-        shapes(spark, data_dir, name, f"'{name}' AS layer", f"{TABLES[name].schema.split()[0]} AS feature_id") for name in names
+        shapes(
+            spark, data_dir, name, f"'{name}' AS layer", f"{TABLES[name].schema.split()[0]} AS feature_id"
+        ) for name in names
     )
 
 
@@ -113,8 +135,12 @@ def places(spark: SparkSession, data_dir: str, *columns: str, where: str = "true
 
 
 def observations(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
-    """``obs_id``, the given columns, ``x`` and ``y``. A row may be repeated; ``distinct`` leaves each observation once."""
-    return with_position(read_spread(spark, data_dir, "observations")).where(where).selectExpr("obs_id", *columns, "x", "y")
+    """``obs_id``, the given columns, ``x`` and ``y``. Rows may be repeated; ``distinct`` leaves each once."""
+    return (
+        with_position(read_spread(spark, data_dir, "observations"))
+        .where(where)
+        .selectExpr("obs_id", *columns, "x", "y")
+    )
 
 
 def column_types(name: str) -> dict[str, str]:

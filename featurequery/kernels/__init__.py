@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from featurequery.functions.geometry import PARTS_DDL
 from featurequery.kernels import udfs
 
-RELATION_DDL = "STRUCT<meet: BOOLEAN, interior: INT, a_beyond: BOOLEAN, b_beyond: BOOLEAN, length: DOUBLE, area: DOUBLE>"
+RELATION_DDL = (
+    "STRUCT<meet: BOOLEAN, interior: INT, a_beyond: BOOLEAN, b_beyond: BOOLEAN, length: DOUBLE, area: DOUBLE>"
+)
 
 _KERNELS = {
     "fq_intersects": (udfs.intersects, "BOOLEAN"),

@@ -123,7 +123,10 @@ def split(
     from_start = collinear & counts_along & np.where(forward, (low <= p) & (p < high), (low < p) & (p <= high))
     left, right = windings(segments, cutters, weight)
     along = np.bincount(i[from_start], minlength=count)
-    return _accumulate([Pieces(np.arange(count), np.zeros(count), np.array([segments.start] * 2), left, right, along), *steps], segments)
+    return _accumulate(
+        [Pieces(np.arange(count), np.zeros(count), np.array([segments.start] * 2), left, right, along), *steps],
+        segments,
+    )
 
 
 def _accumulate(batches: list[Pieces], segments: Segments) -> Pieces:

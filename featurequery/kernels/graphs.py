@@ -33,7 +33,9 @@ def local_distances(links: pa.Table, entries: pa.Table) -> dict[tuple[float, flo
         neighbours[x1, y1].append(((x2, y2), length))
         neighbours[x2, y2].append(((x1, y1), length))
     distances = dict.fromkeys(neighbours, math.inf)
-    queue = sorted((distance, (x, y)) for x, y, distance in zip(*entries.select(["x", "y", "distance"]).to_pydict().values()))
+    queue = sorted(
+        (distance, (x, y)) for x, y, distance in zip(*entries.select(["x", "y", "distance"]).to_pydict().values())
+    )
     while queue:
         distance, node = heapq.heappop(queue)
         if distance < distances[node]:

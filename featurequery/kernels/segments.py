@@ -84,7 +84,9 @@ class Paths(NamedTuple):
         path, step = expand(counts)
         flipped = backwards[path]
         at = at[np.arange(len(at)) + flipped * (counts[path] - 1 - 2 * step)]
-        return Segments(group[path], path, dim[path], positions[at + flipped], positions[at + (dim[path] > 0) - flipped])
+        return Segments(
+            group[path], path, dim[path], positions[at + flipped], positions[at + (dim[path] > 0) - flipped]
+        )
 
 
 def read_paths(geometries: pa.StructArray) -> Paths:

@@ -100,7 +100,7 @@ def simplify(paths: Paths, tolerance: np.ndarray) -> pa.Array:
 
 
 def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
-    """Drop inner corners that the buffer cannot reach into. A finely jagged offset curve would cross itself endlessly."""
+    """Drop inner corners that the buffer cannot reach into; they would only add crossings to the offset curve."""
     for parity in cycle((0, 1)):
         following, radius = _next_in_ring(walk.path), distance[walk.group]
         onward = walk.end[following]
@@ -110,7 +110,9 @@ def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
             return walk
         dent[parity::2] = False
         dent &= ~dent[following]
-        walk = walk._replace(end=np.where(dent, onward, walk.end)).take(np.delete(np.arange(len(dent)), following[dent]))
+        walk = walk._replace(end=np.where(dent, onward, walk.end)).take(
+            np.delete(np.arange(len(dent)), following[dent])
+        )
 
 
 def _to_parts(edges: Segments, groups: int, *outer_nesting: np.ndarray) -> pa.Array:

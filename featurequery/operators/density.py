@@ -25,7 +25,9 @@ def density_grids(points: DataFrame, source_column: str, cells_per_degree: Seque
     if any(cells < 1 or cells.bit_count() != 1 for cells in cells_per_degree):
         raise ValueError("cells_per_degree must be powers of two.")
     finest = max(cells_per_degree)
-    counts = points.dropna(subset=["x", "y"]).groupBy(F.floor(F.col("x") * finest).alias("x"), F.floor(F.col("y") * finest).alias("y"), source_column).count()
+    counts = points.dropna(subset=["x", "y"]).groupBy(
+        F.floor(F.col("x") * finest).alias("x"), F.floor(F.col("y") * finest).alias("y"), source_column
+    ).count()
     shifts = {cells: (finest // cells).bit_length() - 1 for cells in cells_per_degree}
     grids = ", ".join(f"{cells}, shiftright(x, {shift}), shiftright(y, {shift})" for cells, shift in shifts.items())
     stacked = counts.selectExpr("*", f"stack({len(shifts)}, {grids}) AS (cells_per_degree, cell_x, cell_y)")
@@ -55,8 +57,12 @@ def density_clusters(points: DataFrame, id_column: str, reach: float, min_points
         neighbours = neighbours.unionByName(_neighbouring_crowds(sites.where("crowd IS NOT NULL"), reach, side))
     neighbours = checkpoint(neighbours)
     # Two sites are both core if each lists the other from a core row.
-    claims = neighbours.where("core").groupBy(F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target"))
-    edges = claims.agg(F.min("x").alias("x"), F.min("y").alias("y"), F.expr("count(*) = 2 OR any(other_is_core) AS linked"))
+    claims = neighbours.where("core").groupBy(
+        F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target")
+    )
+    edges = claims.agg(
+        F.min("x").alias("x"), F.min("y").alias("y"), F.expr("count(*) = 2 OR any(other_is_core) AS linked")
+    )
     clusters = connected_components(edges.where("linked")).toDF("other", "cluster_id")
 
     reached = neighbours.join(clusters, "other").groupBy("node")
@@ -100,14 +106,26 @@ def _neighbouring_crowds(sites: DataFrame, reach: float, side: float) -> DataFra
             for level in (max(depth - 1, 0), depth)
         )
         extent = (F.expr(f"{bound[1:]}({bound[0]}) AS {bound}") for bound in geometry.EXTENT)
-        parts = sites.groupBy("node", parent.alias("parent"), own.alias("cell")).agg(*extent, F.min_by("y", "x").alias("y"))
+        parts = sites.groupBy("node", parent.alias("parent"), own.alias("cell")).agg(
+            *extent, F.min_by("y", "x").alias("y")
+        )
         for name in "ab":
             pairs = pairs.join(parts.selectExpr(f"parent AS {name}_cell", f"struct(*) AS {name}"), f"{name}_cell")
         proven = _within("a.xmin", "a.y", "b.xmin", "b.y", reach)
-        possible = checkpoint(pairs.where(_within(gap_x, gap_y, "0", "0", reach)).selectExpr(
-            "a.node", "b.node AS other", "a.xmin AS x", "a.y", "a.cell AS a_cell", "b.cell AS b_cell", f"{proven} AS proven"
-        ))
-        found = stage(possible.where("proven").groupBy("node", "other").agg(F.min("x").alias("x"), F.min("y").alias("y")))
+        possible = checkpoint(
+            pairs.where(_within(gap_x, gap_y, "0", "0", reach)).selectExpr(
+                "a.node",
+                "b.node AS other",
+                "a.xmin AS x",
+                "a.y",
+                "a.cell AS a_cell",
+                "b.cell AS b_cell",
+                f"{proven} AS proven",
+            )
+        )
+        found = stage(
+            possible.where("proven").groupBy("node", "other").agg(F.min("x").alias("x"), F.min("y").alias("y"))
+        )
         linked.append(found.rows)
         undecided = stage(lookup_join(possible, found, ["node", "other"], "left_anti").select("a_cell", "b_cell"))
         if not undecided.count:

@@ -32,11 +32,15 @@ def dissolve(polygons: DataFrame, id_column: str, by: str, fan_in: int = 512) ->
         placed = lookup_join(pieces, large, ["group_id"], "left_semi").selectExpr(
             "*", f"{geometry.z_order('geometry.xmin', 'geometry.ymin')} AS _place", "xxhash64(geometry) AS _tie"
         )
-        runs = number_rows(stage(placed), ["group_id", "_place", "_tie"], "_run").withColumn("_run", F.expr(f"_run DIV {fan_in}"))
+        runs = number_rows(stage(placed), ["group_id", "_place", "_tie"], "_run").withColumn(
+            "_run", F.expr(f"_run DIV {fan_in}")
+        )
         pieces = checkpoint(_merge(runs, "group_id", by, "_run").drop("_run"))
     return _merge(union_all([*ready, pieces]), "group_id", by)
 
 
 def _merge(pieces: DataFrame, *keys: str) -> DataFrame:
-    gathered = pieces.groupBy(*keys).agg(F.sum("n_members").alias("n_members"), F.collect_list("geometry").alias("geometry"))
+    gathered = pieces.groupBy(*keys).agg(
+        F.sum("n_members").alias("n_members"), F.collect_list("geometry").alias("geometry")
+    )
     return with_once(gathered, geometry=topology.union("geometry"))

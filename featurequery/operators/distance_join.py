@@ -38,7 +38,9 @@ def _near_segments(points: DataFrame, pieces: DataFrame, reach: float) -> DataFr
     margin = double(1.000001 * (reach + ROUNDING))
     surroundings = f"""named_struct('xmin', least(x1, x2) - {margin}, 'ymin', least(y1, y2) - {margin},
                                     'xmax', greatest(x1, x2) + {margin}, 'ymax', greatest(y1, y2) + {margin})"""
-    sized = pieces.selectExpr("*", f"{surroundings} AS _extent").selectExpr("*", f"{grid.cell_size('_extent')} AS _size")
+    sized = pieces.selectExpr("*", f"{surroundings} AS _extent").selectExpr(
+        "*", f"{grid.cell_size('_extent')} AS _size"
+    )
     filed = grid.stage_filed(grid.cover(sized, "_extent").drop("_extent"))
     candidates = grid.join_point_cells(points, filed)
     measured = candidates.withColumn("distance", F.expr(measures.segment_distance("x", "y", *ENDS)))

@@ -81,13 +81,17 @@ def shortest_distances(network: DataFrame, sources: DataFrame) -> DataFrame:
     starts = sources.selectExpr("x", "y", "0D AS distance").distinct()
     members = nodes(blocks, "block").distinct().withColumn("shared", F.count("*").over(at_node) > 1)
     entries = members.join(starts, ["x", "y"], "left").where("shared OR distance = 0")
-    entries = entries.selectExpr("block", "x", "y", "coalesce(distance, double('inf')) AS distance", "distance <=> 0 AS news")
+    entries = entries.selectExpr(
+        "block", "x", "y", "coalesce(distance, double('inf')) AS distance", "distance <=> 0 AS news"
+    )
     while True:
         state = stage(entries, active="collect_set(IF(news, block, NULL))")
         known, active = state.rows.drop("news"), F.col("block").isin(state.metrics["active"])
         if not state.metrics["active"]:
             break
-        searching = blocks.where(active).groupBy("block").cogroup(known.where(active).toDF(*known.columns).groupBy("block"))
+        searching = blocks.where(active).groupBy("block").cogroup(
+            known.where(active).toDF(*known.columns).groupBy("block")
+        )
         offers = searching.applyInArrow(graphs.settle_entries, known.schema).unionByName(known.where(~active))
         best = F.min("distance").over(at_node)
         entries = offers.withColumns({"distance": best, "news": best < F.col("distance")})

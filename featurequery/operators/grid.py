@@ -65,7 +65,9 @@ def join_point_cells(points: DataFrame, filed: Staged, how: str = "inner") -> Da
     # Rows without a position match nothing. They are scattered instead of meeting under one null key.
     column = f"coalesce({cell('x')}, xxhash64(*))" if how == "left" else cell("x")
     return join_cells(
-        lambda sizes: in_each_grid(points, sizes).selectExpr("*", f"{column} AS _column", f"{cell('y')} AS _row"), filed, how
+        lambda sizes: in_each_grid(points, sizes).selectExpr(
+            "*", f"{column} AS _column", f"{cell('y')} AS _row"
+        ), filed, how
     )
 
 
@@ -74,7 +76,9 @@ def _tiers(filed: Staged) -> list[Staged]:
     if filed.fits_broadcast or not filed.count:
         return [filed]
     limit = settings.broadcast_bytes(filed.rows.sparkSession)
-    measured = filed.rows.groupBy("_size").agg(F.count("*").alias("n"), F.sum(F.expr(row_bytes(filed.rows))).alias("bytes"))
+    measured = filed.rows.groupBy("_size").agg(
+        F.count("*").alias("n"), F.sum(F.expr(row_bytes(filed.rows))).alias("bytes")
+    )
     grids = sorted(measured.collect(), key=lambda grid: grid.bytes)
     light = sum(total <= limit for total in accumulate(grid.bytes for grid in grids))
     tiers = []

@@ -32,13 +32,18 @@ def k_means(points: DataFrame, per_side: int, least_gain: float = 0.005) -> Data
     points, wanted = located.rows, per_side**2
     centres = [(0.0, 0.0)]
     if located.count:
-        across, up = (f"least(width_bucket({axis}, {', '.join(map(double, located.metrics[axis]))}, {per_side}), {per_side})" for axis in "xy")
+        across, up = (
+            f"least(width_bucket({axis}, {', '.join(map(double, located.metrics[axis]))}, {per_side}), {per_side})"
+            for axis in "xy"
+        )
         centres = [(cell.x, cell.y) for cell in _summarize(points, F.expr(f"{across} * {per_side} + {up}"))]
     while located.count:
         clusters = _summarize(points, _nearest(centres)["cluster"])
         centres = [centres[cluster.number] for cluster in clusters]
         gain = sum(c.n * ((c.x - x) ** 2 + (c.y - y) ** 2) for c, (x, y) in zip(clusters, centres))
-        divisible = sorted((c for c in clusters if c.first != c.last), key=lambda c: -c.scatter)[: wanted - len(clusters)]
+        divisible = (
+            sorted((c for c in clusters if c.first != c.last), key=lambda c: -c.scatter)[: wanted - len(clusters)]
+        )
         if not divisible and not gain > least_gain * (gain + sum(c.scatter for c in clusters)):
             break
         centres = [centre for c in clusters for centre in (_halves(c) if c in divisible else [(c.x, c.y)])]
@@ -56,14 +61,21 @@ def classify(rows: DataFrame, key: str, features: Sequence[str], label: str, tra
     inputs = {f"_feature_{n}": F.expr(f"coalesce(nanvl(double({name}), NULL), -1)") for n, name in enumerate(features)}
     # The tree samples its split points, so a fixed layout of the rows keeps the model reproducible.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = stage(rows.withColumns(inputs).repartition(partitions, key).sortWithinPartitions(key), known=f"count_if({training})")
+    laid_out = stage(
+        rows.withColumns(inputs).repartition(partitions, key).sortWithinPartitions(key), known=f"count_if({training})"
+    )
     if not laid_out.metrics["known"]:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep"),
         VectorAssembler(inputCols=list(inputs), outputCol="_features"),
         DecisionTreeClassifier(
-            featuresCol="_features", labelCol="_label", predictionCol="_class", maxDepth=6, minInstancesPerNode=5, seed=0
+            featuresCol="_features",
+            labelCol="_label",
+            predictionCol="_class",
+            maxDepth=6,
+            minInstancesPerNode=5,
+            seed=0,
         ),
     ]
     indexer, assembler, tree = Pipeline(stages=stages).fit(laid_out.rows.where(training)).stages
@@ -84,26 +96,29 @@ def interpolate(known: DataFrame, wanted: DataFrame, value: str, time: str) -> D
     sizes = F.explode(F.lit(list(_CELL_SIZES))).alias("_size")
     cell = {"_column": F.expr("floor(x / _size)"), "_row": F.expr("floor(y / _size)")}
     cells = readings.select("*", sizes).withColumns(cell).groupBy("_size", *cell)
-    deviations = stage(cells.agg(F.expr(f"sum(value - CAST({usual}[hour] AS {_EXACT})) AS _sum"), F.count("*").alias("_n")))
+    deviations = stage(
+        cells.agg(F.expr(f"sum(value - CAST({usual}[hour] AS {_EXACT})) AS _sum"), F.count("*").alias("_n"))
+    )
 
     estimated = wanted.withColumn("_deviation", F.lit(0.0))
     for size in _CELL_SIZES:
-        found = lookup_join(estimated.withColumn("_size", F.lit(size)).withColumns(cell), deviations, ["_size", *cell], "left")
+        found = lookup_join(
+            estimated.withColumn("_size", F.lit(size)).withColumns(cell), deviations, ["_size", *cell], "left"
+        )
         blended = f"coalesce((_sum + {_PRIOR_WEIGHT} * _deviation) / (_n + {_PRIOR_WEIGHT}), _deviation) AS _deviation"
         estimated = found.selectExpr(*wanted.columns, blended)
     return estimated.selectExpr(*wanted.columns, f"{usual}[{hour}] + _deviation AS predicted")
 
 
 def _summarize(points: DataFrame, cluster: Column) -> list[Row]:
-    """Per cluster: its size, its mean, the squared distances to that mean, and the corners of its extent."""
+    """Per cluster: its size, its mean, the squared distances to that mean, and its two outermost members."""
+    outermost = "IF(var_pop(x) > var_pop(y), array({0}(x), {0}_by(y, x)), array({0}_by(x, y), {0}(y)))"
     summary = points.groupBy(cluster.alias("number")).agg(
         F.count("*").alias("n"),
         *(F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}") for axis in "xy"),
         F.expr("count(*) * (var_pop(x) + var_pop(y)) AS scatter"),
-        *(
-            F.expr(f"IF(var_pop(x) > var_pop(y), array({end}(x), {end}_by(y, x)), array({end}_by(x, y), {end}(y))) AS {name}")
-            for name, end in (("first", "min"), ("last", "max"))
-        ),
+        F.expr(outermost.format("min")).alias("first"),
+        F.expr(outermost.format("max")).alias("last"),
     )
     return sorted(summary.collect())
 

@@ -28,7 +28,7 @@ def nearest_join(points: DataFrame, point_id: str, targets: DataFrame, target_id
     contenders = stage(_first(targets, Window.partitionBy("x", "y").orderBy("target"), k).drop("rank"))
     if not contenders.count:
         ranked = points.sparkSession.createDataFrame([], _RANKED)
-    elif contenders.fits_broadcast:
+    elif contenders.fits_broadcast and contenders.count <= settings.rows_per_task(points.sparkSession):
         ranked = _search_broadcast(points, contenders, k)
     else:
         ranked = _search_blocks(points, contenders, k)
@@ -49,9 +49,13 @@ def _search_blocks(points: DataFrame, targets: Staged, k: int) -> DataFrame:
     """A fixed-size sample of the targets bounds each point's search radius; the search itself sees them all."""
     spark = points.sparkSession
     placed = targets.rows.withColumn("_place", F.expr(geometry.z_order("x", "y")))
-    blocked = checkpoint(into_blocks(placed, targets.count, ["_place", "target"]).withColumn("block", F.spark_partition_id()))
+    blocked = checkpoint(
+        into_blocks(placed, targets.count, ["_place", "target"]).withColumn("block", F.spark_partition_id())
+    )
     sample = blocked.orderBy(F.xxhash64("target")).limit(max(settings.rows_per_task(spark), k)).toArrow()
-    extents = blocked.groupBy("block").agg(*(F.expr(f"{side[1:]}({side[0]}) AS {side}") for side in geometry.EXTENT)).toArrow()
+    extents = blocked.groupBy("block").agg(
+        *(F.expr(f"{side[1:]}({side[0]}) AS {side}") for side in geometry.EXTENT)
+    ).toArrow()
     corners = positions(extents, "xmin", "ymin"), positions(extents, "xmax", "ymax")
     guides = BoxTree.of_points(sample, k), BoxTree(extents["block"].to_numpy(), *corners, smallest_leaf=4)
 

@@ -37,7 +37,8 @@ def check_requests(requests: DataFrame, collections: Mapping[str, Mapping[str, s
     judged = with_once(requests.withColumn("verdict", judge("body")), shape=shape)
     return with_once(judged, geometry=geojson.read("shape", marked=True)).selectExpr(
         "request_id",
-        "IF(verdict.status = 'ok' AND shape IS NOT NULL AND geometry IS NULL, 'bad_geometry', verdict.status) AS status",
+        """IF(verdict.status = 'ok' AND shape IS NOT NULL AND geometry IS NULL,
+              'bad_geometry', verdict.status) AS status""",
         "verdict.op",
         "verdict.collection",
         "verdict.condition",
@@ -55,12 +56,13 @@ def search(
     have ``x`` and ``y`` instead, and then be a stream.
     """
     requests = requests.where("status = 'ok'")
-    shapes = requests.select("request_id", "geometry")
     hits = []
     for batch in _batches(requests):
         shaped = [request for request in batch if request.has_shape]
         anywhere = [request for request in batch if not request.has_shape]
         if shaped:
+            listed = f"request_id IN ({', '.join(f'{request.request_id}L' for request in shaped)})"
+            shapes = requests.where(listed).select("request_id", "geometry")
             hits.append(_within_shapes(locate(_passing(table, shaped)), shapes, columns))
         if anywhere or not shaped:
             hits.append(_passing(table, anywhere).selectExpr("explode(_passed) AS request_id", *columns))
@@ -68,17 +70,19 @@ def search(
 
 
 def count_outcomes(layer: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(request_id, n_true, n_false, n_unknown)`` over the layer's rows, for each checked request that has a filter."""
+    """``(request_id, n_true, n_false, n_unknown)`` over all rows, for each checked request that has a filter."""
     requests = requests.where("status = 'ok' AND condition IS NOT NULL")
     schema = "ARRAY<STRUCT<request_id: BIGINT, n_true: BIGINT, n_false: BIGINT, n_unknown: BIGINT>>"
     counts = []
     for batch in _batches(requests):
-        outcomes = layer.selectExpr("1", *(f"{request.condition} AS outcome_{n}" for n, request in enumerate(batch)))
+        outcomes = layer.selectExpr("1", *(f"{request.condition} AS test_{n}" for n, request in enumerate(batch)))
         tallies = ", ".join(
-            f"struct({request.request_id}L, count_if(outcome_{n}), count_if(NOT outcome_{n}), count(*) - count(outcome_{n}))"
+            f"struct({request.request_id}L, count_if(test_{n}), count_if(NOT test_{n}), count(*) - count(test_{n}))"
             for n, request in enumerate(batch)
         )
-        counts.append(outcomes.agg(F.expr(f"CAST(array({tallies}) AS {schema}) AS tallies")).selectExpr("inline(tallies)"))
+        counts.append(
+            outcomes.agg(F.expr(f"CAST(array({tallies}) AS {schema}) AS tallies")).selectExpr("inline(tallies)")
+        )
     return union_all(counts)
 
 
@@ -99,7 +103,11 @@ def _passing(table: DataFrame, requests: list[Row]) -> DataFrame:
 
 def _within_shapes(layer: DataFrame, shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     if "geometry" in layer.columns:
-        pairs = spatial_join(layer.select(*columns, "_passed", "geometry"), shapes, where="array_contains(a._passed, b.request_id)")
+        pairs = spatial_join(
+            layer.select(*columns, "_passed", "geometry"), shapes, where="array_contains(a._passed, b.request_id)"
+        )
         return pairs.select("b.request_id", *(f"a.{name}" for name in columns))
-    pairs = join_points(layer.select(*columns, "_passed", "x", "y"), shapes, where="array_contains(_passed, request_id)")
+    pairs = join_points(
+        layer.select(*columns, "_passed", "x", "y"), shapes, where="array_contains(_passed, request_id)"
+    )
     return pairs.select("request_id", *columns)

@@ -18,7 +18,9 @@ class SearchShape:
     """A geometry that is read once and then enters each plan as a literal."""
 
     def __init__(self, spark: SparkSession, text: str):
-        [[shape]] = spark.sql(f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)").collect()
+        [[shape]] = spark.sql(
+            f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)"
+        ).collect()
         if shape is None:
             raise ValueError(f"The search shape is not readable WKT: {text!r}")
         self._spark, self._geometry = spark, f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
@@ -39,7 +41,9 @@ class SearchShape:
         """The rows whose ``x`` and ``y`` meet the shape, with ``on_border`` for those exactly on an edge."""
         shape = self._geometry
         if settings.extent_prefilter(self._spark):
-            points = points.where(f"x >= {shape}.xmin AND x <= {shape}.xmax AND y >= {shape}.ymin AND y <= {shape}.ymax")
+            points = points.where(
+                f"x >= {shape}.xmin AND x <= {shape}.xmax AND y >= {shape}.ymin AND y <= {shape}.ymax"
+            )
         edges = [edge.asDict() for edge in segments.edges(self._spark.sql(f"SELECT {shape} AS geometry")).collect()]
         winding = location.winding(f"from_json({string(json.dumps(edges))}, '{_EDGES_DDL}')", "x", "y")
         located = with_once(points.dropna(subset=["x", "y"]), _winding=winding)

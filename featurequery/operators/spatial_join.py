@@ -16,10 +16,11 @@ from featurequery.functions import geometry, topology
 from featurequery.operators import grid
 from featurequery.plans.columns import union_all, with_once
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import Staged, checkpoint
+from featurequery.plans.staging import Staged, checkpoint, stage
 
 # A shape reaches at most three by three cells, and each takes a row with the cell, the extent and a number.
 _FILED_BYTES_PER_SHAPE = 9 * 88
+_GEOMETRIES = ("a.geometry", "b.geometry")
 
 
 def spatial_join(a: DataFrame, b: DataFrame, predicate: str = "intersects", where: str = "true") -> DataFrame:
@@ -27,7 +28,7 @@ def spatial_join(a: DataFrame, b: DataFrame, predicate: str = "intersects", wher
 
     ``where`` is a further SQL condition on the pair, which is tested before the geometries are.
     """
-    return _candidates(a, b).where(where).where(topology.predicate(predicate, "a.geometry", "b.geometry"))
+    return _holding(predicate, _candidates(a, b).where(where))
 
 
 def overlay(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def overlay(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def meeting_pairs(shapes: DataFrame, where: str = "true") -> DataFrame:
     """Each pair of different rows whose geometries meet, once and in either order. Merge copies first."""
-    return _candidates_among(shapes).where(where).where(topology.predicate("intersects", "a.geometry", "b.geometry"))
+    return _holding("intersects", _candidates_among(shapes).where(where))
 
 
 def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | None = None) -> DataFrame:
@@ -50,15 +51,15 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
         raise ValueError(f"A self-join takes touches, overlaps or crosses, not {predicate!r}.")
     keys = [same] if same else []
     rows = checkpoint(shapes.where(geometry.is_usable("geometry")).withColumn("_shape", F.expr(fingerprint(*keys))))
-    distinct = rows.select("_shape", "geometry", *keys).dropDuplicates(["_shape"])
+    distinct = rows.groupBy("_shape", *keys).agg(F.first("geometry").alias("geometry"), F.count("*").alias("copies"))
     pairs = _related(_candidates_among(distinct).where(f"a.{same} = b.{same}" if same else "true"), predicate)
-    pairs = pairs.selectExpr("a._shape AS _a", "b._shape AS _b", "length", "area")
+    # The shape with fewer copies is spelled out first, so that many copies are always on the salted side.
+    pairs = _ordered(pairs, "copies").selectExpr("a._shape AS _a", "b._shape AS _b", "length", "area")
     attributes = F.struct(*(name for name in shapes.columns if name != "geometry"))
     for side in "ab":
         copies = rows.select(F.col("_shape").alias(f"_{side}"), attributes.alias(side))
-        pairs = pairs.join(copies, f"_{side}")
-    in_order = f"a.{id_column} < b.{id_column}"
-    return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")
+        pairs = lookup_join(copies, stage(pairs), [f"_{side}"])
+    return _ordered(pairs, id_column)
 
 
 def fingerprint(*columns: str) -> str:
@@ -66,9 +67,19 @@ def fingerprint(*columns: str) -> str:
     return f"unhex(sha2(to_json(struct({', '.join(['geometry.members', *columns])})), 256))"
 
 
+def _ordered(pairs: DataFrame, field: str) -> DataFrame:
+    in_order = f"a.{field} < b.{field}"
+    return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")
+
+
+def _holding(predicate: str, candidates: DataFrame) -> DataFrame:
+    possible = candidates.where(topology.extent_condition(predicate, *_GEOMETRIES))
+    return possible.where(topology.predicate(predicate, *_GEOMETRIES, prefilter=False))
+
+
 def _related(candidates: DataFrame, predicate: str) -> DataFrame:
-    related = with_once(candidates, _relation=topology.relation("a.geometry", "b.geometry"))
-    matching = related.where(topology.holds(predicate, "_relation", "a.geometry", "b.geometry"))
+    related = with_once(candidates, _relation=topology.relation(*_GEOMETRIES))
+    matching = related.where(topology.holds(predicate, "_relation", *_GEOMETRIES))
     return matching.select("a", "b", "_relation.length", "_relation.area")
 
 
@@ -91,7 +102,9 @@ def _prepare(shapes: DataFrame) -> Staged:
     kernels.register(shapes.sparkSession)
     usable = shapes.where(geometry.is_usable("geometry"))
     return grid.stage_filed(
-        usable.selectExpr("struct(*) AS _item", f"{grid.cell_size('geometry')} AS _size", "monotonically_increasing_id() AS _id")
+        usable.selectExpr(
+            "struct(*) AS _item", f"{grid.cell_size('geometry')} AS _size", "monotonically_increasing_id() AS _id"
+        )
     )
 
 

@@ -51,7 +51,9 @@ def balanced_tiles(points: DataFrame, most_tiles: int) -> DataFrame:
 def _assign(points: DataFrame, tiles: list[Tile]) -> DataFrame:
     inside = "WHEN x >= {} AND y >= {} AND x < {} AND y < {} THEN {}"
     choice = " ".join(inside.format(*map(double, tile), number) for number, tile in enumerate(tiles))
-    bounds = (f"array({', '.join(map(double, values))})[tile_id] AS {side}" for side, values in zip(Tile._fields, zip(*tiles)))
+    bounds = (
+        f"array({', '.join(map(double, values))})[tile_id] AS {side}" for side, values in zip(Tile._fields, zip(*tiles))
+    )
     return points.selectExpr("*", f"CASE {choice} END AS tile_id").selectExpr("*", *bounds)
 
 

@@ -29,7 +29,13 @@ def zone_visits(tracks: DataFrame, zones: DataFrame, stretch: int = 1 << 16) ->
     runs = _join_up(pieces, f"IF(first_step % {stretch} = 0 OR (last_step + 1) % {stretch} = 0, -1, first_step)")
     following = numbered.selectExpr("sensor_id", "step - 1 AS last_step", "observed_at AS left_at")
     return runs.join(following, ["sensor_id", "last_step"], "left").selectExpr(
-        "zone_id", "first_obs_id", "sensor_id", "entered_at", "last_seen_at", "left_at", "last_step - first_step + 1 AS n_obs"
+        "zone_id",
+        "first_obs_id",
+        "sensor_id",
+        "entered_at",
+        "last_seen_at",
+        "left_at",
+        "last_step - first_step + 1 AS n_obs",
     )
 
 

@@ -1,6 +1,6 @@
 """Small DataFrame idioms that the whole library uses."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,12 @@ def with_once(df: DataFrame, **expressions: str) -> DataFrame:
     return df.selectExpr(*kept, f"inline(array(named_struct({fields})))")
 
 
+def per_passed_test(df: DataFrame, label: str, tests: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
+    """One row per named test and row that passes it, from a single pass, with the test's name in ``label``."""
+    names = F.array(*(F.when(condition, name) for name, condition in tests.items()))
+    return df.select(F.explode(names).alias(label), *columns).dropna(subset=[label])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -30,7 +30,9 @@ def number_rows(staged: Staged, order: Sequence[str], name: str) -> DataFrame:
     Each block numbers its own rows. Only the blocks' sizes are collected, to shift those numbers.
     """
     ordered = into_blocks(staged.rows, staged.count, order).sortWithinPartitions(*order)
-    local = checkpoint(ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    local = checkpoint(
+        ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
     partitions = sorted(local.groupBy("_partition").agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
     for (partition, lowest, _), before in zip(partitions, accumulate((size for *_, size in partitions), initial=0)):

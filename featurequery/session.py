@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark then clears the checkpoints that it wrote once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -39,7 +39,9 @@ def read_catalog(documents: DataFrame) -> DataFrame:
     That is its ``alias``, ``provider_name`` and ``max_page_size``, and its ``collections``, each with
     a ``name``, ``has_geometry`` and ``fields`` as ``(name, spark_type)`` in order of name.
     """
-    parsed = with_once(documents, doc=pick(jsontext.mark("body"), ["name", "alias", "fields", "geometry_types", "config"]))
+    parsed = with_once(
+        documents, doc=pick(jsontext.mark("body"), ["name", "alias", "fields", "geometry_types", "config"])
+    )
     definition = f"named_struct('name', field.key, 'is', {pick('field.value', ['title', 'type', 'format'])})"
     parsed = with_once(
         parsed,
@@ -49,10 +51,16 @@ def read_catalog(documents: DataFrame) -> DataFrame:
         config=pick("doc.config", ["provider_name", "url", "max_page_size"]),
     )
     max_page_size = let(
-        {"size": f"double({jsontext.number_text('config.max_page_size')})"}, "IF(size = rint(size), try_cast(size AS INT), NULL)"
+        {
+            "size": f"double({jsontext.number_text('config.max_page_size')})"
+        }, "IF(size = rint(size), try_cast(size AS INT), NULL)"
     )
     sound_field = all_of(
-        [is_string("field.is.title"), is_string("field.is.type"), f"field.is.format IS NULL OR {is_string('field.is.format')}"]
+        [
+            is_string("field.is.title"),
+            is_string("field.is.type"),
+            f"field.is.format IS NULL OR {is_string('field.is.format')}",
+        ]
     )
     sound_config = all_of([is_string("config.provider_name"), is_string("config.url"), f"{max_page_size} IS NOT NULL"])
     readable = all_of(
@@ -69,7 +77,8 @@ def read_catalog(documents: DataFrame) -> DataFrame:
                         'timestamp', coalesce({lookup(declared_type, _COLUMN_TYPES)}, 'dropped'))"""
     collections = f"""transform(array_union(declared.name, geometries.key), collection -> named_struct(
         'name', collection,
-        'has_geometry', exists(geometries, listed -> listed.key = collection AND {string_value("listed.value")} != 'none'),
+        'has_geometry', exists(geometries, listed ->
+            listed.key = collection AND {string_value("listed.value")} != 'none'),
         'fields', sort_array(transform(flatten(filter(declared, listed -> listed.name = collection).fields),
                                        field -> named_struct('name', field.name, 'spark_type', {spark_type})))))"""
     declarations = {
@@ -90,7 +99,7 @@ def collection_columns(catalog: DataFrame) -> DataFrame:
     """
     columns = """concat(
         transform(concat(filter(listed.fields, field -> field.spark_type != 'dropped'),
-                         IF(listed.has_geometry, array(named_struct('name', 'geometry', 'spark_type', 'geometry')), array())),
+                         IF(listed.has_geometry, array(struct('geometry' AS name, 'geometry' AS spark_type)), array())),
                   (field, n) -> struct(field.name, field.spark_type, n AS position)),
         transform(filter(listed.fields, field -> field.spark_type = 'dropped'),
                   field -> struct(field.name, field.spark_type, int(NULL) AS position)))"""
@@ -108,22 +117,27 @@ def collection_schema(documents: DataFrame, project: str, dataset: str, collecti
         raise DatasetError(f"The metadata document of dataset {dataset!r} in project {project!r} is unreadable.")
     for listed in found.collections:
         if listed.name == collection:
-            return CollectionSchema({name: kind for name, kind in listed.fields if kind != "dropped"}, listed.has_geometry)
+            return CollectionSchema(
+                {name: kind for name, kind in listed.fields if kind != "dropped"}, listed.has_geometry
+            )
     return CollectionSchema({}, has_geometry=False)
 
 
 def with_defaults(scans: DataFrame) -> DataFrame:
     """Fill in the options that a scan may leave out: the default project, and the dataset as its own collection."""
     return scans.withColumns(
-        {"project_id": F.coalesce("project_id", F.lit(DEFAULT_PROJECT)), "collection_id": F.coalesce("collection_id", "dataset_id")}
+        {
+            "project_id": F.coalesce("project_id", F.lit(DEFAULT_PROJECT)),
+            "collection_id": F.coalesce("collection_id", "dataset_id"),
+        }
     )
 
 
 def resolve_scans(scans: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The scans with a ``status`` and, if that is ok, their ``page_limit``, whether it was ``clamped``, and their first ``request``.
+    """The scans with a ``status``: ok, unknown_dataset, bad_document or bad_page_size.
 
-    The other statuses are unknown_dataset, bad_document and bad_page_size. A page size above the
-    dataset's maximum is lowered to it.
+    A scan that is ok has its ``page_limit``, whether that was ``clamped`` to the dataset's maximum, and
+    its first ``request``.
     """
     limits = catalog.selectExpr(*DATASET_KEY, "readable", f"coalesce(max_page_size, {DEFAULT_PAGE_SIZE}) AS most")
     asked = r"IF(page_size RLIKE r'\A[-+]?[0-9]+\z', try_cast(page_size AS INT), NULL)"
@@ -135,4 +149,6 @@ def resolve_scans(scans: DataFrame, catalog: DataFrame) -> DataFrame:
         "request": f"to_json(named_struct('limit', least({asked}, most), 'collections', array(collection_id)))",
     }
     judged = lookup_join(with_defaults(scans), stage(limits), DATASET_KEY, "left").withColumn("status", F.expr(status))
-    return judged.selectExpr(*scans.columns, "status", *(f"IF(status = 'ok', {sql}, NULL) AS {name}" for name, sql in effective.items()))
+    return judged.selectExpr(
+        *scans.columns, "status", *(f"IF(status = 'ok', {sql}, NULL) AS {name}" for name, sql in effective.items())
+    )

@@ -37,7 +37,9 @@ def endings(starts: DataFrame, pages: DataFrame, walked: DataFrame) -> DataFrame
     or part of a loop.
     """
     totals = walked.groupBy("scan_id").agg(
-        F.count("*").alias("n_pages"), F.sum("n_features").alias("n_features"), F.max_by("next_href", "page_no").alias("href")
+        F.count("*").alias("n_pages"), F.sum("n_features").alias("n_features"), F.max_by("next_href", "page_no").alias(
+            "href"
+        )
     )
     ended = starts.join(totals, "scan_id", "left").selectExpr(
         "scan_id",
@@ -53,18 +55,23 @@ def endings(starts: DataFrame, pages: DataFrame, walked: DataFrame) -> DataFrame
 def _walk_in_rows(starts: DataFrame, pages: DataFrame) -> DataFrame:
     columns = [name for name in pages.columns if name != "scan_id"]
     scans = pages.groupBy("scan_id").agg(F.collect_list(F.struct(*columns)).alias("pages")).join(starts, "scan_id")
+    wanted = "IF(size(trail) = 0, start_href, element_at(pages, element_at(trail, -1)).next_href)"
     step = let(
-        {"found": "int(array_position(hrefs, IF(size(trail) = 0, start_href, element_at(pages, element_at(trail, -1)).next_href)))"},
+        {"found": f"int(array_position(hrefs, {wanted}))"},
         "IF(found > 0 AND NOT array_contains(trail, found), array_append(trail, found), trail)",
     )
     trail = let({"hrefs": "pages.href"}, f"aggregate(hrefs, CAST(array() AS ARRAY<INT>), (trail, href) -> {step})")
-    in_order = scans.selectExpr("scan_id", f"posexplode(transform({trail}, n -> element_at(pages, n))) AS (page_no, page)")
+    in_order = scans.selectExpr(
+        "scan_id", f"posexplode(transform({trail}, n -> element_at(pages, n))) AS (page_no, page)"
+    )
     return in_order.select("scan_id", "page_no", "page.*")
 
 
 def _walk_by_doubling(starts: DataFrame, pages: DataFrame) -> DataFrame:
     """Each pass extends the walk by the current jump and then doubles the jump."""
-    reached = stage(starts.selectExpr("scan_id", "start_href AS href", "0 AS page_no").join(pages, list(PAGE_KEY), "left_semi"))
+    reached = stage(
+        starts.selectExpr("scan_id", "start_href AS href", "0 AS page_no").join(pages, list(PAGE_KEY), "left_semi")
+    )
     jumps, length = pages.where("next_href IS NOT NULL").selectExpr(*PAGE_KEY, "next_href AS landing"), 1
     while True:
         staged = stage(jumps)

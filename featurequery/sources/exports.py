@@ -24,7 +24,7 @@ def read_exported_lines(spark: SparkSession, folder: str, schema: CollectionSche
 
 
 def export_pages(layer: DataFrame, order_by: str, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> None:
-    """Write the rows in order as FeatureCollections, each in its folder ``page_no=N``, which the page before links to."""
+    """Write the rows in order as FeatureCollections. Each has a folder ``page_no=N`` and links to the next."""
     features = stage(layer.selectExpr(f"{order_by} AS _order", f"{_feature(layer)} AS feature"))
     numbered, last_page = number_rows(features, ["_order"], "n"), (features.count - 1) // page_size
     gathered = numbered.groupBy(F.expr(f"n DIV {page_size}").alias("page_no")).agg(
@@ -44,10 +44,11 @@ def read_exported_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feature(layer: DataFrame) -> str:
-    properties = ", ".join(
-        f"{datetimes.to_text(identifier(name)) if spark_type == 'timestamp' else identifier(name)} AS {identifier(name)}"
-        for name, spark_type in layer.dtypes
-        if name != "geometry"
+    columns = {identifier(name): spark_type for name, spark_type in layer.dtypes if name != "geometry"}
+    values = ", ".join(
+        f"{datetimes.to_text(column)} AS {column}" if spark_type == "timestamp" else column
+        for column, spark_type in columns.items()
     )
-    return f"""concat('{{"type":"Feature","properties":', to_json(struct({properties}), map('ignoreNullFields', 'false')),
-                      ',"geometry":', IF({geometry.is_usable("geometry")}, {geojson.write("geometry")}, 'null'), '}}')"""
+    properties = f"to_json(struct({values}), map('ignoreNullFields', 'false'))"
+    shape = f"IF({geometry.is_usable('geometry')}, {geojson.write('geometry')}, 'null')"
+    return f"""concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {shape}, '}}')"""

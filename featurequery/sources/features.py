@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurequery.functions import coercion, geojson, jsontext
-from featurequery.functions.sqltext import identifier, string
+from featurequery.functions.sqltext import string
 from featurequery.plans.columns import with_once
 from featurequery.plans.staging import checkpoint
 from featurequery.sources.catalog import CollectionSchema
@@ -52,7 +52,7 @@ def load_lines(lines: DataFrame, schema: CollectionSchema, keep: Sequence[str])
 
 
 def read_feature_files(spark: SparkSession, path: str, schema: CollectionSchema) -> DataFrame:
-    """Read text files of one GeoJSON Feature per line. Nothing is guessed from the data, and a bad line fails the job."""
+    """Read files of one GeoJSON Feature per line under a declared schema. A bad line fails the job."""
     lines = spark.read.text(path).where("trim(value) != ''")
     parts = with_once(lines, feature=jsontext.pick(jsontext.mark("value"), ["properties", "geometry"]))
     parts = parts.selectExpr("value", "feature.properties", "feature.geometry AS _text")
@@ -68,11 +68,14 @@ def property_quality(lines: DataFrame, fields: Mapping[str, str], by: str) -> Da
     marked = with_once(lines.select(by, "properties"), properties=jsontext.mark("properties"))
     read = with_once(marked, _values=_values("properties", fields), _names=f"{jsontext.members('properties')}.key")
     outcomes = ", ".join(
-        f"{string(name)}, IF(array_contains(_names, {string(name)}), {coercion.outcome(f'_values.field_{n}', spark_type)}, 'missing')"
-        for n, (name, spark_type) in enumerate(fields.items())
+        f"""{string(name)},
+            IF(array_contains(_names, {string(name)}), {coercion.outcome(f"_values.field_{n}", kind)}, 'missing')"""
+        for n, (name, kind) in enumerate(fields.items())
     )
     judged = read.where("_values IS NOT NULL").selectExpr(by, f"stack({len(fields)}, {outcomes}) AS (field, outcome)")
-    return judged.groupBy(by, "field").agg(*(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES))
+    return judged.groupBy(by, "field").agg(
+        *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in _OUTCOMES)
+    )
 
 
 def fitting_values(features: DataFrame, by: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every page is checked and decoded on its own, wherever its row happens to lie, so bodies are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from featurequery.functions import geojson, jsontext
 from featurequery.functions.jsontext import is_object, is_string, string_value
@@ -17,6 +17,11 @@ _FEATURES_DDL = "ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
 _LINKS_DDL = "ARRAY<STRUCT<href: STRING, rel: STRING, title: STRING>>"
 
 
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode files that hold one page each, such as saved responses, with the name of each ``file``."""
+    return decode(spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name AS file", "value AS body"))
+
+
 def answered(responses: DataFrame) -> DataFrame:
     """The logged responses that carry a page."""
     return responses.where("status = 200").drop("status")
@@ -33,13 +38,16 @@ def decode(documents: DataFrame) -> DataFrame:
     One fault rejects the whole page. A feature has its marked ``properties`` and its ``geometry``.
     """
     parsed = with_once(documents, _page=let({"marked": jsontext.mark("body")}, _page("marked")))
-    feature = f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
+    feature = (
+        f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
+    )
     read = with_once(parsed, _features=f"transform(_page.features, feature -> {feature})")
     judged = with_once(
         read,
         reason=f"""CASE
             WHEN _page.features IS NULL THEN 'not a feature collection'
-            WHEN NOT forall(_page.features, feature -> {is_object("feature.properties")}) THEN 'feature without properties'
+            WHEN NOT forall(_page.features, feature -> {is_object("feature.properties")})
+                THEN 'feature without properties'
             WHEN exists(zip_with(_page.features, _features, (text, read) ->
                 text.geometry IS NOT NULL AND read.geometry IS NULL), lost -> lost) THEN 'unreadable geometry'
             WHEN NOT forall(_page.links, link -> {all_of(is_string(f"link.{name}") for name in _LINK_MEMBERS)})

@@ -32,7 +32,9 @@ class ResumableLoad:
     def run(self, scans: DataFrame, responses: DataFrame) -> None:
         """Take each unfinished scan as far as the responses now lead. Stored pages are not decoded again."""
         earlier_runs, progress = len(list(self._runs.newest_first())), self.progress()
-        stopped = progress.groupBy("scan_id").agg(F.count("*").alias("n_stored"), F.max_by("next_href", "page_no").alias("href"))
+        stopped = progress.groupBy("scan_id").agg(
+            F.count("*").alias("n_stored"), F.max_by("next_href", "page_no").alias("href")
+        )
         frontier = scans.join(stopped, "scan_id", "left").selectExpr(
             "scan_id", "IF(n_stored IS NULL, start_href, href) AS start_href", "coalesce(n_stored, 0) AS n_stored"
         )
@@ -45,9 +47,13 @@ class ResumableLoad:
             return
 
         def renumbered(rows: DataFrame, *columns: str) -> DataFrame:
-            return lookup_join(rows, unfinished, ["scan_id"]).selectExpr("scan_id", "int(n_stored + page_no) AS page_no", *columns)
+            return lookup_join(rows, unfinished, ["scan_id"]).selectExpr(
+                "scan_id", "int(n_stored + page_no) AS page_no", *columns
+            )
 
         with self._runs.writing() as run:
             properties = f"{jsontext.unmark('properties')} AS properties"
             renumbered(reading.features(), "position", properties, "geometry").write.parquet(f"{run}/features")
-            renumbered(reading.pages_read, "href", "next_href", f"{earlier_runs + 1} AS run").write.parquet(f"{run}/pages")
+            renumbered(
+                reading.pages_read, "href", "next_href", f"{earlier_runs + 1} AS run"
+            ).write.parquet(f"{run}/pages")

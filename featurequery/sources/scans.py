@@ -25,7 +25,9 @@ class ScanReading:
 
     def __init__(self, scans: DataFrame, responses: DataFrame, keep_features: bool = False):
         self._scans, self._responses = scans.select("scan_id", "start_href"), responses
-        decoded = pages.decode(pages.answered(responses)).drop("body").withColumn("n_features", F.array_size("features"))
+        decoded = pages.decode(pages.answered(responses)).drop("body").withColumn(
+            "n_features", F.array_size("features")
+        )
         if keep_features:
             # Responses may be logged twice. A number that staging makes permanent tells the copies apart.
             decoded = self._decoded = stage_columns(decoded.withColumn("_copy", F.monotonically_increasing_id()))
@@ -43,22 +45,29 @@ class ScanReading:
         return chains.endings(self._scans, self._pages, self.pages_read)
 
     def features(self) -> DataFrame:
-        """``scan_id``, ``page_no``, ``position``, marked ``properties`` and ``geometry`` of each feature that was read."""
+        """``scan_id``, ``page_no``, ``position``, marked ``properties`` and ``geometry`` of each feature read."""
         read = lookup_join(self._decoded.select("_copy", "features"), self._walked, ["_copy"])
         return pages.features_of(read, "scan_id", "page_no")
 
     def audit(self) -> DataFrame:
-        """Per address that was answered or wanted: its ``state``, ``n_responses`` and, if read, its place in the chain."""
+        """Per address answered or wanted: its ``state``, ``n_responses`` and, if read, its place in the chain."""
         key = list(PAGE_KEY)
         logged = self._responses.groupBy(*key).agg(F.count_distinct("response_id").alias("n_responses"))
         endings = checkpoint(self.endings.where("outcome != 'complete'"))
-        loops = endings.where("outcome = 'loop'").selectExpr("scan_id", "int(n_pages - 1) AS page_no", "true AS closes_loop")
+        loops = endings.where("outcome = 'loop'").selectExpr(
+            "scan_id", "int(n_pages - 1) AS page_no", "true AS closes_loop"
+        )
         read = self.pages_read.join(loops, ["scan_id", "page_no"], "left").selectExpr(
             *key, "'read' AS state", "page_no", "n_features", "closes_loop IS TRUE AS closes_loop"
         )
         lost = endings.where("outcome != 'loop'").selectExpr(*key, "outcome AS state")
         return logged.join(read.unionByName(lost, allowMissingColumns=True), key, "full").selectExpr(
-            *key, "coalesce(state, 'unreached') AS state", "coalesce(n_responses, 0) AS n_responses", "page_no", "n_features", "closes_loop"
+            *key,
+            "coalesce(state, 'unreached') AS state",
+            "coalesce(n_responses, 0) AS n_responses",
+            "page_no",
+            "n_features",
+            "closes_loop",
         )
 
 
@@ -77,7 +86,9 @@ def load_collection(
     """
     collection = dataset if collection is None else collection
     schema = catalog.collection_schema(documents, project, dataset, collection)
-    options = (F.col("project_id") == project) & (F.col("dataset_id") == dataset) & (F.col("collection_id") == collection)
+    options = (F.col("project_id") == project) & (F.col("dataset_id") == dataset) & (
+        F.col("collection_id") == collection
+    )
     chosen = stage(catalog.with_defaults(scans).where(options).select("scan_id", "start_href"))
     reading = ScanReading(chosen.rows, lookup_join(responses, chosen, ["scan_id"], "left_semi"), keep_features=True)
     rows = features.typed_rows(reading.features(), schema, ["scan_id", "page_no", "position"])
@@ -85,7 +96,7 @@ def load_collection(
 
 
 def column_fill(documents: DataFrame, scans: DataFrame, responses: DataFrame) -> Loaded:
-    """Per scan and declared ``field``: its ``spark_type``, the scan's ``n_rows``, and the ``n_values`` that fit the type.
+    """Per scan and declared ``field``: its ``spark_type``, the scan's ``n_rows``, and the ``n_values`` that fit.
 
     Each scan is held against its own collection's schema, all in one pass. Rejected are the scans whose
     dataset is unknown or has an unreadable document.
@@ -99,8 +110,14 @@ def column_fill(documents: DataFrame, scans: DataFrame, responses: DataFrame) ->
     fields = "inline(flatten(filter(collections, listed -> listed.name = collection_id).fields))"
     declared = described.selectExpr("scan_id", fields).where("spark_type != 'dropped'")
     sizes = reading.pages_read.groupBy("scan_id").agg(F.sum("n_features").alias("n_rows"))
-    counted = declared.join(sizes, "scan_id", "left").join(features.fitting_values(reading.features(), "scan_id"), ["scan_id", "name"], "left")
+    counted = declared.join(sizes, "scan_id", "left").join(
+        features.fitting_values(reading.features(), "scan_id"), ["scan_id", "name"], "left"
+    )
     rows = counted.selectExpr(
-        "scan_id", "name AS field", "spark_type", "coalesce(n_rows, 0) AS n_rows", "coalesce(n_fitting[spark_type], 0) AS n_values"
+        "scan_id",
+        "name AS field",
+        "spark_type",
+        "coalesce(n_rows, 0) AS n_rows",
+        "coalesce(n_fitting[spark_type], 0) AS n_values",
     )
     return Loaded(rows, rejected)

@@ -17,9 +17,14 @@ _ROW_GROUP_BYTES = 8 << 20
 
 
 def write_store(features: DataFrame, folder: str, files: int | None = None) -> None:
-    """Replace the store with rows that have a ``collection`` and a usable ``geometry``. Spark picks ``files`` by default."""
+    """Replace the store with rows that have a ``collection`` and a usable ``geometry``.
+
+    Without ``files``, Spark's shuffle settings decide how many there are.
+    """
     place = geometry.z_order("(geometry.xmin / 2 + geometry.xmax / 2)", "(geometry.ymin / 2 + geometry.ymax / 2)")
-    keyed = stage(features.selectExpr("*", f"{_shelf('collection')} AS shelf", f"{place} AS _place", "xxhash64(*) AS _tie"))
+    keyed = stage(
+        features.selectExpr("*", f"{_shelf('collection')} AS shelf", f"{place} AS _place", "xxhash64(*) AS _tie")
+    )
     order = ["shelf", "_place", "_tie"]
     arranged = keyed.rows.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
     writer = arranged.drop("_place", "_tie").write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -37,5 +42,5 @@ def read_store(spark: SparkSession, folder: str, collection: str | None = None)
 
 
 def _shelf(collection: str) -> str:
-    """A folder name for a collection that is safe on any file system, whatever the name's case, length or characters."""
+    """A folder name that is safe on any file system, whatever the collection's case, length or characters."""
     return f"concat(left(regexp_replace({collection}, '[^A-Za-z0-9]+', '-'), 40), '_', left(md5({collection}), 8))"

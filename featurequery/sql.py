@@ -69,7 +69,10 @@ def _definitions(prefilter: bool) -> dict[str, str]:
         "ST_Simplify": (f"{one}, tolerance DOUBLE", GEOMETRY, topology.simplify("g", "tolerance")),
         "ST_IsValid": (one, "BOOLEAN", topology.is_valid("g")),
         "ST_MakeValid": (one, GEOMETRY, topology.make_valid("g")),
-        **{f"ST_{name}": (two, "BOOLEAN", topology.predicate(name, "a", "b", prefilter)) for name in topology.PREDICATES},
+        **{
+            f"ST_{name}": (two, "BOOLEAN", topology.predicate(name, "a", "b", prefilter))
+            for name in topology.PREDICATES
+        },
     }
     return {
         name.lower(): f"({parameters}) RETURNS {result} RETURN {body}"

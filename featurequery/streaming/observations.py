@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from featurequery.operators.point_join import join_points
 from featurequery.operators.search import search
 from featurequery.plans.columns import last_per_key
-from featurequery.streaming.sinks import StreamedResult, appended, upserted
+from featurequery.streaming.sinks import StreamedResult, upserted
 
 _HOUR, _DAY = 3_600_000_000, 86_400_000_000
 
 
 def geofence_hits(observations: DataFrame, zones: DataFrame, folder: str) -> StreamedResult:
-    """One row for each observation and each zone that it falls in."""
-    points = _once_each(observations.dropna(subset=["x"]), "sensor_id", "observed_at", "x", "y")
+    """One row for each observation and each zone that it falls in. A repeated hit merges into its stored row."""
+    points = observations.select("obs_id", "sensor_id", "observed_at", "x", "y")
     hits = join_points(points, zones.select("zone_id", "geometry"))
-    return appended(hits.select("obs_id", "zone_id", "sensor_id", "observed_at"), folder)
+    return upserted(hits.select("obs_id", "zone_id", "sensor_id", "observed_at"), folder, lambda rows: rows.distinct())
 
 
 def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> StreamedResult:
@@ -33,7 +33,8 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
         }
     )
     keys = ["boundary_id", "hour_start"]
-    hits = join_points(_once_each(timed, "hour_start", "noise", "x", "y"), areas.select("boundary_id", "geometry"))
+    once_each = timed.select("obs_id", "hour_start", "noise", "x", "y").dropDuplicates(["obs_id"])
+    hits = join_points(once_each, areas.select("boundary_id", "geometry"))
     hours = hits.groupBy(*keys).agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
     # Counts only grow, so the row with the highest count is the newest.
     return upserted(hours, folder, partial(last_per_key, keys=keys, order=["n_obs"]))
@@ -48,16 +49,14 @@ def latest_positions(observations: DataFrame, folder: str) -> StreamedResult:
 def standing_searches(observations: DataFrame, requests: DataFrame, folder: str) -> StreamedResult:
     """Per checked request and UTC day of arrival, the number of observations that answer it."""
     day = F.expr(f"date_from_unix_date(int({_start_of('received_at', _DAY)} DIV {_DAY}))")
-    hits = search(observations.withColumn("day", day), requests, "obs_id", "day").dropDuplicates(["request_id", "obs_id"])
+    hits = (
+        search(observations.withColumn("day", day), requests, "obs_id", "day").dropDuplicates(["request_id", "obs_id"])
+    )
     keys = ["request_id", "day"]
     days = hits.groupBy(*keys).agg(F.count("*").alias("n_hits"))
     return upserted(days, folder, partial(last_per_key, keys=keys, order=["n_hits"]))
 
 
-def _once_each(observations: DataFrame, *columns: str) -> DataFrame:
-    return observations.select("obs_id", *columns).dropDuplicates(["obs_id"])
-
-
 def _start_of(timestamp: str, period: int) -> str:
     """The first microsecond of the UTC hour or day, whatever the session's time zone."""
     return f"(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {period}))"

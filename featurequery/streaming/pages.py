@@ -27,7 +27,9 @@ def ingest_pages(responses: DataFrame, folder: str) -> StreamedResult:
     plain = f"transform(features, f -> struct({jsontext.unmark('f.properties')} AS properties, f.geometry)) AS features"
 
     def store(batch: DataFrame) -> None:
-        decoded = pages.decode(batch).selectExpr(*_RESPONSE_COLUMNS, plain, "IF(reason IS NULL, NULL, body) AS body", "reason")
+        decoded = pages.decode(batch).selectExpr(
+            *_RESPONSE_COLUMNS, plain, "IF(reason IS NULL, NULL, body) AS body", "reason"
+        )
         decoded = checkpoint(decoded)
         unreadable.merge(decoded.where("reason IS NOT NULL").drop("features"))
         table.merge(decoded.drop("body", "reason"))

@@ -11,8 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featurequery.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows memory, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,21 +39,15 @@ class StreamedResult:
         return self.read()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """State without a watermark outgrows memory, so it goes to RocksDB unless the session has chosen a store."""
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ON_DISK)
+        """A query copies the session's settings as it starts, so the defaults need to be there only that long."""
+        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, _STATE_DEFAULTS[name])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
-
-
-def appended(rows: DataFrame, folder: str) -> StreamedResult:
-    """Append the rows to a table. The file sink's own log makes each batch count once."""
-    table = f"{folder}/table"
-    writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return StreamedResult(rows.sparkSession, writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+            for name in unset:
+                self.spark.conf.unset(name)
 
 
 def upserted(rows: DataFrame, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> StreamedResult:

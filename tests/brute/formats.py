@@ -137,7 +137,8 @@ def write_wkt(geometry):
 
 def read_instant(text):
     found = re.fullmatch(
-        r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?(?:(Z|[-+]\d\d(?::\d\d){0,2})(?:\[[^\[\]\s]+\])?)?",
+        r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?"
+        r"(?:(Z|[-+]\d\d(?::\d\d){0,2})(?:\[[^\[\]\s]+\])?)?",
         text,
         re.ASCII | re.IGNORECASE,
     )

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-HAIR = Fraction(1, 10**60)
+HAIR = Fraction(1, 2**150)
 
 
 def rational(point):
@@ -19,16 +19,24 @@ def cross(a, b, c):
     return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
 
 
+def side(a, b, c):
+    """The sign of ``cross``, from integers without reducing any fraction."""
+    (ax, aw), (ay, ah), (bx, bw), (by, bh), (cx, cw), (cy, ch) = (value.as_integer_ratio() for value in (*a, *b, *c))
+    left = (bx * aw - ax * bw) * (cy * ah - ay * ch) * bh * cw
+    right = (by * ah - ay * bh) * (cx * aw - ax * cw) * bw * ch
+    return (left > right) - (left < right)
+
+
 def on_segment(point, a, b):
-    return min(a, b) <= point <= max(a, b) and cross(a, b, point) == 0
+    return side(a, b, point) == 0 and (a <= point <= b or b <= point <= a)
 
 
 def common_points(a, b, c, d):
     """The point that two segments share, or the ends of the stretch that they share."""
     ends = {p for p in (a, b) if on_segment(p, c, d)} | {p for p in (c, d) if on_segment(p, a, b)}
-    before, after = cross(c, d, a), cross(c, d, b)
-    if ends or before * after >= 0 or cross(a, b, c) * cross(a, b, d) >= 0:
+    if ends or side(c, d, a) * side(c, d, b) >= 0 or side(a, b, c) * side(a, b, d) >= 0:
         return ends
+    before, after = cross(c, d, a), cross(c, d, b)
     share = before / (before - after)
     return {(a[0] + share * (b[0] - a[0]), a[1] + share * (b[1] - a[1]))}
 
@@ -90,8 +98,9 @@ class Shape:
         return tuple(float(sum(m * p[k] for m, p in masses) / sum(m for m, _ in masses)) for k in (0, 1))
 
     def edges_in(self, xmin, ymin, xmax, ymax):
-        near = (self.low <= (float(xmax), float(ymax))) & (self.high >= (float(xmin), float(ymin)))
-        return [self.edges[n] for n in np.flatnonzero(near.all(axis=1))]
+        (west, south), (east, north) = self.low.T, self.high.T
+        near = (west <= float(xmax)) & (south <= float(ymax)) & (east >= float(xmin)) & (north >= float(ymin))
+        return [self.edges[n] for n in near.nonzero()[0]]
 
     def edges_near(self, a, b):
         return self.edges_in(min(a[0], b[0]), min(a[1], b[1]), max(a[0], b[0]), max(a[1], b[1]))
@@ -101,7 +110,9 @@ class Shape:
         crossings = Counter(
             polygon
             for a, b, polygon in self.edges_in(point[0], point[1], math.inf, point[1])
-            if polygon is not None and (a[1] > point[1]) != (b[1] > point[1]) and (cross(a, b, point) > 0) == (b[1] > a[1])
+            if polygon is not None and (a[1] > point[1]) != (b[1] > point[1]) and (side(a, b, point) > 0) == (
+                b[1] > a[1]
+            )
         )
         return any(count % 2 for count in crossings.values())
 
@@ -111,7 +122,7 @@ class Shape:
         through = [edge for edge in self.edges_near(point, point) if on_segment(point, *edge[:2])]
         spokes = [tip for a, b, polygon in through if polygon is not None for tip in (a, b) if tip != point]
         if spokes:
-            around = [side for tip in spokes for side in beside(point, tip, HAIR)]
+            around = [probe for tip in spokes for probe in beside(point, tip, HAIR)]
             return "interior" if all(map(self.encloses, around)) else "boundary"
         if self.encloses(point):
             return "interior"
@@ -155,8 +166,8 @@ class Pair:
                     (x1, y1), (x2, y2) = stretch
                     if "exterior" not in self.note(((x1 + x2) / 2, (y1 + y2) / 2), 1) and own is a:
                         self.length += math.hypot(x2 - x1, y2 - y1)
-                    for sign, side in zip((1, -1), beside(*stretch, Fraction(1, 2)) if stretch not in seen else ()):
-                        if self.note(side, 2) == ("interior", "interior"):
+                    for sign, probe in zip((1, -1), beside(*stretch, Fraction(1, 2)) if stretch not in seen else ()):
+                        if self.note(probe, 2) == ("interior", "interior"):
                             self.area += sign * (x1 * y2 - x2 * y1) / 2
                     seen.add(stretch)
                 seen |= nodes

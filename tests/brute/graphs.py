@@ -15,7 +15,10 @@ def density_clusters(positions, reach, min_points):
     core = {key for key in near if len(near[key]) >= min_points}
     cluster = {key: min(group) for key, group in components((a, b) for a in core for b in near[a] if b in core).items()}
     reached = {key: min((cluster[other] for other in near[key] if other in core), default=None) for key in near}
-    return [(key, "core" if key in core else "noise" if found is None else "border", found) for key, found in reached.items()]
+    return [
+        (key, "core" if key in core else "noise" if found is None else "border", found)
+        for key, found in reached.items()
+    ]
 
 
 def shortest_distances(links, sources):

@@ -22,7 +22,9 @@ def read_request(body):
         require(isinstance(request.get("limit"), Number) and re.fullmatch(r"[1-9]\d*", request["limit"].text))
         found.status = "bad_collection"
         require(request.get("collections") in (["boundaries"], ["roads"], ["places"], ["observations"]))
-        found.status, found.op, [found.collection] = "unknown_op", unknown_op(request.get("filter")), request["collections"]
+        found.status, found.op, [found.collection] = (
+            "unknown_op", unknown_op(request.get("filter")), request["collections"]
+        )
         require(found.op is None)
         found.status = "bad_filter"
         if request.get("filter") is not None:
@@ -37,11 +39,15 @@ def read_request(body):
 
 
 def answers(request, row):
-    return (request.test is None or request.test(row)) and (request.shape is None or intersects(request.shape, row.shape))
+    return (request.test is None or request.test(row)) and (
+        request.shape is None or intersects(request.shape, row.shape)
+    )
 
 
 def unknown_op(node):
-    if not isinstance(node, dict) or not isinstance(node.get("op"), str) or node["op"] in (*COMPARE, "in", "like", "isNull"):
+    if not isinstance(node, dict) or not isinstance(node.get("op"), str) or node["op"] in (
+        *COMPARE, "in", "like", "isNull"
+    ):
         return None
     if node["op"] not in ("and", "or", "not"):
         return node["op"]

@@ -76,7 +76,9 @@ class Tables:
         return [
             (points[n], area, where)
             for area in self.usable(shapes)
-            for n in np.flatnonzero(((positions >= area.shape.extent[:2]) & (positions <= area.shape.extent[2:])).all(axis=1))
+            for n in np.flatnonzero(
+                ((positions >= area.shape.extent[:2]) & (positions <= area.shape.extent[2:])).all(axis=1)
+            )
             if (where := area.shape.locate(points[n].position)) != "exterior"
         ]
 
@@ -88,14 +90,16 @@ class Tables:
     @cached_property
     def pages(self):
         """The response that counts for each scan and address, with its ``page``."""
-        answered = sorted((r for r in self.rows("feature_pages") if r.status == 200), key=lambda r: (r.fetched_at, r.id))
+        answered = sorted(
+            (r for r in self.rows("feature_pages") if r.status == 200), key=lambda r: (r.fetched_at, r.id)
+        )
         for response in answered:
             response.page = read_page(response.body)
         return {(response.scan_id, response.href): response for response in reversed(answered)}
 
     @cached_property
     def scans(self):
-        """Each scan with its defaults filled in, the responses that it ``read``, the page it ``wanted`` and its ``outcome``."""
+        """Each scan with its defaults, the responses it ``read``, the page it ``wanted`` and its ``outcome``."""
         for scan in self.rows("scans"):
             scan.project_id = "global" if scan.project_id is None else scan.project_id
             scan.collection_id = scan.dataset_id if scan.collection_id is None else scan.collection_id
@@ -141,7 +145,9 @@ def read_document(body):
 def declared_types(document, collection):
     """The Spark type of each field in order of name, or ``dropped``."""
     return {
-        name: "timestamp" if (field["type"], field.get("format")) == ("string", "date-time") else SPARK_TYPES.get(field["type"], "dropped")
+        name: "timestamp" if (
+            field["type"], field.get("format")
+        ) == ("string", "date-time") else SPARK_TYPES.get(field["type"], "dropped")
         for name, field in sorted(document["fields"].get(collection, {}).items())
     }
 
@@ -150,11 +156,15 @@ def read_page(body):
     """The ``features`` as ``(properties, geometry)`` and the ``next_href``, or None if the page is unreadable."""
     page = read_object(body)
     try:
-        require(page is not None and isinstance(page.get("features"), list) and isinstance(page.get("links"), list | None))
+        require(
+            page is not None and isinstance(page.get("features"), list) and isinstance(page.get("links"), list | None)
+        )
         require(all(isinstance(f, dict) and isinstance(f.get("properties"), dict) for f in page["features"]))
         require(all(has_strings(link, "href", "rel", "title") for link in page.get("links") or []))
         features = [
-            (f["properties"], None if f.get("geometry") is None else formats.geometry_of(f["geometry"])) for f in page["features"]
+            (
+                f["properties"], None if f.get("geometry") is None else formats.geometry_of(f["geometry"])
+            ) for f in page["features"]
         ]
     except ValueError:
         return None

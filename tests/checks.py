@@ -39,7 +39,9 @@ def check_thinned(ring, thinned, tolerance):
     at = 0
     for number, position in enumerate(thinned[1:], 2):
         onward = len(ring) - 1 if number == len(thinned) else ring.index(position, at + 1)
-        assert Shape(("LineString", [ring[at], position])).distances(ring[at : onward + 1]).max() <= tolerance * (1 + 1e-9)
+        assert (
+            Shape(("LineString", [ring[at], position])).distances(ring[at : onward + 1]).max() <= tolerance * (1 + 1e-9)
+        )
         at = onward
 
 
@@ -62,9 +64,13 @@ def check_centres(rows, positions):
         return sum(((group - np.mean(group, axis=0)) ** 2).sum() for group in grouped(zip(labels, points)).values())
 
     assert sorted(row[0] for row in rows) == sorted(positions)
-    points, own = np.array([positions[row[0]] for row in rows]), np.array([(row.centre_x, row.centre_y) for row in rows])
+    points, own = np.array([positions[row[0]] for row in rows]), np.array(
+        [(row.centre_x, row.centre_y) for row in rows]
+    )
     centres, cost = np.unique(own, axis=0), ((points - own) ** 2).sum(axis=1)
-    assert {row.cluster for row in rows} == set(range(len(centres))) and len(centres) == min(16, len(set(positions.values())))
+    assert {row.cluster for row in rows} == set(range(len(centres))) and len(centres) == min(
+        16, len(set(positions.values()))
+    )
     assert np.allclose(cost, ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1))
     assert scatter(row.cluster for row in rows) >= 0.99 * cost.sum()
     cells = np.minimum(4 * (points - points.min(axis=0)) // np.maximum(np.ptp(points, axis=0), 1e-300), 3)

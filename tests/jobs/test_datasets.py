@@ -34,9 +34,17 @@ def test_read_dataset_catalog(run, data):
     def summary(document):
         config, fields = document.get("config") or {}, document["fields"]
         provider = config.get("provider_name"), typed(config.get("max_page_size"), "int")
-        return True, document["alias"], *provider, len({*fields, *document["geometry_types"]}), sum(map(len, fields.values()))
+        return (
+            True,
+            document["alias"],
+            *provider,
+            len({*fields, *document["geometry_types"]}),
+            sum(map(len, fields.values())),
+        )
 
-    expected = [(*key, *(summary(document) if document else [False] + [None] * 5)) for key, document in data.documents.items()]
+    expected = [
+        (*key, *(summary(document) if document else [False] + [None] * 5)) for key, document in data.documents.items()
+    ]
     assert_same_rows(run(datasets.read_dataset_catalog), expected)
 
 
@@ -47,7 +55,9 @@ def test_infer_dataset_schemas(run, data):
             columns = list(declared_types(document, collection).items())
             columns += [("geometry", "geometry")] * (document["geometry_types"].get(collection, "none") != "none")
             kept = [column for column in columns if column[1] != "dropped"]
-            expected += [(*key, collection, *column, kept.index(column) if column in kept else None) for column in columns]
+            expected += [
+                (*key, collection, *column, kept.index(column) if column in kept else None) for column in columns
+            ]
     assert_same_rows(run(datasets.infer_dataset_schemas), expected)
 
 
@@ -77,7 +87,9 @@ def test_decode_feature_pages(spark, run, data, tmp_path):
     rows = run(datasets.decode_feature_pages, out_dir=str(tmp_path))
     assert_same_rows([(*row[:5], read_json(row.properties), read_geojson(row.geometry)) for row in rows], expected)
     set_aside = read_quarantine(spark, str(tmp_path)).where("reason IS NOT NULL").select("response_id", "body")
-    assert_same_rows(set_aside.collect(), [(response.id, response.body) for response, page in pages.items() if not page])
+    assert_same_rows(
+        set_aside.collect(), [(response.id, response.body) for response, page in pages.items() if not page]
+    )
 
 
 def test_count_scan_features(run, data):
@@ -94,13 +106,20 @@ def test_audit_page_chains(run, data):
             states[scan.id, response.href] = "read", page_no, len(response.page.features), closes_loop
         if scan.outcome in ("missing", "unreadable"):
             states[scan.id, scan.wanted] = scan.outcome, None, None, None
-    assert_same_rows(run(datasets.audit_page_chains), [(*key, state, logged[key], *rest) for key, (state, *rest) in states.items()])
+    assert_same_rows(
+        run(datasets.audit_page_chains), [(*key, state, logged[key], *rest) for key, (state, *rest) in states.items()]
+    )
 
 
 def test_load_dataset(spark, run, data, tmp_path):
     fields = declared_types(data.documents["global", datasets.DISTRICTS], datasets.DISTRICTS)
     expected = [
-        (*key, geometry and geometry[0], *(typed(values.get(n), t) for n, t in fields.items() if t != "dropped"), geometry)
+        (
+            *key,
+            geometry and geometry[0],
+            *(typed(values.get(n), t) for n, t in fields.items() if t != "dropped"),
+            geometry,
+        )
         for key, values, geometry in features_read(district_scans(data))
     ]
     rows = run(datasets.load_dataset, out_dir=str(tmp_path))
@@ -120,7 +139,12 @@ def test_load_dataset_fails_clearly(run, data):
 def test_load_and_search(run, data):
     box = Shape(read_wkt(SEARCH_BOX))
     expected = [
-        (*key, typed(values.get("name"), "string"), 3, *(typed(values.get(name), "double") for name in PUBLISHED_EXTENT))
+        (
+            *key,
+            typed(values.get("name"), "string"),
+            3,
+            *(typed(values.get(name), "double") for name in PUBLISHED_EXTENT),
+        )
         for key, values, geometry in features_read(district_scans(data))
         if typed(values.get("admin_level"), "int") == 3 and geometry and intersects(Shape(geometry), box)
     ]
@@ -135,7 +159,13 @@ def test_load_all_datasets(spark, run, data, tmp_path):
             rejected.append((scan.id,))
             continue
         expected += [
-            (scan.id, name, spark_type, len(rows), sum(typed(values.get(name), spark_type) is not None for _, values, _ in rows))
+            (
+                scan.id,
+                name,
+                spark_type,
+                len(rows),
+                sum(typed(values.get(name), spark_type) is not None for _, values, _ in rows),
+            )
             for name, spark_type in declared_types(document, scan.collection_id).items()
             if spark_type != "dropped"
         ]
@@ -146,7 +176,13 @@ def test_load_all_datasets(spark, run, data, tmp_path):
 def test_resume_stopped_load(spark, run, data, tmp_path):
     cut = datetime(2025, 3, 8, tzinfo=UTC)
     expected = [
-        (scan.id, n, response.href, len(response.page.features), 1 if all(r.fetched_at < cut for r in scan.read[: n + 1]) else 2)
+        (
+            scan.id,
+            n,
+            response.href,
+            len(response.page.features),
+            1 if all(r.fetched_at < cut for r in scan.read[: n + 1]) else 2,
+        )
         for scan in data.scans
         for n, response in enumerate(scan.read)
         if response.page.features

@@ -20,7 +20,9 @@ def status(line, usable):
 def test_parse_geojson_geometries(run, data):
     def described(line):
         shape = Shape(line.parsed)
-        return line.parsed[0], len(shape.positions), len(shape.rings) - len(shape.polygons), *(shape.extent or [None] * 4)
+        return (
+            line.parsed[0], len(shape.positions), len(shape.rings) - len(shape.polygons), *(shape.extent or [None] * 4)
+        )
 
     expected = [(x.id, status(x, "ok"), *(described(x) if x.parsed else [None] * 7)) for x in data.rows("raw_features")]
     assert_same_rows(run(geometries.parse_geojson_geometries), expected)
@@ -37,7 +39,9 @@ def test_convert_wkt_to_geojson(run, data):
         for layer in ("parcels", "zones")
         for row in data.rows(layer)
     ]
-    assert_same_rows([(*row[:-1], read_geojson(row.geojson)) for row in run(geometries.convert_wkt_to_geojson)], expected)
+    assert_same_rows(
+        [(*row[:-1], read_geojson(row.geojson)) for row in run(geometries.convert_wkt_to_geojson)], expected
+    )
 
 
 def test_measure_geometries(run, data):
@@ -47,20 +51,27 @@ def test_measure_geometries(run, data):
 
 def test_preview_boundaries(run, data):
     first = sorted(data.rows("boundaries"), key=lambda area: area.id)[:10]
-    expected = [(a.id, a.name, a.parsed and Shape(a.parsed).area, *(a.shape.centroid if a.shape else [None] * 2)) for a in first]
+    expected = [
+        (a.id, a.name, a.parsed and Shape(a.parsed).area, *(a.shape.centroid if a.shape else [None] * 2)) for a in first
+    ]
     assert_same_rows(run(geometries.preview_boundaries), expected)
 
 
 def test_boundary_area_report(run, data):
     sizes = [area.shape.area for area in data.usable("boundaries")]
-    assert_same_rows(run(geometries.boundary_area_report), [(len(data.rows("boundaries")), len(sizes), sum(s > 0.001 for s in sizes))])
+    assert_same_rows(
+        run(geometries.boundary_area_report),
+        [(len(data.rows("boundaries")), len(sizes), sum(s > 0.001 for s in sizes))],
+    )
 
 
 def test_collection_extents(run, data):
     expected = []
     for name, lines in grouped((line.collection, line) for line in data.rows("raw_features")).items():
         usable, times = [line for line in lines if line.shape], [line.received_at for line in lines]
-        extent = [pick((line.shape.extent[n] for line in usable), default=None) for n, pick in enumerate((min, min, max, max))]
+        extent = [
+            pick((line.shape.extent[n] for line in usable), default=None) for n, pick in enumerate((min, min, max, max))
+        ]
         types = ",".join(sorted({line.parsed[0] for line in usable})) or None
         features = {line.feature_id for line in lines} - {None}
         expected.append((name, len(lines), len(features), len(usable), types, *extent, min(times), max(times)))
@@ -89,7 +100,9 @@ def test_simplify_boundaries(run, data):
     assert rows.keys() == {area.id for area in data.usable("boundaries")}
     for area in data.usable("boundaries"):
         thinned = Shape(read_geojson(rows[area.id].simplified))
-        assert thinned.geometry[0] == area.parsed[0] and [*map(len, thinned.polygons)] == [*map(len, area.shape.polygons)]
+        assert thinned.geometry[0] == area.parsed[0] and [*map(len, thinned.polygons)] == [
+            *map(len, area.shape.polygons)
+        ]
         assert rows[area.id][1:3] == (len(area.shape.positions), len(thinned.positions))
         for before, after in zip(area.shape.rings, thinned.rings):
             check_thinned(before, after, 0.001)
@@ -100,33 +113,51 @@ def test_simplify_boundaries(run, data):
 def test_buffer_places(run, data):
     rows, places = run(geometries.buffer_places), {place.id: place.position for place in data.points("places")}
     area = 16 * 0.01**2 * math.sin(math.pi / 16)
-    assert_same_rows([row[:-1] for row in rows], [(key, area, x - 0.01, y - 0.01, x + 0.01, y + 0.01) for key, (x, y) in places.items()])
+    assert_same_rows(
+        [row[:-1] for row in rows],
+        [(key, area, x - 0.01, y - 0.01, x + 0.01, y + 0.01) for key, (x, y) in places.items()],
+    )
     for row in rows:
         _, [ring] = read_wkt(row.buffer_wkt, ["Polygon"])
-        assert np.allclose((np.array(ring) - places[row.place_id]) @ (1, 1j), 0.01 * np.exp(1j * np.pi / 16 * np.arange(33)), 0, 1e-12)
+        assert np.allclose(
+            (np.array(ring) - places[row.place_id]) @ (1, 1j), 0.01 * np.exp(1j * np.pi / 16 * np.arange(33)), 0, 1e-12
+        )
 
 
 def test_buffer_highways(run, data):
-    rows, roads = run(geometries.buffer_highways), {r.id: r.shape for r in data.usable("roads") if r.road_class == "highway"}
+    rows, roads = run(geometries.buffer_highways), {
+        r.id: r.shape for r in data.usable("roads") if r.road_class == "highway"
+    }
     assert_same_rows([row[:2] for row in rows], [(key, shape.length) for key, shape in roads.items()])
     for row in rows:
         assert row.buffer_area == pytest.approx(check_buffer(roads[row.road_id], row.buffer_wkt, 0.01).area, rel=1e-9)
 
 
 def test_measure_and_buffer_boundaries(run, data):
-    rows, areas = run(geometries.measure_and_buffer_boundaries), {a.id: a for a in data.usable("boundaries") if a.shape.area > 0.001}
-    assert_same_rows([row[:5] for row in rows], [(a.id, a.name, a.shape.area, *a.shape.centroid) for a in areas.values()])
+    rows, areas = run(geometries.measure_and_buffer_boundaries), {
+        a.id: a for a in data.usable("boundaries") if a.shape.area > 0.001
+    }
+    assert_same_rows(
+        [row[:5] for row in rows], [(a.id, a.name, a.shape.area, *a.shape.centroid) for a in areas.values()]
+    )
     for row in rows:
-        assert row.buffer_area == pytest.approx(check_buffer(areas[row.boundary_id].shape, row.buffer_wkt, 0.01).area, rel=1e-9)
+        assert row.buffer_area == pytest.approx(
+            check_buffer(areas[row.boundary_id].shape, row.buffer_wkt, 0.01).area, rel=1e-9
+        )
 
 
 def test_dissolve_parcels_by_land_use(run, data):
     parcels = [parcel for parcel in data.usable("parcels") if parcel.land_use is not None]
-    links = [(a, b) for a, b in data.meeting("parcels", "parcels") if a.land_use is not None and a.land_use == b.land_use]
+    links = [
+        (a, b) for a, b in data.meeting("parcels", "parcels") if a.land_use is not None and a.land_use == b.land_use
+    ]
     groups = {min(p.id for p in group): group for group in components([*zip(parcels, parcels), *links]).values()}
     rows = run(geometries.dissolve_parcels_by_land_use)
     assert_same_rows([row[:3] for row in rows], [(key, group[0].land_use, len(group)) for key, group in groups.items()])
     for row in rows:
         merged, together = read_wkt(row.wkt), ("GeometryCollection", [parcel.parsed for parcel in groups[row.group_id]])
         assert is_valid(merged)
-        assert [Shape(merged).area, float(Pair(Shape(together), Shape(together)).area)] == pytest.approx([row.area] * 2, rel=1e-9)
+        assert (
+            [Shape(merged).area, float(Pair(Shape(together), Shape(together)).area)]
+            == pytest.approx([row.area] * 2, rel=1e-9)
+        )

@@ -29,7 +29,10 @@ def within_reach(points, roads, reach):
 
 
 def test_join_datasets_intersects(run, data):
-    expected = [(a.id, b.id, a.name, a.admin_level, b.land_use, b.assessed_value) for a, b in data.meeting("boundaries", "parcels")]
+    expected = [
+        (a.id, b.id, a.name, a.admin_level, b.land_use, b.assessed_value)
+        for a, b in data.meeting("boundaries", "parcels")
+    ]
     assert_same_rows(run(joins.join_datasets_intersects), expected)
 
 
@@ -40,7 +43,9 @@ def test_join_boundaries_contain_points(run, data):
 
 
 def test_join_parcels_within_boundaries(run, data):
-    expected = [(parcel.id, area.id, parcel.land_use) for parcel, area in holding("within", with_districts(data, "parcels"))]
+    expected = [
+        (parcel.id, area.id, parcel.land_use) for parcel, area in holding("within", with_districts(data, "parcels"))
+    ]
     assert_same_rows(run(joins.join_parcels_within_boundaries), expected)
 
 
@@ -50,7 +55,11 @@ def test_join_roads_crossing_boundaries(run, data):
 
 
 def test_join_touching_boundaries(run, data):
-    peers = [(a, b) for a, b in data.meeting("boundaries", "boundaries") if a.admin_level is not None and a.admin_level == b.admin_level]
+    peers = [
+        (a, b)
+        for a, b in data.meeting("boundaries", "boundaries")
+        if a.admin_level is not None and a.admin_level == b.admin_level
+    ]
     pairs = [(a, b, Pair(a.shape, b.shape)) for a, b in peers]
     expected = [(a.id, b.id, a.admin_level, pair.length) for a, b, pair in pairs if pair.holds("touches")]
     assert_same_rows(run(joins.join_touching_boundaries), expected)
@@ -65,24 +74,32 @@ def test_join_overlapping_parcels(run, data):
 
 
 def test_join_crossing_roads(run, data):
-    assert_same_rows(run(joins.join_crossing_roads), [(a.id, b.id) for a, b in holding("crosses", data.meeting("roads", "roads"))])
+    assert_same_rows(
+        run(joins.join_crossing_roads), [(a.id, b.id) for a, b in holding("crosses", data.meeting("roads", "roads"))]
+    )
 
 
 def test_join_places_near_highways(run, data):
     highways = [road for road in data.usable("roads") if road.road_class == "highway"]
-    expected = [(place.id, road.id, distance) for place, road, distance in within_reach(data.points("places"), highways, 0.01)]
+    expected = [
+        (place.id, road.id, distance) for place, road, distance in within_reach(data.points("places"), highways, 0.01)
+    ]
     assert_same_rows(run(joins.join_places_near_highways), expected)
 
 
 def test_snap_observations_to_roads(run, data):
     near = within_reach(data.points("observations"), data.usable("roads"), 0.001)
     options = grouped((point.id, (road.id, road.road_class, distance)) for point, road, distance in near)
-    expected = [(key, *min(o for o in found if o[2] <= min(d for *_, d in found) + 1e-12)) for key, found in options.items()]
+    expected = [
+        (key, *min(o for o in found if o[2] <= min(d for *_, d in found) + 1e-12)) for key, found in options.items()
+    ]
     assert_same_rows(run(joins.snap_observations_to_roads), expected)
 
 
 def test_join_nearest_clinics(run, data):
-    clinics = sorted((place for place in data.points("places") if place.category == "clinic"), key=lambda place: place.id)
+    clinics = sorted(
+        (place for place in data.points("places") if place.category == "clinic"), key=lambda place: place.id
+    )
     positions, expected = np.array([clinic.position for clinic in clinics]).reshape(-1, 2), []
     for point in data.points("observations"):
         gaps = ((positions - point.position) ** 2).sum(axis=1)
@@ -102,7 +119,9 @@ def test_find_uncovered_observations(run, data):
 
 
 def test_reverse_geocode_places(run, data):
-    areas = grouped(((place, area.admin_level), (area.id, area.name)) for place, area, _ in data.located("places", "boundaries"))
+    areas = grouped(
+        ((place, area.admin_level), (area.id, area.name)) for place, area, _ in data.located("places", "boundaries")
+    )
     expected = []
     for place in data.rows("places"):
         first, second, third = (min(areas[place, level], default=(None, None)) for level in (1, 2, 3))
@@ -128,5 +147,7 @@ def test_sensor_zone_visits(run, data):
         for zone in {zone for point in track for zone in zones[point]}:
             inside = [zone in zones[point] for point in track]
             runs = (list(steps) for is_visit, steps in groupby(range(len(track)), inside.__getitem__) if is_visit)
-            expected += [(zone, track[s[0]].id, sensor, times[s[0]], times[s[-1]], times[s[-1] + 1], len(s)) for s in runs]
+            expected += [
+                (zone, track[s[0]].id, sensor, times[s[0]], times[s[-1]], times[s[-1] + 1], len(s)) for s in runs
+            ]
     assert_same_rows(run(joins.sensor_zone_visits), expected)

@@ -19,7 +19,10 @@ def values(line, *names):
 
 @pytest.mark.parametrize(
     ("job", "names"),
-    [(properties.coerce_number_properties, ["visits", "height", "code"]), (properties.coerce_text_and_flag_properties, ["label", "active"])],
+    [
+        (properties.coerce_number_properties, ["visits", "height", "code"]),
+        (properties.coerce_text_and_flag_properties, ["label", "active"]),
+    ],
 )
 def test_coercion(run, data, job, names):
     assert_same_rows(run(job), [(line.id, *values(line, *names)) for line in data.rows("raw_features")])
@@ -28,12 +31,18 @@ def test_coercion(run, data, job, names):
 @pytest.mark.parametrize("collection", ["sites", "plots/2024 draft"])
 def test_load_feature_lines(spark, run, data, tmp_path, collection):
     lines = [line for line in data.rows("raw_features") if line.collection == collection]
-    sound = {line for line in lines if read_object(line.properties) is not None and (line.geometry is None or line.parsed)}
+    sound = {
+        line for line in lines if read_object(line.properties) is not None and (line.geometry is None or line.parsed)
+    }
     expected = [(x.id, x.feature_id, x.parsed and x.parsed[0], *values(x, *DECLARED), x.parsed) for x in sound]
     rows = run(properties.load_feature_lines, collection=collection, out_dir=str(tmp_path))
     assert_same_rows([(*row[:-1], read_geojson(row.geometry)) for row in rows], expected)
-    set_aside = read_quarantine(spark, str(tmp_path)).where("reason IS NOT NULL").select("line_id", "properties", "geometry")
-    assert_same_rows(set_aside.collect(), [(line.id, line.properties, line.geometry) for line in lines if line not in sound])
+    set_aside = read_quarantine(spark, str(tmp_path)).where("reason IS NOT NULL").select(
+        "line_id", "properties", "geometry"
+    )
+    assert_same_rows(
+        set_aside.collect(), [(line.id, line.properties, line.geometry) for line in lines if line not in sound]
+    )
 
 
 def test_parse_datetime_properties(run, data):
@@ -51,7 +60,9 @@ def test_property_quality_report(run, data):
         return "bad_value" if typed(found[name], DECLARED[name]) is None else "ok"
 
     objects = [(line.collection, read_object(line.properties)) for line in data.rows("raw_features")]
-    outcomes = grouped(((c, name), outcome(found, name)) for c, found in objects if found is not None for name in DECLARED)
+    outcomes = grouped(
+        ((c, name), outcome(found, name)) for c, found in objects if found is not None for name in DECLARED
+    )
     order = ("ok", "missing", "null", "wrong_kind", "bad_value")
     expected = [(*key, *(Counter(found)[name] for name in order)) for key, found in outcomes.items()]
     assert_same_rows(run(properties.property_quality_report), expected)

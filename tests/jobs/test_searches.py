@@ -13,7 +13,9 @@ def requests(data):
 
 
 def test_validate_search_requests(run, data):
-    assert_same_rows(run(searches.validate_search_requests), [(key, found.status, found.op) for key, found in requests(data)])
+    assert_same_rows(
+        run(searches.validate_search_requests), [(key, found.status, found.op) for key, found in requests(data)]
+    )
 
 
 def test_run_search_requests(spark, run, data, tmp_path):

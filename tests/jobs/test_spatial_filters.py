@@ -32,13 +32,17 @@ def test_spatial_filter_report(run, data):
 
 
 def test_boundaries_in_box_by_level(run, data):
-    expected = [described(area) for area in data.usable("boundaries") if area.admin_level == 3 and intersects(area.shape, BOX)]
+    expected = [
+        described(area) for area in data.usable("boundaries") if area.admin_level == 3 and intersects(area.shape, BOX)
+    ]
     assert_same_rows(run(jobs.boundaries_in_box_by_level), expected)
 
 
 def test_boundaries_at_point_by_name(run, data):
     named = [area for area in data.usable("boundaries") if "Velmora" in (area.name or "")]
-    assert_same_rows(run(jobs.boundaries_at_point_by_name), [described(a) for a in named if holds("contains", a.shape, POINT)])
+    assert_same_rows(
+        run(jobs.boundaries_at_point_by_name), [described(a) for a in named if holds("contains", a.shape, POINT)]
+    )
 
 
 def test_filter_intersects_shape(run, data):
@@ -81,6 +85,8 @@ def test_filter_crosses_shapes(run, data):
 
 
 def test_filter_several_shapes(run, data):
-    meeting = [area for area in data.usable("boundaries") if intersects(area.shape, BOX) and intersects(area.shape, LINE)]
+    meeting = [
+        area for area in data.usable("boundaries") if intersects(area.shape, BOX) and intersects(area.shape, LINE)
+    ]
     expected = [described(area)[:3] for area in meeting if not holds("contains", area.shape, POINT)]
     assert_same_rows(run(jobs.filter_several_shapes), expected)

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from featurequery.jobs import attribute_filters, spatial_filters, storage, streams, summaries, tables
+from featurequery.jobs import attribute_filters, audits, spatial_filters, storage, streams, summaries, tables
 from tests.helpers import assert_same_rows
 
 STATED = {
@@ -16,6 +16,7 @@ STATED = {
     attribute_filters.filter_like_patterns: attribute_filters.FILTER_LIKE_PATTERNS_SQL,
     attribute_filters.filter_boolean_logic: attribute_filters.FILTER_BOOLEAN_LOGIC_SQL,
     attribute_filters.filter_time_window: attribute_filters.FILTER_TIME_WINDOW_SQL,
+    audits.request_failure_report: audits.REQUEST_FAILURE_REPORT_SQL,
     spatial_filters.filter_spatial_with_subquery: spatial_filters.FILTER_SPATIAL_WITH_SUBQUERY_SQL,
     summaries.observation_density_grid: summaries.OBSERVATION_DENSITY_GRID_SQL,
     storage.upsert_feature_table: storage.UPSERT_FEATURE_TABLE_SQL,

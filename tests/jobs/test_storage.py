@@ -6,9 +6,10 @@ from itertools import batched
 from featurequery.jobs import storage
 from featurequery.sources.quarantine import read_quarantine
 from featurequery.sources.store import read_store
-from tests.brute.geometry import extents_meet
+from tests.brute.formats import read_wkt
+from tests.brute.geometry import Shape, extents_meet, intersects
 from tests.brute.tables import read_page
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, configured, physical_plan
 
 
 def test_store_features_by_location(spark, run, data, tmp_path):
@@ -21,6 +22,17 @@ def test_store_features_by_location(spark, run, data, tmp_path):
     assert_same_rows(stored.collect(), [(line.id, line.properties) for line in usable if line.collection == "Sites"])
 
 
+def test_search_stored_boundaries(spark, data):
+    box, found = Shape(read_wkt(storage.SEARCH_BOX)), storage.search_stored_boundaries(spark, data.folder)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        assert (
+            "EqualTo(admin_level,3)" in physical_plan(found)
+            and "LessThanOrEqual(geometry.xmin,31.0)" in physical_plan(found)
+        )
+    expected = [(a.id, a.name, 3) for a in data.usable("boundaries") if a.admin_level == 3 and intersects(a.shape, box)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_upserting_again_changes_nothing(spark, run, data, tmp_path):
     first, second = (run(storage.upsert_feature_table, out_dir=str(tmp_path)) for _ in range(2))
     assert_same_rows(second, first)
@@ -42,7 +54,9 @@ def test_export_feature_pages(run, data, tmp_path):
         [file] = folder.glob("part-*")
         body = file.read_text(encoding="utf-8")
         written, page = [feature["properties"] for feature in json.loads(body)["features"]], read_page(body)
-        assert [(p["obs_id"], p["note"], p["reading"]) for p in written] == [(row.id, row.note, row.reading) for row in rows]
+        assert [(p["obs_id"], p["note"], p["reading"]) for p in written] == [
+            (row.id, row.note, row.reading) for row in rows
+        ]
         assert [geometry and geometry[1] for _, geometry in page.features] == [row.position for row in rows]
         folder = page.next_href and (folder / page.next_href).resolve()
     assert folder is None
@@ -50,6 +64,8 @@ def test_export_feature_pages(run, data, tmp_path):
 
 def test_export_and_reload_feature_lines(run, data):
     expected = [
-        (p.id, p.capacity, p.category, p.is_open, p.name, p.rating, p.updated_at, *(p.position or [None] * 2)) for p in data.rows("places")
+        (
+            p.id, p.capacity, p.category, p.is_open, p.name, p.rating, p.updated_at, *(p.position or [None] * 2)
+        ) for p in data.rows("places")
     ]
     assert_same_rows(run(storage.export_and_reload_feature_lines), expected)

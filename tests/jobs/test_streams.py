@@ -43,17 +43,25 @@ def test_stream_page_ingest(spark, deliver, data, tmp_path):
     ]
     assert_same_rows(deliver(streams.stream_page_ingest, "feature_pages"), expected)
     unreadable = [(r.id, r.body) for r in data.rows("feature_pages") if r.status == 200 and not read_page(r.body)]
-    assert_same_rows(unreadable_pages(spark, f"{tmp_path}/out").read().select("response_id", "body").collect(), unreadable)
+    assert_same_rows(
+        unreadable_pages(spark, f"{tmp_path}/out").read().select("response_id", "body").collect(), unreadable
+    )
 
 
 def test_stream_geofence_hits(deliver, data):
-    expected = [(point.id, zone.id, point.sensor_id, point.observed_at) for point, zone, _ in data.located("observations", "zones")]
+    expected = [
+        (point.id, zone.id, point.sensor_id, point.observed_at)
+        for point, zone, _ in data.located("observations", "zones")
+    ]
     assert_same_rows(deliver(streams.stream_geofence_hits, "observations"), expected)
 
 
 def test_stream_hourly_boundary_counts(deliver, data):
     hours = grouped(
-        ((area.id, point.observed_at.replace(minute=0, second=0, microsecond=0)), point.reading if point.kind == "noise" else None)
+        (
+            (area.id, point.observed_at.replace(minute=0, second=0, microsecond=0)),
+            point.reading if point.kind == "noise" else None,
+        )
         for point, area, _ in data.located("observations", "boundaries")
         if area.admin_level == 2 and point.observed_at
     )
@@ -77,4 +85,6 @@ def test_stream_standing_searches(deliver, data):
         for row in data.rows("observations")
         if answers(request, row)
     )
-    assert_same_rows(deliver(streams.stream_standing_searches, "observations"), [(*key, count) for key, count in hits.items()])
+    assert_same_rows(
+        deliver(streams.stream_standing_searches, "observations"), [(*key, count) for key, count in hits.items()]
+    )

@@ -30,12 +30,23 @@ def test_summarize_observations_by_boundary(run, data):
     for area in data.usable("boundaries"):
         points = by_area[area]
         noise = [point.reading for point in points if point.kind == "noise" and point.reading is not None]
-        expected.append((area.id, area.admin_level, len(points), sensors(points), fmean(noise) if noise else None, len(points) / area.shape.area))
+        expected.append(
+            (
+                area.id,
+                area.admin_level,
+                len(points),
+                sensors(points),
+                fmean(noise) if noise else None,
+                len(points) / area.shape.area,
+            )
+        )
     assert_same_rows(run(summaries.summarize_observations_by_boundary), expected)
 
 
 def test_approx_sensors_per_boundary(run, data):
-    exact = {(area.id, area.admin_level): sensors(points) for area, points in points_by_shape(data, "boundaries").items()}
+    exact = {
+        (area.id, area.admin_level): sensors(points) for area, points in points_by_shape(data, "boundaries").items()
+    }
     estimates = {row[:2]: row.approx_sensors for row in run(summaries.approx_sensors_per_boundary)}
     assert estimates.keys() == {key for key, count in exact.items() if count and key[1] in (1, 2)}
     assert all(abs(estimate - exact[key]) <= max(2, 0.05 * exact[key]) for key, estimate in estimates.items())
@@ -56,15 +67,24 @@ def test_land_use_area_by_boundary(run, data):
     totals = Counter()
     for area, parcel in data.meeting("boundaries", "parcels"):
         if area.admin_level == 3:
-            totals[area, "unknown" if parcel.land_use is None else parcel.land_use] += float(Pair(parcel.shape, area.shape).area)
-    expected = [(area.id, use, total, total / area.shape.area) for (area, use), total in totals.items() if total > 1e-10]
+            totals[area, "unknown" if parcel.land_use is None else parcel.land_use] += float(
+                Pair(parcel.shape, area.shape).area
+            )
+    expected = [
+        (area.id, use, total, total / area.shape.area) for (area, use), total in totals.items() if total > 1e-10
+    ]
     assert_same_rows(run(summaries.land_use_area_by_boundary), expected, absolute=1e-18)
 
 
 def test_approx_parcel_area_percentiles(run, data):
-    sizes = grouped(("unknown" if parcel.land_use is None else parcel.land_use, parcel.shape.area) for parcel in data.usable("parcels"))
+    sizes = grouped(
+        ("unknown" if parcel.land_use is None else parcel.land_use, parcel.shape.area)
+        for parcel in data.usable("parcels")
+    )
     rows = run(summaries.approx_parcel_area_percentiles)
-    assert_same_rows([row[:3] for row in rows], [(use, p, len(areas)) for use, areas in sizes.items() for p in (10, 50, 90, 99)])
+    assert_same_rows(
+        [row[:3] for row in rows], [(use, p, len(areas)) for use, areas in sizes.items() for p in (10, 50, 90, 99)]
+    )
     for use, percent, count, estimate in rows:
         assert sum(area < estimate * (1 - 1e-9) for area in sizes[use]) <= count * (percent + 1) / 100
         assert sum(area <= estimate * (1 + 1e-9) for area in sizes[use]) >= count * (percent - 1) / 100

@@ -24,7 +24,18 @@ VALUES = [
 OBJECTS = [
     *(f'{{"v": {value}}}' for value in VALUES),
     *['{"v": 1, "v": "last"}', '{"v": 1, "v": null}', '{"V": 1}', r'{"\u0076": 4}', ' {"w": {"v": 1}, "v"\n:\t2} '],
-    *['{"v": 1} x', '{"v": 1}{"v": 2}', '{"v": 1},{"v": 2}', '{"v": 1,}', '{"v": 1', '[{"v": 1}]', '"v"', "3", "", None],
+    *[
+        '{"v": 1} x',
+        '{"v": 1}{"v": 2}',
+        '{"v": 1},{"v": 2}',
+        '{"v": 1,}',
+        '{"v": 1',
+        '[{"v": 1}]',
+        '"v"',
+        "3",
+        "",
+        None,
+    ],
 ]
 DATE_TIMES = [
     *["2020-01-02T03:04:05Z", "2020-01-02t03:04z", "2020-01-02T03:04", "2020-01-02T03:04+05:30"],
@@ -85,7 +96,9 @@ def texts(spark, values, name="text"):
 def test_every_kind_of_value_under_every_type(spark, spark_type):
     cases = OBJECTS + mutations(OBJECTS[:-2], 1500)
     actual = type_properties(texts(spark, cases, "properties"), {"v": spark_type}, ["n"]).collect()
-    assert_same_rows(actual, [(n, typed((read_object(text) or {}).get("v"), spark_type)) for n, text in enumerate(cases)])
+    assert_same_rows(
+        actual, [(n, typed((read_object(text) or {}).get("v"), spark_type)) for n, text in enumerate(cases)]
+    )
 
 
 def test_field_names_may_be_odd_or_clash(spark):
@@ -128,7 +141,9 @@ def test_date_times_in_any_session_zone(spark):
 def test_reading_geojson(spark):
     cases = [*GEOJSON, *mutations(GEOJSON, 4000), "", "null", "[]", None]
     read = with_once(texts(spark, cases), shape=geojson.read("text"))
-    for n, as_wkt, as_geojson, position in read.selectExpr("n", wkt.write("shape"), geojson.write("shape"), geojson.read_point("text")).collect():
+    for n, as_wkt, as_geojson, position in read.selectExpr(
+        "n", wkt.write("shape"), geojson.write("shape"), geojson.read_point("text")
+    ).collect():
         expected = read_geojson(cases[n])
         assert (as_wkt, read_geojson(as_geojson)) == (expected and write_wkt(expected), expected), cases[n]
         assert position == (list(expected[1]) or None if expected and expected[0] == "Point" else None), cases[n]
@@ -137,7 +152,9 @@ def test_reading_geojson(spark):
 @pytest.mark.parametrize("reader", [wkt.read, wkt.read_foldable])
 def test_reading_wkt(spark, reader):
     cases = [*WKT, *mutations(WKT, 4000, "(),. -1E"), "", None]
-    for n, as_wkt, *extent in with_once(texts(spark, cases), g=reader("text")).selectExpr("n", wkt.write("g"), "g.xmin", "g.ymin", "g.xmax", "g.ymax").collect():
+    for n, as_wkt, *extent in with_once(texts(spark, cases), g=reader("text")).selectExpr(
+        "n", wkt.write("g"), "g.xmin", "g.ymin", "g.xmax", "g.ymax"
+    ).collect():
         expected = read_wkt(cases[n])
         assert as_wkt == (expected and write_wkt(expected)), cases[n]
         assert tuple(extent) == ((expected and Shape(expected).extent) or (None,) * 4), cases[n]
@@ -147,7 +164,10 @@ def test_numbers_are_written_as_their_shortest_decimal(spark):
     dice = random.Random(0)
     points = [("Point", (dice.uniform(-180, 180), dice.random() * 10.0 ** dice.randint(-12, 12))) for _ in range(3000)]
     points += [("Point", (2.0**power, round(dice.uniform(-90, 90), 6))) for power in range(-20, 40)]
-    assert [text for [text] in shapes_frame(spark, points).selectExpr(wkt.write("geometry")).collect()] == [*map(write_wkt, points)]
+    assert (
+        [text for [text] in shapes_frame(spark, points).selectExpr(wkt.write("geometry")).collect()]
+        == [*map(write_wkt, points)]
+    )
 
 
 def test_measures_of_valid_invalid_and_tiny_shapes(spark):
@@ -155,7 +175,9 @@ def test_measures_of_valid_invalid_and_tiny_shapes(spark):
     tiny = [(179.9999991, 89.9999991), (179.9999994, 89.9999991), (179.9999992, 89.9999995), (179.9999991, 89.9999991)]
     shapes = [*(lattice.any() for _ in range(300)), ("Polygon", [tiny])]
     centroid = measures.centroid("geometry")
-    actual = shapes_frame(spark, shapes).selectExpr("id", measures.area("geometry"), measures.length("geometry"), centroid).collect()
+    actual = shapes_frame(spark, shapes).selectExpr(
+        "id", measures.area("geometry"), measures.length("geometry"), centroid
+    ).collect()
     expected = [(n, shape.area, float(shape.length), *shape.centroid) for n, shape in enumerate(map(Shape, shapes))]
     assert_same_rows([(*row[:3], *row[3]) for row in actual], expected)
     assert actual[-1][1] == pytest.approx(expected[-1][1], rel=1e-9, abs=0)

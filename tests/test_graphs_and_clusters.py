@@ -37,23 +37,37 @@ def test_components_of_a_long_chain_a_hub_and_stray_links(spark, either_plan):
     edges += [(1000 + n, 1150, 5.0, 5.0) for n in range(300)]
     edges += [(dice.randrange(2000, 2150), dice.randrange(2000, 2150), dice.random(), 9.0) for _ in range(80)]
     found = connected_components(spark.createDataFrame(edges, "source BIGINT, target BIGINT, x DOUBLE, y DOUBLE"))
-    assert_same_rows(found.collect(), [(node, min(group)) for node, group in components(edge[:2] for edge in edges).items()])
+    assert_same_rows(
+        found.collect(), [(node, min(group)) for node, group in components(edge[:2] for edge in edges).items()]
+    )
 
 
 def test_routes_across_blocks(spark, either_plan):
     dice, corners = random.Random(14), [(float(i), float(j)) for i in range(10) for j in range(10)]
-    links = [((x, y), (x + dx, y + 1 - dx), dice.uniform(1, 9)) for x, y in corners for dx in (0, 1) if dice.random() < 0.8]
-    links += [links[0], ((0.0, 0.0), (-0.0, 0.0), 2.0), ((-0.0, 0.0), (0.0, 1.0), 0.0), ((50.0, 50.0), (51.0, 50.0), 1.0)]
-    network = spark.createDataFrame([(*a, *b, length) for a, b, length in links], "x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE, length DOUBLE")
+    links = [
+        ((x, y), (x + dx, y + 1 - dx), dice.uniform(1, 9)) for x, y in corners for dx in (0, 1) if dice.random() < 0.8
+    ]
+    links += [
+        links[0], ((0.0, 0.0), (-0.0, 0.0), 2.0), ((-0.0, 0.0), (0.0, 1.0), 0.0), ((50.0, 50.0), (51.0, 50.0), 1.0)
+    ]
+    network = spark.createDataFrame(
+        [(*a, *b, length) for a, b, length in links], "x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE, length DOUBLE"
+    )
     sources = [(0.0, 0.0), links[100][0]]
-    assert_same_rows(shortest_distances(network, points_frame(spark, sources)).collect(), graphs.shortest_distances(links, sources))
+    assert_same_rows(
+        shortest_distances(network, points_frame(spark, sources)).collect(), graphs.shortest_distances(links, sources)
+    )
 
 
 def test_clusters_of_scattered_and_crowded_points(spark, either_plan):
     # Two slanted crowds whose extents are within reach but whose points are not, and two that only their middles link.
     apart = [(20 + n / 400 + gap, 20.3 - n / 400 + gap) for n in range(100) for gap in (0, 0.708)]
-    bowed = [(30 + side + (2 * side - 1) * 0.1 * (n / 50 - 1) ** 2, 30 + n / 400) for n in range(100) for side in (0, 1)]
-    positions = scattered(250, side=15) + scattered(300, 3, 3, 1.5) + [(40.0, 40.0)] * 5 + [(45.0, 45.0)] * 4 + apart + bowed
+    bowed = [
+        (30 + side + (2 * side - 1) * 0.1 * (n / 50 - 1) ** 2, 30 + n / 400) for n in range(100) for side in (0, 1)
+    ]
+    positions = (
+        scattered(250, side=15) + scattered(300, 3, 3, 1.5) + [(40.0, 40.0)] * 5 + [(45.0, 45.0)] * 4 + apart + bowed
+    )
     found = density_clusters(points_frame(spark, [*positions, (None, None)]), "id", reach=1.0, min_points=5, crowd=8)
     assert_same_rows(found.collect(), graphs.density_clusters(dict(enumerate(positions)), 1.0, 5))
 

@@ -25,7 +25,9 @@ def test_staging_uses_the_folder_that_the_session_names(spark):
 
 
 def test_staging_measures_what_nested_values_hold(spark):
-    staged = stage(spark.range(10).selectExpr("array_repeat(struct(repeat('x', 1000), map('k', sequence(1L, 500))), 20) AS wide"))
+    staged = stage(
+        spark.range(10).selectExpr("array_repeat(struct(repeat('x', 1000), map('k', sequence(1L, 500))), 20) AS wide")
+    )
     assert staged.count == 10 and 1_000_000 < staged.n_bytes < 1_200_000
     assert stage(spark.range(10).where("id < 0"), highest="max(id)").metrics == {"highest": None}
 

@@ -10,7 +10,7 @@ from featurequery.operators.spatial_filter import SearchShape
 from featurequery.plans.columns import last_per_key
 from featurequery.sources import catalog, chains, pages, store
 from featurequery.sources.catalog import CollectionSchema
-from featurequery.sources.features import read_feature_files
+from featurequery.sources.features import read_feature_files, typed_rows
 from featurequery.sources.keyed_table import KeyedTable
 from featurequery.sources.versions import Versions
 from tests.brute.tables import read_document, read_page
@@ -20,7 +20,9 @@ from tests.random_shapes import mutations
 DOCUMENT = {
     "name": "d",
     "alias": "D",
-    "fields": {"d": {"b": {"title": "B", "type": "string", "format": "date-time"}, "a": {"title": "A", "type": "integer"}}},
+    "fields": {
+        "d": {"b": {"title": "B", "type": "string", "format": "date-time"}, "a": {"title": "A", "type": "integer"}}
+    },
     "geometry_types": {"d": "none", "e": "Point"},
     "config": {"provider_name": "p", "url": "u", "max_page_size": 500},
 }
@@ -50,7 +52,9 @@ def spoiled(value):
 
 def test_documents_with_any_one_fault(spark):
     bodies = spoiled(DOCUMENT)
-    documents = spark.createDataFrame([("p", body, body) for body in bodies], "project_id STRING, dataset_id STRING, body STRING")
+    documents = spark.createDataFrame(
+        [("p", body, body) for body in bodies], "project_id STRING, dataset_id STRING, body STRING"
+    )
     found = catalog.read_catalog(documents).select("dataset_id", "readable").collect()
     assert_same_rows(found, [(body, read_document(body) is not None) for body in bodies])
 
@@ -59,11 +63,23 @@ def test_schemas_and_page_sizes(spark):
     bodies = [("global", "d", json.dumps(DOCUMENT)), ("global", "plain", json.dumps({**DOCUMENT, "config": None}))]
     documents = spark.createDataFrame(bodies, "project_id STRING, dataset_id STRING, body STRING")
     schemas = [catalog.collection_schema(documents, "global", "d", name) for name in "def"]
-    assert [(list(schema.fields.items()), schema.has_geometry) for schema in schemas] == [([("a", "int"), ("b", "timestamp")], False), ([], True), ([], False)]
-
-    limits = {("d", None): 500, ("d", "+30"): 30, ("d", "501"): 500, ("d", "-1"): -1, ("plain", None): 2000, ("plain", "9999"): 2000}
+    assert [(list(schema.fields.items()), schema.has_geometry) for schema in schemas] == [
+        ([("a", "int"), ("b", "timestamp")], False), ([], True), ([], False)
+    ]
+
+    limits = {
+        ("d", None): 500,
+        ("d", "+30"): 30,
+        ("d", "501"): 500,
+        ("d", "-1"): -1,
+        ("plain", None): 2000,
+        ("plain", "9999"): 2000,
+    }
     limits |= {("d", text): None for text in ("", " 5", "5\n", "5.0", "５", "2147483648")}
-    scans = spark.createDataFrame([(None, None, *key) for key in limits], "project_id STRING, collection_id STRING, dataset_id STRING, page_size STRING")
+    scans = spark.createDataFrame(
+        [(None, None, *key) for key in limits],
+        "project_id STRING, collection_id STRING, dataset_id STRING, page_size STRING",
+    )
     resolved = catalog.resolve_scans(scans, catalog.read_catalog(documents)).collect()
     assert {(scan.dataset_id, scan.page_size): scan.page_limit for scan in resolved} == limits
 
@@ -71,24 +87,56 @@ def test_schemas_and_page_sizes(spark):
 def test_pages_with_any_one_fault(spark):
     bodies = [*spoiled(PAGE), None]
     decoded = pages.decode(spark.createDataFrame([(body,) for body in bodies], "body STRING"))
-    expected = [(body, page is None, page and len(page.features), page and page.next_href) for body in bodies for page in [read_page(body)]]
-    assert_same_rows(decoded.selectExpr("body", "reason IS NOT NULL", "array_size(features)", "next_href").collect(), expected)
+    expected = [
+        (body, page is None, page and len(page.features), page and page.next_href)
+        for body in bodies
+        for page in [read_page(body)]
+    ]
+    assert_same_rows(
+        decoded.selectExpr("body", "reason IS NOT NULL", "array_size(features)", "next_href").collect(), expected
+    )
 
 
 @pytest.mark.parametrize("longest_in_one_row", [2, 100])
 def test_chains_that_end_loop_or_break(spark, longest_in_one_row):
     last_links = {"complete": None, "loop": "p4", "missing": "lost", "unreadable": "bad"}
-    logged = [(scan, f"p{n}", f"p{n + 1}" if n < 10 else last, None, n) for scan, last in last_links.items() for n in range(11)]
-    logged += [(scan, href, "p3", reason, 1) for scan in last_links for href, reason in (("stray", None), ("bad", "cut off"))]
+    logged = [
+        (scan, f"p{n}", f"p{n + 1}" if n < 10 else last, None, n)
+        for scan, last in last_links.items()
+        for n in range(11)
+    ]
+    logged += [
+        (scan, href, "p3", reason, 1) for scan in last_links for href, reason in (("stray", None), ("bad", "cut off"))
+    ]
     logged += [("itself", "p0", "p0", None, 2), ("unknown", "p0", None, None, 2)]
-    log = spark.createDataFrame(logged, "scan_id STRING, href STRING, next_href STRING, reason STRING, n_features INT").checkpoint()
-    starts = spark.createDataFrame([(scan, "p0") for scan in [*last_links, "itself", "silent"]], "scan_id STRING, start_href STRING")
+    log = (
+        spark.createDataFrame(
+            logged, "scan_id STRING, href STRING, next_href STRING, reason STRING, n_features INT"
+        ).checkpoint()
+    )
+    starts = spark.createDataFrame(
+        [(scan, "p0") for scan in [*last_links, "itself", "silent"]], "scan_id STRING, start_href STRING"
+    )
 
     walked = chains.walk(starts, log, longest_in_one_row).checkpoint()
     expected = [(scan, f"p{n}", n) for scan in last_links for n in range(11)] + [("itself", "p0", 0)]
     assert_same_rows(walked.select("scan_id", "href", "page_no").collect(), expected)
     endings = chains.endings(starts, log, walked).select("scan_id", "n_pages", "n_features", "outcome").collect()
-    assert_same_rows(endings, [*((scan, 11, 55, scan) for scan in last_links), ("itself", 1, 2, "loop"), ("silent", 0, 0, "missing")])
+    assert_same_rows(
+        endings, [*((scan, 11, 55, scan) for scan in last_links), ("itself", 1, 2, "loop"), ("silent", 0, 0, "missing")]
+    )
+
+
+def test_page_files_become_typed_rows(spark, tmp_path):
+    (tmp_path / "good.json").write_text(json.dumps(PAGE, indent=2))
+    (tmp_path / "cut.json").write_text(json.dumps(PAGE)[:40])
+    read = pages.read_page_files(spark, str(tmp_path))
+    typed = typed_rows(pages.features_of(read, "file"), CollectionSchema({"a": "double"}), ["file", "position"])
+    assert_same_rows(
+        typed.select("file", "position", "a", "geometry.ymin").collect(),
+        [("good.json", 0, 1.0, 2.0), ("good.json", 1, None, None)],
+    )
+    assert dict(read.select("file", "reason").collect()) == {"good.json": None, "cut.json": "not a feature collection"}
 
 
 def test_a_bad_line_in_a_feature_file_fails_the_job(spark, tmp_path):
@@ -117,7 +165,9 @@ def test_merges_in_any_order_and_twice(spark, tmp_path, rewrite_bytes, kinds):
     newest = partial(last_per_key, keys=["id"], order=["version"])
     table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", newest, rewrite_bytes)
     assert table.read().count() == 0
-    first, newer, older = (90_000, 1, [(1, 90_000)]), (10, 3, [(1, 89_990), (3, 10)]), (90_001, 2, [(2, 89_991), (3, 10)])
+    first, newer, older = (90_000, 1, [(1, 90_000)]), (10, 3, [(1, 89_990), (3, 10)]), (
+        90_001, 2, [(2, 89_991), (3, 10)]
+    )
     for count, version, totals in (first, newer, newer, older, older):
         table.merge(spark.range(count).selectExpr("id", f"{version} AS version"))
         assert_same_rows(table.read().groupBy("version").count().collect(), totals)
@@ -127,9 +177,16 @@ def test_merges_in_any_order_and_twice(spark, tmp_path, rewrite_bytes, kinds):
 def test_a_store_keeps_nearby_features_together_and_names_intact(spark, tmp_path):
     names = ["sites", "Sites", "", "2024", "a/b c", "é" * 300]
     grid = shapes_frame(spark, [f"POINT ({30 + i / 40} {50 + j / 40})" for i in range(40) for j in range(40)])
-    named = grid.selectExpr("*", f"array({', '.join(map(repr, names))})[IF(id < {len(names)}, int(id), 0)] AS collection")
+    named = grid.selectExpr(
+        "*", f"array({', '.join(map(repr, names))})[IF(id < {len(names)}, int(id), 0)] AS collection"
+    )
     store.write_store(named, str(tmp_path), files=16)
     assert [store.read_store(spark, str(tmp_path), name).count() for name in names] == [1595, 1, 1, 1, 1, 1]
     box = SearchShape(spark, "LINESTRING (30.5 50.5, 30.61 50.61)")
-    files = [row[0] for row in store.read_store(spark, str(tmp_path)).where(box.meets_extent()).select("_metadata.file_path").collect()]
+    files = [
+        row[0]
+        for row in store.read_store(spark, str(tmp_path)).where(box.meets_extent()).select(
+            "_metadata.file_path"
+        ).collect()
+    ]
     assert len(files) == 25 and len(set(files)) <= 4

@@ -33,7 +33,12 @@ def star(corners):
 
 def mixed_layer(seed, count):
     lattice = Lattice(seed, size=8)
-    return [*(lattice.valid() for _ in range(count)), square(-1e6, -1e6, 2e6), square(1.0, 1.0, 2**-20), *[square(0.0, 0.0, 1.0)] * 4]
+    return [
+        *(lattice.valid() for _ in range(count)),
+        square(-1e6, -1e6, 2e6),
+        square(1.0, 1.0, 2**-20),
+        *[square(0.0, 0.0, 1.0)] * 4,
+    ]
 
 
 @pytest.mark.parametrize("decimal", [False, True])
@@ -41,16 +46,24 @@ def test_points_in_shapes(spark, either_plan, decimal):
     lattice = Lattice(seed=6, decimal=decimal)
     shapes = [*(lattice.valid() for _ in range(25)), star(40), square(-1e6, -1e6, 2e6)]
     steps = range(-2, 19)
-    positions = [(round(30 + i / 40, 3), round(50 + j / 40, 3)) if decimal else (i / 4 - 2, j / 4 - 2) for i in steps for j in steps]
+    positions = [
+        (round(30 + i / 40, 3), round(50 + j / 40, 3)) if decimal else (i / 4 - 2, j / 4 - 2)
+        for i in steps
+        for j in steps
+    ]
     positions += [positions[200]] * 200
-    points, layer = points_frame(spark, [*positions, (None, None)]), shapes_frame(spark, [*shapes, "POINT EMPTY", None], "shape")
+    points, layer = points_frame(spark, [*positions, (None, None)]), shapes_frame(
+        spark, [*shapes, "POINT EMPTY", None], "shape"
+    )
     where = {(p, s): shape.locate(at) for s, shape in enumerate(map(Shape, shapes)) for p, at in enumerate(positions)}
 
     meeting = join_points(points, layer).select("id", "shape")
     assert_same_rows(meeting.collect(), [pair for pair in where if where[pair] != "exterior"])
     assert "Python" not in physical_plan(meeting)
     inside = join_points(points, layer.where("geometry.type LIKE '%Polygon'"), interior_only=True).select("id", "shape")
-    assert_same_rows(inside.collect(), [(p, s) for p, s in where if where[p, s] == "interior" and shapes[s][0].endswith("Polygon")])
+    assert_same_rows(
+        inside.collect(), [(p, s) for p, s in where if where[p, s] == "interior" and shapes[s][0].endswith("Polygon")]
+    )
 
 
 def test_points_a_hair_beside_an_edge(spark):
@@ -64,7 +77,9 @@ def test_points_a_hair_beside_an_edge(spark):
 
 def test_every_point_keeps_its_row(spark, either_plan):
     points = points_frame(spark, [(0.5, 0.5), (1.0, 1.0), (9.0, 9.0), (1e300, -1e300), *[(None, None)] * 50])
-    counted = aggregate_per_point(points, shapes_frame(spark, [square(0.0, 0.0, 1.0), square(1.0, 1.0, 4.0)], "shape"), n="count(*)")
+    counted = aggregate_per_point(
+        points, shapes_frame(spark, [square(0.0, 0.0, 1.0), square(1.0, 1.0, 4.0)], "shape"), n="count(*)"
+    )
     assert [row.n for row in sorted(counted.collect())] == [1, 2] + [0] * 52
 
 
@@ -73,9 +88,16 @@ def test_two_layers(spark, either_plan):
     a, b = shapes_frame(spark, [*first, None]), shapes_frame(spark, [*second, "POLYGON EMPTY"])
     pairs = product(enumerate(map(Shape, first)), enumerate(map(Shape, second)))
     meeting = {(i, j): Pair(one, other) for (i, one), (j, other) in pairs if intersects(one, other)}
-    assert_same_rows(spatial_join(a, b, "within").select("a.id", "b.id").collect(), [key for key in meeting if meeting[key].holds("within")])
+    assert_same_rows(
+        spatial_join(a, b, "within").select("a.id", "b.id").collect(),
+        [key for key in meeting if meeting[key].holds("within")],
+    )
     plain = overlay(a, b).where("'GeometryCollection' NOT IN (a.geometry.type, b.geometry.type)")
-    expected = [(*key, p.length, float(p.area)) for key, p in meeting.items() if "GeometryCollection" not in (p.a.geometry[0], p.b.geometry[0])]
+    expected = [
+        (*key, p.length, float(p.area))
+        for key, p in meeting.items()
+        if "GeometryCollection" not in (p.a.geometry[0], p.b.geometry[0])
+    ]
     assert_same_rows(plain.select("a.id", "b.id", "length", "area").collect(), expected)
 
 
@@ -91,14 +113,22 @@ def test_many_copies_of_a_shape_are_not_paired_with_each_other(spark):
     layer = shapes_frame(spark, [square(0.0, 0.0, 2.0), square(1.0, 1.0, 2.0)])
     copies = layer.selectExpr("explode(sequence(id, id * 50000)) AS id", "'farm' AS use", "geometry")
     assert self_join(copies, "id", "overlaps").count() == 50_000
-    assert [tuple(row) for row in dissolve(copies, "id", "use").selectExpr("n_members", measures.area("geometry")).collect()] == [(50_001, 7)]
+    assert (
+        [
+            tuple(row)
+            for row in dissolve(copies, "id", "use").selectExpr("n_members", measures.area("geometry")).collect()
+        ]
+        == [(50_001, 7)]
+    )
 
 
 def test_a_large_group_is_dissolved_in_steps(spark, either_plan):
     board = [square(float(i), float(j), 1.0) for i in range(12) for j in range(12) if (i + j) % 2 or i < 6]
     layer = shapes_frame(spark, [*board, square(20.0, 0.0, 1.0), square(21.0, 0.0, 1.0)])
     groups = dissolve(layer.selectExpr("*", f"IF(id = {len(board)}, 'park', 'farm') AS use"), "id", "use", fan_in=16)
-    large, *single = sorted(groups.selectExpr("group_id", "n_members", measures.area("geometry"), wkt.write("geometry")).collect())
+    large, *single = sorted(
+        groups.selectExpr("group_id", "n_members", measures.area("geometry"), wkt.write("geometry")).collect()
+    )
     assert large[:3] == (0, len(board), len(board)) and is_valid(read_wkt(large[3]))
     assert [row[:3] for row in single] == [(len(board), 1, 1), (len(board) + 1, 1, 1)]
 
@@ -112,8 +142,12 @@ def test_points_near_lines(spark, either_plan):
     near = [(p, n, gaps[n][p]) for p in range(len(positions)) for n in range(len(lines)) if gaps[n][p] <= 0.25 + 1e-12]
     points, layer = points_frame(spark, [*positions, (None, None)]), shapes_frame(spark, lines, "line")
     assert_same_rows(near_lines(points, layer, 0.25).select("id", "line", "distance").collect(), near)
-    snapped = [min(options, key=lambda option: round(option[2], 11)) for _, options in groupby(near, lambda option: option[0])]
-    assert_same_rows(snap_to_lines(points, "id", layer, "line", 0.25).select("id", "line", "distance").collect(), snapped)
+    snapped = [
+        min(options, key=lambda option: round(option[2], 11)) for _, options in groupby(near, lambda option: option[0])
+    ]
+    assert_same_rows(
+        snap_to_lines(points, "id", layer, "line", 0.25).select("id", "line", "distance").collect(), snapped
+    )
 
 
 @pytest.mark.parametrize("count", [0, 2, 400])
@@ -121,19 +155,33 @@ def test_nearest_targets(spark, either_plan, count):
     dice = random.Random(12)
     targets = [(dice.randint(0, 30) / 2, dice.randint(0, 30) / 2) if n % 3 else (5.0, 5.0) for n in range(count)]
     positions = [(dice.randint(-8, 68) / 4, dice.randint(-8, 68) / 4) for _ in range(200)] + [(-900.0, 70.0)] * 100
-    found = nearest_join(points_frame(spark, [*positions, (None, None)]), "id", points_frame(spark, targets, "place"), "place", 3)
+    found = nearest_join(
+        points_frame(spark, [*positions, (None, None)]), "id", points_frame(spark, targets, "place"), "place", 3
+    )
     expected = [
         (p, rank, n, math.sqrt(gap))
         for p, (x, y) in enumerate(positions)
-        for rank, (gap, n) in enumerate(sorted(((x - a) ** 2 + (y - b) ** 2, n) for n, (a, b) in enumerate(targets))[:3], 1)
+        for rank, (gap, n) in enumerate(
+            sorted(((x - a) ** 2 + (y - b) ** 2, n) for n, (a, b) in enumerate(targets))[:3], 1
+        )
     ]
     assert_same_rows(found.collect(), expected)
 
 
 def test_visits_that_span_several_stretches(spark):
     tracks = {1: "..###########.#.####", 2: "#####..##"}
-    rows = [(100 * sensor + n, sensor, n // 2, float(mark == "#"), 1.0) for sensor, track in tracks.items() for n, mark in enumerate(track)]
+    rows = [
+        (100 * sensor + n, sensor, n // 2, float(mark == "#"), 1.0)
+        for sensor, track in tracks.items()
+        for n, mark in enumerate(track)
+    ]
     frame = spark.createDataFrame(rows, "obs_id BIGINT, sensor_id BIGINT, observed_at BIGINT, x DOUBLE, y DOUBLE")
     visits = zone_visits(frame, shapes_frame(spark, ["POINT (1 1)"], "zone_id"), stretch=4).drop("zone_id")
-    expected = [(102, 1, 1, 6, 6, 11), (114, 1, 7, 7, 7, 1), (116, 1, 8, 9, None, 4), (200, 2, 0, 2, 2, 5), (207, 2, 3, 4, None, 2)]
+    expected = [
+        (102, 1, 1, 6, 6, 11),
+        (114, 1, 7, 7, 7, 1),
+        (116, 1, 8, 9, None, 4),
+        (200, 2, 0, 2, 2, 5),
+        (207, 2, 3, 4, None, 2),
+    ]
     assert_same_rows(visits.collect(), expected)

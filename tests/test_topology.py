@@ -46,8 +46,12 @@ KNOWN_RELATIONS = [
 
 def predicates_of(spark, pairs):
     texts = spark.createDataFrame(pairs, "a STRING, b STRING")
-    shapes = sql.query(spark, "SELECT ST_GeomFromWKT(a) AS a, ST_GeomFromWKT(b) AS b FROM texts", texts=texts).checkpoint()
-    return sql.query(spark, f"SELECT {', '.join(f'ST_{name}(a, b)' for name in PREDICATES)} FROM pairs", pairs=shapes).collect()
+    shapes = (
+        sql.query(spark, "SELECT ST_GeomFromWKT(a) AS a, ST_GeomFromWKT(b) AS b FROM texts", texts=texts).checkpoint()
+    )
+    return sql.query(
+        spark, f"SELECT {', '.join(f'ST_{name}(a, b)' for name in PREDICATES)} FROM pairs", pairs=shapes
+    ).collect()
 
 
 def select(spark, expressions, shapes):
@@ -58,7 +62,9 @@ def select(spark, expressions, shapes):
 def test_known_relations(spark, prefilter):
     with configured(spark, {settings.EXTENT_PREFILTER: prefilter}):
         *found, with_null = predicates_of(spark, [*(case[:2] for case in KNOWN_RELATIONS), (SQUARE, None)])
-    assert [tuple(row) for row in found] == [tuple(name in true.split() for name in PREDICATES) for *_, true in KNOWN_RELATIONS]
+    assert [tuple(row) for row in found] == [
+        tuple(name in true.split() for name in PREDICATES) for *_, true in KNOWN_RELATIONS
+    ]
     assert set(with_null) == {None}
 
 
@@ -74,7 +80,9 @@ def test_predicates_on_a_lattice(spark, decimal):
 def test_validity_and_repair_on_a_lattice(spark, decimal):
     lattice = Lattice(seed=3, decimal=decimal)
     shapes = [lattice.any(kind) for kind in ["Polygon", "MultiPolygon", None] * 50]
-    for shape, (valid, text) in zip(shapes, select(spark, "ST_IsValid(geometry), ST_AsText(ST_MakeValid(geometry))", shapes)):
+    for shape, (valid, text) in zip(
+        shapes, select(spark, "ST_IsValid(geometry), ST_AsText(ST_MakeValid(geometry))", shapes)
+    ):
         mended = Shape(read_wkt(text))
         assert valid == is_valid(shape) and is_valid(mended.geometry) and mended.extent, shape
         assert not valid or mended.area == pytest.approx(Shape(shape).area)
@@ -95,22 +103,33 @@ def test_what_repair_keeps(spark):
 
 def test_buffers_of_all_types_and_of_a_finely_jagged_outline(spark):
     lattice, dice = Lattice(seed=4), random.Random(4)
-    jagged = [(r * math.cos(n * math.tau / 5000), r * math.sin(n * math.tau / 5000)) for n in range(5000) for r in [dice.uniform(1, 1.1)]]
+    jagged = [
+        (r * math.cos(n * math.tau / 5000), r * math.sin(n * math.tau / 5000))
+        for n in range(5000)
+        for r in [dice.uniform(1, 1.1)]
+    ]
     shapes = [*(lattice.valid() for _ in range(30)), ("Polygon", [[*jagged, jagged[0]]])]
-    for shape, (narrow, wide) in zip(shapes, select(spark, "ST_AsText(ST_Buffer(geometry, 0.5)), ST_AsText(ST_Buffer(geometry, 3))", shapes)):
+    for shape, (narrow, wide) in zip(
+        shapes, select(spark, "ST_AsText(ST_Buffer(geometry, 0.5)), ST_AsText(ST_Buffer(geometry, 3))", shapes)
+    ):
         check_buffer(Shape(shape), narrow, 0.5)
         check_buffer(Shape(shape), wide, 3)
 
 
 def test_buffers_that_shrink_or_have_nothing_to_widen(spark):
-    areas = select(spark, "ST_Area(ST_Buffer(geometry, -1)), ST_Area(ST_Buffer(geometry, 0))", [SQUARE, FRAME, "POINT (1 1)", "POINT EMPTY", None])
+    areas = select(
+        spark,
+        "ST_Area(ST_Buffer(geometry, -1)), ST_Area(ST_Buffer(geometry, 0))",
+        [SQUARE, FRAME, "POINT (1 1)", "POINT EMPTY", None],
+    )
     assert [tuple(row) for row in areas] == [pytest.approx((4, 16)), (0, 12), (0, 0), (0, 0), (None, None)]
 
 
 def test_accessors(spark):
-    statement = """SELECT ST_AsGeoJSON(ST_Point(1, 2)), ST_X(ST_Centroid(line)), ST_Y(ST_Centroid(line)), ST_Length(line),
-                          ST_NPoints(line), ST_AsText(ST_Simplify(line, 0.1)), ST_IsEmpty(line), ST_X(line)
-                   FROM (SELECT ST_GeomFromGeoJSON(:line) AS line)"""
+    statement = """
+        SELECT ST_AsGeoJSON(ST_Point(1, 2)), ST_X(ST_Centroid(line)), ST_Y(ST_Centroid(line)), ST_Length(line),
+               ST_NPoints(line), ST_AsText(ST_Simplify(line, 0.1)), ST_IsEmpty(line), ST_X(line)
+        FROM (SELECT ST_GeomFromGeoJSON(:line) AS line)"""
     row = sql.query(spark, statement, {"line": '{"type":"LineString","coordinates":[[0,1],[1,1],[4,1]]}'}).first()
     assert tuple(row) == ('{"type":"Point","coordinates":[1.0,2.0]}', 2, 1, 4, 3, "LINESTRING (0 1, 4 1)", False, None)
 
@@ -120,7 +139,9 @@ def test_extents_of_constant_shapes_reach_the_parquet_scan(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/shapes")
     with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         for found in (
-            sql.query(spark, f"SELECT id FROM stored WHERE ST_Contains(ST_GeomFromWKT('{SQUARE}'), geometry)", stored=stored),
+            sql.query(
+                spark, f"SELECT id FROM stored WHERE ST_Contains(ST_GeomFromWKT('{SQUARE}'), geometry)", stored=stored
+            ),
             stored.where(SearchShape(spark, SQUARE).as_second("within")),
         ):
             assert "LessThanOrEqual(geometry.xmax,4.0)" in physical_plan(found)
@@ -130,7 +151,9 @@ def test_extents_of_constant_shapes_reach_the_parquet_scan(spark, tmp_path):
 def test_a_join_view_has_the_rows_of_the_join_as_written(spark):
     lattice = Lattice(seed=5, size=9)
     views = {name: shapes_frame(spark, [lattice.valid() for _ in range(20)]) for name in ("here", "there")}
-    written = sql.query(spark, "SELECT a.id, b.id FROM here a JOIN there b ON ST_Intersects(a.geometry, b.geometry)", **views)
+    written = sql.query(
+        spark, "SELECT a.id, b.id FROM here a JOIN there b ON ST_Intersects(a.geometry, b.geometry)", **views
+    )
     sql.create_join_view(spark, "pairs", "here", "there")
     by_grid = spark.sql("SELECT a.id, b.id FROM pairs")
     assert sorted(by_grid.collect()) == sorted(written.collect())
