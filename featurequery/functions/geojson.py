@@ -1,23 +1,35 @@
-"""Reading and writing GeoJSON geometries with built-in functions only."""
+"""Reading and writing GeoJSON geometries with built-in functions only.
+
+Any JSON spelling is read. The spellings that nearly all writers use are proved sound by a regular
+expression and cut apart directly, which is several times faster than parsing them as JSON.
+"""
 
 from collections.abc import Collection
 
 from featurequery.functions import geometry, jsontext
-from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS
+from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PLAIN_NUMBER
 from featurequery.functions.sqltext import let, lookup
 
 # The number of brackets that bring each type's coordinates to the nesting of a MultiPolygon.
 _PADDING = {"Point": 3, "MultiPoint": 2, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
 
-# The compact spelling that most writers use. It can be taken apart without a JSON pass of its own.
-_COMPACT = r'\A\{{"type":"{mark}(?!GeometryCollection)\w++","coordinates":\[[-+.,\deE\[\]]*+\}}\z'
-
-# The usual spellings of a Point. In each, the last brackets hold the position, so it needs no JSON pass at all.
-_BLANKS = r"[ \t\r\n]*+"
-_NUMBER = r"-?(?:0|[1-9]\d{0,15}+)(?:\.\d++)?"
-_NUMBERS = rf"\[ {_NUMBER} (?:, {_NUMBER} )++\]"
-_POINT_TYPE, _POSITION = r'"type" : "<mark>Point"', f'"coordinates" : {_NUMBERS}'
-_USUAL_POINT = rf'\A\{{ (?:{_POINT_TYPE} , (?:"bbox" : {_NUMBERS} , )?{_POSITION}|{_POSITION} , {_POINT_TYPE}) \}}\z'
+# The compact spelling of a geometry without members. Its coordinates are all that follows the last colon.
+_COMPACT = r'\A\{{"type":"{mark}(?:{typed_coordinates})\}}\z'
+_ANY_COORDINATES = r'(?!GeometryCollection)\w++","coordinates":\[[-+.,\deE\[\]]*+'
+_SPOT = rf"\[{PLAIN_NUMBER},{PLAIN_NUMBER}\]"
+_ONE_PATH = {
+    "Point": _SPOT,
+    "MultiPoint": rf"\[{_SPOT}(?:,{_SPOT})*+\]",
+    "LineString": rf"\[{_SPOT}(?:,{_SPOT})++\]",
+    "Polygon": rf"\[\[({_SPOT})(?:,{_SPOT}(?=,)){{2,}}+,\1\]\]",
+}
+
+# The usual spellings of a Point, where a blank stands for any white space. The last brackets hold the position.
+_NUMBERS = rf"\[ {PLAIN_NUMBER} (?:, {PLAIN_NUMBER} )++\]"
+_TYPE, _BBOX, _POSITION = '"type" : "Point"', f'"bbox" : {_NUMBERS}', f'"coordinates" : {_NUMBERS}'
+_USUAL_POINT = (
+    rf"\A\{{ (?:{_TYPE} , (?:{_BBOX} , )?{_POSITION}|{_POSITION} , {_TYPE}) \}}\z".replace(" ", r"[ \t\r\n]*+")
+)
 
 
 def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False) -> str:
@@ -29,15 +41,16 @@ def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False)
     outermost = f"array({_node(text, '0', marked)})"
     nodes = _unfold(outermost) if COLLECTION in types else outermost
     members = f"transform({nodes}, node -> {geometry.member('node.type', 'node.depth', _parts('node'))})"
-    general = geometry.from_members(members, types)
-    if "Point" not in types:
-        return general
-    point = let({"xy": _usual_position(text)}, geometry.from_xy("xy[0]", "xy[1]"))
-    return f"IF({_is_usual_point(text, marked)}, {point}, {general})"
+    one_path = "|".join(f'{name}","coordinates":{path}' for name, path in _ONE_PATH.items() if name in types)
+    numbers = f"replace(trim(BOTH '[]' FROM {_compact_coordinates(text)}), '],[', ',')"
+    return f"""IF({_is_compact(text, one_path or "(?!)", marked)},
+                  {geometry.from_path(_compact_type(text), numbers)}, {geometry.from_members(members, types)})"""
 
 
 def read_point(text: str) -> str:
     """``[x, y]`` of a GeoJSON Point; null if the text is anything else, an empty Point included."""
+    numbers = f"substring_index(substring_index({text}, '[', -1), ']', 1)"
+    usual = f"CAST(slice(split({numbers}, ','), 1, 2) AS ARRAY<DOUBLE>)"
     general = let(
         {
             "object": jsontext.pick(jsontext.mark(text), ["type", "coordinates"]),
@@ -45,18 +58,12 @@ def read_point(text: str) -> str:
         },
         f"IF({jsontext.string_value('object.type')} = 'Point', {_position('numbers')}, NULL)",
     )
-    return f"IF({_is_usual_point(text, marked=False)}, {_usual_position(text)}, {general})"
+    return f"IF({text} RLIKE r'{_USUAL_POINT}', {usual}, {general})"
 
 
 def write(shape: str) -> str:
     """A geometry as compact GeoJSON with the same members, rings and doubles."""
-    positions = "transform(sequence(0, size(xy) - 2, 2), i -> concat('[', xy[i], ',', xy[i + 1], ']'))"
-    padding = lookup("entry.type", _PADDING)
-    coordinates = f"""concat(
-        repeat('[', 3 - {padding}),
-        array_join(transform(entry.parts, part ->
-            array_join(transform(part, xy -> array_join({positions}, ',')), '],[')), ']],[['),
-        repeat(']', 3 - {padding}))"""
+    coordinates = geometry.coordinates_text("entry.parts", "[$1,$2]", lookup("entry.type", _PADDING))
     plain = f"""concat('{{"type":"', entry.type, IF(entry.dim < 0, '","geometries":', '","coordinates":'),
                        IF(size(entry.parts) = 0, '[]', {coordinates}), '}}')"""
     opening = f'{{"type":"{COLLECTION}","geometries":['
@@ -65,29 +72,29 @@ def write(shape: str) -> str:
     return f"IF({shape}.type = 'Point' AND {geometry.is_usable(shape)}, {point}, {general})"
 
 
-def _is_usual_point(text: str, marked: bool) -> str:
-    pattern = _USUAL_POINT.replace(" ", _BLANKS).replace("<mark>", r"\|" if marked else "")
+def _is_compact(text: str, typed_coordinates: str, marked: bool) -> str:
+    pattern = _COMPACT.format(mark=r"\|" if marked else "", typed_coordinates=typed_coordinates)
     return f"{text} RLIKE r'{pattern}'"
 
 
-def _usual_position(text: str) -> str:
-    numbers = f"substring_index(substring_index({text}, '[', -1), ']', 1)"
-    return f"CAST(slice(split({numbers}, ','), 1, 2) AS ARRAY<DOUBLE>)"
+def _compact_type(text: str) -> str:
+    return rf"""regexp_extract({text}, r':"\|?(\w+)')"""
+
+
+def _compact_coordinates(text: str) -> str:
+    return f"trim(TRAILING '}}' FROM substr({text}, instr({text}, '[')))"
 
 
 def _node(text: str, depth: str, marked: bool) -> str:
     """One GeoJSON object as ``(type, depth, content)``; content is the text of its coordinates or geometries."""
-    compact = _COMPACT.format(mark=r"\|" if marked else "")
     general = let(
         {"object": jsontext.pick(text if marked else jsontext.mark(text), ["type", "coordinates", "geometries"])},
         f"""named_struct(
             'type', {jsontext.string_value("object.type")}, 'depth', {depth},
             'content', IF(endswith(object.type, '{COLLECTION}'), object.geometries, object.coordinates))""",
     )
-    return rf"""IF({text} RLIKE r'{compact}',
-        named_struct('type', regexp_extract({text}, r'(\w+)",'), 'depth', {depth},
-                     'content', trim(TRAILING '}}' FROM substring_index({text}, ':', -1))),
-        {general})"""
+    compact = f"named_struct('type', {_compact_type(text)}, 'depth', {depth}, 'content', {_compact_coordinates(text)})"
+    return f"IF({_is_compact(text, _ANY_COORDINATES, marked)}, {compact}, {general})"
 
 
 def _unfold(outermost: str) -> str:

@@ -41,6 +41,11 @@ POINT = ("Point",)
 LINEAR = ("LineString", "MultiLineString")
 POLYGONAL = ("Polygon", "MultiPolygon")
 
+# A number that is finite and valid in both text formats, whatever its digits.
+PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,15}+)(?:\.\d++)?"
+
+_AXES = "array(filter(flat, (v, i) -> (i & 1) = 0), filter(flat, (v, i) -> (i & 1) = 1))"
+
 
 def member(type_name: str, depth: str, parts: str) -> str:
     """One entry of ``members``."""
@@ -48,10 +53,10 @@ def member(type_name: str, depth: str, parts: str) -> str:
     return f"named_struct('type', {type_name}, 'depth', {depth}, 'dim', {dim}, 'parts', {parts})"
 
 
-def with_extent(members: str, xs: str, ys: str) -> str:
+def with_extent(type_name: str, members: str, xs: str, ys: str) -> str:
     """A geometry from its members and the arrays of all their x and y coordinates."""
     return f"""named_struct(
-        'type', {members}[0].type,
+        'type', {type_name},
         'xmin', array_min({xs}), 'ymin', array_min({ys}), 'xmax', array_max({xs}), 'ymax', array_max({ys}),
         'members', {members})"""
 
@@ -69,14 +74,23 @@ def from_members(members: str, types: Collection[str] = ALL_TYPES) -> str:
     measured = let(
         {
             "flat": "flatten(flatten(flatten(entries.parts)))",
-            "axes": "array(filter(flat, (v, i) -> (i & 1) = 0), filter(flat, (v, i) -> (i & 1) = 1))",
+            "axes": _AXES,
         },
         f"""IF(array_contains(flat, double('inf')) OR array_contains(flat, double('-inf')),
-               NULL, {with_extent("entries", "axes[0]", "axes[1]")})""",
+               NULL, {with_extent("entries[0].type", "entries", "axes[0]", "axes[1]")})""",
     )
     return let({"entries": members}, f"IF(entries[0].type IN ({allowed}) AND {well_formed}, {measured}, NULL)")
 
 
+def from_path(type_name: str, numbers: str) -> str:
+    """A geometry of one path from its comma-separated coordinates, which are already known to be sound."""
+    members = f"array({member('name', '0', 'array(array(flat))')})"
+    return let(
+        {"name": type_name, "flat": f"CAST(split({numbers}, ',') AS ARRAY<DOUBLE>)", "axes": _AXES},
+        with_extent("name", members, "axes[0]", "axes[1]"),
+    )
+
+
 def from_xy(x: str, y: str) -> str:
     """A Point; null if a coordinate is."""
     members = "array(" + member("'Point'", "0", f"array(array(array({x}, {y})))") + ")"
@@ -139,6 +153,12 @@ def z_order(x: str, y: str) -> str:
     return f"({across} + 2 * {up})"
 
 
+def coordinates_text(parts: str, position: str, unwrapped: str) -> str:
+    """Parts as JSON lists, with each position spelled by a template of ``$1`` and ``$2`` and outer brackets cut off."""
+    paired = rf"regexp_replace(to_json({parts}), r'([-.\dE]++),([-.\dE]++)', '{position}')"
+    return let({"lists": paired, "cut": unwrapped}, "substr(lists, cut + 1, length(lists) - 2 * cut)")
+
+
 def nested_text(geometry: str, *, opening: str, closing: str, separator: str, plain: str) -> str:
     """Spell a geometry with its nesting restored. ``plain`` spells one ``entry`` that has no members."""
     spelled = let(

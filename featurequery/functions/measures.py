@@ -95,4 +95,4 @@ def circle(x: str, y: str, radius: str, quarter_segments: int = 8) -> str:
     ring = f"transform(array({unit}), (step, i) -> IF((i & 1) = 0, {x}, {y}) + {radius} * step)"
     member = geometry.member("'Polygon'", "0", f"array(array({ring}))")
     xs, ys = (f"array({centre} - {radius}, {centre} + {radius})" for centre in (x, y))
-    return let({"entries": f"array({member})"}, geometry.with_extent("entries", xs, ys))
+    return geometry.with_extent("'Polygon'", f"array({member})", xs, ys)

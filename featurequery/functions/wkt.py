@@ -2,8 +2,8 @@
 
 from collections.abc import Collection
 
-from featurequery.functions import geometry, jsontext
-from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PARTS_DDL
+from featurequery.functions import geometry
+from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PARTS_DDL, PLAIN_NUMBER
 from featurequery.functions.sqltext import let, lookup
 
 _TYPE_NAMES = {name.upper(): name for name in ALL_TYPES}
@@ -28,10 +28,8 @@ _PLAIN = "|".join(
     ]
 )
 
-# A narrower grammar that proves a text readable by itself: short JSON numbers, and rings that repeat
-# their first position.
-_SHORT = rf"(?=[-.\d]{{1,40}}[ ,)]){jsontext.NUMBER}"
-_SPOT = f"{_SHORT} {_SHORT}"
+# A narrower grammar that proves a text readable by itself: plain numbers, and rings that repeat their start.
+_SPOT = f"{PLAIN_NUMBER} {PLAIN_NUMBER}"
 _RINGS = rf"\((?:\((?<first>{_SPOT})(?:,{_SPOT}(?=,)){{2,}}+,\k<first>\)(?:,(?=\()|(?=\))))++\)"
 _SELF_EVIDENT = "|".join(
     [
@@ -43,6 +41,9 @@ _SELF_EVIDENT = "|".join(
 )
 _PADDING = {"Point": 2, "LineString": 2, "Polygon": 1, "MultiPolygon": 0}
 
+# The usual spelling of a polygon without holes, which is cut apart directly.
+_ONE_RING = rf"\APOLYGON ?\(\(({_SPOT})(?:, ?{_SPOT}(?=,)){{2,}}+, ?\1\)\)\z"
+
 
 def read(text: str, types: Collection[str] = ALL_TYPES) -> str:
     """The geometry in a WKT text; null if the text is unreadable or of a type outside ``types``.
@@ -50,7 +51,11 @@ def read(text: str, types: Collection[str] = ALL_TYPES) -> str:
     Keywords may be in any case, white space is free, and MULTIPOINT may omit its inner brackets.
     """
     members = _nested_members("spelling") if COLLECTION in types else f"array({_member('spelling', '0')})"
-    return geometry.from_members(let({"spelling": _normalize(text)}, members), types)
+    general = geometry.from_members(let({"spelling": _normalize(text)}, members), types)
+    if "Polygon" not in types:
+        return general
+    numbers = f"replace(replace(trim(BOTH '()' FROM substr({text}, instr({text}, '('))), ', ', ','), ' ', ',')"
+    return f"IF({text} RLIKE r'{_ONE_RING}', {geometry.from_path("'Polygon'", numbers)}, {general})"
 
 
 def read_foldable(text: str) -> str:
@@ -64,21 +69,23 @@ def read_foldable(text: str) -> str:
     numbers = f"translate(regexp_replace({spelling}, '^[A-Z]+', ''), '() ', '[],')"
     parts = f"from_json(concat(repeat('[', {padding}), {numbers}, repeat(']', {padding})), '{PARTS_DDL}')"
     xs, ys = (f"CAST(regexp_extract_all({spelling}, '{axis}') AS ARRAY<DOUBLE>)" for axis in ("([^(,]+) ", " ([^),]+)"))
-    constant = geometry.with_extent(f"array({geometry.member(_type_name(spelling), '0', parts)})", xs, ys)
+    members = f"array({geometry.member(_type_name(spelling), '0', parts)})"
+    constant = geometry.with_extent(_type_name(spelling), members, xs, ys)
     return rf"IF({spelling} RLIKE r'\A(?:{_SELF_EVIDENT})\z', {constant}, {read(text)})"
 
 
 def write(shape: str) -> str:
     """A geometry as WKT. Each number is the shortest plain decimal that reads back as the same double."""
-    path = f"""array_join(transform(xy, (v, i) -> concat(
-        CASE WHEN i = 0 THEN '' WHEN (i & 1) = 1 THEN ' ' WHEN entry.dim = 0 THEN '), (' ELSE ', ' END,
-        {_plain_decimal("v")})), '')"""
-    brackets = "1 + int(entry.dim = 2) + int(startswith(entry.type, 'Multi'))"
-    plain = f"""concat(upper(entry.type), ' ', IF(size(entry.parts) = 0, 'EMPTY', concat(
-        repeat('(', {brackets}),
-        array_join(transform(entry.parts, part -> array_join(transform(part, xy -> {path}), '), (')), ')), (('),
-        repeat(')', {brackets}))))"""
-    return geometry.nested_text(shape, opening="GEOMETRYCOLLECTION (", closing=")", separator=", ", plain=plain)
+    unwrapped = "2 - int(entry.dim = 2) - int(startswith(entry.type, 'Multi'))"
+    lists = geometry.coordinates_text("entry.parts", "$1 $2", unwrapped)
+    coordinates = f"replace(replace(replace({lists}, '[', '('), ']', ')'), ',', IF(entry.dim = 0, '), (', ', '))"
+    plain = f"concat(upper(entry.type), ' ', IF(size(entry.parts) = 0, 'EMPTY', {coordinates}))"
+    text = geometry.nested_text(shape, opening="GEOMETRYCOLLECTION (", closing=")", separator=", ", plain=plain)
+    words = f"transform(split(written, '(?<=[ (])|(?=[ ,)])'), word -> {_without_exponent('word')})"
+    return let(
+        {"written": rf"regexp_replace({text}, r'\.0(?=[ ,)])', '')"},
+        rf"IF(written RLIKE r'E[-\d]', array_join({words}, ''), written)",
+    )
 
 
 def _normalize(text: str) -> str:
@@ -122,9 +129,9 @@ def _nested_members(spelling: str) -> str:
     )
 
 
-def _plain_decimal(number: str) -> str:
-    # Outside this range the JVM writes an exponent, and at times more digits than are needed.
-    in_plain_range = f"{number} = 0 OR (abs({number}) >= 0.001D AND abs({number}) < 1e7D)"
+def _without_exponent(word: str) -> str:
+    """Very small and large doubles come with an exponent, and at times with more digits than are needed."""
+    number = f"double({word})"
     spellings = f"transform(sequence(0, 16), p -> format_string(concat('%.', p, 'e'), abs({number})))"
     expanded = let(
         {"short": f"split(replace(filter({spellings}, s -> double(s) = abs({number}))[0], '.'), 'e')"},
@@ -133,6 +140,4 @@ def _plain_decimal(number: str) -> str:
             WHEN int(short[1]) + 1 >= length(short[0]) THEN rpad(short[0], int(short[1]) + 1, '0')
             ELSE overlay(short[0], '.', int(short[1]) + 2, 0) END)""",
     )
-    return f"""CASE WHEN NOT ({in_plain_range}) THEN {expanded}
-                    WHEN {number} = rint({number}) THEN substring_index(string({number}), '.', 1)
-                    ELSE string({number}) END"""
+    return rf"IF({word} RLIKE r'E[-\d]', {expanded}, {word})"

@@ -18,7 +18,7 @@ def paths(shapes: DataFrame) -> DataFrame:
 
 
 def segments(path_rows: DataFrame) -> DataFrame:
-    """One row per segment of :func:`paths`, with ``x1``, ``y1``, ``x2`` and ``y2``. A point gives one without length."""
+    """One row per segment of :func:`paths`, with its ``ENDS``. A point gives one without length."""
     ahead = "IF(_path.dim = 0, 0, 2)"
     ends = (f"_path.xy[_i + {offset}] AS {name}" for name, offset in zip(ENDS, (0, 1, ahead, f"{ahead} + 1")))
     numbered = path_rows.selectExpr("*", f"explode(sequence(0, size(_path.xy) - 2 - {ahead}, 2)) AS _i")

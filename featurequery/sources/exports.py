@@ -39,8 +39,9 @@ def export_pages(layer: DataFrame, order_by: str, folder: str, page_size: int =
 
 def read_exported_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The exported pages by ``page_no``, decoded as by :func:`featurequery.sources.pages.decode`."""
-    documents = spark.read.schema("body STRING, page_no BIGINT").text(Versions(spark, folder).current())
-    return pages.decode(documents)
+    files = spark.read.text(Versions(spark, folder).current(), recursiveFileLookup=True)
+    page_no = r"bigint(regexp_extract(_metadata.file_path, r'(\d+)/[^/]+$'))"
+    return pages.decode(files.selectExpr(f"{page_no} AS page_no", "value AS body"))
 
 
 def _feature(layer: DataFrame) -> str:

@@ -1,7 +1,7 @@
 """Standing results over a stream of sensor observations that have ``x`` and ``y``.
 
 An observation may come late or come again at any time, so no watermark is set. Where repeats would
-be counted, the state store remembers each ``obs_id``.
+be counted, the state store remembers each hit.
 """
 
 from functools import partial
@@ -33,9 +33,9 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
         }
     )
     keys = ["boundary_id", "hour_start"]
-    once_each = timed.select("obs_id", "hour_start", "noise", "x", "y").dropDuplicates(["obs_id"])
-    hits = join_points(once_each, areas.select("boundary_id", "geometry"))
-    hours = hits.groupBy(*keys).agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
+    hits = join_points(timed.select("obs_id", "hour_start", "noise", "x", "y"), areas.select("boundary_id", "geometry"))
+    once_each = hits.dropDuplicates(["obs_id", "boundary_id"])
+    hours = once_each.groupBy(*keys).agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
     # Counts only grow, so the row with the highest count is the newest.
     return upserted(hours, folder, partial(last_per_key, keys=keys, order=["n_obs"]))
 
