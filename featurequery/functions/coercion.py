@@ -55,11 +55,10 @@ _ACCEPTED_KINDS = {
     "boolean": (jsontext.is_boolean,),
     "timestamp": (jsontext.is_string,),
 }
-SPARK_TYPES = tuple(_CONVERSIONS)
 
 
 def coerce(value: str, spark_type: str) -> str:
-    """The value as one of ``SPARK_TYPES``, or null."""
+    """The value as a string, int, bigint, double, boolean or timestamp, or null."""
     return _CONVERSIONS[spark_type](value)
 
 

@@ -21,6 +21,10 @@ def double(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
+def doubles(values: Iterable[float]) -> str:
+    return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"
+
+
 def identifier(name: str) -> str:
     """A column name, quoted so that dots, blanks and backticks belong to the name."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
 from featurequery.jobs import tables
-from featurequery.operators import learning
-from featurequery.operators.density import density_clusters
+from featurequery.operators.centres import k_means
+from featurequery.operators.clustering import density_clusters
+from featurequery.operators.estimation import classify, interpolate
 from featurequery.plans.columns import with_once
 from featurequery.plans.staging import checkpoint
 
@@ -23,7 +24,7 @@ def cluster_places_by_density(
 
 def kmeans_service_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose 16 service centres close to the places and assign each place to its nearest."""
-    return learning.k_means(tables.places(spark, data_dir), per_side=4).drop("x", "y")
+    return k_means(tables.places(spark, data_dir), per_side=4).drop("x", "y")
 
 
 def predict_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def predict_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
                  ELSE 'train' END AS role""",
     )
     features = ["area", "perimeter", "corners", "compactness", "floors", "assessed_value", "value_per_area"]
-    predicted = learning.classify(measured, "parcel_id", features, "land_use", training="role = 'train'")
+    predicted = classify(measured, "parcel_id", features, "land_use", training="role = 'train'")
     return predicted.select("parcel_id", "role", "land_use", "predicted")
 
 
@@ -52,7 +53,7 @@ def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     role = f"CASE WHEN reading IS NULL THEN 'missing' WHEN obs_id % {_HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
     rows = tables.observations(spark, data_dir, "observed_at", "reading", where=wanted).distinct()
     rows = checkpoint(rows.withColumn("role", F.expr(role)))
-    estimated = learning.interpolate(
+    estimated = interpolate(
         rows.where("role = 'train'"), rows.where("role != 'train'"), "reading", "observed_at"
     )
     return estimated.select("obs_id", "role", "reading", "predicted")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
 from featurequery.jobs import tables
-from featurequery.operators.density import density_grids
 from featurequery.operators.point_join import join_points
 from featurequery.operators.spatial_join import overlay
-from featurequery.operators.tiles import balanced_tiles
+from featurequery.operators.tiles import balanced_tiles, density_grids
 
 # A smaller overlap, in square degrees, is a sliver between outlines that were meant to coincide.
 _SLIVER = 1e-10
@@ -39,10 +38,10 @@ def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_sensors_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different sensors in each large area with a HyperLogLog sketch, to about one per cent."""
+    """Estimate the different sensors in each large area with a HyperLogLog sketch, to about two per cent."""
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2)")
     hits = join_points(tables.observations(spark, data_dir, "sensor_id", where="sensor_id IS NOT NULL"), areas)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", 14))
+    estimate = F.approx_count_distinct("sensor_id", rsd=0.02)
     return hits.groupBy("boundary_id", "admin_level").agg(estimate.alias("approx_sensors"))
 
 

@@ -41,7 +41,7 @@ def _near_segments(points: DataFrame, pieces: DataFrame, reach: float) -> DataFr
     sized = pieces.selectExpr("*", f"{surroundings} AS _extent").selectExpr(
         "*", f"{grid.cell_size('_extent')} AS _size"
     )
-    filed = grid.stage_filed(grid.cover(sized, "_extent").drop("_extent"))
+    filed = grid.Filed(grid.cover(sized, "_extent").drop("_extent"))
     candidates = grid.join_point_cells(points, filed)
     measured = candidates.withColumn("distance", F.expr(measures.segment_distance("x", "y", *ENDS)))
     return measured.where(F.col("distance") <= reach + ROUNDING).drop(*grid.CELL, *ENDS)

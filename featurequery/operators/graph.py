@@ -5,7 +5,7 @@ nodes that blocks share. The number of passes depends on the blocks that a chain
 on its number of links.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
@@ -15,8 +15,6 @@ from featurequery.plans.joins import lookup_join
 from featurequery.plans.ordering import into_blocks
 from featurequery.plans.staging import checkpoint, stage
 
-_BOTH_ENDS = "stack(2, x1, y1, x2, y2) AS (x, y)"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the edges ``(source, target, x, y)``; a component is its lowest node.
@@ -55,7 +53,7 @@ def links(lines: DataFrame) -> DataFrame:
 
 def nodes(network: DataFrame, *columns: str) -> DataFrame:
     """Both ends of each link as ``x`` and ``y``, after the given columns."""
-    return network.selectExpr(*columns, _BOTH_ENDS)
+    return network.selectExpr(*columns, "stack(2, x1, y1, x2, y2) AS (x, y)")
 
 
 def line_components(lines: DataFrame, id_column: str) -> DataFrame:
@@ -76,26 +74,33 @@ def shortest_distances(network: DataFrame, sources: DataFrame) -> DataFrame:
     staged = stage(network.selectExpr("x1", "y1", "x2", "y2", "length", f"{geometry.z_order('x1', 'y1')} AS place"))
     blocks = into_blocks(staged.rows, staged.count, ["place", "x1", "y1", "x2", "y2", "length"])
     blocks = checkpoint(blocks.distinct().drop("place").withColumn("block", F.spark_partition_id()))
-    at_node = Window.partitionBy("x", "y")
-
-    starts = sources.selectExpr("x", "y", "0D AS distance").distinct()
-    members = nodes(blocks, "block").distinct().withColumn("shared", F.count("*").over(at_node) > 1)
-    entries = members.join(starts, ["x", "y"], "left").where("shared OR distance = 0")
-    entries = entries.selectExpr(
-        "block", "x", "y", "coalesce(distance, double('inf')) AS distance", "distance <=> 0 AS news"
-    )
+    entries = _entries(blocks, sources)
     while True:
         state = stage(entries, active="collect_set(IF(news, block, NULL))")
         known, active = state.rows.drop("news"), F.col("block").isin(state.metrics["active"])
         if not state.metrics["active"]:
             break
-        searching = blocks.where(active).groupBy("block").cogroup(
-            known.where(active).toDF(*known.columns).groupBy("block")
-        )
-        offers = searching.applyInArrow(graphs.settle_entries, known.schema).unionByName(known.where(~active))
-        best = F.min("distance").over(at_node)
-        entries = offers.withColumns({"distance": best, "news": best < F.col("distance")})
-
-    everywhere = blocks.groupBy("block").cogroup(known.toDF(*known.columns).groupBy("block"))
-    settled = everywhere.applyInArrow(graphs.settle_nodes, "x DOUBLE, y DOUBLE, distance DOUBLE")
+        offers = _per_block(blocks.where(active), known.where(active)).applyInArrow(graphs.settle_entries, known.schema)
+        best = F.min("distance").over(Window.partitionBy("x", "y"))
+        compared = {"distance": best, "news": best < F.col("distance")}
+        entries = offers.unionByName(known.where(~active)).withColumns(compared)
+    settled = _per_block(blocks, known).applyInArrow(graphs.settle_nodes, "x DOUBLE, y DOUBLE, distance DOUBLE")
     return settled.groupBy("x", "y").agg(F.expr("nullif(min(distance), double('inf')) AS distance"))
+
+
+def _entries(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """The nodes where a route can enter a block. ``news`` marks a distance that its block has yet to pass on."""
+    shared = F.count("*").over(Window.partitionBy("x", "y")) > 1
+    return (
+        nodes(blocks, "block")
+        .distinct()
+        .withColumn("shared", shared)
+        .join(sources.selectExpr("x", "y", "true AS source").distinct(), ["x", "y"], "left")
+        .where("shared OR source")
+        .selectExpr("block", "x", "y", "IF(source, 0, double('inf')) AS distance", "source IS TRUE AS news")
+    )
+
+
+def _per_block(blocks: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
+    # Both sides stem from the same rows, and renaming gives the columns of one side an identity of their own.
+    return blocks.groupBy("block").cogroup(entries.toDF(*entries.columns).groupBy("block"))

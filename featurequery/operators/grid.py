@@ -5,14 +5,15 @@ and a garden both take a few cells, and dense places with small shapes get fine
 The other side of a join looks up its cell in each grid that is in use.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from featurequery import settings
-from featurequery.functions.sqltext import double
+from featurequery.functions.sqltext import doubles
 from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import Staged, checkpoint, row_bytes, stage
@@ -42,47 +43,50 @@ def cover(df: DataFrame, extent: str) -> DataFrame:
 
 
 def in_each_grid(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
-    return df.selectExpr("*", f"explode(CAST(array({', '.join(map(double, sizes))}) AS ARRAY<DOUBLE>)) AS _size")
+    return df.selectExpr("*", f"explode({doubles(sizes)}) AS _size")
 
 
-def stage_filed(df: DataFrame) -> Staged:
-    """Stage rows that have a ``_size``, and note the ``sizes`` in use."""
-    return stage(df, sizes="collect_set(_size)")
+class Filed:
+    """Staged rows that each belong to the grid of their ``_size``."""
 
+    def __init__(self, rows: DataFrame):
+        self.staged = stage(rows, sizes="collect_set(_size)")
+        self.sizes: list[float] = sorted(self.staged.metrics["sizes"])
 
-def join_cells(probes: Callable[[list[float]], DataFrame], filed: Staged, how: str = "inner") -> DataFrame:
-    """Join ``probes(sizes)``, the other side's cells in those grids, with the filed rows on equal cells."""
-    return union_all(
-        lookup_join(probes(sorted(tier.metrics["sizes"]) or [1.0]), tier, CELL, how) for tier in _tiers(filed)
-    )
+    def only(self, sizes: Sequence[float]) -> Staged:
+        """The rows of some grids, with a bound on their size."""
+        rows = self.staged.rows.where(F.col("_size").isin(*sizes))
+        if self.staged.fits_broadcast:
+            return Staged(rows, self.staged.count, self.staged.n_bytes)
+        grids = [self._per_grid[size] for size in sizes]
+        return Staged(rows, sum(grid.n_rows for grid in grids), sum(grid.n_bytes for grid in grids))
+
+    def tiers(self) -> list[list[float]]:
+        """The grids in one or two groups. Those that fit a broadcast together are set apart from the rest.
+
+        Most grids hold few rows, so the other side of a large join is shuffled only for the one or two busy ones.
+        """
+        if self.staged.fits_broadcast or not self.sizes:
+            return [self.sizes]
+        limit = settings.broadcast_bytes(self.staged.rows.sparkSession)
+        lightest_first = sorted(self.sizes, key=lambda size: self._per_grid[size].n_bytes)
+        fitting = sum(total <= limit for total in accumulate(self._per_grid[size].n_bytes for size in lightest_first))
+        return [tier for tier in (lightest_first[:fitting], lightest_first[fitting:]) if tier]
+
+    @cached_property
+    def _per_grid(self) -> dict[float, Row]:
+        rows = self.staged.rows
+        measured = rows.groupBy("_size").agg(F.count("*").alias("n_rows"), F.expr(f"sum({row_bytes(rows)}) AS n_bytes"))
+        return {grid["_size"]: grid for grid in measured.collect()}
 
 
-def join_point_cells(points: DataFrame, filed: Staged, how: str = "inner") -> DataFrame:
+def join_point_cells(points: DataFrame, filed: Filed, how: str = "inner") -> DataFrame:
     """Join each point with the rows that are filed in its cell of any grid."""
-    if not (filed.fits_broadcast or points.isStreaming):
+    if not (filed.staged.fits_broadcast or points.isStreaming):
         # A shuffled join reads the points several times, and reading their positions from text is costly.
         points = checkpoint(points)
-    # Rows without a position match nothing. They are scattered instead of meeting under one null key.
-    column = f"coalesce({cell('x')}, xxhash64(*))" if how == "left" else cell("x")
-    return join_cells(
-        lambda sizes: in_each_grid(points, sizes).selectExpr(
-            "*", f"{column} AS _column", f"{cell('y')} AS _row"
-        ), filed, how
-    )
-
-
-def _tiers(filed: Staged) -> list[Staged]:
-    """Set apart the thinly used grids that fit a broadcast together; the other side is shuffled only for the rest."""
-    if filed.fits_broadcast or not filed.count:
-        return [filed]
-    limit = settings.broadcast_bytes(filed.rows.sparkSession)
-    measured = filed.rows.groupBy("_size").agg(
-        F.count("*").alias("n"), F.sum(F.expr(row_bytes(filed.rows))).alias("bytes")
+    own_cell = f"{cell('x')} AS _column", f"{cell('y')} AS _row"
+    return union_all(
+        lookup_join(in_each_grid(points, sizes).selectExpr("*", *own_cell), filed.only(sizes), CELL, how)
+        for sizes in filed.tiers()
     )
-    grids = sorted(measured.collect(), key=lambda grid: grid.bytes)
-    light = sum(total <= limit for total in accumulate(grid.bytes for grid in grids))
-    tiers = []
-    for tier in filter(None, (grids[:light], grids[light:])):
-        sizes, counts, n_bytes = zip(*tier)
-        tiers.append(Staged(filed.rows.where(F.col("_size").isin(*sizes)), sum(counts), sum(n_bytes), {"sizes": sizes}))
-    return tiers

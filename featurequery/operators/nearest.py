@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from featurequery import settings
 from featurequery.functions import geometry
 from featurequery.kernels.neighbours import BoxTree, blocks_in_reach, nearest, positions
+from featurequery.plans.columns import extent_of_points
 from featurequery.plans.joins import salt
 from featurequery.plans.ordering import into_blocks
 from featurequery.plans.staging import Staged, checkpoint, stage
@@ -53,9 +54,7 @@ def _search_blocks(points: DataFrame, targets: Staged, k: int) -> DataFrame:
         into_blocks(placed, targets.count, ["_place", "target"]).withColumn("block", F.spark_partition_id())
     )
     sample = blocked.orderBy(F.xxhash64("target")).limit(max(settings.rows_per_task(spark), k)).toArrow()
-    extents = blocked.groupBy("block").agg(
-        *(F.expr(f"{side[1:]}({side[0]}) AS {side}") for side in geometry.EXTENT)
-    ).toArrow()
+    extents = blocked.groupBy("block").agg(*extent_of_points()).toArrow()
     corners = positions(extents, "xmin", "ymin"), positions(extents, "xmax", "ymax")
     guides = BoxTree.of_points(sample, k), BoxTree(extents["block"].to_numpy(), *corners, smallest_leaf=4)
 
@@ -72,6 +71,6 @@ def _search_blocks(points: DataFrame, targets: Staged, k: int) -> DataFrame:
     return _first(per_block, Window.partitionBy("point").orderBy("gap", "target"), k)
 
 
-def _first(df: DataFrame, window: Window, k: int) -> DataFrame:
+def _first(df: DataFrame, window: WindowSpec, k: int) -> DataFrame:
     """The first rows of each window. Spark applies the limit before the shuffle too."""
     return df.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, location
 from featurequery.operators import grid, segments
-from featurequery.plans.staging import Staged
 
 _MOST_CELLS_ACROSS = 128
 _EAST = "(_column + 1) * _size"
@@ -38,7 +37,7 @@ def aggregate_per_point(points: DataFrame, shapes: DataFrame, **aggregates: str)
     )
 
 
-def _chips(shapes: DataFrame) -> Staged:
+def _chips(shapes: DataFrame) -> grid.Filed:
     """Group the edges by cell, then go up each column of cells and fill the gaps that lie inside the shape."""
     size = grid.cell_size("geometry", f"least(sqrt({geometry.position_count('geometry')}) + 1, {_MOST_CELLS_ACROSS})")
     edges = segments.edges(shapes.where(geometry.is_usable("geometry")).withColumn("_size", F.expr(size)))
@@ -53,7 +52,7 @@ def _chips(shapes: DataFrame) -> Staged:
     upward = Window.partitionBy(*column).orderBy("_row")
     stacked = on_outline.withColumns({"_above": F.sum("_step").over(upward), "_next": F.lead("_row").over(upward)})
     filled = stacked.selectExpr("*", "explode(sequence(_row, IF(_above = 0, _row, _next - 1))) AS _filled")
-    return grid.stage_filed(
+    return grid.Filed(
         filled.selectExpr(
             *column,
             "_filled AS _row",

@@ -51,9 +51,9 @@ def search(
 ) -> DataFrame:
     """``request_id`` and the given columns for each row of the table and each request that it answers.
 
-    ``requests`` are the checked requests on this table; faulty ones find nothing. After ``locate``,
-    which only rows that some shape is asked of go through, the rows have a ``geometry``. They may
-    have ``x`` and ``y`` instead, and then be a stream.
+    ``requests`` are the checked requests on this table; faulty ones find nothing. ``locate`` gives rows
+    their ``geometry``, and is applied only to those that passed the filter of a request with a shape.
+    Rows may have ``x`` and ``y`` instead, and may then be a stream.
     """
     requests = requests.where("status = 'ok'")
     hits = []
@@ -72,18 +72,17 @@ def search(
 def count_outcomes(layer: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, n_true, n_false, n_unknown)`` over all rows, for each checked request that has a filter."""
     requests = requests.where("status = 'ok' AND condition IS NOT NULL")
-    schema = "ARRAY<STRUCT<request_id: BIGINT, n_true: BIGINT, n_false: BIGINT, n_unknown: BIGINT>>"
+    tally = "struct({id}L AS request_id, count_if(test_{n}) AS n_true, count(test_{n}) AS n_known)"
+    tallies_type = "ARRAY<STRUCT<request_id: BIGINT, n_true: BIGINT, n_known: BIGINT>>"
     counts = []
     for batch in _batches(requests):
         outcomes = layer.selectExpr("1", *(f"{request.condition} AS test_{n}" for n, request in enumerate(batch)))
-        tallies = ", ".join(
-            f"struct({request.request_id}L, count_if(test_{n}), count_if(NOT test_{n}), count(*) - count(test_{n}))"
-            for n, request in enumerate(batch)
-        )
-        counts.append(
-            outcomes.agg(F.expr(f"CAST(array({tallies}) AS {schema}) AS tallies")).selectExpr("inline(tallies)")
-        )
-    return union_all(counts)
+        tallies = F.array(*(F.expr(tally.format(id=request.request_id, n=n)) for n, request in enumerate(batch)))
+        counts.append(outcomes.agg(tallies.cast(tallies_type).alias("tallies"), F.count("*").alias("n_rows")))
+    per_request = union_all(counts).selectExpr("inline(tallies)", "n_rows")
+    return per_request.selectExpr(
+        "request_id", "n_true", "n_known - n_true AS n_false", "n_rows - n_known AS n_unknown"
+    )
 
 
 def _batches(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
@@ -103,11 +102,8 @@ def _passing(table: DataFrame, requests: list[Row]) -> DataFrame:
 
 def _within_shapes(layer: DataFrame, shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     if "geometry" in layer.columns:
-        pairs = spatial_join(
-            layer.select(*columns, "_passed", "geometry"), shapes, where="array_contains(a._passed, b.request_id)"
-        )
+        features = layer.select(*columns, "_passed", "geometry")
+        pairs = spatial_join(features, shapes, where="array_contains(a._passed, b.request_id)")
         return pairs.select("b.request_id", *(f"a.{name}" for name in columns))
-    pairs = join_points(
-        layer.select(*columns, "_passed", "x", "y"), shapes, where="array_contains(_passed, request_id)"
-    )
-    return pairs.select("request_id", *columns)
+    points = layer.select(*columns, "_passed", "x", "y")
+    return join_points(points, shapes, where="array_contains(_passed, request_id)").select("request_id", *columns)

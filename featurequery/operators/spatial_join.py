@@ -1,25 +1,18 @@
 """Joins of two geometry columns on a spatial predicate.
 
-Of each pair, the shape in the coarser grid is the host and the other visits it there. A pair is kept
-only in the cell that holds the south-west corner of the two extents' overlap, so it is found once and
-needs no deduplication (Dittrich and Seeger, "Data redundancy and duplicate detection in spatial join
-processing", 2000). The exact test runs last, on those candidates only.
+A grid join finds the pairs whose extents meet, and the exact test runs last, on those candidates only.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import kernels
 from featurequery.functions import geometry, topology
-from featurequery.operators import grid
-from featurequery.plans.columns import union_all, with_once
+from featurequery.operators import candidates
+from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import Staged, checkpoint, stage
+from featurequery.plans.staging import checkpoint, stage
 
-# A shape reaches at most three by three cells, and each takes a row with the cell, the extent and a number.
-_FILED_BYTES_PER_SHAPE = 9 * 88
 _GEOMETRIES = ("a.geometry", "b.geometry")
 
 
@@ -28,17 +21,17 @@ def spatial_join(a: DataFrame, b: DataFrame, predicate: str = "intersects", wher
 
     ``where`` is a further SQL condition on the pair, which is tested before the geometries are.
     """
-    return _holding(predicate, _candidates(a, b).where(where))
+    return _holding(predicate, candidates.between(a, b).where(where))
 
 
 def overlay(a: DataFrame, b: DataFrame) -> DataFrame:
     """The pairs that meet, with their common ``area`` and the ``length`` of the lines of ``a`` in or on ``b``."""
-    return _related(_candidates(a, b), "intersects")
+    return _related(candidates.between(a, b), "intersects")
 
 
 def meeting_pairs(shapes: DataFrame, where: str = "true") -> DataFrame:
     """Each pair of different rows whose geometries meet, once and in either order. Merge copies first."""
-    return _holding("intersects", _candidates_among(shapes).where(where))
+    return _holding("intersects", candidates.among(shapes).where(where))
 
 
 def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | None = None) -> DataFrame:
@@ -52,7 +45,7 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
     keys = [same] if same else []
     rows = checkpoint(shapes.where(geometry.is_usable("geometry")).withColumn("_shape", F.expr(fingerprint(*keys))))
     distinct = rows.groupBy("_shape", *keys).agg(F.first("geometry").alias("geometry"), F.count("*").alias("copies"))
-    pairs = _related(_candidates_among(distinct).where(f"a.{same} = b.{same}" if same else "true"), predicate)
+    pairs = _related(candidates.among(distinct).where(f"a.{same} = b.{same}" if same else "true"), predicate)
     # The shape with fewer copies is spelled out first, so that many copies are always on the salted side.
     pairs = _ordered(pairs, "copies").selectExpr("a._shape AS _a", "b._shape AS _b", "length", "area")
     attributes = F.struct(*(name for name in shapes.columns if name != "geometry"))
@@ -72,56 +65,14 @@ def _ordered(pairs: DataFrame, field: str) -> DataFrame:
     return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")
 
 
-def _holding(predicate: str, candidates: DataFrame) -> DataFrame:
-    possible = candidates.where(topology.extent_condition(predicate, *_GEOMETRIES))
+def _holding(predicate: str, pairs: DataFrame) -> DataFrame:
+    kernels.register(pairs.sparkSession)
+    possible = pairs.where(topology.extent_condition(predicate, *_GEOMETRIES))
     return possible.where(topology.predicate(predicate, *_GEOMETRIES, prefilter=False))
 
 
-def _related(candidates: DataFrame, predicate: str) -> DataFrame:
-    related = with_once(candidates, _relation=topology.relation(*_GEOMETRIES))
+def _related(pairs: DataFrame, predicate: str) -> DataFrame:
+    kernels.register(pairs.sparkSession)
+    related = with_once(pairs, _relation=topology.relation(*_GEOMETRIES))
     matching = related.where(topology.holds(predicate, "_relation", *_GEOMETRIES))
     return matching.select("a", "b", "_relation.length", "_relation.area")
-
-
-def _candidates(a: DataFrame, b: DataFrame) -> DataFrame:
-    first, second = _prepare(a), _prepare(b)
-    visits = [_visit(first, second, "<=").selectExpr("_guest AS a", "_host AS b")]
-    if min(second.metrics["sizes"], default=0) < max(first.metrics["sizes"], default=0):
-        visits.append(_visit(second, first, "<").selectExpr("_host AS a", "_guest AS b"))
-    return union_all(visits)
-
-
-def _candidates_among(shapes: DataFrame) -> DataFrame:
-    prepared = _prepare(shapes)
-    visits = _visit(prepared, prepared, "<=").where("_guest_size < _size OR _guest_id < _id")
-    return visits.selectExpr("_guest AS a", "_host AS b")
-
-
-def _prepare(shapes: DataFrame) -> Staged:
-    """Stage the usable shapes with their cell size and an id, which the staging makes permanent."""
-    kernels.register(shapes.sparkSession)
-    usable = shapes.where(geometry.is_usable("geometry"))
-    return grid.stage_filed(
-        usable.selectExpr(
-            "struct(*) AS _item", f"{grid.cell_size('geometry')} AS _size", "monotonically_increasing_id() AS _id"
-        )
-    )
-
-
-def _visit(guests: Staged, hosts: Staged, comparison: str) -> DataFrame:
-    """Pair guests with the hosts whose extent they meet and whose cell size compares so with their own."""
-
-    def guest_cells(sizes: list[float]) -> DataFrame:
-        named = guests.rows.selectExpr("_item AS _guest", "_size AS _guest_size", "_id AS _guest_id")
-        return grid.cover(grid.in_each_grid(named, sizes).where(f"_guest_size {comparison} _size"), "_guest.geometry")
-
-    extent = F.struct(*(f"_item.geometry.{side}" for side in geometry.EXTENT)).alias("_extent")
-    host_cells = grid.cover(hosts.rows.select("_id", "_size", extent), "_extent")
-    filed = replace(hosts, rows=host_cells, n_bytes=hosts.count * _FILED_BYTES_PER_SHAPE)
-    met = grid.join_cells(guest_cells, filed).where(
-        f"""{geometry.extents_meet("_guest.geometry", "_extent")}
-            AND _column = {grid.cell("greatest(_guest.geometry.xmin, _extent.xmin)")}
-            AND _row = {grid.cell("greatest(_guest.geometry.ymin, _extent.ymin)")}"""
-    )
-    whole_hosts = replace(hosts, rows=hosts.rows.selectExpr("_id", "_item AS _host"))
-    return lookup_join(met.drop("_extent", "_column", "_row"), whole_hosts, ["_id"])

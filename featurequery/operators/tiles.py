@@ -1,14 +1,15 @@
-"""Cutting the map into rectangles that hold similar numbers of points."""
+"""Cutting the map into equal squares, or into rectangles that hold similar numbers of points."""
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featurequery.functions.sqltext import double
+from featurequery.functions.sqltext import double, doubles
 from featurequery.plans.staging import stage
 
 # Cuts come from estimated quantiles, so they aim a little below the capacity.
@@ -24,6 +25,25 @@ class Tile(NamedTuple):
     ymax: float
 
 
+def density_grids(points: DataFrame, source_column: str, cells_per_degree: Sequence[int]) -> DataFrame:
+    """``(cells_per_degree, cell_x, cell_y, n_points, n_sources)`` per non-empty cell of grids that are powers of two.
+
+    Points are counted once, on the finest grid. The coarser grids add up those counts.
+    """
+    if any(cells < 1 or cells.bit_count() != 1 for cells in cells_per_degree):
+        raise ValueError("cells_per_degree must be powers of two.")
+    finest = max(cells_per_degree)
+    finest_cell = (F.floor(F.col(axis) * finest).alias(axis) for axis in "xy")
+    counts = points.dropna(subset=["x", "y"]).groupBy(*finest_cell, source_column).count()
+    shifts = {cells: (finest // cells).bit_length() - 1 for cells in cells_per_degree}
+    grids = ", ".join(f"{cells}, shiftright(x, {shift}), shiftright(y, {shift})" for cells, shift in shifts.items())
+    return (
+        counts.selectExpr("*", f"stack({len(shifts)}, {grids}) AS (cells_per_degree, cell_x, cell_y)")
+        .groupBy("cells_per_degree", "cell_x", "cell_y")
+        .agg(F.sum("count").alias("n_points"), F.count_distinct(source_column).alias("n_sources"))
+    )
+
+
 def balanced_tiles(points: DataFrame, most_tiles: int) -> DataFrame:
     """The points with the ``tile_id`` and bounds of their tile; ids count from 0 without gaps.
 
@@ -51,9 +71,7 @@ def balanced_tiles(points: DataFrame, most_tiles: int) -> DataFrame:
 def _assign(points: DataFrame, tiles: list[Tile]) -> DataFrame:
     inside = "WHEN x >= {} AND y >= {} AND x < {} AND y < {} THEN {}"
     choice = " ".join(inside.format(*map(double, tile), number) for number, tile in enumerate(tiles))
-    bounds = (
-        f"array({', '.join(map(double, values))})[tile_id] AS {side}" for side, values in zip(Tile._fields, zip(*tiles))
-    )
+    bounds = (f"{doubles(values)}[tile_id] AS {side}" for side, values in zip(Tile._fields, zip(*tiles)))
     return points.selectExpr("*", f"CASE {choice} END AS tile_id").selectExpr("*", *bounds)
 
 
@@ -70,16 +88,25 @@ def _cut(tile: Tile, summary: Row, capacity: int, most_cuts: int) -> list[Tile]:
     needed = math.ceil(summary.n / (_FILL * capacity))
     # A very full tile is cut into slabs first, so that its tiles do not come out as thin strips.
     share = summary.n / (needed if needed <= 8 else math.isqrt(needed))
-    options = []
-    for axis in "xy":
-        values, cuts, loads = summary[axis], [], [0.0]
-        for value, repeats in Counter(values).items():
-            if loads[-1] and loads[-1] + (repeats - 1) * summary.n / len(values) >= share:
-                cuts.append(value)
-                loads.append(0.0)
-            loads[-1] += repeats * summary.n / len(values)
-        spread = values[-len(values) // 10] - values[len(values) // 10]
-        options.append((not cuts, sum(math.ceil(load / capacity) for load in loads), -spread, axis, cuts))
-    *_, axis, cuts = min(options)
-    borders = [getattr(tile, f"{axis}min"), *cuts[:most_cuts], getattr(tile, f"{axis}max")]
+    cuts = {axis: _even_cuts(summary[axis], summary.n, share) for axis in "xy"}
+
+    def drawbacks(axis: str) -> tuple[bool, int, float]:
+        positions, loads = cuts[axis]
+        tenth = len(summary[axis]) // 10
+        spread = summary[axis][-1 - tenth] - summary[axis][tenth]
+        return not positions, sum(math.ceil(load / capacity) for load in loads), -spread
+
+    axis = min("xy", key=drawbacks)
+    borders = [getattr(tile, f"{axis}min"), *cuts[axis][0][:most_cuts], getattr(tile, f"{axis}max")]
     return [tile._replace(**{f"{axis}min": low, f"{axis}max": high}) for low, high in pairwise(borders)]
+
+
+def _even_cuts(quantiles: list[float], total: int, share: float) -> tuple[list[float], list[float]]:
+    """Where to cut so that each part gets about ``share`` points, and the load that each part then has."""
+    per_quantile, positions, loads = total / len(quantiles), [], [0.0]
+    for value, repeats in Counter(quantiles).items():
+        if loads[-1] and loads[-1] + (repeats - 1) * per_quantile >= share:
+            positions.append(value)
+            loads.append(0.0)
+        loads[-1] += repeats * per_quantile
+    return positions, loads

@@ -26,6 +26,11 @@ def per_passed_test(df: DataFrame, label: str, tests: Mapping[str, Column], colu
     return df.select(F.explode(names).alias(label), *columns).dropna(subset=[label])
 
 
+def extent_of_points() -> list[Column]:
+    """The aggregates ``xmin``, ``ymin``, ``xmax`` and ``ymax`` over the columns ``x`` and ``y``."""
+    return [F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax")]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

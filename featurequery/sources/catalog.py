@@ -18,7 +18,8 @@ DEFAULT_PAGE_SIZE = 2000
 DATASET_KEY = ("project_id", "dataset_id")
 
 # The Spark type of each declared field type. Fields of any other type are dropped.
-_COLUMN_TYPES = {"string": "string", "integer": "int", "number": "double", "boolean": "boolean"}
+_SPARK_TYPES = {"string": "string", "integer": "int", "number": "double", "boolean": "boolean"}
+COLUMN_TYPES = (*_SPARK_TYPES.values(), "timestamp")
 
 
 class DatasetError(LookupError):
@@ -74,7 +75,7 @@ def read_catalog(documents: DataFrame) -> DataFrame:
     )
     declared_type = string_value("field.is.type")
     spark_type = f"""IF({declared_type} = 'string' AND {string_value("field.is.format")} = 'date-time',
-                        'timestamp', coalesce({lookup(declared_type, _COLUMN_TYPES)}, 'dropped'))"""
+                        'timestamp', coalesce({lookup(declared_type, _SPARK_TYPES)}, 'dropped'))"""
     collections = f"""transform(array_union(declared.name, geometries.key), collection -> named_struct(
         'name', collection,
         'has_geometry', exists(geometries, listed ->

@@ -10,7 +10,7 @@ from featurequery.functions import coercion, geojson, jsontext
 from featurequery.functions.sqltext import string
 from featurequery.plans.columns import with_once
 from featurequery.plans.staging import checkpoint
-from featurequery.sources.catalog import CollectionSchema
+from featurequery.sources.catalog import COLUMN_TYPES, CollectionSchema
 
 _OUTCOMES = ("ok", "missing", "null", "wrong_kind", "bad_value")
 
@@ -84,7 +84,7 @@ def fitting_values(features: DataFrame, by: str) -> DataFrame:
     Counting for all types at once lets features of many schemas be summed before any schema is joined in.
     """
     values = features.selectExpr(by, f"inline({jsontext.members('properties')}) AS (name, value)")
-    counts = ", ".join(f"'{name}', count({coercion.coerce('value', name)})" for name in coercion.SPARK_TYPES)
+    counts = ", ".join(f"'{name}', count({coercion.coerce('value', name)})" for name in COLUMN_TYPES)
     return values.groupBy(by, "name").agg(F.expr(f"map({counts}) AS n_fitting"))
 
 

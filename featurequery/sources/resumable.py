@@ -43,17 +43,17 @@ class ResumableLoad:
             responses = lookup_join(responses, unfinished, ["scan_id"], "left_semi")
             responses = lookup_join(responses, stage(progress.select(*PAGE_KEY)), PAGE_KEY, "left_anti")
         reading = ScanReading(unfinished.rows, responses, keep_features=True)
-        if reading.pages_read.isEmpty():
+        if earlier_runs and reading.pages_read.isEmpty():
             return
 
-        def renumbered(rows: DataFrame, *columns: str) -> DataFrame:
-            return lookup_join(rows, unfinished, ["scan_id"]).selectExpr(
-                "scan_id", "int(n_stored + page_no) AS page_no", *columns
-            )
+        def continued(rows: DataFrame, *columns: str) -> DataFrame:
+            after_stored = lookup_join(rows, unfinished, ["scan_id"])
+            return after_stored.selectExpr("scan_id", "int(n_stored + page_no) AS page_no", *columns)
 
+        features = continued(
+            reading.features(), "position", f"{jsontext.unmark('properties')} AS properties", "geometry"
+        )
+        pages = continued(reading.pages_read, "href", "next_href", f"{earlier_runs + 1} AS run")
         with self._runs.writing() as run:
-            properties = f"{jsontext.unmark('properties')} AS properties"
-            renumbered(reading.features(), "position", properties, "geometry").write.parquet(f"{run}/features")
-            renumbered(
-                reading.pages_read, "href", "next_href", f"{earlier_runs + 1} AS run"
-            ).write.parquet(f"{run}/pages")
+            features.write.parquet(f"{run}/features")
+            pages.write.parquet(f"{run}/pages")

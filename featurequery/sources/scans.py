@@ -4,8 +4,6 @@
 A scan that breaks off is never taken for complete: every load says how each of its scans ended.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,8 @@ class ScanReading:
 
     def __init__(self, scans: DataFrame, responses: DataFrame, keep_features: bool = False):
         self._scans, self._responses = scans.select("scan_id", "start_href"), responses
-        decoded = pages.decode(pages.answered(responses)).drop("body").withColumn(
-            "n_features", F.array_size("features")
-        )
+        decoded = pages.decode(pages.answered(responses))
+        decoded = decoded.selectExpr("* EXCEPT (body)", "array_size(features) AS n_features")
         if keep_features:
             # Responses may be logged twice. A number that staging makes permanent tells the copies apart.
             decoded = self._decoded = stage_columns(decoded.withColumn("_copy", F.monotonically_increasing_id()))
@@ -39,7 +36,7 @@ class ScanReading:
         """``scan_id``, ``page_no``, ``href``, ``next_href`` and ``n_features`` of each page that was read."""
         return self._walked.rows.select("scan_id", "page_no", "href", "next_href", "n_features")
 
-    @cached_property
+    @property
     def endings(self) -> DataFrame:
         """Per scan, how much it read and why it stopped; see :func:`featurequery.sources.chains.endings`."""
         return chains.endings(self._scans, self._pages, self.pages_read)
@@ -86,10 +83,12 @@ def load_collection(
     """
     collection = dataset if collection is None else collection
     schema = catalog.collection_schema(documents, project, dataset, collection)
-    options = (F.col("project_id") == project) & (F.col("dataset_id") == dataset) & (
-        F.col("collection_id") == collection
+    chosen = stage(
+        catalog.with_defaults(scans)
+        .where((F.col("project_id") == project) & (F.col("dataset_id") == dataset))
+        .where(F.col("collection_id") == collection)
+        .select("scan_id", "start_href")
     )
-    chosen = stage(catalog.with_defaults(scans).where(options).select("scan_id", "start_href"))
     reading = ScanReading(chosen.rows, lookup_join(responses, chosen, ["scan_id"], "left_semi"), keep_features=True)
     rows = features.typed_rows(reading.features(), schema, ["scan_id", "page_no", "position"])
     return Loaded(rows, reading.endings.where("outcome != 'complete'"))
@@ -110,9 +109,8 @@ def column_fill(documents: DataFrame, scans: DataFrame, responses: DataFrame) ->
     fields = "inline(flatten(filter(collections, listed -> listed.name = collection_id).fields))"
     declared = described.selectExpr("scan_id", fields).where("spark_type != 'dropped'")
     sizes = reading.pages_read.groupBy("scan_id").agg(F.sum("n_features").alias("n_rows"))
-    counted = declared.join(sizes, "scan_id", "left").join(
-        features.fitting_values(reading.features(), "scan_id"), ["scan_id", "name"], "left"
-    )
+    fitting = features.fitting_values(reading.features(), "scan_id")
+    counted = declared.join(sizes, "scan_id", "left").join(fitting, ["scan_id", "name"], "left")
     rows = counted.selectExpr(
         "scan_id",
         "name AS field",

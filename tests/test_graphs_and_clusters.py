@@ -6,9 +6,9 @@ from itertools import pairwise
 
 import pytest
 
-from featurequery.operators.density import density_clusters
+from featurequery.operators.centres import k_means
+from featurequery.operators.clustering import density_clusters
 from featurequery.operators.graph import connected_components, shortest_distances
-from featurequery.operators.learning import k_means
 from featurequery.operators.tiles import balanced_tiles
 from tests.brute import graphs
 from tests.brute.geometry import components
