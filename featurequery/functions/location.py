@@ -8,6 +8,9 @@ number is 0 outside the shape and null exactly on an edge.
 from featurequery.functions import measures
 from featurequery.functions.sqltext import let
 
+# Multiplying by this splits a double into two halves of 26 bits.
+_SPLITTER = 2**27 + 1
+
 
 def direction(path: str) -> str:
     """1 for a ring that has its polygon on the left, -1 for one that has it on the right, else 0."""
@@ -24,9 +27,8 @@ def upward_edge(x1: str, y1: str, x2: str, y2: str, path_direction: str) -> list
 
 def winding(edges: str, x: str, y: str) -> str:
     """The winding number of a point among all edges of a shape."""
-    return (
-        f"aggregate({edges}, 0, (total, edge) -> IF({y} < edge.y1 OR {y} > edge.y2, total, total + {_crossing(x, y)}))"
-    )
+    return f"""aggregate({edges}, 0, (total, edge) ->
+        IF({y} < edge.y1 OR {y} > edge.y2, total, total + {_crossing(x, y)}))"""
 
 
 def winding_in_cell(edges: str, x: str, y: str, base: str, east: str) -> str:
@@ -71,13 +73,12 @@ def _exact_sign(products: list[tuple[str, str]]) -> str:
     Factors are split into halves that multiply exactly. The terms are then added to a list of parts,
     largest first, that keeps the rounding error of every addition.
     """
-    high = "(134217729 * v - (134217729 * v - v))"
+    high = f"({_SPLITTER} * v - ({_SPLITTER} * v - v))"
     firsts, seconds = (
         f"transform(array({', '.join(side)}), v -> array({high}, v - {high}))" for side in zip(*products)
     )
-    terms = (
-        f"flatten(zip_with({firsts}, {seconds}, (p, q) -> array(p[0] * q[0], p[0] * q[1], p[1] * q[0], p[1] * q[1])))"
-    )
+    partial_products = "array(p[0] * q[0], p[0] * q[1], p[1] * q[0], p[1] * q[1])"
+    terms = f"flatten(zip_with({firsts}, {seconds}, (p, q) -> {partial_products}))"
     error = "(carry[0] - (rounded - (rounded - carry[0]))) + (part - (rounded - carry[0]))"
     add_part = let({"rounded": "carry[0] + part"}, f"concat(array(rounded, {error}), slice(carry, 2, size(carry)))")
     add_term = f"filter(aggregate(reverse(parts), array(term), (carry, part) -> {add_part}), part -> part != 0)"

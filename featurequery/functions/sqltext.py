@@ -30,7 +30,7 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def all_of(conditions: Iterable[str]) -> str:
+def all_of(*conditions: str) -> str:
     """The conjunction of the conditions; true if there are none."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"
 

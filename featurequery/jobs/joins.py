@@ -34,17 +34,15 @@ def join_boundaries_contain_points(spark: SparkSession, data_dir: str) -> DataFr
 def join_parcels_within_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each parcel with the level-3 areas that hold all of it."""
     parcels = tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use")
-    return spatial_join(parcels, tables.districts(spark, data_dir), "within").select(
-        "a.parcel_id", "b.boundary_id", "a.land_use"
-    )
+    pairs = spatial_join(parcels, tables.districts(spark, data_dir), "within")
+    return pairs.select("a.parcel_id", "b.boundary_id", "a.land_use")
 
 
 def join_roads_crossing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each road with the level-3 areas that it passes into or out of."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
-    return spatial_join(roads, tables.districts(spark, data_dir), "crosses").select(
-        "a.road_id", "b.boundary_id", "a.road_class"
-    )
+    pairs = spatial_join(roads, tables.districts(spark, data_dir), "crosses")
+    return pairs.select("a.road_id", "b.boundary_id", "a.road_class")
 
 
 def join_touching_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +67,8 @@ def join_crossing_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_places_near_highways(spark: SparkSession, data_dir: str, reach: float = 0.01) -> DataFrame:
     """Pair each place with the highways that pass within reach, and give the distance."""
-    return near_lines(tables.places(spark, data_dir), tables.highways(spark, data_dir), reach).select(
-        "place_id", "road_id", "distance"
-    )
+    pairs = near_lines(tables.places(spark, data_dir), tables.highways(spark, data_dir), reach)
+    return pairs.select("place_id", "road_id", "distance")
 
 
 def snap_observations_to_roads(spark: SparkSession, data_dir: str, reach: float = 0.001) -> DataFrame:
@@ -89,12 +86,9 @@ def join_nearest_clinics(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations in no level-3 area, which points to bad positions or to gaps in the areas."""
-    located = aggregate_per_point(
-        tables.observations(spark, data_dir), tables.districts(spark, data_dir), n_areas="count(*)"
-    )
-    return located.where("n_areas = 0").selectExpr(
-        "obs_id", "IF(x IS NULL, 'no_geometry', 'outside') AS reason", "x", "y"
-    )
+    points, areas = tables.observations(spark, data_dir), tables.districts(spark, data_dir)
+    uncovered = aggregate_per_point(points, areas, n_areas="count(*)").where("n_areas = 0")
+    return uncovered.selectExpr("obs_id", "IF(x IS NULL, 'no_geometry', 'outside') AS reason", "x", "y")
 
 
 def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +96,8 @@ def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2, 3)")
     lowest = {f"level{level}_id": f"min(IF(admin_level = {level}, boundary_id, NULL))" for level in (1, 2, 3)}
     coded = aggregate_per_point(tables.places(spark, data_dir), areas, **lowest)
-    names = stage(
-        tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name")
-    )
-    return lookup_join(coded, names, ["level3_id"], "left").select("place_id", *lowest, "level3_name")
+    names = tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name")
+    return lookup_join(coded, stage(names), ["level3_id"], "left").select("place_id", *lowest, "level3_name")
 
 
 def sensor_zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:

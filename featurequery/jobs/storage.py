@@ -39,14 +39,10 @@ def search_stored_boundaries(
 ) -> DataFrame:
     """Store the areas by place and answer a WKT shape and a CQL2 filter from there, both pushed into the scan."""
     folder, columns = out_dir or new_folder(spark, "store"), tables.column_types("boundaries")
-    condition, meets_shape = (
-        cql2.to_sql(json.loads(cql2_filter), columns), SearchShape(spark, shape).as_second("intersects")
-    )
+    wanted = F.expr(cql2.to_sql(json.loads(cql2_filter), columns)) & SearchShape(spark, shape).as_second("intersects")
     areas = tables.shapes(spark, data_dir, "boundaries", *columns, "'boundaries' AS collection")
     store.write_store(areas.where(geometry.is_usable("geometry")), folder)
-    return store.read_store(spark, folder).where(condition).where(meets_shape).select(
-        "boundary_id", "name", "admin_level"
-    )
+    return store.read_store(spark, folder).where(wanted).select("boundary_id", "name", "admin_level")
 
 
 def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,18 +51,16 @@ def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     def latest(lines: DataFrame) -> DataFrame:
         return last_per_key(lines, ["feature_id"], _DELIVERY_ORDER, first_received=F.min("first_received"))
 
-    return KeyedTable(
-        spark, f"{folder}/table", f"{tables.TABLES['raw_features'].schema}, first_received TIMESTAMP", latest
-    )
+    schema = f"{tables.TABLES['raw_features'].schema}, first_received TIMESTAMP"
+    return KeyedTable(spark, f"{folder}/table", schema, latest)
 
 
 def upsert_feature_table(spark: SparkSession, data_dir: str, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
     """Store the features delivered before a date-time, merge in the later deliveries, and say what became of each."""
     folder, instant = out_dir or new_folder(spark, "features"), datetimes.instant_literal(cut)
     lines = tables.read(spark, data_dir, "raw_features")
-    quarantine(
-        lines.where("feature_id IS NULL").withColumn("reason", F.lit("no feature_id")), folder, "lines name no feature"
-    )
+    nameless = lines.where("feature_id IS NULL").withColumn("reason", F.lit("no feature_id"))
+    quarantine(nameless, folder, "lines name no feature")
     named = lines.where("feature_id IS NOT NULL").withColumn("first_received", F.col("received_at"))
     table = feature_table(spark, folder)
     table.merge(named.where(f"received_at < {instant}"))
@@ -86,9 +80,8 @@ def feature_change_report(spark: SparkSession, data_dir: str, cut: str = CUT) ->
     lines = tables.read(spark, data_dir, "raw_features").where("feature_id IS NOT NULL")
     state = "struct(received_at, line_id, unhex(sha2(geometry, 256)) AS shape, unhex(sha2(properties, 256)) AS content)"
     snapshots = lines.selectExpr("feature_id", f"{state} AS state").groupBy("feature_id").agg(
-        F.expr(
-            f"max(state) FILTER (WHERE state.received_at < {datetimes.instant_literal(cut)}) AS old"
-        ), F.max("state").alias("new")
+        F.expr(f"max(state) FILTER (WHERE state.received_at < {datetimes.instant_literal(cut)}) AS old"),
+        F.max("state").alias("new"),
     )
     change = """CASE WHEN old IS NULL THEN 'added'
                      WHEN old.content <=> new.content THEN IF(old.shape <=> new.shape, NULL, 'moved')

@@ -16,9 +16,8 @@ _USABLE = geometry.is_usable("geometry")
 
 def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the observations and sensors in each area of interest, whatever its type and size."""
-    hits = join_points(
-        tables.observations(spark, data_dir, "sensor_id").distinct(), tables.shapes(spark, data_dir, "zones", "zone_id")
-    )
+    points = tables.observations(spark, data_dir, "sensor_id").distinct()
+    hits = join_points(points, tables.shapes(spark, data_dir, "zones", "zone_id"))
     counts = hits.groupBy("zone_id").agg(F.count("*").alias("n_obs"), F.count_distinct("sensor_id").alias("n_sensors"))
     zones = tables.read(spark, data_dir, "zones").select("zone_id", "name")
     return zones.join(counts, "zone_id", "left").fillna(0, ["n_obs", "n_sensors"])
@@ -29,9 +28,9 @@ def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> Da
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level").where(_USABLE)
     points = tables.observations(spark, data_dir, "sensor_id", "IF(kind = 'noise', reading, NULL) AS noise").distinct()
     figures = join_points(points, areas.drop("admin_level")).groupBy("boundary_id").agg(
-        F.count("*").alias("n_obs"), F.count_distinct("sensor_id").alias("n_sensors"), F.avg("noise").alias(
-            "mean_noise"
-        )
+        F.count("*").alias("n_obs"),
+        F.count_distinct("sensor_id").alias("n_sensors"),
+        F.avg("noise").alias("mean_noise"),
     )
     filled = _with_area(areas).join(figures, "boundary_id", "left").fillna(0, ["n_obs", "n_sensors"])
     return filled.withColumn("density", F.try_divide("n_obs", "own_area")).drop("own_area")
@@ -50,9 +49,8 @@ def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = tables.districts(spark, data_dir).where(_USABLE)
     pieces = overlay(tables.shapes(spark, data_dir, "roads", "road_class"), areas)
     lengths = pieces.groupBy("b.boundary_id").agg(
-        F.sum("length").alias("road_length"), F.expr(
-            "sum(length) FILTER (WHERE a.road_class = 'highway') AS highway_length"
-        )
+        F.sum("length").alias("road_length"),
+        F.expr("sum(length) FILTER (WHERE a.road_class = 'highway') AS highway_length"),
     )
     return areas.select("boundary_id").join(lengths, "boundary_id", "left").fillna(0.0)
 
@@ -61,11 +59,11 @@ def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the land of each use in each level-3 area; a parcel on a border is split."""
     areas = tables.districts(spark, data_dir)
     pieces = overlay(tables.shapes(spark, data_dir, "parcels", "land_use").fillna("unknown"), areas)
-    totals = (
-        pieces.groupBy("b.boundary_id", "a.land_use").agg(F.sum("area").alias("area")).where(F.col("area") > _SLIVER)
-    )
     return (
-        totals.join(_with_area(areas), "boundary_id")
+        pieces.groupBy("b.boundary_id", "a.land_use")
+        .agg(F.sum("area").alias("area"))
+        .where(F.col("area") > _SLIVER)
+        .join(_with_area(areas), "boundary_id")
         .withColumn("share", F.try_divide("area", "own_area"))
         .drop("own_area")
     )
@@ -76,9 +74,8 @@ def approx_parcel_area_percentiles(spark: SparkSession, data_dir: str) -> DataFr
     percents = [10, 50, 90, 99]
     parcels = _with_area(tables.shapes(spark, data_dir, "parcels", "land_use").where(_USABLE)).fillna("unknown")
     sketched = parcels.groupBy("land_use").agg(
-        F.count("*").alias("n_parcels"), F.percentile_approx(
-            "own_area", [p / 100 for p in percents], 2000
-        ).alias("areas")
+        F.count("*").alias("n_parcels"),
+        F.percentile_approx("own_area", [p / 100 for p in percents], 2000).alias("areas"),
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(percents), "areas")).alias("percent", "area")
     return sketched.select("*", by_percent).select("land_use", "percent", "n_parcels", "area")

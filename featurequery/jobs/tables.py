@@ -101,9 +101,8 @@ def create_view(spark: SparkSession, data_dir: str, name: str, view: str) -> Non
 def layers(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Several tables as one, with the table's name in ``layer``, its id in ``feature_id``, and ``geometry``."""
     return union_all(
-        shapes(
-            spark, data_dir, name, f"'{name}' AS layer", f"{TABLES[name].schema.split()[0]} AS feature_id"
-        ) for name in names
+        shapes(spark, data_dir, name, f"'{name}' AS layer", f"{TABLES[name].schema.split()[0]} AS feature_id")
+        for name in names
     )
 
 

@@ -1,6 +1,7 @@
 """Cutting segments where others meet them, and telling what lies on either side of each piece.
 
 Predicates, clipped lengths and areas, unions, buffers and validity are all read off these pieces.
+Throughout, ``pq`` is the segment at hand and ``uv`` the one that meets it.
 """
 
 from typing import NamedTuple
@@ -42,11 +43,10 @@ class Pieces(NamedTuple):
 def contacts(a: Segments, b: Segments) -> tuple[np.ndarray, np.ndarray]:
     """The indices of all pairs of segments that share a point."""
     i, j = box_pairs(a.group, a.box(), b.group, b.box())
-    for swapped in (False, True):
-        p, q, u, v = a.start[i], a.end[i], b.start[j], b.end[j]
-        reaches = _straddles(u, v, p, q) if swapped else _straddles(p, q, u, v)
-        i, j = i[reaches], j[reaches]
-    return i, j
+    reaches = _straddles(a.start[i], a.end[i], b.start[j], b.end[j])
+    i, j = i[reaches], j[reaches]
+    reaches = _straddles(b.start[j], b.end[j], a.start[i], a.end[i])
+    return i[reaches], j[reaches]
 
 
 def box_pairs(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +64,7 @@ def ray_hits(probes: Segments, rings: Segments) -> tuple[np.ndarray, np.ndarray,
     x, y = probes.start.real, probes.start.imag
     i, j = box_pairs(probes.group, np.array([x, y, np.full_like(x, np.inf), y]), rings.group, rings.box())
     p, q, u, v = probes.start[i], probes.end[i], rings.start[j], rings.end[j]
+    # A ray starts at p, moved a hair toward q and then a far smaller step aside. Each move settles remaining ties.
     side = np.sign(exact.determinant(u, v, p))
     on_line = side == 0
     side[on_line] = np.sign(exact.determinant(u[on_line], v[on_line], q[on_line]))
@@ -103,6 +104,7 @@ def split(
     ring_weight = (cutters.dim[j] == 2) * (1 if weight is None else weight[j])
     low, high, zero = np.minimum(u, v), np.maximum(u, v), np.zeros(len(i), np.int64)
 
+    # A cutter from the side changes the winding number on each side of the segment that it reaches.
     vertex = np.where(u_side == 0, u, v)
     crossing = Pieces(
         segment=i,
@@ -114,6 +116,7 @@ def split(
     )
     steps = [_take(crossing, np.sign(p_side) * np.sign(q_side) < 0)]
 
+    # A cutter along the segment counts from its nearer tip to its farther one.
     forward, collinear = p < q, (u_side == 0) & (v_side == 0) & (u != v)
     for tip, step in ((np.where(forward, low, high), 1), (np.where(forward, high, low), -1)):
         overlap = Pieces(i, np.abs(tip - p) / np.abs(q - p), np.array([tip, tip]), zero, zero, step * counts_along)
@@ -123,10 +126,8 @@ def split(
     from_start = collinear & counts_along & np.where(forward, (low <= p) & (p < high), (low < p) & (p <= high))
     left, right = windings(segments, cutters, weight)
     along = np.bincount(i[from_start], minlength=count)
-    return _accumulate(
-        [Pieces(np.arange(count), np.zeros(count), np.array([segments.start] * 2), left, right, along), *steps],
-        segments,
-    )
+    outset = Pieces(np.arange(count), np.zeros(count), np.array([segments.start] * 2), left, right, along)
+    return _accumulate([outset, *steps], segments)
 
 
 def _accumulate(batches: list[Pieces], segments: Segments) -> Pieces:
@@ -152,6 +153,7 @@ def _take(pieces: Pieces, selection: np.ndarray) -> Pieces:
 
 
 def _straddles(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Whether ``uv`` reaches the line through ``p`` and ``q``."""
     return np.sign(exact.determinant(p, q, u)) * np.sign(exact.determinant(p, q, v)) <= 0
 
 

@@ -8,17 +8,26 @@ from fractions import Fraction
 
 import numpy as np
 
+_SMALLEST, _LARGEST = 1e-100, 1e100
+
+
+def in_range(coordinates: np.ndarray) -> np.ndarray:
+    """Pull absurd magnitudes to where products neither overflow nor vanish, so that they cannot fail a job."""
+    magnitude = np.abs(coordinates)
+    if _SMALLEST <= magnitude.min(initial=1) and magnitude.max(initial=1) <= _LARGEST:
+        return coordinates
+    return np.where(magnitude < _SMALLEST, 0.0, np.clip(coordinates, -_LARGEST, _LARGEST))
+
 
 def determinant(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Twice the area of the triangles ``abc``, positive if anticlockwise: the exact sign and nine digits."""
     ab, ac = b - a, c - a
     left, right = ab.real * ac.imag, ab.imag * ac.real
     value = left - right
-    unsure = np.flatnonzero(~(np.abs(value) >= 1e-6 * (np.abs(left) + np.abs(right))) & (b != c))
+    unsure = np.flatnonzero((np.abs(value) < 1e-6 * (np.abs(left) + np.abs(right))) & (b != c))
     if len(unsure):
         (a, b, c), unit = _integers(a[unsure], b[unsure], c[unsure])
-        largest = unit**2 << 1000
-        value[unsure] = np.clip(_cross(b - a, c - a), -largest, largest) / unit**2
+        value[unsure] = _cross(b - a, c - a) / unit**2
     return value
 
 

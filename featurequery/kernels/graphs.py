@@ -29,13 +29,11 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def local_distances(links: pa.Table, entries: pa.Table) -> dict[tuple[float, float], float]:
     """Dijkstra's search over two-way links from entry nodes of known distance; infinite for nodes out of reach."""
     neighbours = defaultdict(list)
-    for x1, y1, x2, y2, length in zip(*links.select(["x1", "y1", "x2", "y2", "length"]).to_pydict().values()):
+    for x1, y1, x2, y2, length in _rows(links, "x1", "y1", "x2", "y2", "length"):
         neighbours[x1, y1].append(((x2, y2), length))
         neighbours[x2, y2].append(((x1, y1), length))
     distances = dict.fromkeys(neighbours, math.inf)
-    queue = sorted(
-        (distance, (x, y)) for x, y, distance in zip(*entries.select(["x", "y", "distance"]).to_pydict().values())
-    )
+    queue = sorted((distance, (x, y)) for x, y, distance in _rows(entries, "x", "y", "distance"))
     while queue:
         distance, node = heapq.heappop(queue)
         if distance < distances[node]:
@@ -49,7 +47,7 @@ def local_distances(links: pa.Table, entries: pa.Table) -> dict[tuple[float, flo
 def settle_entries(links: pa.Table, entries: pa.Table) -> pa.Table:
     """The entries of a block with the distances that its links allow."""
     distances = local_distances(links, entries)
-    settled = [distances[node] for node in zip(entries["x"].to_pylist(), entries["y"].to_pylist())]
+    settled = [distances[node] for node in _rows(entries, "x", "y")]
     return entries.drop_columns("distance").append_column("distance", pa.array(settled, pa.float64()))
 
 
@@ -58,3 +56,7 @@ def settle_nodes(links: pa.Table, entries: pa.Table) -> pa.Table:
     distances = local_distances(links, entries)
     x, y = zip(*distances)
     return pa.table({"x": x, "y": y, "distance": list(distances.values())})
+
+
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in columns))

@@ -17,9 +17,8 @@ class BoxTree:
         for depth in range(max(count // smallest_leaf, 1).bit_length()):
             self.first = np.arange(2**depth) * count // 2**depth
             self.sizes = np.diff(self.first, append=count)
-            lows, highs = np.minimum.reduceat(low[:, order], self.first, 1), np.maximum.reduceat(
-                high[:, order], self.first, 1
-            )
+            lows = np.minimum.reduceat(low[:, order], self.first, axis=1)
+            highs = np.maximum.reduceat(high[:, order], self.first, axis=1)
             self.levels.append((lows, highs))
             node, _ = expand(self.sizes)
             order = order[np.lexsort((low[np.argmax(highs - lows, axis=0)[node], order], node))]
@@ -60,9 +59,8 @@ def nearest(points: pa.Table, tree: BoxTree, k: int) -> pa.Table:
         order = np.lexsort((target, gap, point))
         _, place = expand(np.diff(np.flatnonzero(changes(point)), append=len(point)))
         best, rank = order[place < k], place[place < k].astype(np.int32) + 1
-        found.append(
-            pa.table({"point": some["point"].take(point[best]), "rank": rank, "target": target[best], "gap": gap[best]})
-        )
+        ids = some["point"].take(point[best])
+        found.append(pa.table({"point": ids, "rank": rank, "target": target[best], "gap": gap[best]}))
     return pa.concat_tables(found)
 
 

@@ -70,9 +70,8 @@ def assemble(edges: Segments) -> Polygons:
     i, j, turns = cutting.ray_hits(holes, shells)
     pairs, pair = np.unique(holes.path[i] * len(rings) + shells.path[j], return_inverse=True)
     hole, around = np.divmod(pairs[np.bincount(pair, turns[0]) > 0], len(rings))
-    area = np.bincount(
-        edges.path, (np.conj(edges.start - edges.start[first][edges.path]) * (edges.end - edges.start)).imag
-    )
+    from_first = edges.start - edges.start[first][edges.path]
+    area = np.bincount(edges.path, (np.conj(from_first) * (edges.end - edges.start)).imag)
     smallest_first = np.lexsort((area[around], hole))
     innermost = smallest_first[changes(hole[smallest_first])]
     shell = np.arange(len(rings))

@@ -76,15 +76,19 @@ def _walk_paths(
     found.meet[own.group[i[weight[j] == 1]]] = True
     pieces = cutting.split(own, cutters, (i, j), (weight[j] == 1) & (cutters.dim[j] == 1), weight)
     row, _, dim, start, end = own.take(pieces.segment)
-    (own_left, left), (own_right, right) = (np.array(np.divmod(side, _OWN)) > 0 for side in (pieces.left, pieces.right))
+    left, right = pieces.left % _OWN > 0, pieces.right % _OWN > 0
+    own_left, own_right = pieces.left >= _OWN, pieces.right >= _OWN
     ring, covered = dim == 2, left | right | (pieces.along > 0)
 
+    # A line is interior unless it runs along a ring. A ring has its own interior on the left, and on the right
+    # its exterior unless a sibling lies there.
     np.maximum.at(found.interior, row[~ring & covered & (left == right) & (own_left == own_right)], 1)
     found.interior[row[ring & left]] = 2
     found.a_beyond[row[np.where(ring, ~left, ~covered)]] = True
     found.b_beyond[row[right & ~own_right]] = True
 
     np.add.at(found.length, row, covered * pieces.share * np.abs(end - start))
+    # The common area is summed along its outline. A stretch that both rings share counts for the first only.
     bounds_overlap = ring & left & (right | owns_shared)
     swept = (np.conj(start - origin[row]) * (end - start)).imag / 2
     np.add.at(found.area, row, bounds_overlap * pieces.share * swept)

@@ -27,28 +27,8 @@ def buffer(paths: Paths, distance: np.ndarray) -> pa.Array:
     See Chen and McMains, "Polygon offsetting by computing winding numbers", 2005.
     """
     segments = paths.segments(paths.row)
-    segments = segments.take((segments.dim == 2) | (distance[segments.group] > 0))
-    walk = segments.join(segments.take(np.flatnonzero(segments.dim == 1)[::-1]).reverse(True))
-    walk = walk.take(np.argsort(walk.path, kind="stable"))
-    walk = _bridge_dents(walk._replace(path=np.cumsum(changes(walk.path) | (walk.dim == 0))), distance)
-    onward, radius = walk.end[_next_in_ring(walk.path)], distance[walk.group]
-    arriving, leaving = np.where(walk.dim == 0, 1j, walk.end - walk.start), onward - walk.end
-    turn = np.arctan2(exact.determinant(walk.start, walk.end, onward) + 0.0, (np.conj(arriving) * leaving).real)
-    turn[walk.dim == 0] = 2 * np.pi
-
-    # The curve swings around an outer corner and passes through an inner one, unless a single point will do.
-    outer = turn * radius > 0
-    setback = np.abs(radius) * np.maximum(np.abs(np.tan(turn / 2)), np.abs(np.sin(turn)))
-    sharp = np.where(outer, np.abs(turn) < _SLIGHT_BEND, 2 * setback < np.minimum(np.abs(arriving), np.abs(leaving)))
-    steps = np.where(sharp, 0, np.where(outer, np.ceil(np.abs(turn) / _ARC_STEP), 2)).astype(np.int64)
-    corner, step = expand(steps + 1)
-    swing = np.exp(1j * turn[corner] * np.where(sharp[corner], 0.5, step / steps[corner]))
-    reach = np.where(sharp, radius / np.cos(turn / 2), radius)[corner] * (outer[corner] | (step != 1))
-    points = walk.end[corner] - 1j * (arriving / np.abs(arriving))[corner] * swing * reach
-
-    distinct = (walk.dim[corner] > 0) | (step > 0)
-    curve, points = walk.take(corner[distinct]), points[distinct]
-    curve = curve._replace(dim=np.full_like(curve.dim, 2), start=points, end=points[_next_in_ring(curve.path)])
+    walk = _closed_walks(segments.take((segments.dim == 2) | (distance[segments.group] > 0)))
+    curve = _offset_curve(_bridge_dents(walk, distance), distance)
     return _to_parts(outline.trace(curve), len(distance))
 
 
@@ -88,8 +68,7 @@ def simplify(paths: Paths, tolerance: np.ndarray) -> pa.Array:
     while len(undecided):
         anchors = np.flatnonzero(kept)
         gap, owner = np.searchsorted(anchors, undecided), path[undecided]
-        offset, chord = points[undecided] - points[anchors[gap - 1]], points[anchors[gap]] - points[anchors[gap - 1]]
-        distance = np.nan_to_num(np.abs(offset - chord * np.where(chord == 0, 0, np.clip((offset / chord).real, 0, 1))))
+        distance = _distance_to_chord(points[undecided], points[anchors[gap - 1]], points[anchors[gap]])
         farthest = _first_largest(distance, gap)
         chosen = farthest[distance[farthest] > tolerance[paths.row[owner[farthest]]]]
         too_few = (paths.dim[owner] == 2) & (np.bincount(path[anchors])[owner] < 4)
@@ -99,6 +78,20 @@ def simplify(paths: Paths, tolerance: np.ndarray) -> pa.Array:
     return nest(points[kept], np.bincount(path[kept]), paths.nesting)
 
 
+def _distance_to_chord(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    offset, chord = points - start, end - start
+    along = np.where(chord == 0, 0, np.clip((offset / chord).real, 0, 1))
+    return np.nan_to_num(np.abs(offset - along * chord), nan=np.inf)
+
+
+def _closed_walks(segments: Segments) -> Segments:
+    """Rings as they are, lines there and back, and each point on its own, numbered in ``path``."""
+    way_back = segments.take(np.flatnonzero(segments.dim == 1)[::-1]).reverse(True)
+    walk = segments.join(way_back)
+    walk = walk.take(np.argsort(walk.path, kind="stable"))
+    return walk._replace(path=np.cumsum(changes(walk.path) | (walk.dim == 0)))
+
+
 def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
     """Drop inner corners that the buffer cannot reach into; they would only add crossings to the offset curve."""
     for parity in cycle((0, 1)):
@@ -108,11 +101,35 @@ def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
         dent[dent] = exact.determinant(walk.start[dent], walk.end[dent], onward[dent]) * radius[dent] < 0
         if not dent.any():
             return walk
+        # Neighbouring corners must not go in the same pass.
         dent[parity::2] = False
         dent &= ~dent[following]
-        walk = walk._replace(end=np.where(dent, onward, walk.end)).take(
-            np.delete(np.arange(len(dent)), following[dent])
-        )
+        remaining = np.delete(np.arange(len(dent)), following[dent])
+        walk = walk._replace(end=np.where(dent, onward, walk.end)).take(remaining)
+
+
+def _offset_curve(walk: Segments, distance: np.ndarray) -> Segments:
+    """The walk moved to its right. It swings around outer corners and passes through inner ones."""
+    onward, radius = walk.end[_next_in_ring(walk.path)], distance[walk.group]
+    arriving, leaving = np.where(walk.dim == 0, 1j, walk.end - walk.start), onward - walk.end
+    # Adding zero drops the sign of -0.0, so that the end of a line always turns left.
+    turn = np.arctan2(exact.determinant(walk.start, walk.end, onward) + 0.0, (np.conj(arriving) * leaving).real)
+    turn[walk.dim == 0] = 2 * np.pi
+
+    # A single point will do for a slight bend, and for an inner corner whose sides are long enough to meet.
+    outer = turn * radius > 0
+    setback = np.abs(radius) * np.maximum(np.abs(np.tan(turn / 2)), np.abs(np.sin(turn)))
+    sharp = np.where(outer, np.abs(turn) < _SLIGHT_BEND, 2 * setback < np.minimum(np.abs(arriving), np.abs(leaving)))
+    steps = np.where(sharp, 0, np.where(outer, np.ceil(np.abs(turn) / _ARC_STEP), 2)).astype(np.int64)
+
+    corner, step = expand(steps + 1)
+    swing = np.exp(1j * turn[corner] * np.where(sharp[corner], 0.5, step / steps[corner]))
+    reach = np.where(sharp, radius / np.cos(turn / 2), radius)[corner] * (outer[corner] | (step != 1))
+    points = walk.end[corner] - 1j * (arriving / np.abs(arriving))[corner] * swing * reach
+
+    distinct = (walk.dim[corner] > 0) | (step > 0)
+    curve, points = walk.take(corner[distinct]), points[distinct]
+    return curve._replace(dim=np.full_like(curve.dim, 2), start=points, end=points[_next_in_ring(curve.path)])
 
 
 def _to_parts(edges: Segments, groups: int, *outer_nesting: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import jsontext
 from featurequery.functions.jsontext import is_string, members, pick, string_value
-from featurequery.functions.sqltext import all_of, let, lookup
+from featurequery.functions.sqltext import all_of, lookup
 from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import stage
@@ -40,55 +40,13 @@ def read_catalog(documents: DataFrame) -> DataFrame:
     That is its ``alias``, ``provider_name`` and ``max_page_size``, and its ``collections``, each with
     a ``name``, ``has_geometry`` and ``fields`` as ``(name, spark_type)`` in order of name.
     """
-    parsed = with_once(
-        documents, doc=pick(jsontext.mark("body"), ["name", "alias", "fields", "geometry_types", "config"])
-    )
-    definition = f"named_struct('name', field.key, 'is', {pick('field.value', ['title', 'type', 'format'])})"
-    parsed = with_once(
-        parsed,
-        declared=f"""transform({members("doc.fields")}, listed ->
-            named_struct('name', listed.key, 'fields', transform({members("listed.value")}, field -> {definition})))""",
-        geometries=members("doc.geometry_types"),
-        config=pick("doc.config", ["provider_name", "url", "max_page_size"]),
-    )
-    max_page_size = let(
-        {
-            "size": f"double({jsontext.number_text('config.max_page_size')})"
-        }, "IF(size = rint(size), try_cast(size AS INT), NULL)"
-    )
-    sound_field = all_of(
-        [
-            is_string("field.is.title"),
-            is_string("field.is.type"),
-            f"field.is.format IS NULL OR {is_string('field.is.format')}",
-        ]
-    )
-    sound_config = all_of([is_string("config.provider_name"), is_string("config.url"), f"{max_page_size} IS NOT NULL"])
-    readable = all_of(
-        [
-            is_string("doc.name"),
-            is_string("doc.alias"),
-            f"forall(declared, listed -> forall(listed.fields, field -> {sound_field}))",
-            f"forall(geometries, listed -> {is_string('listed.value')})",
-            f"doc.config IS NULL OR {sound_config}",
-        ]
-    )
-    declared_type = string_value("field.is.type")
-    spark_type = f"""IF({declared_type} = 'string' AND {string_value("field.is.format")} = 'date-time',
-                        'timestamp', coalesce({lookup(declared_type, _SPARK_TYPES)}, 'dropped'))"""
-    collections = f"""transform(array_union(declared.name, geometries.key), collection -> named_struct(
-        'name', collection,
-        'has_geometry', exists(geometries, listed ->
-            listed.key = collection AND {string_value("listed.value")} != 'none'),
-        'fields', sort_array(transform(flatten(filter(declared, listed -> listed.name = collection).fields),
-                                       field -> named_struct('name', field.name, 'spark_type', {spark_type})))))"""
     declarations = {
         "alias": string_value("doc.alias"),
         "provider_name": string_value("config.provider_name"),
-        "max_page_size": max_page_size,
-        "collections": collections,
+        "max_page_size": _max_page_size(),
+        "collections": _collections(),
     }
-    return with_once(parsed, readable=f"({readable}) IS TRUE").selectExpr(
+    return with_once(_taken_apart(documents), readable=f"({_is_readable()}) IS TRUE").selectExpr(
         *DATASET_KEY, "readable", *(f"IF(readable, {sql}, NULL) AS {name}" for name, sql in declarations.items())
     )
 
@@ -118,9 +76,8 @@ def collection_schema(documents: DataFrame, project: str, dataset: str, collecti
         raise DatasetError(f"The metadata document of dataset {dataset!r} in project {project!r} is unreadable.")
     for listed in found.collections:
         if listed.name == collection:
-            return CollectionSchema(
-                {name: kind for name, kind in listed.fields if kind != "dropped"}, listed.has_geometry
-            )
+            kept = {name: spark_type for name, spark_type in listed.fields if spark_type != "dropped"}
+            return CollectionSchema(kept, listed.has_geometry)
     return CollectionSchema({}, has_geometry=False)
 
 
@@ -153,3 +110,50 @@ def resolve_scans(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     return judged.selectExpr(
         *scans.columns, "status", *(f"IF(status = 'ok', {sql}, NULL) AS {name}" for name, sql in effective.items())
     )
+
+
+def _taken_apart(documents: DataFrame) -> DataFrame:
+    """Add the marked members of the body as ``doc``, and below them ``declared``, ``geometries`` and ``config``."""
+    top_level = pick(jsontext.mark("body"), ["name", "alias", "fields", "geometry_types", "config"])
+    field = f"named_struct('name', field.key, 'spec', {pick('field.value', ['title', 'type', 'format'])})"
+    return with_once(
+        with_once(documents, doc=top_level),
+        declared=f"""transform({members("doc.fields")}, listed ->
+            named_struct('name', listed.key, 'fields', transform({members("listed.value")}, field -> {field})))""",
+        geometries=members("doc.geometry_types"),
+        config=pick("doc.config", ["provider_name", "url", "max_page_size"]),
+    )
+
+
+def _is_readable() -> str:
+    sound_field = all_of(
+        is_string("field.spec.title"),
+        is_string("field.spec.type"),
+        f"field.spec.format IS NULL OR {is_string('field.spec.format')}",
+    )
+    sound_config = all_of(is_string("config.provider_name"), is_string("config.url"), f"{_max_page_size()} IS NOT NULL")
+    return all_of(
+        is_string("doc.name"),
+        is_string("doc.alias"),
+        f"forall(declared, listed -> forall(listed.fields, field -> {sound_field}))",
+        f"forall(geometries, listed -> {is_string('listed.value')})",
+        f"doc.config IS NULL OR {sound_config}",
+    )
+
+
+def _max_page_size() -> str:
+    number = f"double({jsontext.number_text('config.max_page_size')})"
+    return f"IF({number} = rint({number}), try_cast({number} AS INT), NULL)"
+
+
+def _collections() -> str:
+    """Every collection that has fields or a geometry type."""
+    declared_type = string_value("field.spec.type")
+    spark_type = f"""IF({declared_type} = 'string' AND {string_value("field.spec.format")} = 'date-time',
+                        'timestamp', coalesce({lookup(declared_type, _SPARK_TYPES)}, 'dropped'))"""
+    return f"""transform(array_union(declared.name, geometries.key), collection -> named_struct(
+        'name', collection,
+        'has_geometry', exists(geometries, listed ->
+            listed.key = collection AND {string_value("listed.value")} != 'none'),
+        'fields', sort_array(transform(flatten(filter(declared, listed -> listed.name = collection).fields),
+                                       field -> named_struct('name', field.name, 'spark_type', {spark_type})))))"""

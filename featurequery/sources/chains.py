@@ -37,9 +37,9 @@ def endings(starts: DataFrame, pages: DataFrame, walked: DataFrame) -> DataFrame
     or part of a loop.
     """
     totals = walked.groupBy("scan_id").agg(
-        F.count("*").alias("n_pages"), F.sum("n_features").alias("n_features"), F.max_by("next_href", "page_no").alias(
-            "href"
-        )
+        F.count("*").alias("n_pages"),
+        F.sum("n_features").alias("n_features"),
+        F.max_by("next_href", "page_no").alias("href"),
     )
     ended = starts.join(totals, "scan_id", "left").selectExpr(
         "scan_id",

@@ -12,7 +12,6 @@ from featurequery.plans.columns import first_per_key, with_once
 
 PAGE_KEY = ("scan_id", "href")
 
-_LINK_MEMBERS = ("href", "rel", "title")
 _FEATURES_DDL = "ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
 _LINKS_DDL = "ARRAY<STRUCT<href: STRING, rel: STRING, title: STRING>>"
 
@@ -42,6 +41,7 @@ def decode(documents: DataFrame) -> DataFrame:
         f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
     )
     read = with_once(parsed, _features=f"transform(_page.features, feature -> {feature})")
+    complete_link = all_of(is_string("link.href"), is_string("link.rel"), is_string("link.title"))
     judged = with_once(
         read,
         reason=f"""CASE
@@ -50,8 +50,7 @@ def decode(documents: DataFrame) -> DataFrame:
                 THEN 'feature without properties'
             WHEN exists(zip_with(_page.features, _features, (text, read) ->
                 text.geometry IS NOT NULL AND read.geometry IS NULL), lost -> lost) THEN 'unreadable geometry'
-            WHEN NOT forall(_page.links, link -> {all_of(is_string(f"link.{name}") for name in _LINK_MEMBERS)})
-                THEN 'incomplete link' END""",
+            WHEN NOT forall(_page.links, link -> {complete_link}) THEN 'incomplete link' END""",
         _next=f"get(filter(_page.links, link -> {string_value('link.rel')} = 'next'), 0).href",
     )
     return judged.selectExpr(

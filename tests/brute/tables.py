@@ -162,9 +162,8 @@ def read_page(body):
         require(all(isinstance(f, dict) and isinstance(f.get("properties"), dict) for f in page["features"]))
         require(all(has_strings(link, "href", "rel", "title") for link in page.get("links") or []))
         features = [
-            (
-                f["properties"], None if f.get("geometry") is None else formats.geometry_of(f["geometry"])
-            ) for f in page["features"]
+            (f["properties"], None if f.get("geometry") is None else formats.geometry_of(f["geometry"]))
+            for f in page["features"]
         ]
     except ValueError:
         return None

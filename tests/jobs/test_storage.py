@@ -64,8 +64,7 @@ def test_export_feature_pages(run, data, tmp_path):
 
 def test_export_and_reload_feature_lines(run, data):
     expected = [
-        (
-            p.id, p.capacity, p.category, p.is_open, p.name, p.rating, p.updated_at, *(p.position or [None] * 2)
-        ) for p in data.rows("places")
+        (p.id, p.capacity, p.category, p.is_open, p.name, p.rating, p.updated_at, *(p.position or [None] * 2))
+        for p in data.rows("places")
     ]
     assert_same_rows(run(storage.export_and_reload_feature_lines), expected)

@@ -125,6 +125,12 @@ def test_buffers_that_shrink_or_have_nothing_to_widen(spark):
     assert [tuple(row) for row in areas] == [pytest.approx((4, 16)), (0, 12), (0, 0), (0, 0), (None, None)]
 
 
+def test_absurd_coordinates_do_not_fail_a_job(spark):
+    bowties = [f"POLYGON ((0 0, {far} {far}, {far} 0, 0 {far}, 0 0))" for far in ("1e-300", "1e200", "-1.7e308")]
+    checks = "ST_IsValid(geometry), ST_IsValid(ST_MakeValid(geometry)), ST_IsValid(ST_Buffer(geometry, 1))"
+    assert {tuple(row) for row in select(spark, checks, bowties)} == {(False, True, True)}
+
+
 def test_accessors(spark):
     statement = """
         SELECT ST_AsGeoJSON(ST_Point(1, 2)), ST_X(ST_Centroid(line)), ST_Y(ST_Centroid(line)), ST_Length(line),
