@@ -24,7 +24,8 @@ def to_instant(text: str) -> str:
     """The timestamp that a date-time text names; null for any other text."""
     pattern = rf"r'\A{_DATE_TIME}\z'"
     instant = let(
-        {"field": f"split(regexp_replace({text}, {pattern}, '$1,$2,$3,0$4,$5,$6,0$7,0$8,0$9'), ',')"},
+        "field",
+        f"split(regexp_replace({text}, {pattern}, '$1,$2,$3,0$4,$5,$6,0$7,0$8,0$9'), ',')",
         """timestamp_micros(int(rpad(field[4], 6, '0')) + 1000000 * (
                86400L * unix_date(try_cast(field[0] AS DATE))
                + 3600 * int(field[1]) + 60 * int(field[2]) + least(int(field[3]), 59)

@@ -37,9 +37,10 @@ def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False)
     Numbers after x and y and unknown members are ignored. Set ``marked`` for a geometry that was
     taken from marked JSON.
     """
-    outermost = f"array({_node(text, '0', marked)})"
+    outermost = f"array(struct({_object(text, marked)} AS object, 0 AS depth))"
     nodes = _unfold(outermost) if COLLECTION in types else outermost
-    members = f"transform({nodes}, node -> {geometry.member('node.type', 'node.depth', _parts('node'))})"
+    member = geometry.member("node.object.type", "node.depth", _parts("node.object"))
+    members = f"transform({nodes}, node -> {member})"
     one_path = "|".join(f'{name}","coordinates":{path}' for name, path in _ONE_PATH.items() if name in types)
     numbers = f"replace(trim(BOTH '[]' FROM {_compact_coordinates(text)}), '],[', ',')"
     return f"""IF({_is_compact(text, one_path or "(?!)", marked)},
@@ -50,12 +51,11 @@ def read_point(text: str) -> str:
     """``[x, y]`` of a GeoJSON Point; null if the text is anything else, an empty Point included."""
     numbers = f"substring_index(substring_index({text}, '[', -1), ']', 1)"
     usual = f"CAST(slice(split({numbers}, ','), 1, 2) AS ARRAY<DOUBLE>)"
+    position = let("numbers", jsontext.parse("object.coordinates", "ARRAY<DOUBLE>"), _position("numbers"))
     general = let(
-        {
-            "object": jsontext.pick(jsontext.mark(text), ["type", "coordinates"]),
-            "numbers": jsontext.parse("object.coordinates", "ARRAY<DOUBLE>"),
-        },
-        f"IF({jsontext.string_value('object.type')} = 'Point', {_position('numbers')}, NULL)",
+        "object",
+        jsontext.pick(jsontext.mark(text), ["type", "coordinates"]),
+        f"IF({jsontext.string_value('object.type')} = 'Point', {position}, NULL)",
     )
     return f"IF({text} RLIKE r'{_USUAL_POINT}', {usual}, {general})"
 
@@ -84,55 +84,55 @@ def _compact_coordinates(text: str) -> str:
     return f"trim(TRAILING '}}' FROM substr({text}, instr({text}, '[')))"
 
 
-def _node(text: str, depth: str, marked: bool) -> str:
-    """One GeoJSON object as ``(type, depth, content)``; content is the text of its coordinates or geometries."""
+def _object(text: str, marked: bool) -> str:
+    """One GeoJSON object as ``(type, content)``, where content is the text of its coordinates or geometries."""
     general = let(
-        {"object": jsontext.pick(text if marked else jsontext.mark(text), ["type", "coordinates", "geometries"])},
-        f"""named_struct(
-            'type', {jsontext.string_value("object.type")}, 'depth', {depth},
-            'content', IF(endswith(object.type, '{COLLECTION}'), object.geometries, object.coordinates))""",
+        "object",
+        jsontext.pick(text if marked else jsontext.mark(text), ["type", "coordinates", "geometries"]),
+        f"""struct({jsontext.string_value("object.type")} AS type,
+                   IF(endswith(object.type, '{COLLECTION}'), object.geometries, object.coordinates) AS content)""",
     )
-    compact = f"named_struct('type', {_compact_type(text)}, 'depth', {depth}, 'content', {_compact_coordinates(text)})"
+    compact = f"struct({_compact_type(text)} AS type, {_compact_coordinates(text)} AS content)"
     return f"IF({_is_compact(text, _ANY_COORDINATES, marked)}, {compact}, {general})"
 
 
 def _unfold(outermost: str) -> str:
     """List the members of collections behind their collection, one level of nesting per step.
 
-    An unfolded collection is left with the content ``[]``, and an unreadable one with null.
+    An unfolded collection is left with the content ``[]``. An unreadable one gets an unreadable member.
     """
-    unfolded = let(
-        {"children": jsontext.parse("node.content", "ARRAY<STRING>")},
-        f"""concat(
-            array(named_struct('type', node.type, 'depth', node.depth, 'content', IF(children IS NULL, NULL, '[]'))),
-            transform(coalesce(children, array()), child -> {_node("child", "node.depth + 1", marked=True)}))""",
-    )
-    return let(
-        {"root": outermost},
-        f"""IF(root[0].type = '{COLLECTION}',
-               aggregate(sequence(0, regexp_count(root[0].content, '{COLLECTION}')), root, (nodes, step) ->
-                   flatten(transform(nodes, node ->
-                       IF(node.type = '{COLLECTION}' AND node.depth = step, {unfolded}, array(node))))),
-               root)""",
+    children = f"coalesce({jsontext.parse('node.object.content', 'ARRAY<STRING>')}, array(''))"
+    nested = let(
+        "family",
+        f"struct({children} AS children, node.depth + 1 AS depth)",
+        f"""zip_with(family.children, array_repeat(family.depth, size(family.children)),
+                     (child, depth) -> struct({_object("child", marked=True)} AS object, depth AS depth))""",
     )
+    emptied = f"struct(struct('{COLLECTION}' AS type, '[]' AS content) AS object, node.depth AS depth)"
+    unfolded = f"""IF(node.object.type = '{COLLECTION}' AND node.object.content != '[]',
+                      array_prepend({nested}, {emptied}), array(node))"""
+    steps = f"sequence(0, regexp_count(root[0].object.content, '{COLLECTION}'))"
+    all_levels = f"aggregate({steps}, root, (nodes, step) -> flatten(transform(nodes, node -> {unfolded})))"
+    return let("root", outermost, f"IF(root[0].object.type = '{COLLECTION}', {all_levels}, root)")
 
 
 def _position(numbers: str) -> str:
     return f"IF(size({numbers}) >= 2 AND forall({numbers}, v -> v IS NOT NULL), slice({numbers}, 1, 2), NULL)"
 
 
-def _parts(node: str) -> str:
-    """The parts of a node; null, or holding null, if its coordinates are not nested as its type needs."""
-    padded = f"concat(repeat('[', padding), {node}.content, repeat(']', padding))"
+def _parts(geojson_object: str) -> str:
+    """The parts of an object; null, or holding null, if its coordinates are not nested as its type needs."""
+    padded = "concat(repeat('[', given.padding), given.content, repeat(']', given.padding))"
+    nested = let(
+        "given",
+        f"struct({lookup(f'{geojson_object}.type', _PADDING)} AS padding, {geojson_object}.content AS content)",
+        f"struct(given.padding AS padding, {jsontext.parse(padded, f'ARRAY<{geometry.PARTS_DDL}>')} AS parts)",
+    )
+    # Text such as "[1,2],[3,4]" is no value of its own, but would pass inside the added brackets.
+    one_value = """(nested.padding < 1 OR size(nested.parts) = 1)
+        AND (nested.padding < 2 OR size(get(nested.parts, 0)) = 1)
+        AND (nested.padding < 3 OR size(get(get(nested.parts, 0), 0)) = 1)"""
     path = f"""IF(forall(positions, p -> size(p) = 2 AND p[0] IS NOT NULL AND p[1] IS NOT NULL),
                   flatten(positions), flatten(transform(positions, p -> {_position("p")})))"""
-    read_parts = let(
-        {
-            "padding": lookup(f"{node}.type", _PADDING),
-            "nested": jsontext.parse(padded, f"ARRAY<{geometry.PARTS_DDL}>"),
-        },
-        f"""IF((padding < 1 OR size(nested) = 1) AND (padding < 2 OR size(get(nested, 0)) = 1)
-                   AND (padding < 3 OR size(get(get(nested, 0), 0)) = 1),
-               transform(nested, part -> transform(part, positions -> {path})), NULL)""",
-    )
-    return f"IF({node}.content = '[]', {NO_PARTS}, {read_parts})"
+    flattened = f"IF({one_value}, transform(nested.parts, part -> transform(part, positions -> {path})), NULL)"
+    return f"IF({geojson_object}.content = '[]', {NO_PARTS}, {let('nested', nested, flattened)})"

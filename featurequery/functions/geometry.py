@@ -44,8 +44,6 @@ POLYGONAL = ("Polygon", "MultiPolygon")
 # A number that is finite and valid in both text formats, whatever its digits.
 PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,15}+)(?:\.\d++)?"
 
-_AXES = "array(filter(flat, (v, i) -> (i & 1) = 0), filter(flat, (v, i) -> (i & 1) = 1))"
-
 
 def member(type_name: str, depth: str, parts: str) -> str:
     """One entry of ``members``."""
@@ -68,27 +66,23 @@ def from_members(members: str, types: Collection[str] = ALL_TYPES) -> str:
     and a ring has four or more and ends on its first.
     """
     allowed = ", ".join(f"'{name}'" for name in types)
-    well_formed = """forall(entries, entry -> entry.dim IS NOT NULL AND forall(entry.parts, part ->
-        size(part) > 0 AND forall(part, xy -> size(xy) >= shiftleft(2, entry.dim)
-            AND (entry.dim < 2 OR (xy[0] = element_at(xy, -2) AND xy[1] = element_at(xy, -1))))))"""
-    measured = let(
-        {
-            "flat": "flatten(flatten(flatten(entries.parts)))",
-            "axes": _AXES,
-        },
-        f"""IF(array_contains(flat, double('inf')) OR array_contains(flat, double('-inf')),
-               NULL, {with_extent("entries[0].type", "entries", "axes[0]", "axes[1]")})""",
-    )
-    return let({"entries": members}, f"IF(entries[0].type IN ({allowed}) AND {well_formed}, {measured}, NULL)")
+    sound = f"""entries[0].type IN ({allowed}) AND forall(entries, entry ->
+        forall(entry.parts, part -> size(part) > 0) AND CASE entry.dim
+            WHEN 2 THEN forall(flatten(entry.parts), xy -> size(xy) >= 8 AND slice(xy, 1, 2) = slice(xy, -2, 2))
+            WHEN 1 THEN forall(flatten(entry.parts), xy -> size(xy) >= 4)
+            WHEN 0 THEN forall(flatten(entry.parts), xy -> size(xy) >= 2)
+            WHEN -1 THEN true END)"""
+    flat = "flatten(flatten(flatten(entries.parts)))"
+    measured = _measured(let("entries", members, f"IF({sound}, struct(entries, {axes(flat)} AS axes), NULL)"))
+    finite = "greatest(-shape.xmin, -shape.ymin, shape.xmax, shape.ymax, 0) < double('inf')"
+    return let("shape", measured, f"IF(shape.type IS NOT NULL AND {finite}, shape, NULL)")
 
 
 def from_path(type_name: str, numbers: str) -> str:
     """A geometry of one path from its comma-separated coordinates, which are already known to be sound."""
-    members = f"array({member('name', '0', 'array(array(flat))')})"
-    return let(
-        {"name": type_name, "flat": f"CAST(split({numbers}, ',') AS ARRAY<DOUBLE>)", "axes": _AXES},
-        with_extent("name", members, "axes[0]", "axes[1]"),
-    )
+    path = f"struct({type_name} AS type, CAST(split({numbers}, ',') AS ARRAY<DOUBLE>) AS xy)"
+    members = f"array({member('path.type', '0', 'array(array(path.xy))')})"
+    return _measured(let("path", path, f"struct({members} AS entries, {axes('path.xy')} AS axes)"))
 
 
 def from_xy(x: str, y: str) -> str:
@@ -101,7 +95,7 @@ def from_xy(x: str, y: str) -> str:
 def from_polygons(parts: str) -> str:
     """A Polygon, or a MultiPolygon if there are several parts; null if ``parts`` is."""
     polygons = member("IF(size(polygons) > 1, 'MultiPolygon', 'Polygon')", "0", "polygons")
-    return from_members(let({"polygons": parts}, f"array({polygons})"))
+    return from_members(let("polygons", parts, f"array({polygons})"))
 
 
 def is_usable(geometry: str) -> str:
@@ -115,10 +109,14 @@ def read_status(text: str, geometry: str, usable: str = "'ok'") -> str:
                     WHEN {is_usable(geometry)} THEN {usable} ELSE 'empty' END"""
 
 
-def paths(geometry: str) -> str:
-    """Every path of a geometry as ``(dim, hole, xy)``."""
-    return f"""flatten(transform({geometry}.members, entry -> flatten(transform(entry.parts, part ->
-        transform(part, (xy, n) -> named_struct('dim', entry.dim, 'hole', entry.dim = 2 AND n > 0, 'xy', xy))))))"""
+def parts_of(geometry: str, lowest_dim: int) -> str:
+    """The parts of all members of at least this dimension; with 2, the polygons."""
+    return f"flatten(filter({geometry}.members, entry -> entry.dim >= {lowest_dim}).parts)"
+
+
+def axes(coordinates: str) -> str:
+    """The array of all x and the array of all y."""
+    return f"array(filter({coordinates}, (v, i) -> (i & 1) = 0), filter({coordinates}, (v, i) -> (i & 1) = 1))"
 
 
 def dimension(geometry: str) -> str:
@@ -132,7 +130,7 @@ def position_count(geometry: str) -> str:
 
 
 def hole_count(geometry: str) -> str:
-    return f"array_size(filter({paths(geometry)}, path -> path.hole))"
+    return let("polygons", parts_of(geometry, 2), "array_size(flatten(polygons)) - array_size(polygons)")
 
 
 def extents_meet(a: str, b: str) -> str:
@@ -156,16 +154,21 @@ def z_order(x: str, y: str) -> str:
 def coordinates_text(parts: str, position: str, unwrapped: str) -> str:
     """Parts as JSON lists, with each position spelled by a template of ``$1`` and ``$2`` and outer brackets cut off."""
     paired = rf"regexp_replace(to_json({parts}), r'([-.\dE]++),([-.\dE]++)', '{position}')"
-    return let({"lists": paired, "cut": unwrapped}, "substr(lists, cut + 1, length(lists) - 2 * cut)")
+    lists = f"struct({paired} AS text, {unwrapped} AS cut)"
+    return let("lists", lists, "substr(lists.text, lists.cut + 1, length(lists.text) - 2 * lists.cut)")
 
 
 def nested_text(geometry: str, *, opening: str, closing: str, separator: str, plain: str) -> str:
     """Spell a geometry with its nesting restored. ``plain`` spells one ``entry`` that has no members."""
-    spelled = let(
-        {"next_depth": "get(entries, n + 1).depth"},
-        f"""IF(next_depth > entry.depth, '{opening}', concat(
-               {plain},
-               repeat('{closing}', entry.depth - coalesce(next_depth, 0)),
-               IF(next_depth IS NULL, '', '{separator}')))""",
+    spelled = f"""IF(next_depth > entry.depth, '{opening}', concat(
+        {plain},
+        repeat('{closing}', entry.depth - coalesce(next_depth, 0)),
+        IF(next_depth IS NULL, '', '{separator}')))"""
+    each = f"zip_with(entries, slice(entries.depth, 2, size(entries)), (entry, next_depth) -> {spelled})"
+    return let("entries", f"{geometry}.members", f"array_join({each}, '')")
+
+
+def _measured(entries_and_axes: str) -> str:
+    return let(
+        "read", entries_and_axes, with_extent("read.entries[0].type", "read.entries", "read.axes[0]", "read.axes[1]")
     )
-    return let({"entries": f"{geometry}.members"}, f"array_join(transform(entries, (entry, n) -> {spelled}), '')")

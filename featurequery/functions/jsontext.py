@@ -40,7 +40,8 @@ def parse(text: str, ddl: str) -> str:
     """
     envelope = string(f"value ARRAY<{ddl}>, closed BOOLEAN, corrupt STRING")
     return let(
-        {"parsed": f"""from_json(concat('{{"value":[', {text}, '],"closed":true}}'), {envelope}, {_STRICT})"""},
+        "parsed",
+        f"""from_json(concat('{{"value":[', {text}, '],"closed":true}}'), {envelope}, {_STRICT})""",
         "IF(parsed.corrupt IS NULL AND parsed.closed AND size(parsed.value) = 1, parsed.value[0], NULL)",
     )
 
@@ -56,7 +57,8 @@ def pick(marked: str, names: Iterable[str]) -> str:
 def members(marked: str) -> str:
     """All members of a marked object as ``(key, value)``, the last of each name; null if it is no object."""
     return let(
-        {"pairs": f"map_entries({parse(marked, 'MAP<STRING, STRING>')})"},
+        "pairs",
+        f"map_entries({parse(marked, 'MAP<STRING, STRING>')})",
         """IF(size(array_distinct(pairs.key)) = size(pairs), pairs,
               filter(pairs, (pair, i) -> NOT array_contains(slice(pairs.key, i + 2, size(pairs)), pair.key)))""",
     )

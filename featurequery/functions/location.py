@@ -80,6 +80,6 @@ def _exact_sign(products: list[tuple[str, str]]) -> str:
     partial_products = "array(p[0] * q[0], p[0] * q[1], p[1] * q[0], p[1] * q[1])"
     terms = f"flatten(zip_with({firsts}, {seconds}, (p, q) -> {partial_products}))"
     error = "(carry[0] - (rounded - (rounded - carry[0]))) + (part - (rounded - carry[0]))"
-    add_part = let({"rounded": "carry[0] + part"}, f"concat(array(rounded, {error}), slice(carry, 2, size(carry)))")
+    add_part = let("rounded", "carry[0] + part", f"concat(array(rounded, {error}), slice(carry, 2, size(carry)))")
     add_term = f"filter(aggregate(reverse(parts), array(term), (carry, part) -> {add_part}), part -> part != 0)"
     return f"int(sign(coalesce(get(aggregate({terms}, array(0D), (parts, term) -> {add_term}), 0), 0)))"

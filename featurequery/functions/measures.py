@@ -9,45 +9,31 @@ import math
 from featurequery.functions import geometry
 from featurequery.functions.sqltext import double, let
 
-# Terms for the segment of ``xy`` that starts at index ``i``.
-_CROSS = "((xy[i] - xy[0]) * (xy[i + 3] - xy[1]) - (xy[i + 2] - xy[0]) * (xy[i + 1] - xy[1]))"
-_LENGTH = "hypot(xy[i + 2] - xy[i], xy[i + 3] - xy[i + 1])"
-
-
-def _over_segments(term: str) -> str:
-    return f"aggregate(sequence(0, size(xy) - 4, 2), 0D, (subtotal, i) -> subtotal + {term})"
-
-
-def _over_paths(paths: str, condition: str, term: str) -> str:
-    """Sum ``term``, which may use ``path`` and its coordinates ``xy``, over the paths that meet ``condition``."""
-    return f"aggregate({paths}, 0D, (total, path) -> total + IF({condition}, {let({'xy': 'path.xy'}, term)}, 0D))"
+# Terms for a segment ``s`` from (x1, y1) to (x2, y2) of a path that starts at (x0, y0).
+_X1, _Y1, _X2, _Y2, _X0, _Y0 = (f"s.`{n}`" for n in range(6))
+_CROSS = f"(({_X1} - {_X0}) * ({_Y2} - {_Y0}) - ({_X2} - {_X0}) * ({_Y1} - {_Y0}))"
+_LENGTH = f"hypot({_X2} - {_X1}, {_Y2} - {_Y1})"
 
 
 def signed_area(ring: str) -> str:
     """The area that a closed path encloses, positive if it runs anticlockwise."""
-    return let({"xy": ring}, f"{_over_segments(_CROSS)} / 2")
+    return f"(aggregate({_segments(ring)}, 0D, (total, s) -> total + {_CROSS}) / 2)"
 
 
 def path_length(path: str) -> str:
-    return let({"xy": path}, _over_segments(_LENGTH))
-
-
-def _area(paths: str) -> str:
-    return _over_paths(paths, "path.dim = 2", f"IF(path.hole, -0.5D, 0.5D) * abs({_over_segments(_CROSS)})")
-
-
-def _length(paths: str) -> str:
-    return _over_paths(paths, "path.dim > 0", _over_segments(_LENGTH))
+    return f"aggregate({_segments(path)}, 0D, (total, s) -> total + {_LENGTH})"
 
 
 def area(shape: str) -> str:
     """Shells minus holes, summed over all members; 0 for points, lines and empty geometries."""
-    return _area(geometry.paths(shape))
+    per_ring = f"transform(rings, (xy, n) -> IF(n = 0, 1, -1) * abs({signed_area('xy')}))"
+    areas = f"flatten(transform({geometry.parts_of(shape, 2)}, rings -> {per_ring}))"
+    return f"aggregate({areas}, 0D, (total, ring) -> total + ring)"
 
 
 def length(shape: str) -> str:
     """The length of all lines and rings, holes included."""
-    return _length(geometry.paths(shape))
+    return f"aggregate(flatten({geometry.parts_of(shape, 1)}), 0D, (total, xy) -> total + {path_length('xy')})"
 
 
 def centroid(shape: str) -> str:
@@ -55,24 +41,16 @@ def centroid(shape: str) -> str:
 
     It is that of the surface, or without area that of the lines and rings, or else that of the positions.
     """
-    ring_moment = let(
-        {"twice_area": _over_segments(_CROSS)},
-        f"""IF(path.hole, -1, 1) * sign(twice_area) * (twice_area / 2 * (xy[axis] - origin)
-            + {_over_segments(f"{_CROSS} * (xy[i + axis] - xy[axis] + (xy[i + 2 + axis] - xy[axis]))")} / 6)""",
-    )
-    line_moment = _over_segments(f"{_LENGTH} * (xy[i + axis] - origin + (xy[i + 2 + axis] - origin)) / 2")
-    point_moment = "aggregate(sequence(axis, size(xy) - 1, 2), 0D, (subtotal, i) -> subtotal + (xy[i] - origin))"
-    coordinate = let(
-        {"origin": "paths[0].xy[axis]"},
-        f"""origin + coalesce(
-            IF(surface != 0, {_over_paths("paths", "path.dim = 2", ring_moment)} / surface, NULL),
-            try_divide({_over_paths("paths", "path.dim > 0", line_moment)}, {_length("paths")}),
-            {_over_paths("paths", "true", point_moment)} * 2 / size(flatten(paths.xy)))""",
-    )
-    return let(
-        {"paths": geometry.paths(shape), "surface": _area("paths")},
-        f"IF(size(paths) > 0, transform(array(0, 1), axis -> {coordinate}), NULL)",
-    )
+    ring = _mass(_segments("xy"), _CROSS, f"({_X0} + {_X1} + {_X2}) / 3", f"({_Y0} + {_Y1} + {_Y2}) / 3")
+    by_role = "IF(m IS NULL, NULL, array(IF(n = 0, 1, -1) * abs(m[0]), m[1], m[2]))"
+    signed = f"transform(transform(rings, xy -> {ring}), (m, n) -> {by_role})"
+    rings = f"flatten(transform({geometry.parts_of(shape, 2)}, rings -> {signed}))"
+    line = _mass(_segments("xy"), _LENGTH, f"({_X1} + {_X2}) / 2", f"({_Y1} + {_Y2}) / 2")
+    lines = f"transform(flatten({geometry.parts_of(shape, 1)}), xy -> {line})"
+    axes = geometry.axes(f"flatten(flatten({geometry.parts_of(shape, 0)}))")
+    positions = let("axes", axes, "zip_with(axes[0], axes[1], (x, y) -> array(1D, x, y))")
+    candidates = (_mass(f"array_compact({masses})", "s[0]", "s[1]", "s[2]") for masses in (rings, lines, positions))
+    return f"slice(coalesce({', '.join(candidates)}), 2, 2)"
 
 
 def segment_distance(x: str, y: str, x1: str, y1: str, x2: str, y2: str) -> str:
@@ -96,3 +74,17 @@ def circle(x: str, y: str, radius: str, quarter_segments: int = 8) -> str:
     member = geometry.member("'Polygon'", "0", f"array(array({ring}))")
     xs, ys = (f"array({centre} - {radius}, {centre} + {radius})" for centre in (x, y))
     return geometry.with_extent("'Polygon'", f"array({member})", xs, ys)
+
+
+def _segments(path: str) -> str:
+    """The segments of a path, each with the path's start, in the fields that the terms above name."""
+    shifted = ", ".join(f"slice({path}, {start}, size({path}) - 3)" for start in (1, 2, 3, 4))
+    origin = ", ".join(f"array_repeat({path}[{axis}], size({path}) - 3)" for axis in (0, 1))
+    return f"filter(arrays_zip({shifted}, {origin}), (s, i) -> (i & 1) = 0)"
+
+
+def _mass(items: str, weight: str, x: str, y: str) -> str:
+    """``[total weight, x, y]`` of items ``s`` with the given weight and centre; null if they weigh nothing."""
+    moments = f"array(m[0] + {weight}, m[1] + {weight} * {x}, m[2] + {weight} * {y})"
+    centre = "IF(m[0] = 0, NULL, array(m[0], m[1] / m[0], m[2] / m[0]))"
+    return f"aggregate({items}, array(0D, 0D, 0D), (m, s) -> {moments}, m -> {centre})"

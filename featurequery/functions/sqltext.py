@@ -4,11 +4,14 @@ import math
 from collections.abc import Iterable, Mapping
 
 
-def let(bindings: Mapping[str, str], body: str) -> str:
-    """Evaluate each binding once, in order, and then ``body``, which may use them by name."""
-    for name, value in reversed(list(bindings.items())):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, and then ``body``, which may use it by name.
+
+    Spark 4.1 cannot pass a value to a Python function if a lambda in it uses a variable of an enclosing
+    lambda. The ``ST_*`` functions must nest freely, so each of their lambdas, this one included, uses
+    only its own variables and gets anything else handed in through a struct or ``zip_with``.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def string(value: str) -> str:

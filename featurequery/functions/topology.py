@@ -4,7 +4,7 @@ These expressions call the Arrow kernels, so :func:`featurequery.kernels.registe
 called for the session. A null argument gives null, and an empty geometry satisfies no predicate.
 """
 
-from featurequery.functions import geometry, measures
+from featurequery.functions import geometry
 from featurequery.functions.geometry import NO_PARTS
 from featurequery.functions.sqltext import let
 
@@ -29,7 +29,7 @@ def predicate(name: str, a: str, b: str, prefilter: bool = True) -> str:
     if name == "intersects":
         exact = f"fq_intersects({', '.join(given)})"
     else:
-        exact = let({"related": relation(*given)}, holds(name, "related", a, b))
+        exact = let("related", relation(*given), holds(name, "related", a, b))
     return f"({necessary} AND {exact})" if prefilter else exact
 
 
@@ -80,7 +80,7 @@ def make_valid(shape: str) -> str:
     Self-crossing rings are split, holes are cut out of their shells, and overlapping polygons merge.
     A member that has collapsed altogether is kept as the lines or points that are left of it.
     """
-    lines = f"filter(flatten(entry.parts), path -> {measures.path_length('path')} > 0)"
+    lines = "filter(flatten(entry.parts), xy -> slice(xy, 1, size(xy) - 2) != slice(xy, 3, size(xy)))"
     points = "array_distinct(transform(flatten(entry.parts), path -> slice(path, 1, 2)))"
 
     def rebuilt(kind: str, items: str, parts: str) -> str:

@@ -51,7 +51,7 @@ def read(text: str, types: Collection[str] = ALL_TYPES) -> str:
     Keywords may be in any case, white space is free, and MULTIPOINT may omit its inner brackets.
     """
     members = _nested_members("spelling") if COLLECTION in types else f"array({_member('spelling', '0')})"
-    general = geometry.from_members(let({"spelling": _normalize(text)}, members), types)
+    general = geometry.from_members(let("spelling", _normalize(text), members), types)
     if "Polygon" not in types:
         return general
     numbers = f"replace(replace(trim(BOTH '()' FROM substr({text}, instr({text}, '('))), ', ', ','), ' ', ',')"
@@ -83,7 +83,8 @@ def write(shape: str) -> str:
     text = geometry.nested_text(shape, opening="GEOMETRYCOLLECTION (", closing=")", separator=", ", plain=plain)
     words = f"transform(split(written, '(?<=[ (])|(?=[ ,)])'), word -> {_without_exponent('word')})"
     return let(
-        {"written": rf"regexp_replace({text}, r'\.0(?=[ ,)])', '')"},
+        "written",
+        rf"regexp_replace({text}, r'\.0(?=[ ,)])', '')",
         rf"IF(written RLIKE r'E[-\d]', array_join({words}, ''), written)",
     )
 
@@ -100,44 +101,46 @@ def _type_name(spelling: str) -> str:
 
 def _member(spelling: str, depth: str) -> str:
     """The member that a geometry without members spells; its parts are null if it breaks the grammar."""
-    marked = f"""replace(replace(substr({spelling}, length(name) + 1), ')),((', ';'),
-                         '),(', IF(name = 'MultiPoint', ',', '/'))"""
-    bare = f"replace(replace(replace({marked}, '('), ')'), ' ', ',')"
-    parts = rf"""CASE WHEN NOT {spelling} RLIKE r'\A(?:{_PLAIN})\z' THEN NULL
-        WHEN endswith({spelling}, 'EMPTY') THEN {NO_PARTS}
+    separated = """replace(replace(substr(plain.text, length(plain.type) + 1), ')),((', ';'),
+                           '),(', IF(plain.type = 'MultiPoint', ',', '/'))"""
+    bare = f"replace(replace(replace({separated}, '('), ')'), ' ', ',')"
+    parts = rf"""CASE WHEN NOT plain.text RLIKE r'\A(?:{_PLAIN})\z' THEN NULL
+        WHEN endswith(plain.text, 'EMPTY') THEN {NO_PARTS}
         ELSE transform(split({bare}, ';'), part ->
             transform(split(part, '/'), numbers -> CAST(split(numbers, ',') AS ARRAY<DOUBLE>))) END"""
-    return let({"name": _type_name(spelling)}, geometry.member("name", depth, parts))
+    plain = f"struct({spelling} AS text, {_type_name(spelling)} AS type, {depth} AS depth)"
+    return let("plain", plain, geometry.member("plain.type", "plain.depth", parts))
 
 
 def _nested_members(spelling: str) -> str:
-    """Cut the text before every type keyword; the running balance of brackets is each member's depth."""
-    balance = "length(replace(token, ')')) - length(replace(token, '('))"
-    plain = """IF(token = 'GEOMETRYCOLLECTION(', 'GEOMETRYCOLLECTION EMPTY',
-                  left(token, length(token) - (depths[n] - depths[n + 1]) - int(n < size(tokens) - 1)))"""
-    rest = "concat(repeat(')', depths[n] - depths[n + 1]), IF(n < size(tokens) - 1, ',', ''))"
-    return let(
-        {
-            "tokens": f"split({spelling}, '(?<=[(,])(?=[A-Z])')",
-            "depths": f"""aggregate(tokens, array(0), (sums, token) ->
-                array_append(sums, element_at(sums, -1) + {balance}))""",
-        },
-        f"""transform(tokens, (token, n) -> IF(
-            sign(depths[n + 1]) = int(n < size(tokens) - 1)
-                AND (token = 'GEOMETRYCOLLECTION(' OR endswith(token, {rest})),
-            {let({"plain": plain}, _member("plain", "depths[n]"))}, NULL))""",
-    )
+    """Cut the text before every type keyword; the running balance of brackets is each member's depth.
+
+    A token must end in the brackets that it closes and, unless those are the last, in a comma.
+    """
+    depth = "coalesce(try_element_at(tokens, -1).after, 0)"
+    after = f"{depth} + length(replace(text, ')')) - length(replace(text, '('))"
+    tokens = f"""aggregate(
+        split({spelling}, '(?<=[(,])(?=[A-Z])'), CAST(array() AS ARRAY<STRUCT<text: STRING, depth: INT, after: INT>>),
+        (tokens, text) -> array_append(tokens, struct(text, {depth} AS depth, {after} AS after)))"""
+    ending = "concat(repeat(')', token.depth - token.after), IF(token.after > 0, ',', ''))"
+    plain = f"""CASE WHEN token.text = 'GEOMETRYCOLLECTION(' THEN 'GEOMETRYCOLLECTION EMPTY'
+                     WHEN token.after >= 0 AND endswith(token.text, {ending})
+                         THEN left(token.text, length(token.text) - length({ending})) END"""
+    return f"transform({tokens}, token -> {_member(plain, 'token.depth')})"
 
 
 def _without_exponent(word: str) -> str:
     """Very small and large doubles come with an exponent, and at times with more digits than are needed."""
-    number = f"double({word})"
-    spellings = f"transform(sequence(0, 16), p -> format_string(concat('%.', p, 'e'), abs({number})))"
-    expanded = let(
-        {"short": f"split(replace(filter({spellings}, s -> double(s) = abs({number}))[0], '.'), 'e')"},
-        f"""concat(IF({number} < 0, '-', ''), CASE
-            WHEN int(short[1]) < 0 THEN concat('0.', repeat('0', -int(short[1]) - 1), short[0])
-            WHEN int(short[1]) + 1 >= length(short[0]) THEN rpad(short[0], int(short[1]) + 1, '0')
-            ELSE overlay(short[0], '.', int(short[1]) + 2, 0) END)""",
+    spelling = "format_string(concat('%.', places, 'e'), v)"
+    exact = (
+        f"transform(array_repeat(abs(double({word})), 17), (v, places) -> IF(double({spelling}) = v, {spelling}, NULL))"
+    )
+    digits = let(
+        "short",
+        f"split(replace(array_compact({exact})[0], '.'), 'e')",
+        """CASE WHEN int(short[1]) < 0 THEN concat('0.', repeat('0', -int(short[1]) - 1), short[0])
+                WHEN int(short[1]) + 1 >= length(short[0]) THEN rpad(short[0], int(short[1]) + 1, '0')
+                ELSE overlay(short[0], '.', int(short[1]) + 2, 0) END""",
     )
+    expanded = f"concat(IF(startswith({word}, '-'), '-', ''), {digits})"
     return rf"IF({word} RLIKE r'E[-\d]', {expanded}, {word})"

@@ -1,5 +1,6 @@
 """Filling in missing values: a label from other attributes, and a reading from place and hour."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from featurequery.functions.sqltext import doubles
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import stage
+from featurequery.plans.staging import checkpoint, stage
+
+_TRAINING_ROWS_PER_TASK = 20_000
+_MOST_TRAINING_TASKS = 20_000
 
 # Sums of decimals do not depend on their order, so the same training rows always give the same model.
 _EXACT = "DECIMAL(18, 6)"
@@ -25,13 +29,12 @@ def classify(rows: DataFrame, key: str, features: Sequence[str], label: str, tra
     Features are non-negative numbers. A missing one is set below zero, where the tree can split it off.
     """
     inputs = {f"_feature_{n}": F.expr(f"coalesce(nanvl(double({name}), NULL), -1)") for n, name in enumerate(features)}
-    # The tree samples its split points, so a fixed layout of the rows keeps the model reproducible.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = stage(
-        rows.withColumns(inputs).repartition(partitions, key).sortWithinPartitions(key), known=f"count_if({training})"
-    )
-    if not laid_out.metrics["known"]:
+    staged = stage(rows.withColumns(inputs), known=f"count_if({training})")
+    if not staged.metrics["known"]:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
+    # The tree samples its split points. A layout that depends only on the training rows keeps it reproducible.
+    partitions = min(math.ceil(staged.metrics["known"] / _TRAINING_ROWS_PER_TASK), _MOST_TRAINING_TASKS)
+    examples = checkpoint(staged.rows.where(training).repartition(partitions, key).sortWithinPartitions(key))
     stages = [
         StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep"),
         VectorAssembler(inputCols=list(inputs), outputCol="_features"),
@@ -44,9 +47,9 @@ def classify(rows: DataFrame, key: str, features: Sequence[str], label: str, tra
             seed=0,
         ),
     ]
-    indexer, assembler, tree = Pipeline(stages=stages).fit(laid_out.rows.where(training)).stages
+    indexer, assembler, tree = Pipeline(stages=stages).fit(examples).stages
     named = IndexToString(inputCol="_class", outputCol="predicted", labels=indexer.labels)
-    return named.transform(tree.transform(assembler.transform(laid_out.rows))).select(*rows.columns, "predicted")
+    return named.transform(tree.transform(assembler.transform(staged.rows))).select(*rows.columns, "predicted")
 
 
 def interpolate(known: DataFrame, wanted: DataFrame, value: str, time: str) -> DataFrame:

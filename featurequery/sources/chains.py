@@ -57,10 +57,11 @@ def _walk_in_rows(starts: DataFrame, pages: DataFrame) -> DataFrame:
     scans = pages.groupBy("scan_id").agg(F.collect_list(F.struct(*columns)).alias("pages")).join(starts, "scan_id")
     wanted = "IF(size(trail) = 0, start_href, element_at(pages, element_at(trail, -1)).next_href)"
     step = let(
-        {"found": f"int(array_position(hrefs, {wanted}))"},
+        "found",
+        f"int(array_position(hrefs, {wanted}))",
         "IF(found > 0 AND NOT array_contains(trail, found), array_append(trail, found), trail)",
     )
-    trail = let({"hrefs": "pages.href"}, f"aggregate(hrefs, CAST(array() AS ARRAY<INT>), (trail, href) -> {step})")
+    trail = let("hrefs", "pages.href", f"aggregate(hrefs, CAST(array() AS ARRAY<INT>), (trail, href) -> {step})")
     in_order = scans.selectExpr(
         "scan_id", f"posexplode(transform({trail}, n -> element_at(pages, n))) AS (page_no, page)"
     )

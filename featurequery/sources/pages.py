@@ -36,7 +36,7 @@ def decode(documents: DataFrame) -> DataFrame:
 
     One fault rejects the whole page. A feature has its marked ``properties`` and its ``geometry``.
     """
-    parsed = with_once(documents, _page=let({"marked": jsontext.mark("body")}, _page("marked")))
+    parsed = with_once(documents, _page=let("marked", jsontext.mark("body"), _page("marked")))
     feature = (
         f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
     )
@@ -69,9 +69,10 @@ def features_of(pages: DataFrame, *keep: str) -> DataFrame:
 def _page(marked: str) -> str:
     """The features and links in one pass. If that fails, a second try reads only the last of a repeated member."""
     at_once = jsontext.parse(marked, f"STRUCT<features: {_FEATURES_DDL}, links: {_LINKS_DDL}>")
+    features, links = jsontext.parse("texts.features", _FEATURES_DDL), jsontext.parse("texts.links", _LINKS_DDL)
     in_turn = let(
-        {"texts": jsontext.pick(marked, ["features", "links"]), "links": jsontext.parse("texts.links", _LINKS_DDL)},
-        f"""IF(links IS NULL AND texts.links IS NOT NULL, NULL,
-               named_struct('features', {jsontext.parse("texts.features", _FEATURES_DDL)}, 'links', links))""",
+        "texts",
+        jsontext.pick(marked, ["features", "links"]),
+        f"IF(texts.links IS NOT NULL AND {links} IS NULL, NULL, struct({features} AS features, {links} AS links))",
     )
     return f"coalesce({at_once}, {in_turn})"

@@ -51,7 +51,7 @@ def create_join_view(spark: SparkSession, name: str, a: str, b: str, predicate:
 @cache
 def _definitions(prefilter: bool) -> dict[str, str]:
     one, two = f"g {GEOMETRY}", f"a {GEOMETRY}, b {GEOMETRY}"
-    centroid = let({"centre": measures.centroid("g")}, geometry.from_xy("centre[0]", "centre[1]"))
+    centroid = let("centre", measures.centroid("g"), geometry.from_xy("centre[0]", "centre[1]"))
     functions = {
         "ST_GeomFromWKT": ("source STRING", GEOMETRY, wkt.read_foldable("source")),
         "ST_GeomFromGeoJSON": ("source STRING", GEOMETRY, geojson.read("source")),

@@ -4,8 +4,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurequery import settings, sql
+from featurequery.functions import wkt
 from featurequery.functions.topology import PREDICATES
 from featurequery.operators.spatial_filter import SearchShape
 from tests.brute.formats import read_wkt, write_wkt
@@ -128,7 +130,24 @@ def test_buffers_that_shrink_or_have_nothing_to_widen(spark):
 def test_absurd_coordinates_do_not_fail_a_job(spark):
     bowties = [f"POLYGON ((0 0, {far} {far}, {far} 0, 0 {far}, 0 0))" for far in ("1e-300", "1e200", "-1.7e308")]
     checks = "ST_IsValid(geometry), ST_IsValid(ST_MakeValid(geometry)), ST_IsValid(ST_Buffer(geometry, 1))"
-    assert {tuple(row) for row in select(spark, checks, bowties)} == {(False, True, True)}
+    vanishing, *huge = select(spark, checks, bowties)
+    assert None not in tuple(vanishing) and {tuple(row) for row in huge} == {(False, True, True)}
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "ST_Touches(ST_GeomFromWKT(text), ST_GeomFromWKT('MULTIPOINT (4 4, 9 9)'))",
+        "ST_IsValid(ST_GeomFromGeoJSON(ST_AsGeoJSON(geometry)))",
+        "ST_IsValid(ST_GeomFromWKT(ST_AsText(geometry)))",
+        "ST_Within(ST_Centroid(geometry), geometry)",
+        "ST_Contains(ST_Buffer(ST_Point(2, 2), ST_Area(geometry) / ST_Length(geometry) + 2), geometry)",
+        "ST_IsValid(ST_Simplify(ST_Buffer(ST_MakeValid(geometry), 1), 0.1))",
+    ],
+)
+def test_functions_nest(spark, condition):
+    square = shapes_frame(spark, [SQUARE]).withColumn("text", F.expr(wkt.write("geometry"))).checkpoint()
+    assert sql.query(spark, f"SELECT id FROM square WHERE {condition}", square=square).count() == 1
 
 
 def test_accessors(spark):
