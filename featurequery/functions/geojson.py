@@ -24,11 +24,11 @@ _ONE_PATH = {
     "Polygon": rf"\[\[({_SPOT})(?:,{_SPOT}(?=,)){{2,}}+,\1\]\]",
 }
 
-# The usual spellings of a Point, where a blank stands for any white space. The last brackets hold the position.
+# The usual spellings of a Point, where each blank is optional. The last brackets hold the position.
 _NUMBERS = rf"\[ {PLAIN_NUMBER} (?:, {PLAIN_NUMBER} )++\]"
 _TYPE, _BBOX, _POSITION = '"type" : "Point"', f'"bbox" : {_NUMBERS}', f'"coordinates" : {_NUMBERS}'
 _EITHER_ORDER = f"{_TYPE} , (?:{_BBOX} , )?{_POSITION}|{_POSITION} , {_TYPE}"
-_USUAL_POINT = rf"\A\{{ (?:{_EITHER_ORDER}) \}}\z".replace(" ", r"[ \t\r\n]*+")
+_USUAL_POINT = rf"\A\{{ (?:{_EITHER_ORDER}) \}}\z".replace(" ", " ?+")
 
 
 def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False) -> str:

@@ -9,6 +9,7 @@ from featurequery.jobs import tables
 from featurequery.operators.search import check_requests, count_outcomes, search
 from featurequery.plans.columns import union_all
 from featurequery.plans.staging import checkpoint, new_folder
+from featurequery.sources.features import with_position
 from featurequery.sources.quarantine import quarantine
 
 SEARCHABLE = ("boundaries", "roads", "places", "observations")
@@ -25,7 +26,7 @@ def run_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     answers = []
     for name in ("boundaries", "roads", "places"):
         table = tables.read_spread(spark, data_dir, name)
-        locate = tables.with_position if name == "places" else partial(tables.with_geometry, name=name)
+        locate = with_position if name == "places" else partial(tables.with_geometry, name=name)
         hits = search(table, requests.where(F.col("collection") == name), table.columns[0], locate=locate)
         answers.append(hits.toDF("request_id", "feature_id").withColumn("collection", F.lit(name)))
     return union_all(answers)

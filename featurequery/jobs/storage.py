@@ -95,7 +95,7 @@ def feature_change_report(spark: SparkSession, data_dir: str, cut: str = CUT) ->
 def export_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the observations as linked GeoJSON pages, read those back, and sum up each page."""
     folder = out_dir or new_folder(spark, "export")
-    observations = tables.with_position(tables.read_spread(spark, data_dir, "observations")).distinct()
+    observations = tables.points(spark, data_dir, "observations").distinct()
     exports.export_pages(_as_layer(observations), "obs_id", folder)
     obs_id = f"bigint({jsontext.number_text('value')})"
     values = f"transform(features, feature -> {jsontext.pick('feature.properties', ['obs_id'])}.obs_id)"
@@ -113,7 +113,7 @@ def export_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_and_reload_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the places as GeoJSON with one feature per line, and load those files under the declared schema."""
     folder = out_dir or new_folder(spark, "export")
-    exports.export_lines(_as_layer(tables.with_position(tables.read_spread(spark, data_dir, "places"))), folder)
+    exports.export_lines(_as_layer(tables.points(spark, data_dir, "places")), folder)
     reloaded = exports.read_exported_lines(spark, folder, CollectionSchema(tables.column_types("places")))
     return reloaded.selectExpr("* EXCEPT (geometry)", "geometry.xmin AS x", "geometry.ymin AS y")
 

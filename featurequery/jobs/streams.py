@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurequery.jobs import tables
 from featurequery.jobs.searches import well_formed_requests
 from featurequery.plans.staging import new_folder
+from featurequery.sources.features import with_position
 from featurequery.streaming import observations
 from featurequery.streaming.pages import ingest_pages
 
@@ -51,7 +52,7 @@ def stream_standing_searches(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.with_position(tables.read_stream(spark, data_dir, "observations"))
+    return with_position(tables.read_stream(spark, data_dir, "observations"))
 
 
 LATEST_POSITION_SQL = f"""

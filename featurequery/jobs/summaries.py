@@ -8,6 +8,7 @@ from featurequery.jobs import tables
 from featurequery.operators.point_join import join_points
 from featurequery.operators.spatial_join import overlay
 from featurequery.operators.tiles import balanced_tiles, density_grids
+from featurequery.plans.staging import checkpoint
 
 # A smaller overlap, in square degrees, is a sliver between outlines that were meant to coincide.
 _SLIVER = 1e-10
@@ -25,7 +26,7 @@ def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area its observations, sensors, mean noise and observations per square degree."""
-    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level").where(_USABLE)
+    areas = checkpoint(tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level").where(_USABLE))
     points = tables.observations(spark, data_dir, "sensor_id", "IF(kind = 'noise', reading, NULL) AS noise").distinct()
     figures = join_points(points, areas.drop("admin_level")).groupBy("boundary_id").agg(
         F.count("*").alias("n_obs"),
@@ -46,7 +47,7 @@ def approx_sensors_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the roads, and the highways among them, inside or on the outline of each level-3 area."""
-    areas = tables.districts(spark, data_dir).where(_USABLE)
+    areas = checkpoint(tables.districts(spark, data_dir).where(_USABLE))
     pieces = overlay(tables.shapes(spark, data_dir, "roads", "road_class"), areas)
     lengths = pieces.groupBy("b.boundary_id").agg(
         F.sum("length").alias("road_length"),
@@ -57,7 +58,7 @@ def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the land of each use in each level-3 area; a parcel on a border is split."""
-    areas = tables.districts(spark, data_dir)
+    areas = checkpoint(tables.districts(spark, data_dir))
     pieces = overlay(tables.shapes(spark, data_dir, "parcels", "land_use").fillna("unknown"), areas)
     return (
         pieces.groupBy("b.boundary_id", "a.land_use")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurequery import sql
 from featurequery.functions import geojson, geometry, wkt
 from featurequery.plans.columns import union_all, with_once
+from featurequery.sources.features import with_position
 
 
 class Table(NamedTuple):
@@ -122,24 +123,19 @@ def with_geometry(rows: DataFrame, name: str) -> DataFrame:
     return with_once(texts, geometry=reader("geometry_text", TABLES[name].geometry_types))
 
 
-def with_position(rows: DataFrame) -> DataFrame:
-    """Replace a GeoJSON ``geometry`` with ``x`` and ``y``, which are null unless it is a usable Point."""
-    read_once = with_once(rows, geometry=geojson.read_point("geometry"))
-    return read_once.selectExpr("*", "geometry[0] AS x", "geometry[1] AS y").drop("geometry")
+def points(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All columns of a point table, with ``x`` and ``y`` in place of the geometry."""
+    return with_position(read_spread(spark, data_dir, name))
 
 
-def places(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
-    """``place_id``, the given columns, ``x`` and ``y``."""
-    return with_position(read_spread(spark, data_dir, "places")).where(where).selectExpr("place_id", *columns, "x", "y")
+def places(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
+    """``place_id``, ``x`` and ``y``."""
+    return points(spark, data_dir, "places").where(where).select("place_id", "x", "y")
 
 
 def observations(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
     """``obs_id``, the given columns, ``x`` and ``y``. Rows may be repeated; ``distinct`` leaves each once."""
-    return (
-        with_position(read_spread(spark, data_dir, "observations"))
-        .where(where)
-        .selectExpr("obs_id", *columns, "x", "y")
-    )
+    return points(spark, data_dir, "observations").where(where).selectExpr("obs_id", *columns, "x", "y")
 
 
 def column_types(name: str) -> dict[str, str]:

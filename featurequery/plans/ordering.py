@@ -11,7 +11,7 @@ from featurequery import settings
 from featurequery.plans.staging import Staged, checkpoint
 
 # Fewer rows than this are not worth a task of their own.
-_SMALLEST_BLOCK = 5_000
+_SMALLEST_BLOCK = 1_000
 
 
 def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:

@@ -60,6 +60,13 @@ def read_feature_files(spark: SparkSession, path: str, schema: CollectionSchema)
     return typed_rows(judged.where("assert_true(reason IS NULL, concat(reason, ': ', value)) IS NULL"), schema, keep=[])
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Replace the GeoJSON text in ``geometry`` with ``x`` and ``y``, which are null unless it is a usable Point."""
+    # In a projection of its own, the reading of the usual spellings runs as generated code.
+    read = rows.withColumn("geometry", F.expr(geojson.read_point("geometry")))
+    return with_once(read, x="geometry[0]", y="geometry[1]").drop("geometry")
+
+
 def property_quality(lines: DataFrame, fields: Mapping[str, str], by: str) -> DataFrame:
     """Per ``by`` and ``field``, how many lines typing would keep a value of (``n_ok``), and why the others lose it.
 
