@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, jsontext
 from featurequery.jobs import tables
-from featurequery.operators.spatial_join import fingerprint
+from featurequery.operators.copies import fingerprint
 from featurequery.plans.columns import first_per_key
 from featurequery.sources.catalog import DATASET_KEY, with_defaults
 from featurequery.sources.pages import PAGE_KEY

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from featurequery import sql
 from featurequery.jobs import tables
+from featurequery.operators.copies import Copies
 from featurequery.operators.distance_join import near_lines, snap_to_lines
 from featurequery.operators.nearest import nearest_join
 from featurequery.operators.point_join import aggregate_per_point, join_points
@@ -86,14 +87,15 @@ def join_nearest_clinics(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations in no level-3 area, which points to bad positions or to gaps in the areas."""
-    points, areas = tables.observations(spark, data_dir), tables.districts(spark, data_dir)
+    points = tables.observations(spark, data_dir)
+    areas = Copies(tables.districts(spark, data_dir), "boundary_id").originals()
     uncovered = aggregate_per_point(points, areas, n_areas="count(*)").where("n_areas = 0")
     return uncovered.selectExpr("obs_id", "IF(x IS NULL, 'no_geometry', 'outside') AS reason", "x", "y")
 
 
 def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every place its area of each level. On a border or in an overlap, the lowest id wins."""
-    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2, 3)")
+    areas = _distinct_areas(spark, data_dir, "1, 2, 3").drop("n_copies")
     lowest = {f"level{level}_id": f"min(IF(admin_level = {level}, boundary_id, NULL))" for level in (1, 2, 3)}
     coded = aggregate_per_point(tables.places(spark, data_dir), areas, **lowest)
     names = tables.read(spark, data_dir, "boundaries").selectExpr("boundary_id AS level3_id", "name AS level3_name")
@@ -110,10 +112,19 @@ def build_boundary_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the parent of each area of level 2 and 3: the area one level up that it lies within."""
     columns = ("boundary_id", "admin_level")
     children = tables.shapes(spark, data_dir, "boundaries", *columns, where="admin_level IN (2, 3)")
-    parents = tables.shapes(spark, data_dir, "boundaries", *columns, where="admin_level IN (1, 2)")
-    nested = spatial_join(children, parents, "within", where="a.admin_level - 1 = b.admin_level")
-    chosen = nested.groupBy("a.boundary_id").agg(F.min("b.boundary_id").alias("parent_id"), F.count("*").alias("n"))
-    listed = tables.read(spark, data_dir, "boundaries").where("admin_level IN (2, 3)")
-    return listed.join(chosen, "boundary_id", "left").selectExpr(
-        *columns, "parent_id", "int(coalesce(n, 0)) AS n_candidates"
+    parents = _distinct_areas(spark, data_dir, "1, 2")
+    chosen = (
+        spatial_join(children, parents, "within", where="a.admin_level - 1 = b.admin_level")
+        .groupBy("a.boundary_id")
+        .agg(F.min("b.boundary_id").alias("parent_id"), F.sum("b.n_copies").cast("int").alias("n_candidates"))
     )
+    listed = tables.read(spark, data_dir, "boundaries").where("admin_level IN (2, 3)").select(*columns)
+    return listed.join(chosen, "boundary_id", "left").fillna(0, ["n_candidates"])
+
+
+def _distinct_areas(spark: SparkSession, data_dir: str, levels: str) -> DataFrame:
+    """The areas of some levels, with equal ones of a level as one row under their lowest id."""
+    areas = tables.shapes(
+        spark, data_dir, "boundaries", "boundary_id", "admin_level", where=f"admin_level IN ({levels})"
+    )
+    return Copies(areas, "boundary_id", ["admin_level"]).originals("admin_level", "n_copies")

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
 from featurequery.jobs import tables
+from featurequery.operators.copies import Copies
 from featurequery.operators.point_join import join_points
 from featurequery.operators.spatial_join import overlay
 from featurequery.operators.tiles import balanced_tiles, density_grids
-from featurequery.plans.staging import checkpoint
 
 # A smaller overlap, in square degrees, is a sliver between outlines that were meant to coincide.
 _SLIVER = 1e-10
 _USABLE = geometry.is_usable("geometry")
+_AREA = measures.area("geometry")
 
 
 def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,58 +27,62 @@ def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area its observations, sensors, mean noise and observations per square degree."""
-    areas = checkpoint(tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level").where(_USABLE))
+    areas = _areas(spark, data_dir)
     points = tables.observations(spark, data_dir, "sensor_id", "IF(kind = 'noise', reading, NULL) AS noise").distinct()
-    figures = join_points(points, areas.drop("admin_level")).groupBy("boundary_id").agg(
-        F.count("*").alias("n_obs"),
-        F.count_distinct("sensor_id").alias("n_sensors"),
-        F.avg("noise").alias("mean_noise"),
+    figures = (
+        join_points(points, areas.originals())
+        .groupBy("boundary_id")
+        .agg(
+            F.count("*").alias("n_obs"),
+            F.count_distinct("sensor_id").alias("n_sensors"),
+            F.avg("noise").alias("mean_noise"),
+        )
     )
-    filled = _with_area(areas).join(figures, "boundary_id", "left").fillna(0, ["n_obs", "n_sensors"])
-    return filled.withColumn("density", F.try_divide("n_obs", "own_area")).drop("own_area")
+    density = F.try_divide("n_obs", F.expr(_AREA)).alias("density")
+    filled = areas.spread(figures).fillna(0, ["n_obs", "n_sensors"])
+    return filled.select("boundary_id", "admin_level", "n_obs", "n_sensors", "mean_noise", density)
 
 
 def approx_sensors_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different sensors in each large area with a HyperLogLog sketch, to about two per cent."""
-    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IN (1, 2)")
-    hits = join_points(tables.observations(spark, data_dir, "sensor_id", where="sensor_id IS NOT NULL"), areas)
-    estimate = F.approx_count_distinct("sensor_id", rsd=0.02)
-    return hits.groupBy("boundary_id", "admin_level").agg(estimate.alias("approx_sensors"))
+    areas = _areas(spark, data_dir, where="admin_level IN (1, 2)")
+    points = tables.observations(spark, data_dir, "sensor_id", where="sensor_id IS NOT NULL")
+    estimate = F.approx_count_distinct("sensor_id", rsd=0.02).alias("approx_sensors")
+    figures = join_points(points, areas.originals()).groupBy("boundary_id").agg(estimate)
+    return areas.spread(figures, "inner").select("boundary_id", "admin_level", "approx_sensors")
 
 
 def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the roads, and the highways among them, inside or on the outline of each level-3 area."""
-    areas = checkpoint(tables.districts(spark, data_dir).where(_USABLE))
-    pieces = overlay(tables.shapes(spark, data_dir, "roads", "road_class"), areas)
+    areas = _areas(spark, data_dir, where="admin_level = 3")
+    pieces = overlay(tables.shapes(spark, data_dir, "roads", "road_class"), areas.originals())
     lengths = pieces.groupBy("b.boundary_id").agg(
         F.sum("length").alias("road_length"),
         F.expr("sum(length) FILTER (WHERE a.road_class = 'highway') AS highway_length"),
     )
-    return areas.select("boundary_id").join(lengths, "boundary_id", "left").fillna(0.0)
+    return areas.spread(lengths).select(*lengths.columns).fillna(0.0)
 
 
 def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the land of each use in each level-3 area; a parcel on a border is split."""
-    areas = checkpoint(tables.districts(spark, data_dir))
-    pieces = overlay(tables.shapes(spark, data_dir, "parcels", "land_use").fillna("unknown"), areas)
-    return (
-        pieces.groupBy("b.boundary_id", "a.land_use")
+    areas = _areas(spark, data_dir, where="admin_level = 3")
+    measured = areas.originals().withColumn("own_area", F.expr(_AREA))
+    totals = (
+        overlay(tables.shapes(spark, data_dir, "parcels", "land_use").fillna("unknown"), measured)
+        .groupBy("b.boundary_id", "b.own_area", "a.land_use")
         .agg(F.sum("area").alias("area"))
         .where(F.col("area") > _SLIVER)
-        .join(_with_area(areas), "boundary_id")
-        .withColumn("share", F.try_divide("area", "own_area"))
-        .drop("own_area")
     )
+    share = F.try_divide("area", "own_area").alias("share")
+    return areas.spread(totals, "inner").select("boundary_id", "land_use", "area", share)
 
 
 def approx_parcel_area_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10th, 50th, 90th and 99th percentile of parcel size for each land use."""
     percents = [10, 50, 90, 99]
-    parcels = _with_area(tables.shapes(spark, data_dir, "parcels", "land_use").where(_USABLE)).fillna("unknown")
-    sketched = parcels.groupBy("land_use").agg(
-        F.count("*").alias("n_parcels"),
-        F.percentile_approx("own_area", [p / 100 for p in percents], 2000).alias("areas"),
-    )
+    parcels = tables.shapes(spark, data_dir, "parcels", "land_use").where(_USABLE).fillna("unknown")
+    estimates = F.percentile_approx(F.expr(_AREA), [percent / 100 for percent in percents], 2000)
+    sketched = parcels.groupBy("land_use").agg(F.count("*").alias("n_parcels"), estimates.alias("areas"))
     by_percent = F.explode(F.map_from_arrays(F.lit(percents), "areas")).alias("percent", "area")
     return sketched.select("*", by_percent).select("land_use", "percent", "n_parcels", "area")
 
@@ -94,8 +99,10 @@ def balanced_spatial_tiles(spark: SparkSession, data_dir: str, most_tiles: int =
     return tiled.groupBy("tile_id", *geometry.EXTENT).agg(F.count("*").alias("n_obs"))
 
 
-def _with_area(shapes: DataFrame) -> DataFrame:
-    return shapes.withColumn("own_area", F.expr(measures.area("geometry"))).drop("geometry")
+def _areas(spark: SparkSession, data_dir: str, where: str = "true") -> Copies:
+    """The usable boundaries. Figures are worked out once for equal ones, however many ids they have."""
+    areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where=where)
+    return Copies(areas.where(_USABLE), "boundary_id")
 
 
 OBSERVATION_DENSITY_GRID_SQL = f"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, topology
+from featurequery.operators.copies import Copies
 from featurequery.operators.graph import connected_components
-from featurequery.operators.spatial_join import fingerprint, meeting_pairs
-from featurequery.plans.columns import first_per_key, union_all, with_once
+from featurequery.operators.spatial_join import meeting_pairs
+from featurequery.plans.columns import union_all, with_once
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.ordering import number_rows
 from featurequery.plans.staging import checkpoint, stage
@@ -19,8 +20,8 @@ def dissolve(polygons: DataFrame, id_column: str, by: str, fan_in: int = 512) ->
     group is merged in runs of nearby shapes first, which drops their inner borders.
     """
     usable = polygons.where(f"{geometry.is_usable('geometry')} AND {by} IS NOT NULL")
-    keyed = usable.selectExpr(f"{id_column} AS node", by, "geometry", f"{fingerprint(by)} AS _shape")
-    shapes = checkpoint(first_per_key(keyed, ["_shape"], ["node"], n_members=F.count("*")).drop("_shape"))
+    copies = Copies(usable.selectExpr(f"{id_column} AS node", by, "geometry"), "node", [by])
+    shapes = copies.originals(by, "n_copies").withColumnRenamed("n_copies", "n_members")
     adjoining = meeting_pairs(shapes, where=f"a.{by} = b.{by}")
     edges = adjoining.selectExpr("a.node AS source", "b.node AS target", "a.geometry.xmin AS x", "a.geometry.ymin AS y")
     labelled = shapes.join(connected_components(edges), "node", "left")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import kernels
-from featurequery.functions import geometry, topology
+from featurequery.functions import topology
 from featurequery.operators import candidates
+from featurequery.operators.copies import Copies
 from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import checkpoint, stage
+from featurequery.plans.staging import stage
 
 _GEOMETRIES = ("a.geometry", "b.geometry")
 
@@ -43,23 +44,18 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
     if predicate not in ("touches", "overlaps", "crosses"):
         raise ValueError(f"A self-join takes touches, overlaps or crosses, not {predicate!r}.")
     keys = [same] if same else []
-    rows = checkpoint(shapes.where(geometry.is_usable("geometry")).withColumn("_shape", F.expr(fingerprint(*keys))))
-    distinct = rows.groupBy("_shape", *keys).agg(F.first("geometry").alias("geometry"), F.count("*").alias("copies"))
-    pairs = _related(candidates.among(distinct).where(f"a.{same} = b.{same}" if same else "true"), predicate)
+    copies = Copies(shapes, id_column, keys)
+    near = candidates.among(copies.originals("n_copies", *keys)).where(f"a.{same} = b.{same}" if same else "true")
     # The shape with fewer copies is spelled out first, so that many copies are always on the salted side.
-    pairs = _ordered(pairs, "copies").selectExpr("a._shape AS _a", "b._shape AS _b", "length", "area")
+    pairs = _ordered(_related(near, predicate), "n_copies")
+    pairs = pairs.selectExpr(f"a.{id_column} AS _a", f"b.{id_column} AS _b", "length", "area")
     attributes = F.struct(*(name for name in shapes.columns if name != "geometry"))
     for side in "ab":
-        copies = rows.select(F.col("_shape").alias(f"_{side}"), attributes.alias(side))
-        pairs = lookup_join(copies, stage(pairs), [f"_{side}"])
+        members = copies.rows.select(F.col("original").alias(f"_{side}"), attributes.alias(side))
+        pairs = lookup_join(members, stage(pairs), [f"_{side}"])
     return _ordered(pairs, id_column)
 
 
-def fingerprint(*columns: str) -> str:
-    """SQL for a short key that is equal for rows with the same geometry and the same values in ``columns``."""
-    return f"unhex(sha2(to_json(struct({', '.join(['geometry.members', *columns])})), 256))"
-
-
 def _ordered(pairs: DataFrame, field: str) -> DataFrame:
     in_order = f"a.{field} < b.{field}"
     return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")

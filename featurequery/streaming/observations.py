@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurequery.operators.copies import Copies
 from featurequery.operators.point_join import join_points
 from featurequery.operators.search import search
 from featurequery.plans.columns import last_per_key
@@ -32,12 +33,16 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
             "noise": F.expr("IF(kind = 'noise', reading, NULL)"),
         }
     )
-    keys = ["boundary_id", "hour_start"]
-    hits = join_points(timed.select("obs_id", "hour_start", "noise", "x", "y"), areas.select("boundary_id", "geometry"))
-    once_each = hits.dropDuplicates(["obs_id", "boundary_id"])
-    hours = once_each.groupBy(*keys).agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
+    copies, keys = Copies(areas.select("boundary_id", "geometry"), "boundary_id"), ["boundary_id", "hour_start"]
+    hours = (
+        join_points(timed.select("obs_id", "hour_start", "noise", "x", "y"), copies.originals())
+        .dropDuplicates(["obs_id", "boundary_id"])
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
+    )
     # Counts only grow, so the row with the highest count is the newest.
-    return upserted(hours, folder, partial(last_per_key, keys=keys, order=["n_obs"]))
+    newest = partial(last_per_key, keys=keys, order=["n_obs"])
+    return upserted(hours, folder, newest, finish=lambda batch: copies.spread(batch, "inner").select(*batch.columns))
 
 
 def latest_positions(observations: DataFrame, folder: str) -> StreamedResult:

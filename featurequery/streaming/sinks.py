@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featurequery.sources.keyed_table import KeyedTable
 
+Step = Callable[[DataFrame], DataFrame]
+
 # State without a watermark outgrows memory, so it is kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,10 +52,11 @@ class StreamedResult:
                 self.spark.conf.unset(name)
 
 
-def upserted(rows: DataFrame, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> StreamedResult:
-    """Merge each batch into a :class:`KeyedTable`. A batch that is replayed after a stop changes nothing."""
+def upserted(rows: DataFrame, folder: str, resolve: Step, finish: Step = lambda batch: batch) -> StreamedResult:
+    """Merge each batch, after ``finish``, into a :class:`KeyedTable`. One replayed after a stop changes nothing."""
     table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, resolve)
-    return StreamedResult(rows.sparkSession, for_each_batch(rows, folder, table.merge), table.read)
+    writer = for_each_batch(rows, folder, lambda batch: table.merge(finish(batch)))
+    return StreamedResult(rows.sparkSession, writer, table.read)
 
 
 def for_each_batch(rows: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:

@@ -9,6 +9,7 @@ import pytest
 
 from featurequery import settings
 from featurequery.functions import measures, wkt
+from featurequery.operators.copies import Copies
 from featurequery.operators.dissolve import dissolve
 from featurequery.operators.distance_join import near_lines, snap_to_lines
 from featurequery.operators.nearest import nearest_join
@@ -133,6 +134,15 @@ def test_many_copies_of_a_shape_are_not_paired_with_each_other(spark):
     )
 
 
+def test_figures_of_an_original_reach_all_its_copies(spark, either_plan):
+    layer = shapes_frame(spark, ["POINT (1 2)", "MULTIPOINT (1 2)", "point(1.0 2)", None] * 50)
+    copies = Copies(layer.selectExpr("*", "id = 198 AS odd_one"), "id", ["odd_one"])
+    figures = copies.originals("n_copies").selectExpr("id", "n_copies AS figure")
+    assert dict(figures.collect()) == {0: 99, 1: 50, 3: 50, 198: 1}
+    expected = {n: 50 if n % 2 else 99 for n in range(200)} | {198: 1}
+    assert dict(copies.spread(figures).select("id", "figure").collect()) == expected
+
+
 def test_a_large_group_is_dissolved_in_steps(spark, either_plan):
     board = [square(float(i), float(j), 1.0) for i in range(12) for j in range(12) if (i + j) % 2 or i < 6]
     layer = shapes_frame(spark, [*board, square(20.0, 0.0, 1.0), square(21.0, 0.0, 1.0)])
