@@ -14,7 +14,10 @@ from featurequery.plans.columns import per_passed_test
 def attribute_filter_report(
     spark: SparkSession, data_dir: str, name: str = "Oskaven", east_of: float = 30.0
 ) -> DataFrame:
-    """Count the areas in one pass: all of them, those of an exact name, and those published as reaching east."""
+    """Count the areas in one pass: all of them, those of an exact name, and those published as reaching east.
+
+    It is the quick look at a freshly loaded layer, and reads no geometry.
+    """
     counts = tables.read(spark, data_dir, "boundaries").agg(
         F.count("*").alias("all"),
         F.count_if(F.col("name") == name).alias("name"),
@@ -24,7 +27,10 @@ def attribute_filter_report(
 
 
 def filter_by_equality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select places by plain and by null-safe equality."""
+    """List the places that pass each of five equality tests, one row per test and place.
+
+    Plain tests lose the rows with nulls, and null-safe ones decide them.
+    """
     category = F.col("category")
     return _passing(
         tables.read(spark, data_dir, "places"),
@@ -38,7 +44,7 @@ def filter_by_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select places by open and closed bounds on capacity and rating."""
+    """List the places for more than 10 and up to 200 people that are rated from 3 to below 4.5."""
     places = tables.read(spark, data_dir, "places")
     return places.where("capacity > 10 AND capacity <= 200 AND rating >= 3 AND rating < 4.5").select(
         "place_id", "capacity", "rating"
@@ -46,7 +52,10 @@ def filter_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_by_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select places whose attribute is, or is not, in a list. Nothing is outside a list that holds null."""
+    """List the places that pass each of four list tests, one row per test and place.
+
+    No value is known to be outside a list that holds null, so the last test finds nothing.
+    """
     listed_capacity = F.col("capacity").isin(0, 50, None)
     tests = {
         "in": F.col("category").isin("clinic", "hospital", "school"),
@@ -58,7 +67,7 @@ def filter_by_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the observations that name their sensor and time but lack a reading."""
+    """List the observations that name their sensor and time but lack a reading, each once."""
     gaps = tables.read(spark, data_dir, "observations").where("reading IS NULL").dropna(
         subset=["sensor_id", "observed_at"]
     )
@@ -66,7 +75,10 @@ def filter_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_text_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select places by literal parts of their name, in which no character is a wildcard."""
+    """List the places by literal parts of their name, one row per test and place.
+
+    No character is a wildcard, and accents are not normalized.
+    """
     name = F.col("name")
     return _passing(
         tables.read(spark, data_dir, "places"),
@@ -79,14 +91,14 @@ def filter_text_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_like_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select places whose whole name matches a wildcard pattern."""
+    """List the places whose whole name fits each of four LIKE patterns, one row per test and place."""
     patterns = {"suffix": "%Mill", "one_char": "Caf_ %", "escaped": r"100\%%", "inner": "%or%th%"}
     tests = {test: F.expr(cql2.like("name", pattern)) for test, pattern in patterns.items()}
     return _passing(tables.read(spark, data_dir, "places"), ["place_id", "name"], **tests)
 
 
 def filter_boolean_logic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select good cafes and large places that are known to be open and not tiny."""
+    """List the good cafes and the large places that are known to be open and to hold ten or more."""
     places = tables.read(spark, data_dir, "places").select("place_id", "category", "rating", "capacity", "is_open")
     return places.where("(category = 'cafe' AND rating >= 4) OR capacity > 100").where(
         "NOT (is_open = false OR capacity < 10)"
@@ -96,7 +108,10 @@ def filter_boolean_logic(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_window(
     spark: SparkSession, data_dir: str, start: str = "2025-03-05T02:00:00+02:00", end: str = "2025-03-06T19:00:00-05:00"
 ) -> DataFrame:
-    """Select the observations from one date-time up to, but without, another."""
+    """List the observations from one date-time up to, but without, another, each once.
+
+    The limits may have any offset. They become constant instants, so Parquet can skip by them.
+    """
     window = f"observed_at >= {datetimes.instant_literal(start)} AND observed_at < {datetimes.instant_literal(end)}"
     return tables.read(spark, data_dir, "observations").where(window).select(
         "obs_id", "sensor_id", "observed_at", "reading"

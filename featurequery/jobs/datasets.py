@@ -17,7 +17,10 @@ DISTRICTS = "district-outlines"
 
 
 def read_dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every metadata document and sum up what each readable one declares."""
+    """Take stock of the metadata, so that a broken document is noticed before a load fails on it.
+
+    One row per dataset. Alias, provider, largest page size and counts are null unless the document is readable.
+    """
     return _catalog(spark, data_dir).selectExpr(
         "* EXCEPT (collections)",
         "array_size(collections) AS n_collections",
@@ -26,18 +29,28 @@ def read_dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_dataset_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that each collection loads with, and the declared fields that are dropped."""
+    """Show the table that each collection would load as, without reading any feature.
+
+    One row per declared field and geometry. A field of an unsupported type is listed as dropped and has no
+    position.
+    """
     return catalog.collection_columns(_catalog(spark, data_dir))
 
 
 def resolve_scan_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out each scan's project, collection, page size and first request, or why it cannot run."""
+    """Apply defaults and the provider's page limit to each scan, or say why it cannot run.
+
+    One row per scan. One that is ok also has the JSON request for its first page.
+    """
     resolved = catalog.resolve_scans(tables.read(spark, data_dir, "scans"), _catalog(spark, data_dir))
     return resolved.select("scan_id", "project_id", "collection_id", "status", "page_limit", "clamped", "request")
 
 
 def decode_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split every answered page into its features, linked or not, and quarantine the unreadable pages."""
+    """Unpack every answered page, whether or not a link leads to it, into one row per feature.
+
+    Properties and geometry come as JSON text. A page with any fault gives no rows and is quarantined with its body.
+    """
     responses = pages.answered(tables.read_spread(spark, data_dir, "feature_pages")).dropDuplicates(["response_id"])
     decoded = stage_columns(pages.decode(responses).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
     unreadable = decoded.where("reason IS NOT NULL").drop("features", "next_href")
@@ -54,12 +67,19 @@ def decode_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def count_scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every scan to its end, count its pages and features, and say whether it got all of them."""
+    """Tell whole reads from broken ones, which a bare count of features would hide.
+
+    One row per scan, with the pages and features along its links and the outcome: complete, missing, unreadable or
+    loop.
+    """
     return scans.ScanReading(*_scan_log(spark, data_dir)).endings.select("scan_id", "n_pages", "n_features", "outcome")
 
 
 def audit_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each scan's pages in order and show the lost, stray, unreadable, refetched and looping ones."""
+    """Trace what became of every page address, to find out where and why a scan broke off.
+
+    One row per scan and address that was answered or wanted. Its state is read, missing, unreadable or unreached.
+    """
     return scans.ScanReading(*_scan_log(spark, data_dir)).audit()
 
 
@@ -71,14 +91,21 @@ def load_dataset(
     collection: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load all scans of a collection as typed rows with GeoJSON geometries, and report those that broke off."""
+    """Turn the logged scans of one collection into a table with the columns that its metadata declares.
+
+    One row per scan, page and position, with the geometry as GeoJSON. Scans that broke off keep what they read and
+    are reported in the quarantine. An unknown dataset or an unreadable document raises ``DatasetError``.
+    """
     return as_geojson_rows(_load(spark, data_dir, dataset, project, collection, out_dir), after="position")
 
 
 def load_and_search(
     spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, out_dir: str | None = None
 ) -> DataFrame:
-    """Go from the logged pages of the district outlines to the level-3 areas that meet a WKT shape."""
+    """Load the district outlines and keep the level-3 ones that meet a WKT shape, touching included.
+
+    It runs the whole way from metadata and page text to a spatial answer. Scans that broke off are reported.
+    """
     meets_shape = SearchShape(spark, shape).as_second("intersects")
     districts = _load(spark, data_dir, DISTRICTS, DEFAULT_PROJECT, None, out_dir)
     found = districts.where("admin_level = 3").where(meets_shape)
@@ -86,7 +113,10 @@ def load_and_search(
 
 
 def load_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every scan under its own collection's schema and count how many values of each column fit."""
+    """Hold each scan against its own collection's schema, to see which declared columns arrive empty or mistyped.
+
+    One row per scan and kept field. Scans without a usable metadata document are quarantined.
+    """
     loaded = scans.column_fill(tables.read(spark, data_dir, "dataset_docs"), *_scan_log(spark, data_dir))
     quarantine(loaded.rejected, out_dir or new_folder(spark, "datasets"), "scans have no usable dataset document")
     return loaded.rows
@@ -95,7 +125,11 @@ def load_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
 def resume_stopped_load(
     spark: SparkSession, data_dir: str, stopped_at: str = "2025-03-08T00:00:00Z", out_dir: str | None = None
 ) -> DataFrame:
-    """Load what was fetched before a stop, resume with the rest, and list the stored pages with their run."""
+    """Store what was fetched before a stop, then pick up from the stored progress and add the rest.
+
+    One row per stored page that has features, with the run that stored it. The features equal those of an unbroken
+    load.
+    """
     folder = out_dir or new_folder(spark, "load")
     all_scans, responses = _scan_log(spark, data_dir)
     ResumableLoad(spark, folder).run(

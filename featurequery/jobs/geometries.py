@@ -15,7 +15,7 @@ _EXTENT = tuple(f"geometry.{side}" for side in geometry.EXTENT)
 
 
 def parse_geojson_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each delivered geometry and give its type, size and extent, or say why it has none."""
+    """Describe each delivered geometry by its type, positions, holes and extent, or say why it has none."""
     return _delivered(spark, data_dir).selectExpr(
         "line_id",
         f"{geometry.read_status('geometry_text', 'geometry')} AS status",
@@ -27,12 +27,12 @@ def parse_geojson_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_geojson_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each delivered geometry as WKT with the same members, rings and doubles."""
+    """Spell each delivered geometry as WKT for tools that read no GeoJSON. Nesting and doubles stay the same."""
     return _delivered(spark, data_dir).selectExpr("line_id", f"{wkt.write('geometry')} AS wkt")
 
 
 def convert_wkt_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each parcel and zone as GeoJSON with the same members, rings and doubles."""
+    """Spell each parcel and zone as GeoJSON, with its type and number of positions. Nothing is lost."""
     return tables.layers(spark, data_dir, "parcels", "zones").selectExpr(
         "layer",
         "feature_id",
@@ -43,7 +43,7 @@ def convert_wkt_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each usable delivered geometry its planar area, length and centroid."""
+    """Give each usable delivered geometry its area, length and centre of mass, all in the plane."""
     return with_once(_delivered(spark, data_dir).where(_USABLE), centre=measures.centroid("geometry")).selectExpr(
         "line_id",
         f"{measures.area('geometry')} AS area",
@@ -68,7 +68,7 @@ def preview_boundaries(spark: SparkSession, data_dir: str, rows: int = 10) -> Da
 
 
 def boundary_area_report(spark: SparkSession, data_dir: str, large: float = 0.001) -> DataFrame:
-    """Count the areas, those that can be measured, and those above a size in square degrees."""
+    """Count, with SQL, the areas, those that can be measured, and those above a size in square degrees."""
     statement = """
         SELECT count(*) AS n_rows, count_if(measured) AS n_measured, count_if(area > :large) AS n_large
         FROM (SELECT NOT ST_IsEmpty(geometry) AS measured, ST_Area(geometry) AS area FROM boundary_shapes)"""
@@ -76,7 +76,7 @@ def boundary_area_report(spark: SparkSession, data_dir: str, large: float = 0.00
 
 
 def collection_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each delivered collection: its size, geometry types, extent and time span."""
+    """Work out the catalog entry of each delivered collection: counts, geometry types, extent and period."""
     types = f"array_join(sort_array(collect_set(geometry.type) FILTER (WHERE {_USABLE})), ',')"
     return _delivered(spark, data_dir).groupBy("collection").agg(
         F.count("*").alias("n_lines"),
@@ -90,7 +90,10 @@ def collection_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the delivered geometries into valid, invalid, empty, unreadable and null."""
+    """Label each delivered geometry valid, invalid, empty, unreadable or null.
+
+    Predicates and overlays are defined only for the valid ones, so this is the gate before them.
+    """
     kernels.register(spark)
     validity = f"IF({topology.is_valid('geometry')}, 'valid', 'invalid')"
     status = geometry.read_status("geometry_text", "geometry", validity)
@@ -118,7 +121,10 @@ def repair_invalid_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """Thin out the outline of each area for maps, staying within the tolerance of the original."""
+    """Make the areas lighter to draw by dropping positions that lie within the tolerance of what is left.
+
+    Every ring stays, with at least four positions. Neighbours are thinned independently.
+    """
     kernels.register(spark)
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id").where(_USABLE)
     return with_once(areas, thinned=topology.simplify("geometry", double(tolerance))).selectExpr(
@@ -130,7 +136,7 @@ def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0
 
 
 def buffer_places(spark: SparkSession, data_dir: str, radius: float = 0.01) -> DataFrame:
-    """Draw a catchment circle around every place, as a regular polygon of 32 corners."""
+    """Give every located place its catchment: a regular polygon of 32 corners, with its area and extent."""
     circles = with_once(tables.places(spark, data_dir).dropna(), geometry=measures.circle("x", "y", double(radius)))
     return circles.selectExpr(
         "place_id", f"{measures.area('geometry')} AS area", *_EXTENT, f"{wkt.write('geometry')} AS buffer_wkt"
@@ -138,7 +144,7 @@ def buffer_places(spark: SparkSession, data_dir: str, radius: float = 0.01) -> D
 
 
 def buffer_highways(spark: SparkSession, data_dir: str, distance: float = 0.01) -> DataFrame:
-    """Draw a corridor along every highway, merged where it meets itself."""
+    """Give every highway its length and the valid polygon of all land within a distance of it."""
     kernels.register(spark)
     highways = tables.highways(spark, data_dir).where(_USABLE)
     return with_once(highways, corridor=topology.buffer("geometry", double(distance))).selectExpr(
@@ -152,7 +158,7 @@ def buffer_highways(spark: SparkSession, data_dir: str, distance: float = 0.01)
 def measure_and_buffer_boundaries(
     spark: SparkSession, data_dir: str, large: float = 0.001, distance: float = 0.01
 ) -> DataFrame:
-    """Give each large area its size, its centroid and its outline widened by a distance."""
+    """Describe, with SQL, each area above a size: its area, its centroid and its outline widened by a distance."""
     statement = """
         SELECT boundary_id, name, area, centre.xmin AS centroid_x, centre.ymin AS centroid_y,
                ST_AsText(widened) AS buffer_wkt, ST_Area(widened) AS buffer_area
@@ -163,7 +169,10 @@ def measure_and_buffer_boundaries(
 
 
 def dissolve_parcels_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the adjoining parcels of each land use into single shapes."""
+    """Turn parcels into a land-use map, with one valid shape per block of the same use.
+
+    A shared corner is enough to link two parcels, and land that is claimed twice counts once.
+    """
     groups = dissolve(tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use"), "parcel_id", by="land_use")
     return groups.selectExpr(
         "group_id",

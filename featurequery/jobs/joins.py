@@ -16,7 +16,7 @@ from featurequery.plans.staging import stage
 
 
 def join_datasets_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each area with the parcels that it meets, from SQL over a GeoJSON and a WKT source."""
+    """Pair the areas with the parcels that they share any point with, in SQL over a GeoJSON and a WKT source."""
     tables.create_view(spark, data_dir, "boundaries", "boundary_shapes")
     tables.create_view(spark, data_dir, "parcels", "parcel_shapes")
     sql.create_join_view(spark, "boundary_parcels", "boundary_shapes", "parcel_shapes", "intersects")
@@ -26,28 +26,34 @@ def join_datasets_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_boundaries_contain_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each observation with every area that has it in its interior."""
+    """Pair the observations with all areas, of any level, that have them in their interior.
+
+    A point exactly on an outline belongs to neither side.
+    """
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level")
     pairs = join_points(tables.observations(spark, data_dir).distinct(), areas, interior_only=True)
     return pairs.select("boundary_id", "obs_id", "admin_level")
 
 
 def join_parcels_within_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each parcel with the level-3 areas that hold all of it."""
+    """Assign parcels to the level-3 areas that they do not stick out of. One that straddles a border gets none."""
     parcels = tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use")
     pairs = spatial_join(parcels, tables.districts(spark, data_dir), "within")
     return pairs.select("a.parcel_id", "b.boundary_id", "a.land_use")
 
 
 def join_roads_crossing_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each road with the level-3 areas that it passes into or out of."""
+    """Pair the roads with the level-3 areas that they run both inside and outside of."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
     pairs = spatial_join(roads, tables.districts(spark, data_dir), "crosses")
     return pairs.select("a.road_id", "b.boundary_id", "a.road_class")
 
 
 def join_touching_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the neighbouring areas of each level and the length of their common border."""
+    """Build the adjacency list of each level: the areas that meet without overlapping, lower id first.
+
+    ``shared_length`` is their common outline, and 0 if they meet only in corners.
+    """
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", "admin_level", where="admin_level IS NOT NULL")
     return self_join(areas, "boundary_id", "touches", same="admin_level").selectExpr(
         "a.boundary_id AS left_id", "b.boundary_id AS right_id", "a.admin_level", "length AS shared_length"
@@ -55,38 +61,44 @@ def join_touching_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_overlapping_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the parcels that claim part of each other's land."""
+    """List conflicting land claims: parcels that share area while neither holds the other, lower id first."""
     pairs = self_join(tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use"), "parcel_id", "overlaps")
     return pairs.selectExpr("a.parcel_id AS left_id", "b.parcel_id AS right_id", "a.land_use = b.land_use AS same_use")
 
 
 def join_crossing_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the roads that cross away from their ends, such as bridges and missing junctions."""
+    """List the pairs of roads that pass over each other, lower id first. Each is a bridge or an unmapped junction.
+
+    Meeting at an end, or sharing a stretch, is no crossing.
+    """
     pairs = self_join(tables.shapes(spark, data_dir, "roads", "road_id"), "road_id", "crosses")
     return pairs.selectExpr("a.road_id AS left_id", "b.road_id AS right_id")
 
 
 def join_places_near_highways(spark: SparkSession, data_dir: str, reach: float = 0.01) -> DataFrame:
-    """Pair each place with the highways that pass within reach, and give the distance."""
+    """List every highway within reach of each place, with the distance to its nearest point."""
     pairs = near_lines(tables.places(spark, data_dir), tables.highways(spark, data_dir), reach)
     return pairs.select("place_id", "road_id", "distance")
 
 
 def snap_observations_to_roads(spark: SparkSession, data_dir: str, reach: float = 0.001) -> DataFrame:
-    """Match each observation to the nearest road within reach."""
+    """Put each observation on its closest road, if one is within reach. At a junction, the lowest id wins."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
     snapped = snap_to_lines(tables.observations(spark, data_dir).distinct(), "obs_id", roads, "road_id", reach)
     return snapped.select("obs_id", "road_id", "road_class", "distance")
 
 
 def join_nearest_clinics(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Give each observation its nearest clinics, however far away they are."""
+    """Rank the ``k`` closest clinics of each observation. There is no distance limit, and ties go to the lower id."""
     clinics = tables.places(spark, data_dir, where="category = 'clinic'")
     return nearest_join(tables.observations(spark, data_dir).distinct(), "obs_id", clinics, "place_id", k)
 
 
 def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the observations in no level-3 area, which points to bad positions or to gaps in the areas."""
+    """List the observations that no level-3 area holds, because they lie outside or have no position.
+
+    They point to faulty sensors or to gaps between the areas.
+    """
     points = tables.observations(spark, data_dir)
     areas = Copies(tables.districts(spark, data_dir), "boundary_id").originals()
     uncovered = aggregate_per_point(points, areas, n_areas="count(*)").where("n_areas = 0")
@@ -94,7 +106,10 @@ def find_uncovered_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every place its area of each level. On a border or in an overlap, the lowest id wins."""
+    """Give every place an address: its area of each level, and the name of the smallest.
+
+    On a border or in an overlap the lowest id wins. A place in no area keeps its row, with nulls.
+    """
     areas = _distinct_areas(spark, data_dir, "1, 2, 3").drop("n_copies")
     lowest = {f"level{level}_id": f"min(IF(admin_level = {level}, boundary_id, NULL))" for level in (1, 2, 3)}
     coded = aggregate_per_point(tables.places(spark, data_dir), areas, **lowest)
@@ -103,13 +118,19 @@ def reverse_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sensors' tracks into visits: when each entered and left each area of interest."""
+    """Cut each sensor's track into its stays in each zone.
+
+    One row per unbroken run of observations in a zone. ``left_at`` is when the sensor was next seen, if it was.
+    """
     tracks = tables.observations(spark, data_dir, "sensor_id", "observed_at").dropna().distinct()
     return zone_visits(tracks, tables.shapes(spark, data_dir, "zones", "zone_id"))
 
 
 def build_boundary_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the parent of each area of level 2 and 3: the area one level up that it lies within."""
+    """Rebuild the administrative tree, which the source does not deliver, from the outlines.
+
+    Each area of level 2 or 3 gets the lowest id among the areas one level up that hold all of it, and their number.
+    """
     columns = ("boundary_id", "admin_level")
     children = tables.shapes(spark, data_dir, "boundaries", *columns, where="admin_level IN (2, 3)")
     parents = _distinct_areas(spark, data_dir, "1, 2")

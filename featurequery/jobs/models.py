@@ -18,17 +18,23 @@ _HELD_OUT_EVERY = 5
 def cluster_places_by_density(
     spark: SparkSession, data_dir: str, reach: float = 0.002, min_points: int = 5
 ) -> DataFrame:
-    """Group the places into built-up clusters with DBSCAN, and mark the isolated ones as noise."""
+    """Find the built-up spots among the places with DBSCAN.
+
+    Each located place is core, border or noise, and a cluster goes by its lowest core id.
+    """
     return density_clusters(tables.places(spark, data_dir), "place_id", reach, min_points)
 
 
 def kmeans_service_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose 16 service centres close to the places and assign each place to its nearest."""
+    """Site 16 depots with k-means, and give each located place the one closest to it."""
     return k_means(tables.places(spark, data_dir), per_side=4).drop("x", "y")
 
 
 def predict_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn land use from the shape, floors and value of parcels, and predict it for all of them."""
+    """Guess the use of each usable parcel from its shape, floors and value, with a decision tree.
+
+    The role says whether the parcel trained the model, was held out to test it, or had no label.
+    """
     parcels = tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use", "floors", "assessed_value")
     measured = with_once(
         parcels.where(geometry.is_usable("geometry")),
@@ -48,7 +54,10 @@ def predict_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn temperature from position and hour, and estimate it for missing and held-out readings."""
+    """Fill the gaps in the temperature readings from the hour of day and the readings nearby.
+
+    Held-out readings get an estimate too, which shows the model's error.
+    """
     wanted = "kind = 'temperature' AND observed_at IS NOT NULL AND x IS NOT NULL"
     role = f"CASE WHEN reading IS NULL THEN 'missing' WHEN obs_id % {_HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
     rows = tables.observations(spark, data_dir, "observed_at", "reading", where=wanted).distinct()

@@ -9,12 +9,18 @@ from featurequery.plans.staging import checkpoint
 
 
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each road its connected piece of the network, which exposes islands that cannot be reached."""
+    """Label each road with the lowest id and the size of the network that it belongs to.
+
+    Small networks are islands that routing cannot reach.
+    """
     return graph.line_components(tables.shapes(spark, data_dir, "roads", "road_id"), "road_id")
 
 
 def road_distance_to_hospital(spark: SparkSession, data_dir: str, reach: float = 0.001) -> DataFrame:
-    """Give each junction its distance along the roads to the nearest junction within reach of a hospital."""
+    """Give each junction the length of its shortest route to a hospital, or null if it has none.
+
+    A route ends at any junction within ``reach`` of a hospital.
+    """
     network = checkpoint(graph.links(tables.shapes(spark, data_dir, "roads")))
     hospitals = tables.places(spark, data_dir, where="category = 'hospital'").select("x", "y").distinct()
     return graph.shortest_distances(network, near_points(graph.nodes(network).distinct(), hospitals, reach))

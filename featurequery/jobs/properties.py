@@ -26,7 +26,10 @@ DECLARED = {
 def load_feature_lines(
     spark: SparkSession, data_dir: str, collection: str = "sites", out_dir: str | None = None
 ) -> DataFrame:
-    """Load one collection of delivered features as typed rows, and quarantine its unreadable lines."""
+    """Type the single features delivered for one collection, redeliveries included.
+
+    A line whose properties are no JSON object, or whose geometry is unreadable, is quarantined with that reason.
+    """
     lines = _lines(spark, data_dir).where(F.col("collection") == collection)
     loaded = features.load_lines(lines, CollectionSchema(DECLARED), keep=["line_id", "feature_id"])
     quarantine(loaded.rejected, out_dir or new_folder(spark, "lines"), "lines are unreadable")
@@ -34,17 +37,27 @@ def load_feature_lines(
 
 
 def coerce_number_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read JSON numbers as declared: rounded to an integer, as a double, or as the text they were written in."""
+    """Show what JSON numbers become in an integer, a double and a string field, for every delivered line.
+
+    Integers take halves upward and are null beyond 32 bits. A string field keeps the number's own spelling, such as
+    2.50.
+    """
     return _typed(spark, data_dir, "visits", "height", "code")
 
 
 def coerce_text_and_flag_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a string and a boolean property strictly; a value of another kind becomes null."""
+    """Show what a string and a boolean field hold for every delivered line.
+
+    Nothing is guessed: the text "true" and the number 1 are no booleans, and give null.
+    """
     return _typed(spark, data_dir, "label", "active")
 
 
 def parse_datetime_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each date-time text beside the instant that it names, or null if it names none."""
+    """Put each delivered date-time text beside the instant that it names, or null if it names none.
+
+    A text without a zone is UTC, whatever the session's zone is.
+    """
     value = f"{jsontext.pick(jsontext.mark('properties'), ['seen_at'])}.seen_at"
     texts = with_once(_lines(spark, data_dir), value=value).selectExpr(
         "line_id", f"{jsontext.string_value('value')} AS seen_text"
@@ -53,7 +66,11 @@ def parse_datetime_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per collection and field the values that typing keeps, and those it loses by cause."""
+    """Measure what typing costs, so that a supplier can be told what to mend.
+
+    One row per collection and declared field, with the lines that are ok, missing, null, of the wrong kind or a bad
+    value.
+    """
     return features.property_quality(_lines(spark, data_dir), DECLARED, by="collection")
 
 

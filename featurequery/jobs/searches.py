@@ -16,12 +16,19 @@ SEARCHABLE = ("boundaries", "roads", "places", "observations")
 
 
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the first fault of each stored request, and the operator if it is an unknown one."""
+    """Give each stored request its status, so that a faulty one is mended instead of silently finding nothing.
+
+    The status names the first fault, and ``op`` the operator if that is an unknown one.
+    """
     return _checked(spark, data_dir).select("request_id", "status", "op")
 
 
 def run_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer all well-formed requests on boundaries, roads and places, and quarantine the faulty ones."""
+    """Find the features that answer each well-formed request on boundaries, roads or places.
+
+    One row per request and feature. A request's limit is its page size and cuts nothing. Faulty requests are
+    quarantined.
+    """
     requests = well_formed_requests(spark, data_dir, out_dir or new_folder(spark, "searches"))
     answers = []
     for name in ("boundaries", "roads", "places"):
@@ -33,7 +40,10 @@ def run_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def count_cql2_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each stored filter the rows that it accepts, rejects and loses to nulls."""
+    """Count for each stored filter the rows that it accepts, rejects and cannot decide because of nulls.
+
+    Many undecided rows suggest that the filter lacks a null test. Search shapes play no part.
+    """
     requests = checkpoint(_checked(spark, data_dir))
     counts = []
     for name in SEARCHABLE:

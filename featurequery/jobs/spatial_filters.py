@@ -29,7 +29,10 @@ _log = logging.getLogger(__name__)
 def spatial_filter_report(
     spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, point: str = SEARCH_POINT
 ) -> DataFrame:
-    """List the areas that meet a search box and those that meet a search point, and log how many each finds."""
+    """Probe the areas with a box and with a point in one SQL pass, and log how many each probe finds.
+
+    One row per probe and area that shares a point with it.
+    """
     statement = f"""
         SELECT probe, {_AREA_COLUMNS}
         FROM (SELECT {_AREA_COLUMNS},
@@ -45,7 +48,7 @@ def spatial_filter_report(
 
 
 def boundaries_in_box_by_level(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, level: int = 3) -> DataFrame:
-    """Find the areas of one level that meet a search box."""
+    """List, with SQL, the areas of one level that share a point with a box."""
     statement = f"""
         SELECT {_AREA_COLUMNS} FROM boundary_shapes
         WHERE ST_Intersects(geometry, ST_GeomFromWKT(:box)) AND admin_level = :level"""
@@ -55,7 +58,7 @@ def boundaries_in_box_by_level(spark: SparkSession, data_dir: str, box: str = SE
 def boundaries_at_point_by_name(
     spark: SparkSession, data_dir: str, point: str = SEARCH_POINT, word: str = "Velmora"
 ) -> DataFrame:
-    """Find the areas that have a point in their interior and a word in their name."""
+    """List, with SQL, the areas that have a point in their interior and a word in their name."""
     statement = f"""
         SELECT {_AREA_COLUMNS} FROM boundary_shapes
         WHERE ST_Contains(geometry, ST_GeomFromWKT(:point)) AND contains(name, :word)"""
@@ -63,29 +66,32 @@ def boundaries_at_point_by_name(
 
 
 def filter_intersects_shape(spark: SparkSession, data_dir: str, shape: str = NOTCHED_BOX_AND_ORIGIN) -> DataFrame:
-    """Select the observations in a shape with any notches, holes and members, and mark those on its border."""
+    """List the observations in or on a shape, which may have notches, holes and several members.
+
+    Each comes once, with its position and whether it lies exactly on a ring.
+    """
     return SearchShape(spark, shape).select_points(tables.observations(spark, data_dir)).distinct()
 
 
 def filter_shape_contains(spark: SparkSession, data_dir: str, shape: str = NOTCHED_BOX) -> DataFrame:
-    """Select the roads that a shape contains."""
+    """List the roads that enter a shape and never leave it. Running only along its outline is not enough."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
     return roads.where(SearchShape(spark, shape).as_first("contains")).drop("geometry")
 
 
 def filter_within_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
-    """Select the parcels that lie wholly inside a search box."""
+    """List the parcels that have no point outside a box."""
     parcels = tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use")
     return parcels.where(SearchShape(spark, box).as_second("within")).drop("geometry")
 
 
 def filter_overlaps_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
-    """Select the areas that lie partly inside and partly outside a search box, without covering it."""
+    """List the areas that a box cuts through: they share land with it, and neither holds the other."""
     return _areas(spark, data_dir).where(SearchShape(spark, box).as_second("overlaps")).drop("geometry")
 
 
 def filter_touches_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
-    """Select the places, roads and parcels that touch a search box without entering it."""
+    """List the places, roads and parcels that reach the outline of a box but not its interior."""
     layers = tables.layers(spark, data_dir, "places", "roads", "parcels")
     return layers.where(SearchShape(spark, box).as_second("touches")).drop("geometry")
 
@@ -93,7 +99,10 @@ def filter_touches_box(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX
 def filter_crosses_shapes(
     spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, line: str = SEARCH_LINE
 ) -> DataFrame:
-    """Select the roads that cross a search box, and those that cross a search line."""
+    """List the roads that run both inside and outside a box, and those that pass over a line.
+
+    One row per probe and road. A road that shares a stretch with the line does not cross it.
+    """
     by_box, by_line = SearchShape(spark, box), SearchShape(spark, line)
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")
     near = roads.where(by_box.meets_extent() | by_line.meets_extent())
@@ -102,14 +111,17 @@ def filter_crosses_shapes(
 
 
 def filter_several_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the areas that meet both the search box and the search line but do not contain the search point."""
+    """List the areas that meet both the search box and the search line but do not contain the search point.
+
+    Spatial conditions are ordinary columns, so any number of them combine with AND, OR and NOT.
+    """
     box, line, point = (SearchShape(spark, shape) for shape in (SEARCH_BOX, SEARCH_LINE, SEARCH_POINT))
     wanted = box.as_second("intersects") & line.as_second("intersects") & ~point.as_second("contains")
     return _areas(spark, data_dir).where(wanted).drop("geometry")
 
 
 def filter_spatial_with_subquery(spark: SparkSession, data_dir: str, box: str = SEARCH_BOX) -> DataFrame:
-    """Select the observations in a search box whose sensor has ever reported heavy dust, anywhere."""
+    """List the observations in a box whose sensor has ever reported dust above 40, anywhere."""
     dusty = (
         tables.read(spark, data_dir, "observations")
         .where("kind = 'dust' AND reading > 40")

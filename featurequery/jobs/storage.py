@@ -24,7 +24,10 @@ _DELIVERY_ORDER = ["received_at", "line_id"]
 def store_features_by_location(
     spark: SparkSession, data_dir: str, box: str = SEARCH_BOX, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the delivered features by collection and place, and list from the store those whose extent meets a box."""
+    """Lay the delivered features out by collection and place, then read back those whose extent meets a box.
+
+    Lines without a usable geometry are quarantined. A rerun replaces the store.
+    """
     folder = out_dir or new_folder(spark, "store")
     lines = tables.with_geometry(tables.read_spread(spark, data_dir, "raw_features"), "raw_features")
     lines = checkpoint(lines.withColumn("reason", F.expr(geometry.read_status("geometry_text", "geometry", "NULL"))))
@@ -56,7 +59,10 @@ def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def upsert_feature_table(spark: SparkSession, data_dir: str, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
-    """Store the features delivered before a date-time, merge in the later deliveries, and say what became of each."""
+    """Store each feature's latest delivery before a date-time, then merge in the deliveries since.
+
+    One row per feature, marked as kept, updated or inserted. Lines that name no feature are quarantined.
+    """
     folder, instant = out_dir or new_folder(spark, "features"), datetimes.instant_literal(cut)
     lines = tables.read(spark, data_dir, "raw_features")
     nameless = lines.where("feature_id IS NULL").withColumn("reason", F.lit("no feature_id"))
@@ -93,7 +99,10 @@ def feature_change_report(spark: SparkSession, data_dir: str, cut: str = CUT) ->
 
 
 def export_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the observations as linked GeoJSON pages, read those back, and sum up each page."""
+    """Write the observations, in order of id, as linked GeoJSON pages of 2000 features.
+
+    The result describes each page as it was read back, and so proves the export. A rerun replaces it.
+    """
     folder = out_dir or new_folder(spark, "export")
     observations = tables.points(spark, data_dir, "observations").distinct()
     exports.export_pages(_as_layer(observations), "obs_id", folder)
@@ -111,7 +120,7 @@ def export_feature_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def export_and_reload_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the places as GeoJSON with one feature per line, and load those files under the declared schema."""
+    """Send the places through line-delimited GeoJSON files and back, which shows that the format loses nothing."""
     folder = out_dir or new_folder(spark, "export")
     exports.export_lines(_as_layer(tables.points(spark, data_dir, "places")), folder)
     reloaded = exports.read_exported_lines(spark, folder, CollectionSchema(tables.column_types("places")))

@@ -14,7 +14,10 @@ from featurequery.streaming.pages import ingest_pages
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest result pages into a feature table, exactly once despite retries, late responses and restarts."""
+    """Unpack pages into a feature table as they are logged, and list the stored features.
+
+    For each address the earliest response counts, even if it arrives last. Unreadable pages are quarantined.
+    """
     stored = ingest_pages(
         tables.read_stream(spark, data_dir, "feature_pages"), out_dir or new_folder(spark, "ingest")
     ).catch_up()
@@ -22,7 +25,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_geofence_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report each arriving observation that falls in an area of interest."""
+    """Record each arriving observation once for every zone that it lies in or on."""
     zones = tables.shapes(spark, data_dir, "zones", "zone_id")
     return observations.geofence_hits(
         _arriving(spark, data_dir), zones, out_dir or new_folder(spark, "geofence")
@@ -30,7 +33,10 @@ def stream_geofence_hits(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_hourly_boundary_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the hourly number of observations and the loudest noise of each level-2 area up to date."""
+    """Maintain the number of observations and the loudest noise per level-2 area and UTC hour.
+
+    A late observation corrects its stored hour, however old that is.
+    """
     areas = tables.shapes(spark, data_dir, "boundaries", "boundary_id", where="admin_level = 2")
     return observations.hourly_counts(
         _arriving(spark, data_dir), areas, out_dir or new_folder(spark, "hourly")
@@ -38,14 +44,17 @@ def stream_hourly_boundary_counts(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of every sensor's last known position."""
+    """Maintain where each sensor was last observed. An older observation that arrives late changes nothing."""
     return observations.latest_positions(
         _arriving(spark, data_dir), out_dir or new_folder(spark, "positions")
     ).catch_up()
 
 
 def stream_standing_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the stored searches on observations as those arrive, and keep their daily hit counts."""
+    """Maintain how many arriving observations answer each stored request, per UTC day of arrival.
+
+    The requests are checked, and faulty ones quarantined, before the stream starts.
+    """
     folder = out_dir or new_folder(spark, "standing")
     requests = well_formed_requests(spark, data_dir, folder).where("collection = 'observations'")
     return observations.standing_searches(_arriving(spark, data_dir), requests, folder).catch_up()

@@ -17,7 +17,10 @@ _AREA = measures.area("geometry")
 
 
 def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the observations and sensors in each area of interest, whatever its type and size."""
+    """Show the activity in each zone: the observations in or on it, and their different sensors.
+
+    Every zone has a row, with zeros if nothing meets it or its shape is unusable.
+    """
     points = tables.observations(spark, data_dir, "sensor_id").distinct()
     hits = join_points(points, tables.shapes(spark, data_dir, "zones", "zone_id"))
     counts = hits.groupBy("zone_id").agg(F.count("*").alias("n_obs"), F.count_distinct("sensor_id").alias("n_sensors"))
@@ -26,7 +29,10 @@ def join_zones_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every area its observations, sensors, mean noise and observations per square degree."""
+    """Give every usable area the figures to shade a map by: observations, sensors, mean noise and density.
+
+    An observation on a shared border counts on both sides. Density is per square degree.
+    """
     areas = _areas(spark, data_dir)
     points = tables.observations(spark, data_dir, "sensor_id", "IF(kind = 'noise', reading, NULL) AS noise").distinct()
     figures = (
@@ -44,7 +50,7 @@ def summarize_observations_by_boundary(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_sensors_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different sensors in each large area with a HyperLogLog sketch, to about two per cent."""
+    """Count the different sensors in each area of level 1 or 2 to about two per cent, with a sketch of fixed size."""
     areas = _areas(spark, data_dir, where="admin_level IN (1, 2)")
     points = tables.observations(spark, data_dir, "sensor_id", where="sensor_id IS NOT NULL")
     estimate = F.approx_count_distinct("sensor_id", rsd=0.02).alias("approx_sensors")
@@ -53,7 +59,10 @@ def approx_sensors_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the roads, and the highways among them, inside or on the outline of each level-3 area."""
+    """Total the roads, and the highways among them, that each level-3 area has, clipped at its outline.
+
+    A stretch along a shared border counts for both sides.
+    """
     areas = _areas(spark, data_dir, where="admin_level = 3")
     pieces = overlay(tables.shapes(spark, data_dir, "roads", "road_class"), areas.originals())
     lengths = pieces.groupBy("b.boundary_id").agg(
@@ -64,7 +73,10 @@ def road_length_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the land of each use in each level-3 area; a parcel on a border is split."""
+    """Break each level-3 area down by land use, as an area and as a share of the whole.
+
+    A parcel on a border is split. Parcels without a use count as "unknown".
+    """
     areas = _areas(spark, data_dir, where="admin_level = 3")
     measured = areas.originals().withColumn("own_area", F.expr(_AREA))
     totals = (
@@ -78,7 +90,10 @@ def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_parcel_area_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 10th, 50th, 90th and 99th percentile of parcel size for each land use."""
+    """Give the typical and extreme parcel sizes of each land use: the 10th, 50th, 90th and 99th percentile.
+
+    They come from a sketch and are right to within 0.05 points of rank.
+    """
     percents = [10, 50, 90, 99]
     parcels = tables.shapes(spark, data_dir, "parcels", "land_use").where(_USABLE).fillna("unknown")
     estimates = F.percentile_approx(F.expr(_AREA), [percent / 100 for percent in percents], 2000)
@@ -88,13 +103,16 @@ def approx_parcel_area_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def observation_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count observations and sensors on square grids of three sizes, for heat maps at several zoom levels."""
+    """Make a heat-map pyramid: observations and sensors per cell, at 1, 8 and 64 cells per degree."""
     grids = density_grids(tables.observations(spark, data_dir, "sensor_id").distinct(), "sensor_id", [1, 8, 64])
     return grids.withColumnsRenamed({"n_points": "n_obs", "n_sources": "n_sensors"})
 
 
 def balanced_spatial_tiles(spark: SparkSession, data_dir: str, most_tiles: int = 64) -> DataFrame:
-    """Cut the map into tiles with similar numbers of observations, to store or hand them out evenly."""
+    """Find rectangles that share out the observations evenly, however much they crowd in one city.
+
+    One row per tile with its exact count. A tile includes its western and southern edge.
+    """
     tiled = balanced_tiles(tables.observations(spark, data_dir).distinct().drop("obs_id"), most_tiles)
     return tiled.groupBy("tile_id", *geometry.EXTENT).agg(F.count("*").alias("n_obs"))
 

@@ -1,4 +1,20 @@
-"""The input tables of the jobs, each stored as ``<data_dir>/<name>.parquet``."""
+"""The input tables of the jobs, each a file or folder named ``<data_dir>/<name>.parquet``.
+
+What a client of a feature-search service has logged:
+
+- ``dataset_docs``: the metadata document of each dataset.
+- ``scans``: each attempt to read a collection, with its options.
+- ``feature_pages``: the responses to those scans' page requests. Rows may be repeated.
+- ``search_requests``: stored searches as JSON.
+- ``raw_features``: single features as delivered, before any typing.
+
+The layers that it has loaded, in which any geometry may be missing, empty or unreadable:
+
+- ``boundaries``: administrative areas, from level 1, the largest, to level 3.
+- ``roads``, ``parcels`` and ``places``: lines, land lots and points of interest.
+- ``observations``: readings of mobile sensors. Rows may be repeated or late.
+- ``zones``: a user's own areas of interest.
+"""
 
 import math
 from collections.abc import Collection

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from featurequery import settings
 from featurequery.plans.staging import Staged, checkpoint
 
-# Fewer rows than this are not worth a task of their own.
-_SMALLEST_BLOCK = 1_000
+# More blocks mean more borders to reconcile. Until tasks are full, their number grows with the square root of the rows.
+_ROWS_FOR_ONE_BLOCK = 1_000
 
 
 def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
     ``order`` should end in columns that tell rows apart, so that a run of equal values can be cut too.
     """
     spark = df.sparkSession
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(count / _SMALLEST_BLOCK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(math.sqrt(count / _ROWS_FOR_ONE_BLOCK)))
     return df.repartitionByRange(max(math.ceil(count / settings.rows_per_task(spark)), worthwhile, 1), *order)
 
 
