@@ -1,5 +1,5 @@
 """Row-wise expressions: JSON values, property typing, geometry formats, measures and predicates.
 
 The builders take SQL expressions as text and return SQL text. One definition therefore serves
-``selectExpr``, ``where`` and the functions that :mod:`featurequery.functions.registry` gives to SQL.
+``selectExpr``, ``where`` and the functions that :mod:`featurequery.sql` gives to SQL.
 """

@@ -22,11 +22,15 @@ _CELL_BYTES_PER_SHAPE = 9 * 88
 
 
 class _Side(NamedTuple):
-    """The shapes that make one column of the pairs. Guests have the sizes of the grids that they visit."""
+    """The shapes that make one column of the pairs.
+
+    Guests have the sizes of the grids that they are ``visiting``, and a ``rule`` that each one's own size must pass.
+    """
 
     column: str
     shapes: Staged
     visiting: list[float] | None = None
+    rule: str = "<="
 
 
 def between(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -58,19 +62,18 @@ def _visits(
         coarsest = max(host_sizes, default=0)
         guest_sizes = [size for size in guests.sizes if size < coarsest or (also_peers and size == coarsest)]
         if guest_sizes or also_peers:
-            visitors = _Side(guest_column, guests.only(guest_sizes), host_sizes)
+            visitors = _Side(guest_column, guests.only(guest_sizes), host_sizes, "<=" if also_peers else "<")
             visited = _Side(host_column, hosts.only(host_sizes))
             # A cell has few hosts but may have any number of guests, so the guests are the side that is salted.
             only_guests_fit = visitors.shapes.fits_broadcast and not visited.shapes.fits_broadcast
-            pairs = _pair(visited, visitors) if only_guests_fit else _pair(visitors, visited)
-            yield pairs if also_peers else pairs.where("a.size != b.size")
+            yield _pair(visited, visitors) if only_guests_fit else _pair(visitors, visited)
 
 
 def _pair(large: _Side, other: _Side) -> DataFrame:
     """Join on cells with only the extents of ``other``, then fetch its geometry for the pairs that remain."""
     extent = ", ".join(f"{other.column}.item.geometry.{side}" for side in geometry.EXTENT)
     extents = _cells(other).selectExpr(*grid.CELL, f"{other.column}.id AS _id", f"struct({extent}) AS _extent")
-    filings = other.shapes.count * len(other.visiting or [None])
+    filings = other.shapes.count * (len(other.visiting) if other.visiting else 1)
     bounded = Staged(extents, 9 * filings, _CELL_BYTES_PER_SHAPE * filings)
     own = f"{large.column}.item.geometry"
     met = lookup_join(_cells(large), bounded if bounded.fits_broadcast else stage(extents), grid.CELL).where(
@@ -85,7 +88,7 @@ def _pair(large: _Side, other: _Side) -> DataFrame:
 def _cells(side: _Side) -> DataFrame:
     rows = _named(side)
     if side.visiting is not None:
-        rows = grid.in_each_grid(rows.drop("_size"), side.visiting).where(f"{side.column}.size <= _size")
+        rows = grid.in_each_grid(rows.drop("_size"), side.visiting).where(f"{side.column}.size {side.rule} _size")
     return grid.cover(rows.drop("id"), f"{side.column}.item.geometry")
 
 

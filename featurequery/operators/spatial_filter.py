@@ -18,9 +18,8 @@ class SearchShape:
     """A geometry that is read once and then enters each plan as a literal."""
 
     def __init__(self, spark: SparkSession, text: str):
-        [[shape]] = spark.sql(
-            f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)"
-        ).collect()
+        statement = f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)"
+        [[shape]] = spark.sql(statement).collect()
         if shape is None:
             raise ValueError(f"The search shape is not readable WKT: {text!r}")
         self._spark, self._geometry = spark, f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
@@ -38,7 +37,11 @@ class SearchShape:
         return F.expr(geometry.extents_meet(column, self._geometry))
 
     def select_points(self, points: DataFrame) -> DataFrame:
-        """The rows whose ``x`` and ``y`` meet the shape, with ``on_border`` for those exactly on an edge."""
+        """The rows whose ``x`` and ``y`` meet the shape, with ``on_border`` for those exactly on an edge.
+
+        Each point within the extent is held against all edges. For a shape with thousands of them,
+        :func:`featurequery.operators.point_join.join_points` is faster.
+        """
         shape = self._geometry
         if settings.extent_prefilter(self._spark):
             points = points.where(

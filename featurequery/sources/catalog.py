@@ -13,8 +13,10 @@ from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import stage
 
+# What the service assumes where a scan names no project, and where a dataset states no largest page size.
 DEFAULT_PROJECT = "global"
 DEFAULT_PAGE_SIZE = 2000
+
 DATASET_KEY = ("project_id", "dataset_id")
 
 # The Spark type of each declared field type. Fields of any other type are dropped.

@@ -16,7 +16,7 @@ _OUTCOMES = ("ok", "missing", "null", "wrong_kind", "bad_value")
 
 
 class Loaded(NamedTuple):
-    """What could be read, and what could not with the ``reason``."""
+    """What could be read, and a table that says what could not and why."""
 
     rows: DataFrame
     rejected: DataFrame

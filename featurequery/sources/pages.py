@@ -1,6 +1,6 @@
 """Result pages: GeoJSON FeatureCollections that link to the page after them.
 
-Every page is checked and decoded on its own, wherever its row happens to lie, so bodies are never shuffled.
+Every page is checked and decoded on its own, wherever its row happens to lie.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,7 @@ def decode(documents: DataFrame) -> DataFrame:
     One fault rejects the whole page. A feature has its marked ``properties`` and its ``geometry``.
     """
     parsed = with_once(documents, _page=let("marked", jsontext.mark("body"), _page("marked")))
-    feature = (
-        f"named_struct('properties', feature.properties, 'geometry', {geojson.read('feature.geometry', marked=True)})"
-    )
+    feature = f"struct(feature.properties, {geojson.read('feature.geometry', marked=True)} AS geometry)"
     read = with_once(parsed, _features=f"transform(_page.features, feature -> {feature})")
     complete_link = all_of(is_string("link.href"), is_string("link.rel"), is_string("link.title"))
     judged = with_once(

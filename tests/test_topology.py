@@ -13,7 +13,7 @@ from featurequery.operators.spatial_filter import SearchShape
 from tests.brute.formats import read_wkt, write_wkt
 from tests.brute.geometry import Pair, Shape, is_valid
 from tests.checks import check_buffer
-from tests.helpers import configured, physical_plan, shapes_frame
+from tests.helpers import configured, physical_plan, points_frame, shapes_frame
 from tests.random_shapes import Lattice
 
 SQUARE = "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))"
@@ -185,6 +185,17 @@ def test_a_join_view_has_the_rows_of_the_join_as_written(spark):
     assert "NestedLoop" not in physical_plan(by_grid) and "Cartesian" not in physical_plan(by_grid)
 
 
+def test_search_shapes_that_are_empty_or_very_detailed(spark):
+    ring = [(3 * math.cos(n * math.tau / 3000), 3 * math.sin(n * math.tau / 3000)) for n in range(3000)]
+    disc, nothing = (SearchShape(spark, write_wkt(("Polygon", rings))) for rings in ([[*ring, ring[0]]], []))
+    shapes = shapes_frame(spark, [SQUARE, "POINT (3 0)", "POINT (3 3)", "POINT EMPTY", None])
+    points = points_frame(spark, [(0.0, 0.0), (3.0, 0.0), (3.0, 3.0), (None, None)])
+    assert [row.id for row in shapes.where(disc.as_second("intersects")).collect()] == [0, 1]
+    assert [row.id for row in shapes.where(~nothing.as_first("contains")).collect()] == [0, 1, 2, 3]
+    assert [(row.id, row.on_border) for row in disc.select_points(points).collect()] == [(0, False), (1, True)]
+    assert nothing.select_points(points).count() == 0
+
+
 def test_a_search_shape_must_be_readable(spark):
     with pytest.raises(ValueError, match="not readable"):
         SearchShape(spark, "POLYGON ((0 0, 1 1))")
