@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 
 from featurequery.kernels import exact
-from featurequery.kernels.segments import Segments, changes, expand, slices
+from featurequery.kernels.arrays import changes, expand, slices
+from featurequery.kernels.segments import Segments
 
 _PAIRS_AT_ONCE = 1 << 18
 # Cuts closer than this share of their segment are put in order by exact arithmetic.

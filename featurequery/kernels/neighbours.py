@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from featurequery.kernels.segments import changes, expand
+from featurequery.kernels.arrays import changes, expand
 
 _POINTS_AT_ONCE = 2048
 

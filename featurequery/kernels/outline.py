@@ -7,7 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 from featurequery.kernels import cutting, exact
-from featurequery.kernels.segments import Segments, changes, runs_clockwise
+from featurequery.kernels.arrays import changes
+from featurequery.kernels.segments import Segments, runs_clockwise
 
 # Rounding a crossing to doubles can cause a new one. After this many passes, positions are rounded ever more coarsely.
 _EXACT_PASSES = 4

@@ -5,7 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 from featurequery.kernels import cutting, exact
-from featurequery.kernels.segments import Paths, Segments, changes
+from featurequery.kernels.arrays import changes
+from featurequery.kernels.segments import Paths, Segments
 
 # A geometry's own rings weigh this much, so that one winding number tells both geometries apart.
 _OWN = 1 << 24

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from featurequery.kernels import exact
+from featurequery.kernels.arrays import changes, expand, lists, owners
 
 
 class Segments(NamedTuple):
@@ -95,10 +96,10 @@ def read_paths(geometries: pa.StructArray) -> Paths:
     parts_per_member, parts = _unnest(_field(members, "parts"))
     paths_per_part, paths = _unnest(parts)
     numbers_per_path, numbers = _unnest(paths)
-    part = _owners(paths_per_part)
-    member = _owners(parts_per_member)[part]
+    part = owners(paths_per_part)
+    member = owners(parts_per_member)[part]
     return Paths(
-        row=_owners(members_per_row)[member],
+        row=owners(members_per_row)[member],
         member=member,
         part=part,
         dim=_field(members, "dim").to_numpy().astype(np.int8)[member],
@@ -112,7 +113,7 @@ def nest(positions: np.ndarray, sizes: np.ndarray, nesting: list[np.ndarray]) ->
     """Paths of the given sizes as Arrow lists, wrapped in lists of the lengths in ``nesting``, outermost first."""
     values = pa.array(positions.view(float))
     for lengths in [2 * sizes, *reversed(nesting)]:
-        values = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+        values = lists(values, lengths)
     return values
 
 
@@ -125,32 +126,9 @@ def runs_clockwise(positions: np.ndarray, begin: np.ndarray, corners: np.ndarray
     return exact.determinant(*(positions[begin + (leftmost + step) % corners] for step in (-1, 0, 1))) < 0
 
 
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """True for the first row and for each that differs from the one before it."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
-
-
-def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and the number of each repetition."""
-    owner = _owners(counts)
-    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-
-
-def slices(weights: np.ndarray, budget: int) -> list[slice]:
-    """Consecutive slices, at least one, that each weigh no more than the budget plus one item."""
-    starts = np.flatnonzero(changes((np.cumsum(weights) - weights) // budget)).tolist() or [0]
-    return [slice(*bounds) for bounds in zip(starts, [*starts[1:], len(weights)])]
-
-
-def _owners(counts: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(counts)), counts)
-
-
 def _field(structs: pa.StructArray, name: str) -> pa.Array:
     return structs.flatten()[structs.type.get_field_index(name)]
 
 
-def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64), lists.flatten()
+def _unnest(nested: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    return nested.value_lengths().fill_null(0).to_numpy().astype(np.int64), nested.flatten()

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from featurequery.kernels import exact, outline
-from featurequery.kernels.segments import Paths, Segments, changes, expand, nest
+from featurequery.kernels.arrays import changes, expand
+from featurequery.kernels.segments import Paths, Segments, nest
 
 _ARC_STEP = np.pi / 16
 # Bends up to this angle get a sharp corner, which is at most 0.03% too far out.

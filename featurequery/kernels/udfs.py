@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from featurequery.kernels import relation, shapes
-from featurequery.kernels.segments import read_paths, slices
+from featurequery.kernels.arrays import slices
+from featurequery.kernels.segments import read_paths
 
 # Batches are worked off in slices of about this many positions, which bounds memory and suits the CPU cache.
 _POSITIONS_AT_ONCE = 1 << 16

@@ -17,12 +17,14 @@ from featurequery.plans.staging import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node of the edges ``(source, target, x, y)``; a component is its lowest node.
+    """``(node, component)`` for each node of the edges ``(source, target)``; a component is its lowest node.
 
-    Nodes are integers, and ``x`` and ``y`` say roughly where an edge lies. Each pass contracts what
-    is connected within a block, which leaves a much smaller graph of the blocks' roots.
+    Nodes are integers. Columns ``x`` and ``y`` may say roughly where an edge lies; without them, edges
+    are near each other if their lower nodes are. Each pass contracts what is connected within a block,
+    which leaves a much smaller graph of the blocks' roots.
     """
-    remaining = stage(edges.selectExpr("bigint(source)", "bigint(target)", f"{geometry.z_order('x', 'y')} AS place"))
+    place = geometry.z_order("x", "y") if "x" in edges.columns else "bigint(least(source, target))"
+    remaining = stage(edges.selectExpr("bigint(source)", "bigint(target)", f"{place} AS place"))
     edges, count, contractions = remaining.rows, remaining.count, []
     while count or not contractions:
         blocks = into_blocks(edges, count, ["place", "source", "target"])

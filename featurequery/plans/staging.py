@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -53,20 +54,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame, **metrics: str) -> Staged:
     """Checkpoint the rows and measure them in the same job. ``metrics`` are further SQL aggregates."""
-    aggregates = {"count": "count(*)", "n_bytes": f"coalesce(sum({row_bytes(df)}), 0)", **metrics}
-    observation = Observation()
-    rows = checkpoint(df.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
-    found = observation.get
-    return Staged(rows, found.pop("count"), found.pop("n_bytes"), found)
+    return _measured(df, checkpoint, metrics)
+
+
+def stage_table(df: DataFrame, **metrics: str) -> Staged:
+    """Like :func:`stage`, but through :func:`stage_columns`, for rows that are wide or took a large shuffle to make."""
+    return _measured(df, stage_columns, metrics)
 
 
 def stage_columns(df: DataFrame) -> DataFrame:
-    """Stage wide rows as Parquet, so that each later step reads only the columns that it needs."""
+    """Stage wide rows as Parquet, so that each later step reads only the columns that it needs.
+
+    Nothing will need the shuffles that led to these rows again, so Spark is told to release their disk at once.
+    """
     folder = new_folder(df.sparkSession, "staged")
-    df.write.parquet(folder)
+    with settings.configured(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _measured(df: DataFrame, keep: Callable[[DataFrame], DataFrame], metrics: dict[str, str]) -> Staged:
+    aggregates = {"count": "count(*)", "n_bytes": f"coalesce(sum({row_bytes(df)}), 0)", **metrics}
+    observation = Observation()
+    rows = keep(df.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
+    found = observation.get
+    return Staged(rows, found.pop("count"), found.pop("n_bytes"), found)
+
+
 def row_bytes(df: DataFrame) -> str:
     """SQL for the size of a row in memory. Unlike Spark's estimate, it counts what arrays and strings hold."""
     return " + ".join(["8L", *(_bytes(identifier(column.name), column.dataType) for column in df.schema)])

@@ -1,5 +1,8 @@
 """The Spark settings that this library reads. Set them on the session like any other."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.featurequery.broadcastBytes"
@@ -20,3 +23,19 @@ def rows_per_task(spark: SparkSession) -> int:
 def extent_prefilter(spark: SparkSession) -> bool:
     """Whether spatial filters compare extents first. The rows are the same either way."""
     return spark.conf.get(EXTENT_PREFILTER, "true").lower() == "true"
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Hold some of the session's settings at the given values for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,7 +6,6 @@ import pytest
 from featurequery import settings
 from featurequery.session import build_session
 from tests.brute.tables import Tables
-from tests.helpers import configured
 
 
 def pytest_addoption(parser):
@@ -48,5 +47,5 @@ def run(spark, data):
 def either_plan(request, spark):
     """Run a test as it is, and again with limits so low that its few rows count as large and skewed."""
     limits = {settings.BROADCAST_BYTES: 600, settings.ROWS_PER_TASK: 40} if request.param == "shuffled" else {}
-    with configured(spark, limits):
+    with settings.configured(spark, limits):
         yield

@@ -1,5 +1,4 @@
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from featurequery.functions import wkt
@@ -31,21 +30,6 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def configured(spark, options):
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

@@ -6,14 +6,14 @@ from featurequery import settings
 from featurequery.jobs import spatial_filters as jobs
 from tests.brute.formats import read_wkt
 from tests.brute.geometry import Shape, holds, intersects
-from tests.helpers import assert_same_rows, configured
+from tests.helpers import assert_same_rows
 
 BOX, POINT, LINE = (Shape(read_wkt(text)) for text in (jobs.SEARCH_BOX, jobs.SEARCH_POINT, jobs.SEARCH_LINE))
 
 
 @pytest.fixture(autouse=True, params=["true", "false"])
 def prefilter(request, spark):
-    with configured(spark, {settings.EXTENT_PREFILTER: request.param}):
+    with settings.configured(spark, {settings.EXTENT_PREFILTER: request.param}):
         yield
 
 

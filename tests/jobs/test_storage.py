@@ -3,13 +3,14 @@
 import json
 from itertools import batched
 
+from featurequery import settings
 from featurequery.jobs import storage
 from featurequery.sources.quarantine import read_quarantine
 from featurequery.sources.store import read_store
 from tests.brute.formats import read_wkt
 from tests.brute.geometry import Shape, extents_meet, intersects
 from tests.brute.tables import read_page
-from tests.helpers import assert_same_rows, configured, physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_store_features_by_location(spark, run, data, tmp_path):
@@ -24,7 +25,7 @@ def test_store_features_by_location(spark, run, data, tmp_path):
 
 def test_search_stored_boundaries(spark, data):
     box, found = Shape(read_wkt(storage.SEARCH_BOX)), storage.search_stored_boundaries(spark, data.folder)
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with settings.configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         assert (
             "EqualTo(admin_level,3)" in physical_plan(found)
             and "LessThanOrEqual(geometry.xmin,31.0)" in physical_plan(found)

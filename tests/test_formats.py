@@ -6,12 +6,13 @@ from datetime import UTC, datetime
 
 import pytest
 
+from featurequery import settings
 from featurequery.functions import datetimes, geojson, jsontext, measures, wkt
 from featurequery.plans.columns import with_once
 from featurequery.sources.features import type_properties
 from tests.brute.formats import read_geojson, read_instant, read_json, read_object, read_wkt, typed, write_wkt
 from tests.brute.geometry import Shape
-from tests.helpers import assert_same_rows, configured, shapes_frame
+from tests.helpers import assert_same_rows, shapes_frame
 from tests.random_shapes import Lattice, mutations
 
 VALUES = [
@@ -122,7 +123,7 @@ def test_marking_can_be_undone(spark):
 
 def test_date_times_in_any_session_zone(spark):
     cases = DATE_TIMES + mutations(DATE_TIMES[:12], 1500, "0123456789:-+.TZ[] ")
-    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with settings.configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         read = texts(spark, cases).selectExpr("n", f"{datetimes.to_instant('text')} AS instant")
         actual = read.selectExpr("n", "instant", datetimes.to_instant(datetimes.to_text("instant")))
         micros = actual.toDF("n", "a", "b").selectExpr("n", "unix_micros(a)", "unix_micros(b)").collect()

@@ -10,7 +10,7 @@ from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join, salt
 from featurequery.plans.ordering import number_rows
 from featurequery.plans.staging import new_folder, shared_folder, stage
-from tests.helpers import assert_same_rows, configured, physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def test_a_lookup_join_is_a_plain_join(spark, either_plan, skewed, how):
 
 
 def test_salting_cuts_hot_and_null_keys_down_to_size(spark, skewed):
-    with configured(spark, {settings.ROWS_PER_TASK: 100}):
+    with settings.configured(spark, {settings.ROWS_PER_TASK: 100}):
         salted, copied = salt(skewed, spark.range(10).toDF("key"), ["key"])
     assert salted.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 150
     assert dict(copied.groupBy("key").count().collect()) == {**dict.fromkeys(range(10), 1), 7: math.ceil(1001 / 100)}

@@ -18,7 +18,7 @@ from featurequery.operators.spatial_join import overlay, self_join, spatial_join
 from featurequery.operators.visits import zone_visits
 from tests.brute.formats import read_wkt
 from tests.brute.geometry import Pair, Shape, holds, intersects, is_valid
-from tests.helpers import assert_same_rows, configured, physical_plan, points_frame, shapes_frame
+from tests.helpers import assert_same_rows, physical_plan, points_frame, shapes_frame
 from tests.random_shapes import Lattice
 
 
@@ -107,7 +107,7 @@ def test_two_layers(spark, either_plan):
 def test_a_large_layer_is_not_shuffled_for_a_few_shapes_of_any_size(spark):
     lots = [square(float(i), float(j), 1.0) for i in range(30) for j in range(30)]
     few = [("Point", (3.0, 4.5)), square(7.5, 7.5, 1.0), square(20.0, 20.0, 50.0)]
-    with configured(spark, {settings.BROADCAST_BYTES: 20_000}):
+    with settings.configured(spark, {settings.BROADCAST_BYTES: 20_000}):
         pairs = spatial_join(shapes_frame(spark, lots), shapes_frame(spark, few)).select("a.id", "b.id")
     assert "hashpartitioning" not in physical_plan(pairs)
     assert Counter(shape for _, shape in pairs.collect()) == {0: 2, 1: 4, 2: 121}

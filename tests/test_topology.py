@@ -13,7 +13,7 @@ from featurequery.operators.spatial_filter import SearchShape
 from tests.brute.formats import read_wkt, write_wkt
 from tests.brute.geometry import Pair, Shape, is_valid
 from tests.checks import check_buffer
-from tests.helpers import configured, physical_plan, points_frame, shapes_frame
+from tests.helpers import physical_plan, points_frame, shapes_frame
 from tests.random_shapes import Lattice
 
 SQUARE = "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))"
@@ -62,7 +62,7 @@ def select(spark, expressions, shapes):
 
 @pytest.mark.parametrize("prefilter", ["true", "false"])
 def test_known_relations(spark, prefilter):
-    with configured(spark, {settings.EXTENT_PREFILTER: prefilter}):
+    with settings.configured(spark, {settings.EXTENT_PREFILTER: prefilter}):
         *found, with_null = predicates_of(spark, [*(case[:2] for case in KNOWN_RELATIONS), (SQUARE, None)])
     assert [tuple(row) for row in found] == [
         tuple(name in true.split() for name in PREDICATES) for *_, true in KNOWN_RELATIONS
@@ -162,7 +162,7 @@ def test_accessors(spark):
 def test_extents_of_constant_shapes_reach_the_parquet_scan(spark, tmp_path):
     shapes_frame(spark, [CORE, "POINT (9 9)"]).write.parquet(f"{tmp_path}/shapes")
     stored = spark.read.parquet(f"{tmp_path}/shapes")
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with settings.configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         for found in (
             sql.query(
                 spark, f"SELECT id FROM stored WHERE ST_Contains(ST_GeomFromWKT('{SQUARE}'), geometry)", stored=stored
