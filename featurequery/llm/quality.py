@@ -6,17 +6,19 @@ the ones that hold for English alone.
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurequery.llm.batches import with_struct
-from featurequery.llm.words import WHITE_SPACE, WORD
 
 log = logging.getLogger(__name__)
 
+_WHITE_SPACE = " \t\n\v\f\r"
 _SYMBOL = "[#*$%&|<>]"
+_WORD_WITHOUT_LETTER = r"\s[^\p{L}\s]++(?!\S)"
 
 
 class Rule(NamedTuple):
@@ -38,14 +40,18 @@ def count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
+def words(text: Column) -> Column:
+    return F.array_remove(F.split(_blanked(text), " "), "")
+
+
 def word_chars(text: Column) -> Column:
     """The code points in words."""
-    return F.length(F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")).cast("long")
+    return F.length(F.replace(_blanked(text), F.lit(" "))).cast("long")
 
 
 def lines(text: Column) -> Column:
     """The lines that have a word."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != "")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -56,27 +62,55 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(text: Column) -> Column:
     """How many words lie in a window of three words that occurs more than once, the first time included.
 
-    The windows are sorted within the row, which brings equal ones together without any shuffle.
+    Sorting within the row brings equal windows together without any shuffle. Numbers that hold a window's hash
+    above its position are sorted first, and only the few windows with a twin there are compared as text.
     """
 
-    def windows(words: Column) -> Column:
-        def window(word: Column, at: Column) -> Column:
-            return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("key"), at.alias("at"))
+    def covered(found: Column) -> Column:
+        def window(at: Column) -> list[Column]:
+            return [found[at + step] for step in range(3)]
+
+        def spelled(number: Column) -> Column:
+            at = number.bitwiseAND(0x7FFFFFFF).cast("int")
+            return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+        starts = F.when(F.size(found) > 3, F.sequence(F.lit(0), F.size(found) - 3)).otherwise(F.array())
+        hashed = F.transform(starts, lambda at: F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at))
+        suspects = F.transform(_twins(hashed, lambda number: F.shiftright(number, 32)), spelled)
+        repeated = _twins(suspects, lambda suspect: suspect["words"])["at"]
+        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + 2)))))
+
+    return _let(words(text), covered).cast("long")
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their sort order, another item has too."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), with_twin)
+
+
+def _line_share(text: Column, test: Callable[[Column], Column]) -> Column:
+    return _let(lines(text), lambda found: F.try_divide(F.size(F.filter(found, test)), F.size(found)))
 
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return (window["key"] == F.get(ordered, rank - 1)["key"]) | (window["key"] == F.get(ordered, rank + 1)["key"])
+def _is_bullet(line: Column) -> Column:
+    return F.substring(F.btrim(line, F.lit(_WHITE_SPACE)), 1, 2).isin("- ", "* ", "• ", "‣ ", "◦ ", "▪ ")
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
 
-    return _let(F.sort_array(_let(F.regexp_extract_all(text, F.lit(WORD), 0), windows)), covered).cast("long")
+def _trails_off(line: Column) -> Column:
+    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
+    return trimmed.endswith("...") | trimmed.endswith("…")
 
 
-def _line_share(text: Column, pattern: str) -> Column:
-    return _let(lines(text), lambda all: F.try_divide(F.size(F.filter(all, lambda x: x.rlike(pattern))), F.size(all)))
+def _blanked(text: Column) -> Column:
+    """Every kind of white space as a blank. Plain replacing and splitting is several times faster than a pattern."""
+    return reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), _WHITE_SPACE[1:], text)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,11 +127,11 @@ BASE_RULES = (
 FORM_RULES = (
     Rule("odd_word_length", lambda text, n: _let(word_chars(text), lambda chars: (chars < 2 * n) | (chars > 12 * n))),
     Rule("many_symbols", lambda text, n: count(text, _SYMBOL) > 0.1 * n),
-    Rule("few_words_with_letters", lambda text, n: count(text, rf"\p{{L}}[^{WHITE_SPACE}]*") < 0.8 * n),
+    Rule("words_without_letters", lambda text, n: count(F.concat(F.lit(" "), text), _WORD_WITHOUT_LETTER) > 0.2 * n),
     Rule("shouting", lambda text, n: count(text, r"\p{Lu}{2,}") > 0.5 * n),
     Rule("duplicate_lines", lambda text, n: duplicate_lines(text) > 0.5 * F.size(lines(text))),
-    Rule("bullet_lines", lambda text, n: _line_share(text, r"^\s*[-*•‣◦▪]\s") > 0.9),
-    Rule("ellipsis_lines", lambda text, n: _line_share(text, r"(\.\.\.|…)\s*$") > 0.3),
+    Rule("bullet_lines", lambda text, n: _line_share(text, _is_bullet) > 0.9),
+    Rule("ellipsis_lines", lambda text, n: _line_share(text, _trails_off) > 0.3),
     Rule("placeholder_text", lambda text, n: text.rlike("(?i)lorem ipsum")),
 )
 RULES = BASE_RULES + FORM_RULES
@@ -107,7 +141,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; all 0 for a null text."""
     text = F.coalesce("text", F.lit(""))
     measures = {
-        "n_words": count(text, WORD),
+        "n_words": F.size(words(text)).cast("long"),
         "word_chars": word_chars(text),
         "n_symbols": count(text, _SYMBOL),
         "n_dup_lines": duplicate_lines(text),
@@ -166,4 +200,4 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 200
 
 def _on_text(body: Callable[[Column, Column], Column]) -> Column:
     text = F.coalesce("text", F.lit(""))
-    return _let(count(text, WORD), lambda n_words: body(text, n_words))
+    return _let(F.size(words(text)).cast("long"), lambda n_words: body(text, n_words))
