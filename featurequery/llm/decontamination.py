@@ -5,7 +5,7 @@ size lets only the n-grams that a benchmark may have leave a task, and only seed
 """
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from featurequery.plans.staging import Staged, stage, stage_table
 # The filter has this many bits per n-gram, up to 32 MB. Beyond that it only lets more pass on to the exact join.
 _FILTER_BITS_PER_GRAM = 512
 _MOST_FILTER_BITS = 1 << 28
+# However small the corpus, a run in this many documents more than usual for its item is still rare.
+_ALWAYS_RARE = 10
 
 
 def find_leaks(
@@ -45,14 +47,16 @@ def find_leaks(
     item's median run by at most ``rare_share`` of all. So an item keeps at least half of its runs however often it
     has leaked. The verdict depends on the text alone, and a null text is clean. Repeated items count once.
     """
-    texts = docs.select(F.xxhash64("text").alias("version"), "text").dropna()
+    # Findings are filed under a hash of the text. The id only lets a join spread the copies of one text over tasks.
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").dropna(subset="text")
     items = stage_table(_items(benchmark, least_words))
     seeds = _rare_seeds(texts, items.rows, seed_words, rare_share)
     passages = _seeded_passages(texts, seeds, seed_words)
 
     aligned = _aligned(lookup_join(passages, items, ["item"]))
     needed = F.greatest(F.least(threshold * F.col("n_words"), F.lit(sure_words)), F.lit(least_words))
-    leak = f"struct(item_id, score / ({alignment.MATCH} * n_words) AS similarity, offset + start AS start, offset + end AS end)"
+    similarity = f"score / ({alignment.MATCH} * n_words)"
+    leak = f"struct(item_id, {similarity} AS similarity, offset + start AS start, offset + end AS end)"
     best = (
         aligned.where(F.col("score") >= alignment.MATCH * needed)
         .groupBy("version", "item")
@@ -100,7 +104,8 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, width: int, rare_share: floa
     frequencies = map_texts(texts, count, "gram BIGINT, n BIGINT").groupBy("gram").agg(F.sum("n").alias("n"))
     counted = lookup_join(grams.rows, stage(frequencies), ["gram"], "left").fillna(0, ["n"])
     medians = counted.groupBy("item").agg(F.median("n").alias("median"))
-    rare = counted.join(medians, "item").where(F.col("n") <= F.col("median") + rare_share * texts.count())
+    margin = max(rare_share * texts.count(), _ALWAYS_RARE)
+    rare = counted.join(medians, "item").where(F.col("n") <= F.col("median") + margin)
     return stage(rare.select(*grams.rows.columns))
 
 
@@ -126,9 +131,11 @@ def _seeded_passages(texts: DataFrame, seeds: Staged, width: int) -> DataFrame:
 
     def locate(batch: pa.RecordBatch) -> dict:
         row, position, gram = hits(batch["text"])
-        return {"version": batch["version"].take(row), "position": position, "gram": gram.view(np.int64)}
+        of_text = {name: batch[name].take(row) for name in ("doc_id", "version")}
+        return of_text | {"position": position, "gram": gram.view(np.int64)}
 
-    seeded = lookup_join(map_texts(texts, locate, "version BIGINT, position BIGINT, gram BIGINT"), seeds, ["gram"])
+    located = map_texts(texts, locate, "doc_id BIGINT, version BIGINT, position BIGINT, gram BIGINT")
+    seeded = lookup_join(located, seeds, ["gram"])
     # The seeds of an unedited stretch all put the item's first word at the same place.
     places = F.collect_set(F.expr("struct(item, position - before AS origin, n_words)"))
     wanted = stage(seeded.groupBy("version").agg(F.sort_array(places).alias("places")))
@@ -150,7 +157,7 @@ def _seeded_passages(texts: DataFrame, seeds: Staged, width: int) -> DataFrame:
 
 def _aligned(pairs: DataFrame) -> DataFrame:
     def kernel(passages: pa.Array, items: pa.Array) -> dict:
-        @lru_cache(maxsize=None)
+        @cache
         def align(*texts: str) -> alignment.Alignment:
             numbers: dict[str, int] = {}
             coded = ([numbers.setdefault(word, len(numbers)) for word in text.split(" ")] for text in texts)
