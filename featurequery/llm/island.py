@@ -71,9 +71,9 @@ class Island:
 
     def best_fit(self, partial: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Complete a packing: each of the items in turn goes to the fullest bin that has room for it."""
-        placed = partial != _UNPLACED
+        placed, shortest = partial != _UNPLACED, int(self.lengths[-1])
         loads = np.bincount(partial[placed], self.lengths[placed]).astype(np.int64)
-        unfilled = np.flatnonzero((loads > 0) & (loads < self.capacity))
+        unfilled = np.flatnonzero((loads > 0) & (loads + shortest <= self.capacity))
         rooms = sorted(zip((self.capacity - loads[unfilled]).tolist(), unfilled.tolist()))
         chosen, bins = [], len(loads)
         for length in self.lengths[items].tolist():
@@ -83,7 +83,7 @@ class Island:
             else:
                 room, number, bins = self.capacity, bins, bins + 1
             chosen.append(number)
-            if room > length:
+            if room - length >= shortest:
                 insort(rooms, (room - length, number))
         packing = partial.copy()
         packing[items] = chosen
