@@ -1,11 +1,13 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import settings
+from featurequery.functions.sqltext import identifier
 from featurequery.plans.staging import Staged, stage
 
 # The list of hot keys is broadcast. A key beyond this many holds less than a millionth of the rows.
@@ -35,13 +37,20 @@ def salt(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataF
         large, other = (side.join(hot, list(keys), "left") for side in (large, other))
     # A row with a null key has no partner, so it may go anywhere.
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    share = f"CASE WHEN {keyless} THEN xxhash64(*) WHEN _shares > 1 THEN pmod(xxhash64(*), _shares) ELSE 0 END"
+    lot = _row_hash(large)
+    share = f"CASE WHEN {keyless} THEN {lot} WHEN _shares > 1 THEN pmod({lot}, _shares) ELSE 0 END"
     return (
         large.withColumn("_salt", F.expr(share)).drop("_shares"),
         other.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")).drop("_shares"),
     )
 
 
+def _row_hash(df: DataFrame) -> str:
+    """SQL for a hash of all columns but those with maps or variants, which Spark refuses to hash."""
+    hashable = [identifier(name) for name, spark_type in df.dtypes if not re.search(r"\b(map<|variant)", spark_type)]
+    return "xxhash64(*)" if len(hashable) == len(df.columns) else f"xxhash64({', '.join(hashable)})"
+
+
 def _hot_keys(large: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, estimated from a sample. The estimate only steers the salting."""
     per_task = settings.rows_per_task(large.sparkSession)
