@@ -1,5 +1,6 @@
 """The Spark settings that this library reads. Set them on the session like any other."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,8 +12,14 @@ EXTENT_PREFILTER = "spark.featurequery.extentPrefilter"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size that is copied to every executor. Larger sides are shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+    """The largest measured size that is copied to every executor. Larger sides are shuffled.
+
+    Building a broadcast takes several times its size, so the default is lower where a heap is under 3 GB.
+    """
+    if chosen := spark.conf.get(BROADCAST_BYTES, None):
+        return int(chosen)
+    roles = ["driver"] if re.fullmatch(r"local(\[.*)?", spark.sparkContext.master) else ["driver", "executor"]
+    return min(128 << 20, *(_heap_bytes(spark.conf.get(f"spark.{role}.memory", "1g")) // 24 for role in roles))
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -39,3 +46,9 @@ def configured(spark: SparkSession, options: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _heap_bytes(size: str) -> int:
+    """A size such as ``4g``. Without a unit, Spark takes a heap's size for megabytes."""
+    number, unit = re.match(r"\s*(\d+)([a-z]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "m")
