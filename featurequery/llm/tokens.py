@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -42,6 +43,8 @@ class Encoder:
         return encoded.flatten().to_numpy(), counts.astype(np.int64)
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
+        # Spark gives a task one core, and the tokenizer would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids = []
         for start in range(0, len(strings), _STRINGS_AT_ONCE):
             some = strings[start : start + _STRINGS_AT_ONCE].to_pylist()
