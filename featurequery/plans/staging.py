@@ -69,7 +69,7 @@ def stage_columns(df: DataFrame) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, "staged")
     with settings.configured(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        df.write.parquet(folder)
+        df.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
