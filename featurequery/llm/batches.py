@@ -24,15 +24,20 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def attach(rows: DataFrame, found: Staged, keys: dict[str, Column], column: str) -> tuple[DataFrame, str]:
+def attach(rows: DataFrame, found: DataFrame | Staged, keys: dict[str, Column], column: str) -> tuple[DataFrame, str]:
     """Add a ``column`` of ``found``, or null, under an unused name, which is returned too.
 
-    ``keys`` says how to compute each of the other columns of ``found`` from a row.
+    ``keys`` says how to compute each of the other columns of ``found`` from a row. Stage ``found`` if it may be
+    small enough to spare the rows a shuffle, or if a key may be hot.
     """
     names = {name: unused_name() for name in [*keys, column]}
     on = {names[name]: value for name, value in keys.items()}
-    renamed = replace(found, rows=found.rows.withColumnsRenamed(names))
-    return lookup_join(rows.withColumns(on), renamed, list(on), "left").drop(*on), names[column]
+    if isinstance(found, Staged):
+        renamed = replace(found, rows=found.rows.withColumnsRenamed(names))
+        joined = lookup_join(rows.withColumns(on), renamed, list(on), "left")
+    else:
+        joined = rows.withColumns(on).join(found.withColumnsRenamed(names), list(on), "left")
+    return joined.drop(*on), names[column]
 
 
 def with_struct(rows: DataFrame, value: Column, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:

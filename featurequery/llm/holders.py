@@ -1,4 +1,4 @@
-"""Find, in one shuffle, the fingerprints that several documents hold, and an earlier holder of each."""
+"""Find the fingerprints that several documents hold, and an earlier holder of each."""
 
 import math
 from collections.abc import Callable
@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurequery import settings
 from featurequery.kernels.arrays import changes, lists
@@ -15,6 +14,8 @@ from featurequery.llm import words
 from featurequery.llm.batches import map_texts
 
 _ENTRY = ("doc_id", "block", "fingerprint")
+_PARCEL_DDL = "bucket BIGINT, doc_id ARRAY<BIGINT>, block ARRAY<INT>, fingerprint ARRAY<BIGINT>"
+_MATCHED_DDL = f"{_PARCEL_DDL}, source ARRAY<BIGINT>"
 
 
 def shared_fingerprints(blocks: DataFrame, grams: Callable[[pa.Array], words.Grams], expected: int) -> DataFrame:
@@ -28,14 +29,10 @@ def shared_fingerprints(blocks: DataFrame, grams: Callable[[pa.Array], words.Gra
     buckets = max(math.ceil(expected / settings.rows_per_task(spark)), spark.sparkContext.defaultParallelism)
     # Sorted rows also make the batches, and so the buckets' contents, the same when a lost task runs again.
     ordered = blocks.select("doc_id", "block", "text").sortWithinPartitions("doc_id", "block")
-    schema = "bucket BIGINT, doc_id ARRAY<BIGINT>, block ARRAY<INT>, fingerprint ARRAY<BIGINT>"
-    dealt = map_texts(ordered, lambda batch: _deal(batch, grams(batch["text"]), buckets), schema)
-    matched = dealt.groupBy("bucket").applyInArrow(
-        _match, "doc_id BIGINT, block INT, fingerprints ARRAY<BIGINT>, sources ARRAY<BIGINT>"
-    )
-    gathered = matched.groupBy("doc_id", "block").agg(F.collect_list(F.struct("fingerprints", "sources")).alias("all"))
-    flat = (F.flatten(f"all.{name}").alias(name) for name in ("fingerprints", "sources"))
-    return gathered.select("doc_id", "block", *flat)
+    dealt = map_texts(ordered, lambda batch: _deal(batch, grams(batch["text"]), buckets), _PARCEL_DDL)
+    matched = dealt.groupBy("bucket").applyInArrow(lambda parcels: _match(parcels, buckets), _MATCHED_DDL)
+    schema = "doc_id BIGINT, block INT, fingerprints ARRAY<BIGINT>, sources ARRAY<BIGINT>"
+    return matched.groupBy("bucket").applyInArrow(_gather, schema)
 
 
 def block_key(doc_id: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -43,7 +40,7 @@ def block_key(doc_id: np.ndarray, block: np.ndarray) -> np.ndarray:
 
 
 def _deal(batch: pa.RecordBatch, grams: words.Grams, buckets: int) -> dict:
-    """One row of entries per bucket.
+    """The entries of a batch, in parcels for the buckets of their fingerprints.
 
     Only the batch's lowest holder of a fingerprint goes to the fingerprint's own bucket. The other holders meet
     a copy of that entry in a bucket salted with its document, so even a fingerprint of every text spreads out.
@@ -56,28 +53,44 @@ def _deal(batch: pa.RecordBatch, grams: words.Grams, buckets: int) -> dict:
     later[first[later]] = True
     salted = np.flatnonzero(later)
     keys = np.append(grams.fingerprint[plain], words.combine(grams.fingerprint[salted], doc_id[first[salted]]))
-    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    entries = np.append(plain, salted)[np.argsort(bucket, kind="stable")]
-    numbers, counts = np.unique(bucket, return_counts=True)
-    columns = zip(_ENTRY, (doc_id, block, grams.fingerprint.view(np.int64)))
-    return {"bucket": numbers.astype(np.int64), **{name: lists(column[entries], counts) for name, column in columns}}
+    chosen = np.append(plain, salted)
+    entries = zip(_ENTRY, (doc_id[chosen], block[chosen], grams.fingerprint[chosen].view(np.int64)))
+    return _parcels(dict(entries), keys, buckets)
 
 
-def _match(bucket: pa.Table) -> pa.Table:
-    doc_id, block, fingerprint = (pc.list_flatten(bucket[name]).to_numpy() for name in _ENTRY)
-    order = np.lexsort((block, doc_id))
-    doc_id, block, fingerprint = doc_id[order], block[order], fingerprint[order]
-    first = _first_of_equals(fingerprint)
+def _match(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The shared entries of a bucket of fingerprints, each with its source, in parcels for the buckets of their rows."""
+    entries = _in_order(parcels)
+    doc_id, first = entries["doc_id"], _first_of_equals(entries["fingerprint"])
     shared = doc_id > doc_id[first]
     shared[first[shared]] = True
-    sources = block_key(doc_id[first[shared]], block[first[shared]])
-    doc_id, block = doc_id[shared], block[shared]
+    key = block_key(doc_id, entries["block"])
+    found = {name: column[shared] for name, column in entries.items()} | {"source": key[first[shared]]}
+    return pa.table(_parcels(found, key[shared], buckets))
+
+
+def _gather(parcels: pa.Table) -> pa.Table:
+    doc_id, block, fingerprint, source = _in_order(parcels).values()
     starts = np.flatnonzero(changes(doc_id, block))
     counts = np.diff(starts, append=len(doc_id))
-    listed = {"fingerprints": lists(fingerprint[shared], counts), "sources": lists(sources, counts)}
+    listed = {"fingerprints": lists(fingerprint, counts), "sources": lists(source, counts)}
     return pa.table({"doc_id": doc_id[starts], "block": block[starts], **listed})
 
 
+def _parcels(entries: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> dict:
+    """The entries as one row of arrays per bucket, which Spark shuffles far more cheaply than a row for each."""
+    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    numbers, counts = np.unique(bucket, return_counts=True)
+    return {"bucket": numbers.astype(np.int64)} | {name: lists(column[order], counts) for name, column in entries.items()}
+
+
+def _in_order(parcels: pa.Table) -> dict[str, np.ndarray]:
+    entries = {name: pc.list_flatten(parcels[name]).to_numpy() for name in parcels.column_names if name != "bucket"}
+    order = np.lexsort((entries["block"], entries["doc_id"]))
+    return {name: column[order] for name, column in entries.items()}
+
+
 def _first_of_equals(values: np.ndarray) -> np.ndarray:
     """For each value, the lowest index at which it occurs."""
     order = np.argsort(values)

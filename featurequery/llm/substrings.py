@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 13, shard_words
     texts = docs.select(*(value.alias(name) for name, value in identity.items()), "text").dropna()
     stretches = _stretches(_excerpts(texts, least_words), least_words)
     found = _matches(stretches, least_words, shard_words).groupBy(*identity)
-    spans = stage(found.agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    spans = found.agg(F.flatten(F.collect_set("spans")).alias("spans"))
     marked, name = attach(docs, spans, identity, "spans")
     fields = {"text": "STRING", "n_words": "BIGINT", "n_removed": "BIGINT", "removed_spans": _SPANS_DDL}
     return with_fields(marked, _cut, fields, "text", name).drop(name)
@@ -69,7 +69,7 @@ def _excerpts(texts: DataFrame, width: int) -> Staged:
     # A word takes about six bytes, and about four in ``width`` words start a minimizer.
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6 * 4 // (width + 3)
     shared = shared_fingerprints(texts.withColumn("block", F.lit(0)), anchors, expected)
-    suspects = lookup_join(texts, stage_table(shared.select("doc_id", "fingerprints")), ["doc_id"])
+    suspects = texts.join(shared.select("doc_id", "fingerprints"), "doc_id")
 
     def excerpt(batch: pa.RecordBatch) -> dict:
         rows, blocks, excerpts = [], [], []
