@@ -80,7 +80,8 @@ def _items(benchmark: DataFrame, least_words: int) -> DataFrame:
 
     given = benchmark.select(F.col("item_id").cast("long"), "text")
     items = map_texts(given, normalise, "item_id BIGINT, item_text STRING, n_words BIGINT")
-    return items.where(F.col("n_words") >= least_words).distinct().withColumn("item", F.xxhash64("item_id", "item_text"))
+    usable = items.where(F.col("n_words") >= least_words).distinct()
+    return usable.withColumn("item", F.xxhash64("item_id", "item_text"))
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, width: int, rare_share: float) -> Staged:

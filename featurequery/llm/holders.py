@@ -59,7 +59,7 @@ def _deal(batch: pa.RecordBatch, grams: words.Grams, buckets: int) -> dict:
 
 
 def _match(parcels: pa.Table, buckets: int) -> pa.Table:
-    """The shared entries of a bucket of fingerprints, each with its source, in parcels for the buckets of their rows."""
+    """The shared entries of a bucket, each with its source, in parcels for the buckets of their rows."""
     entries = _in_order(parcels)
     doc_id, first = entries["doc_id"], _first_of_equals(entries["fingerprint"])
     shared = doc_id > doc_id[first]
@@ -82,7 +82,8 @@ def _parcels(entries: dict[str, np.ndarray], keys: np.ndarray, buckets: int) ->
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     numbers, counts = np.unique(bucket, return_counts=True)
-    return {"bucket": numbers.astype(np.int64)} | {name: lists(column[order], counts) for name, column in entries.items()}
+    arrays = {name: lists(column[order], counts) for name, column in entries.items()}
+    return {"bucket": numbers.astype(np.int64), **arrays}
 
 
 def _in_order(parcels: pa.Table) -> dict[str, np.ndarray]:

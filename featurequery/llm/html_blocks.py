@@ -14,7 +14,7 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that the start of another one closes.
-_CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
+_CLOSED_BY = {tag: peers for peers in (("a",), ("li",), ("dd", "dt"), ("td", "th")) for tag in peers}
 
 # Elements, and words in a class, id or role, that mark a page's furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav noscript select svg template".split())

@@ -27,7 +27,7 @@ class Island:
         rising = self.lengths[::-1].astype(np.int64)
         before = np.append(0, np.cumsum(rising))
         least = np.unique(np.append(0, rising[2 * rising <= self.capacity]))
-        # An item too long to share a bin with one of the ``least`` length counts as a full bin; shorter ones as nothing.
+        # Items below the ``least`` length are left out, and those that leave no room for that length count as full.
         low, high = np.searchsorted(rising, least), np.searchsorted(rising, self.capacity - least, "right")
         by_volume = len(rising) - high - (before[low] - before[high]) // self.capacity
         return int(max(by_volume.max(), (2 * rising > self.capacity).sum(), 1))

@@ -152,13 +152,15 @@ removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place FR
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
     FROM word ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
 BASE_MEASURES_SQL = f"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words, len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
         list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
 word AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),

@@ -146,8 +146,9 @@ def _links(
         lookup_join(sized.drop("size"), arenas, ["arena"])
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0L, challenging + IF(challenges, waiting, 0) - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .join(suspects, "doc_id")
-        .selectExpr("arena", "least(block, other) AS low", "greatest(block, other) AS high", "block", "class_id", "text")
+        .select("arena", "low", "high", "block", "class_id", "text")
     )
 
     def verify(tile: pa.Table) -> pa.Table:

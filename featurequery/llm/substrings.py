@@ -64,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 13, shard_words
 
 
 def _excerpts(texts: DataFrame, width: int) -> Staged:
-    """``(doc_id, version, block, text)``: a block's words joined by blanks, with those that cannot repeat left empty."""
+    """``(doc_id, version, block, text)``: a block's words joined by blanks; those that cannot repeat are empty."""
     anchors = partial(_minimizers, width=width)
     # A word takes about six bytes, and about four in ``width`` words start a minimizer.
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6 * 4 // (width + 3)

@@ -185,7 +185,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     marks = labels.where("int(toxic) IN (0, 1)").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     present = marks.join(docs.select("doc_id").distinct(), "doc_id")
     at_random = (F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-    drawn = union_all(present.where(f"toxic = {mark}").orderBy(*at_random).limit(training.sample_rows) for mark in (0, 1))
+    classes = (present.where(F.col("toxic") == mark) for mark in (0, 1))
+    drawn = union_all(rows.orderBy(*at_random).limit(training.sample_rows) for rows in classes)
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = stage_columns(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     sizes = texts.select("doc_id", "toxic", F.octet_length("text").alias("size"))

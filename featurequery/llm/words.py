@@ -63,7 +63,7 @@ def split(texts: pa.Array) -> Words:
 
 
 def plain(texts: pa.Array, digits: bool = True) -> Words:
-    """The runs of letters, and of digits if asked, in lower case: what is left of a text without case or punctuation."""
+    """The runs of letters, and of digits if asked, in lower case: a text without case or punctuation."""
     kept = r"\p{L}\p{M}\p{N}" if digits else r"\p{L}\p{M}"
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), rf"[^{kept}\x00-\x7f]+", " ")
     # Nearly all punctuation is ASCII, for which a table is much faster than the pattern.

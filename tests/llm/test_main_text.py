@@ -12,6 +12,7 @@ from tests.llm.texts import with_clashes
 PROSE = "This is a paragraph of the story, and it is long enough to be judged by the words that are in it. " * 2
 FIRST, SECOND, OTHER = (f"{word}. {PROSE.strip()}" for word in ("First", "Second", "Other"))
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
+BROKEN = ["<a ", "<!--", "<div>", "</div>", '<p class="', "<script>", "&#1", "9", "<![", "<a b= "]
 
 
 def blocks(page):
@@ -48,7 +49,7 @@ def test_references_are_decoded_and_white_space_is_one_blank():
     assert blocks(page) == ["a&b <p> bold café 😀 1 < 2"]
 
 
-@pytest.mark.parametrize("junk", ["<a ", "<!--", "<div>", "</div>", '<p class="', "<script>", "&#1", "9", "<![", "<a b= "])
+@pytest.mark.parametrize("junk", BROKEN)
 def test_broken_markup_takes_linear_time(junk):
     began = time.process_time()
     assert blocks(f"<p>{FIRST}</p>&#{junk * 50_000}")[0] == FIRST
@@ -68,7 +69,8 @@ def test_odd_rows(spark):
 def test_all_pages(run, duck):
     def article(page):
         parts = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in parts)))
+        texts = (" ".join(html.unescape(re.sub("<[^>]*>", " ", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, texts))
 
     expected = duck.sql("SELECT page_id, url, coalesce(html, '') FROM pages").fetchall()
     assert {row[:3] for row in run(jobs.extract_main_texts)} == {(*key, article(page)) for *key, page in expected}

@@ -54,12 +54,14 @@ def assert_like_brute_force(docs, **options):
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     rng = np.random.default_rng(0)
     shingle, (a, b) = rng.integers(2**64, size=size, dtype=np.uint64), rng.choice([0.3, 1, 1, 4], (2, size))
-    first, second = shingles.Sampler(1000).samples(shingles.Bags(np.repeat([0, 1], size), np.tile(shingle, 2), np.append(a, b)))
+    bags = shingles.Bags(np.repeat([0, 1], size), np.tile(shingle, 2), np.append(a, b))
+    first, second = shingles.Sampler(1000).samples(bags)
     assert (first == second).mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.05)
 
 
 def test_weights_follow_exact_frequencies(spark):
-    texts = [" ".join(prose(n, 8) * (1 + n % 2) + prose("common", 6) * (n % 3 > 0) + prose("rare", 6) * (n < 20)) for n in range(90)]
+    common, rare = prose("common", 6), prose("rare", 6)
+    texts = [" ".join(prose(n, 8) * (1 + n % 2) + common * (n % 3 > 0) + rare * (n < 20)) for n in range(90)]
     bags = shingles.fit_weighting(documents(spark, texts)).bags(pa.array(texts))
     for row, expected in weighted_bags(dict(enumerate(texts))).items():
         assert sorted(bags.weight[bags.row == row]) == pytest.approx(sorted(expected.values()))
@@ -82,7 +84,8 @@ def test_no_link_is_lost_in_mixed_buckets_that_are_cut_into_many_tiles(spark):
 def test_odd_rows(spark, either_plan):
     text, long = prose(0, 200), prose(1, 40_000)
     texts = [None, None, "", " ", "Two words", "two  WORDS", "two", text, (7, text), text, edited(text, 150), long]
-    docs = with_clashes(documents(spark, [*texts, edited(long, 100), long[:20_000], (None, text)]), "kept", "row", "size")
+    texts += [edited(long, 100), long[:20_000], (None, text)]
+    docs = with_clashes(documents(spark, texts), "kept", "row", "size")
     classes = near_duplicates.duplicate_classes(docs)
     assert [row.class_id for row in sorted(classes.collect())] == [0, 1, 2, 3, 4, 4, 6, 7, 7, 7, 11, 11, 13]
     kept = near_duplicates.keep_one_per_class(docs, classes)

@@ -34,7 +34,8 @@ def awkward_lengths(bins, seed=0):
 
 
 def pieces_frame(spark, lengths):
-    return spark.createDataFrame([(n, 0, int(length)) for n, length in enumerate(lengths)], "doc_id LONG, piece INT, length LONG")
+    rows = [(n, 0, int(length)) for n, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id LONG, piece INT, length LONG")
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -94,9 +95,10 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, tokenizer_dir):
     assert {row.lot for row in rows} == {"mine"} and [row.length for row in rows if row.doc_id in (0, 1, 2)] == [1] * 3
     assert len([row for row in rows if row.doc_id in (3, None)]) == 3
     sequences = {row.sequence_id: row.ids for row in packing.sequences(packed).collect()}
-    long = sorted((row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in rows if row.doc_id == 6)
+    pieces = sorted((row for row in rows if row.doc_id == 6), key=lambda row: row.start)
+    stored = b"".join(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length] for row in pieces)
     expected = Tokenizer.from_file(path).encode(ODD_TEXTS[6], add_special_tokens=False).ids + [1]
-    assert np.frombuffer(b"".join(ids for _, ids in long), "<u4").tolist() == expected
+    assert np.frombuffer(stored, "<u4").tolist() == expected
 
 
 def test_null_lengths_repeated_keys_no_rows_and_pieces_that_are_too_long(spark):

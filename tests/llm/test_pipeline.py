@@ -47,7 +47,8 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, folder):
     assert all(row.n_chars == len(row.text) and row.score == row.document == "mine" for row in left.values())
 
     packed = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
-    assert {row.doc_id for row in packed} == {0, 3, 4, 10, None} and all(len(row.ids) == 4 * row.length for row in packed)
+    assert {row.doc_id for row in packed} == {0, 3, 4, 10, None}
+    assert all(len(row.ids) == 4 * row.length for row in packed)
 
 
 @pytest.mark.parametrize(("texts", "kept"), [([], set()), (TEXTS[:7], {0, 3, 4})])

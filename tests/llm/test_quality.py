@@ -20,7 +20,8 @@ def measures(text):
 
 def test_measures_of_odd_texts(spark):
     rng = random.Random(0)
-    texts = [None, "", " \n \n", "a a a", "a a a a", "😀\xa0é <b>\r\n<b>\n<b>", " ".join(prose(0, 100_000) + ["x"] * 5000)]
+    texts = [None, "", " \n \n", "a a a", "a a a a", "😀\xa0é <b>\r\n<b>\n<b>"]
+    texts += [" ".join(prose(0, 100_000) + ["x"] * 5000)]
     texts += ["".join(rng.choices(["a", "b", "#", " ", " ", "\n", "\t", "\x0b"], k=60)) for _ in range(200)]
     found = quality.measure(with_clashes(documents(spark, texts), "n_words", "x", "words"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -55,7 +56,7 @@ def test_rules_are_ordered_by_new_rejections_per_cost(spark):
         Rule("cheap", lambda text, n: F.ascii(text) <= ord("4")),
     ]
     found = quality.order_rules(docs, rules)
-    assert [(rule.name, selectivity) for rule, _, selectivity in found] == [("cheap", 0.5), ("costly", 0.4), ("idle", 0)]
+    assert [(rule.name, share) for rule, _, share in found] == [("cheap", 0.5), ("costly", 0.4), ("idle", 0)]
 
 
 def test_no_rule_runs_after_a_rejection(spark):

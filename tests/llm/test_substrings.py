@@ -10,7 +10,8 @@ from featurequery.llm.automaton import SuffixAutomaton
 from tests.helpers import assert_same_rows
 from tests.llm.texts import documents, prose, split, with_clashes
 
-PASSAGES = st.lists(st.tuples(st.integers(-2, 2), st.lists(st.sampled_from([b"a", b"b", b""]), max_size=12)), max_size=4)
+PASSAGE = st.tuples(st.integers(-2, 2), st.lists(st.sampled_from([b"a", b"b", b""]), max_size=12))
+PASSAGES = st.lists(PASSAGE, max_size=4)
 
 
 def kept_words(rows, width):

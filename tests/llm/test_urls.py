@@ -17,8 +17,8 @@ def pages(spark, addresses):
 def listed(url, verdicts):
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    parts = {rule: rule.split("/", 1) for rule in verdicts}
-    fitting = [rule for rule, (end, start) in parts.items() if f".{host}".endswith(f".{end}") and path.startswith(f"/{start}")]
+    of_host = [rule for rule in verdicts if f".{host}".endswith("." + rule[: rule.index("/")])]
+    fitting = [rule for rule in of_host if path.startswith(rule[rule.index("/") :])]
     rule = max(fitting, key=lambda rule: (len(rule), verdicts[rule] == "block"), default=None)
     return host, path, rule, verdicts.get(rule)
 
@@ -27,7 +27,8 @@ def test_the_longest_listed_rule_wins(spark, either_plan):
     verdicts = jobs.HOST_LIST | {"a.org/": "block", "org/x/": "allow"} | {f"host{n}.com/": "block" for n in range(9)}
     addresses = [
         *(None, "", "example.net/en/", "://", "http://net/", "http://example.net", "http://planet/"),
-        *("HTTP://WWW.Example.NET/en/x?a=/b#c", "http://example.net/EN/", "http://myexample.net/en/", "http://É.net/\n"),
+        *("HTTP://WWW.Example.NET/en/x?a=/b#c", "http://example.net/EN/", "http://myexample.net/en/"),
+        "http://É.net/\n",
         *("http://example.net:80/", "http://example.com?u=http://a.net/", "http://a.org/x/", "http://a.org/x/"),
         "http://" + "a." * 20_000 + "org/fr/" + "x" * 100_000,
     ]

@@ -28,7 +28,8 @@ def test_runs_have_equal_fingerprints_exactly_if_their_words_are_equal(texts, wi
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    spelled = ["x" * at + "y" + "x" * (40 - at) for at in range(41)] + ["x" * 8 + a * 8 + b * 8 for a, b in ("ab", "ba")]
+    spelled = ["x" * at + "y" + "x" * (40 - at) for at in range(41)]
+    spelled += ["x" * 8 + a * 8 + b * 8 for a, b in ("ab", "ba")]
     assert len(set(words.fingerprints(pa.array(spelled)))) == len(spelled)
 
 
