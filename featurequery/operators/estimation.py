@@ -9,15 +9,16 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurequery.functions.sqltext import doubles
+from featurequery.functions.sqltext import double, doubles
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import checkpoint, stage
 
 _TRAINING_ROWS_PER_TASK = 20_000
 _MOST_TRAINING_TASKS = 20_000
 
-# Sums of decimals do not depend on their order, so the same training rows always give the same model.
-_EXACT = "DECIMAL(18, 6)"
+# Sums of decimals do not depend on their order, so the same training rows always give the same model. Readings are
+# first divided by the power of two below the largest, so that they keep a double's digits at any magnitude.
+_EXACT = "DECIMAL(20, 18)"
 _CELL_SIZES = (4.0, 1.0, 0.25)
 # A cell's estimate is pulled toward that of the cell around it with the weight of this many readings.
 _PRIOR_WEIGHT = 3
@@ -58,7 +59,10 @@ def interpolate(known: DataFrame, wanted: DataFrame, value: str, time: str) -> D
     Deviations are means over nested cells. Where a cell has few readings, the larger cell prevails.
     """
     hour = f"int(pmod(floor(unix_micros({time}) / 3600e6), 24))"
-    readings = known.selectExpr("x", "y", f"{hour} AS hour", f"try_cast({value} AS {_EXACT}) AS value").dropna()
+    given = known.selectExpr("x", "y", f"{hour} AS hour", f"double({value}) AS value").dropna()
+    staged = stage(given, largest="coalesce(max(abs(value)), 1)")
+    unit = double(math.ldexp(0.5, math.frexp(staged.metrics["largest"])[1]))
+    readings = staged.rows.withColumn("value", F.expr(f"CAST(value / {unit} AS {_EXACT})"))
     means = dict(readings.rollup("hour").agg(F.avg("value")).collect())
     usual = doubles(means.get(hour_of_day, means.get(None, 0)) for hour_of_day in range(24))
 
@@ -75,4 +79,4 @@ def interpolate(known: DataFrame, wanted: DataFrame, value: str, time: str) -> D
         found = lookup_join(in_cell, deviations, ["_size", *cell], "left")
         blended = f"coalesce((_sum + {_PRIOR_WEIGHT} * _deviation) / (_n + {_PRIOR_WEIGHT}), _deviation) AS _deviation"
         estimated = found.selectExpr(*wanted.columns, blended)
-    return estimated.selectExpr(*wanted.columns, f"{usual}[{hour}] + _deviation AS predicted")
+    return estimated.selectExpr(*wanted.columns, f"({usual}[{hour}] + _deviation) * {unit} AS predicted")
