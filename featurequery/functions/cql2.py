@@ -1,13 +1,18 @@
 """CQL2-JSON filters as Spark conditions, with SQL's three-valued logic.
 
 The conditions are plain comparisons of a column with a constant, so Spark pushes them into the scan.
+A filter may nest to any depth: its condition stays shallow enough for Spark to plan.
 """
 
 import json
 import math
 import re
+import reprlib
+import sys
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from decimal import Decimal
+from itertools import batched
 from typing import Any, NamedTuple
 
 from featurequery.functions import datetimes
@@ -18,6 +23,8 @@ COMPARISONS = ("=", "<", "<=", ">", ">=")
 OPERATORS = (*LOGICAL, *COMPARISONS, "isNull", "in", "like")
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+# So many conditions share a pair of brackets, and AND and OR may alternate so often, before Spark needs help.
+_WIDEST, _DEEPEST = 32, 24
 
 
 class FilterError(ValueError):
@@ -39,11 +46,40 @@ class Verdict(NamedTuple):
     condition: str | None = None
 
 
+@dataclass(eq=False)
+class _Junction:
+    """A run of ANDs or of ORs. Its parts are tests, as SQL, and junctions of the other kind."""
+
+    op: str
+    parts: list["str | _Junction"] = field(default_factory=list)
+    n_tests: int = 0
+    depth: int = 0
+
+    @property
+    def nested(self) -> list["_Junction"]:
+        return [part for part in self.parts if isinstance(part, _Junction)]
+
+
+def read_json(text: str) -> Any:
+    """Strict JSON of any depth, with exact numbers. Raises ``ValueError`` or ``ArithmeticError`` for anything else."""
+    decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=_refuse)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # Unlike the scanner in C, the one in Python needs no machine stack.
+        decoder.scan_once, usual = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+        sys.setrecursionlimit(usual + 2 * len(text))
+        try:
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(usual)
+
+
 def check_request(body: str | None, collections: Mapping[str, Mapping[str, str]]) -> Verdict:
     """Judge the page size, the collection and the filter of a search request, in that order."""
     try:
-        request = json.loads(body or "", parse_float=Decimal, parse_constant=_refuse)
-    except (ValueError, ArithmeticError, RecursionError):
+        request = read_json(body or "")
+    except (ValueError, ArithmeticError):
         request = None
     if not isinstance(request, dict):
         return Verdict("not_object")
@@ -56,16 +92,22 @@ def check_request(body: str | None, collections: Mapping[str, Mapping[str, str]]
         return Verdict("ok", None, collection, None if document is None else to_sql(document, collections[collection]))
     except UnknownOperator as error:
         return Verdict("unknown_op", error.op)
-    except (FilterError, RecursionError):
+    except FilterError:
         return Verdict("bad_filter")
 
 
-def to_sql(document: Any, column_types: Mapping[str, str]) -> str:
-    """The condition that a filter states on a table with these columns, such as ``dict(df.dtypes)``."""
+def to_sql(document: Any, column_types: Mapping[str, str], renamed: Mapping[str, str] | None = None) -> str:
+    """The condition that a filter states on a table with these columns, such as ``dict(df.dtypes)``.
+
+    ``renamed`` gives the column of each property that the table has under another name.
+    """
     for op in _operators(document):
         if op not in OPERATORS:
             raise UnknownOperator(op)
-    return _condition(document, column_types)
+    root = _flattened(document, column_types, renamed or {})
+    if root.depth <= _DEEPEST:
+        return _plain(root)
+    return f"(CASE WHEN {_decided(root, 'IS TRUE')} THEN true WHEN NOT {_decided(root, 'IS NOT FALSE')} THEN false END)"
 
 
 def like(column: str, pattern: str) -> str:
@@ -81,25 +123,72 @@ def _refuse(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def _operators(node: Any) -> Iterator[str]:
-    if isinstance(node, dict) and isinstance(node.get("op"), str):
-        yield node["op"]
-        if node["op"] in LOGICAL and isinstance(node.get("args"), list):
-            for child in node["args"]:
-                yield from _operators(child)
-
-
-def _condition(node: Any, types: Mapping[str, str]) -> str:
-    match node:
-        case {"op": "and" | "or" as op, "args": [_, _, *_] as children}:
-            return "(" + f" {op.upper()} ".join(_condition(child, types) for child in children) + ")"
-        case {"op": "not", "args": [child]}:
-            return f"(NOT {_condition(child, types)})"
-        case {"op": str(op), "args": [{"property": str(name)}, *operands]}:
-            if name not in types:
-                raise FilterError(f"unknown property {name!r}")
-            return f"({_test(op, identifier(name), types[name], operands)})"
-    raise FilterError("a filter needs an operator and the arguments that go with it")
+def _operators(document: Any) -> Iterator[str]:
+    waiting = [document]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, dict) and isinstance(node.get("op"), str):
+            yield node["op"]
+            if node["op"] in LOGICAL and isinstance(node.get("args"), list):
+                waiting += reversed(node["args"])
+
+
+def _flattened(document: Any, types: Mapping[str, str], renamed: Mapping[str, str]) -> _Junction:
+    """Move each NOT down to the tests, which De Morgan's laws allow with nulls too, and merge runs of one operator."""
+    junctions = [_Junction("AND")]
+    waiting = [(document, False, junctions[0])]
+    while waiting:
+        node, negated, parent = waiting.pop()
+        match node:
+            case {"op": "and" | "or" as name, "args": [_, _, *_] as children}:
+                op = "AND" if (name == "and") != negated else "OR"
+                if op != parent.op:
+                    junctions.append(_Junction(op))
+                    parent.parts.append(junctions[-1])
+                    parent = junctions[-1]
+                waiting += [(child, negated, parent) for child in reversed(children)]
+            case {"op": "not", "args": [child]}:
+                waiting.append((child, not negated, parent))
+            case {"op": str(op), "args": [{"property": str(name)}, *operands]}:
+                if name not in types:
+                    raise FilterError(f"unknown property {name!r}")
+                test = f"({_test(op, identifier(renamed.get(name, name)), types[name], operands)})"
+                parent.parts.append(f"(NOT {test})" if negated else test)
+            case _:
+                raise FilterError("a filter needs an operator and the arguments that go with it")
+    for junction in reversed(junctions):
+        junction.n_tests = len(junction.parts) + sum(part.n_tests - 1 for part in junction.nested)
+        junction.depth = 1 + max((part.depth for part in junction.nested), default=0)
+    return junctions[0]
+
+
+def _plain(part: str | _Junction) -> str:
+    return part if isinstance(part, str) else _joined(part.op, [_plain(inner) for inner in part.parts])
+
+
+def _decided(part: str | _Junction, outcome: str) -> str:
+    """Whether a filter has an ``outcome`` that AND and OR preserve, such as ``IS TRUE``. It is never null.
+
+    The way down through the largest parts becomes one flat CASE, in which the other parts can decide early.
+    Those are at most half as large, so the nesting grows only with the logarithm of the filter's size.
+    """
+    if isinstance(part, str):
+        return f"({part} {outcome})"
+    early = []
+    while part.nested:
+        largest = max(part.nested, key=lambda junction: junction.n_tests)
+        if others := [_decided(other, outcome) for other in part.parts if other is not largest]:
+            rest = _joined(part.op, others)
+            early.append(f"WHEN {rest} THEN true" if part.op == "OR" else f"WHEN NOT {rest} THEN false")
+        part = largest
+    innermost = _joined(part.op, [_decided(test, outcome) for test in part.parts])
+    return f"(CASE {' '.join(early)} ELSE {innermost} END)" if early else innermost
+
+
+def _joined(op: str, conditions: list[str]) -> str:
+    while len(conditions) > 1:
+        conditions = ["(" + f" {op} ".join(group) + ")" for group in batched(conditions, _WIDEST)]
+    return conditions[0]
 
 
 def _test(op: str, column: str, spark_type: str, operands: list) -> str:
@@ -136,7 +225,7 @@ def _literal(value: Any, spark_type: str) -> str:
             return datetimes.instant_literal(value)
         except ValueError as error:
             raise FilterError(str(error)) from error
-    raise FilterError(f"{value!r} cannot be compared with a column of type {spark_type}")
+    raise FilterError(f"{reprlib.repr(value)} cannot be compared with a column of type {spark_type}")
 
 
 def _among_integers(value: Decimal) -> str:

@@ -18,7 +18,7 @@ _UP_TO_SCALAR = rf'\G((?:[^":]++|"{_CHARACTERS}"|:(?!\s*+["\d-]))*+:\s*+)'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'corrupt')"
+    "'maxStringLen', '2147483647', 'maxNestingDepth', '2147483647', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
 
