@@ -1,5 +1,6 @@
 """The exact k nearest targets of every point, however far away they are."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,12 +49,11 @@ def _search_broadcast(points: DataFrame, targets: Staged, k: int) -> DataFrame:
 
 def _search_blocks(points: DataFrame, targets: Staged, k: int) -> DataFrame:
     """A fixed-size sample of the targets bounds each point's search radius; the search itself sees them all."""
-    spark = points.sparkSession
     placed = targets.rows.withColumn("_place", F.expr(geometry.z_order("x", "y")))
     blocked = checkpoint(
         into_blocks(placed, targets.count, ["_place", "target"]).withColumn("block", F.spark_partition_id())
     )
-    sample = blocked.orderBy(F.xxhash64("target")).limit(max(settings.rows_per_task(spark), k)).toArrow()
+    sample = _sample(targets, k).toArrow()
     extents = blocked.groupBy("block").agg(*extent_of_points()).toArrow()
     corners = positions(extents, "xmin", "ymin"), positions(extents, "xmax", "ymax")
     guides = BoxTree.of_points(sample, k), BoxTree(extents["block"].to_numpy(), *corners, smallest_leaf=4)
@@ -71,6 +71,13 @@ def _search_blocks(points: DataFrame, targets: Staged, k: int) -> DataFrame:
     return _first(per_block, Window.partitionBy("point").orderBy("gap", "target"), k)
 
 
+def _sample(targets: Staged, k: int) -> DataFrame:
+    """About a task's worth of the targets, each chosen where it lies, and ``k`` more to be sure of enough."""
+    one_in = math.ceil(targets.count / settings.rows_per_task(targets.rows.sparkSession))
+    drawn = F.pmod(F.xxhash64("target"), F.lit(one_in)) == 0
+    return targets.rows.where(drawn).union(targets.rows.where(~drawn).limit(k))
+
+
 def _first(df: DataFrame, window: WindowSpec, k: int) -> DataFrame:
     """The first rows of each window. Spark applies the limit before the shuffle too."""
     return df.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)

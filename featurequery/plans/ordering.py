@@ -1,14 +1,14 @@
-"""Sorted blocks and global row numbers without a single-partition window."""
+"""Sorted blocks and global row numbers for which no task has to see all rows."""
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurequery import settings
-from featurequery.plans.staging import Staged, checkpoint
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import Staged, checkpoint, stage
 
 # More blocks mean more borders to reconcile. Until tasks are full, their number grows with the square root of the rows.
 _ROWS_FOR_ONE_BLOCK = 1_000
@@ -27,15 +27,14 @@ def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
 def number_rows(staged: Staged, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order.
 
-    Each block numbers its own rows. Only the blocks' sizes are collected, to shift those numbers.
+    Each block numbers its own rows. A running sum over one row per block then shifts those numbers.
     """
     ordered = into_blocks(staged.rows, staged.count, order).sortWithinPartitions(*order)
     local = checkpoint(
         ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    partitions = sorted(local.groupBy("_partition").agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
-    for (partition, lowest, _), before in zip(partitions, accumulate((size for *_, size in partitions), initial=0)):
-        shifts[partition] = before - lowest
-    shifted = f"{name} + array({', '.join(f'{shift}L' for shift in shifts)})[_partition]"
-    return local.withColumn(name, F.expr(shifted)).drop("_partition")
+    sizes = local.groupBy("_partition").agg(F.min(name).alias("lowest"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
+    shifts = stage(sizes.select("_partition", (before - F.col("lowest")).alias("_shift")))
+    shifted = lookup_join(local, shifts, ["_partition"]).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_partition", "_shift")
