@@ -2,12 +2,13 @@
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from featurequery.kernels.arrays import lists
+
 
 def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges ``(source, target, place)``: each ``node``, the lowest node it reaches, and a place of that root."""
@@ -26,37 +27,61 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root], "place": place[root]})
 
 
-def local_distances(links: pa.Table, entries: pa.Table) -> dict[tuple[float, float], float]:
-    """Dijkstra's search over two-way links from entry nodes of known distance; infinite for nodes out of reach."""
-    neighbours = defaultdict(list)
-    for x1, y1, x2, y2, length in _rows(links, "x1", "y1", "x2", "y2", "length"):
-        neighbours[x1, y1].append(((x2, y2), length))
-        neighbours[x2, y2].append(((x1, y1), length))
-    distances = dict.fromkeys(neighbours, math.inf)
-    queue = sorted((distance, (x, y)) for x, y, distance in _rows(entries, "x", "y", "distance"))
+def pack_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block of two-way links as one row. Node ``n`` lies at ``x[n], y[n]``; its links start at ``first[n]``."""
+    if not (batches := list(batches)):
+        return
+    block, x1, y1, x2, y2, length = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    # Adding zero makes -0.0 the same position as 0.0.
+    nodes, tail = np.unique(np.append(x1 + 1j * y1, x2 + 1j * y2) + 0j, return_inverse=True)
+    order = np.argsort(tail)
+    packed = {
+        "x": nodes.real,
+        "y": nodes.imag,
+        "first": np.searchsorted(tail[order], np.arange(len(nodes) + 1)).astype(np.int32),
+        "neighbour": np.roll(tail, len(length))[order].astype(np.int32),
+        "length": np.tile(length, 2)[order],
+    }
+    arrays = {name: lists(values, [len(values)]) for name, values in packed.items()}
+    yield pa.record_batch({"block": block[:1], **arrays})
+
+
+def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, the distances ``reached`` at its ``doors`` once it has its ``offers``, and those that ``improved``."""
+    for block in _each_row(batches):
+        doors, known = _values(block, "doors"), _values(block, "reached")
+        door, offered = (column.to_numpy() for column in block["offers"].flatten().flatten())
+        reached = _search(block, doors[door], offered, dict(zip(doors.tolist(), known.tolist())))[doors]
+        improved = np.flatnonzero(reached < known).astype(np.int32)
+        found = {"reached": lists(reached, [len(doors)]), "improved": lists(improved, [len(improved)])}
+        yield pa.record_batch({"block": block["block"], "doors": block["doors"], **found})
+
+
+def settle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All nodes of each block with their distances."""
+    for block in _each_row(batches):
+        distance = _search(block, _values(block, "doors"), _values(block, "reached"), {})
+        yield pa.record_batch({"x": _values(block, "x"), "y": _values(block, "y"), "distance": distance})
+
+
+def _search(block: pa.RecordBatch, starts: np.ndarray, offered: np.ndarray, known: dict[int, float]) -> np.ndarray:
+    """Dijkstra's search, which goes on from a node of ``known`` distance only if it finds a shorter way there."""
+    first, neighbour, length = (_values(block, name).tolist() for name in ("first", "neighbour", "length"))
+    distances = [known.get(node, math.inf) for node in range(len(first) - 1)]
+    queue = sorted(zip(offered.tolist(), starts.tolist()))
     while queue:
         distance, node = heapq.heappop(queue)
         if distance < distances[node]:
             distances[node] = distance
-            for neighbour, length in neighbours[node]:
-                if distance + length < distances[neighbour]:
-                    heapq.heappush(queue, (distance + length, neighbour))
-    return distances
-
-
-def settle_entries(links: pa.Table, entries: pa.Table) -> pa.Table:
-    """The entries of a block with the distances that its links allow."""
-    distances = local_distances(links, entries)
-    settled = [distances[node] for node in _rows(entries, "x", "y")]
-    return entries.drop_columns("distance").append_column("distance", pa.array(settled, pa.float64()))
+            for link in range(first[node], first[node + 1]):
+                if distance + length[link] < distances[neighbour[link]]:
+                    heapq.heappush(queue, (distance + length[link], neighbour[link]))
+    return np.array(distances)
 
 
-def settle_nodes(links: pa.Table, entries: pa.Table) -> pa.Table:
-    """All nodes of a block with their distances."""
-    distances = local_distances(links, entries)
-    x, y = zip(*distances)
-    return pa.table({"x": x, "y": y, "distance": list(distances.values())})
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
 
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in columns))
+def _values(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name].flatten().to_numpy()

@@ -5,7 +5,7 @@ nodes that blocks share. The number of passes depends on the blocks that a chain
 on its number of links.
 """
 
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, measures
@@ -15,6 +15,9 @@ from featurequery.plans.joins import lookup_join
 from featurequery.plans.ordering import into_blocks
 from featurequery.plans.staging import checkpoint, stage
 
+_BLOCK_DDL = "block INT, x ARRAY<DOUBLE>, y ARRAY<DOUBLE>, first ARRAY<INT>, neighbour ARRAY<INT>, length ARRAY<DOUBLE>"
+_SEARCHED_DDL = "block INT, doors ARRAY<INT>, reached ARRAY<DOUBLE>, improved ARRAY<INT>"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the edges ``(source, target)``; a component is its lowest node.
@@ -70,39 +73,45 @@ def line_components(lines: DataFrame, id_column: str) -> DataFrame:
 def shortest_distances(network: DataFrame, sources: DataFrame) -> DataFrame:
     """``(x, y, distance)`` for each node of the two-way :func:`links`: the shortest route to any of ``sources``.
 
-    The distance is null where no source can be reached. Between passes only the sources and the shared
-    nodes are exchanged, and only blocks that learned of a shorter route search again.
+    The distance is null where no source can be reached. Each block is packed into one row of arrays, once.
+    Its *doors* are the sources and the nodes that other blocks have too. A pass shuffles only the doors whose
+    distance has improved, and only the blocks behind them search again.
     """
     staged = stage(network.selectExpr("x1", "y1", "x2", "y2", "length", f"{geometry.z_order('x1', 'y1')} AS place"))
-    blocks = into_blocks(staged.rows, staged.count, ["place", "x1", "y1", "x2", "y2", "length"])
-    blocks = checkpoint(blocks.distinct().drop("place").withColumn("block", F.spark_partition_id()))
-    entries = _entries(blocks, sources)
-    while True:
-        state = stage(entries, active="collect_set(IF(news, block, NULL))")
-        known, active = state.rows.drop("news"), F.col("block").isin(state.metrics["active"])
-        if not state.metrics["active"]:
-            break
-        offers = _per_block(blocks.where(active), known.where(active)).applyInArrow(graphs.settle_entries, known.schema)
-        best = F.min("distance").over(Window.partitionBy("x", "y"))
-        compared = {"distance": best, "news": best < F.col("distance")}
-        entries = offers.unionByName(known.where(~active)).withColumns(compared)
-    settled = _per_block(blocks, known).applyInArrow(graphs.settle_nodes, "x DOUBLE, y DOUBLE, distance DOUBLE")
+    ranged = into_blocks(staged.rows, staged.count, ["place", "x1", "y1", "x2", "y2", "length"]).distinct()
+    numbered = ranged.selectExpr("spark_partition_id() AS block", "* EXCEPT (place)")
+    blocks = checkpoint(numbered.mapInArrow(graphs.pack_links, _BLOCK_DDL))
+
+    doors = _doors(blocks, sources)
+    # A shared node's copies talk through the one in the lowest block, which keeps a hub's links linear.
+    passages = doors.where("block != home.block").selectExpr(
+        "stack(2, block, door, home, home.block, home.door, struct(block, door)) AS (block, door, onward)"
+    )
+    offers = doors.where("source").selectExpr("block", "door", "0D AS distance")
+    listed = doors.groupBy("block").agg(F.sort_array(F.collect_list("node")).alias("doors"))
+    state = checkpoint(listed.selectExpr("*", "array_repeat(double('inf'), size(doors)) AS reached"))
+    while (news := stage(offers.groupBy("block").agg(F.expr("collect_list(struct(door, distance)) AS offers")))).count:
+        active = stage(lookup_join(state, news, ["block"]))
+        searched = lookup_join(blocks.drop("x", "y"), active, ["block"]).mapInArrow(graphs.pass_on, _SEARCHED_DDL)
+        resting = lookup_join(state, news, ["block"], "left_anti")
+        updated = checkpoint(searched.unionByName(resting, allowMissingColumns=True))
+        shorter = "inline(transform(improved, n -> struct(n AS door, reached[n] AS distance)))"
+        passed = lookup_join(passages, stage(updated.selectExpr("block", shorter)), ["block", "door"])
+        offers = passed.selectExpr("onward.*", "distance")
+        state = updated.drop("improved")
+    complete = lookup_join(blocks, stage(state), ["block"], "left")
+    settled = complete.mapInArrow(graphs.settle_nodes, "x DOUBLE, y DOUBLE, distance DOUBLE")
     return settled.groupBy("x", "y").agg(F.expr("nullif(min(distance), double('inf')) AS distance"))
 
 
-def _entries(blocks: DataFrame, sources: DataFrame) -> DataFrame:
-    """The nodes where a route can enter a block. ``news`` marks a distance that its block has yet to pass on."""
-    shared = F.count("*").over(Window.partitionBy("x", "y")) > 1
-    return (
-        nodes(blocks, "block")
-        .distinct()
-        .withColumn("shared", shared)
+def _doors(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``node`` where a route can enter a block, its number as a ``door``, and its copy in the lowest block."""
+    placed = blocks.selectExpr("block", "posexplode(arrays_zip(x, y)) AS (node, at)").select("block", "node", "at.*")
+    copies = Window.partitionBy("x", "y")
+    return checkpoint(
+        placed.withColumn("shared", F.count("*").over(copies) > 1)
         .join(sources.selectExpr("x", "y", "true AS source").distinct(), ["x", "y"], "left")
         .where("shared OR source")
-        .selectExpr("block", "x", "y", "IF(source, 0, double('inf')) AS distance", "source IS TRUE AS news")
+        .withColumn("door", F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1)
+        .withColumn("home", F.min(F.struct("block", "door")).over(copies))
     )
-
-
-def _per_block(blocks: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
-    # Both sides stem from the same rows, and renaming gives the columns of one side an identity of their own.
-    return blocks.groupBy("block").cogroup(entries.toDF(*entries.columns).groupBy("block"))
