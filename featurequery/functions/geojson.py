@@ -6,9 +6,9 @@ expression and cut apart directly, which is several times faster than parsing th
 
 from collections.abc import Collection
 
-from featurequery.functions import geometry, jsontext
+from featurequery.functions import geometry, jsontext, wkt
 from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PLAIN_NUMBER
-from featurequery.functions.sqltext import let, lookup
+from featurequery.functions.sqltext import let, lookup, rewritten
 
 # The number of brackets that bring each type's coordinates to the nesting of a MultiPolygon.
 _PADDING = {"Point": 3, "MultiPoint": 2, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
@@ -47,6 +47,30 @@ def read(text: str, types: Collection[str] = ALL_TYPES, *, marked: bool = False)
                   {geometry.from_path(_compact_type(text), numbers)}, {geometry.from_members(members, types)})"""
 
 
+def read_foldable(text: str) -> str:
+    """Like :func:`read`, but a constant without extra members or numbers folds as in :func:`wkt.read_foldable`."""
+    content = r'"coordinates":\[[-+.,\deE\[\]]*\]'
+    tidy = rewritten(
+        text,
+        {
+            r"[ \t\r\n]*+([\[\]{},:])[ \t\r\n]*+": "$1",
+            rf'\{{({content}),("type":"\w++")\}}': "{$2,$1}",
+            r'\A\{("geometries":\[.*\]),("type":"\w++")\}\z': "{$2,$1}",
+        },
+    )
+    plain = rf'\{{"type":"(?:{"|".join(_PADDING)})",{content}\}}'
+    usual = rf'\A(?:{plain}|\{{"type":"{COLLECTION}","geometries":\[{plain}(?:,{plain})*+\]\}})\z'
+    as_wkt = {
+        rf"\[({jsontext.NUMBER}),({jsontext.NUMBER})\]": "<$1 $2>",
+        r'("Point","coordinates":)([^}]*+)': "$1[$2]",
+        r'"MultiPoint","coordinates":\[[^}\[]*+\[': "?",
+        r'(?<=[\[,])<([^>]*+)>(?=[\],])': "$1",
+        r'\{"type":"(\w++)","\w++":|\}': "$1",
+    }
+    spelled = f"IF({tidy} RLIKE r'{usual}', translate({rewritten(tidy, as_wkt)}, '[]', '()'), '')"
+    return wkt.read_foldable(spelled, otherwise=read(text))
+
+
 def read_point(text: str) -> str:
     """``[x, y]`` of a GeoJSON Point; null if the text is anything else, an empty Point included."""
     numbers = f"substring_index(substring_index({text}, '[', -1), ']', 1)"

@@ -16,13 +16,11 @@
 
 from collections.abc import Collection
 
-from featurequery.functions.sqltext import let, lookup
+from featurequery.functions.sqltext import double, let, lookup
 
 PARTS_DDL = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
-GEOMETRY_DDL = (
-    "STRUCT<type: STRING, xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE, "
-    f"members: ARRAY<STRUCT<type: STRING, depth: INT, dim: INT, parts: {PARTS_DDL}>>>"
-)
+MEMBERS_DDL = f"ARRAY<STRUCT<type: STRING, depth: INT, dim: INT, parts: {PARTS_DDL}>>"
+GEOMETRY_DDL = f"STRUCT<type: STRING, xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE, members: {MEMBERS_DDL}>"
 NO_PARTS = f"CAST(array() AS {PARTS_DDL})"
 EXTENT = ("xmin", "ymin", "xmax", "ymax")
 
@@ -98,6 +96,25 @@ def from_polygons(parts: str) -> str:
     return from_members(let("polygons", parts, f"array({polygons})"))
 
 
+def envelope(geometry: str, margin: str = "0") -> str:
+    """The extent, widened by a margin on all sides, as a Polygon; null for an empty geometry."""
+    xmin, ymin, xmax, ymax = (f"{geometry}.{side} {'-' if 'min' in side else '+'} {margin}" for side in EXTENT)
+    ring = ", ".join([xmin, ymin, xmax, ymin, xmax, ymax, xmin, ymax, xmin, ymin])
+    members = "array(" + member("'Polygon'", "0", f"array(array(array({ring})))") + ")"
+    box = with_extent("'Polygon'", members, f"array({xmin}, {xmax})", f"array({ymin}, {ymax})")
+    return f"IF({xmin} IS NULL, NULL, {box})"
+
+
+def segments(geometry: str) -> str:
+    """An array with a LineString for each segment of the lines and rings."""
+    shifted = ", ".join(f"slice(xy, {start}, size(xy) - 3)" for start in (1, 2, 3, 4))
+    of_path = f"filter(arrays_zip({shifted}), (s, i) -> (i & 1) = 0)"
+    ends = f"flatten(transform(flatten({parts_of(geometry, 1)}), xy -> {of_path}))"
+    members = "array(" + member("'LineString'", "0", "array(array(array(s.`0`, s.`1`, s.`2`, s.`3`)))") + ")"
+    line = with_extent("'LineString'", members, "array(s.`0`, s.`2`)", "array(s.`1`, s.`3`)")
+    return f"transform({ends}, s -> {line})"
+
+
 def is_usable(geometry: str) -> str:
     """True for a geometry that has at least one position, false for empty and null ones."""
     return f"({geometry}.xmin IS NOT NULL)"
@@ -133,6 +150,12 @@ def hole_count(geometry: str) -> str:
     return let("polygons", parts_of(geometry, 2), "array_size(flatten(polygons)) - array_size(polygons)")
 
 
+def extent_literal(*bounds: float | None) -> str:
+    """A constant that can stand for a geometry wherever only its extent is read."""
+    numbers = ("double(NULL)" if bound is None else double(bound) for bound in bounds)
+    return f"struct({', '.join(f'{number} AS {side}' for number, side in zip(numbers, EXTENT))})"
+
+
 def extents_meet(a: str, b: str) -> str:
     """True if the closed extents share a point."""
     return f"({a}.xmin <= {b}.xmax AND {a}.xmax >= {b}.xmin AND {a}.ymin <= {b}.ymax AND {a}.ymax >= {b}.ymin)"
@@ -143,6 +166,19 @@ def extent_covers(a: str, b: str) -> str:
     return f"({a}.xmin <= {b}.xmin AND {a}.xmax >= {b}.xmax AND {a}.ymin <= {b}.ymin AND {a}.ymax >= {b}.ymax)"
 
 
+def box_encloses(a: str, b: str) -> str:
+    """True if ``a`` is an axis-parallel box and the extent of ``b`` lies in its interior."""
+    inside = f"{a}.xmin < {b}.xmin AND {a}.xmax > {b}.xmax AND {a}.ymin < {b}.ymin AND {a}.ymax > {b}.ymax"
+    rings = f"{a}.members[0].parts[0]"
+    upright = let(
+        "xy",
+        f"{rings}[0]",
+        """size(xy) = 10 AND (xy[0] = xy[2] AND xy[3] = xy[5] AND xy[4] = xy[6] AND xy[7] = xy[1]
+                           OR xy[1] = xy[3] AND xy[2] = xy[4] AND xy[5] = xy[7] AND xy[6] = xy[0])""",
+    )
+    return f"(({inside}) IS TRUE AND {a}.type = 'Polygon' AND size({rings}) = 1 AND {upright})"
+
+
 def z_order(x: str, y: str) -> str:
     """A sort key that keeps nearby positions together. It resolves about 1e-7 degrees and takes any finite value."""
     cells = (f"bigint(1073741823 * (1 + {value} / (abs({value}) + 180)))" for value in (x, y))

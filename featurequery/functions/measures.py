@@ -1,4 +1,4 @@
-"""Planar measures, computed with built-in functions only.
+"""Measures in the plane and on the sphere, computed with built-in functions only.
 
 Rings are measured relative to their first position, so tiny shapes far from the origin keep their
 precision. Ring direction does not matter.
@@ -14,6 +14,9 @@ _X1, _Y1, _X2, _Y2, _X0, _Y0 = (f"s.`{n}`" for n in range(6))
 _CROSS = f"(({_X1} - {_X0}) * ({_Y2} - {_Y0}) - ({_X2} - {_X0}) * ({_Y1} - {_Y0}))"
 _LENGTH = f"hypot({_X2} - {_X1}, {_Y2} - {_Y1})"
 
+# The mean radius of the Earth, in kilometres.
+EARTH_RADIUS = 6371.0088
+
 
 def signed_area(ring: str) -> str:
     """The area that a closed path encloses, positive if it runs anticlockwise."""
@@ -36,6 +39,30 @@ def length(shape: str) -> str:
     return f"aggregate(flatten({geometry.parts_of(shape, 1)}), 0D, (total, xy) -> total + {path_length('xy')})"
 
 
+def area_on_sphere(shape: str) -> str:
+    """Like :func:`area`, in square kilometres, with great-circle arcs for edges. A ring encloses its smaller side.
+
+    A ring is a fan of triangles around a point near its start (Van Oosterom and Strackee, "The solid angle of a
+    plane triangle", 1983), so poles and the date line need no care and tiny rings keep their precision.
+    """
+    # The odd offset keeps the apex from lying exactly opposite any position of a drawn ring.
+    ends = (_seen_from(f"({_X0} + 3.82e-8D)", f"({_Y0} - 6.18e-8D)", x, y) for x, y in ((_X1, _Y1), (_X2, _Y2)))
+    triangle = "2 * atan2(v[0] * v[4] - v[1] * v[3], (1 + v[2]) * (1 + v[5]) + v[0] * v[3] + v[1] * v[4])"
+    corners = f"transform({_segments('xy')}, s -> concat({', '.join(ends)}))"
+    fan = f"aggregate({corners}, 0D, (total, v) -> total + {triangle})"
+    smaller_side = let("angle", fan, "abs(angle - 4 * pi() * rint(angle / (4 * pi())))")
+    per_ring = f"transform(rings, (xy, n) -> IF(n = 0, 1, -1) * {smaller_side})"
+    angles = f"flatten(transform({geometry.parts_of(shape, 2)}, rings -> {per_ring}))"
+    return f"({double(EARTH_RADIUS**2)} * aggregate({angles}, 0D, (total, ring) -> total + ring))"
+
+
+def length_on_sphere(shape: str) -> str:
+    """Like :func:`length`, in kilometres along great-circle arcs."""
+    ends = f"transform({_segments('xy')}, s -> {_seen_from(_X1, _Y1, _X2, _Y2)})"
+    arcs = f"flatten(transform(flatten({geometry.parts_of(shape, 1)}), xy -> {ends}))"
+    return f"({double(EARTH_RADIUS)} * aggregate({arcs}, 0D, (total, v) -> total + atan2(hypot(v[0], v[1]), v[2])))"
+
+
 def centroid(shape: str) -> str:
     """``[x, y]`` of the centre of mass; null for an empty geometry.
 
@@ -83,6 +110,14 @@ def _segments(path: str) -> str:
     return f"filter(arrays_zip({shifted}, {origin}), (s, i) -> (i & 1) = 0)"
 
 
+def _seen_from(x0: str, y0: str, x: str, y: str) -> str:
+    """``[east, north, up]`` of a position on the unit sphere, worked out from its differences to a viewpoint."""
+    across, along = f"radians({x} - {x0} - 360 * rint(({x} - {x0}) / 360))", f"radians({y} - {y0})"
+    swing = f"2 * cos(radians({y})) * pow(sin({across} / 2), 2)"
+    return f"""array(cos(radians({y})) * sin({across}),
+                     sin({along}) + sin(radians({y0})) * {swing}, cos({along}) - cos(radians({y0})) * {swing})"""
+
+
 def _mass(items: str, weight: str, x: str, y: str) -> str:
     """``[total weight, x, y]`` of items ``s`` with the given weight and centre; null if they weigh nothing."""
     moments = f"array(m[0] + {weight}, m[1] + {weight} * {x}, m[2] + {weight} * {y})"

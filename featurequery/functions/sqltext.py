@@ -42,3 +42,10 @@ def lookup(key: str, table: Mapping[str, object]) -> str:
     """Look ``key`` up in a constant table of plain words and numbers; null if it is absent."""
     entries = ", ".join(f"{word!r}, {value!r}" for word, value in table.items())
     return f"try_element_at(map({entries}), {key})"
+
+
+def rewritten(text: str, replacements: Mapping[str, str]) -> str:
+    """Apply regular expressions in turn. Neither a pattern nor a replacement may hold a single quote."""
+    for pattern, replacement in replacements.items():
+        text = f"regexp_replace({text}, r'{pattern}', r'{replacement}')"
+    return text

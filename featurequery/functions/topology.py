@@ -4,9 +4,11 @@ These expressions call the Arrow kernels, so :func:`featurequery.kernels.registe
 called for the session. A null argument gives null, and an empty geometry satisfies no predicate.
 """
 
+from itertools import permutations
+
 from featurequery.functions import geometry
-from featurequery.functions.geometry import NO_PARTS
-from featurequery.functions.sqltext import let
+from featurequery.functions.geometry import COLLECTION, NO_PARTS
+from featurequery.functions.sqltext import all_of, let
 
 # In terms of the fields of ``relation`` and the dimensions of the two geometries.
 _RULES = {
@@ -19,18 +21,56 @@ _RULES = {
                                             ELSE {a} * {b} = 1 AND {r}.interior = 0 END""",
 }
 PREDICATES = tuple(_RULES)
+# What holds for a first geometry that lies wholly in the interior of the second, and for the reverse.
+HOLD_FOR_INNER, HOLD_FOR_OUTER = ("intersects", "within"), ("intersects", "contains")
 
 
 def predicate(name: str, a: str, b: str, prefilter: bool = True) -> str:
-    """The exact predicate, by default behind a test of the extents that Spark can push into a Parquet scan."""
+    """The exact predicate, by default behind a test of the extents that Spark can push into a Parquet scan.
+
+    The prefilter also settles whatever lies well inside an axis-parallel box.
+    """
     necessary = extent_condition(name, a, b)
-    # Under OR and NOT, Spark calls the kernel for every row. Those that the extents rule out reach it empty-handed.
-    given = [f"IF({necessary} IS FALSE, NULL, {shape})" if prefilter else shape for shape in (a, b)]
+    if not prefilter:
+        return exact_predicate(name, a, b)
+    obvious = f"""CASE WHEN NOT {extent_condition(name, "pair.a", "pair.b")} THEN false
+                       WHEN {geometry.box_encloses("pair.b", "pair.a")} THEN {name in HOLD_FOR_INNER}
+                       WHEN {geometry.box_encloses("pair.a", "pair.b")} THEN {name in HOLD_FOR_OUTER} END"""
+    return f"({necessary} AND {unless_settled(name, a, b, let('pair', f'struct({a} AS a, {b} AS b)', obvious))})"
+
+
+def unless_settled(name: str, a: str, b: str, settled: str) -> str:
+    """The answer ``settled``, or where that is null, the exact predicate."""
+    # Spark calls the kernel for every row. Those that are settled reach it empty-handed.
+    given = (f"IF({settled} IS NULL, {shape}, NULL)" for shape in (a, b))
+    return f"coalesce({settled}, {exact_predicate(name, *given)})"
+
+
+def exact_predicate(name: str, a: str, b: str) -> str:
     if name == "intersects":
-        exact = f"fq_intersects({', '.join(given)})"
-    else:
-        exact = let("related", relation(*given), holds(name, "related", a, b))
-    return f"({necessary} AND {exact})" if prefilter else exact
+        return f"fq_intersects({a}, {b})"
+    return let("related", relation(a, b), holds(name, "related", a, b))
+
+
+def distance(a: str, b: str) -> str:
+    """The least distance between any two points of the geometries; null if one is empty."""
+    return f"fq_distance({a}, {b})"
+
+
+def within_distance(a: str, b: str, reach: str, prefilter: bool = True) -> str:
+    """Whether the :func:`distance` is at most ``reach``, behind a test of the extents like that of a predicate."""
+    if not prefilter:
+        return f"IF({a} IS NULL OR {b} IS NULL OR {reach} IS NULL, NULL, ({distance(a, b)} <= {reach}) IS TRUE)"
+    # Each bound is stated for both sides, so that it reaches the scan whichever of them is the constant.
+    bounds = []
+    for axis in "xy":
+        for own, other in permutations((f"{a}.{axis}", f"{b}.{axis}")):
+            margin = f"({reach} + 1e-12D * greatest({reach}, -{other}min, {other}max))"
+            bounds += [f"{own}min <= {other}max + {margin}", f"{own}max >= {other}min - {margin}"]
+    near = f"({all_of(*bounds)})"
+    given = (f"IF({near} IS FALSE, NULL, {shape})" for shape in (a, b))
+    filled = (f"({shape} IS NULL OR {geometry.is_usable(shape)})" for shape in (a, b))
+    return f"({near} AND {all_of(*filled)} AND {distance(*given)} <= {reach})"
 
 
 def extent_condition(name: str, a: str, b: str) -> str:
@@ -66,6 +106,14 @@ def union(shapes: str) -> str:
     return geometry.from_polygons(f"fq_union(named_struct('members', flatten({shapes}.members)))")
 
 
+def clip(shape: str, window: str) -> str:
+    """The lines of a linear geometry, or the surfaces of a polygonal one, that lie in or on a polygonal window."""
+    kind = """IF(cut.dim = 2, IF(size(cut.parts) > 1, 'MultiPolygon', 'Polygon'),
+                 IF(size(flatten(cut.parts)) > 1, 'MultiLineString', 'LineString'))"""
+    cut = f"struct({shape}.members[0].dim AS dim, fq_clip({shape}, {window}) AS parts)"
+    return geometry.from_members(let("cut", cut, f"array({geometry.member(kind, '0', 'cut.parts')})"))
+
+
 def simplify(shape: str, tolerance: str) -> str:
     """The same members and rings, without the positions that lie within the tolerance of what is left."""
     thinned = geometry.member("entry.type", "entry.depth", "parts")
@@ -78,16 +126,24 @@ def make_valid(shape: str) -> str:
     """A valid geometry that covers what the given one was drawn around.
 
     Self-crossing rings are split, holes are cut out of their shells, and overlapping polygons merge.
-    A member that has collapsed altogether is kept as the lines or points that are left of it.
+    Parts that have collapsed are kept as the lines or points that are left of them, so a member with
+    sound and collapsed parts becomes a collection.
     """
-    lines = "filter(flatten(entry.parts), xy -> slice(xy, 1, size(xy) - 2) != slice(xy, 3, size(xy)))"
-    points = "array_distinct(transform(flatten(entry.parts), path -> slice(path, 1, 2)))"
+    rest = "flatten(zip_with(entry.parts, mended.flat, (part, flat) -> IF(flat, part, array())))"
+    moves = "slice(xy, 1, size(xy) - 2) != slice(xy, 3, size(xy))"
+    remains = f"""struct(entry AS entry, mended.polygons AS polygons, filter({rest}, xy -> {moves}) AS lines,
+        array_distinct(transform(filter({rest}, xy -> NOT {moves}), xy -> slice(xy, 1, 2))) AS points)"""
+    mixed = "sign(size(kept.polygons)) + sign(size(kept.lines)) + sign(size(kept.points)) > 1"
 
     def rebuilt(kind: str, items: str, parts: str) -> str:
-        return geometry.member(f"IF(size({items}) > 1, 'Multi{kind}', '{kind}')", "entry.depth", parts)
-
-    repaired = f"""CASE WHEN entry.dim < 1 OR entry.parts = {NO_PARTS} THEN entry
-        WHEN size(polygons) > 0 THEN {rebuilt("Polygon", "polygons", "polygons")}
-        WHEN size({lines}) > 0 THEN {rebuilt("LineString", lines, f"array({lines})")}
-        ELSE {rebuilt("Point", points, f"array(array(flatten({points})))")} END"""
-    return geometry.from_members(f"zip_with({shape}.members, fq_repair({shape}), (entry, polygons) -> {repaired})")
+        name, depth = f"IF(size({items}) > 1, 'Multi{kind}', '{kind}')", f"kept.entry.depth + int({mixed})"
+        return f"IF(size({items}) > 0, {geometry.member(name, depth, parts)}, NULL)"
+
+    members = f"""array_compact(array(
+        IF({mixed}, {geometry.member(f"'{COLLECTION}'", "kept.entry.depth", NO_PARTS)}, NULL),
+        {rebuilt("Polygon", "kept.polygons", "kept.polygons")},
+        {rebuilt("LineString", "kept.lines", "array(kept.lines)")},
+        {rebuilt("Point", "kept.points", "array(array(flatten(kept.points)))")}))"""
+    repaired = f"IF(entry.dim < 1 OR entry.parts = {NO_PARTS}, array(entry), {let('kept', remains, members)})"
+    each = f"zip_with({shape}.members, fq_repair({shape}), (entry, mended) -> {repaired})"
+    return geometry.from_members(f"flatten({each})")

@@ -3,8 +3,8 @@
 from collections.abc import Collection
 
 from featurequery.functions import geometry
-from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PARTS_DDL, PLAIN_NUMBER
-from featurequery.functions.sqltext import let, lookup
+from featurequery.functions.geometry import ALL_TYPES, COLLECTION, NO_PARTS, PLAIN_NUMBER
+from featurequery.functions.sqltext import let, lookup, rewritten
 
 _TYPE_NAMES = {name.upper(): name for name in ALL_TYPES}
 
@@ -28,18 +28,24 @@ _PLAIN = "|".join(
     ]
 )
 
-# A narrower grammar that proves a text readable by itself: plain numbers, and rings that repeat their start.
+# A narrower grammar that proves a text readable by itself: finite numbers, and rings that repeat their start.
 _SPOT = f"{PLAIN_NUMBER} {PLAIN_NUMBER}"
-_RINGS = rf"\((?:\((?<first>{_SPOT})(?:,{_SPOT}(?=,)){{2,}}+,\k<first>\)(?:,(?=\()|(?=\))))++\)"
-_SELF_EVIDENT = "|".join(
+_PLACE = " ".join([rf"{PLAIN_NUMBER}(?:E[-+]?\d\d?)?"] * 2)
+_ONWARD = r"(?:,(?!\))|(?=\)))"
+_LINE = rf"\({_PLACE}(?:,{_PLACE})++\)"
+_RINGS = rf"\((?:\((?<first>{_PLACE})(?:,{_PLACE}(?=,)){{2,}}+,\k<first>\){_ONWARD})++\)"
+_EVIDENT_MEMBER = "|".join(
     [
-        rf"POINT\({_SPOT}\)",
-        rf"LINESTRING\({_SPOT}(?:,{_SPOT})++\)",
+        rf"POINT\({_PLACE}\)",
+        "MULTIPOINT" + _list_of(rf"(?:{_PLACE}|\({_PLACE}\))"),
+        "LINESTRING" + _LINE,
+        "MULTILINESTRING" + _list_of(_LINE),
         "POLYGON" + _RINGS,
-        rf"MULTIPOLYGON\((?:{_RINGS.replace('first', 'start')}(?:,(?=\()|(?=\))))++\)",
+        rf"MULTIPOLYGON\((?:{_RINGS.replace('first', 'start')}{_ONWARD})++\)",
     ]
 )
-_PADDING = {"Point": 2, "LineString": 2, "Polygon": 1, "MultiPolygon": 0}
+# The brackets that bring each type's coordinates to the nesting of ``parts``.
+_PADDING = {"Point": 2, "MultiPoint": 2, "LineString": 2, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 0}
 
 # The usual spelling of a polygon without holes, which is cut apart directly.
 _ONE_RING = rf"\APOLYGON ?\(\(({_SPOT})(?:, ?{_SPOT}(?=,)){{2,}}+, ?\1\)\)\z"
@@ -58,20 +64,28 @@ def read(text: str, types: Collection[str] = ALL_TYPES) -> str:
     return f"IF({text} RLIKE r'{_ONE_RING}', {geometry.from_path("'Polygon'", numbers)}, {general})"
 
 
-def read_foldable(text: str) -> str:
-    """Like :func:`read`, but for the usual search shapes Spark reduces it to a constant while planning.
+def read_foldable(text: str, otherwise: str | None = None) -> str:
+    """Like :func:`read`, but Spark reduces it to a constant while planning, unless members are nested or empty.
 
-    Spark never folds lambda functions, so those shapes are read without any. The extent of a
-    literal shape then becomes four numbers that can be pushed into a Parquet scan.
+    Spark never folds lambda functions, so these shapes are rewritten to JSON by patterns alone. The extent of a
+    literal shape then becomes four numbers that can be pushed into a Parquet scan. For any other text the result
+    is ``otherwise``, by default that of :func:`read`.
     """
-    spelling = _normalize(text)
-    padding = lookup(_type_name(spelling), _PADDING)
-    numbers = f"translate(regexp_replace({spelling}, '^[A-Z]+', ''), '() ', '[],')"
-    parts = f"from_json(concat(repeat('[', {padding}), {numbers}, repeat(']', {padding})), '{PARTS_DDL}')"
+    spelling = rewritten(_normalize(text), {r"(?<=[ ,(])(-?\d++)(?:(\.\d*[1-9])0*+|\.0*+)(?=[ ,)])": "$1$2"})
+    skeleton = rewritten(spelling, {"#": "?", _EVIDENT_MEMBER: "#"})
+    as_json = {r"(?<=[(,])\(([^(),]++)\)": "$1"}
+    as_json[r"\AGEOMETRYCOLLECTION\((.*)\)\z"] = f'{{"type":"{COLLECTION}","depth":0,"dim":-1,"parts":[]}},$1'
+    for name, padding in _PADDING.items():
+        parts = "[" * padding + "$1" + "]" * padding
+        entry = f'{{"type":"{name}","depth":#,"dim":{geometry.DIMENSIONS[name]},"parts":{parts}}}'
+        as_json[rf"\b{name.upper()}(\([-+.,\dE ()]*\))"] = entry
+    depth = f"IF({text} RLIKE r'(?i)\\A\\s*G', '1', '0')"
+    entries = f"replace(translate({rewritten(spelling, as_json)}, '() ', '[],'), '#', {depth})"
+    members = f"from_json(concat('[', {entries}, ']'), '{geometry.MEMBERS_DDL}')"
     xs, ys = (f"CAST(regexp_extract_all({spelling}, '{axis}') AS ARRAY<DOUBLE>)" for axis in ("([^(,]+) ", " ([^),]+)"))
-    members = f"array({geometry.member(_type_name(spelling), '0', parts)})"
     constant = geometry.with_extent(_type_name(spelling), members, xs, ys)
-    return rf"IF({spelling} RLIKE r'\A(?:{_SELF_EVIDENT})\z', {constant}, {read(text)})"
+    evident = rf"{skeleton} RLIKE r'\A(?:#|GEOMETRYCOLLECTION{_list_of('#')})\z'"
+    return f"IF({evident}, {constant}, {otherwise or read(text)})"
 
 
 def write(shape: str) -> str:

@@ -9,7 +9,8 @@ from weakref import WeakSet
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions.geometry import PARTS_DDL
+from featurequery.functions.geometry import MEMBERS_DDL, PARTS_DDL
+from featurequery.functions.raster import RASTER_DDL
 from featurequery.kernels import udfs
 
 RELATION_DDL = (
@@ -22,7 +23,12 @@ _KERNELS = {
     "fq_is_valid": (udfs.is_valid, "BOOLEAN"),
     "fq_union": (udfs.union, PARTS_DDL),
     "fq_buffer": (udfs.buffer, PARTS_DDL),
-    "fq_repair": (udfs.repair, f"ARRAY<{PARTS_DDL}>"),
+    "fq_repair": (udfs.repair, f"ARRAY<STRUCT<polygons: {PARTS_DDL}, flat: ARRAY<BOOLEAN>>>"),
+    "fq_clip": (udfs.clip, PARTS_DDL),
+    "fq_distance": (udfs.distance, "DOUBLE"),
+    "fq_raster": (udfs.draw_raster, RASTER_DDL),
+    "fq_write_wkb": (udfs.write_wkb, "BINARY"),
+    "fq_read_wkb": (udfs.read_wkb, MEMBERS_DDL),
     "fq_simplify": (udfs.simplify, f"ARRAY<{PARTS_DDL}>"),
 }
 _prepared_sessions: WeakSet[SparkSession] = WeakSet()

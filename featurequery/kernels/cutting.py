@@ -109,7 +109,7 @@ def split(
     vertex = np.where(u_side == 0, u, v)
     crossing = Pieces(
         segment=i,
-        at=p_side / (p_side - q_side),
+        at=exact.crossing_share(p, q, u, v, np.array([p_side, q_side])),
         cut=np.where((u_side == 0) | (v_side == 0), vertex, [low, high]),
         left=ring_weight * ((u_side > 0).astype(int) - (v_side > 0)),
         right=ring_weight * ((v_side < 0).astype(int) - (u_side < 0)),
@@ -120,7 +120,7 @@ def split(
     # A cutter along the segment counts from its nearer tip to its farther one.
     forward, collinear = p < q, (u_side == 0) & (v_side == 0) & (u != v)
     for tip, step in ((np.where(forward, low, high), 1), (np.where(forward, high, low), -1)):
-        overlap = Pieces(i, np.abs(tip - p) / np.abs(q - p), np.array([tip, tip]), zero, zero, step * counts_along)
+        overlap = Pieces(i, exact.vertex_share(p, q, tip), np.array([tip, tip]), zero, zero, step * counts_along)
         steps.append(_take(overlap, collinear & (np.minimum(p, q) < tip) & (tip < np.maximum(p, q))))
 
     count = len(segments.start)

@@ -8,29 +8,59 @@ from fractions import Fraction
 
 import numpy as np
 
-_SMALLEST, _LARGEST = 1e-100, 1e100
-
-
-def in_range(coordinates: np.ndarray) -> np.ndarray:
-    """Pull absurd magnitudes to where products neither overflow nor vanish, so that they cannot fail a job."""
-    magnitude = np.abs(coordinates)
-    if _SMALLEST <= magnitude.min(initial=1) and magnitude.max(initial=1) <= _LARGEST:
-        return coordinates
-    return np.where(magnitude < _SMALLEST, 0.0, np.clip(coordinates, -_LARGEST, _LARGEST))
+# Products beyond these magnitudes may have overflowed or vanished.
+_SMALLEST, _LARGEST = 2.0**-960, 2.0**960
 
 
 def determinant(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Twice the area of the triangles ``abc``, positive if anticlockwise: the exact sign and nine digits."""
+    """Twice the area of the triangles ``abc``, positive if anticlockwise.
+
+    The sign is exact for any finite positions. The size has nine digits, but stops short of overflow and underflow.
+    """
     ab, ac = b - a, c - a
     left, right = ab.real * ac.imag, ab.imag * ac.real
-    value = left - right
-    unsure = np.flatnonzero((np.abs(value) < 1e-6 * (np.abs(left) + np.abs(right))) & (b != c))
-    if len(unsure):
-        (a, b, c), unit = _integers(a[unsure], b[unsure], c[unsure])
-        value[unsure] = _cross(b - a, c - a) / unit**2
+    value, size = left - right, np.abs(left) + np.abs(right)
+    extreme = ~((_SMALLEST < size) & (size < _LARGEST))
+    close = np.flatnonzero((np.abs(value) < 1e-6 * size) & (b != c) & ~extreme)
+    if len(close):
+        (p, q, r), unit = _integers(a[close], b[close], c[close])
+        value[close] = _cross(q - p, r - p) / unit**2
+    plainly_zero = (size == 0) & ((ab.real == 0) | (ac.imag == 0)) & ((ab.imag == 0) | (ac.real == 0))
+    if len(extreme := np.flatnonzero(extreme & ~plainly_zero)):
+        (p, q, r), unit = _integers(a[extreme], b[extreme], c[extreme])
+        area = _fraction(_cross(q - p, r - p), unit**2)
+        value[extreme] = np.sign(area) * np.clip(abs(area), _SMALLEST, _LARGEST)
     return value
 
 
+def crossing_share(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """How far along ``pq`` it crosses ``uv``, to nine digits. ``sides`` are the determinants of ``uvp`` and ``uvq``."""
+    share = sides[0] / (sides[0] - sides[1])
+    cut_short = np.isin(np.abs(sides), (_SMALLEST, _LARGEST)).any(axis=0) & (np.sign(sides).prod(axis=0) < 0)
+    if cut_short.any():
+        (p, q, u, v), _ = _integers(p[cut_short], q[cut_short], u[cut_short], v[cut_short])
+        share[cut_short] = _cross(v - u, p - u) / _cross(v - u, p - q)
+    return share
+
+
+def vertex_share(p: np.ndarray, q: np.ndarray, vertex: np.ndarray) -> np.ndarray:
+    """How far along ``pq`` a vertex on it lies."""
+
+    def steps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.abs(b.real - a.real) + np.abs(b.imag - a.imag)
+
+    scale = np.where(np.isfinite(steps(p, q)), 1, 0.25)
+    return steps(p * scale, vertex * scale) / steps(p * scale, q * scale)
+
+
+def direction(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The step of length 1 from ``p`` towards ``q``, however near or far apart they are."""
+    step = np.where(np.isfinite(q - p), q - p, q / 2 - p / 2)
+    longer = np.maximum(np.abs(step.real), np.abs(step.imag))
+    step = step.real / longer + 1j * (step.imag / longer)
+    return step / np.abs(step)
+
+
 def crossing_point(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Where ``pq`` crosses ``uv``, correctly rounded: all segments through one point agree on its doubles."""
     (p, q, u, v), unit = _integers(p, q, u, v)

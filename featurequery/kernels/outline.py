@@ -1,7 +1,7 @@
 """From closed curves that may cross and overlap to the valid polygons that they cover."""
 
 from collections.abc import Callable, Iterator
-from itertools import chain, count
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,8 +10,10 @@ from featurequery.kernels import cutting, exact
 from featurequery.kernels.arrays import changes
 from featurequery.kernels.segments import Segments, runs_clockwise
 
-# Rounding a crossing to doubles can cause a new one. After this many passes, positions are rounded ever more coarsely.
-_EXACT_PASSES = 4
+# Rounding a crossing to doubles can cause a new one. After this many passes, positions are rounded ever more coarsely,
+# but in all by no more than about 1e-12 of the largest coordinate.
+_EXACT_PASSES, _MOST_PASSES = 4, 16
+_COARSEST_UNITS = 2**10
 
 FillRule = Callable[[np.ndarray, int], np.ndarray]
 
@@ -27,7 +29,7 @@ class Polygons(NamedTuple):
 def trace(curves: Segments, filled: FillRule = np.greater) -> Segments:
     """The outline of the area where ``filled(winding number, 0)`` holds, with that area on its left."""
     finished = []
-    for done in count(1):
+    for done in range(1, _MOST_PASSES + 1):
         curves = curves.take(curves.start != curves.end)
         pieces = cut_at_contacts(curves)
         curves, rounded = border(curves, pieces, filled)
@@ -37,7 +39,9 @@ def trace(curves: Segments, filled: FillRule = np.greater) -> Segments:
             return Segments.join(*finished)
         curves, filled = curves.take(unsettled), np.greater
         if done >= _EXACT_PASSES:
-            curves = _coarsen(curves, 2.0**done)
+            curves = _coarsen(curves, min(2**done, _COARSEST_UNITS))
+    x, y = curves.start[0].real, curves.start[0].imag
+    raise ArithmeticError(f"The outline through ({x}, {y}) has crossings too close together for doubles to tell apart.")
 
 
 def cut_at_contacts(curves: Segments) -> cutting.Pieces:
@@ -50,11 +54,17 @@ def cut_at_contacts(curves: Segments) -> cutting.Pieces:
 def border(curves: Segments, pieces: cutting.Pieces, filled: FillRule = np.greater) -> tuple[Segments, np.ndarray]:
     """The pieces that are filled on one side only, and which of them had an end rounded."""
     kept = (filled(pieces.left, 0) != filled(pieces.right, 0)) & (pieces.along == 0)
+    edges, rounded = stretches(curves, pieces, kept)
+    return edges.reverse(filled(pieces.right[kept], 0)), rounded
+
+
+def stretches(curves: Segments, pieces: cutting.Pieces, kept: np.ndarray) -> tuple[Segments, np.ndarray]:
+    """Some of the pieces as segments of their own, and which of them had an end rounded."""
     whole, start = curves.take(pieces.segment), pieces.cut[0].copy()
     rounded = (pieces.cut[0] != pieces.cut[1]) & (kept | np.roll(kept, 1))
     start[rounded] = exact.crossing_point(whole.start[rounded], whole.end[rounded], *pieces.cut[:, rounded])
     edges = whole._replace(start=start, end=np.where(pieces.is_last, whole.end, np.roll(start, -1)))
-    return edges.reverse(filled(pieces.right, 0)).take(kept), (rounded | np.roll(rounded, -1))[kept]
+    return edges.take(kept), (rounded | np.roll(rounded, -1))[kept]
 
 
 def assemble(edges: Segments) -> Polygons:
@@ -71,8 +81,8 @@ def assemble(edges: Segments) -> Polygons:
     i, j, turns = cutting.ray_hits(holes, shells)
     pairs, pair = np.unique(holes.path[i] * len(rings) + shells.path[j], return_inverse=True)
     hole, around = np.divmod(pairs[np.bincount(pair, turns[0]) > 0], len(rings))
-    from_first = edges.start - edges.start[first][edges.path]
-    area = np.bincount(edges.path, (np.conj(from_first) * (edges.end - edges.start)).imag)
+    start, end = (_in_last_places(edges, tips) for tips in (edges.start, edges.end))
+    area = np.bincount(edges.path, (np.conj(start - start[first][edges.path]) * (end - start)).imag)
     smallest_first = np.lexsort((area[around], hole))
     innermost = smallest_first[changes(hole[smallest_first])]
     shell = np.arange(len(rings))
@@ -117,7 +127,17 @@ def _simple_rings(node: list[int], following: list[int]) -> Iterator[list[int]]:
 
 def _coarsen(curves: Segments, units: float) -> Segments:
     """Round the positions of each group to multiples of so many units in the last place of its largest."""
-    largest = np.zeros(curves.group.max() + 1)
-    np.maximum.at(largest, curves.group, np.abs(curves.start))
-    step = units * np.spacing(largest)[curves.group]
-    return curves._replace(start=np.round(curves.start / step) * step, end=np.round(curves.end / step) * step)
+    start, end = (np.round(_in_last_places(curves, tips) / units) * units for tips in (curves.start, curves.end))
+    return curves._replace(start=start * _last_place(curves), end=end * _last_place(curves))
+
+
+def _in_last_places(curves: Segments, positions: np.ndarray) -> np.ndarray:
+    """Positions on a scale at which no product of them overflows or vanishes."""
+    unit = _last_place(curves)
+    return positions.real / unit + 1j * (positions.imag / unit)
+
+
+def _last_place(curves: Segments) -> np.ndarray:
+    largest = np.zeros(curves.group.max(initial=0) + 1)
+    np.maximum.at(largest, curves.group, np.maximum(np.abs(curves.start.real), np.abs(curves.start.imag)))
+    return np.spacing(largest)[curves.group]

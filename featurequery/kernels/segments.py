@@ -104,7 +104,7 @@ def read_paths(geometries: pa.StructArray) -> Paths:
         part=part,
         dim=_field(members, "dim").to_numpy().astype(np.int8)[member],
         size=numbers_per_path // 2,
-        positions=exact.in_range(numbers.to_numpy()).view(complex),
+        positions=np.nan_to_num(numbers.to_numpy()).view(complex),
         nesting=[members_per_row, parts_per_member, paths_per_part],
     )
 

@@ -1,14 +1,15 @@
-"""Union, buffer, validity, repair and thinning of a batch of geometries."""
+"""Union, clipping, buffer, distance, validity, repair and thinning of a batch of geometries."""
 
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 
-from featurequery.kernels import exact, outline
-from featurequery.kernels.arrays import changes, expand
+from featurequery.kernels import cutting, exact, outline
+from featurequery.kernels.arrays import changes, expand, lists, slices
 from featurequery.kernels.segments import Paths, Segments, nest
 
+_PAIRS_AT_ONCE = 1 << 18
 _ARC_STEP = np.pi / 16
 # Bends up to this angle get a sharp corner, which is at most 0.03% too far out.
 _SLIGHT_BEND = 0.05
@@ -52,12 +53,49 @@ def is_valid(paths: Paths, rows: int) -> np.ndarray:
 
 
 def repair(paths: Paths) -> pa.Array:
-    """Per member, valid polygons: all that each ring encloses, shells less their holes, merged."""
+    """Per member, valid ``polygons``: all that each ring encloses, shells less their holes, merged.
+
+    ``flat`` says which of the member's parts enclose nothing.
+    """
     segments = paths.segments(np.arange(len(paths.size)))
     rings = outline.trace(segments.take(segments.dim == 2), np.not_equal)
     polygons = outline.trace(rings.reverse(paths.is_hole[rings.path])._replace(group=paths.part[rings.path]))
     merged = outline.trace(polygons._replace(group=paths.member[polygons.path]))
-    return _to_parts(merged, len(paths.nesting[1]), paths.nesting[0])
+    flat = ~np.isin(np.arange(len(paths.nesting[2])), polygons.group)
+    fields = [_to_parts(merged, len(paths.nesting[1])), lists(flat, paths.nesting[1])]
+    return lists(pa.StructArray.from_arrays(fields, ["polygons", "flat"]), paths.nesting[0])
+
+
+def clip(paths: Paths, window: Paths, rows: int) -> pa.Array:
+    """Per row, the parts of its lines, or of its polygons, that lie in or on the polygons of its window."""
+    own, frame = paths.segments(paths.row), window.segments(window.row)
+    lines, rings = own.take(own.dim == 1), own.take(own.dim == 2)
+    both = rings.join(frame.take(np.isin(frame.group, rings.group)))
+    surfaces = _to_parts(outline.trace(both, lambda winding, _: winding > 1), rows)
+
+    touching = cutting.contacts(lines, frame)
+    pieces = cutting.split(lines, frame, touching, np.ones(len(touching[0]), bool))
+    edges, _ = outline.stretches(lines, pieces, (pieces.left > 0) | (pieces.right > 0))
+    edges = edges.take(edges.start != edges.end)
+    first = np.flatnonzero(changes(edges.path) | (edges.start != np.roll(edges.end, 1)))
+    counts = np.bincount(edges.group[first], minlength=rows)
+    sizes = np.diff(first, append=len(edges.end)) + 1
+    stretches = nest(np.insert(edges.end, first, edges.start[first]), sizes, [counts > 0, counts[counts > 0]])
+    return pa.concat_arrays([surfaces, stretches]).take(np.arange(rows) + rows * (counts > 0))
+
+
+def gaps(a: Paths, b: Paths, wanted: np.ndarray) -> np.ndarray:
+    """For the wanted rows, the least distance from a position of one geometry to the other's paths; else infinity."""
+    a, b = (segments.take(wanted[segments.group]) for segments in (a.segments(a.row), b.segments(b.row)))
+    least, counts = np.full(len(wanted), np.inf), np.bincount(b.group, minlength=len(wanted))
+    for part in slices(counts[a.group], _PAIRS_AT_ONCE):
+        i, step = expand(counts[a.group[part]])
+        own = a.take(part.start + i)
+        other = b.take((np.cumsum(counts) - counts)[own.group] + step)
+        for tips, chords in ((own, other), (other, own)):
+            for tip in (tips.start, tips.end):
+                np.minimum.at(least, own.group, _distance_to_chord(tip, chords.start, chords.end))
+    return least
 
 
 def simplify(paths: Paths, tolerance: np.ndarray) -> pa.Array:
@@ -112,9 +150,11 @@ def _bridge_dents(walk: Segments, distance: np.ndarray) -> Segments:
 def _offset_curve(walk: Segments, distance: np.ndarray) -> Segments:
     """The walk moved to its right. It swings around outer corners and passes through inner ones."""
     onward, radius = walk.end[_next_in_ring(walk.path)], distance[walk.group]
-    arriving, leaving = np.where(walk.dim == 0, 1j, walk.end - walk.start), onward - walk.end
+    arriving, leaving = walk.end - walk.start, onward - walk.end
+    heading = np.where(walk.dim == 0, 1j, exact.direction(walk.start, walk.end))
+    bend = np.abs(np.angle(exact.direction(walk.end, onward) / heading))
     # Adding zero drops the sign of -0.0, so that the end of a line always turns left.
-    turn = np.arctan2(exact.determinant(walk.start, walk.end, onward) + 0.0, (np.conj(arriving) * leaving).real)
+    turn = np.copysign(bend, exact.determinant(walk.start, walk.end, onward) + 0.0)
     turn[walk.dim == 0] = 2 * np.pi
 
     # A single point will do for a slight bend, and for an inner corner whose sides are long enough to meet.
@@ -126,7 +166,7 @@ def _offset_curve(walk: Segments, distance: np.ndarray) -> Segments:
     corner, step = expand(steps + 1)
     swing = np.exp(1j * turn[corner] * np.where(sharp[corner], 0.5, step / steps[corner]))
     reach = np.where(sharp, radius / np.cos(turn / 2), radius)[corner] * (outer[corner] | (step != 1))
-    points = walk.end[corner] - 1j * (arriving / np.abs(arriving))[corner] * swing * reach
+    points = np.nan_to_num(walk.end[corner] - 1j * heading[corner] * swing * reach)
 
     distinct = (walk.dim[corner] > 0) | (step > 0)
     curve, points = walk.take(corner[distinct]), points[distinct]

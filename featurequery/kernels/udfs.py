@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from featurequery.kernels import relation, shapes
+from featurequery.kernels import raster, relation, shapes, wkb
 from featurequery.kernels.arrays import slices
 from featurequery.kernels.segments import read_paths
 
@@ -46,6 +46,32 @@ def simplify(geometry: pa.Array, tolerance: pa.Array) -> pa.Array:
     return _apply(lambda shape, by: shapes.simplify(read_paths(shape), by.to_numpy()), geometry, tolerance)
 
 
+def clip(geometry: pa.Array, window: pa.Array) -> pa.Array:
+    return _apply(lambda a, b: shapes.clip(read_paths(a), read_paths(b), len(a)), geometry, window)
+
+
+def distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    def kernel(a: pa.Array, b: pa.Array) -> pa.Array:
+        pair = read_paths(a), read_paths(b)
+        meet = relation.intersects(*pair, len(a))
+        empty = ~np.isin(np.arange(len(a)), np.intersect1d(pair[0].row, pair[1].row))
+        return pa.array(np.where(meet, 0, shapes.gaps(*pair, ~meet)), mask=empty)
+
+    return _apply(kernel, a, b)
+
+
+def draw_raster(geometry: pa.Array) -> pa.Array:
+    return _apply(lambda shape: raster.draw(read_paths(shape), len(shape)), geometry)
+
+
+def write_wkb(geometry: pa.Array) -> pa.Array:
+    return _apply(wkb.write, geometry)
+
+
+def read_wkb(data: pa.Array) -> pa.Array:
+    return _apply(wkb.read, data)
+
+
 def _apply(kernel: Callable[..., pa.Array], *arguments: pa.Array) -> pa.Array:
     """Run a kernel over the rows that have all their arguments. The other rows give null."""
     complete = np.logical_and.reduce([column.is_valid().to_numpy(zero_copy_only=False) for column in arguments])
