@@ -4,6 +4,9 @@ Of each pair, the shape in the coarser grid is the host and the other visits it
 only in the cell that holds the south-west corner of the two extents' overlap, so it is found once and
 needs no deduplication (Dittrich and Seeger, "Data redundancy and duplicate detection in spatial join
 processing", 2000).
+
+A candidate has the struct columns ``a`` and ``b``. The raster of a detailed shape drops the pairs in which
+the other shape is nowhere near it, and sets ``a_inside`` or ``b_inside`` where that one lies in its interior.
 """
 
 from collections.abc import Iterator
@@ -11,10 +14,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from featurequery.functions import geometry
+from featurequery import kernels
+from featurequery.functions import geometry, raster
 from featurequery.operators import grid
 from featurequery.plans.columns import union_all
-from featurequery.plans.joins import lookup_join
+from featurequery.plans.joins import lookup_join, pairing_join
 from featurequery.plans.staging import Staged, stage
 
 # In one grid a shape reaches at most three by three cells. Each takes a row with the cell, the extent and an id.
@@ -34,24 +38,33 @@ class _Side(NamedTuple):
 
 
 def between(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The candidates from two layers, as the struct columns ``a`` and ``b``."""
+    """The candidates from two layers."""
     first, second = _file(a), _file(b)
     visits = [*_visits("a", first, "b", second, also_peers=True), *_visits("b", second, "a", first, also_peers=False)]
-    return union_all(pairs.selectExpr("a.item AS a", "b.item AS b") for pairs in visits)
+    return screened(union_all(visits))
 
 
 def among(shapes: DataFrame) -> DataFrame:
     """The candidates within one layer: each pair of different rows once, in either order."""
     filed = _file(shapes)
     pairs = union_all(_visits("a", filed, "b", filed, also_peers=True))
-    return pairs.where("a.size < b.size OR a.id < b.id").selectExpr("a.item AS a", "b.item AS b")
+    return screened(pairs.where("a.size < b.size OR a.id < b.id"))
+
+
+def screened(pairs: DataFrame) -> DataFrame:
+    """The candidates among pairs whose ``a`` and ``b`` each have an ``item`` with a geometry, and its ``raster``."""
+    a_inside, b_inside = (raster.encloses(f"{outer}.raster", f"{inner}.item.geometry") for inner, outer in ("ab", "ba"))
+    near = pairs.where(f"{a_inside} IS NOT FALSE AND {b_inside} IS NOT FALSE")
+    inside = (f"{a_inside} IS TRUE AS a_inside", f"{b_inside} IS TRUE AS b_inside")
+    return near.selectExpr("a.item AS a", "b.item AS b", *inside)
 
 
 def _file(shapes: DataFrame) -> grid.Filed:
-    """Stage the usable shapes with their cell size and an id, which the staging makes permanent."""
+    """Stage the usable shapes with their cell size, their raster and an id, which the staging makes permanent."""
+    kernels.register(shapes.sparkSession)
     usable = shapes.where(geometry.is_usable("geometry"))
-    size = grid.cell_size("geometry")
-    return grid.Filed(usable.selectExpr("struct(*) AS item", f"{size} AS _size", "monotonically_increasing_id() AS id"))
+    derived = (f"{grid.cell_size('geometry')} AS _size", f"{raster.of('geometry')} AS raster")
+    return grid.Filed(usable.selectExpr("struct(*) AS item", *derived, "monotonically_increasing_id() AS id"))
 
 
 def _visits(
@@ -76,7 +89,7 @@ def _pair(large: _Side, other: _Side) -> DataFrame:
     filings = other.shapes.count * (len(other.visiting) if other.visiting else 1)
     bounded = Staged(extents, 9 * filings, _CELL_BYTES_PER_SHAPE * filings)
     own = f"{large.column}.item.geometry"
-    met = lookup_join(_cells(large), bounded if bounded.fits_broadcast else stage(extents), grid.CELL).where(
+    met = pairing_join(_cells(large), bounded if bounded.fits_broadcast else stage(extents), grid.CELL).where(
         f"""{geometry.extents_meet(own, "_extent")}
             AND _column = {grid.cell(f"greatest({own}.xmin, _extent.xmin)")}
             AND _row = {grid.cell(f"greatest({own}.ymin, _extent.ymin)")}"""
@@ -93,4 +106,4 @@ def _cells(side: _Side) -> DataFrame:
 
 
 def _named(side: _Side) -> DataFrame:
-    return side.shapes.rows.selectExpr("id", "_size", f"struct(item, id, _size AS size) AS {side.column}")
+    return side.shapes.rows.selectExpr("id", "_size", f"struct(item, id, _size AS size, raster) AS {side.column}")

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from featurequery import settings
+from featurequery.functions import geometry
 from featurequery.functions.sqltext import doubles
 from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import Staged, checkpoint, row_bytes, stage
 
 CELL = ("_size", "_column", "_row")
+CELL_DDL = "STRUCT<x: BIGINT, y: BIGINT>"
 
 
 def cell_size(extent: str, cells_across: str = "2") -> str:
@@ -42,6 +44,19 @@ def cover(df: DataFrame, extent: str) -> DataFrame:
     return df
 
 
+def cells_of(extent: str, size: str) -> str:
+    """An array of the cells of the given size that the extent reaches; null for an empty geometry."""
+    west, south, east, north = (f"floor({extent}.{side} / {size})" for side in geometry.EXTENT)
+    row = f"transform(sequence({west}, {east}), x -> struct(x AS x, y AS y))"
+    return f"flatten(transform(sequence({south}, {north}), y -> {row}))"
+
+
+def shared_cell(a: str, b: str, size: str) -> str:
+    """Of the cells that both extents reach, the one in which a pair is counted; null if the extents do not meet."""
+    x, y = (f"floor(greatest({a}.{axis}min, {b}.{axis}min) / {size})" for axis in "xy")
+    return f"IF({geometry.extents_meet(a, b)}, struct({x} AS x, {y} AS y), NULL)"
+
+
 def in_each_grid(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
     return df.selectExpr("*", f"explode({doubles(sizes)}) AS _size")
 

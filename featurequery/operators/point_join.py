@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featurequery.functions import geometry, location
 from featurequery.operators import grid, segments
+from featurequery.plans.columns import with_once
 
 _MOST_CELLS_ACROSS = 128
 _EAST = "(_column + 1) * _size"
@@ -29,6 +30,13 @@ def join_points(points: DataFrame, shapes: DataFrame, interior_only: bool = Fals
     return candidates.where(f"({where}) IS TRUE AND {located}").drop(*grid.CELL, "_edges", "_base")
 
 
+def locate_points(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The rows of :func:`join_points`, with ``on_border`` for the points exactly on an edge."""
+    candidates = grid.join_point_cells(points, _chips(shapes))
+    located = with_once(candidates, _winding=_WINDING).where("NOT _winding <=> 0")
+    return located.withColumn("on_border", F.isnull("_winding")).drop(*grid.CELL, "_edges", "_base", "_winding")
+
+
 def aggregate_per_point(points: DataFrame, shapes: DataFrame, **aggregates: str) -> DataFrame:
     """Every distinct row of ``points``, also one without a position, with SQL aggregates over the shapes it meets."""
     candidates = grid.join_point_cells(points, _chips(shapes), "left").withColumn("_meets", F.expr(_MEETS))

@@ -1,7 +1,7 @@
 """Stored searches: a collection, a CQL2 filter and a shape that features must meet.
 
 All searches of a collection are answered together. Their filters become columns of one pass over
-the table, and their shapes one side of one spatial join.
+the table, and only the rows that pass one and lie near its shape meet that shape.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -11,10 +11,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featurequery.functions import cql2, geojson, jsontext
+from featurequery import kernels
+from featurequery.functions import cql2, geojson, geometry, jsontext, raster
+from featurequery.functions.sqltext import all_of
+from featurequery.operators import candidates
 from featurequery.operators.point_join import join_points
-from featurequery.operators.spatial_join import spatial_join
+from featurequery.operators.spatial_join import holding
 from featurequery.plans.columns import union_all, with_once
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import stage
 
 # So many filters are evaluated in one pass over a table. More would outgrow Spark's code generation.
 _FILTERS_PER_PASS = 200
@@ -53,7 +58,8 @@ def search(
 
     ``requests`` are the checked requests on this table; faulty ones find nothing. ``locate`` gives rows
     their ``geometry``, and is applied only to those that passed the filter of a request with a shape.
-    Rows may have ``x`` and ``y`` instead, and may then be a stream.
+    Rows may have ``x`` and ``y`` instead, and may then be a stream. If the table stores geometries, the
+    shapes' extents are pushed into its scan together with the filters.
     """
     requests = requests.where("status = 'ok'")
     hits = []
@@ -63,7 +69,7 @@ def search(
         if shaped:
             listed = f"request_id IN ({', '.join(f'{request.request_id}L' for request in shaped)})"
             shapes = requests.where(listed).select("request_id", "geometry")
-            hits.append(_within_shapes(locate(_passing(table, shaped)), shapes, columns))
+            hits.append(_within_shapes(locate(_passing(table, shaped)), shaped, shapes, columns))
         if anywhere or not shaped:
             hits.append(_passing(table, anywhere).selectExpr("explode(_passed) AS request_id", *columns))
     return union_all(hits).where("request_id IS NOT NULL")
@@ -87,7 +93,8 @@ def count_outcomes(layer: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _batches(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
     """The compiled filters, a pass at a time; at least one pass, so that a result always has its columns."""
-    compiled = requests.selectExpr("request_id", "condition", "geometry IS NOT NULL AS has_shape")
+    extent = f"array({', '.join(f'geometry.{side}' for side in geometry.EXTENT)}) AS extent"
+    compiled = requests.selectExpr("request_id", "condition", "geometry IS NOT NULL AS has_shape", extent)
     passes = batched(compiled.toLocalIterator(), _FILTERS_PER_PASS)
     yield next(passes, ())
     yield from passes
@@ -95,15 +102,27 @@ def _batches(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
 
 def _passing(table: DataFrame, requests: list[Row]) -> DataFrame:
     """The rows that pass any of the filters. ``_passed`` has the id of each such request, and null for the others."""
-    ids = ", ".join(f"IF({request.condition or 'true'}, {request.request_id}L, NULL)" for request in requests)
-    any_filter = " OR ".join(request.condition or "true" for request in requests) or "false"
-    return with_once(table.where(any_filter), _passed=f"CAST(array({ids}) AS ARRAY<BIGINT>)")
+    stores_geometries = dict(table.dtypes).get("geometry", "").startswith("struct")
 
+    def test(request: Row) -> str:
+        near = geometry.extents_meet("geometry", geometry.extent_literal(*request.extent))
+        return all_of(request.condition or "true", near if request.has_shape and stores_geometries else "true")
 
-def _within_shapes(layer: DataFrame, shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    if "geometry" in layer.columns:
-        features = layer.select(*columns, "_passed", "geometry")
-        pairs = spatial_join(features, shapes, where="array_contains(a._passed, b.request_id)")
-        return pairs.select("b.request_id", *(f"a.{name}" for name in columns))
-    points = layer.select(*columns, "_passed", "x", "y")
-    return join_points(points, shapes, where="array_contains(_passed, request_id)").select("request_id", *columns)
+    ids = ", ".join(f"IF({request.condition or 'true'}, {request.request_id}L, NULL)" for request in requests)
+    wanted = table.where(" OR ".join(map(test, requests)) or "false")
+    return with_once(wanted, _passed=f"CAST(array({ids}) AS ARRAY<BIGINT>)")
+
+
+def _within_shapes(layer: DataFrame, requests: list[Row], shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    if "geometry" not in layer.columns:
+        points = layer.select(*columns, "_passed", "x", "y")
+        return join_points(points, shapes, where="array_contains(_passed, request_id)").select("request_id", *columns)
+    # A pass has few enough shapes to hold each row against all their extents, so the layer is neither staged nor moved.
+    extents = ", ".join(geometry.extent_literal(*request.extent) for request in requests)
+    met = f"zip_with(_passed, array({extents}), (id, box) -> IF({geometry.extents_meet('geometry', 'box')}, id, NULL))"
+    item = f"struct(struct({', '.join(columns)}, geometry) AS item, CAST(NULL AS {raster.RASTER_DDL}) AS raster) AS a"
+    near = layer.selectExpr(item, f"explode(array_compact({met})) AS request_id")
+    kernels.register(layer.sparkSession)
+    drawn = shapes.selectExpr("request_id", f"struct(struct(*) AS item, {raster.of('geometry')} AS raster) AS b")
+    pairs = holding("intersects", candidates.screened(lookup_join(near, stage(drawn), ["request_id"])))
+    return pairs.select("b.request_id", *(f"a.{name}" for name in columns))

@@ -1,57 +1,76 @@
-"""Filters by a constant search shape that is given as WKT. They shuffle nothing."""
+"""Filters by a constant search shape that is given as WKT or GeoJSON. They shuffle nothing."""
 
 import json
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurequery import kernels, settings
-from featurequery.functions import geometry, location, topology, wkt
-from featurequery.functions.sqltext import string
+from featurequery.functions import geojson, geometry, location, raster, topology, wkt
+from featurequery.functions.sqltext import let, string
 from featurequery.operators import segments
+from featurequery.operators.point_join import locate_points
 from featurequery.plans.columns import with_once
 
 _EDGES_DDL = "ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE, weight: INT>>"
 
 
 class SearchShape:
-    """A geometry that is read once and then enters each plan as a literal."""
+    """A geometry that is read once and then enters each plan as a literal, along with its raster if it is detailed."""
 
     def __init__(self, spark: SparkSession, text: str):
-        statement = f"SELECT to_json({wkt.read('source')}) FROM VALUES ({string(text)}) AS given(source)"
-        [[shape]] = spark.sql(statement).collect()
+        reader = geojson.read if text.lstrip().startswith("{") else wkt.read
+        given = with_once(spark.sql(f"SELECT {string(text)} AS source"), shape=reader("source"))
+        shape, positions = given.selectExpr("to_json(shape)", geometry.position_count("shape")).first()
         if shape is None:
-            raise ValueError(f"The search shape is not readable WKT: {text!r}")
+            raise ValueError(f"The search shape is not readable WKT or GeoJSON: {text!r}")
         self._spark, self._geometry = spark, f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
+        self.extent = geometry.extent_literal(*map(json.loads(shape).get, geometry.EXTENT))
+        self._detailed = positions >= raster.DETAILED
 
     def as_second(self, predicate: str, column: str = "geometry") -> Column:
         """The condition ``predicate(column, shape)``, such as a parcel within the shape."""
-        return self._condition(predicate, column, self._geometry)
+        return self._condition(predicate, column, shape_first=False)
 
     def as_first(self, predicate: str, column: str = "geometry") -> Column:
         """The condition ``predicate(shape, column)``, such as the shape containing a road."""
-        return self._condition(predicate, self._geometry, column)
+        return self._condition(predicate, column, shape_first=True)
 
     def meets_extent(self, column: str = "geometry") -> Column:
         """The condition that the extents meet, whatever the outlines do."""
-        return F.expr(geometry.extents_meet(column, self._geometry))
+        return F.expr(geometry.extents_meet(column, self.extent))
 
     def select_points(self, points: DataFrame) -> DataFrame:
         """The rows whose ``x`` and ``y`` meet the shape, with ``on_border`` for those exactly on an edge.
 
-        Each point within the extent is held against all edges. For a shape with thousands of them,
-        :func:`featurequery.operators.point_join.join_points` is faster.
+        A detailed shape is cut into chips, so a point is held against a few edges however many there are.
         """
-        shape = self._geometry
         if settings.extent_prefilter(self._spark):
-            points = points.where(
-                f"x >= {shape}.xmin AND x <= {shape}.xmax AND y >= {shape}.ymin AND y <= {shape}.ymax"
-            )
-        edges = [edge.asDict() for edge in segments.edges(self._spark.sql(f"SELECT {shape} AS geometry")).collect()]
+            box = self.extent
+            points = points.where(f"x >= {box}.xmin AND x <= {box}.xmax AND y >= {box}.ymin AND y <= {box}.ymax")
+        shape = self._spark.sql(f"SELECT {self._geometry} AS geometry")
+        if self._detailed:
+            return locate_points(points, shape)
+        edges = [edge.asDict() for edge in segments.edges(shape).collect()]
         winding = location.winding(f"from_json({string(json.dumps(edges))}, '{_EDGES_DDL}')", "x", "y")
         located = with_once(points.dropna(subset=["x", "y"]), _winding=winding)
         return located.where("NOT _winding <=> 0").withColumn("on_border", F.isnull("_winding")).drop("_winding")
 
-    def _condition(self, predicate: str, a: str, b: str) -> Column:
+    def _condition(self, predicate: str, column: str, shape_first: bool) -> Column:
         kernels.register(self._spark)
-        return F.expr(topology.predicate(predicate, a, b, settings.extent_prefilter(self._spark)))
+        order = -1 if shape_first else 1
+        pair, prefilter = (column, self._geometry)[::order], settings.extent_prefilter(self._spark)
+        if not (prefilter and self._detailed):
+            return F.expr(topology.predicate(predicate, *pair, prefilter))
+        necessary = topology.extent_condition(predicate, *(column, self.extent)[::order])
+        if_enclosed = predicate in (topology.HOLD_FOR_OUTER if shape_first else topology.HOLD_FOR_INNER)
+        seen = f"CASE {raster.encloses('at.raster', 'at.shape')} WHEN true THEN {if_enclosed} WHEN false THEN false END"
+        by_raster = let("at", f"struct({self._raster} AS raster, {column} AS shape)", seen)
+        settled = f"IF({necessary}, {by_raster}, {necessary})"
+        return F.expr(f"({necessary} AND {topology.unless_settled(predicate, *pair, settled)})")
+
+    @cached_property
+    def _raster(self) -> str:
+        [drawn] = self._spark.sql(f"SELECT to_json(fq_raster({self._geometry}))").first()
+        return f"from_json('{drawn}', '{raster.RASTER_DDL}')"

@@ -1,28 +1,59 @@
 """Joins of two geometry columns on a spatial predicate.
 
-A grid join finds the pairs whose extents meet, and the exact test runs last, on those candidates only.
+A grid join finds the pairs whose extents meet, and rasters settle those in which one shape is clear of the other's
+outline. Only the rest take their geometries to the exact test.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurequery import kernels
-from featurequery.functions import topology
+from featurequery.functions import measures, topology
+from featurequery.functions.sqltext import identifier
 from featurequery.operators import candidates
 from featurequery.operators.copies import Copies
 from featurequery.plans.columns import with_once
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import stage
+from featurequery.plans.staging import checkpoint, stage
 
-_GEOMETRIES = ("a.geometry", "b.geometry")
+# A smaller overlap, in degrees or square degrees, is a sliver between outlines that were meant to coincide.
+SLIVER = 1e-10
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-def spatial_join(a: DataFrame, b: DataFrame, predicate: str = "intersects", where: str = "true") -> DataFrame:
+
+def spatial_join(
+    a: DataFrame, b: DataFrame, predicate: str = "intersects", where: str = "true", how: str = "inner"
+) -> DataFrame:
     """The pairs for which ``predicate(a.geometry, b.geometry)`` holds, as the struct columns ``a`` and ``b``.
 
-    ``where`` is a further SQL condition on the pair, which is tested before the geometries are.
+    ``where`` is a further SQL condition on the pair, which is tested before the geometries are. With ``how`` left,
+    a row of ``a`` without a partner comes once, with a null ``b``. With left_semi or left_anti, the result is the
+    rows of ``a`` that have a partner, or that have none.
+    """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"Unknown join type {how!r}; choose from {', '.join(_JOIN_TYPES)}.")
+    if how == "inner":
+        return holding(predicate, candidates.between(a, b).where(where))
+    numbered = checkpoint(a.withColumn("_number", F.monotonically_increasing_id()))
+    pairs = spatial_join(numbered, b, predicate, where)
+    matched = stage(pairs.select("a._number").distinct())
+    rows = lookup_join(numbered, matched, ["_number"], "left_anti" if how == "left" else how).drop("_number")
+    if how != "left":
+        return rows
+    paired = pairs.withColumn("a", F.col("a").dropFields("_number"))
+    return paired.unionByName(rows.select(F.struct("*").alias("a")), allowMissingColumns=True)
+
+
+def clip(features: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each linear or polygonal feature ``a`` with each polygonal window ``b`` that it meets, and its ``piece`` there.
+
+    A piece has the feature's own dimension, and may be empty. A feature that lies wholly inside keeps its shape.
     """
-    return _holding(predicate, candidates.between(a, b).where(where))
+    pairs = candidates.between(features, windows)
+    related = with_once(_opened(pairs, settled="a_inside"), _relation=topology.relation("_a", "_b"))
+    cut = topology.clip(*(f"IF(_relation.a_beyond, {shape}, NULL)" for shape in ("_a", "_b")))
+    pieces = with_once(related.where("a_inside OR _relation.meet"), piece=f"coalesce({cut}, a_geometry)")
+    return _closed(pieces, pairs, "piece")
 
 
 def overlay(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -32,7 +63,7 @@ def overlay(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def meeting_pairs(shapes: DataFrame, where: str = "true") -> DataFrame:
     """Each pair of different rows whose geometries meet, once and in either order. Merge copies first."""
-    return _holding("intersects", candidates.among(shapes).where(where))
+    return holding("intersects", candidates.among(shapes).where(where))
 
 
 def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | None = None) -> DataFrame:
@@ -56,19 +87,50 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
     return _ordered(pairs, id_column)
 
 
-def _ordered(pairs: DataFrame, field: str) -> DataFrame:
-    in_order = f"a.{field} < b.{field}"
-    return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")
+def holding(predicate: str, pairs: DataFrame) -> DataFrame:
+    """``a`` and ``b`` of the :mod:`~featurequery.operators.candidates` for which the predicate holds."""
+    possible = _opened(pairs.where(topology.extent_condition(predicate, "a.geometry", "b.geometry")))
+    return _closed(possible.where(_verdict(predicate, topology.exact_predicate(predicate, "_a", "_b"))), pairs)
+
 
+def _related(pairs: DataFrame, predicate: str) -> DataFrame:
+    inner = "CASE WHEN a_inside THEN a.geometry WHEN b_inside THEN b.geometry END AS _inner"
+    related = with_once(_opened(pairs, inner), _relation=topology.relation("_a", "_b"))
+    matching = related.where(_verdict(predicate, topology.holds(predicate, "_relation", "_a", "_b")))
+    length = f"coalesce(_relation.length, IF(a_inside, {measures.length('_inner')}, 0)) AS length"
+    return _closed(matching, pairs, length, f"coalesce(_relation.area, {measures.area('_inner')}) AS area")
 
-def _holding(predicate: str, pairs: DataFrame) -> DataFrame:
-    kernels.register(pairs.sparkSession)
-    possible = pairs.where(topology.extent_condition(predicate, *_GEOMETRIES))
-    return possible.where(topology.predicate(predicate, *_GEOMETRIES, prefilter=False))
 
+def _verdict(predicate: str, exact: str) -> str:
+    for_inner, for_outer = predicate in topology.HOLD_FOR_INNER, predicate in topology.HOLD_FOR_OUTER
+    return f"CASE WHEN a_inside THEN {for_inner} WHEN b_inside THEN {for_outer} ELSE {exact} END"
 
-def _related(pairs: DataFrame, predicate: str) -> DataFrame:
-    kernels.register(pairs.sparkSession)
-    related = with_once(pairs, _relation=topology.relation(*_GEOMETRIES))
-    matching = related.where(topology.holds(predicate, "_relation", *_GEOMETRIES))
-    return matching.select("a", "b", "_relation.length", "_relation.area")
+
+def _opened(pairs: DataFrame, *more: str, settled: str = "a_inside OR b_inside") -> DataFrame:
+    """A column per field of ``a`` and ``b``, and as ``_a`` and ``_b`` the geometries of the pairs that are not settled.
+
+    Spark buffers whole columns around a kernel. Taken apart, a geometry that nobody asks for later is not among them.
+    """
+    fields = (f"{side}.{identifier(name)} AS {_field(side, name)}" for side in "ab" for name in _names(pairs, side))
+    unsettled = (f"IF({settled}, NULL, {side}.geometry) AS _{side}" for side in "ab")
+    return pairs.selectExpr(*fields, "a_inside", "b_inside", *unsettled, *more)
+
+
+def _closed(opened: DataFrame, like: DataFrame, *more: str) -> DataFrame:
+    def rebuilt(side: str) -> str:
+        return ", ".join(f"{_field(side, name)} AS {identifier(name)}" for name in _names(like, side))
+
+    return opened.selectExpr(*(f"struct({rebuilt(side)}) AS {side}" for side in "ab"), *more)
+
+
+def _names(pairs: DataFrame, side: str) -> list[str]:
+    return pairs.schema[side].dataType.names
+
+
+def _field(side: str, name: str) -> str:
+    return identifier(f"{side}_{name}" if name == "geometry" else f"{side}.{name}")
+
+
+def _ordered(pairs: DataFrame, field: str) -> DataFrame:
+    in_order = f"a.{field} < b.{field}"
+    return pairs.selectExpr(f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "length", "area")

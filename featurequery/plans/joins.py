@@ -1,5 +1,6 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ _MOST_HOT_KEYS = 1_000_000
 _SAMPLED_PER_TASK = 500
 # A stream cannot be counted ahead, so each of its keys is split this many ways.
 _STREAM_SALTS = 16
+# A key with more rows than this on the smaller side is shared out by its number of pairs.
+_CROWD = 256
 
 
 def lookup_join(large: DataFrame, other: Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +31,31 @@ def lookup_join(large: DataFrame, other: Staged, keys: Sequence[str], how: str =
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` for keys that may have many rows on both sides, so that pairs far outnumber rows.
+
+    Such keys are cut into shares of a task's worth of pairs. Their tasks are set by hand, because Spark would
+    size them by the few bytes that go in.
+    """
+    keys, per_task = list(keys), settings.rows_per_task(large.sparkSession)
+    most = min(_CROWD, math.isqrt(per_task))
+    counts = other.rows.groupBy(*keys).agg(F.count("*").alias("_crowd"))
+    if other.count <= most or not (crowds := stage(counts.where(F.col("_crowd") > most))).count:
+        return lookup_join(large, other, keys)
+    loads = lookup_join(large, crowds, keys).groupBy(*keys).agg((F.sum("_crowd") / per_task).alias("_load"))
+    plan = stage(loads, tasks="coalesce(ceil(sum(_load)), 1)")
+
+    def dealt(side: DataFrame, share: str) -> DataFrame:
+        # Spark would shuffle anew for a key that is a double, so the keys and the share become one text.
+        shared_out = lookup_join(side, plan, keys).withColumn("_share", F.expr(share)).drop("_load")
+        named = shared_out.withColumn("_share", F.to_json(F.struct(*keys, "_share")))
+        return named.repartition(plan.metrics["tasks"], "_share")
+
+    copied = dealt(other.rows, "explode(sequence(0L, ceil(_load) - 1))").drop(*keys).hint("shuffle_hash")
+    busy = dealt(large, f"pmod({_row_hash(large)}, ceil(_load))").join(copied, "_share").drop("_share")
+    return lookup_join(lookup_join(large, crowds, keys, "left_anti"), other, keys).unionByName(busy)
+
+
 def salt(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts the hot keys of ``large`` into task-sized shares, and copy ``other`` to each share."""
     if large.isStreaming:

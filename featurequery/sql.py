@@ -2,6 +2,15 @@
 
 They are SQL functions, so Spark sees their bodies: the extent tests of a predicate on a constant
 shape become Parquet filters, and measures and formats run in the JVM.
+
+Spark runs ``JOIN ... ON ST_Intersects(a.geometry, b.geometry)`` as a nested loop. With ``ST_Cells`` it becomes
+an equi-join, in which ``ST_SharedCell`` keeps each pair once. A good cell size is a few times the usual feature's::
+
+    WITH a AS (SELECT *, explode(cells) AS cell FROM (SELECT *, ST_Cells(geometry, 0.05) AS cells FROM parcels)),
+         b AS (SELECT *, explode(cells) AS cell FROM (SELECT *, ST_Cells(geometry, 0.05) AS cells FROM roads))
+    SELECT parcel_id, road_id
+    FROM a JOIN b ON a.cell = b.cell AND a.cell = ST_SharedCell(a.geometry, b.geometry, 0.05)
+    WHERE ST_Intersects(a.geometry, b.geometry)
 """
 
 import re
@@ -12,9 +21,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from featurequery import kernels, settings
-from featurequery.functions import geojson, geometry, measures, topology, wkt
+from featurequery.functions import geojson, geometry, measures, topology, wkb, wkt
 from featurequery.functions.geometry import GEOMETRY_DDL as GEOMETRY
 from featurequery.functions.sqltext import let
+from featurequery.operators import grid
 from featurequery.operators.spatial_join import spatial_join
 
 _registered: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
@@ -54,16 +64,27 @@ def _definitions(prefilter: bool) -> dict[str, str]:
     centroid = let("centre", measures.centroid("g"), geometry.from_xy("centre[0]", "centre[1]"))
     functions = {
         "ST_GeomFromWKT": ("source STRING", GEOMETRY, wkt.read_foldable("source")),
-        "ST_GeomFromGeoJSON": ("source STRING", GEOMETRY, geojson.read("source")),
+        "ST_GeomFromGeoJSON": ("source STRING", GEOMETRY, geojson.read_foldable("source")),
+        "ST_FromWKB": ("source BINARY", GEOMETRY, wkb.read("source")),
         "ST_Point": ("x DOUBLE, y DOUBLE", GEOMETRY, geometry.from_xy("x", "y")),
         "ST_AsText": (one, "STRING", wkt.write("g")),
         "ST_AsGeoJSON": (one, "STRING", geojson.write("g")),
+        "ST_AsWKB": (one, "BINARY", wkb.write("g")),
         "ST_X": (one, "DOUBLE", "IF(g.type = 'Point', g.xmin, NULL)"),
         "ST_Y": (one, "DOUBLE", "IF(g.type = 'Point', g.ymin, NULL)"),
         "ST_NPoints": (one, "INT", geometry.position_count("g")),
         "ST_IsEmpty": (one, "BOOLEAN", f"IF(g IS NULL, NULL, NOT {geometry.is_usable('g')})"),
         "ST_Area": (one, "DOUBLE", measures.area("g")),
         "ST_Length": (one, "DOUBLE", measures.length("g")),
+        "ST_AreaSphere": (one, "DOUBLE", measures.area_on_sphere("g")),
+        "ST_LengthSphere": (one, "DOUBLE", measures.length_on_sphere("g")),
+        "ST_Distance": (two, "DOUBLE", topology.distance("a", "b")),
+        "ST_DWithin": (f"{two}, reach DOUBLE", "BOOLEAN", topology.within_distance("a", "b", "reach", prefilter)),
+        "ST_Envelope": (one, GEOMETRY, geometry.envelope("g")),
+        "ST_Expand": (f"{one}, margin DOUBLE", GEOMETRY, geometry.envelope("g", "margin")),
+        "ST_Segments": (one, f"ARRAY<{GEOMETRY}>", geometry.segments("g")),
+        "ST_Cells": (f"{one}, size DOUBLE", f"ARRAY<{grid.CELL_DDL}>", grid.cells_of("g", "size")),
+        "ST_SharedCell": (f"{two}, size DOUBLE", grid.CELL_DDL, grid.shared_cell("a", "b", "size")),
         "ST_Centroid": (one, GEOMETRY, centroid),
         "ST_Buffer": (f"{one}, distance DOUBLE", GEOMETRY, topology.buffer("g", "distance")),
         "ST_Simplify": (f"{one}, tolerance DOUBLE", GEOMETRY, topology.simplify("g", "tolerance")),
