@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions import datetimes, geojson, jsontext
+from featurequery import sql
+from featurequery.functions import cql2, datetimes, geojson, jsontext
 from featurequery.jobs import tables
+from featurequery.jobs.searches import LEVEL_3, well_formed_requests
 from featurequery.jobs.spatial_filters import PUBLISHED_EXTENT, SEARCH_BOX
+from featurequery.operators.search import search
 from featurequery.operators.spatial_filter import SearchShape
 from featurequery.plans.staging import new_folder, stage_columns
-from featurequery.sources import catalog, pages, scans
+from featurequery.sources import catalog, pages, scans, store
 from featurequery.sources.catalog import DEFAULT_PROJECT
 from featurequery.sources.quarantine import quarantine
 from featurequery.sources.resumable import ResumableLoad
 
 DISTRICTS = "district-outlines"
+_FEATURE_KEY = ("scan_id", "page_no", "position")
 
 
 def read_dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +93,73 @@ def load_dataset(
     dataset: str = DISTRICTS,
     project: str = DEFAULT_PROJECT,
     collection: str | None = None,
+    cql2_filter: str | None = None,
+    shape: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Turn the logged scans of one collection into a table with the columns that its metadata declares.
 
-    One row per scan, page and position, with the geometry as GeoJSON. Scans that broke off keep what they read and
-    are reported in the quarantine. An unknown dataset or an unreadable document raises ``DatasetError``.
+    One row per scan, page and position, with the geometry as GeoJSON. A CQL2-JSON filter, and a shape as WKT or
+    GeoJSON, load only the features that pass and meet them. Scans that broke off keep what they read and are
+    reported in the quarantine. An unknown dataset or an unreadable document raises ``DatasetError``.
     """
-    return as_geojson_rows(_load(spark, data_dir, dataset, project, collection, out_dir), after="position")
+    loaded = _load(spark, data_dir, out_dir, dataset, project, collection, cql2_filter, shape)
+    return as_geojson_rows(loaded, after="position")
 
 
 def load_and_search(
-    spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, shape: str = SEARCH_BOX, cql2_filter: str = LEVEL_3, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the district outlines and keep the level-3 ones that meet a WKT shape, touching included.
+    """Load those district outlines that meet a shape, touching included, and pass a filter, by default for level 3.
 
     It runs the whole way from metadata and page text to a spatial answer. Scans that broke off are reported.
     """
-    meets_shape = SearchShape(spark, shape).as_second("intersects")
-    districts = _load(spark, data_dir, DISTRICTS, DEFAULT_PROJECT, None, out_dir)
-    found = districts.where("admin_level = 3").where(meets_shape)
-    return found.select("scan_id", "page_no", "position", "name", "admin_level", *PUBLISHED_EXTENT)
+    found = _load(spark, data_dir, out_dir, cql2_filter=cql2_filter, shape=shape)
+    return found.select(*_FEATURE_KEY, "name", "admin_level", *PUBLISHED_EXTENT)
+
+
+def load_store_and_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the district outlines into a table ordered by place, and answer the stored searches for boundaries from it.
+
+    One row per request and feature. Filters and extents reach the table's scan, so later searches read little.
+    Scans that broke off are reported below ``load``, and below ``requests`` those requests that are faulty or name
+    a column which the outlines lack. A rerun replaces the table.
+    """
+    folder = out_dir or new_folder(spark, "store")
+    districts = _load(spark, data_dir, f"{folder}/load")
+    store.write_store(districts.withColumn("collection", F.lit(DISTRICTS)), f"{folder}/table")
+    searchable = dict(tables.column_types("boundaries").items() & districts.dtypes)
+    requests = well_formed_requests(spark, data_dir, f"{folder}/requests", boundaries=searchable)
+    columns = (*_FEATURE_KEY, "name", "admin_level", "population")
+    return search(store.read_store(spark, f"{folder}/table"), requests.where("collection = 'boundaries'"), *columns)
+
+
+def load_and_outer_join(
+    spark: SparkSession, data_dir: str, cell_size: float = 0.05, out_dir: str | None = None
+) -> DataFrame:
+    """Load the district outlines and list, with SQL, the roads that meet each. One without any road keeps its row.
+
+    The join is on grid cells and carries only keys and extents. Outlines are fetched for the pairs that remain.
+    """
+    statement = """
+        WITH d AS (
+            SELECT scan_id, page_no, position, box, explode(cells) AS cell
+            FROM (SELECT *, ST_Envelope(geometry) AS box, ST_Cells(geometry, :size) AS cells FROM districts)),
+        r AS (
+            SELECT road_id, box, explode(cells) AS cell
+            FROM (SELECT *, ST_Envelope(geometry) AS box, ST_Cells(geometry, :size) AS cells FROM road_shapes)),
+        candidates AS (
+            SELECT scan_id, page_no, position, road_id
+            FROM d JOIN r ON d.cell = r.cell AND d.cell = ST_SharedCell(d.box, r.box, :size)),
+        meeting AS (
+            SELECT scan_id, page_no, position, road_id, road_class
+            FROM candidates JOIN road_shapes USING (road_id) JOIN districts USING (scan_id, page_no, position)
+            WHERE ST_Intersects(districts.geometry, road_shapes.geometry))
+        SELECT scan_id, page_no, position, name, road_id, road_class
+        FROM districts LEFT JOIN meeting USING (scan_id, page_no, position)"""
+    districts = stage_columns(_load(spark, data_dir, out_dir).select(*_FEATURE_KEY, "name", "geometry"))
+    roads = stage_columns(tables.shapes(spark, data_dir, "roads", "road_id", "road_class"))
+    return sql.query(spark, statement, {"size": cell_size}, districts=districts, road_shapes=roads)
 
 
 def load_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,10 +207,18 @@ def as_geojson_rows(features: DataFrame, after: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, data_dir: str, dataset: str, project: str, collection: str | None, out_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    dataset: str = DISTRICTS,
+    project: str = DEFAULT_PROJECT,
+    collection: str | None = None,
+    cql2_filter: str | None = None,
+    shape: str | None = None,
 ) -> DataFrame:
     documents = tables.read(spark, data_dir, "dataset_docs")
-    loaded = scans.load_collection(documents, *_scan_log(spark, data_dir), dataset, project, collection)
+    wanted = (cql2.read_json(cql2_filter) if cql2_filter else None, SearchShape(spark, shape) if shape else None)
+    loaded = scans.load_collection(documents, *_scan_log(spark, data_dir), dataset, project, collection, *wanted)
     quarantine(
         loaded.rejected,
         out_dir or new_folder(spark, "dataset"),

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from featurequery import sql
 from featurequery.jobs import tables
 from featurequery.operators.copies import Copies
-from featurequery.operators.distance_join import near_lines, snap_to_lines
+from featurequery.operators.distance_join import ROUNDING, near_lines, snap_to_lines
 from featurequery.operators.nearest import nearest_join
 from featurequery.operators.point_join import aggregate_per_point, join_points
 from featurequery.operators.spatial_join import self_join, spatial_join
 from featurequery.operators.visits import zone_visits
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import stage
+from featurequery.plans.staging import stage, stage_columns
 
 
 def join_datasets_intersects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,41 @@ def join_places_near_highways(spark: SparkSession, data_dir: str, reach: float =
     return pairs.select("place_id", "road_id", "distance")
 
 
+def parcel_road_access(spark: SparkSession, data_dir: str, reach: float = 0.001, cell_size: float = 0.01) -> DataFrame:
+    """Give every parcel, with SQL, the number of roads within reach, the nearest one and its distance.
+
+    A parcel without any has no road access. Of equally near roads the lowest id wins. Roads take part as single
+    segments, so a long highway costs a parcel no more than a street does.
+    """
+    statement = """
+        WITH p AS (
+            SELECT parcel_id, geometry, surroundings, explode(cells) AS cell
+            FROM (SELECT *, ST_Cells(surroundings, :size) AS cells
+                  FROM (SELECT *, ST_Expand(geometry, :reach + :rounding) AS surroundings FROM parcel_shapes))),
+        road_segments AS (
+            SELECT road_id, explode(segments) AS segment
+            FROM (SELECT road_id, ST_Segments(geometry) AS segments FROM road_shapes)),
+        s AS (
+            SELECT road_id, segment, explode(cells) AS cell
+            FROM (SELECT *, ST_Cells(segment, :size) AS cells FROM road_segments)),
+        candidates AS (
+            SELECT parcel_id, road_id, ST_Distance(geometry, segment) AS gap
+            FROM p JOIN s ON p.cell = s.cell AND p.cell = ST_SharedCell(surroundings, segment, :size)),
+        near AS (
+            SELECT parcel_id, road_id, min(gap) AS distance, min(min(gap)) OVER (PARTITION BY parcel_id) AS least
+            FROM candidates GROUP BY parcel_id, road_id),
+        access AS (
+            SELECT parcel_id, count(*) AS n_roads, min(distance) AS distance,
+                   min(road_id) FILTER (WHERE distance <= least + :rounding) AS road_id
+            FROM near WHERE distance <= :reach GROUP BY parcel_id)
+        SELECT parcel_id, land_use, coalesce(n_roads, 0) AS n_roads, road_id, distance
+        FROM parcel_shapes LEFT JOIN access USING (parcel_id)"""
+    parcels = stage_columns(tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use"))
+    roads = tables.shapes(spark, data_dir, "roads", "road_id")
+    options = {"reach": reach + ROUNDING, "rounding": ROUNDING, "size": cell_size}
+    return sql.query(spark, statement, options, parcel_shapes=parcels, road_shapes=roads)
+
+
 def snap_observations_to_roads(spark: SparkSession, data_dir: str, reach: float = 0.001) -> DataFrame:
     """Put each observation on its closest road, if one is within reach. At a junction, the lowest id wins."""
     roads = tables.shapes(spark, data_dir, "roads", "road_id", "road_class")

@@ -13,6 +13,7 @@ from featurequery.sources.features import with_position
 from featurequery.sources.quarantine import quarantine
 
 SEARCHABLE = ("boundaries", "roads", "places", "observations")
+LEVEL_3 = '{"op": "=", "args": [{"property": "admin_level"}, 3]}'
 
 
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +56,18 @@ def count_cql2_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts)
 
 
-def well_formed_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The checked requests that can be run. The others are quarantined below ``out_dir``."""
-    requests = checkpoint(_checked(spark, data_dir))
+def well_formed_requests(spark: SparkSession, data_dir: str, out_dir: str, **columns: dict[str, str]) -> DataFrame:
+    """The checked requests that can be run. The others are quarantined below ``out_dir``.
+
+    ``columns`` gives the column types of any collection that is searched in another table than its own.
+    """
+    requests = checkpoint(_checked(spark, data_dir, **columns))
     quarantine(
         requests.where("status != 'ok'").select("request_id", "status", "op"), out_dir, "search requests are faulty"
     )
     return requests.where("status = 'ok'")
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    collections = {name: tables.column_types(name) for name in SEARCHABLE}
+def _checked(spark: SparkSession, data_dir: str, **columns: dict[str, str]) -> DataFrame:
+    collections = {name: tables.column_types(name) for name in SEARCHABLE} | columns
     return check_requests(tables.read_spread(spark, data_dir, "search_requests"), collections)

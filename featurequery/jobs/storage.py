@@ -1,14 +1,16 @@
 """Storing, updating, comparing and exporting features."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions import cql2, datetimes, geometry, jsontext
+from featurequery import sql
+from featurequery.functions import cql2, datetimes, geometry, jsontext, measures, wkt
 from featurequery.jobs import tables
+from featurequery.jobs.searches import LEVEL_3
 from featurequery.jobs.spatial_filters import SEARCH_BOX
+from featurequery.operators.distance_join import ROUNDING
 from featurequery.operators.spatial_filter import SearchShape
+from featurequery.operators.spatial_join import SLIVER, clip
 from featurequery.plans.columns import last_per_key, with_once
 from featurequery.plans.staging import checkpoint, new_folder
 from featurequery.sources import exports, store
@@ -17,8 +19,8 @@ from featurequery.sources.keyed_table import KeyedTable
 from featurequery.sources.quarantine import quarantine
 
 CUT = "2025-03-08T00:00:00Z"
-LEVEL_3 = '{"op": "=", "args": [{"property": "admin_level"}, 3]}'
 _DELIVERY_ORDER = ["received_at", "line_id"]
+_EXTENT = tuple(f"geometry.{side}" for side in geometry.EXTENT)
 
 
 def store_features_by_location(
@@ -28,13 +30,28 @@ def store_features_by_location(
 
     Lines without a usable geometry are quarantined. A rerun replaces the store.
     """
-    folder = out_dir or new_folder(spark, "store")
-    lines = tables.with_geometry(tables.read_spread(spark, data_dir, "raw_features"), "raw_features")
-    lines = checkpoint(lines.withColumn("reason", F.expr(geometry.read_status("geometry_text", "geometry", "NULL"))))
-    quarantine(lines.where("reason IS NOT NULL").drop("geometry"), folder, "lines have no usable geometry")
-    store.write_store(lines.where("reason IS NULL").drop("reason", "geometry_text"), f"{folder}/table")
-    found = store.read_store(spark, f"{folder}/table").where(SearchShape(spark, box).meets_extent())
-    return found.select("line_id", "collection", *(f"geometry.{side}" for side in geometry.EXTENT))
+    found = _stored_lines(spark, data_dir, out_dir).where(SearchShape(spark, box).meets_extent())
+    return found.select("line_id", "collection", *_EXTENT)
+
+
+def search_features_in_radius(
+    spark: SparkSession,
+    data_dir: str,
+    x: float = 30.5,
+    y: float = 50.5,
+    radius: float = 0.5,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store the delivered features by place, and find with SQL those within a distance of a position.
+
+    ``distance`` is to the nearest point of the shape, and 0 inside a polygon. The circle's extent reaches the scan,
+    so only the row groups around it are read. Lines without a usable geometry are quarantined.
+    """
+    statement = """
+        SELECT line_id, collection, geometry.type AS geometry_type, ST_Distance(geometry, ST_Point(:x, :y)) AS distance
+        FROM stored_features WHERE ST_DWithin(geometry, ST_Point(:x, :y), :reach)"""
+    circle = {"x": x, "y": y, "reach": radius + ROUNDING}
+    return sql.query(spark, statement, circle, stored_features=_stored_lines(spark, data_dir, out_dir))
 
 
 def search_stored_boundaries(
@@ -42,7 +59,8 @@ def search_stored_boundaries(
 ) -> DataFrame:
     """Store the areas by place and answer a WKT shape and a CQL2 filter from there, both pushed into the scan."""
     folder, columns = out_dir or new_folder(spark, "store"), tables.column_types("boundaries")
-    wanted = F.expr(cql2.to_sql(json.loads(cql2_filter), columns)) & SearchShape(spark, shape).as_second("intersects")
+    wanted = F.expr(cql2.to_sql(cql2.read_json(cql2_filter), columns))
+    wanted &= SearchShape(spark, shape).as_second("intersects")
     areas = tables.shapes(spark, data_dir, "boundaries", *columns, "'boundaries' AS collection")
     store.write_store(areas.where(geometry.is_usable("geometry")), folder)
     return store.read_store(spark, folder).where(wanted).select("boundary_id", "name", "admin_level")
@@ -55,7 +73,7 @@ def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
         return last_per_key(lines, ["feature_id"], _DELIVERY_ORDER, first_received=F.min("first_received"))
 
     schema = f"{tables.TABLES['raw_features'].schema}, first_received TIMESTAMP"
-    return KeyedTable(spark, f"{folder}/table", schema, latest)
+    return KeyedTable(spark, f"{folder}/table", schema, ["feature_id"], latest)
 
 
 def upsert_feature_table(spark: SparkSession, data_dir: str, cut: str = CUT, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +145,52 @@ def export_and_reload_feature_lines(spark: SparkSession, data_dir: str, out_dir:
     return reloaded.selectExpr("* EXCEPT (geometry)", "geometry.xmin AS x", "geometry.ymin AS y")
 
 
+def export_and_reload_wkb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all delivered lines as Parquet with well-known binary geometries, which other spatial tools read.
+
+    One row per line as it was read back: its stored bytes, and the type and extent that they hold. A line whose
+    geometry is unreadable is written without one and is reported. A rerun replaces the export.
+    """
+    folder, lines = out_dir or new_folder(spark, "export"), _judged_lines(spark, data_dir)
+    quarantine(lines.where("reason = 'unreadable'").drop("geometry"), folder, "lines have an unreadable geometry")
+    exports.export_wkb(lines.drop("reason", "geometry_text"), f"{folder}/table")
+    return exports.read_exported_wkb(spark, f"{folder}/table").selectExpr(
+        "line_id", "collection", "geometry.type AS geometry_type", *_EXTENT, "hex(wkb) AS wkb_hex"
+    )
+
+
+def extract_layers_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cut the roads and parcels to each polygonal zone, and write a folder per zone and layer to hand out.
+
+    One row per zone and feature, with the piece as WKT and its ``size``, a length or an area. Slivers are left
+    out. The written pieces also have their features' attributes. A rerun replaces the extracts.
+    """
+    zones = tables.shapes(spark, data_dir, "zones", "zone_id").where(F.col("geometry.type").isin(*geometry.POLYGONAL))
+    extracts = []
+    for layer, measure in (("roads", measures.length), ("parcels", measures.area)):
+        id_column, *attributes = tables.column_types(layer)
+        features = tables.shapes(spark, data_dir, layer, f"{id_column} AS feature_id", *attributes)
+        pieces = clip(features, zones).selectExpr("b.zone_id", f"'{layer}' AS layer", "a.*", "piece").drop("geometry")
+        sized = with_once(pieces, size=measure("piece")).where(F.col("size") > SLIVER)
+        extracts.append(sized.withColumn("wkt", F.expr(wkt.write("piece"))).drop("piece"))
+    both = DataFrame.unionByName(*extracts, allowMissingColumns=True)
+    written = exports.export_extracts(both, ["zone_id", "layer"], out_dir or new_folder(spark, "extracts"))
+    return written.select("zone_id", "layer", "feature_id", "size", "wkt")
+
+
+def _judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines with their geometry and its text, and the ``reason`` if that is not usable."""
+    lines = tables.with_geometry(tables.read_spread(spark, data_dir, "raw_features"), "raw_features")
+    return checkpoint(lines.withColumn("reason", F.expr(geometry.read_status("geometry_text", "geometry", "NULL"))))
+
+
+def _stored_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    folder, lines = out_dir or new_folder(spark, "store"), _judged_lines(spark, data_dir)
+    quarantine(lines.where("reason IS NOT NULL").drop("geometry"), folder, "lines have no usable geometry")
+    store.write_store(lines.where("reason IS NULL").drop("reason", "geometry_text"), f"{folder}/table")
+    return store.read_store(spark, f"{folder}/table")
+
+
 def _as_layer(points: DataFrame) -> DataFrame:
     return points.withColumn("geometry", F.expr(geometry.from_xy("x", "y"))).drop("x", "y")
 

@@ -7,11 +7,9 @@ from featurequery.functions import geometry, measures
 from featurequery.jobs import tables
 from featurequery.operators.copies import Copies
 from featurequery.operators.point_join import join_points
-from featurequery.operators.spatial_join import overlay
-from featurequery.operators.tiles import balanced_tiles, density_grids
+from featurequery.operators.spatial_join import SLIVER, overlay
+from featurequery.operators.tiles import density_grids, tile_counts
 
-# A smaller overlap, in square degrees, is a sliver between outlines that were meant to coincide.
-_SLIVER = 1e-10
 _USABLE = geometry.is_usable("geometry")
 _AREA = measures.area("geometry")
 
@@ -83,7 +81,7 @@ def land_use_area_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
         overlay(tables.shapes(spark, data_dir, "parcels", "land_use").fillna("unknown"), measured)
         .groupBy("b.boundary_id", "b.own_area", "a.land_use")
         .agg(F.sum("area").alias("area"))
-        .where(F.col("area") > _SLIVER)
+        .where(F.col("area") > SLIVER)
     )
     share = F.try_divide("area", "own_area").alias("share")
     return areas.spread(totals, "inner").select("boundary_id", "land_use", "area", share)
@@ -113,8 +111,20 @@ def balanced_spatial_tiles(spark: SparkSession, data_dir: str, most_tiles: int =
 
     One row per tile with its exact count. A tile includes its western and southern edge.
     """
-    tiled = balanced_tiles(tables.observations(spark, data_dir).distinct().drop("obs_id"), most_tiles)
-    return tiled.groupBy("tile_id", *geometry.EXTENT).agg(F.count("*").alias("n_obs"))
+    counted = tile_counts(tables.observations(spark, data_dir).distinct(), most_tiles)
+    return counted.withColumnRenamed("n_points", "n_obs")
+
+
+def population_density_on_sphere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give, with SQL, each usable area its size and border length on the globe, and its people per square kilometre.
+
+    Square degrees shrink towards the poles, so only these figures compare between regions.
+    """
+    statement = """
+        SELECT boundary_id, name, admin_level, area_km2, perimeter_km, try_divide(population, area_km2) AS density
+        FROM (SELECT *, ST_AreaSphere(geometry) AS area_km2, ST_LengthSphere(geometry) AS perimeter_km
+              FROM boundary_shapes WHERE NOT ST_IsEmpty(geometry))"""
+    return tables.query_boundaries(spark, data_dir, statement)
 
 
 def _areas(spark: SparkSession, data_dir: str, where: str = "true") -> Copies:

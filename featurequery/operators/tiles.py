@@ -48,8 +48,21 @@ def balanced_tiles(points: DataFrame, most_tiles: int) -> DataFrame:
     """The points with the ``tile_id`` and bounds of their tile; ids count from 0 without gaps.
 
     A tile's capacity is twice an even share, plus the most points at one position, since no cut can
-    part those. Each pass counts the tiles exactly and cuts the overfull ones at their quantiles.
+    part those. If the cuts that this takes would make too many tiles, a ``ValueError`` is raised.
     """
+    return _assign(*_plan(points, most_tiles))
+
+
+def tile_counts(points: DataFrame, most_tiles: int) -> DataFrame:
+    """The ``tile_id``, bounds and ``n_points`` of the :func:`balanced_tiles`; one empty tile if there is no point."""
+    located, tiles = _plan(points.select("x", "y"), most_tiles)
+    corners = points.sparkSession.createDataFrame([(*tile[:2], 0) for tile in tiles], "x DOUBLE, y DOUBLE, n INT")
+    tiled = _assign(located.withColumn("n", F.lit(1)).union(corners), tiles)
+    return tiled.groupBy("tile_id", *Tile._fields).agg(F.sum("n").alias("n_points"))
+
+
+def _plan(points: DataFrame, most_tiles: int) -> tuple[DataFrame, list[Tile]]:
+    """The staged points and their tiles. Each pass counts the tiles exactly and cuts overfull ones at quantiles."""
     located = stage(points.dropna(subset=["x", "y"]), extent="array(min(x), min(y), max(x), max(y))")
     tiles, unchecked = [], []
     if located.count:
@@ -62,10 +75,12 @@ def balanced_tiles(points: DataFrame, most_tiles: int) -> DataFrame:
         summaries, unchecked = _summarize(located.rows, unchecked, 4 * most_tiles), []
         for summary in summaries:
             tile = Tile(*(summary[side] for side in Tile._fields))
-            parts = _cut(tile, summary, capacity, spare) if summary.n > capacity else [tile]
+            parts = _cut(tile, summary, capacity) if summary.n > capacity else [tile]
             spare -= len(parts) - 1
+            if spare < 0 or (summary.n > capacity and len(parts) == 1):
+                raise ValueError(f"Found no way to share out the points evenly among {most_tiles} tiles.")
             (tiles if len(parts) == 1 else unchecked).extend(parts)
-    return _assign(located.rows, sorted(tiles) or [Tile(0, 0, 0, 0)])
+    return located.rows, sorted(tiles) or [Tile(0.0, 0.0, 1.0, 1.0)]
 
 
 def _assign(points: DataFrame, tiles: list[Tile]) -> DataFrame:
@@ -83,7 +98,7 @@ def _summarize(points: DataFrame, tiles: list[Tile], quantiles: int) -> list[Row
     return sorted(summaries.where("n > 0").collect(), key=lambda summary: -summary.n)
 
 
-def _cut(tile: Tile, summary: Row, capacity: int, most_cuts: int) -> list[Tile]:
+def _cut(tile: Tile, summary: Row, capacity: int) -> list[Tile]:
     """Cut along the axis that wastes fewer tiles, or else along that on which the points spread more."""
     needed = math.ceil(summary.n / (_FILL * capacity))
     # A very full tile is cut into slabs first, so that its tiles do not come out as thin strips.
@@ -97,7 +112,7 @@ def _cut(tile: Tile, summary: Row, capacity: int, most_cuts: int) -> list[Tile]:
         return not positions, sum(math.ceil(load / capacity) for load in loads), -spread
 
     axis = min("xy", key=drawbacks)
-    borders = [getattr(tile, f"{axis}min"), *cuts[axis][0][:most_cuts], getattr(tile, f"{axis}max")]
+    borders = [getattr(tile, f"{axis}min"), *cuts[axis][0], getattr(tile, f"{axis}max")]
     return [tile._replace(**{f"{axis}min": low, f"{axis}max": high}) for low, high in pairwise(borders)]
 
 

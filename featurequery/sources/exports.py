@@ -1,10 +1,14 @@
-"""Publishing a layer as GeoJSON: one feature per line, or linked pages. A new export replaces the one before."""
+"""Publishing a layer as GeoJSON lines, linked pages or Parquet tables. A new export replaces the one before."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions import datetimes, geojson, geometry
+from featurequery import kernels
+from featurequery.functions import datetimes, geojson, geometry, wkb
 from featurequery.functions.sqltext import identifier
+from featurequery.plans.columns import with_once
 from featurequery.plans.ordering import number_rows
 from featurequery.plans.staging import stage
 from featurequery.sources import pages
@@ -23,25 +27,57 @@ def read_exported_lines(spark: SparkSession, folder: str, schema: CollectionSche
     return read_feature_files(spark, Versions(spark, folder).current(), schema)
 
 
-def export_pages(layer: DataFrame, order_by: str, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> None:
-    """Write the rows in order as FeatureCollections. Each has a folder ``page_no=N`` and links to the next."""
+def export_pages(
+    layer: DataFrame, order_by: str, folder: str, page_size: int = DEFAULT_PAGE_SIZE, file_bytes: int = 128 << 20
+) -> None:
+    """Write the rows in order as FeatureCollections, each on a line of its own and with its ``page_no``.
+
+    Consecutive pages fill a file of about ``file_bytes`` in a folder ``volume=N``. A page links to the next
+    by that folder and the number of the line from 0, as in ``../volume=3#line=17``.
+    """
     features = stage(layer.selectExpr(f"{order_by} AS _order", f"{_feature(layer)} AS feature"))
     numbered, last_page = number_rows(features, ["_order"], "n"), (features.count - 1) // page_size
+    per_file = max(file_bytes * (last_page + 1) // max(features.n_bytes, 1), 1)
     gathered = numbered.groupBy(F.expr(f"n DIV {page_size}").alias("page_no")).agg(
         F.expr("sort_array(collect_list(struct(n, feature))).feature AS features")
     )
-    link = "to_json(named_struct('href', concat('../page_no=', page_no + 1), 'rel', 'next', 'title', 'Next page'))"
-    document = f"""concat('{{"type":"FeatureCollection","features":[', array_join(features, ','),
+    href = f"concat('../volume=', (page_no + 1) DIV {per_file}, '#line=', (page_no + 1) % {per_file})"
+    link = f"to_json(named_struct('href', {href}, 'rel', 'next', 'title', 'Next page'))"
+    document = f"""concat('{{"type":"FeatureCollection","page_no":', page_no,
+                          ',"features":[', array_join(features, ','),
                           '],"links":[', IF(page_no < {last_page}, {link}, ''), ']}}')"""
+    filed = gathered.withColumn("volume", F.expr(f"page_no DIV {per_file}"))
+    in_order = filed.repartition("volume").sortWithinPartitions("volume", "page_no")
     with Versions(layer.sparkSession, folder).writing() as version:
-        gathered.selectExpr("page_no", document).write.partitionBy("page_no").text(version)
+        in_order.selectExpr("volume", document).write.partitionBy("volume").text(version)
 
 
 def read_exported_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The exported pages by ``page_no``, decoded as by :func:`featurequery.sources.pages.decode`."""
-    files = spark.read.text(Versions(spark, folder).current(), recursiveFileLookup=True)
-    page_no = r"bigint(regexp_extract(_metadata.file_path, r'(\d+)/[^/]+$'))"
-    return pages.decode(files.selectExpr(f"{page_no} AS page_no", "value AS body"))
+    lines = spark.read.text(Versions(spark, folder).current(), recursiveFileLookup=True)
+    page_no = r"""bigint(regexp_extract(left(value, 80), r'"page_no":(\d+)'))"""
+    return pages.decode(lines.selectExpr(f"{page_no} AS page_no", "value AS body"))
+
+
+def export_wkb(layer: DataFrame, folder: str) -> None:
+    """Write a Parquet table that other spatial tools read: ``geometry`` as well-known binary, the rest as it is."""
+    kernels.register(layer.sparkSession)
+    with Versions(layer.sparkSession, folder).writing() as version:
+        layer.withColumn("geometry", F.expr(wkb.write("geometry"))).write.parquet(version)
+
+
+def read_exported_wkb(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported rows with their stored bytes as ``wkb``, and the ``geometry`` that those hold."""
+    kernels.register(spark)
+    stored = spark.read.parquet(Versions(spark, folder).current()).withColumnRenamed("geometry", "wkb")
+    return with_once(stored, geometry=wkb.read("wkb"))
+
+
+def export_extracts(rows: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
+    """Write a Parquet table with a folder for each value of the columns ``by``, and return it as it reads back."""
+    with Versions(rows.sparkSession, folder).writing() as version:
+        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 
 def _feature(layer: DataFrame) -> str:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurequery.functions import coercion, geojson, jsontext
+from featurequery.functions import coercion, cql2, geojson, jsontext
 from featurequery.functions.sqltext import string
 from featurequery.plans.columns import with_once
 from featurequery.plans.staging import checkpoint
@@ -22,18 +22,27 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def typed_rows(features: DataFrame, schema: CollectionSchema, keep: Sequence[str]) -> DataFrame:
+def typed_rows(
+    features: DataFrame, schema: CollectionSchema, keep: Sequence[str], cql2_filter: Mapping | None = None
+) -> DataFrame:
     """The columns ``keep``, the schema's fields from the marked ``properties``, and ``geometry`` if it has one.
 
-    A field that is named like one of the other columns gets an underscore appended.
+    A field that is named like one of the other columns gets an underscore appended. A CQL2 filter keeps the rows
+    whose typed values pass it, and knows the fields by their declared names.
     """
     last = ["geometry"] if schema.has_geometry else []
+    # By number, because two fields may differ only in case.
+    numbered = {name: f"_field_{n}" for n, name in enumerate(schema.fields)}
+    condition = "true" if cql2_filter is None else cql2.to_sql(cql2_filter, schema.fields, numbered)
     if not schema.fields:
         return features.select(*keep, *last)
-    typed = (coercion.coerce(f"_values.field_{n}", spark_type) for n, spark_type in enumerate(schema.fields.values()))
+    typed = (
+        f"{coercion.coerce(f'_values.field_{n}', spark_type)} AS _field_{n}"
+        for n, spark_type in enumerate(schema.fields.values())
+    )
     names = (_free_name(name, [*keep, *last], schema.fields) for name in schema.fields)
     picked = with_once(features, _values=_values("properties", schema.fields))
-    return picked.selectExpr(*keep, *typed, *last).toDF(*keep, *names, *last)
+    return picked.selectExpr(*keep, *typed, *last).where(condition).toDF(*keep, *names, *last)
 
 
 def type_properties(lines: DataFrame, fields: Mapping[str, str], keep: Sequence[str]) -> DataFrame:

@@ -1,24 +1,29 @@
 """A Parquet table with one current row per key, which batches are merged into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurequery.sources.versions import Versions, read_folders
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import stage
+from featurequery.sources.versions import Versions, number_of, read_folders
 
-_WHOLE, _CHANGES = "-whole", "-changes"
-_MOST_PENDING_BATCHES = 32
+# A folder of changes may also name the oldest version that it has absorbed.
+_WHOLE, _CHANGES, _SINCE = "-whole", "-changes", "-since-"
 
 
 class KeyedTable:
-    """``resolve`` reduces any rows of the table's schema to the current row of each key.
+    """``resolve`` reduces any rows of the table's schema to the current row of each of the ``keys``.
 
     It must not depend on the order of the rows or on repeats. Merging a batch twice, or an old batch
     after a newer one, then changes nothing, so a stopped merge is simply run again.
 
-    A table of up to ``rewrite_bytes`` is rewritten by each merge. A larger one takes batches as separate
-    changes, which readers resolve, until those amount to a quarter of it.
+    A table of up to ``rewrite_bytes`` is rewritten by each merge. A larger one is left untouched until its
+    pending changes amount to a quarter of it. Meanwhile, changes absorb older ones that they have outgrown,
+    so there are few folders and each row is rewritten only a few times.
     """
 
     def __init__(
@@ -26,36 +31,49 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
+        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         rewrite_bytes: int = 256 << 20,
     ):
-        self._spark, self._schema, self._resolve, self._rewrite_bytes = spark, schema, resolve, rewrite_bytes
-        self._versions = Versions(spark, folder)
+        self._spark, self._schema, self._keys, self._resolve = spark, schema, keys, resolve
+        self._versions, self._rewrite_bytes = Versions(spark, folder), rewrite_bytes
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing was merged yet."""
+        """The current rows; none if nothing was merged yet. Only keys with pending changes are resolved."""
         folders = self._live_folders()
-        stored = read_folders(self._spark, folders, self._schema)
-        return self._resolve(stored) if len(folders) > 1 else stored
+        whole = read_folders(self._spark, folders[-1:], self._schema)
+        if len(folders) <= 1:
+            return whole
+        changes, key = read_folders(self._spark, folders[:-1], self._schema), F.struct(*self._keys).alias("_key")
+        keyed, touched = whole.select("*", key), stage(changes.select(key).distinct())
+        changed, untouched = (lookup_join(keyed, touched, ["_key"], how) for how in ("left_semi", "left_anti"))
+        return untouched.drop("_key").unionByName(self._resolve(changed.drop("_key").unionByName(changes)))
 
     def merge(self, batch: DataFrame) -> None:
-        folders = self._live_folders()
-        if folders and not self._is_due_for_rewrite(folders):
-            label = _CHANGES
-        else:
-            label, batch = _WHOLE, read_folders(batch.sparkSession, folders, self._schema).unionByName(batch)
+        absorbed, label = self._to_absorb(self._live_folders())
+        if absorbed:
+            batch = read_folders(batch.sparkSession, absorbed, self._schema).unionByName(batch)
         with self._versions.writing(label) as folder:
             self._resolve(batch).write.parquet(folder)
 
     def _live_folders(self) -> list[str]:
         """The pending changes, newest first, and then the whole table that they apply to."""
         folders = []
-        for folder in self._versions.newest_first():
+        for folder in self._versions.newest_first(lambda number: not folders or number < _oldest_in(folders[-1])):
             folders.append(folder)
             if folder.endswith(_WHOLE):
                 break
         return folders
 
-    def _is_due_for_rewrite(self, folders: list[str]) -> bool:
-        *pending, whole = map(self._versions.bytes_in, folders)
-        return whole <= max(self._rewrite_bytes, 4 * sum(pending)) or len(pending) >= _MOST_PENDING_BATCHES
+    def _to_absorb(self, folders: list[str]) -> tuple[list[str], str]:
+        """The folders that the next merge rewrites together with its batch, and the label of the result."""
+        *pending, whole = [self._versions.bytes_in(folder) for folder in folders] or [0]
+        if whole <= max(self._rewrite_bytes, 4 * sum(pending)):
+            return folders, _WHOLE
+        newer = list(accumulate(pending, initial=0))
+        count = max((at + 1 for at, size in enumerate(pending) if size <= newer[at]), default=0)
+        return folders[:count], _CHANGES + (f"{_SINCE}{_oldest_in(folders[count - 1])}" if count else "")
+
+
+def _oldest_in(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition(_SINCE)[2] or number_of(folder))

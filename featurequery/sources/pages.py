@@ -4,13 +4,17 @@ Every page is checked and decoded on its own, wherever its row happens to lie.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurequery.functions import geojson, jsontext
 from featurequery.functions.jsontext import is_object, is_string, string_value
 from featurequery.functions.sqltext import all_of, let
 from featurequery.plans.columns import first_per_key, with_once
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import stage
 
 PAGE_KEY = ("scan_id", "href")
+_PRECEDENCE = ("fetched_at", "response_id")
 
 _FEATURES_DDL = "ARRAY<STRUCT<properties: STRING, geometry: STRING>>"
 _LINKS_DDL = "ARRAY<STRUCT<href: STRING, rel: STRING, title: STRING>>"
@@ -28,7 +32,16 @@ def answered(responses: DataFrame) -> DataFrame:
 
 def earliest(pages: DataFrame) -> DataFrame:
     """For each address of each scan, the response that counts: the first fetched, or of those the lowest id."""
-    return first_per_key(pages, PAGE_KEY, ["fetched_at", "response_id"])
+    return first_per_key(pages, PAGE_KEY, _PRECEDENCE)
+
+
+def without_superseded(responses: DataFrame) -> DataFrame:
+    """Drop the responses that are not the :func:`earliest`, which is decided without reading or moving any body."""
+    others = F.min("response_id") < F.max("response_id")
+    winners = first_per_key(responses.select(*PAGE_KEY, *_PRECEDENCE), PAGE_KEY, _PRECEDENCE, contested=others)
+    contested = stage(winners.where("contested").select(*PAGE_KEY, F.col("response_id").alias("_winner")))
+    marked = lookup_join(responses, contested, PAGE_KEY, "left")
+    return marked.where("_winner IS NULL OR _winner = response_id").drop("_winner")
 
 
 def decode(documents: DataFrame) -> DataFrame:

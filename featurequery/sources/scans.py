@@ -4,9 +4,13 @@
 A scan that breaks off is never taken for complete: every load says how each of its scans ended.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurequery.functions import geometry
+from featurequery.operators.spatial_filter import SearchShape
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import checkpoint, stage, stage_columns
 from featurequery.sources import catalog, chains, features, pages
@@ -18,13 +22,19 @@ from featurequery.sources.pages import PAGE_KEY
 class ScanReading:
     """The result of reading scans from their ``start_href`` as far as their logged pages lead.
 
-    Each response is decoded once. With ``keep_features`` its features are staged for :meth:`features`.
+    Only the response that counts for an address is decoded. With ``keep_features`` its features are staged for
+    :meth:`features`, and given a shape to be ``near``, only those whose extent meets that shape's.
     """
 
-    def __init__(self, scans: DataFrame, responses: DataFrame, keep_features: bool = False):
+    def __init__(
+        self, scans: DataFrame, responses: DataFrame, keep_features: bool = False, near: SearchShape | None = None
+    ):
         self._scans, self._responses = scans.select("scan_id", "start_href"), responses
-        decoded = pages.decode(pages.answered(responses))
+        decoded = pages.decode(pages.without_superseded(pages.answered(responses)))
         decoded = decoded.selectExpr("* EXCEPT (body)", "array_size(features) AS n_features")
+        if near:
+            if_near = f"IF({geometry.extents_meet('feature.geometry', near.extent)}, feature, NULL)"
+            decoded = decoded.withColumn("features", F.expr(f"transform(features, feature -> {if_near})"))
         if keep_features:
             # Responses may be logged twice. A number that staging makes permanent tells the copies apart.
             decoded = self._decoded = stage_columns(decoded.withColumn("_copy", F.monotonically_increasing_id()))
@@ -44,7 +54,7 @@ class ScanReading:
     def features(self) -> DataFrame:
         """``scan_id``, ``page_no``, ``position``, marked ``properties`` and ``geometry`` of each feature read."""
         read = lookup_join(self._decoded.select("_copy", "features"), self._walked, ["_copy"])
-        return pages.features_of(read, "scan_id", "page_no")
+        return pages.features_of(read, "scan_id", "page_no").where("properties IS NOT NULL")
 
     def audit(self) -> DataFrame:
         """Per address answered or wanted: its ``state``, ``n_responses`` and, if read, its place in the chain."""
@@ -75,11 +85,15 @@ def load_collection(
     dataset: str,
     project: str = DEFAULT_PROJECT,
     collection: str | None = None,
+    cql2_filter: Mapping | None = None,
+    shape: SearchShape | None = None,
 ) -> Loaded:
     """The features of all scans of one collection as typed rows, and the scans that broke off.
 
     The rows have ``scan_id``, ``page_no`` and ``position``, the declared fields by name, and the geometry
-    last. Raises :class:`~featurequery.sources.catalog.DatasetError` if the dataset cannot be described.
+    last. Given a CQL2 filter on those fields or a shape, only features that pass it and meet it are loaded,
+    under the positions that they have among all. Raises :class:`~featurequery.sources.catalog.DatasetError` if
+    the dataset cannot be described, and :class:`~featurequery.functions.cql2.FilterError` for a faulty filter.
     """
     collection = dataset if collection is None else collection
     schema = catalog.collection_schema(documents, project, dataset, collection)
@@ -89,8 +103,10 @@ def load_collection(
         .where(F.col("collection_id") == collection)
         .select("scan_id", "start_href")
     )
-    reading = ScanReading(chosen.rows, lookup_join(responses, chosen, ["scan_id"], "left_semi"), keep_features=True)
-    rows = features.typed_rows(reading.features(), schema, ["scan_id", "page_no", "position"])
+    logged = lookup_join(responses, chosen, ["scan_id"], "left_semi")
+    reading = ScanReading(chosen.rows, logged, keep_features=True, near=shape)
+    found = reading.features().where(shape.as_second("intersects")) if shape else reading.features()
+    rows = features.typed_rows(found, schema, ["scan_id", "page_no", "position"], cql2_filter)
     return Loaded(rows, reading.endings.where("outcome != 'complete'"))
 
 

@@ -17,7 +17,7 @@ _ROW_GROUP_BYTES = 8 << 20
 
 
 def write_store(features: DataFrame, folder: str, files: int | None = None) -> None:
-    """Replace the store with rows that have a ``collection`` and a usable ``geometry``.
+    """Replace the store with rows that have a ``collection`` and a ``geometry``; those without a position come first.
 
     Without ``files``, Spark's shuffle settings decide how many there are.
     """

@@ -5,7 +5,7 @@ stops midway leaves readers on the earlier state. Superseded subfolders stay unt
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,11 @@ class Versions:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self._folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def newest_first(self) -> Iterator[str]:
-        """The folders of the complete versions."""
-        return (folder for folder in reversed(self._attempts()) if self._files.exists(self._path(folder, _COMMITTED)))
+    def newest_first(self, wanted: Callable[[int], bool] = lambda number: True) -> Iterator[str]:
+        """The folders of the complete versions. One whose number is not ``wanted`` when its turn comes is skipped."""
+        for folder in reversed(self._attempts()):
+            if wanted(number_of(folder)) and self._files.exists(self._path(folder, _COMMITTED)):
+                yield folder
 
     def current(self) -> str:
         """The folder of the newest complete version."""
@@ -36,7 +38,7 @@ class Versions:
     def writing(self, label: str = "") -> Iterator[str]:
         """Give a new folder to write to, whose name ends in the label, and commit it unless the block fails."""
         attempts = self._attempts()
-        number = int(attempts[-1].rpartition("/v")[2][:9]) + 1 if attempts else 1
+        number = number_of(attempts[-1]) + 1 if attempts else 1
         folder = f"{self._folder}/v{number:09d}{label}"
         yield folder
         self._files.create(self._path(folder, _COMMITTED), False).close()
@@ -51,6 +53,10 @@ class Versions:
         return sorted(f"{self._folder}/{name}" for name in names if re.match(r"v\d{9}", name))
 
 
+def number_of(version: str) -> int:
+    return int(version.rpartition("/v")[2][:9])
+
+
 def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
     """The Parquet rows in any number of folders, or none."""
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)

@@ -21,8 +21,9 @@ _HOUR, _DAY = 3_600_000_000, 86_400_000_000
 def geofence_hits(observations: DataFrame, zones: DataFrame, folder: str) -> StreamedResult:
     """One row for each observation and each zone that it falls in. A repeated hit merges into its stored row."""
     points = observations.select("obs_id", "sensor_id", "observed_at", "x", "y")
-    hits = join_points(points, zones.select("zone_id", "geometry"))
-    return upserted(hits.select("obs_id", "zone_id", "sensor_id", "observed_at"), folder, lambda rows: rows.distinct())
+    keys = ["obs_id", "zone_id"]
+    hits = join_points(points, zones.select("zone_id", "geometry")).select(*keys, "sensor_id", "observed_at")
+    return upserted(hits, folder, keys, lambda rows: rows.distinct())
 
 
 def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> StreamedResult:
@@ -42,13 +43,14 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
     )
     # Counts only grow, so the row with the highest count is the newest.
     newest = partial(last_per_key, keys=keys, order=["n_obs"])
-    return upserted(hours, folder, newest, finish=lambda batch: copies.spread(batch, "inner").select(*batch.columns))
+    return upserted(hours, folder, keys, newest, lambda batch: copies.spread(batch, "inner").select(*batch.columns))
 
 
 def latest_positions(observations: DataFrame, folder: str) -> StreamedResult:
     """Each sensor's last observed position. The table is all the state there is: older and repeated rows just lose."""
     fixes = observations.select("sensor_id", "obs_id", "observed_at", "x", "y").dropna()
-    return upserted(fixes, folder, partial(last_per_key, keys=["sensor_id"], order=["observed_at", "obs_id"]))
+    keys = ["sensor_id"]
+    return upserted(fixes, folder, keys, partial(last_per_key, keys=keys, order=["observed_at", "obs_id"]))
 
 
 def standing_searches(observations: DataFrame, requests: DataFrame, folder: str) -> StreamedResult:
@@ -59,7 +61,7 @@ def standing_searches(observations: DataFrame, requests: DataFrame, folder: str)
     )
     keys = ["request_id", "day"]
     days = hits.groupBy(*keys).agg(F.count("*").alias("n_hits"))
-    return upserted(days, folder, partial(last_per_key, keys=keys, order=["n_hits"]))
+    return upserted(days, folder, keys, partial(last_per_key, keys=keys, order=["n_hits"]))
 
 
 def _start_of(timestamp: str, period: int) -> str:

@@ -23,7 +23,8 @@ def ingest_pages(responses: DataFrame, folder: str) -> StreamedResult:
     """
     spark = responses.sparkSession
     schema = f"{_RESPONSE}, features ARRAY<STRUCT<properties: STRING, geometry: {GEOMETRY_DDL}>>"
-    table, unreadable = KeyedTable(spark, f"{folder}/table", schema, pages.earliest), unreadable_pages(spark, folder)
+    table = KeyedTable(spark, f"{folder}/table", schema, pages.PAGE_KEY, pages.earliest)
+    unreadable = unreadable_pages(spark, folder)
     plain = f"transform(features, f -> struct({jsontext.unmark('f.properties')} AS properties, f.geometry)) AS features"
 
     def store(batch: DataFrame) -> None:
@@ -40,5 +41,5 @@ def ingest_pages(responses: DataFrame, folder: str) -> StreamedResult:
 
 def unreadable_pages(spark: SparkSession, folder: str) -> KeyedTable:
     """The responses that an ingest has set aside, each once, with ``body`` and ``reason``."""
-    once_each = partial(DataFrame.dropDuplicates, subset=["response_id"])
-    return KeyedTable(spark, f"{folder}/quarantine", f"{_RESPONSE}, body STRING, reason STRING", once_each)
+    schema, keys = f"{_RESPONSE}, body STRING, reason STRING", ["response_id"]
+    return KeyedTable(spark, f"{folder}/quarantine", schema, keys, partial(DataFrame.dropDuplicates, subset=keys))

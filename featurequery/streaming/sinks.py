@@ -3,7 +3,7 @@
 Starting a result again with the same folder resumes it: nothing is lost and nothing is doubled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +52,11 @@ class StreamedResult:
                 self.spark.conf.unset(name)
 
 
-def upserted(rows: DataFrame, folder: str, resolve: Step, finish: Step = lambda batch: batch) -> StreamedResult:
+def upserted(
+    rows: DataFrame, folder: str, keys: Sequence[str], resolve: Step, finish: Step = lambda batch: batch
+) -> StreamedResult:
     """Merge each batch, after ``finish``, into a :class:`KeyedTable`. One replayed after a stop changes nothing."""
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, resolve)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys, resolve)
     writer = for_each_batch(rows, folder, lambda batch: table.merge(finish(batch)))
     return StreamedResult(rows.sparkSession, writer, table.read)
 
