@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import struct
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -178,3 +179,22 @@ def typed(value, spark_type):
         # UTF-8 has no place for half of a surrogate pair.
         return value.encode(errors="replace").decode()
     return read_instant(value) if spark_type == "timestamp" else value
+
+
+def write_wkb(geometry):
+    kind, content = geometry
+
+    def counted(items):
+        return struct.pack("<I", len(items)) + b"".join(items)
+
+    def nested(value):
+        return struct.pack("<2d", *value) if isinstance(value, tuple) else counted([*map(nested, value)])
+
+    if kind == "GeometryCollection":
+        body = counted([*map(write_wkb, content)])
+    elif kind.startswith("Multi"):
+        body = counted([write_wkb((kind.removeprefix("Multi"), item)) for item in content])
+    else:
+        body = nested(content or ((math.nan, math.nan) if kind == "Point" else []))
+    codes = ["Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection"]
+    return struct.pack("<BI", 1, codes.index(kind) + 1) + body

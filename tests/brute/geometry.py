@@ -261,3 +261,7 @@ def components(links):
             large += small
             groups.update(dict.fromkeys(small, large))
     return groups
+
+
+def distance(a, b):
+    return 0.0 if intersects(a, b) else float(min(a.distances(b.positions).min(), b.distances(a.positions).min()))

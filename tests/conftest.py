@@ -5,14 +5,21 @@ import pytest
 
 from featurequery import settings
 from featurequery.session import build_session
+from tests import helpers
 from tests.brute.tables import Tables
 
+DEFAULT_TABLES = "sf0.01"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that the jobs are tested on")
+    parser.addoption("--tables", default=DEFAULT_TABLES, help="the folder below TEST_DATA_DIR to test the jobs on")
     parser.addoption("--no-broadcast", action="store_true", help="run every test as if no table were small")
 
 
+def pytest_configure(config):
+    helpers.ROWS_REQUIRED = config.getoption("--tables") == DEFAULT_TABLES
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):
     os.environ["TZ"] = "UTC"

@@ -1,17 +1,26 @@
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from featurequery import kernels, settings
 from featurequery.functions import wkt
 from featurequery.plans.columns import with_once
 from tests.brute.formats import write_wkt
 
+# The default tables have rows for every job. Others need not, and choosing them turns this off.
+ROWS_REQUIRED = True
+
 
-def assert_same_rows(actual, expected, absolute=1e-13):
-    """Compare two bags of rows, with doubles equal to nine digits."""
+def assert_same_rows(actual, expected, absolute=1e-13, may_be_empty=False):
+    """Compare two bags of rows, with doubles equal to nine digits. Two empty bags prove nothing, unless so stated."""
     actual, expected = (sorted((tuple(map(_plain, row)) for row in rows), key=_order) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(_same(a, b, absolute) for a, b in zip(found, wanted)), (found, wanted)
     assert len(actual) == len(expected)
+    assert expected or may_be_empty or not ROWS_REQUIRED, "no rows were expected, so nothing was compared"
 
 
 def shapes_frame(spark, geometries, id_column="id"):
@@ -27,7 +36,27 @@ def points_frame(spark, positions, id_column="id"):
 
 
 def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    with settings.configured(df.sparkSession, {"spark.sql.maxMetadataStringLength": 100_000}):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def forbidden_kernels(spark):
+    """Fail any query that hands a pair of geometries to the exact tests."""
+
+    def refuse(a: pa.Array, b: pa.Array) -> pa.Array:
+        assert a.null_count == b.null_count == len(a)
+        return pa.nulls(len(a))
+
+    kernels.register(spark)
+    names = ("fq_intersects", "fq_relate")
+    try:
+        for name in names:
+            spark.udf.register(name, F.arrow_udf(refuse, kernels._KERNELS[name][1]))
+        yield
+    finally:
+        for name in names:
+            spark.udf.register(name, F.arrow_udf(*kernels._KERNELS[name]))
 
 
 def _plain(value):

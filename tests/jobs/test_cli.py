@@ -30,5 +30,5 @@ def without_rows(data, tmp_path_factory):
 
 @pytest.mark.parametrize("name", sorted(cli.all_jobs().keys() - {"read_dataset_catalog", "infer_dataset_schemas"}))
 def test_empty_tables_give_empty_results(spark, without_rows, name):
-    fixed_rows = {"attribute_filter_report": 3, "boundary_area_report": 1}
+    fixed_rows = {"attribute_filter_report": 3, "boundary_area_report": 1, "balanced_spatial_tiles": 1}
     assert len(cli.all_jobs()[name](spark, without_rows).collect()) == fixed_rows.get(name, 0)

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from datetime import UTC, datetime
+from functools import cache
 
 import pytest
 
@@ -12,10 +13,11 @@ from featurequery.jobs.spatial_filters import PUBLISHED_EXTENT, SEARCH_BOX
 from featurequery.sources.catalog import DatasetError
 from featurequery.sources.quarantine import read_quarantine
 from featurequery.sources.resumable import ResumableLoad
-from tests.brute.formats import read_geojson, read_json, read_wkt, typed
+from tests.brute.formats import read_geojson, read_json, read_wkt, typed, write_wkt
 from tests.brute.geometry import Shape, intersects
-from tests.brute.tables import declared_types, read_page
-from tests.helpers import assert_same_rows
+from tests.brute.searches import answers, read_request
+from tests.brute.tables import Feature, declared_types, read_page
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def features_read(scans):
@@ -151,6 +153,43 @@ def test_load_and_search(run, data):
     assert_same_rows(run(datasets.load_and_search), expected)
 
 
+def test_load_store_and_search(spark, run, data, tmp_path):
+    types, expected = tables.column_types("boundaries"), {}
+    del types["boundary_id"]
+    features = [
+        (key, Feature(parsed=geometry, **{name: typed(values.get(name), kind) for name, kind in types.items()}))
+        for key, values, geometry in features_read(district_scans(data))
+    ]
+    for row in data.rows("search_requests"):
+        request = read_request(row.body)
+        if request.status == "ok" and request.collection == "boundaries" and '"boundary_id"' not in row.body:
+            expected[row] = [(*key, f.name, f.admin_level, f.population) for key, f in features if answers(request, f)]
+    for _ in range(2):
+        found = datasets.load_store_and_search(spark, data.folder, str(tmp_path))
+    assert "LessThanOrEqual(geometry.xmin," in physical_plan(found) and "EqualTo(admin_level," in physical_plan(found)
+    assert_same_rows(found.collect(), [(row.id, *hit) for row, hits in expected.items() for hit in hits])
+
+    with_both = (row for row in expected if all(map(json.loads(row.body).get, ("filter", "intersects"))))
+    row = max(with_both, key=lambda row: len(expected[row]))
+    cql2_filter, shape = (json.dumps(json.loads(row.body)[member]) for member in ("filter", "intersects"))
+    loaded = run(datasets.load_dataset, cql2_filter=cql2_filter, shape=shape)
+    assert_same_rows([feature[:3] for feature in loaded], [hit[:3] for hit in expected[row]])
+
+
+def test_load_and_outer_join(run, data):
+    @cache
+    def roads_meeting(text):
+        shape = text and Shape(read_wkt(text))
+        return [(road.id, road.road_class) for road in data.usable("roads") if intersects(shape, road.shape)]
+
+    expected = [
+        (*key, typed(values.get("name"), "string"), *road)
+        for key, values, geometry in features_read(district_scans(data))
+        for road in roads_meeting(geometry and write_wkt(geometry)) or [(None, None)]
+    ]
+    assert_same_rows(run(datasets.load_and_outer_join), expected)
+
+
 def test_load_all_datasets(spark, run, data, tmp_path):
     expected, rejected = [], []
     for scan in data.scans:

@@ -7,7 +7,7 @@ import pytest
 
 from featurequery.jobs import geometries
 from tests.brute.formats import read_geojson, read_wkt, write_wkt
-from tests.brute.geometry import Pair, Shape, components, is_valid
+from tests.brute.geometry import Pair, Shape, components, is_valid, side
 from tests.brute.tables import grouped
 from tests.checks import check_buffer, check_thinned, douglas_peucker
 from tests.helpers import assert_same_rows
@@ -86,6 +86,10 @@ def test_validate_geometries(run, data):
     assert_same_rows(run(geometries.validate_geometries), expected)
 
 
+def is_flat(ring):
+    return not any(side(min(ring), max(ring), position) for position in ring)
+
+
 def test_repair_invalid_geometries(run, data):
     rows = {row.line_id: row for row in run(geometries.repair_invalid_geometries)}
     assert rows.keys() == {line.id for line in data.usable("raw_features")}
@@ -93,6 +97,9 @@ def test_repair_invalid_geometries(run, data):
         row, mended = rows[line.id], Shape(read_geojson(rows[line.id].geometry))
         assert row.repaired != is_valid(line.parsed) and row.area_after == pytest.approx(mended.area)
         assert (mended.extent and is_valid(mended.geometry)) if row.repaired else mended.geometry == line.parsed
+        collapsed = [shell for shell, *_ in line.shape.polygons if is_flat(shell)]
+        for path in line.shape.lines + collapsed if row.repaired else ():
+            assert mended.locate(path[0]) != "exterior"
 
 
 def test_simplify_boundaries(run, data):

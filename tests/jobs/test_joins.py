@@ -4,10 +4,11 @@ from itertools import groupby
 
 import numpy as np
 
+from featurequery import settings, sql
 from featurequery.jobs import joins
-from tests.brute.geometry import Pair
+from tests.brute.geometry import Pair, distance
 from tests.brute.tables import grouped
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def holding(predicate, pairs):
@@ -36,6 +37,35 @@ def test_join_datasets_intersects(run, data):
     assert_same_rows(run(joins.join_datasets_intersects), expected)
 
 
+def test_the_same_join_written_in_sql_is_an_equi_join(spark, run, data):
+    expected = [row[:2] for row in run(joins.join_datasets_intersects)]
+    statement = """
+        WITH a AS (SELECT *, explode(cells) AS cell
+                   FROM (SELECT *, ST_Cells(geometry, 0.5) AS cells FROM boundary_shapes)),
+             b AS (SELECT *, explode(cells) AS cell
+                   FROM (SELECT *, ST_Cells(geometry, 0.5) AS cells FROM parcel_shapes))
+        SELECT boundary_id, parcel_id
+        FROM a JOIN b ON a.cell = b.cell AND a.cell = ST_SharedCell(a.geometry, b.geometry, 0.5)
+        WHERE ST_Intersects(a.geometry, b.geometry)"""
+    with settings.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        written = sql.query(spark, statement)
+        assert_same_rows(written.collect(), expected)
+    assert not any(node in physical_plan(written) for node in ("Cartesian", "NestedLoop", "BroadcastHashJoin"))
+
+
+def test_parcel_road_access(run, data):
+    roads, expected = data.usable("roads"), []
+    boxes = np.array([road.shape.extent for road in roads]) + np.repeat([-0.002, 0.002], 2)
+    for parcel in data.rows("parcels"):
+        extent = parcel.shape.extent if parcel.shape else [np.nan] * 4
+        around = np.flatnonzero(((boxes[:, :2] <= extent[2:]) & (boxes[:, 2:] >= extent[:2])).all(axis=1))
+        near = {roads[n].id: gap for n in around if (gap := distance(parcel.shape, roads[n].shape)) <= 0.001 + 1e-12}
+        least = min(near.values(), default=None)
+        nearest = min((road for road, gap in near.items() if gap <= least + 1e-12), default=None)
+        expected.append((parcel.id, parcel.land_use, len(near), nearest, least))
+    assert_same_rows(run(joins.parcel_road_access), expected, absolute=1e-12)
+
+
 def test_join_boundaries_contain_points(run, data):
     located = data.located("observations", "boundaries")
     expected = [(area.id, point.id, area.admin_level) for point, area, where in located if where == "interior"]

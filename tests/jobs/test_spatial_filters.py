@@ -21,14 +21,17 @@ def described(area):
     return area.id, area.name, area.admin_level, *(getattr(area, name) for name in jobs.PUBLISHED_EXTENT)
 
 
-def test_spatial_filter_report(run, data):
+def test_spatial_filter_report(run, data, caplog):
     expected = [
         (probe, *described(area))
         for probe, shape in (("box", BOX), ("point", POINT))
         for area in data.usable("boundaries")
         if intersects(area.shape, shape)
     ]
-    assert_same_rows(run(jobs.spatial_filter_report), expected)
+    with caplog.at_level("INFO", "featurequery"):
+        assert_same_rows(run(jobs.spatial_filter_report), expected)
+    by_box = sum(probe == "box" for probe, *_ in expected)
+    assert f"{by_box} areas meet the box and {len(expected) - by_box} the point" in caplog.messages
 
 
 def test_boundaries_in_box_by_level(run, data):

@@ -3,14 +3,28 @@
 import json
 from itertools import batched
 
-from featurequery import settings
+import pytest
+
 from featurequery.jobs import storage
+from featurequery.sources.exports import export_pages
 from featurequery.sources.quarantine import read_quarantine
 from featurequery.sources.store import read_store
-from tests.brute.formats import read_wkt
-from tests.brute.geometry import Shape, extents_meet, intersects
+from tests.brute.formats import read_wkt, write_wkb
+from tests.brute.geometry import Pair, Shape, distance, extents_meet, intersects, is_valid
 from tests.brute.tables import read_page
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, shapes_frame
+
+
+def followed(export):
+    """The pages of an export, from the first along its links."""
+    folder, href = max(export.iterdir()) / "volume=0", "#line=0"
+    while href:
+        place, _, line = href.partition("#line=")
+        folder = (folder / place).resolve()
+        [file] = folder.glob("part-*")
+        body = file.read_text(encoding="utf-8").split("\n")[int(line)]
+        yield body
+        href = read_page(body).next_href
 
 
 def test_store_features_by_location(spark, run, data, tmp_path):
@@ -25,11 +39,8 @@ def test_store_features_by_location(spark, run, data, tmp_path):
 
 def test_search_stored_boundaries(spark, data):
     box, found = Shape(read_wkt(storage.SEARCH_BOX)), storage.search_stored_boundaries(spark, data.folder)
-    with settings.configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-        assert (
-            "EqualTo(admin_level,3)" in physical_plan(found)
-            and "LessThanOrEqual(geometry.xmin,31.0)" in physical_plan(found)
-        )
+    plan = physical_plan(found)
+    assert "EqualTo(admin_level,3)" in plan and "LessThanOrEqual(geometry.xmin,31.0)" in plan
     expected = [(a.id, a.name, 3) for a in data.usable("boundaries") if a.admin_level == 3 and intersects(a.shape, box)]
     assert_same_rows(found.collect(), expected)
 
@@ -50,17 +61,61 @@ def test_export_feature_pages(run, data, tmp_path):
     for _ in range(2):
         assert_same_rows(run(storage.export_feature_pages, out_dir=str(tmp_path)), expected)
 
-    folder = max(tmp_path.iterdir()) / "page_no=0"
-    for rows in pages:
-        [file] = folder.glob("part-*")
-        body = file.read_text(encoding="utf-8")
+    for rows, body in zip(pages, followed(tmp_path), strict=True):
         written, page = [feature["properties"] for feature in json.loads(body)["features"]], read_page(body)
         assert [(p["obs_id"], p["note"], p["reading"]) for p in written] == [
             (row.id, row.note, row.reading) for row in rows
         ]
         assert [geometry and geometry[1] for _, geometry in page.features] == [row.position for row in rows]
-        folder = page.next_href and (folder / page.next_href).resolve()
-    assert folder is None
+
+
+def test_the_files_of_an_export_follow_its_bytes_and_not_its_pages(spark, tmp_path):
+    export_pages(shapes_frame(spark, ["POINT (1 2)"] * 1000), "id", str(tmp_path), page_size=2, file_bytes=40_000)
+    assert [json.loads(body)["page_no"] for body in followed(tmp_path)] == list(range(500))
+    assert 2 <= len(list(tmp_path.glob("*/*/part-*"))) <= 5
+
+
+def test_export_and_reload_wkb(spark, run, data, tmp_path):
+    lines = data.rows("raw_features")
+    expected = [
+        (x.id, x.collection, x.parsed and x.parsed[0], *(x.shape.extent if x.shape else [None] * 4), stored)
+        for x in lines
+        for stored in [x.parsed and write_wkb(x.parsed).hex().upper()]
+    ]
+    for _ in range(2):
+        assert_same_rows(run(storage.export_and_reload_wkb, out_dir=str(tmp_path)), expected)
+    unreadable = [(line.id,) for line in lines if line.geometry is not None and not line.parsed]
+    assert_same_rows(read_quarantine(spark, str(tmp_path)).select("line_id").collect(), unreadable)
+
+
+def test_search_features_in_radius(spark, data):
+    centre, found = Shape(("Point", (30.5, 50.5))), storage.search_features_in_radius(spark, data.folder)
+    assert "LessThanOrEqual(geometry.xmin,31.0" in physical_plan(found)
+    gaps = [(x.id, x.collection, x.parsed[0], distance(x.shape, centre)) for x in data.usable("raw_features")]
+    open_ids = {x.id for x in data.usable("raw_features") if extents_meet(x.shape.extent, centre.extent)}
+    open_ids -= {x.id for x in data.usable("raw_features") if x.id in open_ids and is_valid(x.parsed)}
+    expected = [row for row in gaps if row[3] <= 0.5 + 1e-12 and row[0] not in open_ids]
+    assert_same_rows([row for row in found.collect() if row.line_id not in open_ids], expected)
+
+
+def test_extract_layers_by_zone(run, data, tmp_path):
+    found = {row[:3]: row for row in run(storage.extract_layers_by_zone, out_dir=str(tmp_path))}
+    expected = {}
+    for layer in ("roads", "parcels"):
+        for zone, feature in data.meeting("zones", layer):
+            if zone.parsed[0].endswith("Polygon"):
+                at_outline = zone.shape.edges_in(*feature.shape.extent)
+                common = Pair(feature.shape, zone.shape) if at_outline else feature.shape
+                expected[zone.id, layer, feature.id] = common.length if layer == "roads" else float(common.area)
+    sizes = [(*key, size) for key, size in expected.items() if size > 1e-10]
+    assert_same_rows([row[:4] for row in found.values()], sizes, absolute=1e-12)
+    for text, row in {row.wkt: row for row in found.values()}.items():
+        piece = Shape(read_wkt(text))
+        assert is_valid(piece.geometry)
+        assert row.size == pytest.approx(piece.length if row.layer == "roads" else piece.area)
+    assert {(path.parent.name, path.name) for path in tmp_path.glob("*/*/*")} == {
+        (f"zone_id={zone}", f"layer={layer}") for zone, layer, _ in found
+    }
 
 
 def test_export_and_reload_feature_lines(run, data):

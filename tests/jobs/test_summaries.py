@@ -4,6 +4,8 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
+
 from featurequery.jobs import summaries
 from tests.brute.geometry import Pair
 from tests.brute.tables import grouped
@@ -92,3 +94,21 @@ def test_approx_parcel_area_percentiles(run, data):
 
 def test_balanced_spatial_tiles(run, data):
     check_tiles(run(summaries.balanced_spatial_tiles), [point.position for point in data.points("observations")])
+
+
+def test_population_density_on_sphere(run, data):
+    def ring_figures(ring):
+        """The area between each arc and the equator, and the haversine length."""
+        x, y = np.radians(np.array(ring, float)).T
+        slope = np.sin((y[1:] + y[:-1]) / 2) / np.cos(np.diff(y) / 2)
+        haversine = np.sin(np.diff(y) / 2) ** 2 + np.cos(y[1:]) * np.cos(y[:-1]) * np.sin(np.diff(x) / 2) ** 2
+        return abs(2 * np.arctan(np.tan(np.diff(x) / 2) * slope).sum()), 2 * np.arcsin(np.sqrt(haversine)).sum()
+
+    expected = []
+    for area in data.usable("boundaries"):
+        rings = [(-1 if n else 1, *ring_figures(ring)) for rings in area.shape.polygons for n, ring in enumerate(rings)]
+        size = float(sum(sign * angle for sign, angle, _ in rings)) * 6371.0088**2
+        border = float(sum(length for *_, length in rings)) * 6371.0088
+        density = None if area.population is None or not size else area.population / size
+        expected.append((area.id, area.name, area.admin_level, size, border, density))
+    assert_same_rows(run(summaries.population_density_on_sphere), expected)

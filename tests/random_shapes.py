@@ -1,5 +1,6 @@
 """Made-up geometries on a small lattice, where touching, collinear and equal parts are the rule."""
 
+import math
 import random
 
 from tests.brute.geometry import is_valid
@@ -54,6 +55,12 @@ class Lattice:
         return geometry
 
 
+def disc(radius, corners):
+    angles = [n * math.tau / corners for n in range(corners)]
+    ring = [(radius * math.cos(angle), radius * math.sin(angle)) for angle in angles]
+    return "Polygon", [[*ring, ring[0]]]
+
+
 def mutations(texts, count, alphabet='[]{},:". -10e'):
     """Texts with one character dropped, added or replaced."""
     dice, changed = random.Random(0), []

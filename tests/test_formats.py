@@ -139,9 +139,10 @@ def test_date_times_in_any_session_zone(spark):
             assert datetimes.instant_literal(text) == f"timestamp_micros({instant}L)"
 
 
-def test_reading_geojson(spark):
+@pytest.mark.parametrize("reader", [geojson.read, geojson.read_foldable])
+def test_reading_geojson(spark, reader):
     cases = [*GEOJSON, *mutations(GEOJSON, 4000), "", "null", "[]", None]
-    read = with_once(texts(spark, cases), shape=geojson.read("text"))
+    read = with_once(texts(spark, cases), shape=reader("text"))
     for n, as_wkt, as_geojson, position in read.selectExpr(
         "n", wkt.write("shape"), geojson.write("shape"), geojson.read_point("text")
     ).collect():

@@ -8,8 +8,9 @@ import pytest
 
 from featurequery.operators.centres import k_means
 from featurequery.operators.clustering import density_clusters
+from featurequery.operators.estimation import interpolate
 from featurequery.operators.graph import connected_components, shortest_distances
-from featurequery.operators.tiles import balanced_tiles
+from featurequery.operators.tiles import balanced_tiles, tile_counts
 from tests.brute import graphs
 from tests.brute.geometry import components
 from tests.checks import check_centres, check_tiles
@@ -80,6 +81,21 @@ def test_tiles(spark, layout):
     assert all(math.isfinite(bound) for tile in tiles for bound in tile)
 
 
+def test_without_positions_there_is_one_empty_tile(spark):
+    assert tile_counts(points_frame(spark, [(None, None)]), 64).collect() == [(0, 0, 0, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("unit", [1e13, 1e-8, 1e300])
+def test_estimates_keep_their_precision_in_any_unit(spark, unit):
+    readings = points_frame(spark, scattered(500, side=3)).selectExpr("*", "timestamp_seconds(id * 900) AS at")
+    usual, scaled = (
+        interpolate(readings.selectExpr("*", f"(x * y + hour(at)) * {factor}D AS value"), readings, "value", "at")
+        for factor in (1.0, unit)
+    )
+    converted = scaled.selectExpr("id", f"predicted / {unit}D")
+    assert_same_rows(converted.collect(), usual.select("id", "predicted").collect())
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_centres(spark, layout):
     check_centres(k_means(points_frame(spark, LAYOUTS[layout]), per_side=4).collect(), dict(enumerate(LAYOUTS[layout])))

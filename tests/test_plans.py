@@ -1,6 +1,7 @@
 """Staging, size-checked joins and numbering."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ def test_rows_are_numbered_across_blocks(spark, either_plan, skewed):
     assert [row.n for row in sorted(numbered, key=lambda row: (row.key, row.id))] == list(range(3000))
 
 
+def test_the_plan_for_numbering_does_not_grow_with_the_blocks(spark, skewed):
+    with settings.configured(spark, {settings.ROWS_PER_TASK: 30}):
+        assert not re.search(r"(-?\d+,){20}", physical_plan(number_rows(stage(skewed), ["id"], "n")))
+
+
 def test_a_costly_column_is_not_copied_into_filters(spark):
     filtered = with_once(spark.range(5), digest="md5(string(id))").where("digest > '1' AND digest < 'f'")
     assert physical_plan(filtered).count("md5(") == 1

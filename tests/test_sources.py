@@ -163,7 +163,7 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
 @pytest.mark.parametrize(("rewrite_bytes", "kinds"), [(1 << 30, "WWWWW"), (0, "WCCCW")])
 def test_merges_in_any_order_and_twice(spark, tmp_path, rewrite_bytes, kinds):
     newest = partial(last_per_key, keys=["id"], order=["version"])
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", newest, rewrite_bytes)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ["id"], newest, rewrite_bytes)
     assert table.read().count() == 0
     first, newer, older = (90_000, 1, [(1, 90_000)]), (10, 3, [(1, 89_990), (3, 10)]), (
         90_001, 2, [(2, 89_991), (3, 10)]
@@ -174,6 +174,22 @@ def test_merges_in_any_order_and_twice(spark, tmp_path, rewrite_bytes, kinds):
     assert "".join(folder.name.split("-")[1][0].upper() for folder in sorted(tmp_path.iterdir())) == kinds
 
 
+def test_small_merges_leave_a_large_table_alone(spark, tmp_path):
+    resolved = []
+
+    def newest(rows):
+        resolved.append(rows)
+        return last_per_key(rows, ["id"], ["version"])
+
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ["id"], newest, rewrite_bytes=0)
+    table.merge(spark.range(200_000).selectExpr("id", "0 AS version"))
+    for version in range(1, 41):
+        table.merge(spark.sql(f"SELECT {version % 30}L AS id, {version} AS version"))
+    assert len(list(tmp_path.glob("*-whole"))) == 1 and len(table._live_folders()) <= 6
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 199_970} | dict.fromkeys(range(11, 41), 1)
+    assert resolved[-1].count() <= 70
+
+
 def test_a_store_keeps_nearby_features_together_and_names_intact(spark, tmp_path):
     names = ["sites", "Sites", "", "2024", "a/b c", "é" * 300]
     grid = shapes_frame(spark, [f"POINT ({30 + i / 40} {50 + j / 40})" for i in range(40) for j in range(40)])

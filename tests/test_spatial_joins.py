@@ -6,20 +6,23 @@ from collections import Counter
 from itertools import combinations, groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurequery import settings
 from featurequery.functions import measures, wkt
+from featurequery.operators import candidates, nearest
 from featurequery.operators.copies import Copies
 from featurequery.operators.dissolve import dissolve
 from featurequery.operators.distance_join import near_lines, snap_to_lines
 from featurequery.operators.nearest import nearest_join
 from featurequery.operators.point_join import aggregate_per_point, join_points
-from featurequery.operators.spatial_join import overlay, self_join, spatial_join
+from featurequery.operators.spatial_join import clip, overlay, self_join, spatial_join
 from featurequery.operators.visits import zone_visits
+from featurequery.plans.staging import stage
 from tests.brute.formats import read_wkt
 from tests.brute.geometry import Pair, Shape, holds, intersects, is_valid
-from tests.helpers import assert_same_rows, physical_plan, points_frame, shapes_frame
-from tests.random_shapes import Lattice
+from tests.helpers import assert_same_rows, forbidden_kernels, physical_plan, points_frame, shapes_frame
+from tests.random_shapes import Lattice, disc
 
 
 def square(x, y, side):
@@ -104,6 +107,73 @@ def test_two_layers(spark, either_plan):
     assert_same_rows(plain.select("a.id", "b.id", "length", "area").collect(), expected)
 
 
+@pytest.mark.parametrize("swapped", [False, True])
+def test_rasters_of_detailed_shapes_change_no_answer(spark, swapped):
+    _, (ring, _) = star(90)
+    detailed = [star(90), ("LineString", ring[:70]), ("GeometryCollection", [star(90), square(-1.0, -1.0, 1.0)])]
+    small = [square(i / 2, j / 2, 1 / 8) for i in range(-5, 5) for j in range(-5, 5)]
+    small += [("LineString", [(i / 4, 1.0), (i / 4, 1.125)]) for i in range(-9, 9)] + [("Point", at) for at in ring[:9]]
+    first, second = (detailed, small) if swapped else (small, detailed)
+    pairs = product(enumerate(map(Shape, first)), enumerate(map(Shape, second)))
+    meeting = {(i, j): Pair(one, other) for (i, one), (j, other) in pairs if intersects(one, other)}
+    a, b, predicate = shapes_frame(spark, first), shapes_frame(spark, second), "contains" if swapped else "within"
+    expected = [key for key, pair in meeting.items() if pair.holds(predicate)]
+    assert_same_rows(spatial_join(a, b, predicate).select("a.id", "b.id").collect(), expected)
+    plain = overlay(a, b).where("'GeometryCollection' NOT IN (a.geometry.type, b.geometry.type)")
+    expected = [(*key, pair.length, float(pair.area)) for key, pair in meeting.items() if key[not swapped] != 2]
+    assert_same_rows(plain.select("a.id", "b.id", "length", "area").collect(), expected)
+
+
+def test_guests_clear_of_an_outline_never_reach_the_kernel(spark, either_plan):
+    guests = shapes_frame(spark, [square(i / 4, j / 4, 0.25) for i in range(-8, 8) for j in range(-8, 8)])
+    guests, hosts = guests.union(shapes_frame(spark, [square(4.5, 4.5, 3.0)])), shapes_frame(spark, [disc(5, 10_000)])
+    with forbidden_kernels(spark):
+        assert spatial_join(guests, hosts, "within").count() == 256
+        assert overlay(hosts, guests).groupBy().sum("area", "length").first() == (16, 0)
+
+
+def test_outer_semi_and_anti_joins(spark):
+    a = shapes_frame(spark, ["POINT (1 1)", "POINT (9 9)", "POINT EMPTY", None])
+    a, b = a.union(a), shapes_frame(spark, [square(0.0, 0.0, 1.0), square(1.0, 1.0, 1.0)])
+    outer = spatial_join(a, b, how="left").select("a.id", "b.id")
+    assert_same_rows(outer.collect(), [(0, 0), (0, 1), (1, None), (2, None), (3, None)] * 2)
+    for how, ids in (("left_semi", [0, 0]), ("left_anti", [1, 1, 2, 2, 3, 3])):
+        found = spatial_join(a, b, how=how)
+        assert found.columns == a.columns and sorted(row.id for row in found.collect()) == ids
+
+
+@pytest.mark.parametrize("decimal", [False, True])
+def test_clipped_pieces_are_valid_and_have_the_common_size(spark, decimal):
+    lattice = Lattice(seed=15, size=7, decimal=decimal)
+    features = [lattice.valid(kind) for kind in ["LineString", "MultiLineString", "Polygon", "MultiPolygon"] * 5]
+    windows = [lattice.valid(kind) for kind in ["Polygon", "MultiPolygon"] * 3]
+    pieces = clip(shapes_frame(spark, features), shapes_frame(spark, windows))
+    written = pieces.selectExpr("a.id", "b.id", wkt.write("piece")).collect()
+    found = {(i, j): Shape(read_wkt(text)) for i, j, text in written}
+    for (i, feature), (j, window) in product(enumerate(map(Shape, features)), enumerate(map(Shape, windows))):
+        assert ((i, j) in found) == intersects(feature, window)
+        if piece := found.get((i, j)):
+            pair = Pair(feature, window)
+            sizes = (piece.length, pair.length) if feature.dim == 1 else (piece.area, float(pair.area))
+            assert math.isclose(*sizes, abs_tol=1e-12) and is_valid(piece.geometry)
+            assert not pair.holds("within") or piece.geometry == feature.geometry
+
+
+def test_the_pairs_of_thousands_of_roads_at_one_hub_are_shared_out(spark):
+    spokes = shapes_frame(spark, [("LineString", [(0.5, 0.5), (0.9, 0.6 + n / 10_000)]) for n in range(2000)])
+    with settings.configured(spark, {settings.ROWS_PER_TASK: 200_000}):
+        pairs = candidates.among(spokes).selectExpr("spark_partition_id() AS task", "a.id + b.id AS both")
+        counts, sums = zip(*pairs.groupBy("task").agg(F.count("*"), F.sum("both")).drop("task").collect())
+    assert sum(counts) == math.comb(2000, 2) and sum(sums) == 1999 * sum(range(2000)) and max(counts) <= 400_000
+
+
+def test_the_sample_of_targets_does_not_grow_with_them(spark):
+    with settings.configured(spark, {settings.ROWS_PER_TASK: 1000}):
+        for count in (20_000, 400_000):
+            sample = nearest._sample(stage(spark.range(count).toDF("target")), 3)
+            assert 800 < sample.count() < 1200 and "TakeOrdered" not in physical_plan(sample)
+
+
 def test_a_large_layer_is_not_shuffled_for_a_few_shapes_of_any_size(spark):
     lots = [square(float(i), float(j), 1.0) for i in range(30) for j in range(30)]
     few = [("Point", (3.0, 4.5)), square(7.5, 7.5, 1.0), square(20.0, 20.0, 50.0)]

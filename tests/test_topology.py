@@ -1,21 +1,30 @@
 """The SQL functions against exact geometry, on made-up shapes that are as degenerate as possible."""
 
+import json
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from featurequery import settings, sql
 from featurequery.functions import wkt
+from featurequery.functions.measures import EARTH_RADIUS
 from featurequery.functions.topology import PREDICATES
+from featurequery.kernels import outline
+from featurequery.kernels.segments import Segments
 from featurequery.operators.spatial_filter import SearchShape
-from tests.brute.formats import read_wkt, write_wkt
-from tests.brute.geometry import Pair, Shape, is_valid
+from featurequery.plans.columns import with_once
+from featurequery.plans.staging import stage_columns
+from tests.brute.formats import read_wkt, write_wkb, write_wkt
+from tests.brute.geometry import Pair, Shape, distance, is_valid
 from tests.checks import check_buffer
-from tests.helpers import physical_plan, points_frame, shapes_frame
-from tests.random_shapes import Lattice
+from tests.helpers import assert_same_rows, forbidden_kernels, physical_plan, points_frame, shapes_frame
+from tests.random_shapes import KINDS, Lattice, disc
 
+EMPTY_AS_JSON = '{"type": "Polygon", "coordinates": []}'
+BOX_CORNERS = [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]
 SQUARE = "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))"
 FRAME = "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 3 1, 3 3, 1 3, 1 1))"
 CORE = "POLYGON ((1 1, 3 1, 3 3, 1 3, 1 1))"
@@ -46,6 +55,11 @@ KNOWN_RELATIONS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def stored_shapes(spark):
+    return stage_columns(shapes_frame(spark, [CORE, "POINT (9 9)"]))
+
+
 def predicates_of(spark, pairs):
     texts = spark.createDataFrame(pairs, "a STRING, b STRING")
     shapes = (
@@ -98,11 +112,95 @@ def test_what_repair_keeps(spark):
         "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (0 2, 2 1, 4 2, 2 3, 0 2))": ("MultiPolygon", 12),
         "POLYGON ((0 0, 1 1, 2 2, 0 0))": ("LineString", 0),
         "LINESTRING (1 1, 1 1)": ("Point", 0),
+        "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 6, 7 7, 5 5)))": ("GeometryCollection", 0.5),
     }
     found = select(spark, "ST_IsValid(geometry), ST_MakeValid(geometry).type, ST_Area(ST_MakeValid(geometry))", cases)
     assert [tuple(row) for row in found] == [(False, *expected) for expected in cases.values()]
 
 
+def test_repair_keeps_collapsed_parts_beside_sound_ones(spark):
+    cases = {
+        "MULTILINESTRING ((0 0, 1 1), (5 5, 5 5))": "GEOMETRYCOLLECTION (LINESTRING (0 0, 1 1), POINT (5 5))",
+        "GEOMETRYCOLLECTION (MULTIPOLYGON (((5 5, 6 6, 7 7, 5 5)), ((9 9, 9 9, 9 9, 9 9))), POINT (1 1))": (
+            "GEOMETRYCOLLECTION (GEOMETRYCOLLECTION (LINESTRING (5 5, 6 6, 7 7, 5 5), POINT (9 9)), POINT (1 1))"
+        ),
+    }
+    assert [text for [text] in select(spark, "ST_AsText(ST_MakeValid(geometry))", cases)] == list(cases.values())
+
+
+def test_outlines_are_not_rounded_without_end(monkeypatch):
+    monkeypatch.setattr(outline, "border", lambda curves, *_: (curves, np.ones(len(curves.start), bool)))
+    corners, zeros = np.array([0, 1, 1j]), np.zeros(3, np.int64)
+    with np.errstate(all="ignore"), pytest.raises(ArithmeticError, match="too close"):
+        outline.trace(Segments(zeros, zeros, zeros + 2, corners, np.roll(corners, -1)))
+
+
+def test_predicates_and_validity_are_exact_at_any_magnitude(spark):
+    def scaled(value, factors):
+        match value:
+            case list():
+                return [scaled(item, factors) for item in value]
+            case str(kind), content:
+                return kind, scaled(content, factors)
+        return value[0] * factors[0], value[1] * factors[1]
+
+    lattice = Lattice(seed=6)
+    pairs, shapes = [(lattice.valid(), lattice.valid()) for _ in range(60)], [lattice.any() for _ in range(60)]
+    scales = [(1, 1), (2.0**-1074,) * 2, (2.0**-500,) * 2, (2.0**500,) * 2, (2.0**1022,) * 2, (2.0**900, 2.0**-900)]
+    texts = [tuple(write_wkt(scaled(shape, factors)) for shape in pair) for factors in scales for pair in pairs]
+    found = predicates_of(spark, texts)
+    assert found == found[:60] * len(scales)
+    valid = select(spark, "ST_IsValid(geometry)", [scaled(shape, factors) for factors in scales for shape in shapes])
+    assert valid == valid[:60] * len(scales)
+    barely = ["POINT (1e-120 0.5)", "LINESTRING (0 0, 1e-120 0)", "LINESTRING (1e-320 1, 1e300 2)"]
+    checks = select(spark, f"ST_IsValid(geometry), ST_Contains(ST_GeomFromWKT('{SQUARE}'), geometry)", barely)
+    assert [tuple(row) for row in checks] == [(True, True), (True, False), (True, False)]
+
+
+@pytest.mark.parametrize("prefilter", ["true", "false"])
+def test_distances_on_a_lattice(spark, prefilter):
+    lattice = Lattice(seed=7, size=12)
+    pairs = [(lattice.valid(), lattice.valid()) for _ in range(150)]
+    rows = [(n, *map(write_wkt, pair)) for n, pair in enumerate(pairs)]
+    rows += [(-1, "POINT EMPTY", SQUARE), (-2, None, SQUARE)]
+    frame = with_once(spark.createDataFrame(rows, "n INT, a STRING, b STRING"), a=wkt.read("a"), b=wkt.read("b"))
+    with settings.configured(spark, {settings.EXTENT_PREFILTER: prefilter}):
+        found = sql.query(spark, "SELECT n, ST_Distance(a, b), ST_DWithin(a, b, 1.05) FROM pairs", pairs=frame)
+    gaps = [distance(*map(Shape, pair)) for pair in pairs]
+    expected = [(n, gap, gap <= 1.05) for n, gap in enumerate(gaps)]
+    assert_same_rows(found.collect(), [*expected, (-1, None, False), (-2, None, None)])
+
+
+def test_measures_on_the_sphere(spark):
+    quarter, tiny = math.pi / 2, math.radians(2**-24)
+    speck = "Polygon", [[(180 + i * 2**-25, 60 + j * 2**-25) for i, j in BOX_CORNERS]]
+    cases = {
+        "POLYGON ((0 0, 90 0, 0 90, 0 0))": (quarter, 3 * quarter),
+        "POLYGON ((135 0, 0 90, -135 0, 135 0))": (quarter, 3 * quarter),
+        "POLYGON ((0 0, 90 0, 180 0, 270 0, 0 0))": (4 * quarter, 4 * quarter),
+        "POLYGON ((0 0, 120 0, 240 0, 0 0), (10 0, 100 0, 0 90, 10 0))": (3 * quarter, 7 * quarter),
+        write_wkt(speck): (tiny**2 / 2, 3 * tiny),
+        "LINESTRING (170 0, -100 0)": (0.0, quarter),
+    }
+    found = select(spark, "id, ST_AreaSphere(geometry), ST_LengthSphere(geometry)", cases)
+    expected = [(n, area * EARTH_RADIUS**2, length * EARTH_RADIUS) for n, (area, length) in enumerate(cases.values())]
+    assert_same_rows(found, expected, absolute=0)
+
+
+def test_well_known_binary_goes_there_and_back(spark):
+    lattice = Lattice(seed=8, decimal=True)
+    nested = "GEOMETRYCOLLECTION (GEOMETRYCOLLECTION (POINT EMPTY, GEOMETRYCOLLECTION EMPTY), MULTIPOINT (1 2))"
+    shapes = [*(lattice.any() for _ in range(50)), *((kind, []) for kind in KINDS), read_wkt(nested), None]
+    found = select(spark, "ST_AsWKB(geometry), ST_FromWKB(ST_AsWKB(geometry)) <=> geometry", shapes)
+    assert [tuple(row) for row in found] == [(shape and write_wkb(shape), True) for shape in shapes]
+    # All but the first, which is big-endian, are deliberately corrupted for the test.
+    point = write_wkb(("Point", (1.0, 2.0))).hex()
+    given = ["00000000013ff00000000000004000000000000000", "", point[:-2], point + "00", "0102000000ffffffff", "0109"]
+    statement = "SELECT ST_AsText(ST_FromWKB(unhex(value))) FROM given"
+    read = sql.query(spark, statement, given=spark.createDataFrame(given, "STRING")).collect()
+    assert [text for [text] in read] == ["POINT (1 2)"] + [None] * 5
+
+
 def test_buffers_of_all_types_and_of_a_finely_jagged_outline(spark):
     lattice, dice = Lattice(seed=4), random.Random(4)
     jagged = [
@@ -130,8 +228,7 @@ def test_buffers_that_shrink_or_have_nothing_to_widen(spark):
 def test_absurd_coordinates_do_not_fail_a_job(spark):
     bowties = [f"POLYGON ((0 0, {far} {far}, {far} 0, 0 {far}, 0 0))" for far in ("1e-300", "1e200", "-1.7e308")]
     checks = "ST_IsValid(geometry), ST_IsValid(ST_MakeValid(geometry)), ST_IsValid(ST_Buffer(geometry, 1))"
-    vanishing, *huge = select(spark, checks, bowties)
-    assert None not in tuple(vanishing) and {tuple(row) for row in huge} == {(False, True, True)}
+    assert {tuple(row) for row in select(spark, checks, bowties)} == {(False, True, True)}
 
 
 @pytest.mark.parametrize(
@@ -173,6 +270,41 @@ def test_extents_of_constant_shapes_reach_the_parquet_scan(spark, tmp_path):
             assert [row.id for row in found.collect()] == [0]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "POINT (3 2)",
+        "MULTIPOINT ((1 1), 3 2)",
+        "linestring (0 0, 3e0 2)",
+        "MULTILINESTRING ((0 0, 1 1), (2 2, 3 2))",
+        "POLYGON ((3 2, 0 0, 0 2, 3.0 2.00))",
+        "MULTIPOLYGON (((3 2, 2 1, 2 2, 3 2)), ((0 0, 1 0, 1 1, 0 0)))",
+        "GEOMETRYCOLLECTION (POINT (3 2), POLYGON ((0 0, 1 0, 1 1, 0 0)))",
+    ],
+)
+def test_constants_of_every_type_and_format_reach_the_scan(spark, stored_shapes, text):
+    [[as_json]] = select(spark, "ST_AsGeoJSON(geometry)", [text])
+    spaced = json.dumps(json.loads(as_json), indent=1, sort_keys=True)
+    for reader, source in (("ST_GeomFromWKT", text), ("ST_GeomFromGeoJSON", spaced)):
+        statement = f"SELECT id FROM stored WHERE ST_Intersects(geometry, {reader}(:source))"
+        found = sql.query(spark, statement, {"source": source}, stored=stored_shapes)
+        assert "LessThanOrEqual(geometry.xmin,3.0)" in physical_plan(found) and found.collect() == [(0,)]
+
+
+def test_a_search_circle_reaches_the_scan(spark, stored_shapes):
+    statement = "SELECT id FROM stored WHERE ST_DWithin(ST_Point(9, 7), geometry, 2)"
+    found = sql.query(spark, statement, stored=stored_shapes)
+    assert "LessThanOrEqual(geometry.xmin,11.0" in physical_plan(found) and found.collect() == [(1,)]
+
+
+def test_rows_well_inside_a_box_or_a_detailed_shape_never_reach_the_kernel(spark):
+    shapes = shapes_frame(spark, ["POINT (1 1)", "LINESTRING (1 1, 2 1)", "POINT (4.9 4.9)"])
+    with forbidden_kernels(spark):
+        for text in (SQUARE, write_wkt(disc(5, 2000))):
+            assert [row.id for row in shapes.where(SearchShape(spark, text).as_second("within")).collect()] == [0, 1]
+            assert shapes.where(SearchShape(spark, text).as_first("intersects")).count() == 2
+
+
 def test_a_join_view_has_the_rows_of_the_join_as_written(spark):
     lattice = Lattice(seed=5, size=9)
     views = {name: shapes_frame(spark, [lattice.valid() for _ in range(20)]) for name in ("here", "there")}
@@ -186,13 +318,12 @@ def test_a_join_view_has_the_rows_of_the_join_as_written(spark):
 
 
 def test_search_shapes_that_are_empty_or_very_detailed(spark):
-    ring = [(3 * math.cos(n * math.tau / 3000), 3 * math.sin(n * math.tau / 3000)) for n in range(3000)]
-    disc, nothing = (SearchShape(spark, write_wkt(("Polygon", rings))) for rings in ([[*ring, ring[0]]], []))
+    round_one, nothing = SearchShape(spark, write_wkt(disc(3, 3000))), SearchShape(spark, EMPTY_AS_JSON)
     shapes = shapes_frame(spark, [SQUARE, "POINT (3 0)", "POINT (3 3)", "POINT EMPTY", None])
     points = points_frame(spark, [(0.0, 0.0), (3.0, 0.0), (3.0, 3.0), (None, None)])
-    assert [row.id for row in shapes.where(disc.as_second("intersects")).collect()] == [0, 1]
+    assert [row.id for row in shapes.where(round_one.as_second("intersects")).collect()] == [0, 1]
     assert [row.id for row in shapes.where(~nothing.as_first("contains")).collect()] == [0, 1, 2, 3]
-    assert [(row.id, row.on_border) for row in disc.select_points(points).collect()] == [(0, False), (1, True)]
+    assert [(row.id, row.on_border) for row in round_one.select_points(points).collect()] == [(0, False), (1, True)]
     assert nothing.select_points(points).count() == 0
 
 
