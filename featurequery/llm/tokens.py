@@ -1,6 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -15,41 +15,58 @@ from featurequery.llm.batches import map_texts, per_worker
 
 ID_TYPE = np.dtype("<u4")
 
-# The tokenizer's results are large objects, so it is handed this many strings at a time.
-_STRINGS_AT_ONCE = 4096
+# Most words are Latin letters, perhaps followed by some punctuation.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"({_LETTER}+)([!-/:-@]{{0,4}})")
+_PROBE = " Two  words,\tthen\r\n\x0b\x0c1 2 MORE !! 's Größe?! déjà. dogs'"
 
 
 class Encoder:
-    """A ``tokenizers`` vocabulary. If it drops white space, each different word is encoded only once."""
+    """A ``tokenizers`` vocabulary that encodes each different word only once, if it drops white space.
+
+    Most of the library's time goes into preparing text for its model. So plain words go to the model directly, with
+    each letter as the library would have prepared it. A probe shows whether both shortcuts give the tokenizer's own
+    ids; if not, it gets whole texts.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = words.WordMemo()
-        probe = " Two  words,\tthen\r\n\x0b\x0c1 2 more !! 's "
-        whole, apart = (self._encode_each(pa.array(strings)).flatten() for strings in ([probe], probe.split()))
-        self._by_word = whole.equals(apart)
+        letters = re.findall(_LETTER, "".join(map(chr, range(256))))
+        self._prepared_letters = str.maketrans({letter: self._prepared(letter) for letter in letters})
+        self._memo, self._endings = words.WordMemo(), {}
+        self._by_word = self._encode(_PROBE) == self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._by_word:
             found = words.split(texts)
             distinct, index = found.distinct()
-            encoded, row = self._memo.look_up(distinct, self._encode_each).take(index), found.row
+            encoded, row = self._memo.look_up(distinct, self._encode_words).take(index), found.row
         else:
-            encoded, row = self._encode_each(texts.fill_null("")), np.arange(len(texts))
+            encoded, row = _as_lists([self._encode(text or "") for text in texts.to_pylist()]), np.arange(len(texts))
         counts = np.bincount(row, encoded.value_lengths().to_numpy(), len(texts))
         return encoded.flatten().to_numpy(), counts.astype(np.int64)
 
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        # Spark gives a task one core, and the tokenizer would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = []
-        for start in range(0, len(strings), _STRINGS_AT_ONCE):
-            some = strings[start : start + _STRINGS_AT_ONCE].to_pylist()
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64))
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, spelled: pa.Array) -> pa.ListArray:
+        split, encoded = self._tokenizer.model.tokenize, []
+        for word in spelled.to_numpy(zero_copy_only=False):
+            if plain := _PLAIN_WORD.fullmatch(word):
+                stem, ending = plain.groups()
+                if ending not in self._endings:
+                    self._endings[ending] = self._encode(ending)
+                ids = [token.id for token in split(stem.translate(self._prepared_letters))] + self._endings[ending]
+            encoded.append(ids if plain else self._encode(word))
+        return _as_lists(encoded)
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -78,3 +95,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int =
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
+
+
+def _as_lists(ids: list[list[int]]) -> pa.ListArray:
+    return lists(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64))

@@ -47,6 +47,15 @@ def test_ids_are_the_tokenizers_own(tokenizer_dir, name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_the_shortcut_for_plain_words_is_taken_and_changes_no_id(tokenizer_dir):
+    path, rng = f"{tokenizer_dir}/word_bpe_49k.json", np.random.default_rng(0)
+    characters = [*map(chr, range(32, 256)), *" '.s" * 20]
+    texts = ["".join(rng.choice(characters, 200)) for _ in range(300)]
+    encoder, expected = tokens.Encoder(path), Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoder._by_word
+    assert encoder.encode(pa.array(texts))[0].tolist() == [number for encoding in expected for number in encoding.ids]
+
+
 def test_a_child_holds_every_item_once_and_whole_bins_of_the_donor():
     island = Island(awkward_lengths(40), 1000, np.random.default_rng(0))
     receiver, _, donor = island.settle(3)
