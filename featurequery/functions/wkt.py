@@ -73,7 +73,8 @@ def read_foldable(text: str, otherwise: str | None = None) -> str:
     """
     spelling = rewritten(_normalize(text), {r"(?<=[ ,(])(-?\d++)(?:(\.\d*[1-9])0*+|\.0*+)(?=[ ,)])": "$1$2"})
     skeleton = rewritten(spelling, {"#": "?", _EVIDENT_MEMBER: "#"})
-    as_json = {r"(?<=[(,])\(([^(),]++)\)": "$1"}
+    # A MULTIPOINT loses its inner brackets, and a zero keeps its sign in JSON only if it has a fraction.
+    as_json = {r"(?<=[(,])\(([^(),]++)\)": "$1", r"(?<=[ ,(])-0(?=[ ,)])": "-0.0"}
     as_json[r"\AGEOMETRYCOLLECTION\((.*)\)\z"] = f'{{"type":"{COLLECTION}","depth":0,"dim":-1,"parts":[]}},$1'
     for name, padding in _PADDING.items():
         parts = "[" * padding + "$1" + "]" * padding

@@ -121,7 +121,7 @@ def load_and_search(
 def load_store_and_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the district outlines into a table ordered by place, and answer the stored searches for boundaries from it.
 
-    One row per request and feature. Filters and extents reach the table's scan, so later searches read little.
+    One row per request and feature. The requests with a shape read only the row groups near their extents.
     Scans that broke off are reported below ``load``, and below ``requests`` those requests that are faulty or name
     a column which the outlines lack. A rerun replaces the table.
     """

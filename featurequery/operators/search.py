@@ -59,7 +59,7 @@ def search(
     ``requests`` are the checked requests on this table; faulty ones find nothing. ``locate`` gives rows
     their ``geometry``, and is applied only to those that passed the filter of a request with a shape.
     Rows may have ``x`` and ``y`` instead, and may then be a stream. If the table stores geometries, the
-    shapes' extents are pushed into its scan together with the filters.
+    shapes' extents are pushed into its scan.
     """
     requests = requests.where("status = 'ok'")
     hits = []
@@ -102,15 +102,13 @@ def _batches(requests: DataFrame) -> Iterator[tuple[Row, ...]]:
 
 def _passing(table: DataFrame, requests: list[Row]) -> DataFrame:
     """The rows that pass any of the filters. ``_passed`` has the id of each such request, and null for the others."""
-    stores_geometries = dict(table.dtypes).get("geometry", "").startswith("struct")
-
-    def test(request: Row) -> str:
-        near = geometry.extents_meet("geometry", geometry.extent_literal(*request.extent))
-        return all_of(request.condition or "true", near if request.has_shape and stores_geometries else "true")
-
+    if requests and requests[0].has_shape and dict(table.dtypes).get("geometry", "").startswith("struct"):
+        # As a condition of their own, the extents reach the scan even if some filter cannot.
+        extents = (geometry.extent_literal(*request.extent) for request in requests)
+        table = table.where(" OR ".join(geometry.extents_meet("geometry", extent) for extent in extents))
     ids = ", ".join(f"IF({request.condition or 'true'}, {request.request_id}L, NULL)" for request in requests)
-    wanted = table.where(" OR ".join(map(test, requests)) or "false")
-    return with_once(wanted, _passed=f"CAST(array({ids}) AS ARRAY<BIGINT>)")
+    any_filter = " OR ".join(request.condition or "true" for request in requests) or "false"
+    return with_once(table.where(any_filter), _passed=f"CAST(array({ids}) AS ARRAY<BIGINT>)")
 
 
 def _within_shapes(layer: DataFrame, requests: list[Row], shapes: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -166,7 +166,7 @@ def test_load_store_and_search(spark, run, data, tmp_path):
             expected[row] = [(*key, f.name, f.admin_level, f.population) for key, f in features if answers(request, f)]
     for _ in range(2):
         found = datasets.load_store_and_search(spark, data.folder, str(tmp_path))
-    assert "LessThanOrEqual(geometry.xmin," in physical_plan(found) and "EqualTo(admin_level," in physical_plan(found)
+    assert "LessThanOrEqual(geometry.xmin," in physical_plan(found)
     assert_same_rows(found.collect(), [(row.id, *hit) for row, hits in expected.items() for hit in hits])
 
     with_both = (row for row in expected if all(map(json.loads(row.body).get, ("filter", "intersects"))))
