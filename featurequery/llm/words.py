@@ -1,6 +1,7 @@
 """The words of a batch of texts as flat arrays, and 64-bit fingerprints of words and of runs of words."""
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ WORD = f"[^{WHITE_SPACE}]+"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_MOST_MEMO_BATCHES = 8
 
 
 class Grams(NamedTuple):
@@ -123,22 +125,39 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers what a costly function gave for each word, in Arrow arrays of bounded size."""
+    """Remembers what a costly function gave for each word, in Arrow arrays of bounded size.
 
-    def __init__(self, most_bytes: int = 48 << 20):
+    A table by hash says where a word may be stored. The stored word is compared, so a clash only costs time.
+    """
+
+    def __init__(self, most_bytes: int = 64 << 20):
         self._most_bytes = most_bytes
-        self._known: pa.RecordBatch | None = None
+        self._batches: list[pa.RecordBatch] = []
 
     def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """``compute(words)`` for words that all differ. Only those not seen before are computed."""
-        if self._known is None:
-            self._known = pa.record_batch({"word": words[:0], "value": compute(words[:0])})
-        asked = pc.index_in(self._known["word"], value_set=words).fill_null(-1).to_numpy()
-        place = np.full(len(words), -1)
-        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._known) + np.arange(len(new))
-        known = pa.concat_batches([self._known, pa.record_batch({"word": new, "value": compute(new)})])
-        # Frequent words are met early, so a full memo keeps its older half.
-        self._known = known if known.nbytes <= self._most_bytes else known[: len(known) // 2]
-        return known["value"].take(place)
+        """``compute(words)`` for words that all differ. Those that are remembered are not computed again."""
+        slot = (fingerprints(words) % len(self._places)).astype(np.intp)
+        place, answered, values, stored = self._places[slot], [], [], 0
+        for batch in self._batches:
+            asked = np.flatnonzero((stored <= place) & (place < stored + len(batch)))
+            same = pc.equal(batch["word"].take(place[asked] - stored), words.take(asked))
+            answered.append(asked[same.to_numpy(zero_copy_only=False)])
+            values.append(batch["value"].take(place[answered[-1]] - stored))
+            place[answered[-1]] = -1
+            stored += len(batch)
+        new = np.flatnonzero(place >= 0)
+        self._places[slot[new]] = stored + np.arange(len(new))
+        values.append(compute(words.take(new)))
+        self._store(pa.record_batch({"word": words.take(new), "value": values[-1]}))
+        return pa.concat_arrays(values).take(np.argsort(np.concatenate([*answered, new])))
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.zeros(self._most_bytes // 16, np.int32)
+
+    def _store(self, batch: pa.RecordBatch) -> None:
+        self._batches.append(batch)
+        if len(self._batches) > _MOST_MEMO_BATCHES or sum(batch.nbytes for batch in self._batches) > self._most_bytes:
+            known = pa.concat_batches(self._batches)
+            # Frequent words are met early, so a full memo keeps its older half.
+            self._batches = [known if known.nbytes <= self._most_bytes else known[: len(known) // 2]]
