@@ -11,7 +11,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery.kernels.arrays import changes, expand, slices
@@ -189,10 +189,12 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     drawn = union_all(rows.orderBy(*at_random).limit(training.sample_rows) for rows in classes)
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = stage_columns(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    sizes = texts.select("doc_id", "toxic", F.octet_length("text").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("toxic").orderBy(*at_random)) - F.col("size")
-    within = sizes.withColumn("before", before).where(F.col("before") < training.sample_bytes)
-    return texts.join(F.broadcast(within.select("doc_id")), "doc_id")
+    # The sizes are collected first, so that no more text than the bound ever leaves the cluster.
+    sizes = texts.select("doc_id", "toxic", F.octet_length("text").alias("size"), at_random[0].alias("lot"))
+    listed = sizes.toArrow().to_pandas().sort_values(["lot", "doc_id"])
+    before = listed.astype({"size": "int64"}).groupby("toxic")["size"].cumsum() - listed["size"]
+    last = listed[before < training.sample_bytes].groupby("toxic")["lot"].max()
+    return texts.where(at_random[0] <= F.lit([int(last.get(mark, 0)) for mark in (0, 1)])[F.col("toxic")])
 
 
 def _bags(texts: pa.Array, buckets: int) -> tuple[_Sparse, _Sparse, np.ndarray]:
