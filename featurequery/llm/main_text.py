@@ -66,19 +66,23 @@ def main_text(html: str, rules: BlockRules) -> str:
     # An advert in the middle of an article says nothing about the blocks around it, so such parts go at once.
     blocks = [block for block in split_blocks(html) if not block.furniture]
     article = max((block.article for block in blocks), default=0)
-    labels = [_judge_alone(block, article, rules) for block in blocks]
+    titled = any(block.heading == 1 and block.article == article for block in blocks)
+    labels = [_judge_alone(block, article, titled, rules) for block in blocks]
     return "\n\n".join(block.text for block, good in zip(blocks, _inherit(blocks, labels)) if good)
 
 
-def _judge_alone(block: Block, article: int, rules: BlockRules) -> Label:
-    """``article`` is the strongest claim to be the article that any part of the page makes."""
+def _judge_alone(block: Block, article: int, titled: bool, rules: BlockRules) -> Label:
+    """``article`` is the strongest claim to be the article that any part of the page makes.
+
+    Nothing outside that part is good, except perhaps a main heading, unless the part is ``titled`` by its own.
+    """
     length, words = len(block.text), block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     reads_like_prose = length >= rules.long_length and stop_density >= rules.high_stop_density
     if block.link_chars > rules.most_link_density * length and not (block.article and block.heading):
         return Label.AMBIGUOUS if block.article and reads_like_prose else Label.BAD
     if block.article < article:
-        return Label.AMBIGUOUS if block.heading == 1 else Label.BAD
+        return Label.AMBIGUOUS if block.heading == 1 and not titled else Label.BAD
     if reads_like_prose:
         return Label.GOOD
     if not article and "©" in block.text:

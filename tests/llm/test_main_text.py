@@ -39,6 +39,11 @@ def test_without_telling_markup_short_blocks_inherit_from_their_neighbours():
     assert blocks(page) == ["Heading", FIRST, "Between", SECOND, "Sibling"]
 
 
+def test_a_heading_before_the_article_is_its_title_only_if_it_has_none():
+    assert blocks(f"<h1>Title</h1><article><p>{FIRST}</article>") == ["Title", FIRST]
+    assert blocks(f"<h1>Site</h1><article><h1>Title</h1><p>{FIRST}</article>") == ["Title", FIRST]
+
+
 def test_a_long_block_without_stop_words_is_no_prose():
     keywords = "cheap shoes boots sandals discount sale outlet " * 6
     assert blocks(f"<div><p>{FIRST}</p></div><ul>{MENU}</ul><div><p>{keywords}</p></div>") == [FIRST]
