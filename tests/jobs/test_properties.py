@@ -40,9 +40,8 @@ def test_load_feature_lines(spark, run, data, tmp_path, collection):
     set_aside = read_quarantine(spark, str(tmp_path)).where("reason IS NOT NULL").select(
         "line_id", "properties", "geometry"
     )
-    assert_same_rows(
-        set_aside.collect(), [(line.id, line.properties, line.geometry) for line in lines if line not in sound]
-    )
+    faulty = [(line.id, line.properties, line.geometry) for line in lines if line not in sound]
+    assert_same_rows(set_aside.collect(), faulty, may_be_empty=collection != "sites")
 
 
 def test_parse_datetime_properties(run, data):
