@@ -89,7 +89,8 @@ def _pair(large: _Side, other: _Side) -> DataFrame:
     filings = other.shapes.count * (len(other.visiting) if other.visiting else 1)
     bounded = Staged(extents, 9 * filings, _CELL_BYTES_PER_SHAPE * filings)
     own = f"{large.column}.item.geometry"
-    met = pairing_join(_cells(large), bounded if bounded.fits_broadcast else stage(extents), grid.CELL).where(
+    filed = bounded if bounded.fits_broadcast else stage(extents)
+    met = pairing_join(_cells(large), filed, grid.CELL, large.shapes.count * other.shapes.count).where(
         f"""{geometry.extents_meet(own, "_extent")}
             AND _column = {grid.cell(f"greatest({own}.xmin, _extent.xmin)")}
             AND _row = {grid.cell(f"greatest({own}.ymin, _extent.ymin)")}"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from featurequery import kernels
 from featurequery.functions import cql2, geojson, geometry, jsontext, raster
-from featurequery.functions.sqltext import all_of
 from featurequery.operators import candidates
 from featurequery.operators.point_join import join_points
 from featurequery.operators.spatial_join import holding

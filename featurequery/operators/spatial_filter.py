@@ -21,13 +21,15 @@ class SearchShape:
 
     def __init__(self, spark: SparkSession, text: str):
         reader = geojson.read if text.lstrip().startswith("{") else wkt.read
-        given = with_once(spark.sql(f"SELECT {string(text)} AS source"), shape=reader("source"))
-        shape, positions = given.selectExpr("to_json(shape)", geometry.position_count("shape")).first()
+        statement = f"SELECT to_json({reader('source')}) FROM VALUES ({string(text)}) AS given(source)"
+        [[shape]] = spark.sql(statement).collect()
         if shape is None:
             raise ValueError(f"The search shape is not readable WKT or GeoJSON: {text!r}")
         self._spark, self._geometry = spark, f"from_json({string(shape)}, '{geometry.GEOMETRY_DDL}')"
-        self.extent = geometry.extent_literal(*map(json.loads(shape).get, geometry.EXTENT))
-        self._detailed = positions >= raster.DETAILED
+        fields = json.loads(shape)
+        self.extent = geometry.extent_literal(*map(fields.get, geometry.EXTENT))
+        numbers = sum(len(path) for member in fields["members"] for part in member["parts"] for path in part)
+        self._detailed = numbers // 2 >= raster.DETAILED
 
     def as_second(self, predicate: str, column: str = "geometry") -> Column:
         """The condition ``predicate(column, shape)``, such as a parcel within the shape."""

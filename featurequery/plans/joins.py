@@ -31,16 +31,17 @@ def lookup_join(large: DataFrame, other: Staged, keys: Sequence[str], how: str =
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str]) -> DataFrame:
+def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str], most_pairs: int) -> DataFrame:
     """An inner :func:`lookup_join` for keys that may have many rows on both sides, so that pairs far outnumber rows.
 
     Such keys are cut into shares of a task's worth of pairs. Their tasks are set by hand, because Spark would
-    size them by the few bytes that go in.
+    size them by the few bytes that go in. ``most_pairs`` bounds the pairs of any one key. If that is no more
+    than an ordinary task may have anyway, the search for such keys is spared.
     """
     keys, per_task = list(keys), settings.rows_per_task(large.sparkSession)
     most = min(_CROWD, math.isqrt(per_task))
-    counts = other.rows.groupBy(*keys).agg(F.count("*").alias("_crowd"))
-    if other.count <= most or not (crowds := stage(counts.where(F.col("_crowd") > most))).count:
+    crowded = other.rows.groupBy(*keys).agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > most)
+    if other.count <= most or most_pairs <= per_task * most or not (crowds := stage(crowded)).count:
         return lookup_join(large, other, keys)
     loads = lookup_join(large, crowds, keys).groupBy(*keys).agg((F.sum("_crowd") / per_task).alias("_load"))
     plan = stage(loads, tasks="coalesce(ceil(sum(_load)), 1)")

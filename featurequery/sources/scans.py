@@ -22,15 +22,16 @@ from featurequery.sources.pages import PAGE_KEY
 class ScanReading:
     """The result of reading scans from their ``start_href`` as far as their logged pages lead.
 
-    Only the response that counts for an address is decoded. With ``keep_features`` its features are staged for
-    :meth:`features`, and given a shape to be ``near``, only those whose extent meets that shape's.
+    With ``keep_features``, only the response that counts for an address is decoded, and its features are staged
+    for :meth:`features`; given a shape to be ``near``, only those whose extent meets that shape's.
     """
 
     def __init__(
         self, scans: DataFrame, responses: DataFrame, keep_features: bool = False, near: SearchShape | None = None
     ):
         self._scans, self._responses = scans.select("scan_id", "start_href"), responses
-        decoded = pages.decode(pages.without_superseded(pages.answered(responses)))
+        answered = pages.answered(responses)
+        decoded = pages.decode(pages.without_superseded(answered) if keep_features else answered)
         decoded = decoded.selectExpr("* EXCEPT (body)", "array_size(features) AS n_features")
         if near:
             if_near = f"IF({geometry.extents_meet('feature.geometry', near.extent)}, feature, NULL)"

@@ -160,11 +160,11 @@ def test_clipped_pieces_are_valid_and_have_the_common_size(spark, decimal):
 
 
 def test_the_pairs_of_thousands_of_roads_at_one_hub_are_shared_out(spark):
-    spokes = shapes_frame(spark, [("LineString", [(0.5, 0.5), (0.9, 0.6 + n / 10_000)]) for n in range(2000)])
-    with settings.configured(spark, {settings.ROWS_PER_TASK: 200_000}):
+    spokes = shapes_frame(spark, [("LineString", [(0.5, 0.5), (0.7, 0.6 + n / 20_000)]) for n in range(2000)])
+    with settings.configured(spark, {settings.ROWS_PER_TASK: 20_000}):
         pairs = candidates.among(spokes).selectExpr("spark_partition_id() AS task", "a.id + b.id AS both")
         counts, sums = zip(*pairs.groupBy("task").agg(F.count("*"), F.sum("both")).drop("task").collect())
-    assert sum(counts) == math.comb(2000, 2) and sum(sums) == 1999 * sum(range(2000)) and max(counts) <= 400_000
+    assert sum(counts) == math.comb(2000, 2) and sum(sums) == 1999 * sum(range(2000)) and max(counts) <= 100_000
 
 
 def test_the_sample_of_targets_does_not_grow_with_them(spark):
@@ -256,7 +256,7 @@ def test_nearest_targets(spark, either_plan, count):
             sorted(((x - a) ** 2 + (y - b) ** 2, n) for n, (a, b) in enumerate(targets))[:3], 1
         )
     ]
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(found.collect(), expected, may_be_empty=not count)
 
 
 def test_visits_that_span_several_stretches(spark):
