@@ -12,6 +12,7 @@ from featurequery.functions.sqltext import let, string
 from featurequery.operators import segments
 from featurequery.operators.point_join import locate_points
 from featurequery.plans.columns import with_once
+from featurequery.plans.staging import checkpoint
 
 _EDGES_DDL = "ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE, weight: INT>>"
 
@@ -53,7 +54,7 @@ class SearchShape:
             points = points.where(f"x >= {box}.xmin AND x <= {box}.xmax AND y >= {box}.ymin AND y <= {box}.ymax")
         shape = self._spark.sql(f"SELECT {self._geometry} AS geometry")
         if self._detailed:
-            return locate_points(points, shape)
+            return locate_points(points, checkpoint(shape))
         edges = [edge.asDict() for edge in segments.edges(shape).collect()]
         winding = location.winding(f"from_json({string(json.dumps(edges))}, '{_EDGES_DDL}')", "x", "y")
         located = with_once(points.dropna(subset=["x", "y"]), _winding=winding)
