@@ -1,6 +1,7 @@
 """Filter URLs by lists of hosts and paths, and by association rules that FP-growth mines from labelled URLs."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurequery.llm.batches import attach
+from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import stage, stage_table
 
@@ -24,7 +26,8 @@ class Mining:
 
     Its tokens must occur together in ``support_share`` of the blocked URLs and in ``least_support`` of them, and
     ``confidence`` of all labelled URLs that have them must be blocked. FP-growth lists every subset of a frequent
-    basket, so a URL brings only its ``basket_tokens`` most telling tokens to the mining; all count in matching.
+    basket, so URLs with more than ``basket_tokens`` frequent tokens are mined apart, one length of rule at a time.
+    That number changes only the plan, and never the rules.
     """
 
     support_share: float = 0.005
@@ -90,27 +93,24 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     staged = stage_table(examples.withColumn("held", tokens(F.col("url"))), blocked="count_if(blocked)")
     n_blocked = staged.metrics["blocked"]
-    support = max(mining.support_share * n_blocked, mining.least_support)
+    support = math.ceil(max(mining.support_share * n_blocked, mining.least_support, 1))
     if n_blocked < support:
         return labelled.sparkSession.createDataFrame([], _RULES_DDL)
 
     figures = (F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        tested = _matches(staged.rows.select("blocked", "held"), candidates).groupBy("tokens").agg(*figures)
+        return tested.where((F.col("support") >= support) & (F.col("confidence") >= mining.confidence))
+
     held = staged.rows.select("url", "blocked", F.explode("held").alias("token"))
     frequent = stage(held.groupBy("token").agg(*figures).where(F.col("support") >= support))
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = (
-        lookup_join(held.where("blocked"), frequent, ["token"])
-        .groupBy("url")
-        .agg(F.slice(ranked["token"], 1, mining.basket_tokens).alias("items"))
-    )
-    baskets = stage(baskets)
-    if baskets.count < support:
+    by_url = lookup_join(held.where("blocked"), frequent, ["token"]).groupBy("url")
+    itemsets = list(_itemsets(by_url.agg(F.collect_list("token").alias("held")), support, mining, confirmed))
+    if not itemsets:
         return labelled.sparkSession.createDataFrame([], _RULES_DDL)
-    itemsets = FPGrowth(minSupport=(support - 0.5) / baskets.count).fit(baskets.rows).freqItemsets
-    candidates = itemsets.where(F.size("items") <= mining.rule_tokens).select(F.sort_array("items").alias("tokens"))
 
-    tested = _matches(staged.rows.select("blocked", "held"), stage(candidates).rows).groupBy("tokens").agg(*figures)
-    rules = stage(tested.where((F.col("support") >= support) & (F.col("confidence") >= mining.confidence))).rows
+    rules = stage(confirmed(stage(union_all(itemsets).distinct()).rows)).rows
     longer = _matches(rules.selectExpr("tokens AS held"), rules).where("size(held) > size(tokens)")
     return rules.join(longer.selectExpr("held AS tokens"), "tokens", "left_anti")
 
@@ -127,6 +127,40 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return marked.withColumns({"mined_rule": F.col(name)["tokens"], "confidence": F.col(name)["confidence"]}).drop(name)
 
 
+def _itemsets(
+    baskets: DataFrame, support: int, mining: Mining, confirmed: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The sorted ``tokens`` of every set that is ``held`` by ``support`` baskets and may be a shortest rule.
+
+    The support is split between the short and the long baskets. A set that reaches it must reach its part in one
+    of the two, so none is lost, while a few come out that a count over all baskets will turn down.
+    """
+    is_long = f"size(held) > {mining.basket_tokens:d}"
+    staged = stage(baskets, n_long=f"count_if({is_long})")
+    n_long = staged.metrics["n_long"]
+    n_short, conceded = staged.count - n_long, min(n_long, support // 2)
+    if n_short >= support - conceded:
+        growth = FPGrowth(itemsCol="held", minSupport=(support - conceded - 0.5) / n_short)
+        found = growth.fit(staged.rows.where(f"NOT {is_long}")).freqItemsets
+        yield found.where(F.size("items") <= mining.rule_tokens).select(F.sort_array("items").alias("tokens"))
+    if n_long > conceded:
+        yield from _itemsets_by_length(staged.rows.where(is_long), conceded + 1, mining.rule_tokens, confirmed)
+
+
+def _itemsets_by_length(
+    baskets: DataFrame, support: int, longest: int, confirmed: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Frequent sets, each grown by one token from a set that is not yet a rule (Agrawal and Srikant, 1994)."""
+    stems = baskets.withColumn("tokens", F.array().cast("ARRAY<STRING>"))
+    for length in range(1, longest + 1):
+        later = stems.select("tokens", F.explode("held").alias("token")).where("forall(tokens, own -> own < token)")
+        counted = later.groupBy(F.concat("tokens", F.array("token")).alias("tokens")).count()
+        level = stage(counted.where(F.col("count") >= support).select("tokens")).rows
+        yield level
+        if length < longest:
+            stems = _matches(baskets, stage(level.join(confirmed(level), "tokens", "left_anti")).rows)
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose ``tokens`` are all ``held`` by it.
 

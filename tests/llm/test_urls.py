@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from featurequery.llm import jobs, urls
 from tests.helpers import assert_same_rows
 from tests.llm.texts import prose, with_clashes
@@ -37,10 +39,11 @@ def test_the_longest_listed_rule_wins(spark, either_plan):
     assert_same_rows(found.select("page_id", "host", "path", "rule", "verdict", "ending").collect(), expected)
 
 
-def test_mined_rules_are_the_shortest_that_have_support_and_confidence(spark, either_plan):
+def examples_and_rules(sizes):
+    """URLs with so many tokens each, and by brute force the shortest rules of support 10 and confidence 0.9."""
     rng, examples = random.Random(0), []
-    for number in range(300):
-        held = set(rng.sample("abcdefg", 3))
+    for number, size in enumerate(sizes):
+        held = set(rng.sample("abcdefg", size))
         blocked = {"a", "b"} <= held or ("c" in held and rng.random() < 0.97) or rng.random() < 0.05
         examples.append((held, f"http://{number}/{'/'.join(held)}", blocked))
     good = {}
@@ -48,7 +51,11 @@ def test_mined_rules_are_the_shortest_that_have_support_and_confidence(spark, ei
         labels = [blocked for held, _, blocked in examples if held >= set(rule)]
         if sum(labels) >= max(10, 0.9 * len(labels)) and not any(set(shorter) < set(rule) for shorter in good):
             good[rule] = (sum(labels), sum(labels) / len(labels))
+    return examples, good
+
 
+def test_mined_rules_are_the_shortest_that_have_support_and_confidence(spark, either_plan):
+    examples, good = examples_and_rules([3] * 300)
     odd = [(None, True), ("http://d/d", None)] + [("http://d/repeated", True)] * 50
     labelled = spark.createDataFrame([example[1:] for example in examples] + odd, LABELLED)
     rules = urls.mine_rules(labelled, urls.Mining(least_support=10, confidence=0.9))
@@ -60,9 +67,27 @@ def test_mined_rules_are_the_shortest_that_have_support_and_confidence(spark, ei
     assert [row.mined_rule for row in found] == [["path:a", "path:b"], surest, ["path:c"], None, None]
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 3])
+def test_the_length_of_a_basket_does_not_change_the_rules(spark, basket_tokens):
+    examples, good = examples_and_rules([1, 2, 3, 4, 6] * 60)
+    labelled = spark.createDataFrame([example[1:] for example in examples], LABELLED)
+    rules = urls.mine_rules(labelled, urls.Mining(least_support=10, confidence=0.9, basket_tokens=basket_tokens))
+    assert_same_rows(rules.collect(), [([f"path:{token}" for token in rule], *good[rule]) for rule in good])
+
+
+def test_a_rule_needs_no_support_from_short_urls_or_may_share_it_with_long_ones(spark):
+    filler = "/".join(prose(0, 12))
+    blocked = [f"a/b/c/{filler}"] * 4 + ["x/y", f"x/y/{filler}"] * 2
+    allowed = [f"{part}/{filler}" for part in ("a/b", "a/c", "b/c", "x", "y")]
+    rows = [(f"http://{n}/{path}", path in blocked) for n, path in enumerate(blocked + allowed)]
+    rules = urls.mine_rules(spark.createDataFrame(rows, LABELLED), urls.Mining(least_support=4))
+    assert_same_rows(rules.collect(), [(["path:a", "path:b", "path:c"], 4, 1.0), (["path:x", "path:y"], 4, 1.0)])
+
+
 def test_many_tokens_that_always_go_together_do_not_explode(spark):
     labelled = spark.createDataFrame([(f"http://x/{'/'.join(prose(0, 60))}/{n}", True) for n in range(20)], LABELLED)
-    assert urls.mine_rules(labelled).count() == urls.Mining.basket_tokens
+    expected = [["host:x"], *([f"path:{word}"] for word in prose(0, 60))]
+    assert sorted(rule.tokens for rule in urls.mine_rules(labelled).collect()) == sorted(expected)
 
 
 def test_no_rows(spark):
