@@ -17,7 +17,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSED_BY = {tag: peers for peers in (("a",), ("li",), ("dd", "dt"), ("td", "th")) for tag in peers}
 
 # Elements, and words in a class, id or role, that mark a page's furniture.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav noscript select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav noscript select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disclaimer footer gdpr masthead menu modal nav navbar navigation
@@ -59,11 +59,16 @@ class _Element(NamedTuple):
     link: bool = False
     heading: int = 0
     article: int = 0
-    furniture: bool = False
+    marked: bool = False
+    form: bool = False
     header: bool = False
     block: int = -1
     parent: int = -1
 
+    @property
+    def furniture(self) -> bool:
+        return self.marked or self.form
+
 
 def split_blocks(page: str) -> Iterator[Block]:
     """The blocks that have any text, in page order, without scripts, styles, comments and tags."""
@@ -129,7 +134,9 @@ def _enter(outer: _Element, tag: str, attributes: str, at: int) -> _Element:
         link=outer.link or (tag == "a" and "href" in given),
         heading=int(tag[1]) if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else outer.heading,
         article=max(outer.article, _ARTICLE_TAGS.get(tag, 0), not hints.isdisjoint(_ARTICLE_WORDS)),
-        furniture=marked or (header and not outer.article) or (outer.furniture and tag != "main"),
+        marked=marked or (header and not outer.article) or (outer.marked and tag != "main"),
+        # Some sites wrap the whole page in one form.
+        form=tag == "form" or (outer.form and tag not in _ARTICLE_TAGS),
         header=outer.header or header,
         block=at if tag in _BLOCKS else outer.block,
         parent=outer.block if tag in _BLOCKS else outer.parent,

@@ -65,14 +65,26 @@ def extract(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
 def main_text(html: str, rules: BlockRules) -> str:
     # An advert in the middle of an article says nothing about the blocks around it, so such parts go at once.
     blocks = [block for block in split_blocks(html) if not block.furniture]
-    article = max((block.article for block in blocks), default=0)
+    article = _strongest_claim(blocks, rules)
     titled = any(block.heading == 1 and block.article == article for block in blocks)
     labels = [_judge_alone(block, article, titled, rules) for block in blocks]
     return "\n\n".join(block.text for block, good in zip(blocks, _inherit(blocks, labels)) if good)
 
 
+def _strongest_claim(blocks: list[Block], rules: BlockRules) -> int:
+    """Teasers are often marked up as articles, so a part without a main heading or prose yields to one with both."""
+    claims = sorted({block.article for block in blocks}, reverse=True) or [0]
+    for claim in filter(None, claims):
+        part = [block for block in blocks if block.article == claim]
+        titled = any(block.heading == 1 for block in part)
+        prose = any(_judge_alone(block, claim, titled, rules) is Label.GOOD for block in part)
+        if titled or prose:
+            return claim if titled and prose else claims[0]
+    return claims[0]
+
+
 def _judge_alone(block: Block, article: int, titled: bool, rules: BlockRules) -> Label:
-    """``article`` is the strongest claim to be the article that any part of the page makes.
+    """``article`` is the claim of the part of the page that is taken for the article.
 
     Nothing outside that part is good, except perhaps a main heading, unless the part is ``titled`` by its own.
     """

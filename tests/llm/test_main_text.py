@@ -44,6 +44,18 @@ def test_a_heading_before_the_article_is_its_title_only_if_it_has_none():
     assert blocks(f"<h1>Site</h1><article><h1>Title</h1><p>{FIRST}</article>") == ["Title", FIRST]
 
 
+def test_a_form_around_the_whole_page_does_not_hide_its_article():
+    page = f"""<form><p>{OTHER}</p><article><p>{FIRST}</p><form><p>{OTHER}</p></form><p>{SECOND}</p></article>
+        <aside><article><p>{OTHER}</p></article></aside></form>"""
+    assert blocks(page) == [FIRST, SECOND]
+
+
+def test_teasers_that_are_marked_up_as_articles_do_not_displace_the_story():
+    teasers = '<article><h2><a href="/next">Next story</a></h2><p>A few words.</p></article>' * 3
+    assert blocks(f"<main><h1>Title</h1><p>{FIRST}</p></main><div>{teasers}</div>") == ["Title", FIRST]
+    assert blocks(f"<main><article><p>Only this.</p></article><div><p>{OTHER}</p></div></main>") == ["Only this."]
+
+
 def test_a_long_block_without_stop_words_is_no_prose():
     keywords = "cheap shoes boots sandals discount sale outlet " * 6
     assert blocks(f"<div><p>{FIRST}</p></div><ul>{MENU}</ul><div><p>{keywords}</p></div>") == [FIRST]
