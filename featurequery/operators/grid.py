@@ -101,7 +101,9 @@ def join_point_cells(points: DataFrame, filed: Filed, how: str = "inner") -> Dat
         # A shuffled join reads the points several times, and reading their positions from text is costly.
         points = checkpoint(points)
     own_cell = f"{cell('x')} AS _column", f"{cell('y')} AS _row"
+    # A stream takes one join, because each branch would keep its own copy of any state that comes before it.
+    tiers = [filed.sizes] if points.isStreaming else filed.tiers()
     return union_all(
         lookup_join(in_each_grid(points, sizes).selectExpr("*", *own_cell), filed.only(sizes), CELL, how)
-        for sizes in filed.tiers()
+        for sizes in tiers
     )

@@ -1,7 +1,7 @@
 """Standing results over a stream of sensor observations that have ``x`` and ``y``.
 
 An observation may come late or come again at any time, so no watermark is set. Where repeats would
-be counted, the state store remembers each hit.
+be counted, the state store remembers one key per ``obs_id``, however many areas or requests it counts for.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ from featurequery.operators.copies import Copies
 from featurequery.operators.point_join import join_points
 from featurequery.operators.search import search
 from featurequery.plans.columns import last_per_key
-from featurequery.streaming.sinks import StreamedResult, upserted
+from featurequery.streaming.sinks import StreamedResult, counted, upserted
 
 _HOUR, _DAY = 3_600_000_000, 86_400_000_000
 
@@ -35,9 +35,9 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
         }
     )
     copies, keys = Copies(areas.select("boundary_id", "geometry"), "boundary_id"), ["boundary_id", "hour_start"]
+    unseen = timed.select("obs_id", "hour_start", "noise", "x", "y").dropDuplicates(["obs_id"])
     hours = (
-        join_points(timed.select("obs_id", "hour_start", "noise", "x", "y"), copies.originals())
-        .dropDuplicates(["obs_id", "boundary_id"])
+        join_points(unseen, copies.originals())
         .groupBy(*keys)
         .agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
     )
@@ -54,14 +54,13 @@ def latest_positions(observations: DataFrame, folder: str) -> StreamedResult:
 
 
 def standing_searches(observations: DataFrame, requests: DataFrame, folder: str) -> StreamedResult:
-    """Per checked request and UTC day of arrival, the number of observations that answer it."""
+    """Per checked request and UTC day of arrival, the number of observations that answer it.
+
+    The requests may change between runs. A new one counts the observations that first arrive from then on.
+    """
     day = F.expr(f"date_from_unix_date(int({_start_of('received_at', _DAY)} DIV {_DAY}))")
-    hits = (
-        search(observations.withColumn("day", day), requests, "obs_id", "day").dropDuplicates(["request_id", "obs_id"])
-    )
-    keys = ["request_id", "day"]
-    days = hits.groupBy(*keys).agg(F.count("*").alias("n_hits"))
-    return upserted(days, folder, keys, partial(last_per_key, keys=keys, order=["n_hits"]))
+    unseen = observations.withColumn("day", day).dropDuplicates(["obs_id"])
+    return counted(unseen, folder, lambda batch: search(batch, requests, "day"), "request_id BIGINT, day DATE")
 
 
 def _start_of(timestamp: str, period: int) -> str:

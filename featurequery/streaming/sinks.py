@@ -5,10 +5,16 @@ Starting a result again with the same folder resumes it: nothing is lost and not
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from featurequery.plans.columns import last_per_key
+from featurequery.plans.joins import lookup_join
+from featurequery.plans.staging import checkpoint, stage
 from featurequery.sources.keyed_table import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -61,7 +67,29 @@ def upserted(
     return StreamedResult(rows.sparkSession, writer, table.read)
 
 
+def counted(rows: DataFrame, folder: str, find_hits: Step, key_schema: str) -> StreamedResult:
+    """Keep ``n_hits``, the number of rows per key that ``find_hits`` has made of all batches. No key may be null.
+
+    ``find_hits`` may read its batch many times without multiplying the stream's state. A stored count notes the
+    last batch that it includes, so one that is replayed after a stop is not added again.
+    """
+    spark, keys = rows.sparkSession, StructType.fromDDL(key_schema).names
+    newest = partial(last_per_key, keys=keys, order=["batch"])
+    table = KeyedTable(spark, f"{folder}/table", f"{key_schema}, n_hits BIGINT, batch BIGINT", keys, newest)
+
+    def add(batch: DataFrame, number: int) -> None:
+        gains = stage(find_hits(checkpoint(batch)).groupBy(*keys).agg(F.count("*").alias("gain")))
+        stored = lookup_join(table.read(), gains, keys, "left_semi")
+        pending = gains.rows.join(stored, keys, "left").where(f"batch IS NULL OR batch < {number:d}")
+        table.merge(pending.selectExpr(*keys, "coalesce(n_hits, 0) + gain AS n_hits", f"{number:d}L AS batch"))
+
+    return StreamedResult(spark, _updating(rows, folder).foreachBatch(add), lambda: table.read().drop("batch"))
+
+
 def for_each_batch(rows: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand new and updated rows to ``store``, which must not mind getting a batch twice."""
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(lambda batch, _: store(batch))
+    return _updating(rows, folder).foreachBatch(lambda batch, _: store(batch))
+
+
+def _updating(rows: DataFrame, folder: str) -> DataStreamWriter:
+    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")

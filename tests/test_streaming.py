@@ -1,8 +1,16 @@
-"""A stream that keeps running, fed with made-up observations."""
+"""Streams that keep running, fed with made-up observations."""
 
-from featurequery.streaming.observations import latest_positions
+import json
+from datetime import date, datetime
+
+from featurequery.operators.search import check_requests
+from featurequery.streaming.observations import hourly_counts, latest_positions, standing_searches
+from tests.helpers import shapes_frame
 
 SCHEMA = "obs_id BIGINT, sensor_id BIGINT, observed_at BIGINT, x DOUBLE, y DOUBLE"
+READINGS = """obs_id BIGINT, observed_at TIMESTAMP, received_at TIMESTAMP, kind STRING, reading DOUBLE,
+    x DOUBLE, y DOUBLE"""
+DAY, NOON = date(2025, 3, 1), datetime(2025, 3, 1, 12)
 
 
 def test_a_running_stream_takes_newer_positions_and_ignores_older_ones(spark, tmp_path):
@@ -18,3 +26,38 @@ def test_a_running_stream_takes_newer_positions_and_ignores_older_ones(spark, tm
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def arrive(spark, folder, *obs_ids):
+    """Deliver noise readings that were all taken at (1, 1) at noon, and return the stream of all deliveries."""
+    rows = spark.createDataFrame([(obs_id, NOON, NOON, "noise", 5.0, 1.0, 1.0) for obs_id in obs_ids], READINGS)
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/arriving")
+    return spark.readStream.schema(READINGS).parquet(f"{folder}/arriving")
+
+
+def remembered_ids(spark, folder):
+    operators = spark.read.format("state-metadata").load(f"{folder}/checkpoint").where("operatorName = 'dedupe'")
+    [operator] = operators.collect()
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint", operatorId=operator.operatorId)
+    return sorted(row.key.obs_id for row in state.collect())
+
+
+def test_an_observation_in_many_areas_is_remembered_once(spark, tmp_path, either_plan):
+    areas = shapes_frame(spark, [f"POLYGON ((0 0, {side} 0, 0 {side}, 0 0))" for side in (3, 30, 300)], "boundary_id")
+    found = hourly_counts(arrive(spark, tmp_path, 1, 2, 2), areas, f"{tmp_path}/out").catch_up()
+    assert sorted(found.collect()) == [(area, NOON, 2, 5.0) for area in range(3)]
+    assert remembered_ids(spark, f"{tmp_path}/out") == [1, 2]
+
+
+def test_an_observation_that_answers_many_requests_is_remembered_once(spark, tmp_path, either_plan):
+    def counts(shapes, *obs_ids):
+        bodies = [json.dumps({"collections": ["observations"], "limit": 1, **shape}) for shape in shapes]
+        given = spark.createDataFrame(list(enumerate(bodies)), "request_id BIGINT, body STRING")
+        requests = check_requests(given, {"observations": {}}).checkpoint()
+        return standing_searches(arrive(spark, tmp_path, *obs_ids), requests, f"{tmp_path}/out").catch_up().collect()
+
+    around = {"intersects": {"type": "Polygon", "coordinates": [[[0, 0], [9, 0], [0, 9], [0, 0]]]}}
+    assert sorted(counts([{}, {}], 1, 2, 2)) == [(0, DAY, 2), (1, DAY, 2)]
+    assert sorted(counts([{}, {}, around], 2, 3)) == [(0, DAY, 3), (1, DAY, 3), (2, DAY, 1)]
+    assert sorted(counts([], 3, 4)) == [(0, DAY, 3), (1, DAY, 3), (2, DAY, 1)]
+    assert remembered_ids(spark, f"{tmp_path}/out") == [1, 2, 3, 4]
