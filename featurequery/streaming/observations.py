@@ -1,7 +1,7 @@
 """Standing results over a stream of sensor observations that have ``x`` and ``y``.
 
 An observation may come late or come again at any time, so no watermark is set. Where repeats would
-be counted, the state store remembers one key per ``obs_id``, however many areas or requests it counts for.
+be counted, the state store remembers a key per observation, and for the hourly counts per area that it lies in.
 """
 
 from functools import partial
@@ -35,9 +35,9 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
         }
     )
     copies, keys = Copies(areas.select("boundary_id", "geometry"), "boundary_id"), ["boundary_id", "hour_start"]
-    unseen = timed.select("obs_id", "hour_start", "noise", "x", "y").dropDuplicates(["obs_id"])
     hours = (
-        join_points(unseen, copies.originals())
+        join_points(timed.select("obs_id", "hour_start", "noise", "x", "y"), copies.originals())
+        .dropDuplicates(["obs_id", "boundary_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
     )
