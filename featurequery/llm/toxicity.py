@@ -2,6 +2,9 @@
 
 A word is itself and its character n-grams, hashed into a table of embeddings. A misspelling that was never seen
 still has most of the n-grams, and so most of the vectors, of the word that it disguises.
+
+One average over a long text would drown an abusive paragraph in the clean ones around it. So each passage of a text
+is a bag of its own, and the text is as toxic as its worst passage, in training as in scoring.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurequery.kernels.arrays import changes, expand, slices
+from featurequery.kernels.arrays import changes, expand, owners, slices
 from featurequery.llm import words
 from featurequery.llm.batches import per_worker, with_fields
 from featurequery.plans.columns import union_all
@@ -34,9 +37,11 @@ class Training:
 
     Of each class, at most ``sample_rows`` labelled documents are used, and no more than it takes to reach
     ``sample_bytes`` with whole texts. ``sparsity`` shrinks each embedding towards zero, in proportion to the root of
-    its subword's frequency, so that only subwords whose use differs by more than chance keep one.
+    its subword's frequency, so that only subwords whose use differs by more than chance keep one. A text of more
+    than ``passage_words`` words is cut into the fewest equally long passages that have no more.
     """
 
+    passage_words: int = 256
     buckets: int = 1 << 20
     dimensions: int = 8
     epochs: int = 60
@@ -54,6 +59,7 @@ class ToxicityModel:
     ``embeddings`` has a row for each of the ``used`` buckets; those of the other buckets are zero.
     """
 
+    passage_words: int
     buckets: int
     used: np.ndarray
     embeddings: np.ndarray
@@ -85,19 +91,20 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``, 1 from a half on, else 0.
+    """Add ``score``, the probability that the ``text`` is toxic, and ``predicted``, 1 from a half on, else 0.
 
-    Case and punctuation do not count. A text that is null or has no word gets the score of the bias alone.
-    Nothing is shuffled.
+    Every passage is scored, however long the text is, and the highest score stands. Case and punctuation do not
+    count. A text that is null or has no word gets the score of the bias alone. Nothing is shuffled.
     """
     shared = per_worker(docs.sparkSession, (model, words.WordMemo()))
 
     def predict(texts: pa.Array) -> dict:
-        (known, memo), found = shared(), words.plain(texts)
+        known, memo = shared()
+        found, firsts = _passages(texts, known.passage_words)
         distinct, index = found.distinct()
         margins = memo.look_up(distinct, known.word_margins).to_numpy()[index]
-        mean = np.bincount(found.row, margins, len(texts)) / np.maximum(found.counts, 1)
-        probability = _second_class(mean + known.bias[1] - known.bias[0])
+        mean = np.bincount(found.row, margins, len(found.counts)) / np.maximum(found.counts, 1)
+        probability = _second_class(np.maximum.reduceat(mean, firsts) + known.bias[1] - known.bias[0])
         return {"score": probability, "predicted": (probability >= 0.5).astype(np.int32)}
 
     return with_fields(docs, predict, {"score": "DOUBLE", "predicted": "INT"}, "text")
@@ -119,15 +126,19 @@ def subwords(spelled: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.n
 
 def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Fit embeddings and softmax together, by Adam on the whole sample with a group-lasso step after each epoch."""
-    word_shares, word_subwords, used = _bags(texts, training.buckets)
+    passages, firsts = _passages(texts, training.passage_words)
+    text_of = owners(np.diff(firsts, append=len(passages.counts)))
+    word_shares, word_subwords, used = _bags(passages, training.buckets)
     # The rarer class is weighted up by the root of its rarity, which keeps a half a fair threshold.
     class_weights = np.sqrt(np.bincount(toxic, minlength=2))
     weight = 1 / (class_weights[toxic] * class_weights.sum())
 
-    def per_subword(per_text: np.ndarray) -> np.ndarray:
-        return word_subwords.transposed_times(word_shares.transposed_times(per_text)).astype(np.float32)
+    def per_subword(per_text: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        # A label does not say which passage earned it, so a text's passages answer for it in proportion to their odds.
+        per_passage = (per_text / np.add.reduceat(odds, firsts))[text_of] * odds
+        return word_subwords.transposed_times(word_shares.transposed_times(per_passage)).astype(np.float32)
 
-    penalty = training.sparsity * np.sqrt(per_subword(weight) + 1e-4)[:, None]
+    penalty = training.sparsity * np.sqrt(per_subword(weight, np.ones(len(text_of))) + 1e-4)[:, None]
     embeddings = np.zeros((len(used), training.dimensions), np.float32)
     output = np.random.default_rng(training.seed).standard_normal((training.dimensions, 2), np.float32)
     bias = np.log(class_weights + [0.11, 0.1])
@@ -136,8 +147,9 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
         # With two classes, the softmax and all its gradients depend only on the difference of the logits.
         direction = output[:, 1] - output[:, 0]
         margin = word_shares.times(word_subwords.times(embeddings @ direction)) + bias[1] - bias[0]
-        error = weight * (_second_class(margin) - toxic)
-        blame = per_subword(error)
+        worst = np.maximum.reduceat(margin, firsts)
+        error = weight * (_second_class(worst) - toxic)
+        blame = per_subword(error, np.exp(margin - worst[text_of]))
         for parameters, gradient, state in zip((output, bias), (blame @ embeddings, error.sum()), moments[1:]):
             mean, size = state.update(np.multiply.outer(gradient, [-1, 1]))
             parameters -= _OUTPUT_RATE * mean / (size + 1e-8)
@@ -147,7 +159,7 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
         embeddings -= step * mean
         embeddings *= np.maximum(1 - step * pull / (_lengths(embeddings) + 1e-20), 0)
     alive = embeddings.any(axis=1)
-    return ToxicityModel(training.buckets, used[alive], embeddings[alive], output, bias)
+    return ToxicityModel(training.passage_words, training.buckets, used[alive], embeddings[alive], output, bias)
 
 
 class _Sparse:
@@ -197,13 +209,20 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return texts.where(at_random[0] <= F.lit([int(last.get(mark, 0)) for mark in (0, 1)])[F.col("toxic")])
 
 
-def _bags(texts: pa.Array, buckets: int) -> tuple[_Sparse, _Sparse, np.ndarray]:
-    """Each text's shares of the different words, each such word's subwords, and the buckets that these stand for."""
+def _passages(texts: pa.Array, most_words: int) -> tuple[words.Words, np.ndarray]:
+    """The words of all passages, and the number of each text's first passage. A text without words has an empty one."""
     found = words.plain(texts)
+    per_text = np.maximum(-(-found.counts // most_words), 1)
+    text, number = expand(per_text)
+    return found._replace(counts=(found.counts[text] + number) // per_text[text]), np.cumsum(per_text) - per_text
+
+
+def _bags(found: words.Words, buckets: int) -> tuple[_Sparse, _Sparse, np.ndarray]:
+    """Each passage's shares of the different words, each such word's subwords, and the buckets that these stand for."""
     distinct, index = found.distinct()
     pairs, counts = np.unique(found.row * len(distinct) + index, return_counts=True)
     row, word = np.divmod(pairs, max(len(distinct), 1))
-    shares = _Sparse(row, word, counts / found.counts[row], (len(texts), len(distinct)))
+    shares = _Sparse(row, word, counts / found.counts[row], (len(found.counts), len(distinct)))
 
     holders = np.bincount(word, minlength=len(distinct)).astype(float)
     word, bucket = map(np.concatenate, zip(*subwords(distinct, buckets)))

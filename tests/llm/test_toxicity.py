@@ -33,6 +33,23 @@ def test_unseen_misspellings_share_the_vectors_of_the_word(spark, model):
     assert [row.predicted for row in found.collect()] == [1] * 3 + [0] * 20
 
 
+def test_a_short_outburst_is_found_anywhere_in_a_long_clean_text(spark, model):
+    clean = [word for seed in range(2000, 3000) for word in sentence(seed)]
+    texts = [clean[:at] + INSULTS * 6 + clean[at:] for at in (0, 245, 12_345, len(clean))]
+    found = toxicity.score(documents(spark, [*texts, clean]), model).collect()
+    assert [row.predicted for row in found] == [1, 1, 1, 1, 0]
+
+
+def test_long_texts_teach_which_of_their_passages_earned_the_label(spark):
+    def text(number):
+        clean = [word for part in range(50) for word in sentence(f"{number} {part}")]
+        return clean[: 7 * number] + INSULTS * (number % 2) + clean[7 * number :]
+
+    docs = documents(spark, map(text, range(200)))
+    model = toxicity.fit(docs, spark.createDataFrame([(n, n % 2) for n in range(160)], LABELS))
+    assert [row.predicted for row in toxicity.score(docs.where("doc_id >= 160"), model).collect()] == [0, 1] * 20
+
+
 def test_odd_rows(spark, model):
     late = sentence(0) * 5000 + INSULTS * 5000
     texts = [None, "", "?!", late, (3, late), (None, sentence(1)), "z" * 100_000]
