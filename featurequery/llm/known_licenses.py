@@ -51,6 +51,10 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+_BSD_THIRD_CLAUSE_OF_ONE_AUTHOR = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
 _APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
@@ -108,6 +112,7 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 def wordings() -> Iterator[tuple[str, str]]:
     """An identifier and a text for each licence, with and without its title, and for each statement that names it."""
     yield RESERVED, "All rights reserved."
+    yield "BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE_OF_ONE_AUTHOR)
     for identifier, names in (_NAMES | _creative_commons()).items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield identifier, f"License: {identifier}"

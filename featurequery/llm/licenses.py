@@ -1,7 +1,8 @@
 """Find licences by the digest of their canonical form. Built-in functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment marks, list
-numbers, copyright lines and equivalent spellings make no difference, and any other change of wording does.
+numbers, copyright lines, the holder's name where a licence leaves room for it, and equivalent spellings make no
+difference. Any other change of wording does.
 """
 
 import json
@@ -28,9 +29,18 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# The words before and after the places where a licence has its holder's name filled in.
+AROUND_HOLDERS = {
+    "neitherthenameof": "northenamesof",
+    "thissoftwareisprovidedby": "asisandany",
+    "innoeventshall": "beliablefor",
+}
+
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*"
-# A sign or a year tells a copyright line from licence text that happens to wrap before the word "copyright".
-COPYRIGHT_LINE = _LINE_START + r"(?:copyright[ :]*(?:\(c\)|©|[0-9]{4}|[<\[]y)|©|\(c\) *[0-9]{4})[^\n]*"
+# A sign, a year or standing alone tells a copyright line from licence text that wraps before the word "copyright".
+_MARKED = r"copyright[ :]*(?:\(c\)|©|[0-9]{4}|[<\[]y)|©|\(c\) *[0-9]{4}"
+_ALONE = r"(?<=\A|\n\r?\n)copyright [^\n]{1,120}(?=\n\r?\n)"
+COPYRIGHT_LINE = rf"{_LINE_START}(?:{_MARKED}|{_ALONE})[^\n]*"
 RESERVATION = r"all rights reserved"
 LIST_NUMBER = _LINE_START + r"(?:[0-9]{1,2}[.)]|\(?[a-z0-9]\)) "
 # "Version 2.0", "v. 2.0" and "2" are one version.
@@ -87,6 +97,9 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _entire(lines: Column) -> Column:
-    """Several lines as one text. A reservation of rights beside others belongs to the copyright notice and goes."""
-    joined = F.replace(lines, F.lit("\n"))
-    return F.regexp_replace(joined, "(?<=.)allrightsreserved|allrightsreserved(?=.)", "")
+    """Several lines as one text, without holders' names, and without a reservation of rights that stands beside more."""
+    text = F.replace(lines, F.lit("\n"))
+    for before, after in AROUND_HOLDERS.items():
+        text = F.regexp_replace(text, f"{before}.{{1,80}}?{after}", before + after)
+    # Patterns that begin with plain letters let the search skip ahead.
+    return F.regexp_replace(text, "allrightsreserved(?:(?<=.allrightsreserved)|(?=.))", "")
