@@ -6,13 +6,20 @@ and any others that the input has, with their values, even where an operator has
 A text that is null or has no letter goes in the first stage. Of rows that repeat a ``doc_id`` one stays in the
 second. Where texts tie, the lowest ``doc_id`` wins; a row without one is never taken for a copy. Texts of any length
 are processed whole, and an empty table gives an empty result.
+
+``python corpus_pipeline.py DATA_DIR OUT_DIR`` also keeps every stage's result, and resumes a run that was stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurequery.llm import decontamination, jobs, near_duplicates, packing, substrings
 from featurequery.plans.staging import stage_columns
+from featurequery.session import build_session
+from featurequery.sources.versions import Versions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +69,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def build(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the result of each stage, and then the whole ``sequences``, below ``out_dir``, and return their folders.
+
+    A result counts only once it is complete. With the same ``out_dir`` again, the work goes on from the first stage
+    that has none, so other documents need another folder.
+    """
+    steps = [*STAGES, ("sequences", lambda spark, pieces, sf_dir: packing.sequences(pieces))]
+    rows, folders, resuming = jobs.read(spark, sf_dir, "documents"), {}, True
+    for name, step in steps:
+        results = Versions(spark, f"{out_dir}/{name}")
+        resuming = resuming and any(results.newest_first())
+        if not resuming:
+            with results.writing() as folder:
+                step(spark, rows, sf_dir).write.parquet(folder, compression="zstd")
+        folders[name] = results.current()
+        rows = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="where the results go; name the same folder again to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, folder in build(spark, options.data_dir, options.out_dir).items():
+        print(f"{name}: {spark.read.parquet(folder).count():,} rows in {folder}")
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """What an operator reads, beside the whole row as ``document``, where no result can replace a column."""
     return docs.select("doc_id", "text", *inputs, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

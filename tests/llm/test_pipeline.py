@@ -55,3 +55,20 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, folder):
 def test_the_whole_way(spark, folder, texts, kept):
     corpus(spark, texts).write.parquet(f"{folder}/documents.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == kept
+
+
+def test_a_stopped_build_goes_on_from_the_stage_that_failed(spark, folder, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped").isNull())
+
+    corpus(spark, [ARTICLE, None, PASSAGE]).write.parquet(f"{folder}/documents.parquet")
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, folder, f"{folder}/out")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("language_id", failing), last])
+    corpus_pipeline.main([folder, f"{folder}/out"])
+    report = dict(line.split(" rows in ") for line in capsys.readouterr().out.splitlines())
+    assert list(report) == ["language_id: 2", "packing: 2", "sequences: 1"]
+    assert spark.read.parquet(report["sequences: 1"]).first().doc_ids == [0, 2]
