@@ -60,11 +60,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str, least_words: in
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or too repetitive, and whether it passes all rules."""
-    measured = quality.measure(quality.judge(read(spark, data_dir, "documents"), quality.FORM_RULES))
+    measured = quality.measure_and_judge(read(spark, data_dir, "documents"))
     base_failed = (F.col("n_words") < quality.LEAST_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    kept = ~base_failed & F.col("kept")
-    return measured.select("doc_id", *measures, base_failed.alias("base_failed"), kept.alias("kept"))
+    return measured.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -6,13 +6,13 @@ the ones that hold for English alone.
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurequery.llm.batches import with_struct
+from featurequery.llm.batches import unused_name, with_struct
 
 log = logging.getLogger(__name__)
 
@@ -65,34 +65,36 @@ def repeated_words(text: Column) -> Column:
     Sorting within the row brings equal windows together without any shuffle. Numbers that hold a window's hash
     above its position are sorted first, and only the few windows with a twin there are compared as text.
     """
+    return _let(words(text), lambda found: _let(_sorted_windows(found), partial(_repeated, found)))
 
-    def covered(found: Column) -> Column:
-        def window(at: Column) -> list[Column]:
-            return [found[at + step] for step in range(3)]
 
-        def spelled(number: Column) -> Column:
-            at = number.bitwiseAND(0x7FFFFFFF).cast("int")
-            return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+def _sorted_windows(found: Column) -> Column:
+    starts = F.when(F.size(found) > 3, F.sequence(F.lit(0), F.size(found) - 3)).otherwise(F.array())
+    hashed = F.transform(starts, lambda at: F.shiftleft(F.hash(*_window(found, at)).cast("long"), 32).bitwiseOR(at))
+    return F.sort_array(hashed)
 
-        starts = F.when(F.size(found) > 3, F.sequence(F.lit(0), F.size(found) - 3)).otherwise(F.array())
-        hashed = F.transform(starts, lambda at: F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at))
-        suspects = F.transform(_twins(hashed, lambda number: F.shiftright(number, 32)), spelled)
-        repeated = _twins(suspects, lambda suspect: suspect["words"])["at"]
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + 2)))))
 
-    return _let(words(text), covered).cast("long")
+def _repeated(found: Column, windows: Column) -> Column:
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(found, at)).alias("words"), at.alias("at"))
 
+    suspects = F.sort_array(F.transform(_twins(windows, lambda number: F.shiftright(number, 32)), spelled))
+    repeated = _let(suspects, lambda ordered: _twins(ordered, lambda suspect: suspect["words"]))["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + 2))))).cast("long")
 
-def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key, which must lead their sort order, another item has too."""
 
-    def with_twin(ordered: Column) -> Column:
-        def has_twin(item: Column, rank: Column) -> Column:
-            return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
+def _window(found: Column, at: Column) -> list[Column]:
+    return [found[at], found[at + 1], found[at + 2]]
+
 
-        return F.filter(ordered, has_twin)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their sort order, another item has too."""
 
-    return _let(F.sort_array(items), with_twin)
+    def has_twin(item: Column, rank: Column) -> Column:
+        return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
+
+    return F.filter(ordered, has_twin)
 
 
 def _line_share(text: Column, test: Callable[[Column], Column]) -> Column:
@@ -118,37 +120,52 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+_MEASURES = {
+    "n_words": lambda text: F.size(words(text)).cast("long"),
+    "word_chars": word_chars,
+    "n_symbols": lambda text: count(text, _SYMBOL),
+    "n_dup_lines": duplicate_lines,
+    "n_repeat_words": repeated_words,
+}
+
 LEAST_WORDS = 50
 
-BASE_RULES = (
-    Rule("too_few_words", lambda text, n: n < LEAST_WORDS),
-    Rule("repeated_windows", lambda text, n: 2 * repeated_words(text) > n),
-)
-FORM_RULES = (
-    Rule("odd_word_length", lambda text, n: _let(word_chars(text), lambda chars: (chars < 2 * n) | (chars > 12 * n))),
-    Rule("many_symbols", lambda text, n: count(text, _SYMBOL) > 0.1 * n),
-    Rule("words_without_letters", lambda text, n: count(F.concat(F.lit(" "), text), _WORD_WITHOUT_LETTER) > 0.2 * n),
-    Rule("shouting", lambda text, n: count(text, r"\p{Lu}{2,}") > 0.5 * n),
-    Rule("duplicate_lines", lambda text, n: duplicate_lines(text) > 0.5 * F.size(lines(text))),
-    Rule("bullet_lines", lambda text, n: _line_share(text, _is_bullet) > 0.9),
-    Rule("ellipsis_lines", lambda text, n: _line_share(text, _trails_off) > 0.3),
-    Rule("placeholder_text", lambda text, n: text.rlike("(?i)lorem ipsum")),
-)
-RULES = BASE_RULES + FORM_RULES
+
+def _rules(of: Callable[[str, Column], Column]) -> tuple[Rule, ...]:
+    """The standard rules. ``of`` gives them a named measure of the text."""
+
+    def odd_word_length(text: Column, n: Column) -> Column:
+        return _let(of("word_chars", text), lambda chars: (chars < 2 * n) | (chars > 12 * n))
+
+    def words_without_letters(text: Column, n: Column) -> Column:
+        return count(F.concat(F.lit(" "), text), _WORD_WITHOUT_LETTER) > 0.2 * n
+
+    return (
+        Rule("too_few_words", lambda text, n: n < LEAST_WORDS),
+        Rule("repeated_windows", lambda text, n: 2 * of("n_repeat_words", text) > n),
+        Rule("odd_word_length", odd_word_length),
+        Rule("many_symbols", lambda text, n: of("n_symbols", text) > 0.1 * n),
+        Rule("words_without_letters", words_without_letters),
+        Rule("shouting", lambda text, n: count(text, r"\p{Lu}{2,}") > 0.5 * n),
+        Rule("duplicate_lines", lambda text, n: of("n_dup_lines", text) > 0.5 * F.size(lines(text))),
+        Rule("bullet_lines", lambda text, n: _line_share(text, _is_bullet) > 0.9),
+        Rule("ellipsis_lines", lambda text, n: _line_share(text, _trails_off) > 0.3),
+        Rule("placeholder_text", lambda text, n: text.rlike("(?i)lorem ipsum")),
+    )
+
+
+RULES = _rules(lambda name, text: _MEASURES[name](text))
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; all 0 for a null text."""
-    text = F.coalesce("text", F.lit(""))
-    measures = {
-        "n_words": F.size(words(text)).cast("long"),
-        "word_chars": word_chars(text),
-        "n_symbols": count(text, _SYMBOL),
-        "n_dup_lines": duplicate_lines(text),
-        "n_repeat_words": repeated_words(text),
-    }
+    # Spark interprets whatever stands in a lambda. As columns, the words are split and sorted by compiled code.
+    found, windows = unused_name(), unused_name()
+    prepared = docs.withColumn(found, words(_text())).withColumn(windows, _sorted_windows(F.col(found)))
+    measures = {name: of_text(_text()) for name, of_text in _MEASURES.items()}
+    measures |= {"n_words": F.size(found).cast("long"), "n_repeat_words": _repeated(F.col(found), F.col(windows))}
     packed = F.struct(*(value.alias(name) for name, value in measures.items()))
-    return with_struct(docs, packed, lambda found: {name: found[name] for name in measures})
+    return with_struct(prepared, packed, lambda taken: {name: taken[name] for name in measures}).drop(found, windows)
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> list[Estimate]:
@@ -158,14 +175,40 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
     documents that no rule before it rejects, so overlapping rules do not crowd the front. Rules that reject nothing
     more follow by cost, and without any document the given order stands.
     """
-    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    return _estimates(_sample(docs, sample_rows), rules, _MEASURES["n_words"](_text()))
+
+
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
+    """Add ``kept``, and ``failed_rule``, the first rule in the order of :func:`order_rules` that rejects the ``text``.
+
+    No later rule is evaluated for a rejected document. The sample decides only the order, so ``kept`` is the same
+    in every run, while ``failed_rule`` may name any rule that fails. A null text is judged as an empty one, and a
+    rule that gives null does not reject. Nothing is shuffled.
+    """
+    return _cascade(docs, order_rules(docs, rules, sample_rows), _MEASURES["n_words"](_text()))
+
+
+def measure_and_judge(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
+    """Add the columns of :func:`measure`, and those of :func:`judge` with the standard rules.
+
+    A rule that needs one of the measures reads it, so it costs next to nothing and moves to the front of the cascade.
+    """
+    rules, n_words = _rules(lambda name, text: F.col(name)), F.col("n_words")
+    return _cascade(measure(docs), _estimates(measure(_sample(docs, sample_rows)), rules, n_words), n_words)
+
+
+def _sample(docs: DataFrame, rows: int) -> DataFrame:
+    return docs.select("text").sample(min(1.0, rows / max(docs.count(), 1)), seed=0)
+
+
+def _estimates(sample: DataFrame, rules: Sequence[Rule], n_words: Column) -> list[Estimate]:
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trials(text: Column, n_words: Column) -> Column:
-        timed = ((clock, F.coalesce(rule.rejects(text, n_words), F.lit(False)), clock) for rule in rules)
+    def trials(n: Column) -> Column:
+        timed = ((clock, F.coalesce(rule.rejects(_text(), n), F.lit(False)), clock) for rule in rules)
         return F.array(*(F.struct(a.alias("start"), b.alias("rejects"), c.alias("end")) for a, b, c in timed))
 
-    tried = sample.select(F.explode(F.array(_on_text(trials))).alias("trials"))
+    tried = sample.select(F.explode(F.array(_let(n_words, trials))).alias("trials"))
     costs = F.array(*(F.sum(F.expr(f"trials[{at}].end - trials[{at}].start")) for at in range(len(rules))))
     outcomes = tried.groupBy("trials.rejects").agg(F.count("*").alias("n"), costs.alias("costs")).collect()
 
@@ -181,23 +224,15 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
     return estimates
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
-    """Add ``kept``, and ``failed_rule``, the first rule in the order of :func:`order_rules` that rejects the ``text``.
-
-    No later rule is evaluated for a rejected document. The sample decides only the order, so ``kept`` is the same
-    in every run, while ``failed_rule`` may name any rule that fails. A null text is judged as an empty one, and a
-    rule that gives null does not reject. Nothing is shuffled.
-    """
-    estimates = order_rules(docs, rules, sample_rows)
+def _cascade(docs: DataFrame, estimates: Sequence[Estimate], n_words: Column) -> DataFrame:
     for rule, nanoseconds, selectivity in estimates:
         log.info("%s rejects %.1f%% at %.0f ns a document", rule.name, 100 * selectivity, nanoseconds)
 
-    def first_failure(text: Column, n_words: Column) -> Column:
-        return F.coalesce(*(F.when(rule.rejects(text, n_words), rule.name) for rule, *_ in estimates))
+    def first_failure(n: Column) -> Column:
+        return F.coalesce(*(F.when(rule.rejects(_text(), n), rule.name) for rule, *_ in estimates))
 
-    return with_struct(docs, _on_text(first_failure), lambda failed: {"failed_rule": failed, "kept": failed.isNull()})
+    return with_struct(docs, _let(n_words, first_failure), lambda name: {"failed_rule": name, "kept": name.isNull()})
 
 
-def _on_text(body: Callable[[Column, Column], Column]) -> Column:
-    text = F.coalesce("text", F.lit(""))
-    return _let(F.size(words(text)).cast("long"), lambda n_words: body(text, n_words))
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))

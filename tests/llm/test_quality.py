@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from featurequery.llm import jobs, quality
@@ -26,9 +27,11 @@ def test_measures_of_odd_texts(spark):
     found = quality.measure(with_clashes(documents(spark, texts), "n_words", "x", "words"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert [tuple(row) for row in found.select(*names).collect()] == list(map(measures, texts))
+    assert found.where(quality.repeated_words(F.coalesce("text", F.lit(""))) != F.col("n_repeat_words")).isEmpty()
 
 
-def test_each_rule_rejects_its_own_fault(spark):
+@pytest.mark.parametrize("judge", [quality.judge, quality.measure_and_judge])
+def test_each_rule_rejects_its_own_fault(spark, judge):
     words = prose(0, 60)
     faulty = {
         "too_few_words": words[:49],
@@ -43,7 +46,7 @@ def test_each_rule_rejects_its_own_fault(spark):
         "placeholder_text": ["Lorem", "ipsum", *words],
     }
     texts = [*faulty.values(), None, "", words, (12, words), (None, prose(1, 50_000))]
-    found = quality.judge(with_clashes(documents(spark, texts), "kept", "trials")).collect()
+    found = judge(with_clashes(documents(spark, texts), "kept", "trials", "n_words")).collect()
     assert [row.failed_rule for row in found] == [*faulty, "too_few_words", "too_few_words", None, None, None]
     assert [row.kept for row in found] == [False] * 12 + [True] * 3
 
@@ -70,6 +73,7 @@ def test_no_rule_runs_after_a_rejection(spark):
 
 def test_no_rows(spark):
     assert quality.measure(quality.judge(documents(spark, []))).collect() == []
+    assert quality.measure_and_judge(documents(spark, [])).collect() == []
 
 
 def test_all_documents_without_python_or_a_shuffle(spark, data, duck):
