@@ -97,7 +97,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _entire(lines: Column) -> Column:
-    """Several lines as one text, without holders' names, and without a reservation of rights that stands beside more."""
+    """Several lines as one text, without holders' names and without a reservation of rights beside other text."""
     text = F.replace(lines, F.lit("\n"))
     for before, after in AROUND_HOLDERS.items():
         text = F.regexp_replace(text, f"{before}.{{1,80}}?{after}", before + after)
