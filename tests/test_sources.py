@@ -183,11 +183,11 @@ def test_small_merges_leave_a_large_table_alone(spark, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path), "id BIGINT, version INT", ["id"], newest, rewrite_bytes=0)
     table.merge(spark.range(200_000).selectExpr("id", "0 AS version"))
-    for version in range(1, 41):
+    for version in range(1, 101):
         table.merge(spark.sql(f"SELECT {version % 30}L AS id, {version} AS version"))
     assert len(list(tmp_path.glob("*-whole"))) == 1 and len(table._live_folders()) <= 6
-    assert dict(table.read().groupBy("version").count().collect()) == {0: 199_970} | dict.fromkeys(range(11, 41), 1)
-    assert resolved[-1].count() <= 70
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 199_970} | dict.fromkeys(range(71, 101), 1)
+    assert resolved[-1].count() <= 30 + 100
 
 
 def test_a_store_keeps_nearby_features_together_and_names_intact(spark, tmp_path):
