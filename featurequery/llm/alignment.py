@@ -3,11 +3,17 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
+
+from featurequery.kernels.arrays import expand, slices
+from featurequery.llm.words import Words
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A cell holds its score in the high bits and, in the low ones, the word of the passage at which its alignment began.
 _START_BITS = 32
+# Passages are scored side by side in rows of about this many cells, which suits the CPU cache.
+_CELLS_AT_ONCE = 1 << 14
 
 
 class Alignment(NamedTuple):
@@ -34,3 +40,32 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.score:
             best = Alignment(score, start, end)
     return best
+
+
+def best_scores(items: Words, passages: Words) -> np.ndarray:
+    """The score that :func:`align` gives each item with its passage, for many pairs at once."""
+    vocabulary, item_words = items.distinct()
+    passage_words = np.append(-1, pc.index_in(passages.values, vocabulary).fill_null(-1)).astype(item_words.dtype)
+    item_first, passage_first = (np.cumsum(side.counts) - side.counts for side in (items, passages))
+    longest_first = np.argsort(-items.counts)
+    scores = np.zeros(len(longest_first), np.int64)
+    for part in slices(passages.counts[longest_first] + 1, _CELLS_AT_ONCE):
+        pairs = longest_first[part]
+        sizes, widths = items.counts[pairs], passages.counts[pairs] + 1
+        owner, column = expand(widths)
+        held, edges = passage_words[passage_first[pairs][owner] + column], np.append(0, np.cumsum(widths))
+        # Skipping from one passage into the next costs more than any alignment scores.
+        gaps = np.arange(len(owner)) * GAP - owner * MATCH * sizes.max(initial=0)
+        row, best = np.zeros((2, len(owner)), np.int64)
+        for step in range(sizes.max(initial=0)):
+            going = np.count_nonzero(sizes > step)
+            end = edges[going]
+            same = held[:end] == np.repeat(item_words[item_first[pairs[:going]] + step], widths[:going])
+            diagonal = row[: end - 1] + np.where(same[1:], MATCH, MISMATCH)
+            row = np.maximum(row[:end] + GAP, 0)
+            np.maximum(row[1:], diagonal, out=row[1:])
+            row[edges[:going]] = 0
+            row = np.maximum.accumulate(row - gaps[:end]) + gaps[:end]
+            np.maximum(best[:end], row, out=best[:end])
+        scores[pairs] = np.maximum.reduceat(best, edges[:-1])
+    return scores

@@ -1,7 +1,8 @@
-"""Find benchmark items in training documents, also where they were edited: rare seeds, then local alignment.
+"""Find benchmark items in training documents, also where they were edited: n-gram seeds, then local alignment.
 
-Words are compared in lower case and without punctuation. The corpus is read but never shuffled: a filter of fixed
-size lets only the n-grams that a benchmark may have leave a task, and only seeded passages are aligned.
+Words are compared in lower case and without punctuation. A filter of fixed size lets only the n-grams that a
+benchmark may have leave a task, and only seeded passages are aligned. The corpus is shuffled only where the seeded
+places, or the findings, are too many to broadcast.
 """
 
 from collections.abc import Callable
@@ -22,8 +23,6 @@ from featurequery.plans.staging import Staged, stage, stage_table
 # The filter has this many bits per n-gram, up to 32 MB. Beyond that it only lets more pass on to the exact join.
 _FILTER_BITS_PER_GRAM = 512
 _MOST_FILTER_BITS = 1 << 28
-# However small the corpus, a run in this many documents more than usual for its item is still rare.
-_ALWAYS_RARE = 10
 
 
 def find_leaks(
@@ -33,7 +32,6 @@ def find_leaks(
     sure_words: int = 13,
     least_words: int = 6,
     seed_words: int = 3,
-    rare_share: float = 1e-4,
 ) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` of the items ``(item_id, text)`` that each document's ``text`` holds.
 
@@ -43,25 +41,20 @@ def find_leaks(
     It never counts below the score of ``least_words`` words, so shorter items, like null and empty ones, match
     nothing. ``leaks`` has each item's best alignment, the most similar first and then by ``item_id``.
 
-    Seeds are runs of ``seed_words`` words. One is rare if the documents that have it exceed those that have its
-    item's median run by at most ``rare_share`` of all. So an item keeps at least half of its runs however often it
-    has leaked. The verdict depends on the text alone, and a null text is clean. Repeated items count once.
+    Every run of ``seed_words`` words of an item is a seed, however many documents have it, since a frequent run may
+    be a leak that was often copied. A passage that keeps no such run intact is not aligned. The verdict depends on
+    the text alone, and a null text is clean. Repeated items count once.
     """
     # Findings are filed under a hash of the text. The id only lets a join spread the copies of one text over tasks.
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").dropna(subset="text")
     items = stage_table(_items(benchmark, least_words))
-    seeds = _rare_seeds(texts, items.rows, seed_words, rare_share)
-    passages = _seeded_passages(texts, seeds, seed_words)
+    passages = _seeded_passages(texts, _seeds(items.rows, seed_words), seed_words)
 
-    aligned = _aligned(lookup_join(passages, items, ["item"]))
     needed = F.greatest(F.least(threshold * F.col("n_words"), F.lit(sure_words)), F.lit(least_words))
+    aligned = _aligned(lookup_join(passages, items, ["item"]).withColumn("least_score", alignment.MATCH * needed))
     similarity = f"score / ({alignment.MATCH} * n_words)"
     leak = f"struct(item_id, {similarity} AS similarity, offset + start AS start, offset + end AS end)"
-    best = (
-        aligned.where(F.col("score") >= alignment.MATCH * needed)
-        .groupBy("version", "item")
-        .agg(F.expr(f"min_by({leak}, struct(-score, offset + start)) AS leak"))
-    )
+    best = aligned.groupBy("version", "item").agg(F.expr(f"min_by({leak}, struct(-score, offset + start)) AS leak"))
     ranked = F.sort_array(F.collect_list(F.expr("struct(-leak.similarity AS rank, leak)")))
     found = stage(best.groupBy("version").agg(ranked["leak"].alias("leaks")))
 
@@ -84,8 +77,8 @@ def _items(benchmark: DataFrame, least_words: int) -> DataFrame:
     return usable.withColumn("item", F.xxhash64("item_id", "item_text"))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, width: int, rare_share: float) -> Staged:
-    """``(gram, item, before, n_words)``: each rare run of an item, and how many of the item's words come before it."""
+def _seeds(items: DataFrame, width: int) -> Staged:
+    """``(gram, item, before, n_words)``: each run of an item, and how many of the item's words come before it."""
 
     def runs(batch: pa.RecordBatch) -> dict:
         row, position, gram = words.split(batch["text"]).grams(width)
@@ -93,21 +86,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, width: int, rare_share: floa
         return {"gram": gram.view(np.int64), "before": position} | of_item
 
     spelled = items.selectExpr("item", "n_words", "item_text AS text")
-    grams = stage(map_texts(spelled, runs, "gram BIGINT, before BIGINT, item BIGINT, n_words BIGINT"))
-    hits = _gram_finder(grams, width)
-
-    def count(batch: pa.RecordBatch) -> dict:
-        found = hits(batch["text"])
-        _, once = np.unique(words.combine(found.fingerprint, found.row), return_index=True)
-        gram, holders = np.unique(found.fingerprint[once], return_counts=True)
-        return {"gram": gram.view(np.int64), "n": holders}
-
-    frequencies = map_texts(texts, count, "gram BIGINT, n BIGINT").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = lookup_join(grams.rows, stage(frequencies), ["gram"], "left").fillna(0, ["n"])
-    medians = counted.groupBy("item").agg(F.median("n").alias("median"))
-    margin = max(rare_share * texts.count(), _ALWAYS_RARE)
-    rare = counted.join(medians, "item").where(F.col("n") <= F.col("median") + margin)
-    return stage(rare.select(*grams.rows.columns))
+    return stage(map_texts(spelled, runs, "gram BIGINT, before BIGINT, item BIGINT, n_words BIGINT"))
 
 
 def _gram_finder(grams: Staged, width: int) -> Callable[[pa.Array], words.Grams]:
@@ -157,14 +136,20 @@ def _seeded_passages(texts: DataFrame, seeds: Staged, width: int) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    def kernel(passages: pa.Array, items: pa.Array) -> dict:
+    """The pairs that reach their ``least_score``, with their alignment. Most do not, and need no span."""
+
+    def kernel(passages: pa.Array, items: pa.Array, least_scores: pa.Array) -> dict:
         @cache
         def align(*texts: str) -> alignment.Alignment:
             numbers: dict[str, int] = {}
             coded = ([numbers.setdefault(word, len(numbers)) for word in text.split(" ")] for text in texts)
             return alignment.align(*map(np.array, coded))
 
-        found = np.array(list(map(align, items.to_pylist(), passages.to_pylist())), np.int64).reshape(-1, 3)
+        scores = alignment.best_scores(words.split(items), words.split(passages))
+        found = np.zeros((len(scores), 3), np.int64)
+        for pair in np.flatnonzero(scores >= least_scores.to_numpy()):
+            found[pair] = align(items[pair].as_py(), passages[pair].as_py())
         return dict(zip(alignment.Alignment._fields, found.T))
 
-    return with_fields(pairs, kernel, dict.fromkeys(alignment.Alignment._fields, "BIGINT"), "text", "item_text")
+    fields = dict.fromkeys(alignment.Alignment._fields, "BIGINT")
+    return with_fields(pairs, kernel, fields, "text", "item_text", "least_score").where("score >= least_score")

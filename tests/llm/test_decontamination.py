@@ -1,11 +1,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featurequery.llm import alignment, jobs
 from featurequery.llm.decontamination import find_leaks
+from featurequery.llm.words import split
 from tests.llm.texts import documents, edited, prose, with_clashes
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
@@ -32,6 +34,13 @@ def test_alignment_has_the_textbook_score_and_a_span_that_reaches_it(item, passa
     assert score == best_score(item, passage) == best_score(item, passage[start:end])
 
 
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), max_size=8), st.sampled_from([1, 500]))
+@settings(deadline=None, max_examples=100)
+def test_pairs_that_are_scored_together_have_their_textbook_scores(pairs, repeats):
+    sides = (pa.array([" ".join(map(str, pair[side])) for pair in pairs] * repeats, pa.string()) for side in (0, 1))
+    assert alignment.best_scores(*map(split, sides)).tolist() == [best_score(*pair) for pair in pairs] * repeats
+
+
 def test_exact_edited_and_partial_copies(spark, either_plan):
     item, long_item, before, after = prose("item", 20), prose("long item", 90), prose(1, 30), prose(2, 30)
     leaked = [
@@ -52,12 +61,37 @@ def test_exact_edited_and_partial_copies(spark, either_plan):
     assert leaks[5] == [(0, 1.0, 60_140, 60_160), (1, 1.0, 60_000, 60_090)]
 
 
-def test_an_item_that_most_documents_have_is_still_found_and_a_stock_phrase_is_no_seed(spark):
+def test_a_frequent_item_or_long_part_of_one_is_a_leak_and_a_short_stock_phrase_is_not(spark):
     phrase = prose("phrase", 14)
     popular, other = prose("popular", 20), prose("other", 40) + phrase
     texts = [prose(n, 10) + (popular if n % 3 else phrase) for n in range(90)] + [other]
-    found = find_leaks(documents(spark, texts), items(spark, [popular, other])).collect()
-    assert {row.doc_id for row in found if not row.contaminated} == set(range(0, 90, 3))
+    stock = [prose(n, 10) + phrase[:12] for n in range(30)]
+    found = find_leaks(documents(spark, texts + stock), items(spark, [popular, other])).collect()
+    expected = [[0] if n % 3 else [1] for n in range(91)] + [[]] * 30
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == dict(enumerate(expected))
+
+
+def test_edited_and_partial_leaks_are_found_in_a_thousand_exact_or_near_copies(spark):
+    # The items and their corrupted copies are made up for the test.
+    def one_run_left(item):
+        return item[:1] + edited(item[1:], 3)
+
+    kinds = [
+        (20, lambda item: edited(item, 4), (26 / 40, 30, 49)),
+        (90, lambda item: item[40:53], (26 / 180, 30, 43)),
+        (21, one_run_left, (24 / 42, 30, 51)),
+    ]
+    benchmark, texts, expected = [], [], []
+    for near in (False, True):
+        for size, leak, found in kinds:
+            item_id = len(benchmark)
+            benchmark.append(prose(f"item {item_id}", size))
+            text = prose(f"page {item_id}", 30) + leak(benchmark[-1])
+            texts += [text + prose(n if near else 0, 2) for n in range(1000)]
+            expected += [[(item_id, *found)]] * 1000
+    judged = find_leaks(documents(spark, texts), items(spark, benchmark)).collect()
+    assert sum(row.contaminated for row in judged) == 6000
+    assert {row.doc_id: [tuple(leak) for leak in row.leaks] for row in judged} == dict(enumerate(expected))
 
 
 def test_no_documents_and_no_items(spark):
