@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featurequery.llm.batches import attach
 from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import stage, stage_table
+from featurequery.plans.staging import Staged, stage, stage_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -27,13 +27,12 @@ class Mining:
     Its tokens must occur together in ``support_share`` of the blocked URLs and in ``least_support`` of them, and
     ``confidence`` of all labelled URLs that have them must be blocked. FP-growth lists every subset of a frequent
     basket, so URLs with more than ``basket_tokens`` frequent tokens are mined apart, one length of rule at a time.
-    That number changes only the plan, and never the rules.
+    That number changes only the plan, and never the rules, which may have any number of tokens.
     """
 
     support_share: float = 0.005
     least_support: int = 3
     confidence: float = 0.95
-    rule_tokens: int = 3
     basket_tokens: int = 10
 
 
@@ -99,18 +98,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     figures = (F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        tested = _matches(staged.rows.select("blocked", "held"), candidates).groupBy("tokens").agg(*figures)
-        return tested.where((F.col("support") >= support) & (F.col("confidence") >= mining.confidence))
+    def supported(candidates: DataFrame) -> DataFrame:
+        holders = _matches(staged.rows.select("blocked", "held"), candidates).groupBy("tokens")
+        return holders.agg(*figures, F.expr("count_if(NOT blocked) AS allowed")).where(F.col("support") >= support)
 
     held = staged.rows.select("url", "blocked", F.explode("held").alias("token"))
     frequent = stage(held.groupBy("token").agg(*figures).where(F.col("support") >= support))
     by_url = lookup_join(held.where("blocked"), frequent, ["token"]).groupBy("url")
-    itemsets = list(_itemsets(by_url.agg(F.collect_list("token").alias("held")), support, mining, confirmed))
+    itemsets = list(_itemsets(by_url.agg(F.collect_list("token").alias("held")), support, mining, supported))
     if not itemsets:
         return labelled.sparkSession.createDataFrame([], _RULES_DDL)
 
-    rules = stage(confirmed(stage(union_all(itemsets).distinct()).rows)).rows
+    tested = supported(stage(union_all(itemsets).distinct()).rows)
+    rules = stage(tested.where(F.col("confidence") >= mining.confidence).drop("allowed")).rows
     longer = _matches(rules.selectExpr("tokens AS held"), rules).where("size(held) > size(tokens)")
     return rules.join(longer.selectExpr("held AS tokens"), "tokens", "left_anti")
 
@@ -128,7 +128,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _itemsets(
-    baskets: DataFrame, support: int, mining: Mining, confirmed: Callable[[DataFrame], DataFrame]
+    baskets: DataFrame, support: int, mining: Mining, supported: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
     """The sorted ``tokens`` of every set that is ``held`` by ``support`` baskets and may be a shortest rule.
 
@@ -142,23 +142,43 @@ def _itemsets(
     if n_short >= support - conceded:
         growth = FPGrowth(itemsCol="held", minSupport=(support - conceded - 0.5) / n_short)
         found = growth.fit(staged.rows.where(f"NOT {is_long}")).freqItemsets
-        yield found.where(F.size("items") <= mining.rule_tokens).select(F.sort_array("items").alias("tokens"))
+        yield found.select(F.sort_array("items").alias("tokens"))
     if n_long > conceded:
-        yield from _itemsets_by_length(staged.rows.where(is_long), conceded + 1, mining.rule_tokens, confirmed)
+        yield from _itemsets_by_length(staged.rows.where(is_long), conceded + 1, mining.confidence, supported)
 
 
 def _itemsets_by_length(
-    baskets: DataFrame, support: int, longest: int, confirmed: Callable[[DataFrame], DataFrame]
+    baskets: DataFrame, support: int, confidence: float, supported: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
-    """Frequent sets, each grown by one token from a set that is not yet a rule (Agrawal and Srikant, 1994)."""
-    stems = baskets.withColumn("tokens", F.array().cast("ARRAY<STRING>"))
-    for length in range(1, longest + 1):
+    """Frequent sets, each grown by one token from a set that is not yet a rule (Agrawal and Srikant, 1994).
+
+    They grow until none is left that could be part of a shortest rule.
+    """
+    stems, growing = baskets.withColumn("tokens", F.array().cast("ARRAY<STRING>")), None
+    while True:
         later = stems.select("tokens", F.explode("held").alias("token")).where("forall(tokens, own -> own < token)")
         counted = later.groupBy(F.concat("tokens", F.array("token")).alias("tokens")).count()
-        level = stage(counted.where(F.col("count") >= support).select("tokens")).rows
-        yield level
-        if length < longest:
-            stems = _matches(baskets, stage(level.join(confirmed(level), "tokens", "left_anti")).rows)
+        level = stage(counted.where(F.col("count") >= support).select("tokens"))
+        if not level.count:
+            return
+        yield level.rows
+        unsure = supported(level.rows).where(F.col("confidence") < confidence).select("tokens", "allowed")
+        growing = stage(unsure if growing is None else _without_idle_tokens(unsure, growing))
+        if not growing.count:
+            return
+        stems = _matches(baskets, growing.rows.select("tokens"))
+
+
+def _without_idle_tokens(sets: DataFrame, shorter: Staged) -> DataFrame:
+    """The ``(tokens, allowed)`` that, less any one token, are a set of ``shorter`` which more allowed URLs hold.
+
+    A token that keeps no allowed URL out of a set keeps none out of a larger one. A rule that contains the set
+    would be a rule without that token too, so tokens that always go together need not be combined.
+    """
+    less_one = "explode(transform(tokens, token -> array_remove(tokens, token))) AS tokens"
+    parts = sets.selectExpr("struct(tokens, allowed) AS whole", less_one)
+    narrowed = lookup_join(parts, shorter, ["tokens"]).where("whole.allowed < allowed").groupBy("whole").count()
+    return narrowed.where(F.col("count") == F.size("whole.tokens")).select("whole.*")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

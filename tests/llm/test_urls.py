@@ -47,7 +47,7 @@ def examples_and_rules(sizes):
         blocked = {"a", "b"} <= held or ("c" in held and rng.random() < 0.97) or rng.random() < 0.05
         examples.append((held, f"http://{number}/{'/'.join(held)}", blocked))
     good = {}
-    for rule in (rule for size in (1, 2, 3) for rule in combinations("abcdefg", size)):
+    for rule in (rule for size in range(1, 8) for rule in combinations("abcdefg", size)):
         labels = [blocked for held, _, blocked in examples if held >= set(rule)]
         if sum(labels) >= max(10, 0.9 * len(labels)) and not any(set(shorter) < set(rule) for shorter in good):
             good[rule] = (sum(labels), sum(labels) / len(labels))
@@ -84,6 +84,14 @@ def test_a_rule_needs_no_support_from_short_urls_or_may_share_it_with_long_ones(
     assert_same_rows(rules.collect(), [(["path:a", "path:b", "path:c"], 4, 1.0), (["path:x", "path:y"], 4, 1.0)])
 
 
+@pytest.mark.parametrize(("needed", "fillers"), [("abcde", 0), ("abcd", 40)])
+def test_a_rule_has_as_many_tokens_as_it_needs_in_short_and_in_long_urls(spark, needed, fillers):
+    held = [needed] * 3 + list(combinations(needed, len(needed) - 1))
+    rows = [(f"http://{n}/{'/'.join([*own, *prose(0, fillers)])}", own == needed) for n, own in enumerate(held)]
+    rules = urls.mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert_same_rows(rules.collect(), [([f"path:{token}" for token in needed], 3, 1.0)])
+
+
 def test_many_tokens_that_always_go_together_do_not_explode(spark):
     labelled = spark.createDataFrame([(f"http://x/{'/'.join(prose(0, 60))}/{n}", True) for n in range(20)], LABELLED)
     expected = [["host:x"], *([f"path:{word}"] for word in prose(0, 60))]
