@@ -1,6 +1,7 @@
 """The licence texts and notices that a scan knows unless it is given others, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 # The published wording of the short licences, and of the standard notices of the long ones.
@@ -59,10 +60,35 @@ _APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at
 """
+_APACHE_NOTICE_END = """
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.
+"""
 _GPL_NOTICE = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
+_GPL_NOTICE_END = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+
+You should have received a copy of the {name} along with this program. If not, {source}.
+"""
+_GPL_SOURCES = [
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "write to the Free Software Foundation, Inc., 51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+]
+_GNU = {
+    "GPL-2.0": {"name": "GNU General Public License", "version": 2},
+    "GPL-3.0": {"name": "GNU General Public License", "version": 3},
+    "LGPL-3.0": {"name": "GNU Lesser General Public License", "version": 3},
+    "AGPL-3.0": {"name": "GNU Affero General Public License", "version": 3},
+}
 _MPL_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -75,13 +101,13 @@ TEXTS = {
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Apache-2.0": _APACHE_NOTICE,
-    "GPL-2.0": _GPL_NOTICE.format(name="GNU General Public License", version=2),
-    "GPL-3.0": _GPL_NOTICE.format(name="GNU General Public License", version=3),
-    "LGPL-3.0": _GPL_NOTICE.format(name="GNU Lesser General Public License", version=3),
-    "AGPL-3.0": _GPL_NOTICE.format(name="GNU Affero General Public License", version=3),
+    **{identifier: _GPL_NOTICE.format(**fields) for identifier, fields in _GNU.items()},
     "MPL-2.0": _MPL_NOTICE,
 }
 
+# What follows this line in a long licence only says how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # What licences are called in titles and in one-line statements, besides their identifiers.
 _NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],
@@ -113,6 +139,8 @@ def wordings() -> Iterator[tuple[str, str]]:
     """An identifier and a text for each licence, with and without its title, and for each statement that names it."""
     yield RESERVED, "All rights reserved."
     yield "BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE_OF_ONE_AUTHOR)
+    yield from _complete_notices()
+    yield from _published_texts()
     for identifier, names in (_NAMES | _creative_commons()).items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield identifier, f"License: {identifier}"
@@ -123,6 +151,27 @@ def wordings() -> Iterator[tuple[str, str]]:
                 yield identifier, title + TEXTS[identifier]
 
 
+def _complete_notices() -> Iterator[tuple[str, str]]:
+    yield "Apache-2.0", _APACHE_NOTICE + _APACHE_NOTICE_END
+    for (identifier, fields), source in product(_GNU.items(), _GPL_SOURCES):
+        yield identifier, (_GPL_NOTICE + _GPL_NOTICE_END).format(**fields, source=source)
+
+
+def _published_texts() -> Iterator[tuple[str, str]]:
+    """Each ``license_texts/<identifier>.txt``, with and without its appendix."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+    for identifier, text in sorted(texts.items()):
+        yield identifier, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield identifier, terms
+            yield identifier, terms + end
+    yield "Unlicense", texts["Unlicense"].partition("For more information")[0]
+    # The LGPL only adds permissions to the GPL, so the two often come as one file.
+    yield "LGPL-3.0", f"{texts['LGPL-3.0']}\n{texts['GPL-3.0']}"
+
+
 def _creative_commons() -> dict[str, list[str]]:
     names = {}
     for commerce, sharing, version in product([[], ["NC"]], [[], ["SA"], ["ND"]], ["3.0", "4.0"]):

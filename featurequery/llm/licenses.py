@@ -38,7 +38,7 @@ AROUND_HOLDERS = {
 
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*"
 # A sign, a year or standing alone tells a copyright line from licence text that wraps before the word "copyright".
-_MARKED = r"copyright[ :]*(?:\(c\)|©|[0-9]{4}|[<\[]y)|©|\(c\) *[0-9]{4}"
+_MARKED = r"copyright[ :]*(?:\(c\)|©|[0-9]{4}|[<\[{]y)|©|\(c\) *[0-9]{4}"
 _ALONE = r"(?<=\A|\n\r?\n)copyright [^\n]{1,120}(?=\n\r?\n)"
 COPYRIGHT_LINE = rf"{_LINE_START}(?:{_MARKED}|{_ALONE})[^\n]*"
 RESERVATION = r"all rights reserved"
