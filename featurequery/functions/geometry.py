@@ -21,6 +21,7 @@ from featurequery.functions.sqltext import double, let, lookup
 PARTS_DDL = "ARRAY<ARRAY<ARRAY<DOUBLE>>>"
 MEMBERS_DDL = f"ARRAY<STRUCT<type: STRING, depth: INT, dim: INT, parts: {PARTS_DDL}>>"
 GEOMETRY_DDL = f"STRUCT<type: STRING, xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE, members: {MEMBERS_DDL}>"
+EDGE_DDL = "STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE>"
 NO_PARTS = f"CAST(array() AS {PARTS_DDL})"
 EXTENT = ("xmin", "ymin", "xmax", "ymax")
 
@@ -105,14 +106,24 @@ def envelope(geometry: str, margin: str = "0") -> str:
     return f"IF({xmin} IS NULL, NULL, {box})"
 
 
-def segments(geometry: str) -> str:
-    """An array with a LineString for each segment of the lines and rings."""
+def edges(geometry: str) -> str:
+    """An array with the two ends ``(x1, y1, x2, y2)`` of each segment of the lines and rings."""
     shifted = ", ".join(f"slice(xy, {start}, size(xy) - 3)" for start in (1, 2, 3, 4))
     of_path = f"filter(arrays_zip({shifted}), (s, i) -> (i & 1) = 0)"
-    ends = f"flatten(transform(flatten({parts_of(geometry, 1)}), xy -> {of_path}))"
-    members = "array(" + member("'LineString'", "0", "array(array(array(s.`0`, s.`1`, s.`2`, s.`3`)))") + ")"
-    line = with_extent("'LineString'", members, "array(s.`0`, s.`2`)", "array(s.`1`, s.`3`)")
-    return f"transform({ends}, s -> {line})"
+    return f"CAST(flatten(transform(flatten({parts_of(geometry, 1)}), xy -> {of_path})) AS ARRAY<{EDGE_DDL}>)"
+
+
+def segments(geometry: str) -> str:
+    """An array with a LineString for each segment of the lines and rings."""
+    members = "array(" + member("'LineString'", "0", "array(array(array(s.x1, s.y1, s.x2, s.y2)))") + ")"
+    line = with_extent("'LineString'", members, "array(s.x1, s.x2)", "array(s.y1, s.y2)")
+    return f"transform({edges(geometry)}, s -> {line})"
+
+
+def ends(line: str) -> str:
+    """The edge from the first to the last position of a LineString; null if it is empty or of another type."""
+    numbers = (f"element_at({line}.members[0].parts[0][0], {place})" for place in (1, 2, -2, -1))
+    return f"IF({line}.type = 'LineString' AND {is_usable(line)}, CAST(({', '.join(numbers)}) AS {EDGE_DDL}), NULL)"
 
 
 def is_usable(geometry: str) -> str:

@@ -7,7 +7,7 @@ precision. Ring direction does not matter.
 import math
 
 from featurequery.functions import geometry
-from featurequery.functions.sqltext import double, let
+from featurequery.functions.sqltext import all_of, double, let
 
 # Terms for a segment ``s`` from (x1, y1) to (x2, y2) of a path that starts at (x0, y0).
 _X1, _Y1, _X2, _Y2, _X0, _Y0 = (f"s.`{n}`" for n in range(6))
@@ -88,6 +88,27 @@ def segment_distance(x: str, y: str, x1: str, y1: str, x2: str, y2: str) -> str:
                     ELSE abs({px} * {dy} - {py} * {dx}) / hypot({dx}, {dy}) END"""
 
 
+def edge_distance(a: str, b: str) -> str:
+    """The least distance between two edges ``(x1, y1, x2, y2)``, which may have no length; 0 if they cross.
+
+    It is right but for rounding from about 1e-150 to 1e150. It has hardly any branches, so that Spark computes
+    each repeated term once and the generated code stays small enough to be compiled.
+    """
+    squares, crossing = [], []
+    for own, other in ((a, b), (b, a)):
+        dx, dy, sides = f"({own}.x2 - {own}.x1)", f"({own}.y2 - {own}.y1)", []
+        for end in "12":
+            px, py = f"({other}.x{end} - {own}.x1)", f"({other}.y{end} - {own}.y1)"
+            share = f"({px} * {dx} + {py} * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)"
+            along = f"least(greatest({share}, 0), 1)"
+            squares.append(squared_distance(px, py, f"{along} * {dx}", f"{along} * {dy}"))
+            sides.append(f"sign({px} * {dy} - {py} * {dx})")
+        crossing.append(f"{' * '.join(sides)} <= 0")
+        # The signs cannot tell edges on one line apart, but their extents can.
+        crossing += [f"least({own}.{v}1, {own}.{v}2) <= greatest({other}.{v}1, {other}.{v}2)" for v in "xy"]
+    return f"(sqrt(least({', '.join(squares)})) * IF({all_of(*crossing)}, 0, 1))"
+
+
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     return f"(({x1} - {x2}) * ({x1} - {x2}) + ({y1} - {y2}) * ({y1} - {y2}))"
 

@@ -85,25 +85,48 @@ def parcel_road_access(spark: SparkSession, data_dir: str, reach: float = 0.001,
     """Give every parcel, with SQL, the number of roads within reach, the nearest one and its distance.
 
     A parcel without any has no road access. Of equally near roads the lowest id wins. Roads take part as single
-    segments, so a long highway costs a parcel no more than a street does.
+    segments, so a long highway costs a parcel no more than a street does. Their distance to a parcel's edges is
+    worked out in the JVM. Only a segment within the parcel's extent can lie on its surface without meeting an edge,
+    so only there is its start ``(x, y)`` measured against the whole parcel too.
     """
+    # Ahead of a plain ``explode``, Spark would compute each array twice more to see whether it is null or empty.
     statement = """
         WITH p AS (
-            SELECT parcel_id, geometry, surroundings, explode(cells) AS cell
+            SELECT * EXCEPT (cells), explode_outer(cells) AS cell
             FROM (SELECT *, ST_Cells(surroundings, :size) AS cells
-                  FROM (SELECT *, ST_Expand(geometry, :reach + :rounding) AS surroundings FROM parcel_shapes))),
+                  FROM (SELECT parcel_id, geometry.xmin, geometry.ymin, geometry.xmax, geometry.ymax,
+                               ST_Edges(geometry) AS edges, ST_Expand(geometry, :reach + :rounding) AS surroundings
+                        FROM parcel_shapes))),
         road_segments AS (
-            SELECT road_id, explode(segments) AS segment
+            SELECT road_id, explode_outer(segments) AS segment
             FROM (SELECT road_id, ST_Segments(geometry) AS segments FROM road_shapes)),
         s AS (
-            SELECT road_id, segment, explode(cells) AS cell
-            FROM (SELECT *, ST_Cells(segment, :size) AS cells FROM road_segments)),
+            SELECT road_id, segment, ends, explode_outer(cells) AS cell
+            FROM (SELECT *, ST_Ends(segment) AS ends, ST_Cells(segment, :size) AS cells FROM road_segments)),
         candidates AS (
-            SELECT parcel_id, road_id, ST_Distance(geometry, segment) AS gap
-            FROM p JOIN s ON p.cell = s.cell AND p.cell = ST_SharedCell(surroundings, segment, :size)),
+            SELECT parcel_id, road_id, segment, ends, enclosed, explode_outer(edges) AS edge
+            FROM (SELECT *, xmin <= segment.xmin AND segment.xmax <= xmax
+                            AND ymin <= segment.ymin AND segment.ymax <= ymax AS enclosed
+                  FROM p JOIN s ON p.cell = s.cell AND p.cell = ST_SharedCell(surroundings, segment, :size))),
+        to_edges AS (
+            SELECT parcel_id, road_id, IF(enclosed, ends.x1, NULL) AS x, IF(enclosed, ends.y1, NULL) AS y,
+                   ST_EdgeDistance(edge, ends) AS gap, enclosed
+            FROM candidates
+            WHERE enclosed OR :reach >= greatest(
+                least(edge.x1, edge.x2) - segment.xmax, segment.xmin - greatest(edge.x1, edge.x2),
+                least(edge.y1, edge.y2) - segment.ymax, segment.ymin - greatest(edge.y1, edge.y2))),
+        to_outline AS (
+            SELECT parcel_id, road_id, x, y, min(gap) AS gap, bool_or(enclosed) AND min(gap) > 0 AS unsettled
+            FROM to_edges GROUP BY parcel_id, road_id, x, y),
+        to_surface AS (
+            SELECT parcel_id, road_id, gap FROM to_outline WHERE NOT unsettled AND gap <= :reach
+            UNION ALL
+            SELECT parcel_id, road_id, least(gap, ST_Distance(geometry, ST_Point(x, y)))
+            FROM to_outline JOIN parcel_shapes USING (parcel_id) WHERE unsettled
+            DISTRIBUTE BY parcel_id),
         near AS (
             SELECT parcel_id, road_id, min(gap) AS distance, min(min(gap)) OVER (PARTITION BY parcel_id) AS least
-            FROM candidates GROUP BY parcel_id, road_id),
+            FROM to_surface GROUP BY parcel_id, road_id),
         access AS (
             SELECT parcel_id, count(*) AS n_roads, min(distance) AS distance,
                    min(road_id) FILTER (WHERE distance <= least + :rounding) AS road_id

@@ -4,6 +4,7 @@ Predicates, clipped lengths and areas, unions, buffers and validity are all read
 Throughout, ``pq`` is the segment at hand and ``uv`` the one that meets it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,18 +44,18 @@ class Pieces(NamedTuple):
 
 def contacts(a: Segments, b: Segments) -> tuple[np.ndarray, np.ndarray]:
     """The indices of all pairs of segments that share a point."""
-    i, j = box_pairs(a.group, a.box(), b.group, b.box())
-    reaches = _straddles(a.start[i], a.end[i], b.start[j], b.end[j])
-    i, j = i[reaches], j[reaches]
-    reaches = _straddles(b.start[j], b.end[j], a.start[i], a.end[i])
-    return i[reaches], j[reaches]
+    found = []
+    for i, j in _box_pair_batches(a.group, a.box(), b.group, b.box()):
+        reaches = _straddles(a.start[i], a.end[i], b.start[j], b.end[j])
+        i, j = i[reaches], j[reaches]
+        reaches = _straddles(b.start[j], b.end[j], a.start[i], a.end[i])
+        found.append([i[reaches], j[reaches]])
+    return tuple(np.concatenate(found, axis=1))
 
 
 def box_pairs(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the boxes of one group that share a point, found by a sweep along y."""
-    i, j = _starting_within(a_group, a, b_group, b, "left")
-    more_j, more_i = _starting_within(b_group, b, a_group, a, "right")
-    return np.append(i, more_i), np.append(j, more_j)
+    return tuple(np.concatenate(list(_box_pair_batches(a_group, a, b_group, b)), axis=1))
 
 
 def ray_hits(probes: Segments, rings: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,28 +63,17 @@ def ray_hits(probes: Segments, rings: Segments) -> tuple[np.ndarray, np.ndarray,
 
     Returns the probe, the ring segment and, for each of the two rays, what it adds to the winding number.
     """
-    x, y = probes.start.real, probes.start.imag
-    i, j = box_pairs(probes.group, np.array([x, y, np.full_like(x, np.inf), y]), rings.group, rings.box())
-    p, q, u, v = probes.start[i], probes.end[i], rings.start[j], rings.end[j]
-    # A ray starts at p, moved a hair toward q and then a far smaller step aside. Each move settles remaining ties.
-    side = np.sign(exact.determinant(u, v, p))
-    on_line = side == 0
-    side[on_line] = np.sign(exact.determinant(u[on_line], v[on_line], q[on_line]))
-    turns = []
-    for hand in (1, -1):
-        raised = (q.imag > p.imag) | ((q.imag == p.imag) & (hand * q.real >= hand * p.real))
-        u_below, v_below = ((end.imag < p.imag) | (raised & (end.imag == p.imag)) for end in (u, v))
-        upward = u_below.astype(int) - v_below
-        beside = np.where(side == 0, np.where((u < v) == (p < q), hand, -hand), side)
-        turns.append(upward * (upward == beside) * (rings.dim[j] == 2))
-    return i, j, np.array(turns)
+    i, j = box_pairs(probes.group, _ray_boxes(probes), rings.group, rings.box())
+    return i, j, _turns(probes, rings, i, j)
 
 
 def windings(probes: Segments, rings: Segments, weight: np.ndarray | None = None) -> np.ndarray:
-    """The winding numbers left and right of where each probe sets out."""
-    i, j, turns = ray_hits(probes, rings)
-    weighted = turns if weight is None else turns * weight[j]
-    return np.array([np.bincount(i, side, len(probes.start)) for side in weighted]).astype(np.int64)
+    """The winding numbers left and right of where each probe sets out. Hits are summed as they come, not kept."""
+    totals = np.zeros((2, len(probes.start)), np.int64)
+    for i, j in _box_pair_batches(probes.group, _ray_boxes(probes), rings.group, rings.box()):
+        for total, turns in zip(totals, _turns(probes, rings, i, j)):
+            np.add.at(total, i, turns if weight is None else turns * weight[j])
+    return totals
 
 
 def split(
@@ -131,6 +121,28 @@ def split(
     return _accumulate([outset, *steps], segments)
 
 
+def _ray_boxes(probes: Segments) -> np.ndarray:
+    x, y = probes.start.real, probes.start.imag
+    return np.array([x, y, np.full_like(x, np.inf), y])
+
+
+def _turns(probes: Segments, rings: Segments, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """What the ring segments ``j`` add to the winding numbers left and right of the probes ``i``."""
+    p, q, u, v = probes.start[i], probes.end[i], rings.start[j], rings.end[j]
+    # A ray starts at p, moved a hair toward q and then a far smaller step aside. Each move settles remaining ties.
+    side = np.sign(exact.determinant(u, v, p))
+    on_line = side == 0
+    side[on_line] = np.sign(exact.determinant(u[on_line], v[on_line], q[on_line]))
+    turns = []
+    for hand in (1, -1):
+        raised = (q.imag > p.imag) | ((q.imag == p.imag) & (hand * q.real >= hand * p.real))
+        u_below, v_below = ((end.imag < p.imag) | (raised & (end.imag == p.imag)) for end in (u, v))
+        upward = u_below.astype(int) - v_below
+        beside = np.where(side == 0, np.where((u < v) == (p < q), hand, -hand), side)
+        turns.append(upward * (upward == beside) * (rings.dim[j] == 2))
+    return np.array(turns)
+
+
 def _accumulate(batches: list[Pieces], segments: Segments) -> Pieces:
     """Order steps along their segments, merge those at one point, and turn their changes into running totals."""
     steps = Pieces(*(np.concatenate(column, axis=-1) for column in zip(*batches)))
@@ -158,13 +170,22 @@ def _straddles(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray) -> np
     return np.sign(exact.determinant(p, q, u)) * np.sign(exact.determinant(p, q, v)) <= 0
 
 
-def _starting_within(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray, side: str) -> np.ndarray:
+def _box_pair_batches(
+    a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`box_pairs` in batches of bounded size."""
+    yield from _starting_within(a_group, a, b_group, b, "left")
+    yield from ((i, j) for j, i in _starting_within(b_group, b, a_group, a, "right"))
+
+
+def _starting_within(
+    a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b: np.ndarray, side: str
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The meeting pairs in which the bottom of ``b`` lies within the height of ``a``."""
     bottoms = _sweep_key(b_group, b[1])
     order = np.argsort(bottoms)
     first = np.searchsorted(bottoms[order], _sweep_key(a_group, a[1]), side)
     counts = np.searchsorted(bottoms[order], _sweep_key(a_group, a[3]), "right") - first
-    found = []
     for window in slices(counts, _PAIRS_AT_ONCE):
         i, offset = expand(counts[window])
         i += window.start
@@ -172,8 +193,7 @@ def _starting_within(a_group: np.ndarray, a: np.ndarray, b_group: np.ndarray, b:
         meet = (a[0][i] <= b[2][j]) & (b[0][j] <= a[2][i])
         i, j = i[meet], j[meet]
         meet = (a[1][i] <= b[3][j]) & (b[1][j] <= a[3][i])
-        found.append([i[meet], j[meet]])
-    return np.concatenate(found, axis=1)
+        yield i[meet], j[meet]
 
 
 def _sweep_key(group: np.ndarray, y: np.ndarray) -> np.ndarray:

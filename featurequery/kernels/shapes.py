@@ -10,6 +10,8 @@ from featurequery.kernels.arrays import changes, expand, lists, slices
 from featurequery.kernels.segments import Paths, Segments, nest
 
 _PAIRS_AT_ONCE = 1 << 18
+# Tracing an offset curve takes kilobytes for each segment of its walk, so it is done for about this many at a time.
+_WALKED_AT_ONCE = 1 << 12
 _ARC_STEP = np.pi / 16
 # Bends up to this angle get a sharp corner, which is at most 0.03% too far out.
 _SLIGHT_BEND = 0.05
@@ -30,8 +32,12 @@ def buffer(paths: Paths, distance: np.ndarray) -> pa.Array:
     """
     segments = paths.segments(paths.row)
     walk = _closed_walks(segments.take((segments.dim == 2) | (distance[segments.group] > 0)))
-    curve = _offset_curve(_bridge_dents(walk, distance), distance)
-    return _to_parts(outline.trace(curve), len(distance))
+    walk, buffers = _bridge_dents(walk, distance), []
+    for rows in slices(np.bincount(walk.group, minlength=len(distance)), _WALKED_AT_ONCE):
+        some = walk.take(slice(*np.searchsorted(walk.group, [rows.start, rows.stop])))
+        curve = _offset_curve(some._replace(group=some.group - rows.start), distance[rows])
+        buffers.append(_to_parts(outline.trace(curve), rows.stop - rows.start))
+    return pa.concat_arrays(buffers)
 
 
 def is_valid(paths: Paths, rows: int) -> np.ndarray:

@@ -72,6 +72,8 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema:
         for batch in batches:
             for part in _slices(batch["text"]):
                 yield pa.record_batch(kernel(batch[part]))
+        # The worker may now stand idle beside busy ones, so what numpy has freed goes back to the system too.
+        pa.system_memory_pool().release_unused()
 
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(in_slices, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import settings
-from featurequery.kernels.arrays import changes
+from featurequery.kernels.arrays import changes, expand
 from featurequery.llm import words
 from featurequery.llm.automaton import SuffixAutomaton
 from featurequery.llm.batches import attach, map_texts, per_worker, with_fields
@@ -214,10 +214,13 @@ def _excerpt_windows(excerpts: pa.Array, width: int) -> words.Grams:
 def _listed(grams: words.Grams, listed: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per row, the positions of the grams whose fingerprint the row lists, and the places in the flattened lists."""
     keys = words.combine(listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy())
-    entries = pa.table({"key": keys, "entry": np.arange(len(keys))})
-    held = pa.table({"key": words.combine(grams.fingerprint, grams.row), "gram": np.arange(len(grams.row))})
-    pairs = held.join(entries, "key", join_type="inner", use_threads=False).sort_by("gram")
-    found, entry = grams.take(pairs["gram"].to_numpy()), pairs["entry"].to_numpy()
+    # Arrow's table join would do the same, but leaves hundreds of megabytes in a worker that calls it batch by batch.
+    order = np.argsort(keys)
+    begins = np.flatnonzero(changes(keys[order]))
+    places = pc.index_in(words.combine(grams.fingerprint, grams.row), value_set=pa.array(keys[order[begins]]))
+    held, place = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)), places.drop_null().to_numpy()
+    gram, step = expand(np.diff(begins, append=len(keys))[place])
+    found, entry = grams.take(held[gram]), order[begins[place[gram]] + step]
     firsts = np.flatnonzero(changes(found.row))
     return zip(found.row[firsts].tolist(), np.split(found.position, firsts[1:]), np.split(entry, firsts[1:]))
 

@@ -19,10 +19,10 @@ from featurequery.functions import geometry, raster
 from featurequery.operators import grid
 from featurequery.plans.columns import union_all
 from featurequery.plans.joins import lookup_join, pairing_join
-from featurequery.plans.staging import Staged, stage
+from featurequery.plans.staging import Staged, checkpoint, stage
 
-# In one grid a shape reaches at most three by three cells. Each takes a row with the cell, the extent and an id.
-_CELL_BYTES_PER_SHAPE = 9 * 88
+# In one grid a shape reaches at most three by three cells. Each takes a row with the cell, the extent and some keys.
+_CELL_BYTES_PER_SHAPE = 9 * 104
 
 
 class _Side(NamedTuple):
@@ -37,6 +37,13 @@ class _Side(NamedTuple):
     rule: str = "<="
 
 
+class _Wanted(NamedTuple):
+    """What a pair needs before its geometries are fetched: equal values in ``same``, and fitting ids and sizes."""
+
+    same: str | None = None
+    condition: str = "true"
+
+
 def between(a: DataFrame, b: DataFrame) -> DataFrame:
     """The candidates from two layers."""
     first, second = _file(a), _file(b)
@@ -44,11 +51,13 @@ def between(a: DataFrame, b: DataFrame) -> DataFrame:
     return screened(union_all(visits))
 
 
-def among(shapes: DataFrame) -> DataFrame:
-    """The candidates within one layer: each pair of different rows once, in either order."""
-    filed = _file(shapes)
-    pairs = union_all(_visits("a", filed, "b", filed, also_peers=True))
-    return screened(pairs.where("a.size < b.size OR a.id < b.id"))
+def among(shapes: DataFrame, same: str | None = None) -> DataFrame:
+    """The candidates within one layer: each pair of different rows once, in either order.
+
+    ``same`` names a column in which both must be equal.
+    """
+    filed, once = _file(shapes), _Wanted(same, "_a_size < _b_size OR _a_id < _b_id")
+    return screened(union_all(_visits("a", filed, "b", filed, also_peers=True, wanted=once)))
 
 
 def screened(pairs: DataFrame) -> DataFrame:
@@ -68,7 +77,12 @@ def _file(shapes: DataFrame) -> grid.Filed:
 
 
 def _visits(
-    guest_column: str, guests: grid.Filed, host_column: str, hosts: grid.Filed, also_peers: bool
+    guest_column: str,
+    guests: grid.Filed,
+    host_column: str,
+    hosts: grid.Filed,
+    also_peers: bool,
+    wanted: _Wanted = _Wanted(),
 ) -> Iterator[DataFrame]:
     """Pair guests with hosts in coarser grids and, with ``also_peers``, in their own grid."""
     for host_sizes in hosts.tiers():
@@ -79,32 +93,51 @@ def _visits(
             visited = _Side(host_column, hosts.only(host_sizes))
             # A cell has few hosts but may have any number of guests, so the guests are the side that is salted.
             only_guests_fit = visitors.shapes.fits_broadcast and not visited.shapes.fits_broadcast
-            yield _pair(visited, visitors) if only_guests_fit else _pair(visitors, visited)
+            yield _pair(visited, visitors, wanted) if only_guests_fit else _pair(visitors, visited, wanted)
 
 
-def _pair(large: _Side, other: _Side) -> DataFrame:
-    """Join on cells with only the extents of ``other``, then fetch its geometry for the pairs that remain."""
-    extent = ", ".join(f"{other.column}.item.geometry.{side}" for side in geometry.EXTENT)
-    extents = _cells(other).selectExpr(*grid.CELL, f"{other.column}.id AS _id", f"struct({extent}) AS _extent")
+def _pair(large: _Side, other: _Side, wanted: _Wanted) -> DataFrame:
+    """Join on cells with only the extents, then fetch the geometries for the pairs that remain.
+
+    Where the extents of ``other`` are broadcast, the rows of ``large`` do not move and keep their geometry at hand.
+    """
+    keys = [*grid.CELL, "_same"] if wanted.same else grid.CELL
+    extents = _cells(other, wanted.same).drop(other.column)
     filings = other.shapes.count * (len(other.visiting) if other.visiting else 1)
     bounded = Staged(extents, 9 * filings, _CELL_BYTES_PER_SHAPE * filings)
-    own = f"{large.column}.item.geometry"
     filed = bounded if bounded.fits_broadcast else stage(extents)
-    met = pairing_join(_cells(large), filed, grid.CELL, large.shapes.count * other.shapes.count).where(
-        f"""{geometry.extents_meet(own, "_extent")}
-            AND _column = {grid.cell(f"greatest({own}.xmin, _extent.xmin)")}
-            AND _row = {grid.cell(f"greatest({own}.ymin, _extent.ymin)")}"""
+    cells = _cells(large, wanted.same)
+    cells = cells if filed.fits_broadcast else cells.drop(large.column)
+    met = pairing_join(cells, filed, keys, large.shapes.count * other.shapes.count).where(
+        f"""({wanted.condition}) AND {geometry.extents_meet("_a_extent", "_b_extent")}
+            AND _column = {grid.cell("greatest(_a_extent.xmin, _b_extent.xmin)")}
+            AND _row = {grid.cell("greatest(_a_extent.ymin, _b_extent.ymin)")}"""
     )
-    whole = Staged(_named(other).selectExpr("id AS _id", other.column), other.shapes.count, other.shapes.n_bytes)
-    return lookup_join(met.select(large.column, "_id"), whole, ["_id"]).select("a", "b")
-
-
-def _cells(side: _Side) -> DataFrame:
-    rows = _named(side)
+    if filed.fits_broadcast:
+        half = met.select(large.column, f"_{other.column}_id")
+    else:
+        half = _fetched(checkpoint(met.select("_a_id", "_b_id")), large)
+    return _fetched(half, other).select("a", "b")
+
+
+def _fetched(pairs: DataFrame, side: _Side) -> DataFrame:
+    """The pairs with the shape of one side in place of its id."""
+    key = f"_{side.column}_id"
+    whole = Staged(_named(side).select(key, side.column), side.shapes.count, side.shapes.n_bytes)
+    return lookup_join(pairs, whole, [key]).drop(key)
+
+
+def _cells(side: _Side, same: str | None) -> DataFrame:
+    """One row per shape and cell. The shape's id, own cell size and extent also stand beside it."""
+    size, extent = f"_{side.column}_size", f"_{side.column}_extent"
+    bounds = ", ".join(f"item.geometry.{bound}" for bound in geometry.EXTENT)
+    compared = [f"item.{same} AS _same"] if same else []
+    rows = _named(side, "_size", f"_size AS {size}", f"struct({bounds}) AS {extent}", *compared)
     if side.visiting is not None:
-        rows = grid.in_each_grid(rows.drop("_size"), side.visiting).where(f"{side.column}.size {side.rule} _size")
-    return grid.cover(rows.drop("id"), f"{side.column}.item.geometry")
+        rows = grid.in_each_grid(rows.drop("_size"), side.visiting).where(f"{size} {side.rule} _size")
+    return grid.cover(rows, extent)
 
 
-def _named(side: _Side) -> DataFrame:
-    return side.shapes.rows.selectExpr("id", "_size", f"struct(item, id, _size AS size, raster) AS {side.column}")
+def _named(side: _Side, *more: str) -> DataFrame:
+    shape = f"struct(item, id, _size AS size, raster) AS {side.column}"
+    return side.shapes.rows.selectExpr(f"id AS _{side.column}_id", shape, *more)

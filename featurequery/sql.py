@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurequery import kernels, settings
 from featurequery.functions import geojson, geometry, measures, topology, wkb, wkt
+from featurequery.functions.geometry import EDGE_DDL as EDGE
 from featurequery.functions.geometry import GEOMETRY_DDL as GEOMETRY
 from featurequery.functions.sqltext import let
 from featurequery.operators import grid
@@ -83,6 +84,9 @@ def _definitions(prefilter: bool) -> dict[str, str]:
         "ST_Envelope": (one, GEOMETRY, geometry.envelope("g")),
         "ST_Expand": (f"{one}, margin DOUBLE", GEOMETRY, geometry.envelope("g", "margin")),
         "ST_Segments": (one, f"ARRAY<{GEOMETRY}>", geometry.segments("g")),
+        "ST_Edges": (one, f"ARRAY<{EDGE}>", geometry.edges("g")),
+        "ST_Ends": (one, EDGE, geometry.ends("g")),
+        "ST_EdgeDistance": (f"a {EDGE}, b {EDGE}", "DOUBLE", measures.edge_distance("a", "b")),
         "ST_Cells": (f"{one}, size DOUBLE", f"ARRAY<{grid.CELL_DDL}>", grid.cells_of("g", "size")),
         "ST_SharedCell": (f"{two}, size DOUBLE", grid.CELL_DDL, grid.shared_cell("a", "b", "size")),
         "ST_Centroid": (one, GEOMETRY, centroid),

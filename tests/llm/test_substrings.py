@@ -94,3 +94,16 @@ def test_a_fingerprint_of_every_text_does_not_fill_one_bucket():
 
 def test_all_documents(run, duck):
     assert_same_rows(run(jobs.remove_repeated_passages), duck.sql(jobs.KEPT_WORDS_SQL).fetchall())
+
+
+def test_looking_up_listed_fingerprints_needs_no_table_join(monkeypatch):
+    """Arrow's join engine leaves memory behind on each call, which adds up in a long-lived worker."""
+    monkeypatch.setattr("pyarrow.acero._perform_join", None)
+    grams = words.split(pa.array(["a b a", "a c", "c b"])).grams(1)
+    a, b = grams.fingerprint.view("int64")[:2].tolist()
+    for listed, expected in (
+        ([[a, a], [], [a, b]], {(0, 0, 0), (0, 0, 1), (0, 2, 0), (0, 2, 1), (2, 1, 3)}),
+        ([[], [], []], set()),
+    ):
+        found = substrings._listed(grams, pa.array(listed, pa.list_(pa.int64())))
+        assert sorted((row, *pair) for row, *columns in found for pair in zip(*columns)) == sorted(expected)

@@ -276,3 +276,20 @@ def test_visits_that_span_several_stretches(spark):
         (207, 2, 3, 4, None, 2),
     ]
     assert_same_rows(visits.collect(), expected)
+
+
+def test_only_pairs_of_one_level_fetch_their_geometries_and_only_once(spark, either_plan, monkeypatch):
+    squares = [square(x * side, y * side, side) for side in (1, 1.5, 5) for x, y in product(range(3), repeat=2)]
+    areas = shapes_frame(spark, squares).withColumn("level", F.expr("nullif(id % 3, 2)"))
+    fetched, lookup_join = [], candidates.lookup_join
+
+    def counting(pairs, *rest):
+        fetched.append(pairs.count())
+        return lookup_join(pairs, *rest)
+
+    monkeypatch.setattr(candidates, "lookup_join", counting)
+    found = self_join(areas, "id", "touches", same="level").select("a.id", "b.id").collect()
+    alike = [(a, b) for a, b in combinations(range(len(squares)), 2) if a % 3 == b % 3 != 2]
+    pairs = {(a, b): Pair(Shape(squares[a]), Shape(squares[b])) for a, b in alike}
+    assert_same_rows(found, [ids for ids, pair in pairs.items() if pair.holds("touches")])
+    assert max(fetched) <= sum(pair.holds("intersects") for pair in pairs.values())
