@@ -88,15 +88,26 @@ def parcel_road_access(spark: SparkSession, data_dir: str, reach: float = 0.001,
     segments, so a long highway costs a parcel no more than a street does. Their distance to a parcel's edges is
     worked out in the JVM. Only a segment within the parcel's extent can lie on its surface without meeting an edge,
     so only there is its start ``(x, y)`` measured against the whole parcel too.
+
+    A detailed parcel brings to each cell only the edges within reach of it, and meets a segment in every cell that
+    they share. So its cost is not the product of its edges and the roads around it.
     """
     # Ahead of a plain ``explode``, Spark would compute each array twice more to see whether it is null or empty.
+    # Cells are joined by their numbers, which sort much faster than a struct.
     statement = """
-        WITH p AS (
+        WITH parcel_cells AS (
             SELECT * EXCEPT (cells), explode_outer(cells) AS cell
-            FROM (SELECT *, ST_Cells(surroundings, :size) AS cells
+            FROM (SELECT *, size(edges) > 16 AS detailed, ST_Cells(surroundings, :size) AS cells
                   FROM (SELECT parcel_id, geometry.xmin, geometry.ymin, geometry.xmax, geometry.ymax,
-                               ST_Edges(geometry) AS edges, ST_Expand(geometry, :reach + :rounding) AS surroundings
+                               ST_Edges(geometry) AS edges, ST_Expand(geometry, :margin) AS surroundings
                         FROM parcel_shapes))),
+        p AS (
+            SELECT * EXCEPT (edges), IF(NOT detailed, edges, filter(edges, e ->
+                cell.x >= floor((least(e.x1, e.x2) - :margin) / :size)
+                AND cell.x <= floor((greatest(e.x1, e.x2) + :margin) / :size)
+                AND cell.y >= floor((least(e.y1, e.y2) - :margin) / :size)
+                AND cell.y <= floor((greatest(e.y1, e.y2) + :margin) / :size))) AS edges
+            FROM parcel_cells),
         road_segments AS (
             SELECT road_id, explode_outer(segments) AS segment
             FROM (SELECT road_id, ST_Segments(geometry) AS segments FROM road_shapes)),
@@ -104,19 +115,22 @@ def parcel_road_access(spark: SparkSession, data_dir: str, reach: float = 0.001,
             SELECT road_id, segment, ends, explode_outer(cells) AS cell
             FROM (SELECT *, ST_Ends(segment) AS ends, ST_Cells(segment, :size) AS cells FROM road_segments)),
         candidates AS (
-            SELECT parcel_id, road_id, segment, ends, enclosed, explode_outer(edges) AS edge
-            FROM (SELECT *, xmin <= segment.xmin AND segment.xmax <= xmax
-                            AND ymin <= segment.ymin AND segment.ymax <= ymax AS enclosed
-                  FROM p JOIN s ON p.cell = s.cell AND p.cell = ST_SharedCell(surroundings, segment, :size))),
+            SELECT * EXCEPT (edges), posexplode_outer(edges) AS (edge_number, edge)
+            FROM (SELECT parcel_id, road_id, ends, edges,
+                         segment.xmin AS west, segment.ymin AS south, segment.xmax AS east, segment.ymax AS north,
+                         xmin <= west AND east <= xmax AND ymin <= south AND north <= ymax AS enclosed
+                  FROM p JOIN s ON p.cell.x = s.cell.x AND p.cell.y = s.cell.y
+                  WHERE IF(detailed, ST_SharedCell(surroundings, segment, :size) IS NOT NULL,
+                           p.cell = ST_SharedCell(surroundings, segment, :size)))),
         to_edges AS (
             SELECT parcel_id, road_id, IF(enclosed, ends.x1, NULL) AS x, IF(enclosed, ends.y1, NULL) AS y,
                    ST_EdgeDistance(edge, ends) AS gap, enclosed
             FROM candidates
-            WHERE enclosed OR :reach >= greatest(
-                least(edge.x1, edge.x2) - segment.xmax, segment.xmin - greatest(edge.x1, edge.x2),
-                least(edge.y1, edge.y2) - segment.ymax, segment.ymin - greatest(edge.y1, edge.y2))),
+            WHERE enclosed AND coalesce(edge_number, 0) = 0 OR :reach >= greatest(
+                least(edge.x1, edge.x2) - east, west - greatest(edge.x1, edge.x2),
+                least(edge.y1, edge.y2) - north, south - greatest(edge.y1, edge.y2))),
         to_outline AS (
-            SELECT parcel_id, road_id, x, y, min(gap) AS gap, bool_or(enclosed) AND min(gap) > 0 AS unsettled
+            SELECT parcel_id, road_id, x, y, min(gap) AS gap, bool_or(enclosed) AND NOT min(gap) <=> 0 AS unsettled
             FROM to_edges GROUP BY parcel_id, road_id, x, y),
         to_surface AS (
             SELECT parcel_id, road_id, gap FROM to_outline WHERE NOT unsettled AND gap <= :reach
@@ -135,7 +149,7 @@ def parcel_road_access(spark: SparkSession, data_dir: str, reach: float = 0.001,
         FROM parcel_shapes LEFT JOIN access USING (parcel_id)"""
     parcels = stage_columns(tables.shapes(spark, data_dir, "parcels", "parcel_id", "land_use"))
     roads = tables.shapes(spark, data_dir, "roads", "road_id")
-    options = {"reach": reach + ROUNDING, "rounding": ROUNDING, "size": cell_size}
+    options = {"reach": reach + ROUNDING, "margin": reach + 2 * ROUNDING, "rounding": ROUNDING, "size": cell_size}
     return sql.query(spark, statement, options, parcel_shapes=parcels, road_shapes=roads)
 
 

@@ -1,9 +1,11 @@
 """Distances by edges, on made-up shapes."""
 
+import math
 from itertools import product
 
-from featurequery import sql
+from featurequery import settings, sql
 from featurequery.jobs import joins, tables
+from tests.brute.formats import write_wkt
 from tests.brute.geometry import Shape, distance
 from tests.helpers import assert_same_rows, shapes_frame
 
@@ -33,3 +35,32 @@ def test_roads_on_a_parcel_in_its_hole_and_across_it(spark, tmp_path):
         spark.createDataFrame(rows, tables.TABLES[name].schema).write.parquet(f"{tmp_path}/{name}.parquet")
     expected = [(0, None, 3, 0, 0.0), (1, None, 1, 4, 0.0005), (2, None, 0, None, None)]
     assert_same_rows(joins.parcel_road_access(spark, str(tmp_path)).collect(), expected)
+
+
+def most_rows(plan):
+    """The largest number of rows that any step of an executed plan gave."""
+    counted, children = plan.metrics().get("numOutputRows"), plan.children()
+    own = counted.get().value() if counted.isDefined() else 0
+    return max([own, *(most_rows(children.apply(n)) for n in range(children.size()))])
+
+
+def test_a_road_meets_only_the_nearby_edges_of_a_detailed_parcel(spark, tmp_path):
+    def around(radius, count):
+        angles = (math.tau * n / count for n in range(count))
+        return [(radius * math.cos(angle), radius * math.sin(angle)) for angle in angles]
+
+    parcel = ("Polygon", [[*ring, ring[0]] for ring in (around(0.1, 800), around(0.03, 200))])
+    in_hole, on_surface, outside = (0.01, 0.0285, 0.0295), (0.031, 0.06, 0.0999), (0.1005, 0.10095, 0.1015)
+    starts = [start for radius in (*in_hole, *on_surface, *outside) for start in around(radius, 24)]
+    paths = [[[x, y], [x + 0.0002, y + 0.0001]] for x, y in starts]
+    roads = [f'{{"type":"LineString","coordinates":{path}}}' for path in paths]
+    for name, texts in (("parcels", [write_wkt(parcel)]), ("roads", roads)):
+        rows = [(number, None, None, None, text) for number, text in enumerate(texts)]
+        spark.createDataFrame(rows, tables.TABLES[name].schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    surface = Shape(parcel)
+    gaps = [distance(surface, Shape(("LineString", list(map(tuple, path))))) for path in paths]
+
+    with settings.configured(spark, {"spark.sql.adaptive.enabled": False}):
+        access = joins.parcel_road_access(spark, str(tmp_path))
+        assert_same_rows(access.collect(), [(0, None, sum(gap <= 0.001 for gap in gaps), gaps.index(0), 0.0)])
+    assert most_rows(access._jdf.queryExecution().executedPlan()) < 50 * len(roads)
