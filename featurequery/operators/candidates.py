@@ -3,26 +3,34 @@
 Of each pair, the shape in the coarser grid is the host and the other visits it there. A pair is kept
 only in the cell that holds the south-west corner of the two extents' overlap, so it is found once and
 needs no deduplication (Dittrich and Seeger, "Data redundancy and duplicate detection in spatial join
-processing", 2000).
+processing", 2000). Within one layer, the same corner picks the map sheet on which a pair is joined.
 
 A candidate has the struct columns ``a`` and ``b``. The raster of a detailed shape drops the pairs in which
 the other shape is nowhere near it, and sets ``a_inside`` or ``b_inside`` where that one lies in its interior.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featurequery import kernels
 from featurequery.functions import geometry, raster
+from featurequery.functions.sqltext import all_of, identifier
 from featurequery.operators import grid
+from featurequery.operators.sheets import SHEET, SHEET_BYTES, Sheets
 from featurequery.plans.columns import union_all
-from featurequery.plans.joins import lookup_join, pairing_join
-from featurequery.plans.staging import Staged, checkpoint, stage
+from featurequery.plans.joins import crowd_size, lookup_join, pairing_join
+from featurequery.plans.staging import Staged, checkpoint, row_bytes, stage
 
 # In one grid a shape reaches at most three by three cells. Each takes a row with the cell, the extent and some keys.
 _CELL_BYTES_PER_SHAPE = 9 * 104
+# A task keeps the shapes of its sheet in memory, so a sheet that comes out heavier than this gets no task of its own.
+_MOST_SHEET_BYTES = 4 * SHEET_BYTES
+_CORNER = "greatest(_a_extent.xmin, _b_extent.xmin)", "greatest(_a_extent.ymin, _b_extent.ymin)"
+_BOUNDS = ", ".join(f"item.geometry.{bound}" for bound in geometry.EXTENT)
 
 
 class _Side(NamedTuple):
@@ -36,6 +44,11 @@ class _Side(NamedTuple):
     visiting: list[float] | None = None
     rule: str = "<="
 
+    @property
+    def place(self) -> list[str]:
+        """The column that says in which partition a shape lies, if there is one."""
+        return [self.shapes.dealt_by] if self.shapes.dealt_by else []
+
 
 class _Wanted(NamedTuple):
     """What a pair needs before its geometries are fetched: equal values in ``same``, and fitting ids and sizes."""
@@ -43,6 +56,17 @@ class _Wanted(NamedTuple):
     same: str | None = None
     condition: str = "true"
 
+    @property
+    def keys(self) -> list[str]:
+        return [*grid.CELL, "_same"] if self.same else [*grid.CELL]
+
+    @property
+    def kept(self) -> str:
+        """True for a wanted pair whose extents meet, in the one cell where it counts."""
+        column, row = map(grid.cell, _CORNER)
+        meet = geometry.extents_meet("_a_extent", "_b_extent")
+        return all_of(meet, f"_column = {column}", f"_row = {row}", self.condition)
+
 
 def between(a: DataFrame, b: DataFrame) -> DataFrame:
     """The candidates from two layers."""
@@ -51,13 +75,31 @@ def between(a: DataFrame, b: DataFrame) -> DataFrame:
     return screened(union_all(visits))
 
 
-def among(shapes: DataFrame, same: str | None = None) -> DataFrame:
+def among(shapes: DataFrame, same: str | None = None, serial: str | None = None) -> DataFrame:
     """The candidates within one layer: each pair of different rows once, in either order.
 
-    ``same`` names a column in which both must be equal.
+    ``same`` names a column in which both must be equal. Rows that were staged with a unique number need not be
+    staged again: ``serial`` names that column, which the pairs leave out.
+
+    A geometry is shuffled once to each map sheet that it reaches, however many partners it has there. Only the pairs
+    of sheets that are too much for one task are shared out, and fetch their geometries one by one.
     """
-    filed, once = _file(shapes), _Wanted(same, "_a_size < _b_size OR _a_id < _b_id")
-    return screened(union_all(_visits("a", filed, "b", filed, also_peers=True, wanted=once)))
+    if not serial:
+        return among(checkpoint(shapes.withColumn("_serial", F.monotonically_increasing_id())), same, "_serial")
+    items = _items(shapes, ", ".join(identifier(name) for name in shapes.columns if name != serial), serial)
+    once = _Wanted(same, "_a_size < _b_size OR _a_id < _b_id")
+    extents = _extents(items, same)
+    sheets = Sheets(extents.rows, "item.geometry", extents.metrics["weight"])
+    overloaded = _overloaded(sheets, extents, once)
+    pairs = []
+    if len(overloaded) < sheets.count:
+        pairs.append(_pair_on_sheets(items, extents, sheets, overloaded, once))
+    if overloaded:
+        listed = ", ".join(map(str, overloaded))
+        filed = grid.Filed(items.where(f"arrays_overlap({sheets.reached('item.geometry')}, array({listed}))"))
+        rest = _Wanted(same, all_of(once.condition, f"{sheets.at(*_CORNER)} IN ({listed})")) if pairs else once
+        pairs += _visits("a", filed, "b", filed, also_peers=True, wanted=rest)
+    return screened(union_all(pairs))
 
 
 def screened(pairs: DataFrame) -> DataFrame:
@@ -70,10 +112,49 @@ def screened(pairs: DataFrame) -> DataFrame:
 
 def _file(shapes: DataFrame) -> grid.Filed:
     """Stage the usable shapes with their cell size, their raster and an id, which the staging makes permanent."""
+    return grid.Filed(_items(shapes, "*", "monotonically_increasing_id()"))
+
+
+def _items(shapes: DataFrame, columns: str, serial: str) -> DataFrame:
     kernels.register(shapes.sparkSession)
     usable = shapes.where(geometry.is_usable("geometry"))
     derived = (f"{grid.cell_size('geometry')} AS _size", f"{raster.of('geometry')} AS raster")
-    return grid.Filed(usable.selectExpr("struct(*) AS item", *derived, "monotonically_increasing_id() AS id"))
+    return usable.selectExpr(f"struct({columns}) AS item", *derived, f"{serial} AS id")
+
+
+def _extents(items: DataFrame, same: str | None) -> Staged:
+    """Stage what it takes to find the pairs, and as ``weight`` the bytes of each whole item."""
+    compared = f", item.{same} AS {same}" if same else ""
+    light = f"struct(struct({_BOUNDS}) AS geometry{compared}) AS item", "_size", "NULL AS raster", "id"
+    weighed = items.selectExpr(*light, f"{row_bytes(items.select('item'))} AS weight")
+    return stage(weighed, sizes="collect_set(_size)", weight="coalesce(sum(weight), 0)")
+
+
+def _overloaded(sheets: Sheets, extents: Staged, wanted: _Wanted) -> list[int]:
+    """The sheets with too many bytes for one task, or with a cell that has too many pairs."""
+    most = crowd_size(extents.rows.sparkSession)
+    if extents.count <= most and extents.metrics["weight"] <= _MOST_SHEET_BYTES:
+        return []
+    dealt = Staged(sheets.deal(extents.rows, "item.geometry"), extents.count, extents.n_bytes, dealt_by=SHEET)
+    crowded = _cells(_Side("b", dealt), wanted.same).groupBy(SHEET, *wanted.keys).count().where(F.col("count") > most)
+    heavy = dealt.rows.groupBy(SHEET).agg(F.sum("weight").alias("weight")).where(F.col("weight") > _MOST_SHEET_BYTES)
+    found = crowded.select(SHEET).distinct().union(heavy.select(SHEET))
+    return sorted({sheet for (sheet,) in found.collect()})
+
+
+def _pair_on_sheets(
+    items: DataFrame, extents: Staged, sheets: Sheets, without: list[int], wanted: _Wanted
+) -> DataFrame:
+    """Like :func:`_pair`, but each task joins the shapes of one sheet, so that no pair is shuffled."""
+    light, whole = (
+        Staged(sheets.deal(rows, "item.geometry", without), extents.count, n_bytes, dealt_by=SHEET)
+        for rows, n_bytes in ((extents.rows, extents.n_bytes), (items, extents.metrics["weight"]))
+    )
+    guests = _cells(_Side("a", light, sorted(extents.metrics["sizes"])), wanted.same).drop("a")
+    hosts = _cells(_Side("b", light), wanted.same).drop("b")
+    met = guests.join(hosts.hint("shuffle_hash"), [SHEET, *wanted.keys])
+    pairs = met.where(all_of(wanted.kept, sheets.begins_before(*_CORNER))).select(SHEET, "_a_id", "_b_id")
+    return _fetched(_fetched(pairs, _Side("a", whole)), _Side("b", whole)).select("a", "b")
 
 
 def _visits(
@@ -101,18 +182,13 @@ def _pair(large: _Side, other: _Side, wanted: _Wanted) -> DataFrame:
 
     Where the extents of ``other`` are broadcast, the rows of ``large`` do not move and keep their geometry at hand.
     """
-    keys = [*grid.CELL, "_same"] if wanted.same else grid.CELL
     extents = _cells(other, wanted.same).drop(other.column)
     filings = other.shapes.count * (len(other.visiting) if other.visiting else 1)
     bounded = Staged(extents, 9 * filings, _CELL_BYTES_PER_SHAPE * filings)
     filed = bounded if bounded.fits_broadcast else stage(extents)
     cells = _cells(large, wanted.same)
     cells = cells if filed.fits_broadcast else cells.drop(large.column)
-    met = pairing_join(cells, filed, keys, large.shapes.count * other.shapes.count).where(
-        f"""({wanted.condition}) AND {geometry.extents_meet("_a_extent", "_b_extent")}
-            AND _column = {grid.cell("greatest(_a_extent.xmin, _b_extent.xmin)")}
-            AND _row = {grid.cell("greatest(_a_extent.ymin, _b_extent.ymin)")}"""
-    )
+    met = pairing_join(cells, filed, wanted.keys, large.shapes.count * other.shapes.count).where(wanted.kept)
     if filed.fits_broadcast:
         half = met.select(large.column, f"_{other.column}_id")
     else:
@@ -123,16 +199,14 @@ def _pair(large: _Side, other: _Side, wanted: _Wanted) -> DataFrame:
 def _fetched(pairs: DataFrame, side: _Side) -> DataFrame:
     """The pairs with the shape of one side in place of its id."""
     key = f"_{side.column}_id"
-    whole = Staged(_named(side).select(key, side.column), side.shapes.count, side.shapes.n_bytes)
-    return lookup_join(pairs, whole, [key]).drop(key)
+    return lookup_join(pairs, replace(side.shapes, rows=_named(side)), [*side.place, key]).drop(key)
 
 
 def _cells(side: _Side, same: str | None) -> DataFrame:
     """One row per shape and cell. The shape's id, own cell size and extent also stand beside it."""
     size, extent = f"_{side.column}_size", f"_{side.column}_extent"
-    bounds = ", ".join(f"item.geometry.{bound}" for bound in geometry.EXTENT)
     compared = [f"item.{same} AS _same"] if same else []
-    rows = _named(side, "_size", f"_size AS {size}", f"struct({bounds}) AS {extent}", *compared)
+    rows = _named(side, "_size", f"_size AS {size}", f"struct({_BOUNDS}) AS {extent}", *compared)
     if side.visiting is not None:
         rows = grid.in_each_grid(rows.drop("_size"), side.visiting).where(f"{size} {side.rule} _size")
     return grid.cover(rows, extent)
@@ -140,4 +214,4 @@ def _cells(side: _Side, same: str | None) -> DataFrame:
 
 def _named(side: _Side, *more: str) -> DataFrame:
     shape = f"struct(item, id, _size AS size, raster) AS {side.column}"
-    return side.shapes.rows.selectExpr(f"id AS _{side.column}_id", shape, *more)
+    return side.shapes.rows.selectExpr(*side.place, f"id AS _{side.column}_id", shape, *more)

@@ -75,8 +75,8 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
     if predicate not in ("touches", "overlaps", "crosses"):
         raise ValueError(f"A self-join takes touches, overlaps or crosses, not {predicate!r}.")
     keys = [same] if same else []
-    copies = Copies(shapes, id_column, keys)
-    near = candidates.among(copies.originals("n_copies", *keys), same)
+    copies = Copies(shapes.withColumn("_serial", F.monotonically_increasing_id()), id_column, keys)
+    near = candidates.among(copies.originals("n_copies", "_serial", *keys), same, "_serial")
     # The shape with fewer copies is spelled out first, so that many copies are always on the salted side.
     pairs = _ordered(_related(near, predicate), "n_copies")
     pairs = pairs.selectExpr(f"a.{id_column} AS _a", f"b.{id_column} AS _b", "length", "area")

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurequery import settings
@@ -23,8 +23,10 @@ _CROWD = 256
 def lookup_join(large: DataFrame, other: Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by broadcast if the measured size of ``other`` allows it, else by a shuffle with salted hot keys.
 
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. Sides that are dealt alike by one of the keys stay where they are.
     """
+    if other.dealt_by in keys:
+        return large.join(other.rows.hint("shuffle_hash"), list(keys), how)
     if other.fits_broadcast:
         return large.join(F.broadcast(other.rows), list(keys), how)
     salted, copied = salt(large, other.rows, keys)
@@ -39,7 +41,7 @@ def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str], most_pair
     than an ordinary task may have anyway, the search for such keys is spared.
     """
     keys, per_task = list(keys), settings.rows_per_task(large.sparkSession)
-    most = min(_CROWD, math.isqrt(per_task))
+    most = crowd_size(large.sparkSession)
     crowded = other.rows.groupBy(*keys).agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > most)
     if other.count <= most or most_pairs <= per_task * most or not (crowds := stage(crowded)).count:
         return lookup_join(large, other, keys)
@@ -57,6 +59,11 @@ def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str], most_pair
     return lookup_join(lookup_join(large, crowds, keys, "left_anti"), other, keys).unionByName(busy)
 
 
+def crowd_size(spark: SparkSession) -> int:
+    """The most rows that a key may have on the smaller side of a join before its pairs need several tasks."""
+    return min(_CROWD, math.isqrt(settings.rows_per_task(spark)))
+
+
 def salt(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` that cuts the hot keys of ``large`` into task-sized shares, and copy ``other`` to each share."""
     if large.isStreaming:

@@ -16,12 +16,16 @@ from featurequery.functions.sqltext import identifier
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are cheap to read again, with their count, their size in memory and other measurements."""
+    """Rows that are cheap to read again, with their count, their size in memory and other measurements.
+
+    ``dealt_by`` names a column by which the rows lie in partitions that each fit in a task's memory.
+    """
 
     rows: DataFrame
     count: int
     n_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    dealt_by: str | None = None
 
     @property
     def fits_broadcast(self) -> bool:
