@@ -9,6 +9,7 @@ from weakref import WeakSet
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from featurequery import settings
 from featurequery.functions.geometry import MEMBERS_DDL, PARTS_DDL
 from featurequery.functions.raster import RASTER_DDL
 from featurequery.kernels import udfs
@@ -35,8 +36,9 @@ _prepared_sessions: WeakSet[SparkSession] = WeakSet()
 
 
 def register(spark: SparkSession) -> None:
-    """Make the kernels callable in a session. Doing so again costs nothing."""
+    """Make the kernels callable in a session, on batches of bounded size. Doing so again costs nothing."""
     if spark not in _prepared_sessions:
+        settings.bound_arrow_batches(spark)
         for name, (kernel, result_type) in _KERNELS.items():
             spark.udf.register(name, F.arrow_udf(kernel, result_type))
         _prepared_sessions.add(spark)

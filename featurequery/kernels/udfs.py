@@ -82,4 +82,9 @@ def _apply(kernel: Callable[..., pa.Array], *arguments: pa.Array) -> pa.Array:
         np.add.at(weights, paths.row, paths.size)
     with np.errstate(all="ignore"):
         results = [kernel(*(column[rows] for column in arguments)) for rows in slices(weights, _POSITIONS_AT_ONCE)]
-    return pc.take(pa.concat_arrays(results), pa.array(np.cumsum(complete) - 1, mask=~complete))
+    results = pa.concat_arrays(results)
+    if not complete.all():
+        results = pc.take(results, pa.array(np.cumsum(complete) - 1, mask=~complete))
+    # Workers outlive their tasks, and Arrow would keep the most memory that any batch ever took.
+    pa.default_memory_pool().release_unused()
+    return results

@@ -10,13 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurequery import settings
 from featurequery.kernels.arrays import slices
 from featurequery.plans.joins import lookup_join
 from featurequery.plans.staging import Staged
 
 # Kernels need some dozen bytes of memory per byte of text, so they get about this much text at a time.
 _BYTES_AT_ONCE = 2 << 20
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name() -> str:
@@ -59,7 +59,7 @@ def with_fields(rows: DataFrame, kernel: Callable[..., dict], fields: dict[str,
         results = (kernel(*(column[part] for column in columns)) for part in _slices(columns[0]))
         return pa.concat_arrays([pa.record_batch(result).to_struct_array() for result in results])
 
-    _bound_batches(rows.sparkSession)
+    settings.bound_arrow_batches(rows.sparkSession)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
     value = F.arrow_udf(in_slices, schema)(*inputs)
     return with_struct(rows, value, lambda result: {name: result[name] for name in fields})
@@ -75,7 +75,7 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema:
         # The worker may now stand idle beside busy ones, so what numpy has freed goes back to the system too.
         pa.system_memory_pool().release_unused()
 
-    _bound_batches(rows.sparkSession)
+    settings.bound_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(in_slices, schema)
 
 
@@ -92,15 +92,6 @@ def per_worker[T](spark: SparkSession, model: T) -> Callable[[], T]:
     return unpacked
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Spark holds several copies of an Arrow batch outside its heap, and by default a batch of text has 64 MB.
-
-    The limit is read only when a result is computed, so it stays on the session. One that the user has set stands.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, _BYTES_AT_ONCE)
-
-
 def _slices(texts: pa.Array) -> Iterator[slice]:
     yield from slices(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_ONCE)
     # Workers outlive their tasks, and Arrow would keep the most memory that any batch ever took.

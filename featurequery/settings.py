@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.featurequery.broadcastBytes"
 ROWS_PER_TASK = "spark.featurequery.rowsPerTask"
 EXTENT_PREFILTER = "spark.featurequery.extentPrefilter"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -32,6 +33,15 @@ def extent_prefilter(spark: SparkSession) -> bool:
     return spark.conf.get(EXTENT_PREFILTER, "true").lower() == "true"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Limit an Arrow batch to 2 MB. By default it has up to 64 MB, of which Spark and Python hold several copies.
+
+    The limit is read only when a result is computed, so it stays on the session. One that the user has set stands.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 2 << 20)
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Hold some of the session's settings at the given values for the length of a block."""

@@ -4,7 +4,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from featurequery import kernels, settings
+from featurequery.functions import geometry
 from featurequery.kernels import udfs
 
 
@@ -22,3 +25,22 @@ def peak_bytes(count):
 
 def test_a_larger_batch_takes_no_more_memory():
     assert peak_bytes(150) < 1.5 * peak_bytes(30)
+
+
+def test_long_roads_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def batch_bytes(roads: pa.Array) -> pa.Array:
+        return pa.array([roads.nbytes] * len(roads))
+
+    session = spark.newSession()
+    kernels.register(session)
+    road = geometry.from_path("'LineString'", "array_join(sequence(id, id + 2999), ',')")
+    roads = session.range(1000, numPartitions=1).selectExpr(f"{road} AS geometry")
+    sizes = [size for (size,) in roads.select(F.arrow_udf(batch_bytes, "BIGINT")("geometry")).collect()]
+    assert len(sizes) == 1000 and max(sizes) < 3 << 20
+
+
+def test_a_batch_limit_that_the_user_has_set_stands(spark):
+    session = spark.newSession()
+    session.conf.set(settings.ARROW_BATCH_BYTES, "123456")
+    kernels.register(session)
+    assert session.conf.get(settings.ARROW_BATCH_BYTES) == "123456"
