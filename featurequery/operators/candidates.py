join_datasets_intersects: stop holding outlines for every pair

Symptom: Joining two layers spilled to disk, and its CPU time grew much faster than its input.
Evidence: Every pair waited for the exact test with both outlines and rasters, even if a raster had settled it; that stage took 325 task seconds for 483,657 pairs. Beyond the broadcast limit, all pairs were also sorted with a geometry each.
Fix: Only undecided pairs take their outlines to the exact test. Shapes too large to broadcast are looked up by a hash join in parts of about 16 MB, whose number follows their measured size, so pairs pass through unsorted. Hot shapes are still salted.
Effect: at 1 GB of input CPU 1026 -> 760 s, shuffle 1.56 -> 1.55 GB, spill 0.33 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 219 -> 120 MB; at 6 GB of input CPU 3356 -> 2881 s, shuffle 12.89 -> 12.87 GB, spill 3.12 -> 0.00 GB, read 0.97 -> 0.98 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 285 -> 243 MB; with hot keys, at 1 GB of input CPU 896 -> 886 s, shuffle 1.56 -> 1.55 GB, spill 0.33 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 219 -> 120 MB.

@@ -199,7 +199,7 @@ def _pair(large: _Side, other: _Side, wanted: _Wanted) -> DataFrame:
 def _fetched(pairs: DataFrame, side: _Side) -> DataFrame:
     """The pairs with the shape of one side in place of its id."""
     key = f"_{side.column}_id"
-    return lookup_join(pairs, replace(side.shapes, rows=_named(side)), [*side.place, key]).drop(key)
+    return lookup_join(pairs, replace(side.shapes, rows=_named(side), unique_by=key), [*side.place, key]).drop(key)
 
 
 def _cells(side: _Side, same: str | None) -> DataFrame:

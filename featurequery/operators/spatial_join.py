@@ -89,8 +89,12 @@ def self_join(shapes: DataFrame, id_column: str, predicate: str, same: str | Non
 
 def holding(predicate: str, pairs: DataFrame) -> DataFrame:
     """``a`` and ``b`` of the :mod:`~featurequery.operators.candidates` for which the predicate holds."""
-    possible = _opened(pairs.where(topology.extent_condition(predicate, "a.geometry", "b.geometry")))
-    return _closed(possible.where(_verdict(predicate, topology.exact_predicate(predicate, "_a", "_b"))), pairs)
+    possible = pairs.where(topology.extent_condition(predicate, "a.geometry", "b.geometry"))
+    judged = possible.selectExpr(*_fields(pairs), f"{_verdict(predicate, 'NULL')} AS _settled")
+    opened = judged.selectExpr("*", *(f"IF(_settled IS NULL, {side}_geometry, NULL) AS _{side}" for side in "ab"))
+    # Called in a filter, the kernel would be pushed down to where every pair still has both outlines and rasters.
+    tested = with_once(opened, _exact=topology.exact_predicate(predicate, "_a", "_b"))
+    return _closed(tested.where("coalesce(_settled, _exact)"), pairs)
 
 
 def _related(pairs: DataFrame, predicate: str) -> DataFrame:
@@ -111,9 +115,12 @@ def _opened(pairs: DataFrame, *more: str, settled: str = "a_inside OR b_inside")
 
     Spark buffers whole columns around a kernel. Taken apart, a geometry that nobody asks for later is not among them.
     """
-    fields = (f"{side}.{identifier(name)} AS {_field(side, name)}" for side in "ab" for name in _names(pairs, side))
     unsettled = (f"IF({settled}, NULL, {side}.geometry) AS _{side}" for side in "ab")
-    return pairs.selectExpr(*fields, "a_inside", "b_inside", *unsettled, *more)
+    return pairs.selectExpr(*_fields(pairs), "a_inside", "b_inside", *unsettled, *more)
+
+
+def _fields(pairs: DataFrame) -> list[str]:
+    return [f"{side}.{identifier(name)} AS {_field(side, name)}" for side in "ab" for name in _names(pairs, side)]
 
 
 def _closed(opened: DataFrame, like: DataFrame, *more: str) -> DataFrame:

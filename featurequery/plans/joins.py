@@ -18,19 +18,28 @@ _SAMPLED_PER_TASK = 500
 _STREAM_SALTS = 16
 # A key with more rows than this on the smaller side is shared out by its number of pairs.
 _CROWD = 256
+# A hash table cannot spill, so a task builds one from no more than about this many bytes.
+_HASHED_BYTES_PER_TASK = 16 << 20
 
 
 def lookup_join(large: DataFrame, other: Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by broadcast if the measured size of ``other`` allows it, else by a shuffle with salted hot keys.
 
     ``how`` is inner, left, left_semi or left_anti. Sides that are dealt alike by one of the keys stay where they are.
+
+    If one of the keys is unique in ``other``, that side splits evenly into as many parts as its size calls for.
+    A task then holds only one of those, and the rows of ``large`` pass by without being sorted.
     """
     if other.dealt_by in keys:
         return large.join(other.rows.hint("shuffle_hash"), list(keys), how)
     if other.fits_broadcast:
         return large.join(F.broadcast(other.rows), list(keys), how)
     salted, copied = salt(large, other.rows, keys)
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if unique := other.unique_by in keys:
+        usual = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(usual, math.ceil(other.n_bytes / _HASHED_BYTES_PER_TASK))
+        salted, copied = (side.repartition(tasks, *keys, "_salt") for side in (salted, copied))
+    return salted.join(copied.hint("shuffle_hash" if unique else "merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def pairing_join(large: DataFrame, other: Staged, keys: Sequence[str], most_pairs: int) -> DataFrame:

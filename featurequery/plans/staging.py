@@ -19,6 +19,7 @@ class Staged:
     """Rows that are cheap to read again, with their count, their size in memory and other measurements.
 
     ``dealt_by`` names a column by which the rows lie in partitions that each fit in a task's memory.
+    ``unique_by`` names one in which no value occurs twice.
     """
 
     rows: DataFrame
@@ -26,6 +27,7 @@ class Staged:
     n_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
     dealt_by: str | None = None
+    unique_by: str | None = None
 
     @property
     def fits_broadcast(self) -> bool:
