@@ -3,15 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurequery import settings
 from featurequery.plans.joins import lookup_join
-from featurequery.plans.staging import Staged, checkpoint, stage
+from featurequery.plans.staging import Staged, stage
 
 # More blocks mean more borders to reconcile. Until tasks are full, their number grows with the square root of the rows.
 _ROWS_FOR_ONE_BLOCK = 1_000
+# Spark documents that an increasing id has its partition in the upper 31 bits and its row there in the lower 33.
+_MOST_BLOCKS, _IDS_PER_BLOCK = 2**31 - 1, 2**33
+_SHIFTS = pa.schema({"_partition": pa.int32(), "_shift": pa.int64()})
+_BYTES_PER_SHIFT = 24
 
 
 def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
@@ -27,14 +32,23 @@ def into_blocks(df: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
 def number_rows(staged: Staged, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order.
 
-    Each block numbers its own rows. A running sum over one row per block then shifts those numbers.
+    Each block numbers its own rows. A running sum over the blocks' sizes then shifts those numbers. The sizes are
+    counted while the blocks are staged, by a histogram that is exact because it has a bin for every block.
     """
     ordered = into_blocks(staged.rows, staged.count, order).sortWithinPartitions(*order)
-    local = checkpoint(
-        ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    local = stage(
+        ordered.withColumns({"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
+        sizes=f"histogram_numeric(_partition, {_MOST_BLOCKS})",
     )
-    sizes = local.groupBy("_partition").agg(F.min(name).alias("lowest"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
-    shifts = stage(sizes.select("_partition", (before - F.col("lowest")).alias("_shift")))
-    shifted = lookup_join(local, shifts, ["_partition"]).withColumn(name, F.col(name) + F.col("_shift"))
+    shifted = lookup_join(local.rows, _shifts(local), ["_partition"]).withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop("_partition", "_shift")
+
+
+def _shifts(blocks: Staged) -> Staged:
+    """Per ``_partition``, the ``_shift`` that makes its ids go on from the rows of all earlier ones."""
+    shifts, before = [], 0
+    for partition, size in sorted(blocks.metrics["sizes"] or []):
+        shifts.append({"_partition": int(partition), "_shift": before - int(partition) * _IDS_PER_BLOCK})
+        before += int(size)
+    rows = blocks.rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
+    return Staged(rows, len(shifts), _BYTES_PER_SHIFT * len(shifts))

@@ -58,6 +58,25 @@ def test_the_plan_for_numbering_does_not_grow_with_the_blocks(spark, skewed):
         assert not re.search(r"(-?\d+,){20}", physical_plan(number_rows(stage(skewed), ["id"], "n")))
 
 
+def test_numbering_does_not_read_the_sorted_blocks_again_to_count_them(spark, skewed):
+    staged, context = stage(skewed), spark.sparkContext
+    context.addJobTag("numbering")
+    try:
+        number_rows(staged, ["id"], "n")
+    finally:
+        context.removeJobTag("numbering")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    # One job finds the borders of the blocks, one deals the rows out, and one sorts and stages them.
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag("numbering")) == 3
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_null_and_repeated_keys_are_numbered_without_gaps(spark, either_plan, skewed, count):
+    numbered = number_rows(stage(skewed.where(F.col("id") < count).select("key")), ["key"], "n").collect()
+    in_order = sorted(numbered, key=lambda row: (-1 if row.key is None else row.key, row.n))
+    assert [row.n for row in in_order] == list(range(count))
+
+
 def test_a_costly_column_is_not_copied_into_filters(spark):
     filtered = with_once(spark.range(5), digest="md5(string(id))").where("digest > '1' AND digest < 'f'")
     assert physical_plan(filtered).count("md5(") == 1
