@@ -1,6 +1,7 @@
 """Copies of a shape, so that a join does its work once for all of them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ class Copies:
     def __init__(self, shapes: DataFrame, id_column: str, same: Sequence[str] = ()):
         rows = checkpoint(shapes.withColumn("_digest", F.expr(fingerprint(*same))))
         groups = rows.groupBy("_digest").agg(F.min(id_column).alias("_lowest"), F.count("*").alias("_count"))
-        self._id_column = id_column
-        self.rows = lookup_join(rows, stage(groups.where("_count > 1")), ["_digest"], "left").selectExpr(
+        self._id_column, self._copied = id_column, stage(groups.where("_count > 1"))
+        self.rows = lookup_join(rows, self._copied, ["_digest"], "left").selectExpr(
             "* EXCEPT (_digest, _lowest, _count)",
             f"coalesce(_lowest, {id_column}) AS original",
             "coalesce(_count, 1) AS n_copies",
@@ -33,6 +34,12 @@ class Copies:
         """All rows, each with the figures that were worked out under the id of its original."""
         return lookup_join(self.rows, stage(figures.withColumnRenamed(self._id_column, "original")), ["original"], how)
 
+    def passed_on(self, figures: DataFrame) -> DataFrame:
+        """The figures of the originals under the ids of their copies. Those of a shape without copies never move."""
+        copied = replace(self._copied, rows=self._copied.rows.select(F.col("_lowest").alias(self._id_column)))
+        shared = self.spread(lookup_join(figures, copied, [self._id_column], "left_semi"), "inner")
+        return shared.where(f"{self._id_column} IS DISTINCT FROM original").select(*figures.columns)
+
 
 def fingerprint(*columns: str) -> str:
     """SQL for a short key that is equal for rows with the same geometry and the same values in ``columns``."""

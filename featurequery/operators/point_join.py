@@ -52,8 +52,10 @@ def _chips(shapes: DataFrame) -> grid.Filed:
     extent = "struct(least(x1, x2) AS xmin, y1 AS ymin, greatest(x1, x2) AS xmax, y2 AS ymax)"
     filed = grid.cover(edges, extent).withColumn("step", F.expr(location.step(_EAST)))
 
-    column = [*(name for name in shapes.columns if name != "geometry"), "_size", "_column"]
-    on_outline = filed.repartition(*column).groupBy(*column, "_row").agg(
+    shape = [name for name in shapes.columns if name != "geometry"]
+    column = [*shape, "_size", "_column"]
+    # A shape has one size. Were the edges dealt by that double too, Spark would shuffle them anew for the window.
+    on_outline = filed.repartition(*shape, "_column").groupBy(*column, "_row").agg(
         F.collect_list(F.struct(*segments.ENDS, "weight", "step")).alias("_edges"),
         F.expr(f"sum(IF(_row = {grid.cell('y2')}, step, 0)) AS _step"),
     )

@@ -13,6 +13,7 @@ from featurequery.operators.copies import Copies
 from featurequery.operators.point_join import join_points
 from featurequery.operators.search import search
 from featurequery.plans.columns import last_per_key
+from featurequery.plans.staging import checkpoint
 from featurequery.streaming.sinks import StreamedResult, counted, upserted
 
 _HOUR, _DAY = 3_600_000_000, 86_400_000_000
@@ -41,9 +42,15 @@ def hourly_counts(observations: DataFrame, areas: DataFrame, folder: str) -> Str
         .groupBy(*keys)
         .agg(F.count("*").alias("n_obs"), F.max("noise").alias("max_noise"))
     )
+
+    def with_copies(batch: DataFrame) -> DataFrame:
+        # A batch comes dealt by its keys. With the copies' rows dealt alike, the union needs no shuffle to be resolved.
+        own = checkpoint(batch)
+        return own.unionByName(copies.passed_on(own).repartition(own.rdd.getNumPartitions(), *keys))
+
     # Counts only grow, so the row with the highest count is the newest.
     newest = partial(last_per_key, keys=keys, order=["n_obs"])
-    return upserted(hours, folder, keys, newest, lambda batch: copies.spread(batch, "inner").select(*batch.columns))
+    return upserted(hours, folder, keys, newest, with_copies)
 
 
 def latest_positions(observations: DataFrame, folder: str) -> StreamedResult:

@@ -3,9 +3,10 @@
 import json
 from datetime import date, datetime
 
+from featurequery.operators.point_join import join_points
 from featurequery.operators.search import check_requests
 from featurequery.streaming.observations import hourly_counts, latest_positions, standing_searches
-from tests.helpers import shapes_frame
+from tests.helpers import assert_same_rows, points_frame, shapes_frame
 
 SCHEMA = "obs_id BIGINT, sensor_id BIGINT, observed_at BIGINT, x DOUBLE, y DOUBLE"
 READINGS = """obs_id BIGINT, observed_at TIMESTAMP, received_at TIMESTAMP, kind STRING, reading DOUBLE,
@@ -48,6 +49,50 @@ def test_a_repeated_observation_counts_once_in_each_of_its_areas(spark, tmp_path
     assert sorted(found.collect()) == [(area, NOON, 2, 5.0) for area in range(3)]
 
 
+def test_copies_of_an_area_get_each_hour_once_whatever_their_ids(spark, tmp_path, either_plan):
+    small, large = (f"POLYGON ((0 0, {side} 0, 0 {side}, 0 0))" for side in (3, 30))
+    shapes = shapes_frame(spark, [small, small, small, large, small, None]).coalesce(1)
+    areas = shapes.selectExpr("bigint(array(1, 1, 2, 2, NULL, 3)[id]) AS boundary_id", "geometry")
+    for obs_ids, count in [((1, 2, 2), 2), ((2, 3), 3)]:
+        found = hourly_counts(arrive(spark, tmp_path, *obs_ids), areas, f"{tmp_path}/out").catch_up()
+        assert_same_rows(found.collect(), [(area, NOON, count, 5.0) for area in (1, 2, None)])
+
+
+def shuffled_rows(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    written = {}
+    while stages.hasNext():
+        stage = stages.next()
+        written[stage.stageId()] = stage.shuffleWriteRecords()
+    return written
+
+
+def rows_shuffled_by(spark, action):
+    before = shuffled_rows(spark)
+    action()
+    return sum(rows for stage, rows in shuffled_rows(spark).items() if stage not in before)
+
+
+def test_counted_hours_are_not_shuffled_again_to_be_stored(spark, tmp_path):
+    count, times = 5000, [f"timestamp_seconds(3600 * id) AS {name}" for name in ("observed_at", "received_at")]
+    readings = spark.range(count).selectExpr("id AS obs_id", *times, "'noise' kind", "5D reading", "1D x", "1D y")
+    readings.write.parquet(f"{tmp_path}/arriving")
+    areas = shapes_frame(spark, ["POLYGON ((0 0, 3 0, 0 3, 0 0))", "POINT (7 7)", "POINT (7 7)"], "boundary_id")
+    hours = hourly_counts(spark.readStream.schema(READINGS).parquet(f"{tmp_path}/arriving"), areas, f"{tmp_path}/out")
+    # Each reading has an hour of its own. It moves once to drop repeats and once to be counted.
+    assert rows_shuffled_by(spark, hours.catch_up) == 2 * count
+    assert hours.read().count() == count
+
+
+def test_the_edges_of_an_area_are_shuffled_once(spark):
+    # A point has one edge, which lies in one cell.
+    shapes = shapes_frame(spark, [f"POINT ({x} 1)" for x in range(50)], "boundary_id")
+    assert rows_shuffled_by(spark, lambda: join_points(points_frame(spark, [(1.0, 1.0)]), shapes)) == 50
+
+
 def test_an_observation_that_answers_many_requests_is_remembered_once(spark, tmp_path, either_plan):
     def counts(shapes, *obs_ids):
         bodies = [json.dumps({"collections": ["observations"], "limit": 1, **shape}) for shape in shapes]
